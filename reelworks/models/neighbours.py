@@ -1,0 +1,61 @@
+"""Recommendations learned from what other viewers of the same films watched around the same time.
+
+Two films are related if people first watch them within a few films of each other. A user's candidates are the closest
+relations of the films they have seen, backed up by the most popular films. Scores are whole millionths until the end,
+so that the lists do not depend on the order of any sum.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelworks.operators.recommend import best_unseen, read_to_depth
+from reelworks.operators.relational import lookup, top_per_group, union_all
+from reelworks.operators.tastes import PAIR
+from reelworks.policy import RECOMMENDATIONS_PER_USER
+from reelworks.sources.scratch import materialize, materialize_with
+
+SCORE_SCALE = 1_000_000
+
+# How many films apart in a user's history two films still count as watched together.
+CONTEXT = 3
+# How many relations of each film the model keeps.
+RELATIONS_PER_FILM = 10
+# A film's relations are weakened as if this many more viewers had watched nothing near it.
+SHRINKAGE = 50
+# A longer history, such as that of a venue, is split into strands of about this many films.
+STRAND_LENGTH = 1000
+
+
+def learned_lists(facts: DataFrame, k: int = RECOMMENDATIONS_PER_USER) -> DataFrame:
+    """For each user in the facts, ``k`` of the films in them that the user has not seen, with ``pos`` and ``score``."""
+    watched = materialize(facts.groupBy(PAIR).agg(F.min("view_ts").alias("first_seen")))
+    users, seen = materialize_with(
+        watched.groupBy("user_id").agg((F.count("*") + k).alias("depth")), deepest=F.max("depth")
+    )
+    audiences = watched.groupBy("film_id").agg(F.count("*").alias("n_viewers"))
+
+    related = watched.join(related_films(watched, users, audiences), "film_id").selectExpr(
+        "user_id", "related AS film_id", "strength"
+    )
+    popular = top_per_group(audiences, [], [F.desc("n_viewers"), "film_id"], seen["deepest"] or k)
+    backup = read_to_depth(users, popular).select(*PAIR, (SCORE_SCALE / 1000 / F.col("pos")).cast("bigint").alias("strength"))
+    scored = union_all([related, backup]).groupBy(PAIR).agg((F.sum("strength") / SCORE_SCALE).alias("score"))
+    return best_unseen(scored, watched, k)
+
+
+def related_films(watched: DataFrame, users: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Each film's closest ``related`` films. ``strength`` is the share of its viewers who watched one near it."""
+    strand = F.pmod(F.xxhash64("film_id"), F.ceil(F.col("depth") / STRAND_LENGTH))
+    in_turn = Window.partitionBy("user_id", strand).orderBy("first_seen", "film_id")
+    following = F.array(*(F.lead("film_id", step + 1).over(in_turn) for step in range(CONTEXT)))
+    together = (
+        lookup(watched, users, ["user_id"], "inner")
+        .withColumn("following", following)
+        .selectExpr("film_id AS earlier", "explode(array_compact(following)) AS later")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (film_id, related)")
+        .groupBy("film_id", "related")
+        .count()
+    )
+    closest = top_per_group(together, ["film_id"], [F.desc("count"), "related"], RELATIONS_PER_FILM)
+    strength = (SCORE_SCALE * F.col("count") / (F.col("n_viewers") + SHRINKAGE)).cast("bigint")
+    return closest.join(audiences, "film_id").select("film_id", "related", strength.alias("strength"))

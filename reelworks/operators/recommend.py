@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.relational import lookup, spread, top_per_group, union_all
-from reelworks.operators.tastes import PAIR, film_traits, taste_points, taste_profiles, unseen
+from reelworks.operators.tastes import PAIR, film_profiles, taste_points, taste_profiles, unseen
 from reelworks.policy import RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_with
 
@@ -35,8 +35,8 @@ def recommend(
     max_rare_films: int = MAX_RARE_FILMS,
 ) -> DataFrame:
     """Each user's ``k`` highest-scoring unseen films that have a genre: ``user_id, film_id, pos, score``."""
-    catalogue = film_traits(films.where(F.size("genres") > 0))
-    by_trait = catalogue.withColumn("trait", F.explode(F.array_append("traits", ANY_FILM)))
+    catalogue = film_profiles(films.where(F.size("genres") > 0))
+    by_trait = catalogue.withColumn("traits", F.array_append("traits", ANY_FILM)).withColumn("trait", F.explode("traits"))
     common = by_trait.groupBy("trait").agg(F.count("*").alias("n_films")).where(F.col("n_films") > max_rare_films)
 
     viewers, seen = materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth"))
@@ -47,7 +47,7 @@ def recommend(
     shelf_score = (F.col("points") + F.col("rating_points")).alias("score")
     last_places = wanted.join(shelves.withColumnRenamed("pos", "depth"), ["shelf", "depth"])
     bars = last_places.groupBy("user_id").agg(F.max(shelf_score).alias("bar"))
-    viewers = spread(viewers.join(bars, "user_id", "left"), "user_id")
+    viewers = spread(viewers.join(bars, "user_id", "left"))
 
     # A shelf understates the score of a film with further favourites. The greatest of a film's scores is exact.
     from_shelves = read_to_depth(_wanted_shelves(viewers), shelves, "shelf").select(*PAIR, "bar", shelf_score)
@@ -81,12 +81,12 @@ def read_to_depth(readers: DataFrame, lists: DataFrame, *key: str) -> DataFrame:
 
 
 def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common: DataFrame, k: int) -> DataFrame:
-    """Per user: their slots, their ``rare`` and ``common`` favourites (rarest first) and the ``depth`` to read to."""
+    """Per user: their taste profile, their ``rare`` and ``common`` favourites (rarest first) and the ``depth`` to read to."""
     is_common = F.col("n_films").isNotNull()
     profiles = taste_profiles(
         lookup(favourites, common, ["trait"]),
         F.collect_list(F.when(~is_common, F.col("trait"))).alias("rare"),
-        F.sort_array(F.collect_list(F.when(is_common, F.struct("n_films", "trait"))))["trait"].alias("common"),
+        F.sort_array(F.collect_list(F.when(is_common, F.struct("n_films", "trait", "points")))).alias("common"),
     )
     return (
         users.select("user_id")
@@ -101,18 +101,19 @@ def _wanted_shelves(viewers: DataFrame) -> DataFrame:
     """One row per user and set of their common favourites, with its ``shelf`` and the ``points`` that it is worth."""
     return (
         viewers.withColumn("subset", F.expr("explode(sequence(0, shiftleft(1, size(common)) - 1))"))
-        .withColumn("traits", F.expr("filter(common, (trait, place) -> getbit(subset, place) = 1)"))
-        .withColumns({"shelf": F.array_append("traits", ANY_FILM), "points": taste_points()})
-        .drop("subset", "traits")
+        .withColumn("subset", F.expr("filter(common, (favourite, place) -> getbit(subset, place) = 1)"))
+        .withColumn("shelf", F.array_append("subset.trait", ANY_FILM))
+        .withColumn("points", F.expr("aggregate(subset.points, 0, (total, points) -> total + points)"))
     )
 
 
 def _fill_shelves(shelves: DataFrame, by_trait: DataFrame, depth: int) -> DataFrame:
     """The first ``depth`` films of each shelf, found among the films with its rarest trait."""
     members = (
-        shelves.withColumn("trait", F.col("shelf")[0])
+        spread(shelves)
+        .withColumn("trait", F.col("shelf")[0])
         .join(by_trait, "trait")
-        .where(F.forall("shelf", lambda trait: F.array_contains("traits", trait) | (trait == ANY_FILM)))
+        .where(F.size(F.array_except("shelf", "traits")) == 0)
         .select("shelf", "film_id", "rating_points")
     )
     return top_per_group(members, ["shelf"], [F.desc("rating_points"), "film_id"], depth)

@@ -17,12 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition rows by a key ahead of a step that costs far more than their size suggests.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of a step that costs far more than their size suggests.
 
     Spark merges shuffle partitions by size unless their number is stated, and would leave most cores idle.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -58,7 +58,7 @@ def _candidates(audiences: DataFrame, threshold: Fraction) -> DataFrame:
         )
 
     return (
-        spread(prefixes("large", threshold), "large", "user_id")
+        spread(prefixes("large", threshold))
         .join(prefixes("small", 2 * threshold / (1 + threshold)), "user_id")
         .where("n_small < n_large OR (n_small = n_large AND small < large)")
         .where(F.col("n_small") >= _at_least(F.col("n_large"), threshold))

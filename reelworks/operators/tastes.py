@@ -1,11 +1,9 @@
 """What each user likes, and how well a film fits that.
 
-A *trait* is a genre, actor or director, written as ``kind:item``. A user's favourite traits fill eleven slots, and a
-film earns the points of every slot whose trait it has, on top of the points for its rating.
+A *trait* is a genre, actor or director, written as ``kind:item``. A film earns points for each of a user's favourite
+traits that it has, on top of the points for its rating.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,35 +14,32 @@ from reelworks.sources.scratch import materialize
 
 PAIR = ["user_id", "film_id"]
 
-
-@dataclass(frozen=True)
-class Slot:
-    """A place among a user's favourites, and the points for a film that has the trait in it."""
-
-    kind: str
-    pos: int
-    points: int
-
-    @property
-    def column(self) -> str:
-        return f"{self.kind}_{self.pos}"
+# The parts of the score that depend on taste: the points per match, and SQL for the number of matches between a taste
+# profile and a film profile.
+TASTE_PARTS = {
+    **{
+        f"genre_{place + 1}": (points, f"if(array_contains(genres, get(top_genres, {place})), 1, 0)")
+        for place, points in enumerate(GENRE_POINTS)
+    },
+    "actor": (ACTOR_POINTS, "zeroifnull(array_size(array_intersect(top_actors, actor_ids)))"),
+    "director": (DIRECTOR_POINTS, "if(array_contains(top_directors, director_id), 1, 0)"),
+}
 
 
-SLOTS = (
-    *(Slot("genre", pos, points) for pos, points in enumerate(GENRE_POINTS, start=1)),
-    *(Slot("actor", pos + 1, ACTOR_POINTS) for pos in range(FAVOURITES["actor"])),
-    *(Slot("director", pos + 1, DIRECTOR_POINTS) for pos in range(FAVOURITES["director"])),
-)
-
-
-def film_traits(films: DataFrame) -> DataFrame:
-    """Each film's distinct ``traits`` and its ``rating_points``."""
+def film_profiles(films: DataFrame) -> DataFrame:
+    """Each film's ``genres``, ``actor_ids`` and ``director_id``, the same as distinct ``traits``, and ``rating_points``."""
     traits = F.expr("""array_distinct(array_compact(concat(
         transform(genres, genre -> 'genre:' || genre),
         transform(actors.actor_id, actor -> 'actor:' || actor),
         array('director:' || director_id))))""")
-    rating_points = half_up(F.round(POINTS_PER_STAR * F.col("rating"), 6))
-    return films.select("film_id", traits.alias("traits"), rating_points.alias("rating_points"))
+    return films.select(
+        "film_id",
+        "genres",
+        F.col("actors.actor_id").alias("actor_ids"),
+        "director_id",
+        traits.alias("traits"),
+        half_up(F.round(POINTS_PER_STAR * F.col("rating"), 6)).alias("rating_points"),
+    )
 
 
 def watched_films(facts: DataFrame) -> DataFrame:
@@ -63,50 +58,51 @@ def unseen(pairs: DataFrame, watched: DataFrame) -> DataFrame:
     return pairs.join(watched, PAIR, "left_anti")
 
 
-def trait_views(watched: DataFrame, films: DataFrame) -> DataFrame:
-    """How often each user viewed a film with each trait."""
-    return (
-        watched.join(film_traits(films), "film_id")
+def favourites(watched: DataFrame, films: DataFrame) -> DataFrame:
+    """Each user's most viewed traits of each ``kind``, with ``pos``, ``item``, ``n_views``, ``trait`` and ``points``."""
+    counts = (
+        watched.join(film_profiles(films), "film_id")
         .select("user_id", F.explode("traits").alias("trait"), "n_views")
         .groupBy("user_id", "trait")
         .agg(F.sum("n_views").alias("n_views"))
+        .withColumn("kind", F.substring_index("trait", ":", 1))
     )
-
-
-def favourites(watched: DataFrame, films: DataFrame) -> DataFrame:
-    """Each user's most viewed traits of each ``kind``, with ``pos``, ``item``, ``n_views`` and ``trait``."""
-    counts = trait_views(watched, films).withColumn("kind", F.substring_index("trait", ":", 1))
     top = top_per_group(counts, ["user_id", "kind"], [F.desc("n_views"), "trait"], max(FAVOURITES.values()))
-    item = F.substr("trait", F.length("kind") + 2)
-    kept = top.where(F.col("pos") <= mapped("kind", FAVOURITES))
-    return kept.select("user_id", "kind", "pos", item.alias("item"), "n_views", "trait")
+    points = {"genre": F.lit(list(GENRE_POINTS))[F.col("pos") - 1], "actor": ACTOR_POINTS, "director": DIRECTOR_POINTS}
+    return top.where(F.col("pos") <= mapped("kind", FAVOURITES)).select(
+        "user_id",
+        "kind",
+        "pos",
+        F.substr("trait", F.length("kind") + 2).alias("item"),
+        "n_views",
+        "trait",
+        mapped("kind", points).alias("points"),
+    )
 
 
 def taste_profiles(favourites: DataFrame, *extra: Column) -> DataFrame:
-    """One row per user, with a column for each slot and any ``extra`` aggregates over the user's favourites."""
-    by_slot = F.map_from_entries(F.collect_list(F.struct(F.concat_ws("_", "kind", "pos"), "trait")))
-    profiles = favourites.groupBy("user_id").agg(by_slot.alias("by_slot"), *extra)
-    return profiles.selectExpr("* EXCEPT (by_slot)", *(f"by_slot.{slot.column}" for slot in SLOTS))
-
-
-def matches(slot: Slot) -> str:
-    """SQL that gives 1 if a film's ``traits`` hold the user's trait in a slot, and otherwise 0."""
-    return f"if(array_contains(traits, {slot.column}), 1, 0)"
+    """Per user: ``top_genres``, ``top_actors`` and ``top_directors`` in order, and any ``extra`` aggregates."""
+    lists = [
+        F.expr(f"sort_array(collect_list(if(kind = '{kind}', struct(pos, item), NULL))).item AS top_{kind}s")
+        for kind in FAVOURITES
+    ]
+    return favourites.groupBy("user_id").agg(*lists, *extra)
 
 
-def taste_points(kind: str | None = None) -> Column:
-    """The points that a film's ``traits`` earn from a user's slots, or from those of one kind."""
-    return F.expr(" + ".join(f"{slot.points} * {matches(slot)}" for slot in SLOTS if kind in (None, slot.kind)))
+def taste_points(kind: str = "") -> Column:
+    """The points that a film profile earns from a taste profile, or from one kind of favourite in it."""
+    terms = [f"{points} * {matches}" for part, (points, matches) in TASTE_PARTS.items() if part.startswith(kind)]
+    return F.expr(" + ".join(terms))
 
 
-def with_tastes(pairs: DataFrame, favourites: DataFrame, films: DataFrame) -> DataFrame:
-    """Add the user's slots and the film's traits to the pairs of a user and a known film."""
-    return lookup(pairs.join(film_traits(films), "film_id"), taste_profiles(favourites), ["user_id"])
+def with_profiles(pairs: DataFrame, favourites: DataFrame, films: DataFrame) -> DataFrame:
+    """Add the taste profile and the film profile to the pairs of a user and a known film."""
+    return lookup(pairs.join(film_profiles(films), "film_id"), taste_profiles(favourites), ["user_id"])
 
 
 def score_pairs(pairs: DataFrame, favourites: DataFrame, films: DataFrame) -> DataFrame:
     """The recommendation ``score`` of each pair of a user and a known film, and its four parts."""
-    parts = with_tastes(pairs, favourites, films).select(
+    parts = with_profiles(pairs, favourites, films).select(
         *PAIR,
         taste_points("genre").alias("genre_points"),
         taste_points("actor").alias("cast_points"),

@@ -70,7 +70,7 @@ def user_tastes(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Each subscriber's three favourite genres, five favourite actors and three favourite directors."""
     tables = Warehouse(spark, input_dir, output_dir)
     watched = tastes.watched_films(inputs.facts(tables, *tastes.PAIR))
-    return of_subscribers(tastes.favourites(watched, tables["films"]), tables["subscribers"]).drop("trait")
+    return of_subscribers(tastes.favourites(watched, tables["films"]), tables["subscribers"]).drop("trait", "points")
 
 
 def score_requested_films(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -45,5 +45,9 @@ class Folder:
         """Delete the folder. Only for one that the caller has just made."""
         self._fs.delete(self._hadoop_path(self.path), True)
 
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends. Only for one that the caller has just made."""
+        self._fs.deleteOnExit(self._hadoop_path(self.path))
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._hadoop_path(self / pattern)) or []

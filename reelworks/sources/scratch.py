@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from reelworks.sources.files import Folder
 
 CONCURRENT_JOBS = 8
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -30,10 +33,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and cut their lineage."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows now, once, and cut their lineage. ``spark`` reads them back in another session.
+
+    They are written as Parquet, which unlike a checkpoint lets later steps read single columns and tells Spark their
+    true size. The folder is removed when the enclosing ``scratch_scope`` or else the application ends.
+    """
+    spark = spark or rows.sparkSession
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    rows.write.parquet(folder.path)
+    if (scope := _SCOPE.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
@@ -44,20 +57,17 @@ def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Write rows to a new scratch folder and read them in ``spark``. The folder is gone when the block ends."""
-    folder = Folder(spark, new_folder(spark, "staged"))
-    try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder.remove()
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so that a long-running stream leaves nothing behind."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply a Spark action to independent items side by side, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 
 

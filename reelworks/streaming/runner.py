@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelworks.sources.scratch import staged
+from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.warehouse import Commit, Warehouse
 
 
@@ -28,9 +28,10 @@ def follow(
     spark, note = tables.spark, f"stream/{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Staging computes the batch once, which its state needs even when it is a repeat, and hands it to the
-        # caller's session: the stream's own runs without adaptive execution, and so could not split hot keys.
-        with staged(spark, batch) as rows:
+        with scratch_scope():
+            # The stream's state needs the batch computed even when it is a repeat. It is read back in the caller's
+            # session, because the stream's own runs without adaptive execution and so could not split hot keys.
+            rows = materialize(batch, spark)
             stored_id = tables.progress(note)
             if stored_id is None or batch_id > stored_id:
                 with tables.commit({note: batch_id}) as commit:

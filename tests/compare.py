@@ -11,11 +11,13 @@ from reelworks.sources.schemas import COLUMNS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of an export."""
+    """An in-process DuckDB with a view for each table of an export that has files."""
     connection = duckdb.connect()
     for table in COLUMNS:
         path = Path(folder, f"{table}.parquet")
-        connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]
+        if files:
+            connection.sql(f"CREATE VIEW {table} AS FROM read_parquet({files})")
     return connection
 
 
