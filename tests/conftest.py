@@ -15,7 +15,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         # On inputs this small, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, and with daylight saving time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
