@@ -30,8 +30,21 @@ from reelworks.streaming import records as record_streams
 from reelworks.streaming.runner import Pace
 
 JOB_MODULES = (
-    *(loading, audit, catalogue, ratings, recommendations, charts, audience, playback, delivery, billing, refresh),
-    *(learning, record_streams, playback_streams, audience_streams),
+    loading,
+    audit,
+    catalogue,
+    ratings,
+    recommendations,
+    charts,
+    audience,
+    playback,
+    delivery,
+    billing,
+    refresh,
+    learning,
+    record_streams,
+    playback_streams,
+    audience_streams,
 )
 
 

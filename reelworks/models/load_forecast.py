@@ -20,7 +20,7 @@ def daily_load(viewings: DataFrame, files: DataFrame, servers: DataFrame) -> Dat
 
 
 def forecast_week(load: DataFrame, servers: DataFrame, first_day: date) -> DataFrame:
-    """For every server and the seven days from ``first_day``: the ``actual`` load, and a ``forecast`` from earlier days."""
+    """Per server and day of the week from ``first_day``: the ``actual`` load, and a ``forecast`` from earlier days."""
     load = materialize(load)
     age = F.floor((F.datediff(F.lit(first_day), "load_date") - 1) / 7)
     history = load.where(F.col("load_date") < first_day).withColumn("age", age)

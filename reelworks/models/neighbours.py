@@ -22,6 +22,8 @@ CONTEXT = 3
 RELATIONS_PER_FILM = 10
 # A film's relations are weakened as if this many more viewers had watched nothing near it.
 SHRINKAGE = 50
+# What the most popular film adds to a score, the second half of it, and so on: enough only to fill a list.
+POPULARITY_STRENGTH = 1000
 # A longer history, such as that of a venue, is split into strands of about this many films.
 STRAND_LENGTH = 1000
 
@@ -34,11 +36,10 @@ def learned_lists(facts: DataFrame, k: int = RECOMMENDATIONS_PER_USER) -> DataFr
     )
     audiences = watched.groupBy("film_id").agg(F.count("*").alias("n_viewers"))
 
-    related = watched.join(related_films(watched, users, audiences), "film_id").selectExpr(
-        "user_id", "related AS film_id", "strength"
-    )
+    relations = related_films(watched, users, audiences)
+    related = lookup(watched, relations, ["film_id"], "inner").selectExpr("user_id", "related AS film_id", "strength")
     popular = top_per_group(audiences, [], [F.desc("n_viewers"), "film_id"], seen["deepest"] or k)
-    backup = read_to_depth(users, popular).select(*PAIR, (SCORE_SCALE / 1000 / F.col("pos")).cast("bigint").alias("strength"))
+    backup = read_to_depth(users, popular).selectExpr(*PAIR, f"{POPULARITY_STRENGTH} div pos AS strength")
     scored = union_all([related, backup]).groupBy(PAIR).agg((F.sum("strength") / SCORE_SCALE).alias("score"))
     return best_unseen(scored, watched, k)
 

@@ -37,7 +37,10 @@ def renewal_examples(payments: DataFrame, connections: DataFrame) -> DataFrame:
     paid_period = timeline.rangeBetween(0, PAID_DAYS - 1)
     return (
         days.withColumns(
-            {"active_days": F.count("active_day").over(paid_period), "last_active": F.max("active_day").over(paid_period)}
+            {
+                "active_days": F.count("active_day").over(paid_period),
+                "last_active": F.max("active_day").over(paid_period),
+            }
         )
         .where("paid_on IS NOT NULL")
         .withColumns(

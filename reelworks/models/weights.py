@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelworks.models.logistic import fit_logistic
 from reelworks.operators import tastes
 from reelworks.operators.history import in_catalogue
-from reelworks.operators.relational import total_before, union_all
+from reelworks.operators.relational import total_before, union_all, with_keys_of
 from reelworks.operators.tastes import PAIR, TASTE_PARTS
 from reelworks.policy import POINTS_PER_STAR
 from reelworks.sources.scratch import materialize
@@ -25,6 +25,7 @@ PARTS = TASTE_PARTS | {"rating": (POINTS_PER_STAR, f"rating_points / {POINTS_PER
 
 def choice_examples(earlier: DataFrame, later: DataFrame, films: DataFrame) -> DataFrame:
     """Newly watched and drawn films, whether each was ``chosen``, and its units of every part by the earlier tastes."""
+    earlier = materialize(with_keys_of(earlier, later, ["user_id"]))
     chosen = in_catalogue(tastes.unseen(later.select(PAIR), earlier), films)
     numbered = total_before(films.select("film_id"), [], ["film_id"], number=F.lit(1))
     number = F.pmod(F.xxhash64(*PAIR, "draw"), films.agg(F.count("*")).scalar())
@@ -62,6 +63,9 @@ def tune_weights(earlier: DataFrame, later: DataFrame, films: DataFrame) -> Data
 def _auc(tested: DataFrame, points: dict[str, float]) -> Column:
     """The area under the ROC curve. Scores are whole points, as in the lists, so there are a few hundred levels."""
     score = F.round(sum(F.col(part) * value for part, value in points.items())).alias("score")
-    levels = tested.groupBy(score).agg(F.expr("sum(if(chosen, count, 0)) AS hits"), F.expr("sum(if(chosen, 0, count)) AS misses"))
+    levels = tested.groupBy(score).agg(
+        F.expr("sum(if(chosen, count, 0)) AS hits"), F.expr("sum(if(chosen, 0, count)) AS misses")
+    )
     beaten = F.sum("misses").over(Window.orderBy("score")) - F.col("misses") / 2
-    return levels.withColumn("beaten", beaten).selectExpr("try_divide(sum(hits * beaten), double(sum(hits)) * sum(misses))").scalar()
+    area = F.expr("try_divide(sum(hits * beaten), double(sum(hits)) * sum(misses))")
+    return levels.withColumn("beaten", beaten).agg(area).scalar()

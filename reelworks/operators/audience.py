@@ -42,9 +42,12 @@ def activity_extremes(viewings: DataFrame, run_date: date, wrap: bool = False) -
 def film_retention(viewings: DataFrame, files: DataFrame, films: DataFrame) -> DataFrame:
     """Per viewed film: ``n_views``, ``n_measured`` and ``avg_retention``, the mean share of it that was watched."""
     totals = (
-        _minutes_by_view(viewings, files)
-        .groupBy("film_id")
+        _minutes_by_view(viewings)
+        .groupBy("file_id")
         .agg(F.count("*").alias("n_views"), F.count("minutes").alias("n_closed"), F.sum("minutes").alias("minutes"))
+        .join(files, "file_id")
+        .groupBy("film_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_views", "n_closed", "minutes")))
     )
     n_measured = F.when(F.col("duration") > 0, F.col("n_closed")).otherwise(0)
     average = F.try_divide(F.col("minutes") * FULL_RETENTION, n_measured * F.col("duration"))
@@ -78,8 +81,9 @@ def retention_quantiles(viewings: DataFrame, files: DataFrame, films: DataFrame)
     """Per film with measured views: their number and the estimated 10th, 50th and 90th percentile of retention."""
     quantiles = F.percentile_approx("minutes", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     by_film = (
-        _minutes_by_view(viewings, files)
+        _minutes_by_view(viewings)
         .where(F.col("minutes").isNotNull())
+        .join(files, "file_id")
         .groupBy("film_id")
         .agg(F.count("*").alias("n_measured"), quantiles.alias("minutes"))
         .join(films.where(F.col("duration") > 0).select("film_id", "duration"), "film_id")
@@ -127,13 +131,12 @@ def weekly_reach(facts: DataFrame) -> DataFrame:
     Each film and week gets one HyperLogLog sketch; the totals merge those sketches and do not read the views again.
     """
     sketches = facts.groupBy("film_id", week_start("conn_ts").alias("week_start")).agg(
-        F.count("*").alias("n_views"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("viewers")
+        F.count("*").alias("n_views"), F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("viewers")
     )
     return sketches.cube("film_id", "week_start").agg(
         F.sum("n_views").alias("n_views"), F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("n_viewers")
     )
 
 
-def _minutes_by_view(viewings: DataFrame, files: DataFrame) -> DataFrame:
-    views = distinct_views(viewings, "file_id", "view_end").select("file_id", minutes_watched().alias("minutes"))
-    return views.join(files.select("file_id", "film_id"), "file_id")
+def _minutes_by_view(viewings: DataFrame) -> DataFrame:
+    return distinct_views(viewings, "file_id", "view_end").select("file_id", minutes_watched().alias("minutes"))

@@ -1,11 +1,9 @@
 """How loaded the servers are, and which files should move away from the most loaded ones."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.functions.calendar import day_of, in_week
+from reelworks.functions.calendar import day_of
 from reelworks.functions.values import bitrate
 from reelworks.operators.changes import matching_rows
 from reelworks.operators.history import distinct_views, locate, on_servers
@@ -24,10 +22,10 @@ def delivered_views(viewings: DataFrame, files: DataFrame, servers: DataFrame, *
     return views.join(files.select("file_id", bitrate().alias("bitrate")), "file_id")
 
 
-def hourly_load(viewings: DataFrame, files: DataFrame, servers: DataFrame, week: date | int) -> DataFrame:
-    """Per server, weekday and hour of the week: the ``n_views`` that started and their ``bandwidth``."""
+def hourly_load(viewings: DataFrame, files: DataFrame, servers: DataFrame) -> DataFrame:
+    """Per server, weekday and hour: the ``n_views`` that started and their ``bandwidth``."""
     return (
-        delivered_views(viewings.where(in_week("view_ts", week)), files, servers)
+        delivered_views(viewings, files, servers)
         .groupBy("server_id", F.dayofweek("view_ts").alias("weekday"), F.hour("view_ts").alias("hour_no"))
         .agg(F.count("*").alias("n_views"), F.sum("bitrate").alias("bandwidth"))
     )
@@ -77,16 +75,20 @@ def demand_moves(
     points = matching_rows(connections.select(*CONNECTION_KEY, "lon", "lat"), views, CONNECTION_KEY)
     votes = (
         lookup(views, locate(points, countries), CONNECTION_KEY, "inner")
+        .groupBy(*COPY, "country")
+        .count()
         .join(nearest.select("country", F.col("server_id").alias("destination_id")), "country")
         .groupBy(F.col("server_id").alias("source_id"), "file_id", "destination_id")
-        .agg(F.count("*").alias("n_votes"))
+        .agg(F.sum("count").alias("n_votes"))
     )
     winners = first_per_group(votes, ["source_id", "file_id"], [F.desc("n_votes"), "destination_id"])
     destinations = roles.where(F.col("role") == "destination").select(F.col("server_id").alias("destination_id"))
     return winners.join(destinations, "destination_id", "left_semi").select(*MOVE, "n_votes")
 
 
-def chart_moves(cache: DataFrame, files: DataFrame, chart: DataFrame, nearest: DataFrame, roles: DataFrame) -> DataFrame:
+def chart_moves(
+    cache: DataFrame, files: DataFrame, chart: DataFrame, nearest: DataFrame, roles: DataFrame
+) -> DataFrame:
     """Move each file that a source holds to the nearest server of every country where its film is in the chart."""
     targets = nearest.where("is_first").select("country", F.col("server_id").alias("destination_id"))
     return (
@@ -109,7 +111,7 @@ def peak_bandwidth(viewings: DataFrame, files: DataFrame, servers: DataFrame) ->
     """Per server and day, the most bandwidth in use as a view started, when that was, and whether it was too much."""
     views = delivered_views(viewings.where("view_end > view_ts"), files, servers, "view_end")
     steps = materialize(
-        views.selectExpr("server_id", "stack(2, view_ts, bitrate, true, view_end, -bitrate, false) AS (at, step, start)")
+        views.selectExpr("*", "stack(2, view_ts, bitrate, true, view_end, -bitrate, false) AS (at, step, start)")
         .groupBy("server_id", "at")
         .agg(F.sum("step").alias("step"), F.bool_or("start").alias("start"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.changes import absent_rows, judge_inserts
+from reelworks.operators.changes import absent_rows, screen_inserts
 from reelworks.operators.inbox import accepted_records
 from reelworks.operators.relational import first_per_group, lookup, union_all
 
@@ -21,19 +21,20 @@ def new_actors(accepted: DataFrame, actors: DataFrame) -> DataFrame:
     return absent_rows(actors, _entries(accepted, "actors"), ["actor_id"], ["turn"]).select(*actors.columns, "msg_id")
 
 
-def judge_wins(accepted: DataFrame, wins: DataFrame) -> DataFrame:
+def screen_wins(accepted: DataFrame, wins: DataFrame) -> DataFrame:
     """The wins of accepted films with the ``status`` of their insert. A taken id refuses the win, not the film."""
-    return judge_inserts(wins, _entries(accepted, "wins"), ["win_id"], "turn")
+    return screen_inserts(wins, _entries(accepted, "wins"), ["win_id"], "turn")
 
 
-def judge_files(accepted: DataFrame, files: DataFrame) -> DataFrame:
+def screen_files(accepted: DataFrame, files: DataFrame) -> DataFrame:
     """The files of accepted films with the ``status`` of their insert. A taken id refuses the file, not the film."""
-    return judge_inserts(files, _entries(accepted, "files"), ["file_id"], "turn")
+    return screen_inserts(files, _entries(accepted, "files"), ["file_id"], "turn")
 
 
 def as_films(accepted: DataFrame, new_wins: DataFrame) -> DataFrame:
     """The accepted submissions with only those wins that were accepted too."""
-    entries = F.sort_array(F.collect_list(F.struct("turn", F.struct("win_id", "won_on", "award", "category").alias("win"))))
+    win = F.struct("win_id", "won_on", "award", "category").alias("win")
+    entries = F.sort_array(F.collect_list(F.struct("turn", win)))
     lists = new_wins.groupBy("msg_id").agg(entries["win"].alias("accepted_wins"))
     return accepted.join(lists, "msg_id", "left").withColumn("wins", F.coalesce("accepted_wins", F.array()))
 

@@ -24,10 +24,10 @@ def without_stored_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str])
 
 def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """What an insert adds if existing rows always win: the first row of each key that is not stored."""
-    return without_stored_keys(stored, first_per_group(batch, key, order), key)
+    return first_per_group(without_stored_keys(stored, batch, key), key, order)
 
 
-def judge_inserts(stored: DataFrame, batch: DataFrame, key: Sequence[str], serial: str) -> DataFrame:
+def screen_inserts(stored: DataFrame, batch: DataFrame, key: Sequence[str], serial: str) -> DataFrame:
     """The batch with the ``status`` of a strict insert: ``key_exists``, ``key_repeated`` or ``appended``.
 
     ``serial`` is a unique column that gives the order of arrival.

@@ -1,6 +1,6 @@
 """Leaderboards. The view charts take the facts of one week whose film is known, and break ties by the lower id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import week_start
@@ -27,24 +27,25 @@ def by_rating(films: DataFrame) -> DataFrame:
 
 def by_country(facts: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """The most viewed films in each viewer country."""
-    return _most_viewed(facts, "country", "film_id", k)
+    return _most_viewed(_count_views(facts, "country", "film_id"), "country", "film_id", k)
 
 
 def by_origin(facts: DataFrame, films: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """The most viewed films from each production country. Only views from a known country count."""
-    located = facts.where(F.col("country").isNotNull()).join(films.select("film_id", "origin_country"), "film_id")
-    return _most_viewed(located, "origin_country", "film_id", k)
+    counts = _count_views(facts.where(F.col("country").isNotNull()), "film_id")
+    return _most_viewed(counts.join(films, "film_id"), "origin_country", "film_id", k)
 
 
 def by_plan(facts: DataFrame, plans: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """The most viewed films under each plan. A view counts once for each row that ``plans`` has for its user."""
     with_plan = lookup(facts, plans.select("user_id", "plan_name"), ["user_id"], "inner")
-    return _most_viewed(with_plan, "plan_name", "film_id", k)
+    return _most_viewed(_count_views(with_plan, "plan_name", "film_id"), "plan_name", "film_id", k)
 
 
 def by_container(facts: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """For each film, the known containers in which it was most viewed."""
-    return _most_viewed(facts.where(F.col("video_codec").isNotNull()), "film_id", "container_id", k)
+    counts = _count_views(facts.where(F.col("video_codec").isNotNull()), "film_id", "container_id")
+    return _most_viewed(counts, "film_id", "container_id", k)
 
 
 def stack(charts: dict[str, DataFrame]) -> DataFrame:
@@ -59,11 +60,8 @@ def stack(charts: dict[str, DataFrame]) -> DataFrame:
 
 def weekly_counts(facts: DataFrame) -> DataFrame:
     """Views per week of the connection, viewer country and film."""
-    return (
-        facts.where(F.col("country").isNotNull())
-        .groupBy(week_start("conn_ts").alias("week_start"), "country", "film_id")
-        .agg(F.count("*").alias("n_views"))
-    )
+    located = facts.where(F.col("country").isNotNull())
+    return _count_views(located, week_start("conn_ts").alias("week_start"), "country", "film_id")
 
 
 def weekly_charts(counts: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
@@ -84,6 +82,10 @@ def with_chart_runs(charts: DataFrame) -> DataFrame:
     )
 
 
-def _most_viewed(facts: DataFrame, group: str, item: str, k: int) -> DataFrame:
-    counts = facts.where(F.col(group).isNotNull()).groupBy(group, item).agg(F.count("*").alias("n_views"))
-    return top_per_group(counts, [group], [F.desc("n_views"), item], k).select(group, item, "pos", "n_views")
+def _count_views(facts: DataFrame, *by: Column | str) -> DataFrame:
+    return facts.groupBy(*by).agg(F.count("*").alias("n_views"))
+
+
+def _most_viewed(counts: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    top = top_per_group(counts.where(F.col(group).isNotNull()), [group], [F.desc("n_views"), item], k)
+    return top.select(group, item, "pos", "n_views")

@@ -20,13 +20,12 @@ def country_list(countries: DataFrame) -> Column:
 
 def sites_by_distance(countries: DataFrame, servers: DataFrame) -> DataFrame:
     """Each country with ``sites``: the countries that host a server, as ``(km, site)``, nearest first."""
-    hosts = country_list(servers.select("country", "lon", "lat").distinct())
 
     def distance_to(host: Column) -> Column:
         return F.struct(F.round(distance_km(point(), host), 6).alias("km"), host["country"].alias("site"))
 
     sites = F.sort_array(F.transform("hosts", distance_to))
-    return countries.withColumn("hosts", hosts).select("country", sites.alias("sites"))
+    return countries.withColumn("hosts", _hosts(servers)).select("country", sites.alias("sites"))
 
 
 def nearest_servers(countries: DataFrame, servers: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def new_server_sites(countries: DataFrame, servers: DataFrame, facts: DataFrame,
     world = materialize(
         countries.join(demand, "country", "left")
         .fillna(0, "demand")
-        .withColumn("hosts", country_list(servers.select("country", "lon", "lat").distinct()))
+        .withColumn("hosts", _hosts(servers))
         .select(
             "country",
             "lon",
@@ -65,16 +64,20 @@ def new_server_sites(countries: DataFrame, servers: DataFrame, facts: DataFrame,
         F.lit(0).cast("bigint"),
         lambda cost, other: cost + other["demand"] * F.least(other["km"], whole_km(point(), other)),
     )
-    site = F.get("chosen", 0)
-    with_site = {
-        "km": F.least("km", whole_km(point(), site)),
-        "is_site": F.col("is_site") | F.col("country").eqNullSafe(site["country"]),
+    chosen = F.get("chosen", 0)
+    with_chosen = {
+        "km": F.least("km", whole_km(point(), chosen)),
+        "is_site": F.col("is_site") | F.col("country").eqNullSafe(chosen["country"]),
     }
     choices = []
-    for round_no in range(1, n_sites + 1):
-        candidates = world.where(~F.col("is_site")).withColumn("world", country_list(world))
-        costs = candidates.withColumn("cost_after", cost_after).drop("world")
-        chosen = materialize(costs.orderBy("cost_after", "country").limit(1))
-        choices.append(chosen.select(F.lit(round_no).alias("round_no"), "country", "demand", "cost_after"))
-        world = materialize(world.withColumn("chosen", country_list(chosen)).withColumns(with_site).drop("chosen"))
+    for turn in range(1, n_sites + 1):
+        costs = world.withColumn("world", country_list(world)).withColumn("cost_after", cost_after)
+        world = materialize(costs.drop("world"))
+        best = world.where("NOT is_site").orderBy("cost_after", "country").limit(1)
+        choices.append(best.select(F.lit(turn).alias("round_no"), "country", "demand", "cost_after"))
+        world = world.withColumn("chosen", country_list(best)).withColumns(with_chosen).drop("chosen")
     return union_all(choices)
+
+
+def _hosts(servers: DataFrame) -> Column:
+    return country_list(servers.select("country", "lon", "lat").distinct())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.functions.calendar import month_start
+from reelworks.functions.calendar import day_of
 from reelworks.operators.history import distinct_views, in_catalogue, of_subscribers
 from reelworks.operators.relational import lookup, running, union_all
 from reelworks.sources.schemas import CONNECTION_KEY
@@ -18,7 +18,7 @@ def film_links(viewings: DataFrame, files: DataFrame, films: DataFrame) -> DataF
     known_files = in_catalogue(files.select("file_id", "film_id"), films)
     views = materialize(distinct_views(viewings.join(known_files, "file_id"), "film_id"))
     in_turn = running(
-        views, CONNECTION_KEY, ["view_ts"], month_start("view_ts"), F.max, previous=F.struct("view_ts", "film_id")
+        views, CONNECTION_KEY, ["view_ts"], day_of("view_ts"), F.max, previous=F.struct("view_ts", "film_id")
     )
     return (
         in_turn.selectExpr("previous.film_id", "film_id AS next_film")
@@ -32,16 +32,17 @@ def film_influence(links: DataFrame, films: DataFrame, steps: int = INFLUENCE_ST
     """Every film's PageRank over the weighted links, as ``influence``, and the weight ``n_inbound`` into it.
 
     A film's value is what it has ``received`` along links plus a ``base`` that is the same for all: the part of the
-    total of 1 that did not travel along a link. So a step is one join and one sum, and films without links cost nothing.
+    total of 1 that did not travel along a link. So a step is one join and one sum, and unlinked films cost nothing.
     """
     films, seen = materialize_with(films.select("film_id"), n_films=F.count("*"))
     n_films = max(seen["n_films"], 1)
     links = materialize(links)
     outbound = links.groupBy("film_id").agg(F.sum("weight").alias("outbound"))
+    # Stored by target, the flows into a film are summed before each step's shuffle.
     shares = materialize(
-        lookup(links, outbound, ["film_id"]).select(
-            "film_id", "next_film", (DAMPING * F.col("weight") / F.col("outbound")).alias("share")
-        )
+        lookup(links, outbound, ["film_id"])
+        .select("film_id", "next_film", (DAMPING * F.col("weight") / F.col("outbound")).alias("share"))
+        .hint("rebalance", "next_film")
     )
 
     received, base = films.limit(0).withColumn("received", F.lit(0.0)), 1 / n_films
@@ -114,4 +115,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a parent has no other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
-    return ends.groupBy("id").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("n_links"))
+    return nodes.where("is_child AND n_links > 1").isEmpty()

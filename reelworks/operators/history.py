@@ -8,7 +8,17 @@ from reelworks.functions.values import bitrate
 from reelworks.operators.relational import first_per_group, lookup
 from reelworks.sources.schemas import CONNECTION_KEY, VIEW_KEY
 
-FACT_COLUMNS = (*VIEW_KEY, "view_end", "user_id", "file_id", "film_id", "container_id", "bitrate", "country", "server_id")
+FACT_COLUMNS = (
+    *VIEW_KEY,
+    "view_end",
+    "user_id",
+    "file_id",
+    "film_id",
+    "container_id",
+    "bitrate",
+    "country",
+    "server_id",
+)
 
 
 def distinct_views(viewings: DataFrame, *columns: str) -> DataFrame:
@@ -43,10 +53,10 @@ def view_facts(
 
     if "country" in columns:
         connections = locate(connections, countries)
+    connections = connections.select(*CONNECTION_KEY, *wanted(connections)).distinct()
     files = files.withColumn("bitrate", bitrate())
     return (
-        distinct_views(viewings, "file_id", *wanted(viewings))
-        .transform(lookup, connections.select(*CONNECTION_KEY, *wanted(connections)).distinct(), CONNECTION_KEY, "inner")
+        lookup(distinct_views(viewings, "file_id", *wanted(viewings)), connections, CONNECTION_KEY, "inner")
         .join(files.select("file_id", *wanted(files)), "file_id")
         .select(*columns)
     )

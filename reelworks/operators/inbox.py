@@ -76,7 +76,8 @@ def readable_records(inbox: DataFrame, kind: str) -> DataFrame:
         .distinct()
         .select("msg_id", F.explode_outer(F.array(fields)).alias("fields"))
         .where(F.col("fields").isNotNull())
-        .selectExpr("msg_id", *(f"{coerce(f'fields.{name}', shape)} AS {name}" for name, shape in RECORDS[kind].items()))
+        .selectExpr("msg_id", f"{coerce('fields', RECORDS[kind])} AS record")
+        .select("msg_id", "record.*")
     )
 
 

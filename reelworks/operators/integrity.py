@@ -31,7 +31,12 @@ RANGED_COLUMNS = {
     "connections": ["lat", "lon", "conn_end"],
     "viewings": ["view_end"],
 }
-DATED_COLUMNS = {"films": ["release_year"], "award_wins": ["won_on"], "subscribers": ["due_on"], "payments": ["paid_on"]}
+DATED_COLUMNS = {
+    "films": ["release_year"],
+    "award_wins": ["won_on"],
+    "subscribers": ["due_on"],
+    "payments": ["paid_on"],
+}
 
 # What a row can point to: the table that lists such things, and the expressions that give their keys.
 TARGETS = {
@@ -44,6 +49,17 @@ TARGETS = {
     "connection": ("connections", CONNECTION_KEY),
 }
 
+# Lookup tables that the export repeats in every row that uses them: that table, and a key followed by its details.
+LOOKUPS = {
+    "containers": ("film_files", ["container_id", "video_codec", "audio_codec"]),
+    "video_formats": ("film_files", ["video_codec", "video_quality", "resolution"]),
+    "audio_formats": ("film_files", ["audio_codec", "audio_quality"]),
+    "plans": ("payments", ["plan_name", "resolution"]),
+    "actors": ("films", ["inline(actors)"]),
+    "cards": ("subscribers", ["inline(cards)"]),
+    "devices": ("subscribers", ["inline(devices)"]),
+}
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -132,6 +148,18 @@ def repeated_keys(tables: Tables) -> DataFrame:
     )
 
 
+def conflicting_lookups(tables: Tables) -> DataFrame:
+    """The keys of lookup tables that come with differing details, and in how many ``n_versions``."""
+
+    def conflicts(name: str) -> DataFrame:
+        owner, values = LOOKUPS[name]
+        versions = tables[owner].selectExpr(*values).distinct()
+        counts = versions.groupBy(F.lit(name).alias("table_name"), versions[0].alias("row_key"))
+        return counts.agg(F.count("*").alias("n_versions"))
+
+    return union_all(map(conflicts, LOOKUPS)).where("row_key IS NOT NULL AND n_versions > 1")
+
+
 def dangling_links(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """The rows that point to something that does not exist. A null points nowhere, and passes."""
 
@@ -158,7 +186,7 @@ def all_violations(tables: Tables, run_date: date) -> DataFrame:
         [
             broken_rules(tables, required_rules() + range_rules() + date_rules(run_date)),
             dangling_links(tables).withColumn("check_name", F.lit("foreign_key")),
-            repeated_keys(tables).selectExpr("'primary_key' AS check_name", "table_name", "'duplicate' AS rule", "row_key"),
+            repeated_keys(tables).drop("n_rows").selectExpr("*", "'primary_key' AS check_name", "'duplicate' AS rule"),
         ]
     )
 

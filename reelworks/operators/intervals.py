@@ -1,11 +1,10 @@
 """Views as stretches of time: sittings on one device, and accounts in use in two countries at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import month_start, seconds_between
-from reelworks.operators.geography import country_list
-from reelworks.operators.relational import lookup, running
+from reelworks.operators.relational import lookup, running, union_all, with_keys_of
 from reelworks.sources.scratch import materialize
 
 MAX_PAUSE_SECONDS = 30 * 60
@@ -40,27 +39,30 @@ def shared_accounts(facts: DataFrame, countries: DataFrame) -> DataFrame:
     No two views are compared. A sweep over each user's starts and ends finds the instants at which views run in
     several countries, and a view clashes if one of those instants falls inside it.
     """
-    views = materialize(
-        facts.where("country IS NOT NULL AND view_end > view_ts")
-        .withColumn("known", country_list(countries.select("country")))
-        .selectExpr("user_id", "view_ts", "view_end", "array_position(sort_array(known.country), country) AS code")
+    codes = countries.select("country", F.row_number().over(Window.orderBy("country")).alias("code"))
+    views = materialize(facts.where("view_end > view_ts").join(codes, "country").drop("country"))
+    users = views.groupBy("user_id").agg(
+        F.count("*").alias("n_views"), (F.min("code") < F.max("code")).alias("travels")
     )
-    travellers = (
-        views.groupBy("user_id")
-        .agg(F.count("*").alias("n_views"), (F.min("code") < F.max("code")).alias("travels"))
-        .where("travels")
-    )
-    views = lookup(views, travellers, ["user_id"], "inner")
-    return (
-        lookup(views, _next_clashes(views).withColumnRenamed("at", "view_ts"), ["user_id", "view_ts"], "inner")
-        .where("next_clash < view_end")
-        .groupBy("user_id", "n_views")
-        .agg(F.count("*").alias("n_clashing"), F.min("next_clash").alias("first_clash_at"))
+    clashes = materialize(_clash_instants(lookup(views, users.where("travels"), ["user_id"], "left_semi")))
+
+    suspects = with_keys_of(views, clashes, ["user_id"]).withColumnRenamed("view_ts", "at")
+    instants = union_all([suspects.select("user_id", "at"), clashes.withColumn("clash", F.col("at"))])
+    timeline = materialize(instants.groupBy("user_id", "at").agg(F.max("clash").alias("clash")))
+    latest_month_first = -F.unix_date(month_start("at"))
+    upcoming = running(timeline, ["user_id"], [F.desc("at")], latest_month_first, F.min, later=F.col("clash"))
+    next_clash = F.coalesce("clash", "later")
+    found = (
+        lookup(suspects, upcoming, ["user_id", "at"], "inner")
+        .where(next_clash < F.col("view_end"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_clashing"), F.min(next_clash).alias("first_clash_at"))
     )
+    return users.drop("travels").join(found, "user_id")
 
 
-def _next_clashes(views: DataFrame) -> DataFrame:
-    """For each instant ``at`` which a user's view starts or ends, the first from then on with several countries.
+def _clash_instants(views: DataFrame) -> DataFrame:
+    """The starts and ends of views, as ``at``, right after which a user's views run in several countries.
 
     The country codes of the running views are all equal exactly if they have no variance, which three running sums
     tell: of the views, of their codes and of the squares of their codes.
@@ -72,12 +74,9 @@ def _next_clashes(views: DataFrame) -> DataFrame:
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
     )
     earlier = {f"earlier_{name}": F.col(name) for name in moments}
-    clashes = materialize(
+    return (
         running(steps, ["user_id"], ["at"], month_start("at"), F.sum, **earlier)
         .selectExpr("user_id", "at", *(f"{name} + zeroifnull(earlier_{name}) AS {name}" for name in moments))
-        .selectExpr(
-            "user_id", "at", "CASE WHEN n > 1 AND (codes % n > 0 OR squares > codes div n * codes) THEN at END AS clash"
-        )
+        .where("CASE WHEN n > 1 THEN codes % n > 0 OR squares > codes div n * codes END")
+        .select("user_id", "at")
     )
-    backwards = running(clashes, ["user_id"], [F.desc("at")], -F.unix_date(month_start("at")), F.min, later=F.col("clash"))
-    return backwards.select("user_id", "at", F.coalesce("clash", "later").alias("next_clash"))

@@ -10,7 +10,7 @@ from reelworks.operators.geography import sites_by_distance
 from reelworks.operators.history import on_servers
 from reelworks.operators.relational import lookup, total_before, union_all
 from reelworks.operators.routing import Network
-from reelworks.sources.scratch import materialize, materialize_all, materialize_with
+from reelworks.sources.scratch import materialize_all, materialize_with
 
 LOAD_SCALE = 1000
 
@@ -48,7 +48,8 @@ def place_loads(loads: DataFrame, network: Network) -> DataFrame:
     ``action`` is ``keep`` if the server holds the file, ``copy`` if it must get it, and ``unplaced`` for load that the
     whole network has no room for.
     """
-    holders = on_servers(network.cache, network.servers).groupBy("file_id").agg(F.collect_set("server_id").alias("holders"))
+    copies = on_servers(network.cache, network.servers)
+    holders = copies.groupBy("file_id").agg(F.collect_set("server_id").alias("holders"))
     waiting, distances = materialize_all(
         lookup(loads, holders, ["file_id"]),
         sites_by_distance(network.countries, network.servers)
@@ -65,7 +66,8 @@ def place_loads(loads: DataFrame, network: Network) -> DataFrame:
         outcome, seen = materialize_with(_admit(offers), turned_away=F.count_if(F.expr("room > 0 AND taken < load")))
         admitted = outcome.where("server_id IS NOT NULL AND (taken > 0 OR load = 0)")
         placed.append(admitted.withColumns({"load": F.col("taken"), "pass_no": F.lit(len(placed) + 1)}))
-        waiting = outcome.where("server_id IS NULL OR taken < load").selectExpr(*NEED, "holders", "load - taken AS load")
+        left_over = outcome.where("server_id IS NULL OR taken < load")
+        waiting = left_over.selectExpr(*NEED, "holders", "load - taken AS load")
         if not seen["turned_away"]:
             break
 

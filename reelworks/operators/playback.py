@@ -60,7 +60,7 @@ def with_bitrate(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def reserve_bandwidth(servers: DataFrame, opened: DataFrame) -> DataFrame:
-    """Per server: ``n_opened`` views, the bitrate ``reserved`` for them and the ``free_bandwidth`` left, even below 0."""
+    """Per server: ``n_opened`` views, the bitrate ``reserved`` for them and ``free_bandwidth``, even if below 0."""
     return _usage(servers, opened).selectExpr(
         "server_id", "n_views AS n_opened", "bitrate AS reserved", "free_bandwidth - bitrate AS free_bandwidth"
     )

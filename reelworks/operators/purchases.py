@@ -11,6 +11,9 @@ from reelworks.operators.changes import absent_rows
 from reelworks.operators.relational import lookup, union_all
 from reelworks.policy import PAID_DAYS, PLAN_RESOLUTIONS
 
+# What decides whether a purchase is sound.
+SCREENED_COLUMNS = ["user_id", "card_id", "expiry_year", "expiry_month", "plan_name"]
+
 
 def card_expired(day: Column) -> Column:
     """Whether a card with ``expiry_year`` and ``expiry_month`` has run out. It is good throughout that month."""
@@ -43,7 +46,7 @@ def replay_purchases(purchases: DataFrame, payments: DataFrame) -> DataFrame:
     a day can be accepted, so that walk is over at most one purchase per calendar day, however many a user sends.
     """
     purchases = (
-        purchases.select("purchase_id", "requested_at", "user_id", "card_id", "expiry_year", "expiry_month", "plan_name")
+        purchases.select("purchase_id", "requested_at", *SCREENED_COLUMNS)
         .distinct()
         .withColumn("judged_on", day_of("requested_at"))
         .withColumns({"flaw": _flaw(F.col("judged_on")), "turn": F.struct("judged_on", "requested_at", "purchase_id")})
@@ -96,16 +99,18 @@ def as_payments(rows: DataFrame) -> DataFrame:
     return rows.select("user_id", "paid_on", "amount", "card_id", "plan_name", resolution)
 
 
-def new_dues(accepted: DataFrame) -> DataFrame:
-    """The next payment that each accepted purchase makes due."""
-    return accepted.select("user_id", "due_on", "amount", "plan_name")
+def as_dues(rows: DataFrame) -> DataFrame:
+    """Rows in the shape of the table of due payments."""
+    return rows.select("user_id", "due_on", "amount", "plan_name")
 
 
 def _flaw(day: Column) -> Column:
     """What is wrong with a purchase in itself; null if it is sound."""
     complete = F.expr("""user_id IS NOT NULL AND card_id IS NOT NULL AND expiry_year IS NOT NULL
         AND (expiry_month BETWEEN 0 AND 12) IS TRUE""")
-    return F.when(~complete, "invalid").when(card_expired(day), "card_expired").when(plan_price().isNull(), "unknown_plan")
+    return (
+        F.when(~complete, "invalid").when(card_expired(day), "card_expired").when(plan_price().isNull(), "unknown_plan")
+    )
 
 
 def _with_verdict(purchases: DataFrame, is_covered: Column) -> DataFrame:

@@ -8,9 +8,13 @@ Every film competes for every user, but only a few can win:
   user's top k only from the first ``k + films seen`` places. That many places are read from the shelf of every set of
   the user's common favourites, the empty set included.
 
-So the work per user is in proportion to their own history, even if one genre, actor or director is in most films.
+The line between rare and common changes the work, never the result. It is drawn near the square root of the size of
+the catalogue, so that rare traits are cheap to score and common ones are few enough for users to share their shelves.
+A genre, actor or director that is in most films costs no more than any other.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +23,6 @@ from reelworks.operators.tastes import PAIR, film_profiles, taste_points, taste_
 from reelworks.policy import RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_with
 
-# A trait is common if more films than this have it. The value changes the work done, never the result.
-MAX_RARE_FILMS = 128
-
 # A trait that every film has. It ends the traits of every shelf, and alone names the shelf of the whole catalogue.
 ANY_FILM = "film:"
 
@@ -32,11 +33,13 @@ def recommend(
     favourites: DataFrame,
     films: DataFrame,
     k: int = RECOMMENDATIONS_PER_USER,
-    max_rare_films: int = MAX_RARE_FILMS,
+    max_rare_films: int | None = None,
 ) -> DataFrame:
     """Each user's ``k`` highest-scoring unseen films that have a genre: ``user_id, film_id, pos, score``."""
-    catalogue = film_profiles(films.where(F.size("genres") > 0))
-    by_trait = catalogue.withColumn("traits", F.array_append("traits", ANY_FILM)).withColumn("trait", F.explode("traits"))
+    if max_rare_films is None:
+        max_rare_films = 2 * math.isqrt(films.count())
+    catalogue = film_profiles(films.where(F.size("genres") > 0)).withColumn("traits", _with_any_film("traits"))
+    by_trait = catalogue.withColumn("trait", F.explode("traits"))
     common = by_trait.groupBy("trait").agg(F.count("*").alias("n_films")).where(F.col("n_films") > max_rare_films)
 
     viewers, seen = materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth"))
@@ -80,8 +83,12 @@ def read_to_depth(readers: DataFrame, lists: DataFrame, *key: str) -> DataFrame:
     return pages.join(lists.withColumn("page", page("pos")), [*key, "page"]).where("pos <= depth").drop("page")
 
 
+def _with_any_film(traits: str) -> Column:
+    return F.array_append(traits, ANY_FILM)
+
+
 def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common: DataFrame, k: int) -> DataFrame:
-    """Per user: their taste profile, their ``rare`` and ``common`` favourites (rarest first) and the ``depth`` to read to."""
+    """Per user: taste profile, ``rare`` and ``common`` favourites (rarest first), and the ``depth`` to read to."""
     is_common = F.col("n_films").isNotNull()
     profiles = taste_profiles(
         lookup(favourites, common, ["trait"]),
@@ -102,7 +109,7 @@ def _wanted_shelves(viewers: DataFrame) -> DataFrame:
     return (
         viewers.withColumn("subset", F.expr("explode(sequence(0, shiftleft(1, size(common)) - 1))"))
         .withColumn("subset", F.expr("filter(common, (favourite, place) -> getbit(subset, place) = 1)"))
-        .withColumn("shelf", F.array_append("subset.trait", ANY_FILM))
+        .withColumn("shelf", _with_any_film("subset.trait"))
         .withColumn("points", F.expr("aggregate(subset.points, 0, (total, points) -> total + points)"))
     )
 
@@ -120,7 +127,7 @@ def _fill_shelves(shelves: DataFrame, by_trait: DataFrame, depth: int) -> DataFr
 
 
 def look_up(recommendations: DataFrame, subscribers: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored rows of the wanted users, with ``status`` ``ok``, or one row that says ``empty`` or ``unknown_user``."""
+    """Each wanted user's stored rows with ``status`` ``ok``, or one row that says ``empty`` or ``unknown_user``."""
     known = subscribers.select("user_id", F.lit(True).alias("known")).join(recommendations, "user_id", "left")
     status = F.when(F.col("known").isNull(), "unknown_user").when(F.col("film_id").isNull(), "empty").otherwise("ok")
     users = wanted.select("user_id").dropna().distinct()

@@ -13,7 +13,7 @@ from reelworks.functions.geo import point, whole_km
 from reelworks.functions.values import bitrate, resolution_level
 from reelworks.operators.changes import absent_rows, matching_rows
 from reelworks.operators.history import locate
-from reelworks.operators.relational import first_per_group, lookup, union_all
+from reelworks.operators.relational import first_per_group, lookup, spread, union_all
 from reelworks.sources.schemas import CONNECTION_KEY, VIEW_KEY
 from reelworks.sources.scratch import materialize, materialize_with
 
@@ -61,7 +61,7 @@ def eligible_files(requests: DataFrame, network: Network) -> DataFrame:
 def delivery_options(demand: DataFrame, network: Network, allow_lower: bool = False) -> DataFrame:
     """For each distinct row of ``demand``, every cached copy of a playable file, with its server and its ``km``."""
     return (
-        playable_files(demand.distinct(), network, allow_lower)
+        playable_files(spread(demand.distinct()), network, allow_lower)
         .join(network.countries.select("country", point().alias("viewer")), "country")
         .join(network.cache, "file_id")
         .join(network.servers.select("server_id", point().alias("site")), "server_id")
@@ -93,10 +93,10 @@ def best_options(options: DataFrame, servers: DataFrame, prefer_idle: bool = Fal
     return first_per_group(score_options(options, servers, prefer_idle), DEMAND, order)
 
 
-def connection_conflicts(requests: DataFrame, connections: DataFrame, among_requests: bool = True) -> DataFrame:
+def connection_conflicts(requests: DataFrame, connections: DataFrame) -> DataFrame:
     """The requests made over another user's connection, with its ``owner_id`` and whether it ``is_stored``."""
-    owned = _with_owner(requests, connections, among_requests)
-    return owned.where(_in_conflict()).select("request_id", "user_id", "owner_id", "is_stored")
+    conflicts = _with_owner(requests, connections).where(_in_conflict())
+    return conflicts.select("request_id", "user_id", "owner_id", "is_stored").distinct()
 
 
 def route_requests(
@@ -120,7 +120,7 @@ def route_hourly(requests: DataFrame, connections: DataFrame, network: Network)
     """
     key = ["round_no", *DEMAND]
     requests, seen = materialize_with(
-        _with_owner(requests, connections, among_requests=True).withColumn("round_no", F.hour("view_ts")),
+        _with_owner(requests, connections).withColumn("round_no", F.hour("view_ts")),
         hours=F.collect_set("round_no"),
     )
     demand = requests.where(~_in_conflict()).groupBy(key).agg(F.count("*").alias("n_requests"))
@@ -160,7 +160,7 @@ def unserved_demand(requests: DataFrame, connections: DataFrame, network: Networ
         .otherwise(F.get(F.lit(list(OBSTACLES)), F.coalesce("stopped_at", F.lit(0))))
     )
     return (
-        lookup(_with_owner(requests, connections, among_requests=True).where(~_in_conflict()), furthest, DEMAND)
+        lookup(_with_owner(requests, connections).where(~_in_conflict()), furthest, DEMAND)
         .where(reason.isNotNull())
         .groupBy(F.coalesce("country", F.lit("unknown")).alias("country"), reason.alias("reason"))
         .agg(
@@ -171,13 +171,13 @@ def unserved_demand(requests: DataFrame, connections: DataFrame, network: Networ
     )
 
 
-def open_sessions(routed: DataFrame, connections: DataFrame, viewings: DataFrame) -> DataFrame:
+def open_sessions(routed: DataFrame, viewings: DataFrame) -> DataFrame:
     """The served requests that open a view: the first for each view key that is not stored.
 
     ``new_connection`` marks the first of them on each connection that is not stored either.
     """
     opened = materialize(absent_rows(viewings, routed.where(F.col("status") == "ok"), VIEW_KEY, ["request_id"]))
-    founders = absent_rows(connections, opened, CONNECTION_KEY, ["request_id"])
+    founders = opened.where("NOT is_stored").groupBy(CONNECTION_KEY).agg(F.min("request_id").alias("request_id"))
     flags = founders.select("request_id", F.lit(True).alias("new_connection"))
     return opened.join(flags, "request_id", "left").fillna(False, "new_connection")
 
@@ -207,7 +207,7 @@ def _is_blocked() -> Column:
     return F.array_contains("blocked_containers", F.col("container_id"))
 
 
-def _with_owner(requests: DataFrame, connections: DataFrame, among_requests: bool) -> DataFrame:
+def _with_owner(requests: DataFrame, connections: DataFrame, among_requests: bool = True) -> DataFrame:
     """Add the connection's ``owner_id``: the stored user or else, ``among_requests``, the first user to claim it."""
     stored = matching_rows(connections.select(*CONNECTION_KEY, "user_id"), requests, CONNECTION_KEY)
     claims = requests.where(F.col("user_id").isNotNull() & among_requests).select(*stored.columns, "request_id")

@@ -18,7 +18,9 @@ MIN_AUDIENCE = 5
 MIN_SIMILARITY = Fraction(3, 10)
 
 
-def similar_films(facts: DataFrame, threshold: Fraction = MIN_SIMILARITY, min_audience: int = MIN_AUDIENCE) -> DataFrame:
+def similar_films(
+    facts: DataFrame, threshold: Fraction = MIN_SIMILARITY, min_audience: int = MIN_AUDIENCE
+) -> DataFrame:
     """Every pair of films whose audiences have a Jaccard ``similarity`` of at least ``threshold``."""
     audiences = materialize(_ordered_audiences(facts, min_audience))
     shared = (

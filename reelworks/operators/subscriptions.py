@@ -32,7 +32,7 @@ def current_plans(payments: DataFrame) -> DataFrame:
 
 
 def payment_history(payments: DataFrame, last_day: date) -> DataFrame:
-    """Each payment up to a day, once, with the ``gap`` in days since the user's last and that one's ``previous_plan``."""
+    """Each payment up to a day, once, with the ``gap`` in days since the user's last, and the ``previous_plan``."""
     made = payments.where(F.col("paid_on") <= last_day).select("user_id", "paid_on", "amount", "plan_name").distinct()
     return made.withColumns(
         {

@@ -27,7 +27,7 @@ TASTE_PARTS = {
 
 
 def film_profiles(films: DataFrame) -> DataFrame:
-    """Each film's ``genres``, ``actor_ids`` and ``director_id``, the same as distinct ``traits``, and ``rating_points``."""
+    """Each film's ``genres``, ``actor_ids`` and ``director_id``, the same as ``traits``, and ``rating_points``."""
     traits = F.expr("""array_distinct(array_compact(concat(
         transform(genres, genre -> 'genre:' || genre),
         transform(actors.actor_id, actor -> 'actor:' || actor),
@@ -59,7 +59,7 @@ def unseen(pairs: DataFrame, watched: DataFrame) -> DataFrame:
 
 
 def favourites(watched: DataFrame, films: DataFrame) -> DataFrame:
-    """Each user's most viewed traits of each ``kind``, with ``pos``, ``item``, ``n_views``, ``trait`` and ``points``."""
+    """Each user's most viewed traits, as ``user_id, kind, pos, item, n_views, trait, points``."""
     counts = (
         watched.join(film_profiles(films), "film_id")
         .select("user_id", F.explode("traits").alias("trait"), "n_views")

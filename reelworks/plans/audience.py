@@ -62,7 +62,8 @@ def approx_retention_quantiles(spark: SparkSession, input_dir: str, output_dir:
 
 def audience_cube(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Views and distinct viewers by country, month, weekday and hour, with all subtotals."""
-    return audience.audience_cube(inputs.facts(Warehouse(spark, input_dir, output_dir), "view_ts", "user_id", "country"))
+    tables = Warehouse(spark, input_dir, output_dir)
+    return audience.audience_cube(inputs.facts(tables, "view_ts", "user_id", "country"))
 
 
 def approx_unique_viewers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

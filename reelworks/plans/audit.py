@@ -29,6 +29,11 @@ def check_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return integrity.repeated_keys(_exported(spark, input_dir))
 
 
+def check_lookup_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The containers, codecs, plans, actors, cards and devices that the export describes in more than one way."""
+    return integrity.conflicting_lookups(_exported(spark, input_dir))
+
+
 def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows that point to a film, user, card, device, file, server or connection that does not exist."""
     return integrity.dangling_links(_exported(spark, input_dir))

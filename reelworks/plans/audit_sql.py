@@ -30,6 +30,19 @@ WITH keys (table_name, row_key) AS (
 SELECT table_name, row_key, count(*) AS n_rows FROM keys GROUP BY ALL HAVING count(*) > 1
 """
 
+CHECK_LOOKUP_KEYS = """
+WITH versions (table_name, row_key, details) AS (
+    SELECT 'containers', container_id, (video_codec, audio_codec)::VARCHAR FROM film_files
+    UNION SELECT 'video_formats', video_codec, (video_quality, resolution)::VARCHAR FROM film_files
+    UNION SELECT 'audio_formats', audio_codec, audio_quality::VARCHAR FROM film_files
+    UNION SELECT 'plans', plan_name, resolution FROM payments
+    UNION SELECT 'actors', entry.actor_id, entry::VARCHAR FROM (SELECT unnest(actors) AS entry FROM films)
+    UNION SELECT 'cards', entry.card_id, entry::VARCHAR FROM (SELECT unnest(cards) AS entry FROM subscribers)
+    UNION SELECT 'devices', entry.device_id, entry::VARCHAR FROM (SELECT unnest(devices) AS entry FROM subscribers))
+SELECT table_name, row_key, count(*) AS n_versions FROM versions
+WHERE row_key IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
 _SERVERS = "(SELECT unnest(servers).server_id FROM countries)"
 _CARDS = "(SELECT unnest(cards).card_id FROM subscribers)"
 
@@ -45,7 +58,7 @@ CHECK_FOREIGN_KEYS = _violations(
     ("viewings", "file_id", "file_id NOT IN (SELECT file_id FROM film_files)"),
     ("viewings", "server_id", f"server_id IS NOT NULL AND server_id NOT IN {_SERVERS}"),
     ("film_files", "cached_on", f"NOT list_has_all(ARRAY{_SERVERS}, cached_on)"),
-    ("viewings", "connection", "NOT EXISTS (FROM connections c WHERE c.conn_ts = t.conn_ts AND c.device_id = t.device_id)"),
+    ("viewings", "connection", "(conn_ts, device_id) NOT IN (SELECT (conn_ts, device_id) FROM connections)"),
 )
 
 _NULLABLE_BUT_REQUIRED = {

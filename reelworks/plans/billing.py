@@ -64,7 +64,7 @@ def post_payments(
 
 
 def replay_purchases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge a backlog of purchases on their own dates, where each accepted one blocks the next for 30 days."""
+    """Work off a backlog of purchases on their own dates, where each accepted one blocks the next for 30 days."""
     tables = Warehouse(spark, input_dir, output_dir)
     backlog = tables["purchases"]
     return purchases.replay_purchases(backlog, with_keys_of(tables["payments"], backlog, ["user_id"]))
@@ -120,4 +120,4 @@ def _store_accounts(commit: Commit, accounts: DataFrame, cards: DataFrame) -> No
 
 def _store_payments(commit: Commit, accepted: DataFrame, run_date: date) -> None:
     commit.append("payments", purchases.new_payments(accepted, run_date))
-    commit.upsert("payments_due", purchases.new_dues(accepted), ["user_id"])
+    commit.upsert("payments_due", purchases.as_dues(accepted), ["user_id"])

@@ -34,7 +34,8 @@ FROM ({JUDGED_PURCHASES})
 UPSERT_ACCOUNTS = f"""
 WITH accepted AS (
     SELECT *, CASE WHEN purchase_id = min(purchase_id) OVER (PARTITION BY card_id)
-                        AND card_id NOT IN (SELECT unnest(cards).card_id FROM subscribers) THEN card_id END AS added_card_id
+                        AND card_id NOT IN (SELECT unnest(cards).card_id FROM subscribers)
+                   THEN card_id END AS added_card_id
     FROM ({JUDGED_PURCHASES}) WHERE status = 'ok')
 SELECT user_id, s.first_name, s.last_name, s.email, coalesce(a.default_card_id, s.default_card_id) AS default_card_id,
        CASE WHEN a.default_card_id <> s.default_card_id THEN 'updated' ELSE 'unchanged' END AS change, added_card_id
@@ -46,7 +47,8 @@ FROM accepted ANTI JOIN subscribers USING (user_id)
 
 POST_PAYMENTS = f"""
 WITH accepted AS (FROM ({JUDGED_PURCHASES}) WHERE status = 'ok')
-SELECT DISTINCT 'paid' AS ledger, user_id, paid_on AS booked_for, amount, plan_name, card_id, false AS is_new FROM payments
+SELECT DISTINCT 'paid' AS ledger, user_id, paid_on AS booked_for, amount, plan_name, card_id, false AS is_new
+FROM payments
 UNION ALL SELECT 'paid', user_id, DATE '2024-03-30', price, plan_name, card_id, true FROM accepted
 UNION ALL SELECT 'due', user_id, DATE '2024-04-29', price, plan_name, NULL, true FROM accepted
 UNION ALL SELECT 'due', user_id, due_on, due_amount, due_plan, NULL, false

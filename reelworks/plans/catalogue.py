@@ -24,8 +24,8 @@ def ingest_films(
     screened, accepted = _submissions(inputs.undecided(tables, tables["inbox"], "film_log"), films, run_date)
     actors, judged_wins, judged_files = materialize_all(
         catalogue.new_actors(accepted, tables["actors"]),
-        catalogue.judge_wins(accepted, wins),
-        catalogue.judge_files(accepted, files),
+        catalogue.screen_wins(accepted, wins),
+        catalogue.screen_files(accepted, files),
     )
     new_wins, new_files = judged_wins.where("status = 'appended'"), judged_files.where("status = 'appended'")
     report = materialize(catalogue.submission_report(screened, accepted, actors, new_wins, new_files))

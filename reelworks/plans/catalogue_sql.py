@@ -27,7 +27,8 @@ known AS (
     UNION ALL SELECT 'file', file_id FROM film_files),
 added AS (SELECT part, min(msg_id) AS first_msg FROM named ANTI JOIN known USING (part, id) GROUP BY part, id)
 SELECT msg_id, sound.film_id,
-       CASE WHEN sound.film_id IS NULL THEN 'invalid' WHEN accepted.film_id IS NULL THEN 'duplicate' ELSE 'ok' END AS status,
+       CASE WHEN sound.film_id IS NULL THEN 'invalid' WHEN accepted.film_id IS NULL THEN 'duplicate'
+            ELSE 'ok' END AS status,
        coalesce(list_unique(accepted.genres), 0)::INT AS n_genres,
        coalesce(list_unique(accepted.actor_ids), 0)::INT AS n_cast,
        (SELECT count(*) FROM added WHERE first_msg = m.msg_id AND part = 'actor')::INT AS n_new_actors,

@@ -13,7 +13,7 @@ from reelworks.functions.calendar import week_of
 from reelworks.operators import balancing, caching, charts, geography, placement, routing
 from reelworks.operators.subscriptions import current_plans
 from reelworks.plans import inputs
-from reelworks.plans.playback import prepared_requests
+from reelworks.plans.playback import routing_inputs
 from reelworks.plans.recommendations import stored_recommendations
 from reelworks.policy import RUN_DATE
 from reelworks.sources.scratch import materialize, materialize_all
@@ -50,7 +50,7 @@ def refresh_cache(
     run_date: date = RUN_DATE,
     hosts_only: bool = False,
 ) -> DataFrame:
-    """Cache the playable files of each subscriber's recommended films on their nearest server. Returns the new copies."""
+    """Cache the playable files of each subscriber's recommended films on their nearest server. Returns those added."""
     tables = Warehouse(spark, input_dir, output_dir)
     stored_recommendations(tables)
     with tables.commit() as commit:
@@ -70,11 +70,11 @@ def prefetch_gain(
 ) -> DataFrame:
     """Per country, the requests served and their total distance, before and after a refresh of the cache."""
     tables = Warehouse(spark, input_dir, output_dir)
-    network, requests = inputs.network(tables), prepared_requests(tables, tables["play_requests"])
+    requests, connections, network = routing_inputs(tables, tables["play_requests"])
     added = materialize(_prefetches(tables, run_date).select(balancing.COPY))
 
     def service(cache: DataFrame, when: str) -> DataFrame:
-        routed = routing.route_requests(requests, tables["connections"], replace(network, cache=cache))
+        routed = routing.route_requests(requests, connections, replace(network, cache=cache))
         return routing.service_by_country(routed).withColumnsRenamed({"ok": f"ok_{when}", "km": f"km_{when}"})
 
     both = service(network.cache, "before").join(
@@ -88,10 +88,10 @@ def capacity_aware_placement(
 ) -> DataFrame:
     """Store which server should deliver which file to which country next week, so that none exceeds its bandwidth."""
     tables = Warehouse(spark, input_dir, output_dir)
-    wanted = _wanted_files(tables, run_date)
     facts = materialize(inputs.week_facts(tables, run_date, "conn_ts", "country", "file_id", "bitrate"))
+    loads = placement.expected_loads(facts, _wanted_files(tables, run_date))
     with tables.commit() as commit:
-        commit.replace("placement", placement.place_loads(placement.expected_loads(facts, wanted), inputs.network(tables)))
+        commit.replace("placement", placement.place_loads(loads, inputs.network(tables)))
     return tables["placement"]
 
 
@@ -155,7 +155,11 @@ def chart_moves(
     """Proposed moves of charting films' files from the loaded servers to the countries where they chart."""
     tables = Warehouse(spark, input_dir, output_dir)
     return balancing.chart_moves(
-        tables["server_cache"], tables["film_files"], _country_chart(tables, week), _nearest(tables), _roles(tables, week)
+        tables["server_cache"],
+        tables["film_files"],
+        _country_chart(tables, week),
+        _nearest(tables),
+        _roles(tables, week),
     )
 
 
@@ -183,8 +187,8 @@ def _nearest(tables: Warehouse) -> DataFrame:
 
 
 def _hourly_load(tables: Warehouse, week: date | int) -> DataFrame:
-    viewings = inputs.around_week(tables, "viewings", week)
-    return balancing.hourly_load(viewings, tables["film_files"], tables["servers"], week)
+    viewings = inputs.of_week(tables, "viewings", "view_ts", week)
+    return balancing.hourly_load(viewings, tables["film_files"], tables["servers"])
 
 
 def _roles(tables: Warehouse, week: date | int) -> DataFrame:

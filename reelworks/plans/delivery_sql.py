@@ -115,7 +115,8 @@ FROM levels QUALIFY row_number() OVER (PARTITION BY server_id, view_date ORDER B
 """
 
 COLD_CACHE_ENTRIES = f"""
-SELECT server_id, file_id, max(view_ts) AS last_view_ts, size_mb, count(*) OVER (PARTITION BY file_id) = 1 AS is_only_copy
+SELECT server_id, file_id, max(view_ts) AS last_view_ts, size_mb,
+       count(*) OVER (PARTITION BY file_id) = 1 AS is_only_copy
 FROM ({SERVER_CACHE}) JOIN ({SERVERS}) USING (server_id) JOIN film_files USING (file_id)
 LEFT JOIN viewings USING (server_id, file_id)
 GROUP BY server_id, file_id, size_mb QUALIFY last_view_ts IS NULL OR last_view_ts < TIMESTAMP '2024-01-01'

@@ -1,38 +1,46 @@
 """The combinations of tables that many jobs start from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import in_week, week_of
 from reelworks.operators import history
 from reelworks.operators.changes import without_stored_keys
 from reelworks.operators.relational import with_keys_of
 from reelworks.operators.routing import Network
+from reelworks.sources.schemas import CONNECTION_KEY
 from reelworks.sources.warehouse import Warehouse
 
 
 def facts(tables: Warehouse, *columns: str) -> DataFrame:
     """The given columns of the whole viewing history."""
-    return history.view_facts(tables["viewings"], tables["connections"], tables["film_files"], tables["countries"], columns)
+    return _facts(tables, tables["viewings"], tables["connections"], columns)
+
+
+def facts_of_views(tables: Warehouse, views: DataFrame, *columns: str) -> DataFrame:
+    """The same for a batch of views. Only their connections are shuffled."""
+    return _facts(tables, views, with_keys_of(tables.around("connections", views), views, CONNECTION_KEY), columns)
+
+
+def facts_of_users(tables: Warehouse, users: DataFrame, *columns: str) -> DataFrame:
+    """The same for some users. Only their connections and views are shuffled."""
+    connections = with_keys_of(tables["connections"], users, ["user_id"])
+    return _facts(tables, with_keys_of(tables["viewings"], connections, CONNECTION_KEY), connections, columns)
 
 
 def week_facts(tables: Warehouse, week: date | int, *columns: str) -> DataFrame:
     """The views of known films over the connections of one week, with ``film_id`` and the given columns."""
-    of_week = in_week("conn_ts", week)
-    rows = history.view_facts(
-        tables["viewings"].where(of_week),
-        around_week(tables, "connections", week).where(of_week),
-        tables["film_files"],
-        tables["countries"],
-        ["film_id", *columns],
-    )
-    return history.in_catalogue(rows, tables["films"])
+    viewings, connections = (of_week(tables, name, "conn_ts", week) for name in ("viewings", "connections"))
+    return history.in_catalogue(_facts(tables, viewings, connections, ["film_id", *columns]), tables["films"])
 
 
-def around_week(tables: Warehouse, name: str, week: date | int) -> DataFrame:
-    """As little of a table stored by period as is sure to hold a week."""
-    return tables[name] if isinstance(week, int) else tables.between(name, *week_of(week))
+def of_week(tables: Warehouse, name: str, column: str, week: date | int) -> DataFrame:
+    """The rows of a table stored by period whose column falls in a week."""
+    rows = tables[name] if isinstance(week, int) else tables.between(name, column, *week_of(week))
+    return rows.where(in_week(column, week))
 
 
 def network(tables: Warehouse) -> Network:
@@ -42,9 +50,23 @@ def network(tables: Warehouse) -> Network:
 
 def undecided(tables: Warehouse, feed: DataFrame, log: str) -> DataFrame:
     """The rows of a feed that a job's log does not list yet. Jobs that act only on these can be run again safely."""
-    return without_stored_keys(tables[log], feed, feed.columns[:1]) if log in tables else feed
+    return without_stored_keys(_log_since(tables, feed, log), feed, [_serial(feed)]) if log in tables else feed
 
 
 def decisions(tables: Warehouse, feed: DataFrame, log: str) -> DataFrame:
     """What a job's log says about the rows of a feed."""
-    return with_keys_of(tables[log], feed, feed.columns[:1])
+    return with_keys_of(tables[log], feed, [_serial(feed)])
+
+
+def _serial(feed: DataFrame) -> str:
+    """Every feed begins with an id that rises in order of arrival."""
+    return feed.columns[0]
+
+
+def _log_since(tables: Warehouse, feed: DataFrame, log: str) -> DataFrame:
+    """The log from the feed's lowest id on. Parquet's statistics let Spark skip the older files."""
+    return tables[log].where(F.col(_serial(feed)) >= feed.agg(F.min(_serial(feed))).scalar())
+
+
+def _facts(tables: Warehouse, viewings: DataFrame, connections: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return history.view_facts(viewings, connections, tables["film_files"], tables["countries"], columns)

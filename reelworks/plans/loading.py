@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators import inbox
-from reelworks.operators.changes import judge_inserts
-from reelworks.operators.purchases import as_payments
+from reelworks.operators.changes import screen_inserts
+from reelworks.operators.purchases import as_dues, as_payments
 from reelworks.operators.relational import union_all
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
-from reelworks.sources.export import FOLDED, Export
+from reelworks.sources.export import FOLDED, Export, without_repeats
 from reelworks.sources.schemas import EXPORTED_TABLES, PRIMARY_KEYS
 from reelworks.sources.scratch import concurrently, materialize
 from reelworks.sources.warehouse import Commit, Warehouse
@@ -30,7 +30,7 @@ def load_warehouse(spark: SparkSession, input_dir: str, output_dir: str | None =
     concurrently(spark, tables.export.verify, EXPORTED_TABLES)
     with tables.commit() as commit:
         for name in PRIMARY_KEYS:
-            commit.replace(name, tables.export.keyed_table(name))
+            commit.replace(name, without_repeats(name, tables.export.table(name)))
 
     counts = [spark.range(1).select(F.explode(F.lit(list(PRIMARY_KEYS))).alias("table_name"))]
     for name in PRIMARY_KEYS:
@@ -51,7 +51,7 @@ def _source_of(export: Export, name: str) -> tuple[DataFrame, str]:
 def load_inbox(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store sound inbox messages in one typed table per kind and quarantine the rest. Returns every message's status."""
+    """Store sound inbox messages in one typed table per kind and quarantine the rest. Returns each one's status."""
     tables = Warehouse(spark, input_dir, output_dir)
     with tables.commit() as commit:
         store_messages(tables, commit, tables["inbox"], run_date)
@@ -78,10 +78,27 @@ def append_payments(
 ) -> DataFrame:
     """Append the sound payment messages to the payments, refusing those whose user and date are taken."""
     tables = Warehouse(spark, input_dir, output_dir)
-    messages = inputs.undecided(tables, tables["inbox"], "payment_log")
-    incoming = inbox.accepted_records(materialize(inbox.screen_kinds(messages, run_date, "payment")), "payment")
-    judged = materialize(judge_inserts(tables["payments"], incoming, PRIMARY_KEYS["payments"], "msg_id"))
+    judged = _screen_for_insert(tables, run_date, "payment", "payments", "payment_log")
     with tables.commit() as commit:
         commit.append("payments", as_payments(judged.where("status = 'appended'")))
         commit.append("payment_log", judged.select("msg_id", "user_id", "paid_on", "amount", "status"))
     return inputs.decisions(tables, tables["inbox"], "payment_log")
+
+
+def append_dues(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Append the sound messages about a coming payment to the dues, refusing those for a user who has one already."""
+    tables = Warehouse(spark, input_dir, output_dir)
+    judged = _screen_for_insert(tables, run_date, "due", "payments_due", "due_log")
+    with tables.commit() as commit:
+        commit.append("payments_due", as_dues(judged.where("status = 'appended'")))
+        commit.append("due_log", judged.select("msg_id", "user_id", "due_on", "amount", "status"))
+    return inputs.decisions(tables, tables["inbox"], "due_log")
+
+
+def _screen_for_insert(tables: Warehouse, run_date: date, kind: str, table: str, log: str) -> DataFrame:
+    """The sound messages of one kind that the log does not list, with the status of their insert into the table."""
+    messages = inputs.undecided(tables, tables["inbox"], log)
+    incoming = inbox.accepted_records(materialize(inbox.screen_kinds(messages, run_date, kind)), kind)
+    return materialize(screen_inserts(tables.around(table, incoming), incoming, PRIMARY_KEYS[table], "msg_id"))

@@ -1,29 +1,33 @@
 """What loading the export and the inbox gives, stated in DuckDB SQL for the default run date."""
 
-LOAD_WAREHOUSE = """
-WITH keys (table_name, row_key) AS (
-    SELECT 'countries', [country] FROM countries
-    UNION ALL SELECT 'films', [film_id] FROM films
-    UNION ALL SELECT 'film_files', [file_id] FROM film_files
-    UNION ALL SELECT 'subscribers', [user_id] FROM subscribers
-    UNION ALL SELECT 'payments', [user_id, paid_on::VARCHAR] FROM payments
-    UNION ALL SELECT 'reviews', [film_id, user_id] FROM reviews
-    UNION ALL SELECT 'connections', [conn_ts::VARCHAR, device_id] FROM connections
-    UNION ALL SELECT 'viewings', [view_ts::VARCHAR, conn_ts::VARCHAR, device_id] FROM viewings
-    UNION ALL SELECT 'payments_due', [user_id] FROM subscribers WHERE due_on IS NOT NULL
-    UNION ALL SELECT 'actors', [unnest(actors).actor_id] FROM films
-    UNION ALL SELECT 'award_wins', [unnest(wins).win_id] FROM films
-    UNION ALL SELECT 'servers', [unnest(servers).server_id] FROM countries
-    UNION ALL SELECT 'cards', [unnest(cards).card_id] FROM subscribers
-    UNION ALL SELECT 'devices', [unnest(devices).device_id] FROM subscribers
-    UNION ALL SELECT 'film_genres', [film_id, unnest(genres)] FROM films
-    UNION ALL SELECT 'film_cast', [film_id, unnest(actors).actor_id] FROM films
-    UNION ALL SELECT 'file_audio', [file_id, unnest(audio_languages)] FROM film_files
-    UNION ALL SELECT 'file_subtitles', [file_id, unnest(subtitle_languages)] FROM film_files
-    UNION ALL SELECT 'server_cache', [file_id, unnest(cached_on)] FROM film_files
-    UNION ALL SELECT 'blocked_containers', [country, unnest(blocked_containers)] FROM countries)
-SELECT table_name, count(*) AS rows_in, count(DISTINCT row_key) AS rows_written FROM keys GROUP BY table_name
-"""
+_KEYS = {
+    "countries": "country FROM countries",
+    "films": "film_id FROM films",
+    "film_files": "file_id FROM film_files",
+    "subscribers": "user_id FROM subscribers",
+    "payments": "(user_id, paid_on) FROM payments",
+    "reviews": "(film_id, user_id) FROM reviews",
+    "connections": "(conn_ts, device_id) FROM connections",
+    "viewings": "(view_ts, conn_ts, device_id) FROM viewings",
+    "payments_due": "user_id FROM subscribers WHERE due_on IS NOT NULL",
+    "actors": "unnest(actors).actor_id FROM films",
+    "award_wins": "unnest(wins).win_id FROM films",
+    "servers": "unnest(servers).server_id FROM countries",
+    "cards": "unnest(cards).card_id FROM subscribers",
+    "devices": "unnest(devices).device_id FROM subscribers",
+    "film_genres": "(film_id, unnest(genres)) FROM films",
+    "film_cast": "(film_id, unnest(actors).actor_id) FROM films",
+    "file_audio": "(file_id, unnest(audio_languages)) FROM film_files",
+    "file_subtitles": "(file_id, unnest(subtitle_languages)) FROM film_files",
+    "server_cache": "(file_id, unnest(cached_on)) FROM film_files",
+    "blocked_containers": "(country, unnest(blocked_containers)) FROM countries",
+}
+
+LOAD_WAREHOUSE = "\nUNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS rows_in, count(DISTINCT row_key) AS rows_written
+    FROM (SELECT {keys}) t(row_key)"""
+    for table, keys in _KEYS.items()
+)
 
 
 def _text(field: str, doc: str = "doc") -> str:
@@ -153,3 +157,11 @@ SELECT msg_id, user_id, paid_on, amount,
             ELSE 'appended' END AS status
 FROM (FROM ({SCREENED_PAYMENTS}) WHERE status = 'ok') m
 """
+
+APPEND_DUES = f"""
+SELECT msg_id, texts[1] AS user_id, due_on, amount,
+       CASE WHEN texts[1] IN (SELECT user_id FROM subscribers WHERE due_on IS NOT NULL) THEN 'key_exists'
+            WHEN msg_id > min(msg_id) OVER (PARTITION BY texts[1]) THEN 'key_repeated'
+            ELSE 'appended' END AS status
+FROM (FROM ({SCREENED_DUES}) WHERE status = 'ok')
+"""

@@ -50,7 +50,7 @@ def close_views(
     """Store the reported ends of stored views and give their bandwidth back. Returns what each server got back."""
     tables = Warehouse(spark, input_dir, output_dir)
     events = tables["playback_events"]
-    changes = materialize(playback.view_changes(tables["viewings"], events.where(playback.is_end())))
+    changes = materialize(playback.view_changes(tables.around("viewings", events), events.where(playback.is_end())))
     ended = playback.with_bitrate(playback.ended_views(changes, on_correction), tables["film_files"])
     released = materialize(playback.release_bandwidth(tables["servers"], ended))
     with tables.commit() as commit:
@@ -63,7 +63,8 @@ def close_views(
 def merge_playback_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert the views that players report and update end times. Returns every view with its ``change``."""
     tables = Warehouse(spark, input_dir, output_dir)
-    changes = materialize(playback.view_changes(tables["viewings"], tables["playback_events"]))
+    events = tables["playback_events"]
+    changes = materialize(playback.view_changes(tables.around("viewings", events), events))
     with tables.commit() as commit:
         commit.upsert("viewings", changes.select(*COLUMNS["viewings"]), VIEW_KEY)
     merged = tables["viewings"].join(changes.select(*VIEW_KEY, "change"), VIEW_KEY, "left")
@@ -79,53 +80,58 @@ def file_bitrates(spark: SparkSession, input_dir: str, output_dir: str | None =
 def eligible_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The files that each request may be served, by language, plan resolution and container blocks."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return routing.eligible_files(prepared_requests(tables, tables["play_requests"]), inputs.network(tables))
+    return routing.eligible_files(_with_demand(tables, tables["play_requests"]), inputs.network(tables))
 
 
 def score_servers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every server that could deliver each request, scored by its load and distance."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return routing.score_servers(prepared_requests(tables, tables["play_requests"]), inputs.network(tables))
+    return routing.score_servers(_with_demand(tables, tables["play_requests"]), inputs.network(tables))
 
 
 def connection_conflicts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The requests made over a connection that belongs to another user."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return routing.connection_conflicts(tables["play_requests"], tables["connections"]).distinct()
+    requests = tables["play_requests"]
+    return routing.connection_conflicts(requests, tables.around("connections", requests))
 
 
 def route_to_idle_servers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route the requests so that idle servers are preferred and resolutions below the plan's will do."""
     tables = Warehouse(spark, input_dir, output_dir)
-    routed = routing.route_requests(*_routing_inputs(tables), prefer_idle=True, allow_lower=True)
+    requests, connections, network = routing_inputs(tables, tables["play_requests"])
+    routed = routing.route_requests(requests, connections, network, prefer_idle=True, allow_lower=True)
     return routed.select(*routing.DECISION, F.col("file_resolution").alias("resolution"))
 
 
 def route_in_rounds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route the requests hour by hour, so that the bandwidth taken in one hour steers the next."""
-    routed = routing.route_hourly(*_routing_inputs(Warehouse(spark, input_dir, output_dir)))
-    return routed.selectExpr("request_id", "round_no", "status", "server_id", "file_id", "free_bandwidth AS free_before")
+    tables = Warehouse(spark, input_dir, output_dir)
+    routed = routing.route_hourly(*routing_inputs(tables, tables["play_requests"]))
+    free_before = F.col("free_bandwidth").alias("free_before")
+    return routed.select("request_id", "round_no", "status", "server_id", "file_id", free_before)
 
 
 def unserved_demand(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Why requests cannot be served, per country, which shows what to encode, dub or cache."""
-    return routing.unserved_demand(*_routing_inputs(Warehouse(spark, input_dir, output_dir)))
+    tables = Warehouse(spark, input_dir, output_dir)
+    return routing.unserved_demand(*routing_inputs(tables, tables["play_requests"]))
 
 
-def prepared_requests(tables: Warehouse, requests: DataFrame) -> DataFrame:
-    """The requests with their country and plan resolution. Only their users' payments are ranked."""
-    plans = current_plans(with_keys_of(tables["payments"], requests, ["user_id"]))
-    return materialize(routing.with_demand(requests, tables["countries"], plans))
+def routing_inputs(tables: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFrame, routing.Network]:
+    """The requests with their demand, the stored connections that they could be using, and the network."""
+    return _with_demand(tables, requests), tables.around("connections", requests), inputs.network(tables)
 
 
-def _routing_inputs(tables: Warehouse) -> tuple[DataFrame, DataFrame, routing.Network]:
-    return prepared_requests(tables, tables["play_requests"]), tables["connections"], inputs.network(tables)
+def _with_demand(tables: Warehouse, requests: DataFrame) -> DataFrame:
+    plans = current_plans(with_keys_of(tables["payments"], requests, ["user_id"]))
+    return materialize(routing.with_demand(requests, tables["countries"], plans))
 
 
-def _route_and_open(tables: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    connections = tables["connections"]
-    routed = materialize(routing.route_requests(prepared_requests(tables, requests), connections, inputs.network(tables)))
-    return routed, routing.open_sessions(routed, connections, tables["viewings"])
+def _route_and_open(tables: Warehouse, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+    requests, connections, network = routing_inputs(tables, pending)
+    routed = materialize(routing.route_requests(requests, connections, network))
+    return routed, routing.open_sessions(routed, tables.around("viewings", requests))
 
 
 def _store_sessions(commit: Commit, routed: DataFrame, opened: DataFrame) -> None:
@@ -137,4 +143,5 @@ def _store_sessions(commit: Commit, routed: DataFrame, opened: DataFrame) -> Non
 
 
 def _store_bandwidth(tables: Warehouse, commit: Commit, usage: DataFrame) -> None:
-    commit.replace("servers", keyed_update(tables["servers"], usage.select("server_id", "free_bandwidth"), ["server_id"]))
+    changes = usage.select("server_id", "free_bandwidth")
+    commit.replace("servers", keyed_update(tables["servers"], changes, ["server_id"]))

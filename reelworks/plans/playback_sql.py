@@ -37,8 +37,9 @@ def _eligible(fits: str) -> str:
 def cached_options(cache: str = SERVER_CACHE, fits: str = _SAME_RESOLUTION) -> str:
     """SQL for every cached copy of every request's eligible files."""
     return f"""
+    WITH eligible AS MATERIALIZED ({_eligible(fits)})
     SELECT *, greatest(1, floor({KM_TO_SITE} + 0.5))::INT AS km
-    FROM ({_eligible(fits)}) JOIN ({cache}) USING (file_id) JOIN ({SERVERS}) USING (server_id)
+    FROM eligible JOIN ({cache}) USING (file_id) JOIN ({SERVERS}) USING (server_id)
     """
 
 
@@ -59,7 +60,9 @@ WHERE r.user_id IS NOT NULL QUALIFY r.user_id <> owner_id
 """
 
 
-def routes(options: str = cached_options(), order: str = f"{_INDEX}, server_id", conflicts: str = CONNECTION_CONFLICTS) -> str:
+def routes(
+    options: str = cached_options(), order: str = f"{_INDEX}, server_id", conflicts: str = CONNECTION_CONFLICTS
+) -> str:
     """SQL for every request's status and first option."""
     return f"""
     SELECT request_id, CASE WHEN owner_id IS NOT NULL THEN 'connection_conflict'
@@ -83,7 +86,7 @@ ROUTE_TO_IDLE_SERVERS = f"SELECT request_id, status, server_id, file_id, resolut
 OPEN_SESSIONS = f"""
 SELECT view_ts, conn_ts, device_id, request_id, user_id, file_id, server_id,
        request_id = min(request_id) OVER (PARTITION BY conn_ts, device_id)
-           AND NOT EXISTS (FROM connections c WHERE c.conn_ts = o.conn_ts AND c.device_id = o.device_id) AS new_connection
+           AND (conn_ts, device_id) NOT IN (SELECT (conn_ts, device_id) FROM connections) AS new_connection
 FROM (FROM ({SERVE_PLAY_REQUESTS}) JOIN (SELECT DISTINCT * FROM play_requests) USING (request_id)
       ANTI JOIN viewings USING (view_ts, conn_ts, device_id)
       WHERE status = 'ok' QUALIFY request_id = min(request_id) OVER (PARTITION BY view_ts, conn_ts, device_id)) o
@@ -113,7 +116,7 @@ GROUP BY server_id, s.free_bandwidth
 
 MERGE_PLAYBACK_EVENTS = f"""
 SELECT DISTINCT view_ts, conn_ts, device_id, file_id, server_id, coalesce(reported_end, v.view_end) AS view_end,
-       CASE WHEN coalesce(reported_end, v.view_end) IS DISTINCT FROM v.view_end THEN 'updated' ELSE 'unchanged' END AS change
+       if(coalesce(reported_end, v.view_end) IS DISTINCT FROM v.view_end, 'updated', 'unchanged') AS change
 FROM viewings v LEFT JOIN ({REPORTED_ENDS}) USING (view_ts, conn_ts, device_id)
 UNION ALL
 SELECT view_ts, conn_ts, device_id, file_id, server_id, reported_end, 'inserted'

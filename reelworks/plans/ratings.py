@@ -16,7 +16,7 @@ from reelworks.sources.warehouse import Commit, Warehouse
 def refresh_film_ratings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, single_award: bool = False
 ) -> DataFrame:
-    """Rate every film from its reviews and awards and store that in the catalogue. Returns the ratings and their parts."""
+    """Rate every film from its reviews and awards, and store that in the catalogue. Returns ratings and their parts."""
     tables = Warehouse(spark, input_dir, output_dir)
     with tables.commit() as commit:
         return store_ratings(tables, commit, single_award)
@@ -44,10 +44,11 @@ def incremental_ratings(
 
     new_reviews, new_wins = materialize_all(additions("review", "reviews"), additions("win", "award_wins"))
     changes = materialize(ratings.rating_changes(films, reviews, wins, new_reviews, new_wins))
+    new_ratings = changes.selectExpr("film_id", "rating_after AS rating")
     with tables.commit() as commit:
         commit.append("reviews", new_reviews)
         commit.append("award_wins", new_wins)
-        commit.replace("films", keyed_update(films, changes.selectExpr("film_id", "rating_after AS rating"), ["film_id"]))
+        commit.replace("films", keyed_update(films, new_ratings, ["film_id"]))
     return changes
 
 

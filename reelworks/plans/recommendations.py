@@ -9,6 +9,7 @@ from reelworks.functions.calendar import midnight
 from reelworks.operators import recommend, tastes
 from reelworks.operators.history import of_subscribers
 from reelworks.operators.relational import union_all, with_keys_of
+from reelworks.operators.tastes import PAIR
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
 from reelworks.sources.scratch import concurrently, materialize
@@ -25,8 +26,7 @@ def refresh_recommendations(spark: SparkSession, input_dir: str, output_dir: str
 
 def store_recommendations(tables: Warehouse, commit: Commit) -> None:
     """Replace the recommendations table."""
-    watched = materialize(tastes.watched_films(inputs.facts(tables, *tastes.PAIR)))
-    commit.replace("recommendations", _lists(tables["subscribers"], watched, tables["films"]))
+    commit.replace("recommendations", _lists(tables, tables["subscribers"], inputs.facts(tables, *PAIR)))
 
 
 def stored_recommendations(tables: Warehouse) -> DataFrame:
@@ -51,16 +51,16 @@ def incremental_recommendations(
     If no lists are stored yet, those of the views logged until then are stored first.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    films, subscribers = tables["films"], tables["subscribers"]
     is_new = F.col("logged_at") >= midnight(run_date - timedelta(days=1))
-    earlier, new = tastes.split_watched(inputs.facts(tables, *tastes.PAIR, "logged_at"), is_new)
     if "recommendations" not in tables:
+        earlier = inputs.facts(tables, *PAIR, "logged_at").where(~is_new)
         with tables.commit() as commit:
-            commit.replace("recommendations", _lists(subscribers, earlier, films))
+            commit.replace("recommendations", _lists(tables, tables["subscribers"], earlier))
 
-    users = materialize(with_keys_of(subscribers.select("user_id"), new, ["user_id"]))
+    new_facts = inputs.facts_of_views(tables, tables["viewings"].where(is_new), "user_id")
+    users = materialize(with_keys_of(tables["subscribers"].select("user_id"), new_facts, ["user_id"]))
     old_lists = of_subscribers(tables["recommendations"], users)
-    new_lists = materialize(_lists(users, materialize(of_subscribers(earlier.unionByName(new), users)), films))
+    new_lists = materialize(_lists(tables, users, inputs.facts_of_users(tables, users, *PAIR)))
     with tables.commit() as commit:
         commit.replace_keys("recommendations", new_lists, users)
     return recommend.list_changes(old_lists, new_lists)
@@ -69,17 +69,18 @@ def incremental_recommendations(
 def user_tastes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each subscriber's three favourite genres, five favourite actors and three favourite directors."""
     tables = Warehouse(spark, input_dir, output_dir)
-    watched = tastes.watched_films(inputs.facts(tables, *tastes.PAIR))
+    watched = tastes.watched_films(inputs.facts(tables, *PAIR))
     return of_subscribers(tastes.favourites(watched, tables["films"]), tables["subscribers"]).drop("trait", "points")
 
 
 def score_requested_films(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """How well each requested, still unseen film fits its subscriber, split into the parts of the score."""
     tables = Warehouse(spark, input_dir, output_dir)
-    pairs = of_subscribers(tables["play_requests"].select(tastes.PAIR).distinct(), tables["subscribers"])
-    facts = with_keys_of(inputs.facts(tables, *tastes.PAIR), tables["play_requests"], ["user_id"])
+    pairs = of_subscribers(tables["play_requests"].select(PAIR).distinct(), tables["subscribers"])
+    facts = with_keys_of(inputs.facts(tables, *PAIR), tables["play_requests"], ["user_id"])
     watched = materialize(tastes.watched_films(facts))
-    return tastes.score_pairs(tastes.unseen(pairs, watched), tastes.favourites(watched, tables["films"]), tables["films"])
+    films = tables["films"]
+    return tastes.score_pairs(tastes.unseen(pairs, watched), tastes.favourites(watched, films), films)
 
 
 def recommendation_backtest(
@@ -92,7 +93,7 @@ def recommendation_backtest(
     tables = Warehouse(spark, input_dir, output_dir)
     films = tables["films"]
     this_month = F.col("view_ts") >= midnight(run_date.replace(day=1))
-    earlier, later = tastes.split_watched(inputs.facts(tables, *tastes.PAIR, "view_ts"), this_month)
+    earlier, later = tastes.split_watched(inputs.facts(tables, *PAIR, "view_ts"), this_month)
     active = materialize(with_keys_of(tables["subscribers"].select("user_id"), later, ["user_id"]))
     watched = materialize(of_subscribers(earlier, active))
     favourites = tastes.favourites(watched, films)
@@ -104,5 +105,6 @@ def recommendation_backtest(
     return recommend.hit_rates(union_all(concurrently(spark, lists, methods)), later)
 
 
-def _lists(users: DataFrame, watched: DataFrame, films: DataFrame) -> DataFrame:
+def _lists(tables: Warehouse, users: DataFrame, facts: DataFrame) -> DataFrame:
+    watched, films = materialize(tastes.watched_films(facts)), tables["films"]
     return recommend.recommend(users, watched, tastes.favourites(watched, films), films)

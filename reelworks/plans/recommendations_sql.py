@@ -52,7 +52,8 @@ SHOW_RECOMMENDATIONS = f"""
 SELECT user_id, film_id, score,
        CASE WHEN user_id NOT IN (SELECT user_id FROM subscribers) THEN 'unknown_user'
             WHEN film_id IS NULL THEN 'empty' ELSE 'ok' END AS status
-FROM (SELECT DISTINCT user_id FROM play_requests WHERE user_id IS NOT NULL) LEFT JOIN ({RECOMMENDATIONS}) USING (user_id)
+FROM (SELECT DISTINCT user_id FROM play_requests WHERE user_id IS NOT NULL)
+LEFT JOIN ({RECOMMENDATIONS}) USING (user_id)
 """
 
 SCORE_REQUESTED_FILMS = f"""

@@ -40,7 +40,8 @@ def weekly_refresh(
     _run_once(tables, run_date, "rebalancing", store_rebalance_plan, run_date, tables["chart_country"])
     _run_once(tables, run_date, "cache", store_prefetches, run_date)
 
-    moves = stored_rebalance_plan(tables, run_date).selectExpr("'move' AS action", "source_id", "file_id", "destination_id")
+    plan = stored_rebalance_plan(tables, run_date)
+    moves = plan.selectExpr("'move' AS action", "source_id", "file_id", "destination_id")
     prefetches = tables.on_day("prefetch_orders", run_date).selectExpr(
         "'prefetch' AS action", "'origin' AS source_id", "file_id", "server_id AS destination_id"
     )

@@ -5,7 +5,8 @@ from reelworks.plans.ratings_sql import FILM_RATINGS
 from reelworks.plans.recommendations_sql import best_films
 
 DAILY_REFRESH = f"""
-SELECT user_id, film_id, pos, score, rating FROM ({best_films(ratings=FILM_RATINGS)}) JOIN ({FILM_RATINGS}) USING (film_id)
+SELECT user_id, film_id, pos, score, rating
+FROM ({best_films(ratings=FILM_RATINGS)}) JOIN ({FILM_RATINGS}) USING (film_id)
 """
 
 WEEKLY_REFRESH = f"""

@@ -91,14 +91,15 @@ class Export:
             return due.selectExpr("user_id", "due_on", "due_amount AS amount", "due_plan AS plan_name")
         return self.read(name).drop(*MOVED_COLUMNS.get(name, []))
 
-    def keyed_table(self, name: str) -> DataFrame:
-        """A warehouse table with one row per key."""
-        return self.table(name).distinct() if name in FACT_TABLES else self.table(name)
-
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
 
+def without_repeats(name: str, rows: DataFrame) -> DataFrame:
+    """A warehouse table with one row per key."""
+    return rows.distinct() if name in FACT_TABLES else rows
+
+
 def unfold(name: str, owners: DataFrame) -> DataFrame:
     """The rows of a folded table that ``owners`` list, one per key."""
     entries, key = FOLDED[name].entries, PRIMARY_KEYS[name]

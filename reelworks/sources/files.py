@@ -1,5 +1,7 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,15 +32,15 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str, draft: str) -> None:
-        """Make a new file appear whole, by writing it as ``draft`` and renaming it."""
-        source, target = self._hadoop_path(self / draft), self._hadoop_path(self / name)
-        stream = self._fs.create(source, False)
+    def create(self, name: str, text: str) -> None:
+        """Make a new file appear whole, by writing a draft and renaming it."""
+        draft, target = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}"), self._hadoop_path(self / name)
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(source, target):
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self / name)
 
     def remove(self) -> None:

@@ -20,11 +20,11 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelworks-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelworks-"))
     return context.getCheckpointDir()
 
 
@@ -58,7 +58,7 @@ def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what is materialized inside the block when it ends, so that a long-running stream leaves nothing behind."""
+    """Remove what is materialized inside the block when it ends, so that a long-running stream leaves no litter."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
@@ -73,5 +73,4 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent DataFrames side by side."""
-    checkpoint_root(frames[0].sparkSession)
     return concurrently(frames[0].sparkSession, materialize, frames)

@@ -11,34 +11,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.changes import replace_by_key
-from reelworks.sources.export import Export
+from reelworks.sources.export import Export, without_repeats
 from reelworks.sources.files import Folder
+from reelworks.sources.layout import PERIODS
 from reelworks.sources.schemas import PRIMARY_KEYS
 from reelworks.sources.scratch import concurrently, new_folder
 
-MONTH, DAY = len("2024-03"), len("2024-03-30")
-
-# Tables stored in one folder per period. A period is a date or time cut to that many characters.
-PERIODS = {
-    "payments": {"paid_on": MONTH},
-    "connections": {"conn_ts": MONTH},
-    "viewings": {"view_ts": MONTH},
-    "assembled_views": {"view_ts": MONTH},
-    "sittings": {"started_at": MONTH},
-    "weekly_view_counts": {"week_start": MONTH},
-    "weekly_charts": {"week_start": MONTH},
-    "start_counts": {"period_start": DAY},
-    "trending_films": {"period_start": DAY},
-    "chart_history": {"week_start": DAY},
-    "rebalance_plans": {"week_start": DAY},
-    "audience_reports": {"run_date": DAY},
-    "audit_summaries": {"run_date": DAY},
-    "prefetch_orders": {"run_date": DAY},
-}
+# Too large to copy for the sake of an append. Until one is loaded, it consists of the exported and the appended rows.
+HISTORY_TABLES = ("connections", "viewings", "reviews")
 
 # Streams that run in one process take turns to add their manifests.
 _PUBLISHING = threading.Lock()
@@ -61,28 +45,25 @@ class Warehouse:
         self._manifest = self._newest_manifest()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, self.folders(name)) if name in self else self.export.table(name)
+        return self._read(name, self.folders(name))
 
     def __contains__(self, name: str) -> bool:
         """Whether a job has stored the table."""
         return name in self._manifest["tables"]
 
-    def get(self, name: str, like: DataFrame) -> DataFrame:
-        """A stored result, or no rows with the columns of ``like`` if there is none yet."""
-        return self[name] if name in self else like.limit(0)
-
-    def between(self, name: str, first_day: date, last_day: date) -> DataFrame:
-        """The rows of a table stored by period that fall on those days. Other periods are not opened."""
-        ((column, length),) = PERIODS[name].items()
-        rows = self[name]
-        if name in self:
-            first, last = first_day.isoformat()[:length], last_day.isoformat()[:length]
-            rows = self._read(name, [folder for folder in self.folders(name) if first <= _period_of(folder) <= last])
-        return rows.where(F.col(column).cast("date").between(first_day, last_day))
+    def between(self, name: str, column: str, first_day: date, last_day: date) -> DataFrame:
+        """The rows whose period column falls on those days. Other periods are not opened."""
+        folders = [path for path in self.folders(name) if PERIODS[name].may_hold(path, column, first_day, last_day)]
+        return self._read(name, folders).where(F.col(column).cast("date").between(first_day, last_day))
 
     def on_day(self, name: str, day: date) -> DataFrame:
         """The report that is stored under a day."""
-        return self.between(name, day, day).drop(*PERIODS[name])
+        (column,) = PERIODS[name].columns
+        return self.between(name, column, day, day).drop(column)
+
+    def around(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows in the periods that a batch falls in, which are the only ones that can share its keys."""
+        return self._read(name, self._folders_around(name, batch))
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a stored table, relative to the output folder."""
@@ -97,9 +78,9 @@ class Warehouse:
         """Collect changes, and store them all, with a note of ``progress``, when the block ends without error."""
         commit = Commit(self)
         yield commit
-        written = dict(zip(commit.writes, concurrently(self.spark, lambda write: write(), commit.writes.values())))
+        entries = concurrently(self.spark, lambda write: write(), commit.writes.values())
         with _PUBLISHING:
-            self._publish(written, progress or {})
+            self._publish(dict(zip(commit.writes, entries)), progress or {})
 
     def _publish(self, written: dict, progress: dict) -> None:
         newest = self._newest_manifest()
@@ -111,30 +92,42 @@ class Warehouse:
             "tables": newest["tables"] | written,
             "progress": newest["progress"] | progress,
         }
-        name, draft = f"_manifests/{manifest['version']:012d}.json", f"_manifests/{uuid.uuid4().hex}.draft"
-        self.folder.create(name, json.dumps(manifest, indent=1), draft)
+        self.folder.create(f"_manifests/{manifest['version']:012d}.json", json.dumps(manifest, indent=1))
         self._manifest = manifest
 
     def _newest_manifest(self) -> dict:
         text = self.folder.read_last("_manifests/*.json")
         return json.loads(text) if text else {"version": 0, "tables": {}, "progress": {}}
 
+    def _rests_on_export(self, name: str) -> bool:
+        return self._manifest["tables"][name]["with_export"] if name in self else name in PRIMARY_KEYS
+
+    def _folders_around(self, name: str, batch: DataFrame) -> list[str]:
+        folders, periods = self.folders(name), PERIODS.get(name)
+        if not (folders and periods and set(periods.columns) <= set(batch.columns)):
+            return folders
+        touched = {period for (period,) in batch.select(periods.of_row()).distinct().collect()}
+        return [folder for folder in folders if periods.of_folder(folder) in touched]
+
     def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if name not in self:
+            return self.export.table(name)
         reader = self.spark.read.schema(self._manifest["tables"][name]["schema"])
-        return reader.parquet(*(self.folder / folder for folder in folders))
+        stored = reader.parquet(*(self.folder / folder for folder in folders))
+        return self.export.table(name).unionByName(stored) if self._rests_on_export(name) else stored
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> dict:
+    def _write(self, name: str, rows: DataFrame, kept: list[str], with_export: bool = False) -> dict:
         """Write rows to a new folder, and return the manifest entry of a table of them and the ``kept`` folders."""
         folder = f"{name}/{uuid.uuid4().hex}"
         if name in PERIODS:
             # Rebalancing gathers each period into few files, and splits a large one over several tasks.
-            by_period = rows.withColumn("period", _period(name)).hint("rebalance", "period")
+            by_period = rows.withColumn("period", PERIODS[name].of_row()).hint("rebalance", "period")
             by_period.write.partitionBy("period").parquet(self.folder / folder)
             added = self.folder.glob(f"{folder}/period=*")
         else:
             rows.write.parquet(self.folder / folder)
             added = [folder]
-        return {"schema": ", ".join(map(" ".join, rows.dtypes)), "folders": kept + added}
+        return {"schema": ", ".join(map(" ".join, rows.dtypes)), "folders": kept + added, "with_export": with_export}
 
 
 class Commit:
@@ -146,22 +139,27 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._add(name, lambda: self._tables._write(name, rows, kept=[]))
+        self._add(name, rows, kept=[])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
-        if self._only_exported(name):
-            rows = self._tables.export.keyed_table(name).unionByName(rows)
-        elif name in self._tables:
-            rows = rows.select(self._tables[name].columns)
-        self._add(name, lambda: self._tables._write(name, rows, kept=self._tables.folders(name)))
+        tables = self._tables
+        on_export = tables._rests_on_export(name)
+        if on_export and name not in HISTORY_TABLES:
+            self.replace(name, without_repeats(name, tables[name]).unionByName(rows))
+        else:
+            columns = tables[name].columns if on_export or name in tables else rows.columns
+            self._add(name, rows.select(columns), tables.folders(name), on_export)
 
     def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the rows that match ``keys`` and add ``rows``. Periods that the keys rule out are not rewritten."""
-        if self._only_exported(name):
-            self.replace(name, replace_by_key(self._tables.export.keyed_table(name), rows, keys))
-        elif name in self._tables:
-            self._add(name, lambda: self._rewrite(name, rows, keys))
+        tables = self._tables
+        if tables._rests_on_export(name):
+            self.replace(name, replace_by_key(without_repeats(name, tables[name]), rows, keys))
+        elif name in tables:
+            touched = tables._folders_around(name, keys)
+            kept = sorted(set(tables.folders(name)) - set(touched))
+            self._add(name, replace_by_key(tables._read(name, touched), rows, keys), kept)
         else:
             self.replace(name, rows)
 
@@ -171,31 +169,11 @@ class Commit:
 
     def replace_day(self, name: str, rows: DataFrame, day: date) -> None:
         """Store a report under a day, in place of an earlier one for that day."""
-        (column,) = PERIODS[name]
-        stamp = F.lit(day).alias(column)
-        self.replace_keys(name, rows.select(stamp, "*"), self._tables.spark.range(1).select(stamp))
+        periods = PERIODS[name]
+        kept = [folder for folder in self._tables.folders(name) if periods.of_folder(folder) != day.isoformat()]
+        self._add(name, rows.select(F.lit(day).alias(*periods.columns), "*"), kept)
 
-    def _add(self, name: str, write: Callable[[], dict]) -> None:
+    def _add(self, name: str, rows: DataFrame, kept: list[str], with_export: bool = False) -> None:
         if name in self.writes:
             raise ValueError(f"{name} is changed twice in one commit")
-        self.writes[name] = write
-
-    def _only_exported(self, name: str) -> bool:
-        return name in PRIMARY_KEYS and name not in self._tables
-
-    def _rewrite(self, name: str, rows: DataFrame, keys: DataFrame) -> dict:
-        touched = folders = self._tables.folders(name)
-        if name in PERIODS and PERIODS[name].keys() <= set(keys.columns):
-            periods = {period for (period,) in keys.select(_period(name)).distinct().collect()}
-            touched = [folder for folder in folders if _period_of(folder) in periods]
-        merged = replace_by_key(self._tables._read(name, touched), rows, keys)
-        return self._tables._write(name, merged, kept=sorted(set(folders) - set(touched)))
-
-
-def _period(name: str) -> Column:
-    ((column, length),) = PERIODS[name].items()
-    return F.substring(F.col(column).cast("date").cast("string"), 1, length)
-
-
-def _period_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+        self.writes[name] = lambda: self._tables._write(name, rows, kept, with_export)

@@ -1,15 +1,18 @@
 """Following what people watch as it happens."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelworks.functions.calendar import day_of
 from reelworks.operators import charts, history, intervals, playback
 from reelworks.operators.changes import replace_by_key
 from reelworks.operators.relational import top_per_group, with_keys_of
+from reelworks.plans import inputs
 from reelworks.policy import CHART_LENGTH
-from reelworks.sources.schemas import CONNECTION_KEY, VIEW_KEY
+from reelworks.sources.schemas import VIEW_KEY
 from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Commit, Warehouse
 from reelworks.streaming.runner import Pace, follow
@@ -25,9 +28,7 @@ def stream_weekly_chart(
     chart = ["week_start", "country"]
 
     def store(views: DataFrame, commit: Commit) -> None:
-        connections = with_keys_of(tables["connections"], views, CONNECTION_KEY)
-        columns = ["conn_ts", "country", "film_id"]
-        facts = history.view_facts(views, connections, tables["film_files"], tables["countries"], columns)
+        facts = inputs.facts_of_views(tables, views, "conn_ts", "country", "film_id")
         added = materialize(history.in_catalogue(charts.weekly_counts(facts), tables["films"]))
         both = _stored_groups(tables, "weekly_view_counts", added, chart).unionByName(added)
         counts = both.groupBy(*chart, "film_id").agg(F.sum("n_views").alias("n_views"))
@@ -81,11 +82,10 @@ def stream_viewing_sessions(
         arrived = intervals.as_sittings(views)
         if "sittings" not in tables:
             commit.replace("sittings", intervals.merge_sittings(arrived))
-            return
-        stored = materialize(_stored_groups(tables, "sittings", arrived, ["device_id"]))
-        merged = materialize(intervals.merge_sittings(stored.unionByName(arrived)))
-        superseded = materialize(stored.join(merged, stored.columns, "left_anti").select("device_id", "started_at"))
-        commit.replace_keys("sittings", merged.join(stored, stored.columns, "left_anti"), superseded)
+        elif first_day := views.agg(F.min(day_of("view_ts"))).first()[0]:
+            within_reach = tables.between("sittings", "ended_at", first_day - timedelta(days=1), date.max)
+            stored = materialize(with_keys_of(within_reach, arrived, ["device_id"]))
+            commit.replace_keys("sittings", intervals.merge_sittings(stored.unionByName(arrived)), keys=stored)
 
     viewings = tables.export.read_stream("viewings", pace.files_per_batch)
     follow(tables, "sittings", history.distinct_views(viewings, "view_end"), store, pace)
@@ -94,4 +94,4 @@ def stream_viewing_sessions(
 
 def _stored_groups(tables: Warehouse, name: str, arrived: DataFrame, group: Sequence[str]) -> DataFrame:
     """The stored rows of the groups that the arrived rows belong to."""
-    return with_keys_of(tables.get(name, like=arrived), arrived, group)
+    return with_keys_of(tables.around(name, arrived), arrived, group) if name in tables else arrived.limit(0)

@@ -32,7 +32,8 @@ GROUP BY server_id, s.free_bandwidth
 
 ASSEMBLED_VIEWS = """
 SELECT view_ts, conn_ts, device_id,
-       CASE WHEN count(DISTINCT kind) = 2 THEN 'closed' WHEN min(kind) = 'start' THEN 'open' ELSE 'end_only' END AS state,
+       CASE WHEN count(DISTINCT kind) = 2 THEN 'closed' WHEN min(kind) = 'start' THEN 'open'
+            ELSE 'end_only' END AS state,
        first(file_id ORDER BY event_id) AS file_id, first(server_id ORDER BY event_id) AS server_id,
        arg_max(event_ts, event_id) FILTER (kind = 'end') AS view_end, date_sub('second', view_ts, view_end) AS seconds
 FROM playback_events WHERE kind = 'start' OR (kind = 'end' AND event_ts >= view_ts)
@@ -52,7 +53,8 @@ SITTINGS = """
 WITH spans AS (SELECT DISTINCT device_id, conn_ts, view_ts, greatest(view_ts, view_end) AS until FROM viewings),
 marked AS (
     SELECT *, view_ts > INTERVAL 30 MINUTE + max(until) OVER (
-               PARTITION BY device_id ORDER BY view_ts, conn_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
+               PARTITION BY device_id ORDER BY view_ts, conn_ts
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS opens
     FROM spans)
 SELECT device_id, min(view_ts) AS started_at, max(until) AS ended_at, count(*) AS n_views
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_id ORDER BY view_ts, conn_ts) AS sitting FROM marked)

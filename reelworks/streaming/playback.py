@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from reelworks.operators import playback, routing
 from reelworks.operators.changes import without_stored_keys
 from reelworks.operators.relational import union_all
-from reelworks.plans import inputs
-from reelworks.plans.playback import prepared_requests
+from reelworks.plans.playback import routing_inputs
 from reelworks.sources.schemas import VIEW_KEY
 from reelworks.sources.scratch import concurrently
 from reelworks.sources.warehouse import Commit, Warehouse
@@ -24,9 +23,7 @@ def stream_route_requests(
     tables = Warehouse(spark, input_dir, output_dir)
 
     def store(requests: DataFrame, commit: Commit) -> None:
-        routed = routing.route_requests(
-            prepared_requests(tables, requests), tables["connections"], inputs.network(tables), among_requests=False
-        )
+        routed = routing.route_requests(*routing_inputs(tables, requests), among_requests=False)
         commit.append("route_decisions", routed.select(routing.DECISION))
 
     requests = tables.export.read_stream("play_requests", pace.files_per_batch)
@@ -37,7 +34,7 @@ def stream_route_requests(
 def stream_bandwidth_ledger(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``bandwidth_ledger`` current: per server, what starts have reserved, what ends have released and what is free.
+    """Keep ``bandwidth_ledger`` current: per server, what starts have reserved, ends have released, and is free.
 
     A report that is sent again counts once. The end of a view that is stored as ended has been accounted for already.
     """
@@ -45,7 +42,7 @@ def stream_bandwidth_ledger(
 
     def store(reports: DataFrame, commit: Commit) -> None:
         charged = playback.with_bitrate(reports, tables["film_files"])
-        ended = tables["viewings"].where("view_end IS NOT NULL")
+        ended = tables.around("viewings", reports).where("view_end IS NOT NULL")
         ends = without_stored_keys(ended, charged.where("kind = 'end'"), VIEW_KEY)
         entries = [
             charged.where("kind = 'start'").selectExpr("server_id", "bitrate AS reserved"),
@@ -53,7 +50,8 @@ def stream_bandwidth_ledger(
             *([tables["bandwidth_ledger"]] if "bandwidth_ledger" in tables else []),
         ]
         sums = [F.sum(name).alias(name) for name in ("reserved", "released")]
-        ledger = tables["servers"].join(union_all(entries).groupBy("server_id").agg(*sums), "server_id", "left").fillna(0)
+        totals = union_all(entries).groupBy("server_id").agg(*sums)
+        ledger = tables["servers"].join(totals, "server_id", "left").fillna(0)
         balance = "free_bandwidth - reserved + released AS free_bandwidth"
         commit.replace("bandwidth_ledger", ledger.selectExpr("server_id", "reserved", "released", balance))
 

@@ -37,7 +37,7 @@ def in_order(found: Iterable[Iterable]) -> list[tuple]:
     """Rows as tuples, ordered by their exact values first so that rounding noise cannot change the order."""
 
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, repr(value) if isinstance(value, list) else value) for value in row if not isinstance(value, float)]
+        exact = [(value is not None, value) for value in row if not isinstance(value, float | list)]
         return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, found), key=key)

@@ -20,17 +20,48 @@ from reelworks.sources.schemas import COLUMNS, ddl
 NOON = datetime(2024, 3, 30, 12)
 
 DEFAULTS = {
-    **{"country": "Aland", "lon": 10.0, "lat": 50.0, "first_language": "Alish"},
-    **{"film_id": "film", "title": "A film", "release_year": 2000, "origin_country": "Aland", "description": "text"},
-    **{"duration": 120, "is_exclusive": False, "is_preview": False, "rating": 5.0, "director_id": "director"},
-    **{"genres": ["drama"], "file_id": "file", "size_mb": 1000, "container_id": "box", "video_codec": "vc"},
-    **{"video_quality": 3, "resolution": "1080p", "audio_codec": "ac", "audio_quality": 3, "audio_languages": ["Alish"]},
-    **{"user_id": "user", "first_name": "First", "last_name": "Last", "email": "user@example.org"},
-    **{"default_card_id": "card", "card_id": "card", "expiry_year": 2030, "expiry_month": 6},
-    **{"paid_on": date(2024, 1, 1), "amount": Decimal("12.50"), "plan_name": "halo"},
-    **{"score": 5.0, "upvotes": 1, "downvotes": 0, "device_id": "device", "ip": "192.0.2.1", "server_id": "edge"},
-    **dict.fromkeys(["conn_ts", "view_ts", "logged_at", "event_ts", "received_at", "requested_at"], NOON),
-}
+    "country": "Aland",
+    "lon": 10.0,
+    "lat": 50.0,
+    "first_language": "Alish",
+    "film_id": "film",
+    "title": "A film",
+    "release_year": 2000,
+    "origin_country": "Aland",
+    "description": "text",
+    "duration": 120,
+    "is_exclusive": False,
+    "is_preview": False,
+    "rating": 5.0,
+    "director_id": "director",
+    "genres": ["drama"],
+    "file_id": "file",
+    "size_mb": 1000,
+    "container_id": "box",
+    "video_codec": "vc",
+    "video_quality": 3,
+    "resolution": "1080p",
+    "audio_codec": "ac",
+    "audio_quality": 3,
+    "audio_languages": ["Alish"],
+    "user_id": "user",
+    "first_name": "First",
+    "last_name": "Last",
+    "email": "user@example.org",
+    "default_card_id": "card",
+    "card_id": "card",
+    "expiry_year": 2030,
+    "expiry_month": 6,
+    "paid_on": date(2024, 1, 1),
+    "amount": Decimal("12.50"),
+    "plan_name": "halo",
+    "score": 5.0,
+    "upvotes": 1,
+    "downvotes": 0,
+    "device_id": "device",
+    "ip": "192.0.2.1",
+    "server_id": "edge",
+} | dict.fromkeys(["conn_ts", "view_ts", "logged_at", "event_ts", "received_at", "requested_at"], NOON)
 
 
 def at(minutes: float) -> datetime:
@@ -96,6 +127,6 @@ def _schema(columns: str) -> StructType:
 
 def _arrow_table(name: str, given: tuple[dict, ...]) -> pa.Table:
     columns = COLUMNS[name]
-    defaults = {column: DEFAULTS.get(column, [] if kind.startswith("array") else None) for column, kind in columns.items()}
+    defaults = {column: [] for column, data_type in columns.items() if data_type.startswith("array")} | DEFAULTS
     assert all(row.keys() <= columns.keys() for row in given)
     return pa.Table.from_pylist([defaults | row for row in given], to_arrow_schema(_schema(ddl(name))))

@@ -4,7 +4,7 @@ from reelworks.operators.charts import by_rating
 from reelworks.plans import charts_sql
 from reelworks.plans.charts import chart_country, chart_history, chart_plan, refresh_charts
 from tests.compare import assert_matches_sql, rows
-from tests.samples import table
+from tests.samples import frame
 
 
 def add_views(export, *connection_times):
@@ -15,7 +15,7 @@ def add_views(export, *connection_times):
 
 
 def test_equal_ratings_share_a_position_and_leave_a_gap(spark):
-    films = table("films", *({"film_id": name, "rating": rating} for name, rating in zip("abcde", [9, 9, 8, 0.0, -0.0])))
+    films = frame("film_id string, rating double", *zip("abcde", [9.0, 9.0, 8.0, 0.0, -0.0]))
     assert rows(by_rating(films), "film_id", "pos") == [("a", 1), ("b", 1), ("c", 3), ("d", 4), ("e", 4)]
 
 
@@ -35,7 +35,8 @@ def test_a_view_counts_under_the_current_plan_or_under_every_payment(spark, expo
         {"paid_on": date(2023, 3, 1), "plan_name": "retired", "resolution": None},
     )
     assert rows(chart_plan(spark, export.path), "plan_name", "n_views") == [("halo", 1)]
-    assert rows(chart_plan(spark, export.path, every_payment=True), "plan_name", "n_views") == [("halo", 1), ("wisp", 1)]
+    under_all_plans = chart_plan(spark, export.path, every_payment=True)
+    assert rows(under_all_plans, "plan_name", "n_views") == [("halo", 1), ("wisp", 1)]
 
 
 def test_a_refresh_leaves_nothing_of_the_earlier_charts(spark, data, output):

@@ -48,8 +48,9 @@ def test_an_implausibly_long_list_of_countries_is_refused(spark):
 @pytest.mark.parametrize(("least_used", "home"), [(False, ("user", "West", 2)), (True, ("user", "East", 1))])
 def test_home_country_counts_the_month_of_any_year(network, least_used, home):
     visits = [(2023, 3, 0.0), (2024, 3, 0.0), (2022, 3, 50.0), (2022, 3, 50.0), (2024, 2, 50.0), (2024, 4, 50.0)]
-    connections = table("connections", *({"conn_ts": datetime(y, m, 1), "lon": lon, "lat": 0.0} for y, m, lon in visits))
-    assert rows(caching.home_countries(connections, network.countries, table("subscribers", {}), 3, least_used)) == [home]
+    given = [{"conn_ts": datetime(year, month, 1), "lon": lon, "lat": 0.0} for year, month, lon in visits]
+    connections, subscribers = table("connections", *given), table("subscribers", {})
+    assert rows(caching.home_countries(connections, network.countries, subscribers, 3, least_used)) == [home]
 
 
 @pytest.mark.parametrize(("hosts_only", "added"), [(False, [("w1", "new", 4)]), (True, [])])
@@ -60,7 +61,8 @@ def test_a_country_without_a_server_is_cached_for_on_the_nearest(network, hosts_
 
 
 def test_load_spills_to_the_next_server_until_the_network_is_full(network):
-    loads = frame("country string, file_id string, load bigint", ("West", "held", 12_000), ("East", "new", 4_000), ("Middle", "new", 0))
+    expected = [("West", "held", 12_000), ("East", "new", 4_000), ("Middle", "new", 0)]
+    loads = frame("country string, file_id string, load bigint", *expected)
     assert rows(place_loads(loads, network), "country", "pass_no", "server_id", "action", "expected_load") == [
         ("East", 1, "e1", "copy", 4.0),
         ("Middle", 1, "w2", "copy", 0.0),

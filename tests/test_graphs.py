@@ -38,7 +38,8 @@ def test_films_without_links_pass_their_influence_to_all(spark, links):
 
 def test_links_skip_unknown_films_and_cross_months(spark):
     order = ["a", "a", "unknown", "b", "a", "b"]
-    viewings = table("viewings", *[{"view_ts": at(30_000 * turn), "file_id": film} for turn, film in enumerate(order)] * 2)
+    views = [{"view_ts": at(30_000 * turn), "file_id": film} for turn, film in enumerate(order)]
+    viewings = table("viewings", *views, *views)
     files = table("film_files", *({"file_id": film, "film_id": film} for film in set(order)))
     assert rows(film_links(viewings, files, frame("film_id string", ("a",), ("b",)))) == [("a", "b", 2), ("b", "a", 1)]
 

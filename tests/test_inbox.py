@@ -6,7 +6,7 @@ from datetime import date
 from reelworks.operators.inbox import readable_records, screen_messages
 from reelworks.plans import catalogue_sql, loading_sql
 from reelworks.plans.catalogue import ingest_films, insert_new_actors, reset_previews
-from reelworks.plans.loading import QUARANTINE, RECORD_TABLES, append_payments, load_inbox
+from reelworks.plans.loading import QUARANTINE, RECORD_TABLES, append_dues, append_payments, load_inbox
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows
 from tests.samples import cast, table, wins
@@ -17,9 +17,20 @@ PAYMENT = {"user_id": "user", "paid_on": "2024-03-30", "amount": 7.77, "card_id"
 DUE = {"user_id": "user", "due_on": "2024-03-31", "amount": "5", "plan_name": "wisp"}
 FILE = {"file_id": "new_file", "size_mb": 0.5, "container_id": "box"}
 FILM = {
-    **{"film_id": "new", "title": "New", "release_year": 2024, "origin_country": "Aland", "description": "text"},
-    **{"duration": 90, "is_exclusive": False, "is_preview": True, "rating": 11, "director_id": "director"},
-    **{"genres": ["noir", "noir"], "actors": cast("ann", "bob"), "wins": [WIN], "files": [FILE]},
+    "film_id": "new",
+    "title": "New",
+    "release_year": 2024,
+    "origin_country": "Aland",
+    "description": "text",
+    "duration": 90,
+    "is_exclusive": False,
+    "is_preview": True,
+    "rating": 11,
+    "director_id": "director",
+    "genres": ["noir", "noir"],
+    "actors": cast("ann", "bob"),
+    "wins": [WIN],
+    "files": [FILE],
 }
 
 CASES = [
@@ -31,7 +42,8 @@ CASES = [
     *(("review", text, "malformed") for text in [None, "", "null", "7", "[]", "{'score': 1}", '{"score": NaN}']),
     *(("review", json.dumps(REVIEW)[:-1] + tail, "malformed") for tail in ["", ",}", "} x", "},{}", "}]"]),
     ("review", {}, "bad_field"),
-    *(("review", REVIEW | {"score": value}, "bad_field") for value in [None, "", "7,5", "NaN", "1e999", "7d", True, [7]]),
+    *(("review", REVIEW | {"score": value}, "bad_field") for value in ["", "7,5", "NaN", "1e999", "7d"]),
+    *(("review", REVIEW | {"score": value}, "bad_field") for value in [None, True, [7]]),
     *(("review", REVIEW | {"film_id": value}, "bad_field") for value in [None, {}, ["film"]]),
     ("review", REVIEW | {"upvotes": 2**31 - 0.5, "film_id": "x" * 51}, "bad_field"),
     ("review", REVIEW | {"film_id": "x" * 51, "score": 11}, "too_long"),
@@ -86,7 +98,8 @@ def test_each_message_is_stored_once_however_often_it_is_loaded(spark, data, out
     tables = Warehouse(spark, data, output)
     for kind, name in RECORD_TABLES.items():
         assert rows(tables[name], "msg_id") == rows(statuses.where(f"status = 'ok' AND kind = '{kind}'"), "msg_id")
-    refused = f"SELECT DISTINCT inbox.*, status FROM inbox JOIN ({loading_sql.LOAD_INBOX}) USING (msg_id) WHERE status <> 'ok'"
+    refused = f"""SELECT DISTINCT inbox.*, status
+        FROM inbox JOIN ({loading_sql.LOAD_INBOX}) USING (msg_id) WHERE status <> 'ok'"""
     assert_matches_sql(tables[QUARANTINE], data, refused)
 
 
@@ -98,10 +111,18 @@ def test_payments_are_appended_once(spark, data, output):
     assert_matches_sql(Warehouse(spark, data, output)["payments"].select("user_id", "paid_on"), data, keys)
 
 
+def test_a_user_never_gets_a_second_due_payment(spark, data, output):
+    judged = append_dues(spark, data, output)
+    assert_matches_sql(judged, data, loading_sql.APPEND_DUES)
+    users = Warehouse(spark, data)["payments_due"].select("user_id").union(judged.select("user_id")).distinct()
+    assert rows(Warehouse(spark, data, output)["payments_due"], "user_id") == rows(users)
+
+
 def test_actors_are_registered_once(spark, data, output):
     assert_matches_sql(insert_new_actors(spark, data, output), data, catalogue_sql.INSERT_NEW_ACTORS)
     assert insert_new_actors(spark, data, output).count() == 0
-    everyone = f"SELECT actor_id FROM ({catalogue_sql.INSERT_NEW_ACTORS}) UNION SELECT unnest(actors).actor_id FROM films"
+    everyone = f"""SELECT actor_id FROM ({catalogue_sql.INSERT_NEW_ACTORS})
+        UNION SELECT unnest(actors).actor_id FROM films"""
     assert_matches_sql(Warehouse(spark, data, output)["actors"].select("actor_id"), data, everyone)
 
 
@@ -132,7 +153,7 @@ def test_a_film_is_spread_over_the_catalogue_once(spark, export, output):
     assert tables["film_cast"].count() == 5
     assert rows(tables["actors"]) == [("ann", None, None), ("bob", "First", "Last")]
     assert rows(tables["award_wins"], "win_id", "film_id") == [("new_win", "new"), ("win0", "film")]
-    assert rows(tables["film_files"], "file_id", "film_id", "size_mb", "resolution")[1] == ("new_file", "new", 1, "1080p")
+    assert ("new_file", "new", 1, "1080p") in rows(tables["film_files"], "file_id", "film_id", "size_mb", "resolution")
     assert rows(tables["refused_films"], "msg_id", "status") == [(2, "duplicate"), (3, "malformed")]
     assert rows(tables["refused_wins"], "msg_id", "status") == [(0, "key_exists"), (1, "key_repeated")]
     assert tables["refused_files"].count() == 3

@@ -39,7 +39,8 @@ def test_learned_lists_rival_the_most_popular_films(spark, data):
 
 
 def test_learned_lists_hold_all_candidates_if_there_are_few(spark):
-    views = [("all", film, at(turn)) for turn, film in enumerate("abc")] + [("one", "a", at(0))] * 2 + [("apart", "z", at(0))]
+    views = [("all", film, at(turn)) for turn, film in enumerate("abc")]
+    views += [("one", "a", at(0)), ("one", "a", at(5)), ("apart", "z", at(0))]
     lists = neighbours.learned_lists(frame("user_id string, film_id string, view_ts timestamp_ntz", *views))
     assert rows(lists.where("user_id <> 'apart'"), "user_id", "pos", "film_id") == [
         ("all", 1, "z"),
@@ -118,7 +119,8 @@ def test_a_steady_pattern_is_forecast_whatever_happens_in_the_week_itself(spark)
 
 def test_segments_gather_users_of_similar_taste(spark, data):
     genre_views = f"""SELECT user_id, genre, count(*) AS n
-        FROM ({KNOWN_FACTS}) JOIN (SELECT DISTINCT film_id, unnest(genres) AS genre FROM films) USING (film_id) GROUP BY ALL"""
+        FROM ({KNOWN_FACTS}) JOIN (SELECT DISTINCT film_id, unnest(genres) AS genre FROM films) USING (film_id)
+        GROUP BY ALL"""
     counts = defaultdict(Counter)
     for row in query(data, genre_views):
         counts[row["user_id"]][row["genre"]] = row["n"]
@@ -127,7 +129,8 @@ def test_segments_gather_users_of_similar_taste(spark, data):
     assert {row.user_id: row.top_genre for row in found} == top_genres
 
     genres = sorted(set().union(*counts.values()))
-    profiles = np.array([[counts[row.user_id][genre] / counts[row.user_id].total() for genre in genres] for row in found])
+    views = np.array([[counts[row.user_id][genre] for genre in genres] for row in found])
+    profiles = views / views.sum(axis=1, keepdims=True)
     segment = np.array([row.segment for row in found])
     assert set(segment) == set(range(8))
     distances = np.array([((profiles - profiles[segment == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(8)])
@@ -137,5 +140,6 @@ def test_segments_gather_users_of_similar_taste(spark, data):
 
 @pytest.mark.parametrize(("genres", "expected"), [([], []), (["war", "noir"], [("a", 0, "noir"), ("b", 0, "noir")])])
 def test_equal_profiles_share_a_segment(spark, genres, expected):
-    watched = frame("user_id string, film_id string, n_views bigint", ("a", "film", 1), ("b", "film", 9), ("c", "lost", 1))
+    seen = [("a", "film", 1), ("b", "film", 9), ("c", "lost", 1)]
+    watched = frame("user_id string, film_id string, n_views bigint", *seen)
     assert rows(segments.taste_segments(watched, table("films", {"genres": genres}))) == expected

@@ -60,7 +60,7 @@ def test_sessions_are_added_to_the_stored_ones(spark, data, output):
     opened = playback.open_sessions(spark, data, output)
     assert_matches_sql(opened, data, playback_sql.OPEN_SESSIONS)
     tables = Warehouse(spark, data, output)
-    added = {name: tables[name].count() - tables.export.keyed_table(name).count() for name in CHANGED_TABLES}
+    added = {name: tables[name].count() - tables.export.table(name).count() for name in CHANGED_TABLES}
     assert added == {"viewings": opened.count(), "connections": opened.where("new_connection").count(), "servers": 0}
 
 
@@ -80,10 +80,12 @@ def test_closing_views_releases_bandwidth_once(spark, data, output):
 def test_bandwidth_returns_on_the_first_end_or_on_its_correction(spark, export, on_correction, released):
     export.add("countries", {"servers": [server()]})
     export.add("film_files", {"file_id": "large", "resolution": "4k"}, {"file_id": "small", "resolution": "720p"})
-    export.add("viewings", {"device_id": "a", "file_id": "large"}, {"device_id": "b", "file_id": "small", "view_end": at(5)})
-    ends = [{"event_id": n, "device_id": device, "kind": "end", "event_ts": at(60 + n)} for n, device in enumerate("aab")]
+    export.add("viewings", {"device_id": "a", "file_id": "large"})
+    export.add("viewings", {"device_id": "b", "file_id": "small", "view_end": at(5)})
+    ends = [{"event_id": n, "device_id": name, "kind": "end", "event_ts": at(60 + n)} for n, name in enumerate("aab")]
     export.add("playback_events", *ends)
-    assert rows(playback.close_views(spark, export.path, on_correction=on_correction)) == [("edge", 1, released, 500 + released)]
+    servers = playback.close_views(spark, export.path, on_correction=on_correction)
+    assert rows(servers) == [("edge", 1, released, 500 + released)]
 
 
 def test_merging_events_again_changes_no_row(spark, data, output):

@@ -52,7 +52,8 @@ class TestCommandLine:
     def test_run_date_and_options_reach_the_job(self, spark, export, tmp_path):
         export.add("viewings", {})
         saved = str(tmp_path / "result")
-        cli.main(["activity_extremes", "--input", export.path, "--run-date", "2024-12-01", "--option", "wrap=true", "--save", saved])
+        options = ["--run-date", "2024-12-01", "--option", "wrap=true", "--save", saved]
+        cli.main(["activity_extremes", "--input", export.path, *options])
         assert ("busiest_month", 3, 1) in rows(spark.read.parquet(saved))
 
     def test_an_unknown_option_is_refused(self, export, capsys):

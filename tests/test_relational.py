@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelworks.operators.changes import absent_rows, judge_inserts, keyed_update, replace_by_key
+from reelworks.operators.changes import absent_rows, keyed_update, replace_by_key, screen_inserts
 from reelworks.operators.relational import MAX_EARLY_CUT, lookup, running, top_per_group, total_before
 from tests.compare import rows
 from tests.samples import frame
@@ -26,7 +26,8 @@ def settings(spark, values: dict[str, str]):
 @pytest.fixture
 def series(spark):
     dice = random.Random(1)
-    return frame("g string, t int, v bigint", *((dice.choice("aaab"), t, dice.choice([None, *range(-5, 9)])) for t in range(200)))
+    values = [(dice.choice("aaab"), time, dice.choice([None, *range(-5, 9)])) for time in range(200)]
+    return frame("g string, t int, v bigint", *values)
 
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.max, F.min])
@@ -84,13 +85,15 @@ class TestChanges:
         assert rows(absent_rows(stored, batch, ["k"], ["id"]), "k", "v") == [("c", 20)]
 
     def test_a_strict_insert_says_why_it_refuses(self, stored, batch):
-        judged = judge_inserts(stored.union(stored), batch, ["k"], "id")
-        assert rows(judged, "id", "status") == [(1, "key_exists"), (2, "appended"), (3, "key_repeated"), (4, "key_exists")]
+        judged = screen_inserts(stored.union(stored), batch, ["k"], "id")
+        statuses = ["key_exists", "appended", "key_repeated", "key_exists"]
+        assert rows(judged, "id", "status") == list(enumerate(statuses, start=1))
 
     def test_an_update_can_set_null_and_inserts_nothing(self, stored):
         changes = frame("k string, v int", ("a", None), ("z", 9))
         assert rows(keyed_update(stored, changes, ["k"])) == [("a", None), ("b", 2)]
 
     def test_a_key_can_be_replaced_by_no_rows(self, stored):
-        replaced = replace_by_key(stored, frame("k string, v int", ("b", 5), ("b", 6)), frame("k string", ("a",), ("b",)))
+        keys = frame("k string", ("a",), ("b",))
+        replaced = replace_by_key(stored, frame("k string, v int", ("b", 5), ("b", 6)), keys)
         assert rows(replaced) == [("b", 5), ("b", 6)]

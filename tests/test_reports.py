@@ -39,6 +39,7 @@ REPORTS = {
     audience.view_facts: audience_sql.VIEW_FACTS,
     audit.check_dates: audit_sql.CHECK_DATES,
     audit.check_foreign_keys: audit_sql.CHECK_FOREIGN_KEYS,
+    audit.check_lookup_keys: audit_sql.CHECK_LOOKUP_KEYS,
     audit.check_primary_keys: audit_sql.CHECK_PRIMARY_KEYS,
     audit.check_ranges: audit_sql.CHECK_RANGES,
     audit.check_required: audit_sql.CHECK_REQUIRED,

@@ -12,7 +12,7 @@ from reelworks.plans.charts import chart_country
 from reelworks.plans.delivery import server_roles
 from reelworks.plans.loading import load_warehouse
 from reelworks.sources.export import Export, SchemaMismatch
-from reelworks.sources.scratch import materialize, materialize_all, scratch_scope
+from reelworks.sources.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
 from reelworks.sources.warehouse import ConcurrentChange, Warehouse
 from tests.compare import assert_matches_sql, rows
 from tests.samples import frame, table
@@ -64,8 +64,8 @@ def test_only_the_periods_concerned_are_read_and_rewritten(spark, export, output
 
     assert len(before & set(tables.folders("payments"))) == 2
     assert rows(tables["payments"], "paid_on", "plan_name") == [(JANUARY, "halo"), (FEBRUARY, "halo"), (MARCH, "nova")]
-    assert len(tables.between("payments", FEBRUARY, FEBRUARY).inputFiles()) == 1
-    assert tables.between("payments", date(2020, 1, 1), date(2020, 1, 2)).count() == 0
+    assert len(tables.between("payments", "paid_on", FEBRUARY, FEBRUARY).inputFiles()) == 1
+    assert tables.between("payments", "paid_on", date(2020, 1, 1), date(2020, 1, 2)).count() == 0
 
 
 def test_an_empty_report_replaces_that_of_its_day_only(spark, export, output):
@@ -98,4 +98,4 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
         inside = [folder_of(stored) for stored in materialize_all(spark.range(1), spark.range(2))]
         assert all(folder.exists() for folder in inside)
     assert outside.exists() and not any(folder.exists() for folder in inside)
-    assert outside.parent == Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert outside.parent == Path(urlparse(checkpoint_root(spark)).path)
