@@ -47,7 +47,8 @@ def film_influence(links: DataFrame, films: DataFrame, steps: int = INFLUENCE_ST
 
     received, base = films.limit(0).withColumn("received", F.lit(0.0)), 1 / n_films
     for _ in range(steps):
-        passed_on = F.sum((F.zeroifnull("received") + base) * F.col("share")).alias("received")
+        # With the base outside the sums, every step runs the same generated code over the links.
+        passed_on = (F.expr("sum(zeroifnull(received) * share)") + base * F.sum("share")).alias("received")
         flows = lookup(shares, received, ["film_id"]).groupBy(F.col("next_film").alias("film_id")).agg(passed_on)
         received, seen = materialize_with(flows, travelled=F.sum("received"))
         base = (1 - (seen["travelled"] or 0)) / n_films

@@ -41,11 +41,13 @@ def view_facts(
     files: DataFrame,
     countries: DataFrame,
     columns: Sequence[str] = FACT_COLUMNS,
+    may_repeat: bool = True,
 ) -> DataFrame:
     """One row per view whose connection and file exist.
 
     ``columns`` may name any column of the views, connections or files, or ``country`` or ``bitrate``. Only those are
-    read and shuffled, which Spark cannot work out by itself across the removal of repeated rows.
+    read and shuffled, which Spark cannot work out by itself across the removal of repeated rows. That removal costs
+    two shuffles, which ``may_repeat=False`` saves for views and connections that are known to be unique.
     """
 
     def wanted(table: DataFrame) -> list[str]:
@@ -53,10 +55,13 @@ def view_facts(
 
     if "country" in columns:
         connections = locate(connections, countries)
-    connections = connections.select(*CONNECTION_KEY, *wanted(connections)).distinct()
+    views = viewings.select(*VIEW_KEY, "file_id", *wanted(viewings))
+    connections = connections.select(*CONNECTION_KEY, *wanted(connections))
+    if may_repeat:
+        views, connections = views.distinct(), connections.distinct()
     files = files.withColumn("bitrate", bitrate())
     return (
-        lookup(distinct_views(viewings, "file_id", *wanted(viewings)), connections, CONNECTION_KEY, "inner")
+        lookup(views, connections, CONNECTION_KEY, "inner")
         .join(files.select("file_id", *wanted(files)), "file_id")
         .select(*columns)
     )

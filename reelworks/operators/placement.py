@@ -25,7 +25,7 @@ def expected_loads(week_facts: DataFrame, wanted: DataFrame, uptake: float = UPT
 
     Next week is taken to repeat this one, with the same share in its busiest hour, plus some of the recommended views.
     """
-    by_hour = week_facts.groupBy(F.dayofweek("conn_ts"), F.hour("conn_ts")).agg(F.sum("bitrate").alias("volume"))
+    by_hour = week_facts.groupBy(F.dayofweek("view_ts"), F.hour("view_ts")).agg(F.sum("bitrate").alias("volume"))
     peak_share = by_hour.agg(F.coalesce(F.try_divide(F.max("volume"), F.sum("volume")), F.lit(1 / (7 * 24))))
     volumes = union_all(
         [

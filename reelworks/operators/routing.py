@@ -5,6 +5,7 @@ and is joined back. A film that everyone asks for costs no more than any other.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from reelworks.sources.scratch import materialize, materialize_with
 DEMAND = ["country", "film_id", "resolution"]
 DECISION = ["request_id", "status", "server_id", "file_id"]
 
+# The two routing policies: which servers take requests, and their load, which is divided by the squared distance.
+PREFER_BUSY = ("free_bandwidth > 0", "1 - total_bandwidth / free_bandwidth")
+PREFER_IDLE = ("free_bandwidth > 0 AND total_bandwidth > 0", "-free_bandwidth / total_bandwidth")
+
 # What can stand between a request and a file, in the order in which the files of its film are narrowed down.
 OBSTACLES = ("no_file", "no_resolution", "no_audio", "blocked", "not_cached", "no_bandwidth")
 
@@ -60,37 +65,38 @@ def eligible_files(requests: DataFrame, network: Network) -> DataFrame:
 
 def delivery_options(demand: DataFrame, network: Network, allow_lower: bool = False) -> DataFrame:
     """For each distinct row of ``demand``, every cached copy of a playable file, with its server and its ``km``."""
+    servers = network.servers.select("server_id", "total_bandwidth", "free_bandwidth", point().alias("site"))
     return (
         playable_files(spread(demand.distinct()), network, allow_lower)
+        .withColumn("level", resolution_level("file_resolution"))
         .join(network.countries.select("country", point().alias("viewer")), "country")
         .join(network.cache, "file_id")
-        .join(network.servers.select("server_id", point().alias("site")), "server_id")
+        .join(servers, "server_id")
         .withColumn("km", F.greatest(whole_km(F.col("viewer"), F.col("site")), F.lit(1)))
         .drop("viewer", "site")
     )
 
 
-def score_options(options: DataFrame, servers: DataFrame, prefer_idle: bool = False) -> DataFrame:
-    """Add ``free_bandwidth`` and ``idx``, of which the lowest wins, to the options whose server has bandwidth left.
+def score_options(options: DataFrame, prefer_idle: bool = False) -> DataFrame:
+    """Add ``idx``, of which the lowest wins, to the options whose server has bandwidth left.
 
     At equal distance the standard index favours the busier server, and that of ``prefer_idle`` the idler one.
     """
-    total, free = F.col("total_bandwidth"), F.col("free_bandwidth")
-    usable, load = ((free > 0) & (total > 0), -free / total) if prefer_idle else (free > 0, 1 - total / free)
-    loads = servers.where(usable).select("server_id", "free_bandwidth", load.alias("load"))
-    return options.join(loads, "server_id").withColumn("idx", F.expr("load / (km * km)")).drop("load")
+    usable, load = PREFER_IDLE if prefer_idle else PREFER_BUSY
+    return options.where(usable).selectExpr("*", f"({load}) / (km * km) AS idx")
 
 
 def score_servers(requests: DataFrame, network: Network) -> DataFrame:
     """Every server that could deliver each request, with its ``km`` and ``idx``."""
-    servers = delivery_options(requests.select(DEMAND), network).select(*DEMAND, "server_id", "km").distinct()
-    return requests.join(score_options(servers, network.servers), DEMAND).select("request_id", "server_id", "km", "idx")
+    options = score_options(delivery_options(requests.select(DEMAND), network))
+    servers = options.select(*DEMAND, "server_id", "km", "idx").distinct()
+    return requests.join(servers, DEMAND).select("request_id", "server_id", "km", "idx")
 
 
-def best_options(options: DataFrame, servers: DataFrame, prefer_idle: bool = False) -> DataFrame:
-    """Per demand, the server with the lowest index, and on it the file with the highest resolution and lowest id."""
-    order = ["idx", "server_id", resolution_level("file_resolution").desc(), "file_id"]
-    return first_per_group(score_options(options, servers, prefer_idle), DEMAND, order)
+def best_options(options: DataFrame, key: list[str], prefer_idle: bool = False) -> DataFrame:
+    """Per ``key``, the server with the lowest index, and on it the file with the highest resolution and lowest id."""
+    order = ["idx", "server_id", F.desc("level"), "file_id"]
+    return first_per_group(score_options(options, prefer_idle), key, order)
 
 
 def connection_conflicts(requests: DataFrame, connections: DataFrame) -> DataFrame:
@@ -109,14 +115,14 @@ def route_requests(
 ) -> DataFrame:
     """The requests with their ``status`` and, if it is ``ok``, the chosen option. All see the same free bandwidth."""
     options = delivery_options(requests.select(DEMAND), network, allow_lower)
-    chosen = best_options(options, network.servers, prefer_idle)
+    chosen = best_options(options, DEMAND, prefer_idle)
     return _decide(_with_owner(requests, connections, among_requests), chosen, DEMAND)
 
 
 def route_hourly(requests: DataFrame, connections: DataFrame, network: Network) -> DataFrame:
     """Route requests in order of their hour, ``round_no``, each hour against the bandwidth that the earlier ones left.
 
-    Options are searched once. Each hour then only ranks its own against the one-row-per-server bandwidth.
+    Options are searched once. All that passes from one hour to the next is each server's free bandwidth.
     """
     key = ["round_no", *DEMAND]
     requests, seen = materialize_with(
@@ -124,20 +130,17 @@ def route_hourly(requests: DataFrame, connections: DataFrame, network: Network)
         hours=F.collect_set("round_no"),
     )
     demand = requests.where(~_in_conflict()).groupBy(key).agg(F.count("*").alias("n_requests"))
-    options = materialize(delivery_options(demand, network))
-
-    servers = network.servers.select("server_id", "total_bandwidth", F.col("free_bandwidth").cast("bigint"))
-    balance = servers
-    chosen = [best_options(options.limit(0), servers)]
-    for hour in sorted(seen["hours"]):
-        chosen.append(materialize(best_options(options.where(F.col("round_no") == hour), balance)))
-        spent = union_all(chosen).selectExpr("server_id", "-n_requests * bitrate AS free_bandwidth")
-        balance = (
-            union_all([servers, spent])
-            .groupBy("server_id")
-            .agg(F.max("total_bandwidth").alias("total_bandwidth"), F.sum("free_bandwidth").alias("free_bandwidth"))
-        )
-    return _decide(requests, union_all(chosen), key)
+    options = materialize(delivery_options(demand, network).drop("free_bandwidth"))
+
+    hours = sorted(seen["hours"]) or [0]
+    balance = network.servers.selectExpr("server_id", "bigint(free_bandwidth) AS free_bandwidth")
+    balances = [balance.withColumn("round_no", F.lit(hours[0]))]
+    for hour, next_hour in pairwise(hours):
+        chosen = best_options(options.where(f"round_no = {hour}").join(balance, "server_id"), DEMAND)
+        entries = balance.union(chosen.selectExpr("server_id", "-n_requests * bitrate"))
+        balance = materialize(entries.groupBy("server_id").agg(F.sum("free_bandwidth").alias("free_bandwidth")))
+        balances.append(balance.withColumn("round_no", F.lit(next_hour)))
+    return _decide(requests, best_options(options.join(union_all(balances), ["round_no", "server_id"]), key), key)
 
 
 def unserved_demand(requests: DataFrame, connections: DataFrame, network: Network) -> DataFrame:

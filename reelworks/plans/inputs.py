@@ -21,7 +21,7 @@ def facts(tables: Warehouse, *columns: str) -> DataFrame:
 
 
 def facts_of_views(tables: Warehouse, views: DataFrame, *columns: str) -> DataFrame:
-    """The same for a batch of views. Only their connections are shuffled."""
+    """The same for a batch of stored or distinct views. Only their connections are shuffled."""
     return _facts(tables, views, with_keys_of(tables.around("connections", views), views, CONNECTION_KEY), columns)
 
 
@@ -69,4 +69,5 @@ def _log_since(tables: Warehouse, feed: DataFrame, log: str) -> DataFrame:
 
 
 def _facts(tables: Warehouse, viewings: DataFrame, connections: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return history.view_facts(viewings, connections, tables["film_files"], tables["countries"], columns)
+    may_repeat = tables.rests_on_export("viewings") or tables.rests_on_export("connections")
+    return history.view_facts(viewings, connections, tables["film_files"], tables["countries"], columns, may_repeat)

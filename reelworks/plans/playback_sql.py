@@ -27,8 +27,8 @@ _SAME_OR_LOWER = f"(resolution = granted OR list_position({_LEVELS}, resolution)
 
 def _eligible(fits: str) -> str:
     return f"""
-    SELECT request_id, file_id, country, {BITRATE} AS bitrate, resolution, lon, lat
-    FROM ({LOCATED_REQUESTS}) JOIN film_files USING (film_id)
+    WITH same_film AS MATERIALIZED (FROM ({LOCATED_REQUESTS}) JOIN film_files USING (film_id))
+    SELECT request_id, file_id, country, {BITRATE} AS bitrate, resolution, lon, lat FROM same_film
     WHERE {fits} AND list_contains(audio_languages, first_language)
       AND NOT list_contains(blocked_containers, container_id)
     """

@@ -69,6 +69,10 @@ class Warehouse:
         """The folders that make up a stored table, relative to the output folder."""
         return self._manifest["tables"][name]["folders"] if name in self else []
 
+    def rests_on_export(self, name: str) -> bool:
+        """Whether a table's rows come, wholly or partly, straight from the export, and so may be repeated."""
+        return self._manifest["tables"][name]["with_export"] if name in self else name in PRIMARY_KEYS
+
     def progress(self, job: str) -> int | str | None:
         """What the job noted with its latest commit."""
         return self._manifest["progress"].get(job)
@@ -99,9 +103,6 @@ class Warehouse:
         text = self.folder.read_last("_manifests/*.json")
         return json.loads(text) if text else {"version": 0, "tables": {}, "progress": {}}
 
-    def _rests_on_export(self, name: str) -> bool:
-        return self._manifest["tables"][name]["with_export"] if name in self else name in PRIMARY_KEYS
-
     def _folders_around(self, name: str, batch: DataFrame) -> list[str]:
         folders, periods = self.folders(name), PERIODS.get(name)
         if not (folders and periods and set(periods.columns) <= set(batch.columns)):
@@ -114,7 +115,7 @@ class Warehouse:
             return self.export.table(name)
         reader = self.spark.read.schema(self._manifest["tables"][name]["schema"])
         stored = reader.parquet(*(self.folder / folder for folder in folders))
-        return self.export.table(name).unionByName(stored) if self._rests_on_export(name) else stored
+        return self.export.table(name).unionByName(stored) if self.rests_on_export(name) else stored
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], with_export: bool = False) -> dict:
         """Write rows to a new folder, and return the manifest entry of a table of them and the ``kept`` folders."""
@@ -144,7 +145,7 @@ class Commit:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
         tables = self._tables
-        on_export = tables._rests_on_export(name)
+        on_export = tables.rests_on_export(name)
         if on_export and name not in HISTORY_TABLES:
             self.replace(name, without_repeats(name, tables[name]).unionByName(rows))
         else:
@@ -154,7 +155,7 @@ class Commit:
     def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the rows that match ``keys`` and add ``rows``. Periods that the keys rule out are not rewritten."""
         tables = self._tables
-        if tables._rests_on_export(name):
+        if tables.rests_on_export(name):
             self.replace(name, replace_by_key(without_repeats(name, tables[name]), rows, keys))
         elif name in tables:
             touched = tables._folders_around(name, keys)
