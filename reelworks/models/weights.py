@@ -13,7 +13,7 @@ from reelworks.operators.history import in_catalogue
 from reelworks.operators.relational import total_before, union_all, with_keys_of
 from reelworks.operators.tastes import PAIR, TASTE_PARTS
 from reelworks.policy import POINTS_PER_STAR
-from reelworks.sources.scratch import materialize
+from reelworks.sources.scratch import materialize, materialize_all
 
 DRAWS_PER_VIEW = 4
 # One user in this many is held out to measure the result.
@@ -25,7 +25,7 @@ PARTS = TASTE_PARTS | {"rating": (POINTS_PER_STAR, f"rating_points / {POINTS_PER
 
 def choice_examples(earlier: DataFrame, later: DataFrame, films: DataFrame) -> DataFrame:
     """Newly watched and drawn films, whether each was ``chosen``, and its units of every part by the earlier tastes."""
-    earlier = materialize(with_keys_of(earlier, later, ["user_id"]))
+    earlier, catalogue = materialize_all(with_keys_of(earlier, later, ["user_id"]), tastes.film_profiles(films))
     chosen = in_catalogue(tastes.unseen(later.select(PAIR), earlier), films)
     numbered = total_before(films.select("film_id"), [], ["film_id"], number=F.lit(1))
     number = F.pmod(F.xxhash64(*PAIR, "draw"), films.agg(F.count("*")).scalar())
@@ -33,7 +33,7 @@ def choice_examples(earlier: DataFrame, later: DataFrame, films: DataFrame) -> D
     drawn = draws.select("user_id", number.alias("number")).join(numbered, "number").select(PAIR)
     passed_over = tastes.unseen(drawn, earlier.unionByName(later))
     pairs = union_all([chosen.withColumn("chosen", F.lit(True)), passed_over.withColumn("chosen", F.lit(False))])
-    described = tastes.with_profiles(pairs, tastes.favourites(earlier, films), films)
+    described = tastes.with_profiles(pairs, tastes.favourites(earlier, catalogue), catalogue)
     return described.selectExpr("user_id", "chosen", *(f"{units} AS {part}" for part, (_, units) in PARTS.items()))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.relational import lookup, spread, top_per_group, union_all
-from reelworks.operators.tastes import PAIR, film_profiles, taste_points, taste_profiles, unseen
+from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
 from reelworks.policy import RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_with
 
@@ -31,15 +31,15 @@ def recommend(
     users: DataFrame,
     watched: DataFrame,
     favourites: DataFrame,
-    films: DataFrame,
+    catalogue: DataFrame,
     k: int = RECOMMENDATIONS_PER_USER,
     max_rare_films: int | None = None,
 ) -> DataFrame:
     """Each user's ``k`` highest-scoring unseen films that have a genre: ``user_id, film_id, pos, score``."""
     if max_rare_films is None:
-        max_rare_films = 2 * math.isqrt(films.count())
-    catalogue = film_profiles(films.where(F.size("genres") > 0)).withColumn("traits", _with_any_film("traits"))
-    by_trait = catalogue.withColumn("trait", F.explode("traits"))
+        max_rare_films = 2 * math.isqrt(catalogue.count())
+    competing = catalogue.where(F.size("genres") > 0).withColumn("traits", _with_any_film("traits"))
+    by_trait = competing.withColumn("trait", F.explode("traits"))
     common = by_trait.groupBy("trait").agg(F.count("*").alias("n_films")).where(F.col("n_films") > max_rare_films)
 
     viewers, seen = materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth"))

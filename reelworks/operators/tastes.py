@@ -1,7 +1,7 @@
 """What each user likes, and how well a film fits that.
 
 A *trait* is a genre, actor or director, written as ``kind:item``. A film earns points for each of a user's favourite
-traits that it has, on top of the points for its rating.
+traits that it has, on top of the points for its rating. A ``catalogue`` is the result of ``film_profiles``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -58,10 +58,10 @@ def unseen(pairs: DataFrame, watched: DataFrame) -> DataFrame:
     return pairs.join(watched, PAIR, "left_anti")
 
 
-def favourites(watched: DataFrame, films: DataFrame) -> DataFrame:
+def favourites(watched: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each user's most viewed traits, as ``user_id, kind, pos, item, n_views, trait, points``."""
     counts = (
-        watched.join(film_profiles(films), "film_id")
+        watched.join(catalogue, "film_id")
         .select("user_id", F.explode("traits").alias("trait"), "n_views")
         .groupBy("user_id", "trait")
         .agg(F.sum("n_views").alias("n_views"))
@@ -95,14 +95,14 @@ def taste_points(kind: str = "") -> Column:
     return F.expr(" + ".join(terms))
 
 
-def with_profiles(pairs: DataFrame, favourites: DataFrame, films: DataFrame) -> DataFrame:
+def with_profiles(pairs: DataFrame, favourites: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the taste profile and the film profile to the pairs of a user and a known film."""
-    return lookup(pairs.join(film_profiles(films), "film_id"), taste_profiles(favourites), ["user_id"])
+    return lookup(pairs.join(catalogue, "film_id"), taste_profiles(favourites), ["user_id"])
 
 
-def score_pairs(pairs: DataFrame, favourites: DataFrame, films: DataFrame) -> DataFrame:
+def score_pairs(pairs: DataFrame, favourites: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The recommendation ``score`` of each pair of a user and a known film, and its four parts."""
-    parts = with_profiles(pairs, favourites, films).select(
+    parts = with_profiles(pairs, favourites, catalogue).select(
         *PAIR,
         taste_points("genre").alias("genre_points"),
         taste_points("actor").alias("cast_points"),

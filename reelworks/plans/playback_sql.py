@@ -65,12 +65,13 @@ def routes(
 ) -> str:
     """SQL for every request's status and first option."""
     return f"""
+    WITH options AS MATERIALIZED ({options}), conflicts AS MATERIALIZED ({conflicts})
     SELECT request_id, CASE WHEN owner_id IS NOT NULL THEN 'connection_conflict'
                             WHEN server_id IS NULL THEN 'unavailable' ELSE 'ok' END AS status,
            server_id, file_id, resolution, bitrate, km
-    FROM (SELECT DISTINCT request_id FROM play_requests) LEFT JOIN ({conflicts}) USING (request_id)
-    LEFT JOIN (FROM ({options}) ANTI JOIN ({conflicts}) USING (request_id) WHERE free_bandwidth > 0
-               QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY {order}, file_id) = 1) USING (request_id)
+    FROM (SELECT DISTINCT request_id FROM play_requests) LEFT JOIN conflicts USING (request_id)
+    LEFT JOIN (FROM options ANTI JOIN conflicts USING (request_id) WHERE free_bandwidth > 0
+               QUALIFY rank() OVER (PARTITION BY request_id ORDER BY {order}, file_id) = 1) USING (request_id)
     """
 
 

@@ -12,7 +12,7 @@ from reelworks.operators.relational import union_all, with_keys_of
 from reelworks.operators.tastes import PAIR
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
-from reelworks.sources.scratch import concurrently, materialize
+from reelworks.sources.scratch import concurrently, materialize, materialize_all
 from reelworks.sources.warehouse import Commit, Warehouse
 
 
@@ -70,7 +70,7 @@ def user_tastes(spark: SparkSession, input_dir: str, output_dir: str | None = No
     """Each subscriber's three favourite genres, five favourite actors and three favourite directors."""
     tables = Warehouse(spark, input_dir, output_dir)
     watched = tastes.watched_films(inputs.facts(tables, *PAIR))
-    return of_subscribers(tastes.favourites(watched, tables["films"]), tables["subscribers"]).drop("trait", "points")
+    return of_subscribers(tastes.favourites(watched, _catalogue(tables)), tables["subscribers"]).drop("trait", "points")
 
 
 def score_requested_films(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,9 +78,8 @@ def score_requested_films(spark: SparkSession, input_dir: str, output_dir: str |
     tables = Warehouse(spark, input_dir, output_dir)
     pairs = of_subscribers(tables["play_requests"].select(PAIR).distinct(), tables["subscribers"])
     facts = with_keys_of(inputs.facts(tables, *PAIR), tables["play_requests"], ["user_id"])
-    watched = materialize(tastes.watched_films(facts))
-    films = tables["films"]
-    return tastes.score_pairs(tastes.unseen(pairs, watched), tastes.favourites(watched, films), films)
+    watched, catalogue = materialize_all(tastes.watched_films(facts), _catalogue(tables))
+    return tastes.score_pairs(tastes.unseen(pairs, watched), tastes.favourites(watched, catalogue), catalogue)
 
 
 def recommendation_backtest(
@@ -91,20 +90,23 @@ def recommendation_backtest(
     The lists by ``taste`` are set against lists by ``rating`` alone.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    films = tables["films"]
     this_month = F.col("view_ts") >= midnight(run_date.replace(day=1))
     earlier, later = tastes.split_watched(inputs.facts(tables, *PAIR, "view_ts"), this_month)
     active = materialize(with_keys_of(tables["subscribers"].select("user_id"), later, ["user_id"]))
-    watched = materialize(of_subscribers(earlier, active))
-    favourites = tastes.favourites(watched, films)
+    watched, catalogue = materialize_all(of_subscribers(earlier, active), _catalogue(tables))
+    favourites = tastes.favourites(watched, catalogue)
     methods = {"taste": favourites, "rating": favourites.limit(0)}
 
     def lists(method: str) -> DataFrame:
-        return recommend.recommend(active, watched, methods[method], films).withColumn("method", F.lit(method))
+        return recommend.recommend(active, watched, methods[method], catalogue).withColumn("method", F.lit(method))
 
     return recommend.hit_rates(union_all(concurrently(spark, lists, methods)), later)
 
 
 def _lists(tables: Warehouse, users: DataFrame, facts: DataFrame) -> DataFrame:
-    watched, films = materialize(tastes.watched_films(facts)), tables["films"]
-    return recommend.recommend(users, watched, tastes.favourites(watched, films), films)
+    watched, catalogue = materialize_all(tastes.watched_films(facts), _catalogue(tables))
+    return recommend.recommend(users, watched, tastes.favourites(watched, catalogue), catalogue)
+
+
+def _catalogue(tables: Warehouse) -> DataFrame:
+    return tastes.film_profiles(tables["films"])

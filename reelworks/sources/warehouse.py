@@ -86,6 +86,11 @@ class Warehouse:
         with _PUBLISHING:
             self._publish(dict(zip(commit.writes, entries)), progress or {})
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have spread over many small folders."""
+        with self.commit() as commit:
+            commit.replace(name, without_repeats(name, self[name]))
+
     def _publish(self, written: dict, progress: dict) -> None:
         newest = self._newest_manifest()
         overtaken = [name for name in written if newest["tables"].get(name) != self._manifest["tables"].get(name)]

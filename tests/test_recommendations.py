@@ -6,7 +6,7 @@ import pytest
 
 from reelworks.operators.recommend import look_up, recommend
 from reelworks.operators.relational import MAX_EARLY_CUT
-from reelworks.operators.tastes import favourites, score_pairs
+from reelworks.operators.tastes import favourites, film_profiles, score_pairs
 from reelworks.plans import delivery_sql, recommendations_sql
 from reelworks.plans.delivery import prefetch_gain, refresh_cache
 from reelworks.plans.recommendations import incremental_recommendations, refresh_recommendations, show_recommendations
@@ -71,9 +71,9 @@ def brute_force(films: list[dict], views: dict[str, Counter]) -> list[tuple]:
 )
 def test_lists_equal_brute_force(spark, n_films, max_rare_films):
     film_rows, views = random_world(max_rare_films, n_films)
-    films, users = table("films", *film_rows), frame("user_id string", *zip(views))
+    catalogue, users = film_profiles(table("films", *film_rows)), frame("user_id string", *zip(views))
     watched = frame(WATCHED, *((user, film_id, n) for user, seen in views.items() for film_id, n in seen.items()))
-    lists = recommend(users, watched, favourites(watched, films), films, max_rare_films=max_rare_films)
+    lists = recommend(users, watched, favourites(watched, catalogue), catalogue, max_rare_films=max_rare_films)
     assert rows(lists) == brute_force(film_rows, views)
 
 
@@ -86,9 +86,10 @@ def test_a_score_worked_out_by_hand(spark):
         {"film_id": "new", "genres": ["road", "noir", "noir"], "actors": cast("ann", "bob", "ann", "cy")}
         | {"director_id": "dee", "rating": 8.0},
     )
+    catalogue = film_profiles(films)
     watched = frame(WATCHED, ("user", "often", 3), ("user", "twice", 2), ("user", "once", 1))
     pairs = frame("user_id string, film_id string", ("user", "new"), ("newcomer", "new"))
-    assert rows(score_pairs(pairs, favourites(watched, films), films)) == [
+    assert rows(score_pairs(pairs, favourites(watched, catalogue), catalogue)) == [
         ("newcomer", "new", 0, 0, 0, 400, 400),
         ("user", "new", 170, 50, 35, 400, 655),
     ]

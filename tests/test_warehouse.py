@@ -53,6 +53,19 @@ def test_the_first_change_starts_from_the_export_without_its_repeats(spark, expo
     assert rows(tables["payments"], "paid_on") == [(JANUARY,), (MARCH,)]
 
 
+def test_history_is_appended_to_without_a_copy_until_it_is_compacted(spark, export, output):
+    export.add("reviews", {"user_id": "a"}, {"user_id": "a"})
+    tables = Warehouse(spark, export.path, output)
+    for user_id in "bc":
+        with tables.commit() as commit:
+            commit.append("reviews", table("reviews", {"user_id": user_id}))
+    assert tables.rests_on_export("reviews") and len(tables.folders("reviews")) == 2
+
+    tables.compact("reviews")
+    assert not tables.rests_on_export("reviews") and len(tables.folders("reviews")) == 1
+    assert rows(tables["reviews"], "user_id") == [("a",), ("b",), ("c",)]
+
+
 def test_only_the_periods_concerned_are_read_and_rewritten(spark, export, output):
     tables = Warehouse(spark, export.path, output)
     with tables.commit() as commit:
