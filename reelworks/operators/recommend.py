@@ -26,6 +26,9 @@ from reelworks.sources.scratch import materialize, materialize_with
 # A trait that every film has. It ends the traits of every shelf, and alone names the shelf of the whole catalogue.
 ANY_FILM = "film:"
 
+# The number of places on the first page of a list.
+FIRST_PAGE = 16
+
 
 def recommend(
     users: DataFrame,
@@ -44,7 +47,7 @@ def recommend(
 
     viewers, seen = materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth"))
     wanted = _wanted_shelves(viewers)
-    shelves = materialize(_fill_shelves(wanted.select("shelf").distinct(), by_trait, seen["deepest"] or k))
+    shelves = materialize(_fill_shelves(wanted, by_trait, seen["deepest"] or k))
 
     # A shelf's first ``depth`` places hold k unseen films, so nothing that scores below the last of them can win.
     shelf_score = (F.col("points") + F.col("rating_points")).alias("score")
@@ -77,7 +80,7 @@ def read_to_depth(readers: DataFrame, lists: DataFrame, *key: str) -> DataFrame:
     """
 
     def page(pos: str) -> Column:
-        return F.floor(F.sqrt((F.col(pos) - 1) / 16))
+        return F.floor(F.sqrt((F.col(pos) - 1) / FIRST_PAGE))
 
     pages = readers.withColumn("page", F.explode(F.sequence(F.lit(0), page("depth"))))
     return pages.join(lists.withColumn("page", page("pos")), [*key, "page"]).where("pos <= depth").drop("page")
@@ -114,16 +117,17 @@ def _wanted_shelves(viewers: DataFrame) -> DataFrame:
     )
 
 
-def _fill_shelves(shelves: DataFrame, by_trait: DataFrame, depth: int) -> DataFrame:
-    """The first ``depth`` films of each shelf, found among the films with its rarest trait."""
+def _fill_shelves(wanted: DataFrame, by_trait: DataFrame, deepest: int) -> DataFrame:
+    """Each shelf as far as anyone reads it. Its films are found among those with its rarest trait."""
     members = (
-        spread(shelves)
+        spread(wanted.groupBy("shelf").agg(F.max("depth").alias("depth")))
         .withColumn("trait", F.col("shelf")[0])
         .join(by_trait, "trait")
         .where(F.size(F.array_except("shelf", "traits")) == 0)
-        .select("shelf", "film_id", "rating_points")
+        .select("shelf", "depth", "film_id", "rating_points")
     )
-    return top_per_group(members, ["shelf"], [F.desc("rating_points"), "film_id"], depth)
+    in_order = top_per_group(members, ["shelf"], [F.desc("rating_points"), "film_id"], deepest)
+    return in_order.where("pos <= depth").drop("depth")
 
 
 def look_up(recommendations: DataFrame, subscribers: DataFrame, wanted: DataFrame) -> DataFrame:

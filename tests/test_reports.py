@@ -1,6 +1,7 @@
 """Every report gives the rows of its SQL statement, from a plan that can be distributed."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -79,9 +80,21 @@ REPORTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data, request):
+    """The selected reports, compared with their SQL side by side. One at a time, they would leave most cores idle."""
+
+    def compare(report):
+        result = report(spark, data)
+        assert_matches_sql(result, data, REPORTS[report])
+        return result
+
+    selected = [test.callspec.params["report"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {report: pool.submit(compare, report) for report in selected}
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_report(spark, data, report, capsys):
-    result = report(spark, data)
-    assert_matches_sql(result, data, REPORTS[report])
-    result.explain()
+def test_report(comparisons, report, capsys):
+    comparisons[report].result().explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", capsys.readouterr().out)
