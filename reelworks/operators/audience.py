@@ -10,6 +10,7 @@ from reelworks.functions.calendar import in_season, minutes_watched, week_start
 from reelworks.operators.history import distinct_views
 from reelworks.operators.relational import top_per_group, union_all
 from reelworks.policy import FULL_RETENTION, RETENTION_LIST_LENGTH
+from reelworks.sources.scratch import materialize
 
 # 2 ** 14 registers give distinct counts a standard error below 1%.
 SKETCH_BITS = 14
@@ -102,12 +103,14 @@ def audience_cube(facts: DataFrame) -> DataFrame:
     less than half as many rows as a cube over all four with a distinct count.
     """
     place = ["country", "month_no", "weekday"]
-    views = facts.select(
-        F.coalesce("country", F.lit("unknown")).alias("country"),
-        F.month("view_ts").alias("month_no"),
-        F.dayofweek("view_ts").alias("weekday"),
-        F.hour("view_ts").alias("hour_no"),
-        "user_id",
+    views = materialize(
+        facts.select(
+            F.coalesce("country", F.lit("unknown")).alias("country"),
+            F.month("view_ts").alias("month_no"),
+            F.dayofweek("view_ts").alias("weekday"),
+            F.hour("view_ts").alias("hour_no"),
+            "user_id",
+        )
     )
     n_views = views.groupBy(*place, "hour_no").count().cube(*place, "hour_no").agg(F.sum("count").alias("n_views"))
 

@@ -55,7 +55,7 @@ def heavy_files(viewings: DataFrame, servers: DataFrame, min_percent: int = 1) -
 
     The counts are exact. Next to removing repeated views, which any method needs, a sketch would save nothing.
     """
-    counts = _views_per_copy(viewings, servers)
+    counts = materialize(_views_per_copy(viewings, servers))
     totals = counts.groupBy("server_id").agg(F.sum("n_views").alias("server_views"))
     return lookup(counts, totals, ["server_id"], "inner").where(
         F.col("n_views") * 100 >= F.col("server_views") * min_percent

@@ -41,13 +41,14 @@ def view_facts(
     files: DataFrame,
     countries: DataFrame,
     columns: Sequence[str] = FACT_COLUMNS,
-    may_repeat: bool = True,
+    dedupe_views: bool = True,
+    dedupe_connections: bool = True,
 ) -> DataFrame:
     """One row per view whose connection and file exist.
 
     ``columns`` may name any column of the views, connections or files, or ``country`` or ``bitrate``. Only those are
-    read and shuffled, which Spark cannot work out by itself across the removal of repeated rows. That removal costs
-    two shuffles, which ``may_repeat=False`` saves for views and connections that are known to be unique.
+    read and shuffled, which Spark cannot work out by itself across the removal of repeated rows. Each removal costs
+    a shuffle, and can be switched off for a table that is known to have no repeats.
     """
 
     def wanted(table: DataFrame) -> list[str]:
@@ -57,8 +58,10 @@ def view_facts(
         connections = locate(connections, countries)
     views = viewings.select(*VIEW_KEY, "file_id", *wanted(viewings))
     connections = connections.select(*CONNECTION_KEY, *wanted(connections))
-    if may_repeat:
-        views, connections = views.distinct(), connections.distinct()
+    if dedupe_views:
+        views = views.distinct()
+    if dedupe_connections:
+        connections = connections.distinct()
     files = files.withColumn("bitrate", bitrate())
     return (
         lookup(views, connections, CONNECTION_KEY, "inner")

@@ -74,7 +74,8 @@ def approx_unique_viewers(spark: SparkSession, input_dir: str, output_dir: str |
 def similar_films(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The pairs of films that largely the same people watch."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return similarity.similar_films(history.in_catalogue(inputs.facts(tables, "user_id", "film_id"), tables["films"]))
+    facts = inputs.facts(tables, "user_id", "film_id", keep_repeats=True)
+    return similarity.similar_films(history.in_catalogue(facts, tables["films"]))
 
 
 def film_influence(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,14 +15,15 @@ from reelworks.sources.schemas import CONNECTION_KEY
 from reelworks.sources.warehouse import Warehouse
 
 
-def facts(tables: Warehouse, *columns: str) -> DataFrame:
-    """The given columns of the whole viewing history."""
-    return _facts(tables, tables["viewings"], tables["connections"], columns)
+def facts(tables: Warehouse, *columns: str, keep_repeats: bool = False) -> DataFrame:
+    """The given columns of the whole viewing history. A caller that does not count views can ``keep_repeats``."""
+    return _facts(tables, tables["viewings"], tables["connections"], columns, keep_repeats)
 
 
 def facts_of_views(tables: Warehouse, views: DataFrame, *columns: str) -> DataFrame:
-    """The same for a batch of stored or distinct views. Only their connections are shuffled."""
-    return _facts(tables, views, with_keys_of(tables.around("connections", views), views, CONNECTION_KEY), columns)
+    """The same for each row of a batch of views. Only their connections are shuffled."""
+    connections = with_keys_of(tables.around("connections", views), views, CONNECTION_KEY)
+    return _facts(tables, views, connections, columns, keep_repeats=True)
 
 
 def facts_of_users(tables: Warehouse, users: DataFrame, *columns: str) -> DataFrame:
@@ -68,6 +69,15 @@ def _log_since(tables: Warehouse, feed: DataFrame, log: str) -> DataFrame:
     return tables[log].where(F.col(_serial(feed)) >= feed.agg(F.min(_serial(feed))).scalar())
 
 
-def _facts(tables: Warehouse, viewings: DataFrame, connections: DataFrame, columns: Sequence[str]) -> DataFrame:
-    may_repeat = tables.rests_on_export("viewings") or tables.rests_on_export("connections")
-    return history.view_facts(viewings, connections, tables["film_files"], tables["countries"], columns, may_repeat)
+def _facts(
+    tables: Warehouse, viewings: DataFrame, connections: DataFrame, columns: Sequence[str], keep_repeats: bool = False
+) -> DataFrame:
+    return history.view_facts(
+        viewings,
+        connections,
+        tables["film_files"],
+        tables["countries"],
+        columns,
+        dedupe_views=tables.rests_on_export("viewings") and not keep_repeats,
+        dedupe_connections=tables.rests_on_export("connections"),
+    )

@@ -20,8 +20,9 @@ def learned_recommendations(
 ) -> DataFrame:
     """Five films for each subscriber, learned from what similar viewers watched before the run date's month."""
     tables = Warehouse(spark, input_dir, output_dir)
-    facts = inputs.facts(tables, *tastes.PAIR, "view_ts").where(F.col("view_ts") < midnight(run_date.replace(day=1)))
-    lists = neighbours.learned_lists(in_catalogue(of_subscribers(facts, tables["subscribers"]), tables["films"]))
+    facts = inputs.facts(tables, *tastes.PAIR, "view_ts", keep_repeats=True)
+    earlier = facts.where(F.col("view_ts") < midnight(run_date.replace(day=1)))
+    lists = neighbours.learned_lists(in_catalogue(of_subscribers(earlier, tables["subscribers"]), tables["films"]))
     return lists.select("user_id", "pos", "film_id", "score")
 
 
