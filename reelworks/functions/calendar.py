@@ -24,6 +24,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def hour_start(time: str) -> Column:
+    """A time cut to the hour."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
+
+
 def week_start(time: str) -> Column:
     """The Sunday on or before a time."""
     return F.date_sub(day_of(time), F.dayofweek(day_of(time)) - 1)

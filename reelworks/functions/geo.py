@@ -13,7 +13,7 @@ def point() -> Column:
 
 
 def distance_km(a: Column, b: Column) -> Column:
-    """The great-circle distance between two points, by the haversine formula."""
+    """The great-circle distance between two points that are not null, by the haversine formula."""
     north = F.sin(F.radians(b["lat"] - a["lat"]) / 2)
     east = F.sin(F.radians(b["lon"] - a["lon"]) / 2)
     haversine = north * north + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * east * east

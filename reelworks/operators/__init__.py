@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. They read no tables, store no results and never look at the clock."""
+"""Functions from DataFrames to DataFrames. They know nothing of the warehouse and never look at the clock.
+
+Those that need a result more than once keep it in scratch space, so calling them already runs Spark jobs.
+"""

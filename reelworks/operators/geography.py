@@ -45,38 +45,45 @@ def new_server_sites(countries: DataFrame, servers: DataFrame, facts: DataFrame,
 
     One row per choice: ``round_no``, ``country``, its ``demand`` and the ``cost_after`` it.
     """
+    world = materialize(_coverage(countries, servers, facts))
+    choices = []
+    for turn in range(1, n_sites + 1):
+        priced = materialize(_with_cost_as_site(world))
+        best = priced.where("NOT is_site").orderBy("cost_after", "country").limit(1)
+        choices.append(best.select(F.lit(turn).alias("round_no"), "country", "demand", "cost_after"))
+        world = _with_new_site(priced, best)
+    return union_all(choices)
+
+
+def _coverage(countries: DataFrame, servers: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each country with its ``demand``, whether it ``is_site``, and the ``km`` to the nearest site."""
     demand = facts.groupBy("country").agg(F.sum("bitrate").alias("demand"))
-    world = materialize(
+    is_site = F.array_contains("hosts.country", F.col("country"))
+    km = F.array_min(F.transform("hosts", lambda host: whole_km(point(), host)))
+    return (
         countries.join(demand, "country", "left")
         .fillna(0, "demand")
         .withColumn("hosts", _hosts(servers))
-        .select(
-            "country",
-            "lon",
-            "lat",
-            "demand",
-            F.array_contains("hosts.country", F.col("country")).alias("is_site"),
-            F.array_min(F.transform("hosts", lambda host: whole_km(point(), host))).alias("km"),
-        )
+        .select("country", "lon", "lat", "demand", is_site.alias("is_site"), km.alias("km"))
     )
-    cost_after = F.aggregate(
-        "world",
-        F.lit(0).cast("bigint"),
-        lambda cost, other: cost + other["demand"] * F.least(other["km"], whole_km(point(), other)),
-    )
-    chosen = F.get("chosen", 0)
-    with_chosen = {
-        "km": F.least("km", whole_km(point(), chosen)),
-        "is_site": F.col("is_site") | F.col("country").eqNullSafe(chosen["country"]),
-    }
-    choices = []
-    for turn in range(1, n_sites + 1):
-        costs = world.withColumn("world", country_list(world)).withColumn("cost_after", cost_after)
-        world = materialize(costs.drop("world"))
-        best = world.where("NOT is_site").orderBy("cost_after", "country").limit(1)
-        choices.append(best.select(F.lit(turn).alias("round_no"), "country", "demand", "cost_after"))
-        world = world.withColumn("chosen", country_list(best)).withColumns(with_chosen).drop("chosen")
-    return union_all(choices)
+
+
+def _with_cost_as_site(world: DataFrame) -> DataFrame:
+    """Add ``cost_after``: the cost of the whole world if the country became a site."""
+
+    def add_cost(cost: Column, other: Column) -> Column:
+        return cost + other["demand"] * F.least(other["km"], whole_km(point(), other))
+
+    cost_after = F.aggregate("others", F.lit(0).cast("bigint"), add_cost)
+    return world.withColumn("others", country_list(world)).withColumn("cost_after", cost_after).drop("others")
+
+
+def _with_new_site(world: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The coverage once the chosen country, if there is one, has become a site."""
+    km = F.array_min(F.transform("added", lambda site: whole_km(point(), site)))
+    is_site = F.col("is_site") | F.array_contains("added.country", F.col("country"))
+    changes = {"km": F.least("km", km), "is_site": is_site}
+    return world.withColumn("added", country_list(chosen)).withColumns(changes).drop("added")
 
 
 def _hosts(servers: DataFrame) -> Column:

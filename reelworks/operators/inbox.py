@@ -70,11 +70,12 @@ def refused_messages(screened: DataFrame) -> DataFrame:
 
 def readable_records(inbox: DataFrame, kind: str) -> DataFrame:
     """Each message of one kind that holds a JSON object, once, with null for every field that cannot be read."""
-    fields = json_object(F.col("payload"), RECORDS[kind])
+    # A filter cannot be pushed below a generator, so the payload is not parsed a second time for it.
+    fields = F.explode_outer(F.array(json_object(F.col("payload"), RECORDS[kind])))
     return (
         inbox.where(F.col("kind") == kind)
         .distinct()
-        .select("msg_id", F.explode_outer(F.array(fields)).alias("fields"))
+        .select("msg_id", fields.alias("fields"))
         .where(F.col("fields").isNotNull())
         .selectExpr("msg_id", f"{coerce('fields', RECORDS[kind])} AS record")
         .select("msg_id", "record.*")

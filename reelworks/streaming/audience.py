@@ -59,7 +59,7 @@ def stream_trending_films(
         commit.replace_keys("start_counts", counts, periods)
         commit.replace_keys("trending_films", top.select("period_start", "film_id", "pos", "n_starts"), periods)
 
-    counts = (
+    starts_by_file = (
         tables.export.read_stream("playback_events", pace.files_per_batch)
         .where(playback.is_start())
         .select(*VIEW_KEY, "file_id")
@@ -68,7 +68,7 @@ def stream_trending_films(
         .count()
         .selectExpr("window.start AS period_start", "file_id", "count AS n_starts")
     )
-    follow(tables, "trending_films", counts, store, pace)
+    follow(tables, "trending_films", starts_by_file, store, pace)
     return tables["trending_films"]
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelworks.functions.calendar import hour_start
 from reelworks.operators import ratings
 from reelworks.operators.relational import union_all, with_keys_of
 from reelworks.plans.loading import QUARANTINE, RECORD_TABLES, store_messages
@@ -28,10 +29,9 @@ def stream_validated_ingest(
         tables[table].selectExpr("received_at", f"'{kind}' AS kind", "'ok' AS status")
         for kind, table in RECORD_TABLES.items()
     ]
-    hour_start = F.expr("received_at - make_dt_interval(0, 0, minute(received_at), second(received_at))")
     return (
         union_all([*stored, tables[QUARANTINE].select("received_at", "kind", "status")])
-        .groupBy(hour_start.alias("hour_start"), "kind", "status")
+        .groupBy(hour_start("received_at").alias("hour_start"), "kind", "status")
         .agg(F.count("*").alias("n_messages"))
     )
 

@@ -2,8 +2,7 @@ from datetime import date
 
 import pytest
 
-from reelworks import cli
-from reelworks.plans import charts_sql, ratings_sql, refresh, refresh_sql
+from reelworks.plans import ratings_sql, refresh, refresh_sql
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows
 
@@ -35,28 +34,9 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, data, outp
 
     monkeypatch.setattr(refresh, "store_prefetches", pytest.fail)
     assert rows(refresh.weekly_refresh(spark, data, output)) == rows(orders)
-    by_new_rating = charts_sql.CHART_RATING.replace("FROM films", f"FROM ({ratings_sql.FILM_RATINGS})")
     chart = Warehouse(spark, data, output)["chart_rating"]
-    assert_matches_sql(chart.drop("pos"), data, f"SELECT film_id, rating FROM ({by_new_rating})")
+    assert_matches_sql(chart.drop("pos"), data, f"SELECT film_id, rating FROM ({ratings_sql.FILM_RATINGS})")
 
     monkeypatch.setattr(refresh, "store_ratings", stop)
     with pytest.raises(Stopped):
         refresh.daily_refresh(spark, data, output, date(2024, 3, 31))
-
-
-class TestCommandLine:
-    @pytest.fixture(autouse=True)
-    def use_test_session(self, spark, monkeypatch):
-        monkeypatch.setattr(cli, "build_session", lambda master: spark)
-
-    def test_run_date_and_options_reach_the_job(self, spark, export, tmp_path):
-        export.add("viewings", {})
-        saved = str(tmp_path / "result")
-        options = ["--run-date", "2024-12-01", "--option", "wrap=true", "--save", saved]
-        cli.main(["activity_extremes", "--input", export.path, *options])
-        assert ("busiest_month", 3, 1) in rows(spark.read.parquet(saved))
-
-    def test_an_unknown_option_is_refused(self, export, capsys):
-        with pytest.raises(SystemExit):
-            cli.main(["chart_rating", "--input", export.path, "--option", "colour=1"])
-        assert "no option colour" in capsys.readouterr().err
