@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -112,3 +113,11 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
         assert all(folder.exists() for folder in inside)
     assert outside.exists() and not any(folder.exists() for folder in inside)
     assert outside.parent == Path(urlparse(checkpoint_root(spark)).path)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert checkpoint_root(configured) == "hdfs:///scratch"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=cluster, conf={}))
