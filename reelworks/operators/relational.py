@@ -11,18 +11,26 @@ from reelworks.sources.scratch import materialize
 # Up to this limit, Spark cuts every group of a ranking window to its first rows before the shuffle.
 MAX_EARLY_CUT = 1000
 
+# A salted key is dealt out over this many tasks: one for each bit of a long.
+SALTS = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of a step that costs far more than their size suggests.
 
     Spark merges shuffle partitions by size unless their number is stated, and would leave most cores idle.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_partitions(rows))
 
 
 def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,6 +49,26 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return lookup(rows, other.select(*key).distinct(), key, "left_semi")
 
 
+def with_group_totals(
+    rows: DataFrame, key: Sequence[str], scatter_by: Column | str, how: str = "left", **totals: Column
+) -> DataFrame:
+    """Add ``group_size`` and other aggregates to the rows that share their key with another row.
+
+    Rows that are alone get nulls, or are left out if ``how`` is ``inner``. A window would put each group into one
+    task. Here rows are salted by ``scatter_by``, and a group's totals are copied once for each salt that it has; Spark
+    can split what is still too large. The key must not be null. The rows are read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(scatter_by), F.lit(SALTS)).cast("int"))
+    totals = {"group_size": F.count("*"), **totals, "_salts": F.expr("bit_or(shiftleft(1L, _salt))")}
+    groups = salted.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
+    per_salt = (
+        materialize(groups.where("group_size > 1"))
+        .withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+        .where("bit_get(_salts, _salt) = 1")
+    )
+    return salted.join(per_salt.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``pos``."""
     if k <= MAX_EARLY_CUT:

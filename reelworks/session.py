@@ -1,7 +1,13 @@
 """A Spark session set up for these jobs. They give the same results in any other session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Without this, shuffle files stay on the executors' disks until the garbage collector happens to run.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,3 +33,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("reelworks").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    former = {name: held for name, value in settings.items() if (held := spark.conf.get(name)) != value}
+    for name in former:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, held in former.items():
+            spark.conf.set(name, held)

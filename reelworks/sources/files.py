@@ -16,6 +16,15 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for clients other than Hadoop's."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._fs.mkdirs(self._hadoop_path(self.path))
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match, in ascending order."""
         depth = pattern.count("/") + 1

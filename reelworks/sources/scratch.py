@@ -10,6 +10,7 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelworks.session import FREE_SHUFFLE_FILES, overridden
 from reelworks.sources.files import Folder
 
 CONCURRENT_JOBS = 8
@@ -22,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelworks-"))
     return context.getCheckpointDir()
@@ -33,19 +34,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make an empty shared folder, which is removed when the enclosing ``scratch_scope`` or the application ends."""
+    folder = Folder(spark, new_folder(spark, label))
+    folder.make()
+    _remove_later(folder)
+    return folder.path
+
+
+def _remove_later(folder: Folder) -> None:
+    if (scope := _SCOPE.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now, once, and cut their lineage. ``spark`` reads them back in another session.
 
     They are written as Parquet, which unlike a checkpoint lets later steps read single columns and tells Spark their
-    true size. The folder is removed when the enclosing ``scratch_scope`` or else the application ends.
+    true size. The shuffle files that led to them are freed at once. The folder is removed when the enclosing
+    ``scratch_scope`` or else the application ends.
     """
     spark = spark or rows.sparkSession
     folder = Folder(spark, new_folder(spark, "scratch"))
-    rows.write.parquet(folder.path)
-    if (scope := _SCOPE.get()) is None:
-        folder.remove_at_exit()
-    else:
-        scope.callback(folder.remove)
+    with overridden(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder.path)
+    _remove_later(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
