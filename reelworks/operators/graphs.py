@@ -1,13 +1,13 @@
-"""Networks of films and of accounts."""
+"""Networks of films and of accounts. Views are given once each."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import day_of
-from reelworks.operators.history import distinct_views, in_catalogue, of_subscribers
+from reelworks.operators.history import in_catalogue, of_subscribers
 from reelworks.operators.relational import lookup, running, union_all
-from reelworks.sources.schemas import CONNECTION_KEY
-from reelworks.sources.scratch import materialize, materialize_with
+from reelworks.sources.schemas import CONNECTION_KEY, VIEW_KEY
+from reelworks.sources.scratch import materialize, materialize_with, release
 
 DAMPING = 0.85
 INFLUENCE_STEPS = 15
@@ -16,7 +16,7 @@ INFLUENCE_STEPS = 15
 def film_links(viewings: DataFrame, files: DataFrame, films: DataFrame) -> DataFrame:
     """How often, as ``weight``, a view of ``film_id`` was followed by one of ``next_film`` on the same connection."""
     known_files = in_catalogue(files.select("file_id", "film_id"), films)
-    views = materialize(distinct_views(viewings.join(known_files, "file_id"), "film_id"))
+    views = materialize(viewings.join(known_files, "file_id").select(*VIEW_KEY, "film_id"))
     in_turn = running(
         views, CONNECTION_KEY, ["view_ts"], day_of("view_ts"), F.max, previous=F.struct("view_ts", "film_id")
     )
@@ -46,11 +46,13 @@ def film_influence(links: DataFrame, films: DataFrame, steps: int = INFLUENCE_ST
     )
 
     received, base = films.limit(0).withColumn("received", F.lit(0.0)), 1 / n_films
-    for _ in range(steps):
+    for step in range(steps):
         # With the base outside the sums, every step runs the same generated code over the links.
         passed_on = (F.expr("sum(zeroifnull(received) * share)") + base * F.sum("share")).alias("received")
         flows = lookup(shares, received, ["film_id"]).groupBy(F.col("next_film").alias("film_id")).agg(passed_on)
-        received, seen = materialize_with(flows, travelled=F.sum("received"))
+        previous, (received, seen) = received, materialize_with(flows, travelled=F.sum("received"))
+        if step:
+            release(previous)
         base = (1 - (seen["travelled"] or 0)) / n_films
 
     inbound = links.groupBy(F.col("next_film").alias("film_id")).agg(F.sum("weight").alias("n_inbound"))
@@ -84,7 +86,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        previous, halfway = links, materialize(_large_star(links))
+        links = materialize(_small_star(halfway))
+        release(previous, halfway)
     return links
 
 

@@ -5,23 +5,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Without this, shuffle files stay on the executors' disks until the garbage collector happens to run.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# What applies in any session while rows are being stored.
+WRITE_SETTINGS = {
+    # A hot key of a join is split even if that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, shuffle files stay on the executors' disks until the garbage collector happens to run.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# Streams remember every key they have seen, so in any session their state is kept off the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No join carries a broadcast hint: Spark broadcasts a side when its size allows, and splits hot keys otherwise.
+    # Spark broadcasts a side of a join when its size allows, and splits hot keys otherwise.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet is far smaller on disk than in memory, which the size check before a broadcast should allow for.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # Streams remember every key they have seen, so their state is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One job can generate more classes than the default cache of 100 holds, and a stream needs them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes large plans slow to build.

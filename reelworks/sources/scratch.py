@@ -6,16 +6,18 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from reelworks.session import FREE_SHUFFLE_FILES, overridden
+from reelworks.session import WRITE_SETTINGS, overridden
 from reelworks.sources.files import Folder
 
 CONCURRENT_JOBS = 8
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,10 +60,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = Folder(spark, new_folder(spark, "scratch"))
-    with overridden(rows.sparkSession, FREE_SHUFFLE_FILES):
+    with overridden(rows.sparkSession, WRITE_SETTINGS):
         rows.write.parquet(folder.path)
     _remove_later(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again."""
+    for rows in stored:
+        _FOLDERS.pop(rows).remove()
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
@@ -81,7 +91,7 @@ def scratch_scope() -> Iterator[None]:
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply a Spark action to independent items side by side, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with overridden(spark, WRITE_SETTINGS), ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 

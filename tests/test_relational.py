@@ -1,28 +1,24 @@
 import random
-from contextlib import contextmanager
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelworks.operators.changes import absent_rows, keyed_update, replace_by_key, screen_inserts
-from reelworks.operators.relational import MAX_EARLY_CUT, lookup, running, top_per_group, total_before
+from reelworks.operators.relational import (
+    MAX_EARLY_CUT,
+    lookup,
+    running,
+    top_per_group,
+    total_before,
+    with_group_totals,
+)
+from reelworks.session import overridden
 from tests.compare import rows
 from tests.samples import frame
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def series(spark):
     dice = random.Random(1)
@@ -39,7 +35,7 @@ def test_running_equals_a_plain_window(series, aggregate):
 
 def test_total_before_carries_across_range_partitions(spark, series):
     earlier = Window.partitionBy("g").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = total_before(series, ["g"], [F.desc("t")], so_far=F.col("v"))
     assert rows(totals, "g", "t", "so_far") == rows(series.select("g", "t", F.zeroifnull(F.sum("v").over(earlier))))
 
@@ -67,7 +63,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark, capsys):
         result.explain()
         return "skew=true" in capsys.readouterr().out
 
-    with settings(spark, small_cluster):
+    with overridden(spark, small_cluster):
         assert is_split(lookup(facts, summary, ["k"]))
         assert not is_split(facts.join(summary, "k", "left"))
 
@@ -97,3 +93,13 @@ class TestChanges:
         keys = frame("k string", ("a",), ("b",))
         replaced = replace_by_key(stored, frame("k string, v int", ("b", 5), ("b", 6)), keys)
         assert rows(replaced) == [("b", 5), ("b", 6)]
+
+
+def test_group_totals_reach_every_row_of_a_hot_group_in_many_tasks(spark):
+    given = spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("group"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings):
+        found = with_group_totals(given, ["group"], "id", last=F.max("id")).withColumn("task", F.spark_partition_id())
+        found = found.collect()
+    assert Counter((row.group_size, row.last) for row in found) == {(4000, 5999): 4000, (None, None): 2000}
+    assert max(Counter(row.task for row in found).values()) < 1500
