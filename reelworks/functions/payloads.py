@@ -20,14 +20,17 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def json_object(payload: Column, fields: Iterable[str]) -> Column:
     """The fields of a JSON object as a struct of untyped values; null unless the text is one complete object.
 
-    Spark's parser stops after the first value, so the text is put in an envelope whose end it has to reach.
+    Spark's parser stops after the first value, so the text is put in an envelope whose end it has to reach. A text
+    could close that envelope by itself, but not also a second one that has the other kind of bracket.
     """
     envelope = F.concat(F.lit('{"values":['), payload, F.lit('],"closed":true}'))
+    second = F.concat(F.lit('{"value":'), payload, F.lit(',"closed":true}'))
+    fits_second = F.from_json(second, "closed boolean, error string", STRICT_JSON) == F.expr("(true, string(NULL))")
     schema = f"values array<struct<{', '.join(f'{name} variant' for name in fields)}>>, closed boolean, error string"
 
     def only_value(parsed: Column) -> Column:
         is_whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole, parsed["values"][0])
+        return F.when(is_whole & fits_second, parsed["values"][0])
 
     # Passing the result through ``transform`` lets it be used several times while it is parsed once.
     return F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), only_value)[0]
@@ -46,6 +49,8 @@ def coerce(value: str, shape: Shape) -> str:
     text = f"try_cast({value} AS string)"
     digits = f"regexp_substr({text}, r'{DECIMAL_NUMBER}')"
     number = f"try_cast({digits} AS double)"
+    # Rounding a decimal such as 1e-999999999 exactly would take minutes.
+    exact = f"if(abs({number}) < 1e-9, '0', {digits})"
     match shape:
         case "string":
             return f"CASE WHEN NOT contains(schema_of_variant({value}), '<') THEN {text} END"
@@ -54,11 +59,11 @@ def coerce(value: str, shape: Shape) -> str:
         case "date":
             return f"try_cast(regexp_substr({text}, r'{CALENDAR_DAY}') AS date)"
         case "int":
-            return f"try_cast(round({number}) AS int)"
+            return f"try_cast(try_cast({exact} AS decimal(10,0)) AS int)"
         case "double":
             return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
         case _:
-            return f"try_cast({digits} AS {shape})"
+            return f"try_cast({exact} AS {shape})"
 
 
 def any_field(value: str, shape: Shape, test: Callable[[str, str, Shape], str | None], name: str = "") -> str:

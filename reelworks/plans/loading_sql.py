@@ -38,7 +38,7 @@ def _number(field: str, data_type: str, doc: str = "doc") -> str:
     text = _text(field, doc)
     digits = rf"CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN {text} END"
     if data_type == "INT":
-        return f"try_cast(round(try_cast({digits} AS DOUBLE)) AS INT)"
+        return f"try_cast(try_cast({digits} AS DECIMAL(38,0)) AS INT)"
     return f"(CASE WHEN isfinite(try_cast({digits} AS DOUBLE)) THEN try_cast({digits} AS {data_type}) END)"
 
 

@@ -1,6 +1,7 @@
 """The payloads here, broken ones included, are made up for the tests."""
 
 import json
+import random
 from datetime import date
 
 from reelworks.operators.inbox import readable_records, screen_messages
@@ -41,6 +42,8 @@ CASES = [
     ("trailer", None, "unknown_kind"),
     *(("review", text, "malformed") for text in [None, "", "null", "7", "[]", "{'score': 1}", '{"score": NaN}']),
     *(("review", json.dumps(REVIEW)[:-1] + tail, "malformed") for tail in ["", ",}", "} x", "},{}", "}]"]),
+    *(("review", json.dumps(REVIEW) + tail, "malformed") for tail in ['],"x":[1', '],"closed":true} junk']),
+    *(("review", json.dumps(REVIEW) + tail, "malformed") for tail in [',"x":1', ',"closed":true} junk']),
     ("review", {}, "bad_field"),
     *(("review", REVIEW | {"score": value}, "bad_field") for value in ["", "7,5", "NaN", "1e999", "7d"]),
     *(("review", REVIEW | {"score": value}, "bad_field") for value in [None, True, [7]]),
@@ -81,6 +84,27 @@ def test_each_message_gets_the_first_status_that_applies(spark):
     assert [(*CASES[number][:2], status) for number, status in rows(screened, "msg_id", "status")] == CASES
 
 
+def test_a_payload_is_readable_exactly_if_python_can_parse_it(spark):
+    def parses(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    dice = random.Random(0)
+    parts = [*']]}}[{,,: "1', ',"closed":true', ',"values":[', ',"value":', ',"x":', "{}"]
+    heads = ['{"score":1}', '{"score":1', '{"score":[1']
+    payloads = [dice.choice(heads) + "".join(dice.choices(parts, k=dice.randrange(6))) for _ in range(20_000)]
+    readable = readable_records(table("inbox", *messages(*(("review", text) for text in payloads))), "review")
+    assert rows(readable, "msg_id") == [(number,) for number, text in enumerate(payloads) if parses(text)]
+
+
+def test_whole_numbers_are_rounded_from_their_exact_digits(spark):
+    given = {"2.49999999999999999": 2, "2.5": 3, "-.5": -1, "25e-1": 3, "1e-999999999": 0, "1e999999999": None}
+    inbox = table("inbox", *messages(*(("review", {"upvotes": text}) for text in given)))
+    assert rows(readable_records(inbox, "review"), "msg_id", "upvotes") == list(enumerate(given.values()))
+
+
 def test_an_unreadable_field_leaves_the_others_intact(spark):
     inbox = messages(
         ("review", {"downvotes": "-2.5", "upvotes": 2.5, "score": "n/a", "description": ' é"\n'}),
