@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import in_week, week_of
@@ -11,10 +11,26 @@ from reelworks.operators import history
 from reelworks.operators.changes import without_stored_keys
 from reelworks.operators.relational import with_keys_of
 from reelworks.operators.routing import Network
-from reelworks.sources.schemas import CONNECTION_KEY
+from reelworks.sources.schemas import CONNECTION_KEY, PRIMARY_KEYS
 from reelworks.sources.warehouse import Warehouse
 
 
+def table_names(spark: SparkSession) -> DataFrame:
+    """The ``table_name`` of each of the twenty tables, so that a report also lists the empty ones."""
+    return spark.range(1).select(F.explode(F.lit(list(PRIMARY_KEYS))).alias("table_name"))
+
+
+def once(tables: Warehouse, name: str, rows: DataFrame, *columns: str) -> DataFrame:
+    """Some rows of a table, each once, with the key and the given columns. A loaded table needs no shuffle for it."""
+    rows = rows.select(*PRIMARY_KEYS[name], *columns)
+    return rows.distinct() if tables.rests_on_export(name) else rows
+
+
+def views(tables: Warehouse, *columns: str) -> DataFrame:
+    """Every view once, with its key and the given columns."""
+    return once(tables, "viewings", tables["viewings"], *columns)
+
+
 def facts(tables: Warehouse, *columns: str, keep_repeats: bool = False) -> DataFrame:
     """The given columns of the whole viewing history. A caller that does not count views can ``keep_repeats``."""
     return _facts(tables, tables["viewings"], tables["connections"], columns, keep_repeats)

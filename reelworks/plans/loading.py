@@ -12,10 +12,11 @@ from reelworks.operators.relational import union_all
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
 from reelworks.sources.export import FOLDED, Export, without_repeats
-from reelworks.sources.schemas import EXPORTED_TABLES, PRIMARY_KEYS
+from reelworks.sources.schemas import EXPORTED_TABLES, LOADED_KEYS, PRIMARY_KEYS
 from reelworks.sources.scratch import concurrently, materialize
 from reelworks.sources.warehouse import Commit, Warehouse
 
+LOAD_REPORT = "load_report"
 QUARANTINE = "inbox_quarantine"
 RECORD_TABLES = {kind: f"inbox_{kind}s" for kind in inbox.RECORDS}
 
@@ -23,16 +24,23 @@ RECORD_TABLES = {kind: f"inbox_{kind}s" for kind in inbox.RECORDS}
 def load_warehouse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the twenty entity, bridge and fact tables with those of the export, one row per key.
 
-    Fails before writing anything if an exported table does not have its declared schema. Returns each table's
-    ``rows_in``, repeats included, and ``rows_written``.
+    Whatever jobs had logged, derived or noted about the former tables goes with them, and streams begin anew. Fails
+    before writing anything if an exported table does not have its declared schema. Returns each table's ``rows_in``,
+    repeats included, and ``rows_written``.
     """
     tables = Warehouse(spark, input_dir, output_dir)
     concurrently(spark, tables.export.verify, EXPORTED_TABLES)
     with tables.commit() as commit:
-        for name in PRIMARY_KEYS:
+        commit.start_afresh()
+        for name in LOADED_KEYS:
             commit.replace(name, without_repeats(name, tables.export.table(name)))
+    with tables.commit() as commit:
+        commit.replace(LOAD_REPORT, _load_report(tables))
+    return tables[LOAD_REPORT]
+
 
-    counts = [spark.range(1).select(F.explode(F.lit(list(PRIMARY_KEYS))).alias("table_name"))]
+def _load_report(tables: Warehouse) -> DataFrame:
+    counts = [inputs.table_names(tables.spark)]
     for name in PRIMARY_KEYS:
         source, rows_in = _source_of(tables.export, name)
         counts.append(source.selectExpr(f"'{name}' AS table_name", f"{rows_in} AS rows_in"))

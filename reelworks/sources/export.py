@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.relational import first_per_group
-from reelworks.sources.schemas import COLUMNS, FACT_TABLES, PRIMARY_KEYS, ddl
+from reelworks.sources.schemas import COLUMNS, FACT_TABLES, LOADED_KEYS, ddl
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ BRIDGES = {
     "file_subtitles": Folded("film_files", "subtitle_languages"),
     "server_cache": Folded("film_files", "cached_on"),
     "blocked_containers": Folded("countries", "blocked_containers"),
+    "card_holders": Folded("subscribers", "cards.card_id"),
 }
 # Records that exactly one row lists.
 CHILDREN = {"servers": Folded("countries", "servers"), "award_wins": Folded("films", "wins")}
@@ -86,9 +87,18 @@ class Export:
         """A warehouse table or feed. Fact tables and feeds keep their repeated rows; the others have unique keys."""
         if name in FOLDED:
             return unfold(name, self.read(FOLDED[name].owner))
+        return self.listings(name).where("due_on IS NOT NULL" if name == "payments_due" else "true")
+
+    def listings(self, name: str) -> DataFrame:
+        """A table before anything is sorted out: every listing of a register's entries with its owner, and all dues."""
+        if name in REGISTERS:
+            owner = REGISTERS[name].owner
+            return self.read(owner).select(F.inline(REGISTERS[name].entries), *LOADED_KEYS[owner])
+        if name in FOLDED:
+            return self.table(name)
         if name == "payments_due":
-            due = self.read("subscribers").where(F.col("due_on").isNotNull())
-            return due.selectExpr("user_id", "due_on", "due_amount AS amount", "due_plan AS plan_name")
+            subscribers = self.read("subscribers")
+            return subscribers.selectExpr("user_id", "due_on", "due_amount AS amount", "due_plan AS plan_name")
         return self.read(name).drop(*MOVED_COLUMNS.get(name, []))
 
     def _path(self, table: str) -> str:
@@ -102,7 +112,7 @@ def without_repeats(name: str, rows: DataFrame) -> DataFrame:
 
 def unfold(name: str, owners: DataFrame) -> DataFrame:
     """The rows of a folded table that ``owners`` list, one per key."""
-    entries, key = FOLDED[name].entries, PRIMARY_KEYS[name]
+    entries, key = FOLDED[name].entries, LOADED_KEYS[name]
     if name in BRIDGES:
         return owners.select(key[0], F.explode(F.array_distinct(entries)).alias(key[1]))
     if name in CHILDREN:

@@ -1,4 +1,4 @@
-"""How the large tables and the dated reports are divided into folders by period."""
+"""How the large tables and the dated reports are divided into folders, so that a change rewrites only its own."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,29 +6,52 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelworks.functions.calendar import day_of, week_of, week_start
+
 MONTH, DAY = len("2024-03"), len("2024-03-30")
 
 
+def period_of(folder: str) -> str:
+    """The period or bucket that a folder holds."""
+    return folder.rpartition("=")[2]
+
+
 @dataclass(frozen=True)
 class Periods:
-    """A table has one folder for each combination of these date or time columns, cut to ``length`` characters."""
+    """A table has one folder for each combination of these date or time columns, cut to ``length`` characters.
+
+    If it is ``weekly``, each day counts as the Sunday of its week.
+    """
 
     columns: tuple[str, ...]
     length: int
+    weekly: bool = False
 
     def of_row(self) -> Column:
         """The period that a row belongs to."""
-        days = (F.col(column).cast("date").cast("string") for column in self.columns)
-        return F.concat_ws("_", *(F.substring(day, 1, self.length) for day in days))
+        days = map(week_start if self.weekly else day_of, self.columns)
+        return F.concat_ws("_", *(F.substring(day.cast("string"), 1, self.length) for day in days))
 
-    def of_folder(self, folder: str) -> str:
-        """The period that a folder holds."""
-        return folder.rpartition("=")[2]
+    def value_of(self, folder: str, column: str) -> str:
+        """The part of a folder's period that comes from one column."""
+        return period_of(folder).split("_")[self.columns.index(column)]
 
     def may_hold(self, folder: str, column: str, first_day: date, last_day: date) -> bool:
         """Whether a folder can have rows whose column falls on those days."""
-        value = self.of_folder(folder).split("_")[self.columns.index(column)]
-        return first_day.isoformat()[: self.length] <= value <= last_day.isoformat()[: self.length]
+        first_day = week_of(first_day)[0] if self.weekly else first_day
+        return str(first_day)[: self.length] <= self.value_of(folder, column) <= str(last_day)[: self.length]
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A table without a time has ``count`` folders, by a hash of these columns."""
+
+    columns: tuple[str, ...]
+    count: int
+
+    def of_row(self) -> Column:
+        """The bucket that a row belongs to."""
+        return F.pmod(F.xxhash64(*self.columns), F.lit(self.count)).cast("string")
 
 
 PERIODS = {
@@ -36,15 +59,20 @@ PERIODS = {
     "connections": Periods(("conn_ts",), MONTH),
     # Load goes by the time of the view and charts by that of the connection. The two months seldom differ.
     "viewings": Periods(("view_ts", "conn_ts"), MONTH),
-    "assembled_views": Periods(("view_ts",), MONTH),
-    "sittings": Periods(("ended_at",), MONTH),
-    "weekly_view_counts": Periods(("week_start",), MONTH),
-    "weekly_charts": Periods(("week_start",), MONTH),
+    "assembled_views": Periods(("view_ts",), DAY, weekly=True),
+    "sittings": Periods(("ended_at",), DAY, weekly=True),
+    "weekly_view_counts": Periods(("week_start",), DAY),
+    "weekly_charts": Periods(("week_start",), DAY),
     "start_counts": Periods(("period_start",), DAY),
     "trending_films": Periods(("period_start",), DAY),
+    "live_ratings": Buckets(("film_id",), 32),
     "chart_history": Periods(("week_start",), DAY),
     "rebalance_plans": Periods(("week_start",), DAY),
     "prefetch_orders": Periods(("run_date",), DAY),
     "audience_reports": Periods(("run_date",), DAY),
     "audit_summaries": Periods(("run_date",), DAY),
+    "warehouse_violations": Periods(("run_date",), DAY),
 }
+
+# Late ends are few but touch nearly every month of the views, so they wait in a table of their own until compaction.
+AMENDMENTS = {"viewings": "view_ends"}

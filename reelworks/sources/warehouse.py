@@ -7,7 +7,7 @@ follow the newest manifest, so a run that fails leaves the earlier tables as the
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from reelworks.operators.changes import replace_by_key
 from reelworks.sources.export import Export, without_repeats
 from reelworks.sources.files import Folder
-from reelworks.sources.layout import PERIODS
-from reelworks.sources.schemas import PRIMARY_KEYS
+from reelworks.sources.layout import AMENDMENTS, PERIODS, period_of
+from reelworks.sources.schemas import LOADED_KEYS
 from reelworks.sources.scratch import concurrently, new_folder
 
 # Too large to copy for the sake of an append. Until one is loaded, it consists of the exported and the appended rows.
 HISTORY_TABLES = ("connections", "viewings", "reviews")
 
+EMPTY_MANIFEST = {"version": 0, "tables": {}, "progress": {}}
+
 # Streams that run in one process take turns to add their manifests.
 _PUBLISHING = threading.Lock()
 
@@ -51,11 +53,26 @@ class Warehouse:
         """Whether a job has stored the table."""
         return name in self._manifest["tables"]
 
+    @property
+    def generation(self) -> int:
+        """How often the warehouse has been started afresh."""
+        return self._manifest.get("generation", 0)
+
+    def unique(self, name: str) -> DataFrame:
+        """The table with one row per key. That costs a shuffle only while it rests on the export."""
+        return without_repeats(name, self[name]) if self.rests_on_export(name) else self[name]
+
     def between(self, name: str, column: str, first_day: date, last_day: date) -> DataFrame:
         """The rows whose period column falls on those days. Other periods are not opened."""
         folders = [path for path in self.folders(name) if PERIODS[name].may_hold(path, column, first_day, last_day)]
         return self._read(name, folders).where(F.col(column).cast("date").between(first_day, last_day))
 
+    def in_months(self, name: str, column: str, months: Collection[int]) -> DataFrame:
+        """The rows whose period column falls in those months of any year. Other periods are not opened."""
+        periods = PERIODS[name]
+        folders = [path for path in self.folders(name) if int(periods.value_of(path, column).split("-")[1]) in months]
+        return self._read(name, folders).where(F.month(column).isin(*months))
+
     def on_day(self, name: str, day: date) -> DataFrame:
         """The report that is stored under a day."""
         (column,) = PERIODS[name].columns
@@ -71,7 +88,7 @@ class Warehouse:
 
     def rests_on_export(self, name: str) -> bool:
         """Whether a table's rows come, wholly or partly, straight from the export, and so may be repeated."""
-        return self._manifest["tables"][name]["with_export"] if name in self else name in PRIMARY_KEYS
+        return self._manifest["tables"][name]["with_export"] if name in self else name in LOADED_KEYS
 
     def progress(self, job: str) -> int | str | None:
         """What the job noted with its latest commit."""
@@ -80,42 +97,56 @@ class Warehouse:
     @contextmanager
     def commit(self, progress: dict[str, int | str] | None = None) -> Iterator["Commit"]:
         """Collect changes, and store them all, with a note of ``progress``, when the block ends without error."""
-        commit = Commit(self)
+        commit = Commit(self, progress or {})
         yield commit
         entries = concurrently(self.spark, lambda write: write(), commit.writes.values())
         with _PUBLISHING:
-            self._publish(dict(zip(commit.writes, entries)), progress or {})
+            self._publish(dict(zip(commit.writes, entries)), commit)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have spread over many small folders."""
+        """Rewrite a table that many appends have spread over many small folders, and fold its amendments in."""
         with self.commit() as commit:
-            commit.replace(name, without_repeats(name, self[name]))
+            commit.replace(name, self.unique(name))
 
-    def _publish(self, written: dict, progress: dict) -> None:
+    def _publish(self, written: dict, commit: "Commit") -> None:
         newest = self._newest_manifest()
-        overtaken = [name for name in written if newest["tables"].get(name) != self._manifest["tables"].get(name)]
-        if overtaken:
-            raise ConcurrentChange(f"{', '.join(overtaken)} changed in {self.folder.path}; run the job again")
+        changed = sorted(written.keys() | commit.dropped)
+        overtaken = [name for name in changed if newest["tables"].get(name) != self._manifest["tables"].get(name)]
+        if overtaken or newest.get("generation", 0) != self.generation:
+            names = ", ".join(overtaken) or "all tables"
+            raise ConcurrentChange(f"{names} changed in {self.folder.path}; run the job again")
+        kept = EMPTY_MANIFEST if commit.afresh else newest
         manifest = {
             "version": newest["version"] + 1,
-            "tables": newest["tables"] | written,
-            "progress": newest["progress"] | progress,
+            "generation": self.generation + commit.afresh,
+            "tables": {name: entry for name, entry in kept["tables"].items() if name not in commit.dropped} | written,
+            "progress": kept["progress"] | commit.progress,
         }
         self.folder.create(f"_manifests/{manifest['version']:012d}.json", json.dumps(manifest, indent=1))
         self._manifest = manifest
 
     def _newest_manifest(self) -> dict:
         text = self.folder.read_last("_manifests/*.json")
-        return json.loads(text) if text else {"version": 0, "tables": {}, "progress": {}}
+        return json.loads(text) if text else EMPTY_MANIFEST
 
     def _folders_around(self, name: str, batch: DataFrame) -> list[str]:
         folders, periods = self.folders(name), PERIODS.get(name)
         if not (folders and periods and set(periods.columns) <= set(batch.columns)):
             return folders
         touched = {period for (period,) in batch.select(periods.of_row()).distinct().collect()}
-        return [folder for folder in folders if periods.of_folder(folder) in touched]
+        return [folder for folder in folders if period_of(folder) in touched]
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
+        rows = self._read_folders(name, folders)
+        if AMENDMENTS.get(name) not in self:
+            return rows
+        amendments, key = self[AMENDMENTS[name]], LOADED_KEYS[name]
+        amended = amendments.drop(*key, "revision").columns
+        latest = amendments.groupBy(key).agg(*(F.max_by(column, "revision").alias(f"_{column}") for column in amended))
+        current = {column: F.coalesce(f"_{column}", column) for column in amended}
+        return rows.join(latest, key, "left").withColumns(current).select(rows.columns)
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self:
             return self.export.table(name)
         reader = self.spark.read.schema(self._manifest["tables"][name]["schema"])
@@ -137,22 +168,39 @@ class Warehouse:
 
 
 class Commit:
-    """Changes that will be stored together, at most one for each table."""
+    """Changes that will be stored together, at most one for each table, and notes of ``progress``."""
 
-    def __init__(self, tables: Warehouse):
+    def __init__(self, tables: Warehouse, progress: dict[str, int | str]):
         self._tables = tables
         self.writes: dict[str, Callable[[], dict]] = {}
+        self.progress = dict(progress)
+        self.dropped: set[str] = set()
+        self.afresh = False
+
+    def start_afresh(self) -> None:
+        """Keep no table and no note but those of this commit."""
+        self.afresh = True
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._add(name, rows, kept=[])
+        if name in AMENDMENTS:
+            self.drop(AMENDMENTS[name])
+
+    def drop(self, name: str) -> None:
+        """Stop listing a table. Its files stay."""
+        self.dropped.add(name)
+
+    def amend(self, name: str, values: DataFrame) -> None:
+        """Give the rows with these keys new values, which must not be null, without rewriting any stored row."""
+        self.append(AMENDMENTS[name], values.withColumn("revision", F.lit(self._tables._manifest["version"])))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
         tables = self._tables
         on_export = tables.rests_on_export(name)
         if on_export and name not in HISTORY_TABLES:
-            self.replace(name, without_repeats(name, tables[name]).unionByName(rows))
+            self.replace(name, tables.unique(name).unionByName(rows))
         else:
             columns = tables[name].columns if on_export or name in tables else rows.columns
             self._add(name, rows.select(columns), tables.folders(name), on_export)
@@ -160,8 +208,8 @@ class Commit:
     def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the rows that match ``keys`` and add ``rows``. Periods that the keys rule out are not rewritten."""
         tables = self._tables
-        if tables.rests_on_export(name):
-            self.replace(name, replace_by_key(without_repeats(name, tables[name]), rows, keys))
+        if tables.rests_on_export(name) or AMENDMENTS.get(name) in tables:
+            self.replace(name, replace_by_key(tables.unique(name), rows, keys))
         elif name in tables:
             touched = tables._folders_around(name, keys)
             kept = sorted(set(tables.folders(name)) - set(touched))
@@ -176,7 +224,7 @@ class Commit:
     def replace_day(self, name: str, rows: DataFrame, day: date) -> None:
         """Store a report under a day, in place of an earlier one for that day."""
         periods = PERIODS[name]
-        kept = [folder for folder in self._tables.folders(name) if periods.of_folder(folder) != day.isoformat()]
+        kept = [folder for folder in self._tables.folders(name) if period_of(folder) != day.isoformat()]
         self._add(name, rows.select(F.lit(day).alias(*periods.columns), "*"), kept)
 
     def _add(self, name: str, rows: DataFrame, kept: list[str], with_export: bool = False) -> None:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from reelworks.sources.schemas import COLUMNS
 
+# Spark's names for the DuckDB types that it calls otherwise.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of an export that has files."""
@@ -52,13 +55,20 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
 
 
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """The frame has the columns and rows of a DuckDB query over an export."""
+    """The frame has the columns, types and rows of a DuckDB query over an export."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
-        assert frame.columns == expected.columns
+        types = [SPARK_TYPES.get(name, name) for name in (str(data_type).lower() for data_type in expected.types)]
+        assert frame.dtypes == list(zip(expected.columns, types)), f"got {frame.dtypes}, expected {types}"
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def assert_result(frame: DataFrame, schema: str, *expected: tuple) -> None:
+    """The frame has these columns, types and rows."""
+    assert ", ".join(map(" ".join, frame.dtypes)) == schema, f"got {frame.dtypes}"
+    assert_same_rows(frame.collect(), expected)
+
+
 def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-15)

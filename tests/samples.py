@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelworks.sources.schemas import COLUMNS, ddl
+from reelworks.sources.schemas import COLUMNS, EXPORTED_TABLES, ddl
 
 NOON = datetime(2024, 3, 30, 12)
 
@@ -112,6 +112,11 @@ class SampleExport:
         """Deliver a file with the given rows."""
         self.add_arrow(name, _arrow_table(name, given))
 
+    def complete(self) -> None:
+        """Deliver an empty file for every table, since a load wants to see the schema of each."""
+        for name in EXPORTED_TABLES:
+            self.add(name)
+
     def add_arrow(self, name: str, content: pa.Table) -> None:
         """Deliver a file. A stream takes files in order of their time, so each is a second younger than the last."""
         self._n_files += 1
