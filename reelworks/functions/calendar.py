@@ -52,10 +52,15 @@ def in_week(time: str, week: date | int) -> Column:
     return (F.col(time) >= midnight(sunday)) & (F.col(time) < midnight(sunday + timedelta(days=7)))
 
 
+def season_of(day: date, wrap: bool = False) -> list[int]:
+    """The month numbers near the day's. With ``wrap``, December is next to January."""
+    distances = {month: abs(month - day.month) for month in range(1, 13)}
+    return [month for month, apart in distances.items() if (min(apart, 12 - apart) if wrap else apart) <= SEASON_MONTHS]
+
+
 def in_season(time: str, day: date, wrap: bool = False) -> Column:
-    """Whether a time's month number is near the day's, in any year. With ``wrap``, December is next to January."""
-    distance = F.abs(F.month(time) - day.month)
-    return (F.least(distance, 12 - distance) if wrap else distance) <= SEASON_MONTHS
+    """Whether a time falls in the day's season, in any year."""
+    return F.month(time).isin(season_of(day, wrap))
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -1,4 +1,4 @@
-"""When people watch, how many they are, and how far into a film they get."""
+"""When people watch, how many they are, and how far into a film they get. Views are given once each."""
 
 from datetime import date
 from itertools import combinations
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import in_season, minutes_watched, week_start
-from reelworks.operators.history import distinct_views
 from reelworks.operators.relational import top_per_group, union_all
 from reelworks.policy import FULL_RETENTION, RETENTION_LIST_LENGTH
 from reelworks.sources.scratch import materialize
@@ -23,7 +22,7 @@ def activity_extremes(viewings: DataFrame, run_date: date, wrap: bool = False) -
 
     Sunday is weekday 1. A bucket without views is never the quietest, and ties go to the lower number.
     """
-    starts = distinct_views(viewings.where(in_season("view_ts", run_date, wrap)))
+    starts = viewings.where(in_season("view_ts", run_date, wrap))
     cells = starts.groupBy(
         F.hour("view_ts").alias("hour"), F.dayofweek("view_ts").alias("weekday"), F.month("view_ts").alias("month")
     ).count()
@@ -142,4 +141,4 @@ def weekly_reach(facts: DataFrame) -> DataFrame:
 
 
 def _minutes_by_view(viewings: DataFrame) -> DataFrame:
-    return distinct_views(viewings, "file_id", "view_end").select("file_id", minutes_watched().alias("minutes"))
+    return viewings.select("file_id", minutes_watched().alias("minutes"))

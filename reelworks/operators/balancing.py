@@ -1,4 +1,7 @@
-"""How loaded the servers are, and which files should move away from the most loaded ones."""
+"""How loaded the servers are, and which files should move away from the most loaded ones.
+
+Views are given once each.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from reelworks.functions.calendar import day_of
 from reelworks.functions.values import bitrate
 from reelworks.operators.changes import matching_rows
-from reelworks.operators.history import distinct_views, locate, on_servers
+from reelworks.operators.history import locate, on_servers
 from reelworks.operators.relational import first_per_group, lookup, running, top_per_group, union_all
 from reelworks.policy import HOT_FILES_PER_SERVER, SOURCE_SERVERS
 from reelworks.sources.schemas import CONNECTION_KEY
@@ -16,10 +19,9 @@ COPY = ["server_id", "file_id"]
 MOVE = ["source_id", "file_id", "destination_id"]
 
 
-def delivered_views(viewings: DataFrame, files: DataFrame, servers: DataFrame, *columns: str) -> DataFrame:
-    """Each view of a known file from a known server, once, with its ``bitrate`` and the given columns."""
-    views = distinct_views(on_servers(viewings, servers), *COPY, *columns)
-    return views.join(files.select("file_id", bitrate().alias("bitrate")), "file_id")
+def delivered_views(viewings: DataFrame, files: DataFrame, servers: DataFrame) -> DataFrame:
+    """The views of a known file from a known server, with their ``bitrate``."""
+    return on_servers(viewings, servers).join(files.select("file_id", bitrate().alias("bitrate")), "file_id")
 
 
 def hourly_load(viewings: DataFrame, files: DataFrame, servers: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def hot_files(viewings: DataFrame, roles: DataFrame, k: int = HOT_FILES_PER_SERV
 def heavy_files(viewings: DataFrame, servers: DataFrame, min_percent: int = 1) -> DataFrame:
     """The files with at least ``min_percent`` of a server's views, with ``n_views`` and ``server_views``.
 
-    The counts are exact. Next to removing repeated views, which any method needs, a sketch would save nothing.
+    The counts are exact: there is one for each file that a server has delivered, which is few next to the views.
     """
     counts = materialize(_views_per_copy(viewings, servers))
     totals = counts.groupBy("server_id").agg(F.sum("n_views").alias("server_views"))
@@ -71,7 +73,7 @@ def demand_moves(
     roles: DataFrame,
 ) -> DataFrame:
     """Move each hot file to the server nearest to most of its viewers, provided that server is a destination."""
-    views = materialize(distinct_views(viewings.join(hot, COPY, "left_semi"), *COPY))
+    views = materialize(viewings.join(hot, COPY, "left_semi").select(*CONNECTION_KEY, *COPY))
     points = matching_rows(connections.select(*CONNECTION_KEY, "lon", "lat"), views, CONNECTION_KEY)
     votes = (
         lookup(views, locate(points, countries), CONNECTION_KEY, "inner")
@@ -109,7 +111,7 @@ def combine_moves(by_demand: DataFrame, by_chart: DataFrame) -> DataFrame:
 
 def peak_bandwidth(viewings: DataFrame, files: DataFrame, servers: DataFrame) -> DataFrame:
     """Per server and day, the most bandwidth in use as a view started, when that was, and whether it was too much."""
-    views = delivered_views(viewings.where("view_end > view_ts"), files, servers, "view_end")
+    views = delivered_views(viewings.where("view_end > view_ts"), files, servers)
     steps = materialize(
         views.selectExpr("*", "stack(2, view_ts, bitrate, true, view_end, -bitrate, false) AS (at, step, start)")
         .groupBy("server_id", "at")
@@ -130,4 +132,4 @@ def _sources(roles: DataFrame) -> DataFrame:
 
 
 def _views_per_copy(viewings: DataFrame, servers: DataFrame) -> DataFrame:
-    return distinct_views(on_servers(viewings, servers), *COPY).groupBy(COPY).agg(F.count("*").alias("n_views"))
+    return on_servers(viewings, servers).groupBy(COPY).agg(F.count("*").alias("n_views"))

@@ -15,17 +15,21 @@ from reelworks.sources.schemas import CONNECTION_KEY
 
 
 def home_countries(
-    connections: DataFrame, countries: DataFrame, subscribers: DataFrame, month: int, least_used: bool = False
+    connections: DataFrame,
+    countries: DataFrame,
+    subscribers: DataFrame,
+    month: int,
+    least_used: bool = False,
+    dedupe: bool = True,
 ) -> DataFrame:
-    """The country from which each subscriber connects most, or least, in a calendar month of any year."""
-    counts = (
-        locate(connections.where(F.month("conn_ts") == month), countries)
-        .where(F.col("country").isNotNull())
-        .select(*CONNECTION_KEY, "user_id", "country")
-        .distinct()
-        .groupBy("user_id", "country")
-        .agg(F.count("*").alias("n_connections"))
-    )
+    """The country from which each subscriber connects most, or least, in a calendar month of any year.
+
+    ``dedupe`` costs a shuffle, and can be switched off for connections that are known to have no repeats.
+    """
+    located = locate(connections.where(F.month("conn_ts") == month), countries).where(F.col("country").isNotNull())
+    if dedupe:
+        located = located.select(*CONNECTION_KEY, "user_id", "country").distinct()
+    counts = located.groupBy("user_id", "country").agg(F.count("*").alias("n_connections"))
     by_use = F.asc("n_connections") if least_used else F.desc("n_connections")
     return of_subscribers(first_per_group(counts, ["user_id"], [by_use, "country"]), subscribers)
 

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelworks.functions.calendar import season_of
 from reelworks.operators import audience, graphs, history, intervals, similarity
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
-from reelworks.sources.schemas import CONNECTION_KEY
+from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ def locate_connections(spark: SparkSession, input_dir: str, output_dir: str | No
     """Each connection with the country and language of its coordinates, if they are a country's point."""
     tables = Warehouse(spark, input_dir, output_dir)
     located = history.locate(tables["connections"], tables["countries"], "first_language")
-    return located.select(*CONNECTION_KEY, "user_id", "country", "first_language").distinct()
+    return inputs.once(tables, "connections", located, "user_id", "country", "first_language")
 
 
 def audience_report(
@@ -28,8 +29,11 @@ def audience_report(
 ) -> DataFrame:
     """Store, under the run date, the season's busiest and quietest times and the films with extreme retention."""
     tables = Warehouse(spark, input_dir, output_dir)
-    activity = audience.activity_extremes(tables["viewings"], run_date, wrap)
-    report = audience.audience_report(activity, audience.retention_extremes(_retention(tables)))
+    views, season = _timed_views(tables), _season(tables, run_date, wrap)
+    if tables.rests_on_export("viewings"):
+        views = season = materialize(views.select("view_ts", "view_end", "file_id"))
+    retention = audience.retention_extremes(audience.film_retention(views, tables["film_files"], tables["films"]))
+    report = audience.audience_report(audience.activity_extremes(season, run_date, wrap), retention)
     with tables.commit() as commit:
         commit.replace_day("audience_reports", report, run_date)
     return tables.on_day("audience_reports", run_date)
@@ -39,7 +43,7 @@ def activity_extremes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE, wrap: bool = False
 ) -> DataFrame:
     """The season's busiest and quietest hour, weekday and month. With ``wrap``, the season crosses the new year."""
-    return audience.activity_extremes(Warehouse(spark, input_dir, output_dir)["viewings"], run_date, wrap)
+    return audience.activity_extremes(_season(Warehouse(spark, input_dir, output_dir), run_date, wrap), run_date, wrap)
 
 
 def retention_extremes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +61,7 @@ def film_retention(spark: SparkSession, input_dir: str, output_dir: str | None =
 def approx_retention_quantiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far into each film its viewers get, as quantiles, which overlong views cannot distort."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return audience.retention_quantiles(tables["viewings"], tables["film_files"], tables["films"])
+    return audience.retention_quantiles(_timed_views(tables), tables["film_files"], tables["films"])
 
 
 def audience_cube(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +85,7 @@ def similar_films(spark: SparkSession, input_dir: str, output_dir: str | None =
 def film_influence(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """How strongly viewing flows into each film as people go from one film to the next."""
     tables = Warehouse(spark, input_dir, output_dir)
-    links = graphs.film_links(tables["viewings"], tables["film_files"], tables["films"])
+    links = graphs.film_links(inputs.views(tables, "file_id"), tables["film_files"], tables["films"])
     return graphs.film_influence(links, tables["films"])
 
 
@@ -100,4 +104,12 @@ def linked_accounts(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def _retention(tables: Warehouse) -> DataFrame:
-    return audience.film_retention(tables["viewings"], tables["film_files"], tables["films"])
+    return audience.film_retention(_timed_views(tables), tables["film_files"], tables["films"])
+
+
+def _timed_views(tables: Warehouse) -> DataFrame:
+    return inputs.views(tables, "file_id", "view_end")
+
+
+def _season(tables: Warehouse, run_date: date, wrap: bool) -> DataFrame:
+    return inputs.once(tables, "viewings", tables.in_months("viewings", "view_ts", season_of(run_date, wrap)))

@@ -124,7 +124,8 @@ def server_roles(
 def server_peak_bandwidth(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each server's daily peak of bandwidth in simultaneous use, and whether it exceeded the server's total."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return balancing.peak_bandwidth(tables["viewings"], tables["film_files"], tables["servers"])
+    views = inputs.views(tables, *balancing.COPY, "view_end")
+    return balancing.peak_bandwidth(views, tables["film_files"], tables["servers"])
 
 
 def hot_files(
@@ -132,13 +133,13 @@ def hot_files(
 ) -> DataFrame:
     """The three files that each of the week's most loaded servers has served most often."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return balancing.hot_files(tables["viewings"], _roles(tables, week))
+    return balancing.hot_files(_deliveries(tables), _roles(tables, week))
 
 
 def approx_heavy_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The files that make up at least one percent of a server's views, and should stay cached there."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return balancing.heavy_files(tables["viewings"], tables["servers"]).withColumnRenamed("n_views", "est_views")
+    return balancing.heavy_files(_deliveries(tables), tables["servers"]).withColumnRenamed("n_views", "est_views")
 
 
 def demand_moves(
@@ -182,12 +183,16 @@ def cold_cache_entries(
     return caching.cold_entries(tables["viewings"], inputs.network(tables), run_date)
 
 
+def _deliveries(tables: Warehouse) -> DataFrame:
+    return inputs.views(tables, *balancing.COPY)
+
+
 def _nearest(tables: Warehouse) -> DataFrame:
     return geography.nearest_servers(tables["countries"], tables["servers"])
 
 
 def _hourly_load(tables: Warehouse, week: date | int) -> DataFrame:
-    viewings = inputs.of_week(tables, "viewings", "view_ts", week)
+    viewings = inputs.once(tables, "viewings", inputs.of_week(tables, "viewings", "view_ts", week), *balancing.COPY)
     return balancing.hourly_load(viewings, tables["film_files"], tables["servers"])
 
 
@@ -200,13 +205,14 @@ def _country_chart(tables: Warehouse, week: date | int) -> DataFrame:
 
 
 def _demand_moves(tables: Warehouse, roles: DataFrame, nearest: DataFrame) -> DataFrame:
-    hot = balancing.hot_files(tables["viewings"], roles)
-    return balancing.demand_moves(hot, tables["viewings"], tables["connections"], tables["countries"], nearest, roles)
+    hot = balancing.hot_files(_deliveries(tables), roles)
+    return balancing.demand_moves(hot, _deliveries(tables), tables["connections"], tables["countries"], nearest, roles)
 
 
 def _homes(tables: Warehouse, run_date: date, least_used: bool = False) -> DataFrame:
-    connections, subscribers = tables["connections"], tables["subscribers"]
-    return caching.home_countries(connections, tables["countries"], subscribers, run_date.month, least_used)
+    month, repeats = run_date.month, tables.rests_on_export("connections")
+    connections = tables.in_months("connections", "conn_ts", [month])
+    return caching.home_countries(connections, tables["countries"], tables["subscribers"], month, least_used, repeats)
 
 
 def _wanted_files(tables: Warehouse, run_date: date) -> DataFrame:

@@ -1,4 +1,5 @@
-from datetime import date
+import re
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,9 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelworks.plans import charts_sql, delivery_sql, loading_sql
+from reelworks.plans import audience, charts_sql, delivery, delivery_sql, loading_sql
 from reelworks.plans.charts import chart_country
-from reelworks.plans.delivery import server_roles
 from reelworks.plans.loading import load_warehouse
 from reelworks.sources.export import Export, SchemaMismatch
 from reelworks.sources.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
@@ -24,7 +24,37 @@ JANUARY, FEBRUARY, MARCH = (date(2024, month, 10) for month in (1, 2, 3))
 def test_loaded_warehouse_answers_like_the_export(spark, data, output, export):
     assert_matches_sql(load_warehouse(spark, data, output), data, loading_sql.LOAD_WAREHOUSE)
     assert_matches_sql(chart_country(spark, export.path, output), data, charts_sql.CHART_COUNTRY)
-    assert_matches_sql(server_roles(spark, export.path, output), data, delivery_sql.SERVER_ROLES)
+    assert_matches_sql(delivery.server_roles(spark, export.path, output), data, delivery_sql.SERVER_ROLES)
+
+
+def test_reports_on_loaded_history_open_only_their_months_and_look_for_no_repeats(spark, export, output, capsys):
+    times = [datetime(year, month, 28) for year in (2023, 2024) for month in (1, 3, 7)]
+    export.add("countries", {})
+    export.add("subscribers", {})
+    export.add("connections", *({"conn_ts": time} for time in times))
+    export.add("viewings", *({"conn_ts": time, "view_ts": time} for time in times))
+    export.complete()
+    load_warehouse(spark, export.path, output)
+    months = {
+        delivery.home_country: {"03"},
+        delivery.server_hourly_load: {"03"},
+        audience.activity_extremes: {"01", "03"},
+        audience.film_retention: {"01", "03", "07"},
+        delivery.hot_files: {"01", "03", "07"},
+    }
+    for report, needed in months.items():
+        result = report(spark, export.path, output)
+        result.explain()
+        assert set(re.findall(r"period=\d+-(\d+)", " ".join(result.inputFiles()))) == needed
+        assert not re.search(r"Aggregate\(keys?=\[[^\]]*device_id", capsys.readouterr().out)
+
+
+def test_a_job_that_began_before_a_reload_cannot_commit_after_it(spark, export, output):
+    early, loader = (Warehouse(spark, export.path, output) for _ in range(2))
+    with loader.commit() as commit:
+        commit.start_afresh()
+    with pytest.raises(ConcurrentChange), early.commit() as commit:
+        commit.replace("derived", frame("n int", (1,)))
 
 
 def test_a_wrong_schema_is_refused(spark, export):
