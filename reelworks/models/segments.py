@@ -1,18 +1,16 @@
-"""Audience segments: k-means over each user's shares of views by genre."""
+"""Audience segments: k-means over each user's shares of views by genre. Every genre is a dimension."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelworks.operators.relational import lookup, top_per_group
+from reelworks.operators.relational import lookup, total_before
 from reelworks.sources.scratch import materialize, materialize_with
 
 N_SEGMENTS = 8
 
-# The most viewed genres get a dimension each. Any beyond this number, such as misspellings, share one more.
-GENRE_DIMENSIONS = 255
-
 
 def taste_segments(watched: DataFrame, films: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame:
     """Each user with a viewed genre: their ``segment``, numbered from 0, and their ``top_genre``."""
@@ -21,20 +19,31 @@ def taste_segments(watched: DataFrame, films: DataFrame, n_segments: int = N_SEG
         .groupBy("user_id", "genre")
         .agg(F.sum("n_views").alias("n_views"))
     )
-    popularity = counts.groupBy("genre").agg(F.sum("n_views").alias("popularity"))
-    genres, seen = materialize_with(
-        top_per_group(popularity, [], [F.desc("popularity"), "genre"], GENRE_DIMENSIONS), n_genres=F.count("*")
+    genres, numbered = materialize_with(
+        total_before(counts.select("genre").distinct(), [], ["genre"], dimension=F.lit(1)), n_genres=F.count("*")
     )
-
-    shares = [f"sum(if(zeroifnull(pos) = {pos}, n_views, 0)) / sum(n_views)" for pos in range(seen["n_genres"] + 1)]
+    by_user = lookup(counts, genres, ["genre"]).groupBy("user_id")
     profiles, seen = materialize_with(
-        lookup(counts, genres, ["genre"]).groupBy("user_id").agg(F.expr(f"array({', '.join(shares)}) AS shares")),
+        by_user.agg(
+            F.expr("sort_array(collect_list(struct(dimension, n_views))) AS views"),
+            F.sum("n_views").alias("total"),
+            F.expr("min_by(genre, struct(-n_views, genre)) AS top_genre"),
+        ).selectExpr(
+            "user_id",
+            "top_genre",
+            "struct(views.dimension AS indices, transform(views.n_views, n -> n / total) AS values) AS shares",
+        ),
         differ=F.min("shares") < F.max("shares"),
     )
-    top_genres = counts.groupBy("user_id").agg(F.expr("min_by(genre, struct(-n_views, genre)) AS top_genre"))
     if not seen["differ"]:
-        return top_genres.select("user_id", F.lit(0).alias("segment"), "top_genre")
+        return profiles.select("user_id", F.lit(0).alias("segment"), "top_genre")
+
+    vectors = materialize(profiles.withColumn("features", _sparse_vector("shares", numbered["n_genres"])))
+    model = KMeans(k=n_segments, seed=1, initSteps=4, maxIter=50, tol=2e-3, predictionCol="segment").fit(vectors)
+    return model.transform(vectors).select("user_id", "segment", "top_genre")
+
 
-    vectors = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=n_segments, seed=1, maxIter=50, tol=2e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).join(top_genres, "user_id").select("user_id", "segment", "top_genre")
+def _sparse_vector(entries: str, size: int) -> Column:
+    """An MLlib vector from ``indices`` and ``values``. Only by way of JSON can that be done without a UDF."""
+    stored_form = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), f"{entries}.*")
+    return F.from_json(F.to_json(F.struct(stored_form.alias("v"))), StructType().add("v", VectorUDT()))["v"]

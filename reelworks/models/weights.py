@@ -23,13 +23,13 @@ HELD_OUT_EVERY = 5
 PARTS = TASTE_PARTS | {"rating": (POINTS_PER_STAR, f"rating_points / {POINTS_PER_STAR}")}
 
 
-def choice_examples(earlier: DataFrame, later: DataFrame, films: DataFrame) -> DataFrame:
+def choice_examples(earlier: DataFrame, later: DataFrame, films: DataFrame, draws_per_view: int) -> DataFrame:
     """Newly watched and drawn films, whether each was ``chosen``, and its units of every part by the earlier tastes."""
     earlier, catalogue = materialize_all(with_keys_of(earlier, later, ["user_id"]), tastes.film_profiles(films))
     chosen = in_catalogue(tastes.unseen(later.select(PAIR), earlier), films)
     numbered = total_before(films.select("film_id"), [], ["film_id"], number=F.lit(1))
     number = F.pmod(F.xxhash64(*PAIR, "draw"), films.agg(F.count("*")).scalar())
-    draws = chosen.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(DRAWS_PER_VIEW))))
+    draws = chosen.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws_per_view))))
     drawn = draws.select("user_id", number.alias("number")).join(numbered, "number").select(PAIR)
     passed_over = tastes.unseen(drawn, earlier.unionByName(later))
     pairs = union_all([chosen.withColumn("chosen", F.lit(True)), passed_over.withColumn("chosen", F.lit(False))])
@@ -37,14 +37,17 @@ def choice_examples(earlier: DataFrame, later: DataFrame, films: DataFrame) -> D
     return described.selectExpr("user_id", "chosen", *(f"{units} AS {part}" for part, (_, units) in PARTS.items()))
 
 
-def tune_weights(earlier: DataFrame, later: DataFrame, films: DataFrame) -> DataFrame:
+def tune_weights(
+    earlier: DataFrame, later: DataFrame, films: DataFrame, draws_per_view: int = DRAWS_PER_VIEW
+) -> DataFrame:
     """One row per ``part``, with its ``current_points`` and ``learned_points``.
 
     ``current_auc`` and ``learned_auc`` say how often each set of points, as a whole, puts a chosen film above a drawn
-    one among the held-out users.
+    one among the held-out users. ``draws_per_view`` unwatched films are set against each watched one.
     """
     held_out = F.pmod(F.xxhash64("user_id"), HELD_OUT_EVERY) == 0
-    examples = materialize(choice_examples(earlier, later, films).withColumn("held_out", held_out).drop("user_id"))
+    examples = choice_examples(earlier, later, films, draws_per_view)
+    examples = materialize(examples.withColumn("held_out", held_out).drop("user_id"))
     weights = fit_logistic(examples.where("NOT held_out"), list(PARTS), "chosen").weights
 
     current = {part: float(points) for part, (points, _) in PARTS.items()}

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import midnight, week_of
-from reelworks.models import load_forecast, neighbours, renewal, review_scores, segments, weights
+from reelworks.models import load_forecast, peers, renewal, review_scores, segments, weights
 from reelworks.operators import inbox, tastes
+from reelworks.operators.balancing import COPY
 from reelworks.operators.history import in_catalogue, of_subscribers
 from reelworks.plans import inputs
 from reelworks.policy import LAPSE_DAYS, RUN_DATE
@@ -20,20 +21,23 @@ def learned_recommendations(
 ) -> DataFrame:
     """Five films for each subscriber, learned from what similar viewers watched before the run date's month."""
     tables = Warehouse(spark, input_dir, output_dir)
-    facts = inputs.facts(tables, *tastes.PAIR, "view_ts", keep_repeats=True)
-    earlier = facts.where(F.col("view_ts") < midnight(run_date.replace(day=1)))
-    lists = neighbours.learned_lists(in_catalogue(of_subscribers(earlier, tables["subscribers"]), tables["films"]))
-    return lists.select("user_id", "pos", "film_id", "score")
+    earlier = inputs.facts(tables, *tastes.PAIR, "view_ts").where(F.col("view_ts") < midnight(run_date.replace(day=1)))
+    watched = in_catalogue(of_subscribers(tastes.watched_films(earlier), tables["subscribers"]), tables["films"])
+    return peers.learned_lists(watched, tables["films"]).select("user_id", "pos", "film_id", "score")
 
 
 def tune_recommendation_weights(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    draws_per_view: int = weights.DRAWS_PER_VIEW,
 ) -> DataFrame:
     """The genre, actor, director and rating points that best explain what subscribers watched this month."""
     tables = Warehouse(spark, input_dir, output_dir)
     facts = of_subscribers(inputs.facts(tables, *tastes.PAIR, "view_ts"), tables["subscribers"])
     earlier, later = tastes.split_watched(facts, F.col("view_ts") >= midnight(run_date.replace(day=1)))
-    return weights.tune_weights(earlier, later, tables["films"])
+    return weights.tune_weights(earlier, later, tables["films"], draws_per_view)
 
 
 def taste_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,5 +79,5 @@ def forecast_server_load(
     By default that is the last whole week, which shows how good the forecast is. ``weeks_ahead=1`` is the coming one.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    load = load_forecast.daily_load(tables["viewings"], tables["film_files"], tables["servers"])
+    load = load_forecast.daily_load(inputs.views(tables, *COPY), tables["film_files"], tables["servers"])
     return load_forecast.forecast_week(load, tables["servers"], week_of(run_date)[0] + timedelta(weeks=weeks_ahead))

@@ -6,14 +6,15 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from reelworks.models import load_forecast, neighbours, renewal, review_scores, segments
+from reelworks.models import load_forecast, peers, renewal, review_scores, segments
 from reelworks.plans import learning
 from reelworks.plans.audience_sql import VIEW_FACTS
 from reelworks.plans.loading_sql import SCREENED_REVIEWS
 from reelworks.plans.playback_sql import FILE_BITRATES
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows
-from tests.samples import at, frame, table
+from tests.samples import frame, table
 
+WATCHED = "user_id string, film_id string, n_views bigint"
 KNOWN_FACTS = f"FROM ({VIEW_FACTS}) SEMI JOIN films USING (film_id) SEMI JOIN subscribers USING (user_id)"
 
 
@@ -39,9 +40,8 @@ def test_learned_lists_rival_the_most_popular_films(spark, data):
 
 
 def test_learned_lists_hold_all_candidates_if_there_are_few(spark):
-    views = [("all", film, at(turn)) for turn, film in enumerate("abc")]
-    views += [("one", "a", at(0)), ("one", "a", at(5)), ("apart", "z", at(0))]
-    lists = neighbours.learned_lists(frame("user_id string, film_id string, view_ts timestamp_ntz", *views))
+    views = [*(("all", film, 1) for film in "abc"), ("one", "a", 2), ("apart", "z", 1)]
+    lists = peers.learned_lists(frame(WATCHED, *views), table("films", *({"film_id": film} for film in "abc")))
     assert rows(lists.where("user_id <> 'apart'"), "user_id", "pos", "film_id") == [
         ("all", 1, "z"),
         ("one", 1, "b"),
@@ -50,6 +50,15 @@ def test_learned_lists_hold_all_candidates_if_there_are_few(spark):
     ]
 
 
+def test_a_history_of_three_thousand_films_is_passed_to_its_end(spark):
+    names = [f"f{number:04}" for number in range(3007)]
+    views = [("venue", name, 1) for name in names[:3000]] + [("guest", name, 1) for name in names[3000:]]
+    views.append(("fan", names[-1], 1))
+    lists = peers.learned_lists(frame(WATCHED, *views), table("films", *({"film_id": name} for name in names)))
+    expected = [names[-1], *names[3000:3004]]
+    assert rows(lists.where("user_id = 'venue'"), "pos", "film_id") == list(enumerate(expected, 1))
+
+
 def test_learned_points_rank_choices_better_than_the_current_ones(spark, data):
     parts = {row.part: row for row in learning.tune_recommendation_weights(spark, data).collect()}
     current = {"genre_1": 100, "genre_2": 85, "genre_3": 70, "actor": 25, "director": 35, "rating": 50}
@@ -141,5 +150,13 @@ def test_segments_gather_users_of_similar_taste(spark, data):
 @pytest.mark.parametrize(("genres", "expected"), [([], []), (["war", "noir"], [("a", 0, "noir"), ("b", 0, "noir")])])
 def test_equal_profiles_share_a_segment(spark, genres, expected):
     seen = [("a", "film", 1), ("b", "film", 9), ("c", "lost", 1)]
-    watched = frame("user_id string, film_id string, n_views bigint", *seen)
+    watched = frame(WATCHED, *seen)
     assert rows(segments.taste_segments(watched, table("films", {"genres": genres}))) == expected
+
+
+def test_the_rarest_of_three_hundred_genres_still_tell_users_apart(spark):
+    popular = {"film_id": "popular", "genres": [f"g{number}" for number in range(293)]}
+    films = table("films", popular, *({"film_id": f"rare{n}", "genres": [f"rare{n}"]} for n in range(7)))
+    seen = [("venue", "popular", 1000), *((f"u{n}", f"rare{n % 7}", 1) for n in range(700))]
+    found = segments.taste_segments(frame(WATCHED, *seen), films).groupBy("segment", "top_genre").count()
+    assert rows(found, "segment") == list(zip(range(8))) and rows(found, "count") == [(1,), *[(100,)] * 7]
