@@ -73,6 +73,24 @@ def release_bandwidth(servers: DataFrame, ended: DataFrame) -> DataFrame:
     )
 
 
+def settle_bandwidth(servers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each server's ``free_bandwidth`` once new views have taken their ``bitrate`` and first ends have returned it."""
+    taken = F.expr("int(change = 'inserted') - int(previous_end IS NULL AND view_end IS NOT NULL)")
+    return reserve_bandwidth(servers, changes.withColumn("bitrate", taken * F.col("bitrate")))
+
+
+def reconcile_bandwidth(servers: DataFrame, open_views: DataFrame) -> DataFrame:
+    """Per server: what its open views have ``in_use``, the ``free_bandwidth`` left, and the stored one's ``drift``."""
+    return _usage(servers, open_views, F.min("view_ts").alias("oldest_open")).selectExpr(
+        "server_id",
+        "n_views AS n_open",
+        "bitrate AS in_use",
+        "oldest_open",
+        "total_bandwidth - bitrate AS free_bandwidth",
+        "free_bandwidth - (total_bandwidth - bitrate) AS drift",
+    )
+
+
 def assemble_views(events: DataFrame) -> DataFrame:
     """Pair starts and ends, in any order, into views whose ``state`` is ``closed``, ``open`` or ``end_only``.
 
@@ -90,6 +108,6 @@ def assemble_views(events: DataFrame) -> DataFrame:
     )
 
 
-def _usage(servers: DataFrame, views: DataFrame) -> DataFrame:
-    totals = views.groupBy("server_id").agg(F.count("*").alias("n_views"), F.sum("bitrate").alias("bitrate"))
+def _usage(servers: DataFrame, views: DataFrame, *extra: Column) -> DataFrame:
+    totals = views.groupBy("server_id").agg(F.count("*").alias("n_views"), F.sum("bitrate").alias("bitrate"), *extra)
     return servers.join(totals, "server_id", "left").fillna(0, ["n_views", "bitrate"])

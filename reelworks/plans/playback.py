@@ -1,5 +1,7 @@
 """Answering playback requests, and following the views that they open until they end."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reelworks.operators.changes import keyed_update
 from reelworks.operators.relational import with_keys_of
 from reelworks.operators.subscriptions import current_plans
 from reelworks.plans import inputs
+from reelworks.policy import RUN_DATE
 from reelworks.sources.schemas import COLUMNS, VIEW_KEY
 from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Commit, Warehouse
@@ -53,22 +56,52 @@ def close_views(
     changes = materialize(playback.view_changes(tables.around("viewings", events), events.where(playback.is_end())))
     ended = playback.with_bitrate(playback.ended_views(changes, on_correction), tables["film_files"])
     released = materialize(playback.release_bandwidth(tables["servers"], ended))
+    early_ends = inputs.undecided(tables, events.where(playback.is_early_end()), "early_ends")
     with tables.commit() as commit:
-        commit.upsert("viewings", changes.select(*COLUMNS["viewings"]), VIEW_KEY)
-        commit.upsert("early_ends", events.where(playback.is_early_end()).distinct(), ["event_id"])
+        commit.amend("viewings", changes.select(*VIEW_KEY, "view_end"))
+        commit.append("early_ends", early_ends.distinct())
         _store_bandwidth(tables, commit, released)
     return released
 
 
 def merge_playback_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert the views that players report and update end times. Returns every view with its ``change``."""
+    """Insert the views that players report and update end times. Returns every view with its ``change``.
+
+    In the same commit, a new view reserves its bitrate and a view that gets its first end releases it.
+    """
     tables = Warehouse(spark, input_dir, output_dir)
+    with tables.commit() as commit:
+        changes = store_reported_views(tables, commit, tables["film_files"])
+    merged = tables.unique("viewings").join(changes.select(*VIEW_KEY, "change"), VIEW_KEY, "left")
+    return merged.fillna("unchanged", "change").select(*VIEW_KEY, "file_id", "server_id", "view_end", "change")
+
+
+def store_reported_views(tables: Warehouse, commit: Commit, files: DataFrame) -> DataFrame:
+    """Store what the playback events change in the views and, at the bitrates of ``files``, in the free bandwidth."""
     events = tables["playback_events"]
     changes = materialize(playback.view_changes(tables.around("viewings", events), events))
+    commit.append("viewings", changes.where("change = 'inserted'"))
+    commit.amend("viewings", changes.where("change = 'updated'").select(*VIEW_KEY, "view_end"))
+    settled = playback.settle_bandwidth(tables["servers"], playback.with_bitrate(changes, files))
+    _store_bandwidth(tables, commit, settled)
+    return changes
+
+
+def reconcile_bandwidth(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Recompute each server's free bandwidth from its open views, and repair and log the counters that have drifted."""
+    tables = Warehouse(spark, input_dir, output_dir)
+    still_open = inputs.once(tables, "viewings", tables["viewings"].where("view_end IS NULL"), "server_id", "file_id")
+    in_use = playback.with_bitrate(still_open, tables["film_files"])
+    report = materialize(playback.reconcile_bandwidth(tables["servers"], in_use))
+    corrections = report.where("drift <> 0").selectExpr(
+        "server_id", "free_bandwidth + drift AS old_value", "free_bandwidth AS new_value"
+    )
     with tables.commit() as commit:
-        commit.upsert("viewings", changes.select(*COLUMNS["viewings"]), VIEW_KEY)
-    merged = tables["viewings"].join(changes.select(*VIEW_KEY, "change"), VIEW_KEY, "left")
-    return merged.fillna("unchanged", "change").select(*VIEW_KEY, "file_id", "server_id", "view_end", "change")
+        _store_bandwidth(tables, commit, report)
+        commit.append("bandwidth_corrections", corrections.withColumn("run_date", F.lit(run_date)))
+    return report
 
 
 def file_bitrates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,13 +151,19 @@ def unserved_demand(spark: SparkSession, input_dir: str, output_dir: str | None
     return routing.unserved_demand(*routing_inputs(tables, tables["play_requests"]))
 
 
-def routing_inputs(tables: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFrame, routing.Network]:
-    """The requests with their demand, the stored connections that they could be using, and the network."""
-    return _with_demand(tables, requests), tables.around("connections", requests), inputs.network(tables)
+def routing_inputs(
+    tables: Warehouse, requests: DataFrame, plans: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, routing.Network]:
+    """The requests with their demand, the stored connections that they could be using, and the network.
+
+    A caller that routes many batches can pass the users' current ``plans`` instead of having them looked up each time.
+    """
+    return _with_demand(tables, requests, plans), tables.around("connections", requests), inputs.network(tables)
 
 
-def _with_demand(tables: Warehouse, requests: DataFrame) -> DataFrame:
-    plans = current_plans(with_keys_of(tables["payments"], requests, ["user_id"]))
+def _with_demand(tables: Warehouse, requests: DataFrame, plans: DataFrame | None = None) -> DataFrame:
+    if plans is None:
+        plans = current_plans(with_keys_of(tables["payments"], requests, ["user_id"]))
     return materialize(routing.with_demand(requests, tables["countries"], plans))
 
 

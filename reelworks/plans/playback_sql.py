@@ -145,3 +145,11 @@ SELECT coalesce(r.country, 'unknown') AS country,
 FROM ({LOCATED_REQUESTS}) r JOIN ({SERVE_PLAY_REQUESTS}) USING (request_id)
 WHERE status = 'unavailable' GROUP BY 1, 2
 """
+
+RECONCILE_BANDWIDTH = f"""
+SELECT server_id, count(view_ts) AS n_open, coalesce(sum(bitrate), 0)::BIGINT AS in_use, min(view_ts) AS oldest_open,
+       total_bandwidth - in_use AS free_bandwidth, s.free_bandwidth - (total_bandwidth - in_use) AS drift
+FROM ({SERVERS}) s LEFT JOIN (SELECT DISTINCT * FROM viewings WHERE view_end IS NULL) USING (server_id)
+LEFT JOIN ({FILE_BITRATES}) USING (file_id)
+GROUP BY server_id, total_bandwidth, s.free_bandwidth
+"""

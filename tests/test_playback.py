@@ -3,6 +3,7 @@ from collections import defaultdict
 import pytest
 
 from reelworks.plans import playback, playback_sql
+from reelworks.plans.loading import load_warehouse
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, in_order, query, rows
 from tests.samples import at, server
@@ -70,7 +71,7 @@ def test_closing_views_releases_bandwidth_once(spark, data, output):
 
     tables = Warehouse(spark, data, output)
     ended = f"SELECT * EXCLUDE (change) FROM ({playback_sql.MERGE_PLAYBACK_EVENTS}) WHERE change <> 'inserted'"
-    stored = tables["viewings"].select("view_ts", "conn_ts", "device_id", "file_id", "server_id", "view_end")
+    stored = tables.unique("viewings").select("view_ts", "conn_ts", "device_id", "file_id", "server_id", "view_end")
     assert_matches_sql(stored, data, ended)
     early = "SELECT DISTINCT * FROM playback_events WHERE kind = 'end' AND event_ts < view_ts"
     assert_matches_sql(tables["early_ends"], data, early)
@@ -95,6 +96,54 @@ def test_merging_events_again_changes_no_row(spark, data, output):
     assert rows(again) == [(*row, "unchanged") for row in rows(merged.drop("change"))]
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["merge first", "close first"])
+def test_merging_and_closing_account_for_each_view_once(spark, export, output, order):
+    export.add("countries", {"servers": [server(free=500)]})
+    export.add("film_files", *({"file_id": name, "resolution": name} for name in ("720p", "1080p", "4k")))
+    export.add("viewings", *[{"device_id": "stored", "file_id": "4k"}] * 2)
+    reports = [("stored", "4k", "end"), ("open", "720p", "start"), ("done", "1080p", "start"), ("done", "1080p", "end")]
+    fields = ("event_id", "device_id", "file_id", "kind")
+    export.add("playback_events", *(dict(zip(fields, (number, *report))) for number, report in enumerate(reports)))
+    for job in [playback.merge_playback_events, playback.close_views][::order] * 2:
+        job(spark, export.path, output)
+    assert rows(Warehouse(spark, export.path, output)["servers"], "free_bandwidth") == [(500 + 15 - 3,)]
+
+
+def test_late_ends_rewrite_no_history_until_it_is_compacted(spark, export, output):
+    def rows_written_by(job) -> int:
+        before = set(Warehouse(spark, export.path, output)["viewings"].inputFiles())
+        job(spark, export.path, output)
+        after = set(Warehouse(spark, export.path, output)["viewings"].inputFiles())
+        assert before <= after
+        return spark.read.option("recursiveFileLookup", True).parquet(*after - before).count()
+
+    export.add("viewings", *({"view_ts": at(-3000 * number)} for number in range(100)))
+    export.complete()
+    load_warehouse(spark, export.path, output)
+    export.add("playback_events", *({"event_id": n, "kind": "end", "view_ts": at(-60_000 * n)} for n in range(5)))
+    assert rows_written_by(playback.close_views) == 5
+    corrected, started = {"kind": "end", "event_ts": at(7)}, {"kind": "start", "view_ts": at(1)}
+    export.add("playback_events", corrected | {"event_id": 5}, started | {"event_id": 6})
+    assert rows_written_by(playback.merge_playback_events) == 2
+
+    tables = Warehouse(spark, export.path, output)
+    current = rows(tables["viewings"])
+    assert rows(tables["viewings"].dropna(subset="view_end"), "view_end") == [*[(at(0),)] * 4, (at(7),)]
+    tables.compact("viewings")
+    assert "view_ends" not in tables and rows(tables["viewings"]) == current
+
+
+def test_reconciling_repairs_the_counters_once_and_logs_each_correction(spark, data, output):
+    assert_matches_sql(playback.reconcile_bandwidth(spark, data, output), data, playback_sql.RECONCILE_BANDWIDTH)
+    assert playback.reconcile_bandwidth(spark, data, output).where("drift <> 0").count() == 0
+    corrections = f"""SELECT server_id, s.free_bandwidth::BIGINT AS old_value, r.free_bandwidth AS new_value
+        FROM ({playback_sql.SERVERS}) s JOIN ({playback_sql.RECONCILE_BANDWIDTH}) r USING (server_id)
+        WHERE drift <> 0"""
+    tables = Warehouse(spark, data, output)
+    assert_matches_sql(tables["bandwidth_corrections"].drop("run_date"), data, corrections)
+    assert "viewings" not in tables
+
+
 def test_a_server_that_runs_dry_gets_no_requests_in_later_hours(spark, export):
     add_network(export, server("small", 1000, 8), server("spare", 10, 5))
     export.add("play_requests", *({"request_id": n, "view_ts": at(time)} for n, time in enumerate([0, 1, 60, 120])))
