@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelworks.operators import playback, routing
 from reelworks.operators.changes import without_stored_keys
 from reelworks.operators.relational import union_all
+from reelworks.operators.subscriptions import current_plans
 from reelworks.plans.playback import routing_inputs
 from reelworks.sources.schemas import VIEW_KEY
-from reelworks.sources.scratch import concurrently
+from reelworks.sources.scratch import concurrently, materialize
 from reelworks.sources.warehouse import Commit, Warehouse
 from reelworks.streaming.runner import Pace, follow
 
@@ -18,12 +19,14 @@ def stream_route_requests(
 ) -> DataFrame:
     """Answer each request once, with a server and file or a refusal, and add that to ``route_decisions``.
 
-    A request conflicts only with stored connections, so the answer does not depend on the order of arrival.
+    A request conflicts only with stored connections, so the answer does not depend on the order of arrival. The
+    users' plans are those at the start of the run.
     """
     tables = Warehouse(spark, input_dir, output_dir)
+    plans = materialize(current_plans(tables["payments"]))
 
     def store(requests: DataFrame, commit: Commit) -> None:
-        routed = routing.route_requests(*routing_inputs(tables, requests), among_requests=False)
+        routed = routing.route_requests(*routing_inputs(tables, requests, plans), among_requests=False)
         commit.append("route_decisions", routed.select(routing.DECISION))
 
     requests = tables.export.read_stream("play_requests", pace.files_per_batch)

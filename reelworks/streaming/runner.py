@@ -1,13 +1,18 @@
 """Feeding a stream into the warehouse, each micro-batch exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelworks.session import STREAM_SETTINGS, overridden
 from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.warehouse import Commit, Warehouse
 
+# A stream copies the session's settings as it starts, so streams take turns to override them.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,7 +44,10 @@ def follow(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", tables.folder / f"_streams/{name}").start()
+    # A reload drops the stream's tables, so it has to read its feed from the beginning again.
+    checkpoint = f"_streams/{name}-{tables.generation}" if tables.generation else f"_streams/{name}"
+    with _STARTING, overridden(spark, STREAM_SETTINGS):
+        query = writer.option("checkpointLocation", tables.folder / checkpoint).start()
     try:
         query.awaitTermination()
     finally:
