@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelworks.functions.calendar import day_of
 from reelworks.functions.values import mapped, plan_price
 from reelworks.operators.changes import absent_rows
-from reelworks.operators.relational import lookup, union_all
+from reelworks.operators.relational import first_per_group, lookup, union_all, with_keys_of
 from reelworks.policy import PAID_DAYS, PLAN_RESOLUTIONS
 
 # What decides whether a purchase is sound.
@@ -72,15 +72,21 @@ def replay_purchases(purchases: DataFrame, payments: DataFrame) -> DataFrame:
 
 def account_changes(subscribers: DataFrame, accepted: DataFrame) -> DataFrame:
     """The accounts that the accepted purchases create or give another default card, with that ``change``."""
-    inserted = accepted.join(subscribers, "user_id", "left_anti").selectExpr(
-        "user_id", "first_name", "last_name", "email", "card_id AS default_card_id", "'inserted' AS change"
+    founding = absent_rows(subscribers, accepted, ["user_id"], ["purchase_id"])
+    inserted = founding.selectExpr(
+        "user_id", "first_name", "last_name", "email", "card_id AS default_card_id", "purchase_id AS founded_by"
     )
-    updated = (
-        subscribers.join(accepted.selectExpr("user_id", "default_card_id AS wanted"), "user_id")
-        .where("wanted <> default_card_id")
-        .selectExpr("user_id", "first_name", "last_name", "email", "wanted AS default_card_id", "'updated' AS change")
+    last_wishes = first_per_group(accepted.where("default_card_id IS NOT NULL"), ["user_id"], [F.desc("purchase_id")])
+    wishes = last_wishes.selectExpr("user_id", "purchase_id", "default_card_id AS wanted")
+    is_granted = F.expr("wanted <> default_card_id AND purchase_id IS DISTINCT FROM founded_by")
+    return (
+        union_all([with_keys_of(subscribers, accepted, ["user_id"]), inserted])
+        .join(wishes, "user_id", "left")
+        .withColumn("change", F.when(F.isnotnull("founded_by"), "inserted").when(is_granted, "updated"))
+        .withColumn("default_card_id", F.when(is_granted, F.col("wanted")).otherwise(F.col("default_card_id")))
+        .where("change IS NOT NULL")
+        .select(*subscribers.columns, "change")
     )
-    return inserted.unionByName(updated)
 
 
 def new_cards(cards: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -88,9 +94,14 @@ def new_cards(cards: DataFrame, accepted: DataFrame) -> DataFrame:
     return absent_rows(cards, accepted, ["card_id"], ["purchase_id"]).select(*cards.columns, "user_id")
 
 
-def new_payments(accepted: DataFrame, run_date: date) -> DataFrame:
-    """The payment that each accepted purchase books."""
-    return as_payments(accepted.withColumn("paid_on", F.lit(run_date)))
+def new_payments(accepted: DataFrame) -> DataFrame:
+    """The payment that each accepted purchase books, on the day on which it was accepted."""
+    return as_payments(accepted.withColumn("paid_on", F.date_sub("due_on", PAID_DAYS)))
+
+
+def new_dues(accepted: DataFrame) -> DataFrame:
+    """Each buyer's next due payment, by their latest accepted purchase."""
+    return first_per_group(as_dues(accepted), ["user_id"], [F.desc("due_on")])
 
 
 def as_payments(rows: DataFrame) -> DataFrame:

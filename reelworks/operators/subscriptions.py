@@ -89,24 +89,33 @@ def renewals_at_risk(dues: DataFrame, subscribers: DataFrame, cards: DataFrame,
     )
 
 
-def views_by_plan_in_force(facts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per month and plan: the views, viewers and minutes on days that the plan covered, or else under ``unpaid``.
+def with_plan_in_force(viewing_days: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add the ``plan_name`` that covered each ``user_id`` on a ``day``, or ``unpaid``, and the resolution ``granted``.
 
-    Views are first summed per user and day. Those days and the payments then form one timeline per user, along which
-    the latest payment is carried forward.
+    The rows are sums with ``n_views``, a bounded number for each user and day. They and the payments form one timeline
+    per user, along which the latest payment is carried forward.
     """
-    viewing_days = facts.groupBy("user_id", day_of("view_ts").alias("day")).agg(
-        F.count("*").alias("n_views"), F.sum(F.zeroifnull(minutes_watched())).alias("minutes")
-    )
-    pay_days = payments.select("user_id", F.col("paid_on").alias("day"), "paid_on", "plan_name").distinct()
+    payment = F.struct("paid_on", "plan_name", "resolution").alias("payment")
+    pay_days = payments.select("user_id", F.col("paid_on").alias("day"), payment).distinct()
     # A payment has no views, and null sorts first: it counts from the start of its day.
     so_far = Window.partitionBy("user_id").orderBy("day", "n_views").rowsBetween(Window.unboundedPreceding, 0)
-    is_paid = F.datediff("day", F.max("paid_on").over(so_far)) < PAID_DAYS
-    plan = F.when(is_paid, F.last("plan_name", ignorenulls=True).over(so_far)).otherwise("unpaid")
+    in_force = F.when(F.datediff("day", "payment.paid_on") < PAID_DAYS, F.col("payment"))
     return (
         union_all([viewing_days, pay_days])
-        .withColumn("plan_name", plan)
+        .withColumn("payment", F.last("payment", ignorenulls=True).over(so_far))
         .where(F.col("n_views").isNotNull())
+        .withColumns({"plan_name": F.nvl(in_force["plan_name"], F.lit("unpaid")), "granted": in_force["resolution"]})
+        .drop("payment")
+    )
+
+
+def views_by_plan_in_force(facts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month and plan: the views, viewers and minutes on days that the plan covered, or else under ``unpaid``."""
+    viewing_days = facts.groupBy("user_id", day_of("view_ts").alias("day")).agg(
+        F.count("*").alias("n_views"), F.sum(F.zeroifnull(minutes_watched())).alias("minutes")
+    )
+    return (
+        with_plan_in_force(viewing_days, payments)
         .groupBy(month_start("day").alias("month_start"), "plan_name")
         .agg(
             F.sum("n_views").alias("n_views"),

@@ -1,17 +1,26 @@
-"""Selling plans, and reporting on what was paid."""
+"""Selling plans, and reporting on what was paid.
+
+Each purchase is judged once, by whichever job sees it first, and the verdict goes to ``purchase_log``. An accepted one
+has two steps ahead of it, its account and its payment. If a job takes only one, the purchase waits for the other in
+that step's queue.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.operators import purchases, subscriptions
+from reelworks.operators import purchases, rights, subscriptions
+from reelworks.operators.changes import without_stored_keys
 from reelworks.operators.relational import lookup, union_all, with_keys_of
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
+from reelworks.sources.schemas import PRIMARY_KEYS
 from reelworks.sources.scratch import materialize, materialize_all
 from reelworks.sources.warehouse import Commit, Warehouse
 
+ACCOUNT_QUEUE, PAYMENT_QUEUE = "purchases_awaiting_account", "purchases_awaiting_payment"
+
 
 def process_purchases(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
@@ -21,13 +30,10 @@ def process_purchases(
     All tables change together. Returns the verdict on every purchase of the feed.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    pending = inputs.undecided(tables, tables["purchases"], "purchase_log")
-    screened = materialize(purchases.screen_purchases(pending, tables["payments"], run_date))
-    accepted = screened.where("status = 'ok'")
     with tables.commit() as commit:
-        _store_accounts(commit, *_account_updates(tables, accepted))
-        _store_payments(commit, accepted, run_date)
-        commit.append("purchase_log", screened.select("purchase_id", "user_id", "status", "amount", "due_on"))
+        accepted = _judge(tables, commit, run_date)
+        _store_accounts(tables, commit, accepted)
+        _store_payments(tables, commit, accepted)
     return inputs.decisions(tables, tables["purchases"], "purchase_log")
 
 
@@ -36,9 +42,10 @@ def upsert_accounts(
 ) -> DataFrame:
     """Store the accounts and cards of the acceptable purchases. Returns every account with what happened to it."""
     tables = Warehouse(spark, input_dir, output_dir)
-    accounts, cards = materialize_all(*_account_updates(tables, _accepted(tables, run_date)))
     with tables.commit() as commit:
-        _store_accounts(commit, accounts, cards)
+        accepted = _judge(tables, commit, run_date)
+        accounts, cards = _store_accounts(tables, commit, accepted)
+        commit.append(PAYMENT_QUEUE, accepted)
     return (
         tables["subscribers"]
         .join(accounts.select("user_id", "change"), "user_id", "left")
@@ -52,15 +59,15 @@ def post_payments(
 ) -> DataFrame:
     """Book a payment for each acceptable purchase and replace the buyer's next due one. Returns both ledgers."""
     tables = Warehouse(spark, input_dir, output_dir)
-    accepted = _accepted(tables, run_date)
     with tables.commit() as commit:
-        _store_payments(commit, accepted, run_date)
+        accepted = _judge(tables, commit, run_date)
+        booked = _store_payments(tables, commit, accepted)
+        commit.append(ACCOUNT_QUEUE, accepted)
 
-    paid = tables["payments"].selectExpr("'paid' AS ledger", "paid_on AS booked_for", "*")
-    due = tables["payments_due"].selectExpr("'due' AS ledger", "due_on AS booked_for", "*")
-    ledgers = lookup(union_all([paid, due]), accepted.select("user_id", "purchase_id"), ["user_id"])
-    is_new = F.col("purchase_id").isNotNull() & (F.col("booked_for") >= run_date)
-    return ledgers.select("ledger", "user_id", "booked_for", "amount", "plan_name", "card_id", is_new.alias("is_new"))
+    entry = ["ledger", "user_id", "booked_for"]
+    new_entries = _ledgers(*booked).select(*entry, F.lit(True).alias("is_new"))
+    ledgers = lookup(_ledgers(tables["payments"], tables["payments_due"]), new_entries, entry)
+    return ledgers.fillna(False, "is_new").select(*entry, "amount", "plan_name", "card_id", "is_new")
 
 
 def replay_purchases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,20 +111,50 @@ def views_by_plan_in_force(spark: SparkSession, input_dir: str, output_dir: str
     return subscriptions.views_by_plan_in_force(facts, tables["payments"])
 
 
-def _accepted(tables: Warehouse, run_date: date) -> DataFrame:
-    screened = purchases.screen_purchases(tables["purchases"], tables["payments"], run_date)
-    return materialize(screened.where("status = 'ok'"))
+def audit_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per country and plan, the views that went against a block, the country's language or the rights paid for."""
+    tables = Warehouse(spark, input_dir, output_dir)
+    facts = inputs.facts(tables, *rights.FACT_COLUMNS)
+    return rights.broken_rights(facts, tables["countries"], tables["films"], tables["payments"])
+
+
+def _judge(tables: Warehouse, commit: Commit, run_date: date) -> DataFrame:
+    """Log a verdict on each purchase that has none, and return the accepted ones."""
+    pending, payments = inputs.undecided(tables, tables["purchases"], "purchase_log"), tables["payments"]
+    if PAYMENT_QUEUE in tables:
+        payments = payments.unionByName(purchases.new_payments(tables[PAYMENT_QUEUE]))
+    screened = materialize(purchases.screen_purchases(pending, payments, run_date))
+    commit.append("purchase_log", screened.select("purchase_id", "user_id", "status", "amount", "due_on"))
+    return screened.where("status = 'ok'")
 
 
-def _account_updates(tables: Warehouse, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return purchases.account_changes(tables["subscribers"], accepted), purchases.new_cards(tables["cards"], accepted)
+def _with_queue(tables: Warehouse, commit: Commit, accepted: DataFrame, queue: str) -> DataFrame:
+    commit.drop(queue)
+    return accepted.unionByName(tables[queue]) if queue in tables else accepted
 
 
-def _store_accounts(commit: Commit, accounts: DataFrame, cards: DataFrame) -> None:
+def _store_accounts(tables: Warehouse, commit: Commit, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted = _with_queue(tables, commit, accepted, ACCOUNT_QUEUE)
+    accounts, cards = materialize_all(
+        purchases.account_changes(tables["subscribers"], accepted), purchases.new_cards(tables["cards"], accepted)
+    )
     commit.upsert("subscribers", accounts.drop("change"), ["user_id"])
     commit.append("cards", cards.drop("user_id"))
+    commit.append("card_holders", cards.select("user_id", "card_id"))
+    return accounts, cards
+
+
+def _store_payments(tables: Warehouse, commit: Commit, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted = _with_queue(tables, commit, accepted, PAYMENT_QUEUE)
+    payments, dues = purchases.new_payments(accepted), purchases.new_dues(accepted)
+    if PAYMENT_QUEUE in tables:
+        # While a purchase waited, its payment may have come in through the inbox.
+        payments = without_stored_keys(tables["payments"], payments, PRIMARY_KEYS["payments"])
+    commit.append("payments", payments)
+    commit.upsert("payments_due", dues, ["user_id"])
+    return payments, dues
 
 
-def _store_payments(commit: Commit, accepted: DataFrame, run_date: date) -> None:
-    commit.append("payments", purchases.new_payments(accepted, run_date))
-    commit.upsert("payments_due", purchases.as_dues(accepted), ["user_id"])
+def _ledgers(payments: DataFrame, dues: DataFrame) -> DataFrame:
+    paid = payments.selectExpr("'paid' AS ledger", "paid_on AS booked_for", "*")
+    return union_all([paid, dues.selectExpr("'due' AS ledger", "due_on AS booked_for", "*")])

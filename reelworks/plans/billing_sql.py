@@ -96,3 +96,20 @@ SELECT date_trunc('month', view_ts)::DATE AS month_start,
 FROM ({VIEW_FACTS}) f ASOF LEFT JOIN payments p ON f.user_id = p.user_id AND f.view_ts::DATE >= p.paid_on
 GROUP BY 1, 2
 """
+
+AUDIT_DELIVERIES = f"""
+WITH paid AS (
+    SELECT f.*, if(view_ts::DATE - paid_on <= 29, p.plan_name, 'unpaid') AS plan_name,
+           if(view_ts::DATE - paid_on <= 29, p.resolution, NULL) AS granted
+    FROM ({VIEW_FACTS}) f ASOF LEFT JOIN payments p ON f.user_id = p.user_id AND f.view_ts::DATE >= p.paid_on),
+broken AS (
+    SELECT coalesce(country, 'unknown') AS country, plan_name, user_id,
+           unnest([if(list_contains(blocked_containers, paid.container_id), 'blocked', NULL),
+                   if(NOT list_contains(audio_languages, first_language), 'language', NULL),
+                   if(resolution <> granted, 'resolution', NULL),
+                   if(is_preview AND plan_name NOT IN ('flare', 'nova'), 'preview', NULL),
+                   if(is_exclusive AND plan_name <> 'nova', 'exclusive', NULL)]) AS rule
+    FROM paid LEFT JOIN countries USING (country) LEFT JOIN films USING (film_id) JOIN film_files USING (file_id))
+SELECT country, plan_name, rule, count(*) AS n_views, count(DISTINCT user_id) AS n_users
+FROM broken WHERE rule IS NOT NULL GROUP BY ALL
+"""

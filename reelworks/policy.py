@@ -41,7 +41,7 @@ SOURCE_SERVERS = 5
 HOT_FILES_PER_SERVER = 3
 COLD_AFTER_DAYS = 90
 
-# Billing: the plans on sale, the days that a payment buys, and the gap after which a subscription has lapsed.
+# Billing: the plans on sale and their rights, the days that a payment buys, and the gap after which one has lapsed.
 PLAN_PRICES = {
     "wisp": Decimal("5.00"),
     "glow": Decimal("10.00"),
@@ -50,6 +50,8 @@ PLAN_PRICES = {
     "nova": Decimal("20.00"),
 }
 PLAN_RESOLUTIONS = {"wisp": "SD", "glow": "720p", "halo": "1080p", "flare": "4k", "nova": "4k"}
+PREVIEW_PLANS = ("flare", "nova")
+EXCLUSIVE_PLANS = ("nova",)
 PAID_DAYS = 30
 LAPSE_DAYS = 45
 
