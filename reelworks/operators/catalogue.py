@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.operators import rules
 from reelworks.operators.changes import absent_rows, screen_inserts
 from reelworks.operators.inbox import accepted_records
 from reelworks.operators.relational import first_per_group, lookup, union_all
 
 # What a file's container decides about it.
 FORMAT_COLUMNS = ["video_codec", "video_quality", "resolution", "audio_codec", "audio_quality"]
+WIN_FIELDS = ["win_id", "won_on", "award", "category"]
 
 
 def accepted_films(screened: DataFrame, films: DataFrame) -> DataFrame:
@@ -33,19 +35,33 @@ def screen_files(accepted: DataFrame, files: DataFrame) -> DataFrame:
 
 def as_films(accepted: DataFrame, new_wins: DataFrame) -> DataFrame:
     """The accepted submissions with only those wins that were accepted too."""
-    win = F.struct("win_id", "won_on", "award", "category").alias("win")
+    win = F.struct(*WIN_FIELDS).alias("win")
     entries = F.sort_array(F.collect_list(F.struct("turn", win)))
     lists = new_wins.groupBy("msg_id").agg(entries["win"].alias("accepted_wins"))
     return accepted.join(lists, "msg_id", "left").withColumn("wins", F.coalesce("accepted_wins", F.array()))
 
 
+def with_wins(films: DataFrame, new_wins: DataFrame) -> DataFrame:
+    """The films with the new wins added to their lists."""
+    added = new_wins.groupBy("film_id").agg(F.sort_array(F.collect_list(F.struct(*WIN_FIELDS))).alias("added"))
+    extended = F.coalesce(F.concat("wins", "added"), "wins")
+    return films.join(added, "film_id", "left").withColumn("wins", extended).drop("added")
+
+
 def as_files(new_files: DataFrame, files: DataFrame) -> DataFrame:
-    """New files in the shape of the stored ones: with their container's formats, and as yet without languages."""
+    """New files in the shape of the stored ones: with their container's formats, and as yet without languages.
+
+    A quality that is out of range is not handed on.
+    """
+    qualities = {
+        name: F.expr(f"if({rules.out_of_range(name, name)}, NULL, {name})")
+        for name in ("video_quality", "audio_quality")
+    }
     known = files.where(F.col("video_codec").isNotNull()).select("container_id", *FORMAT_COLUMNS).distinct()
     no_languages = F.array().cast("array<string>")
     return (
         lookup(new_files, first_per_group(known, ["container_id"], FORMAT_COLUMNS), ["container_id"])
-        .withColumns({"audio_languages": no_languages, "subtitle_languages": no_languages})
+        .withColumns(qualities | {"audio_languages": no_languages, "subtitle_languages": no_languages})
         .select(files.columns)
     )
 

@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelworks.operators import inbox, ratings
-from reelworks.operators.changes import absent_rows, keyed_update
+from reelworks.operators import catalogue, inbox, ratings
+from reelworks.operators.changes import keyed_update, screen_inserts
 from reelworks.operators.history import in_catalogue
+from reelworks.operators.relational import union_all
+from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
 from reelworks.sources.schemas import PRIMARY_KEYS
 from reelworks.sources.scratch import materialize, materialize_all
@@ -33,22 +36,31 @@ def store_ratings(tables: Warehouse, commit: Commit, single_award: bool = False)
 def incremental_ratings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store the new reviews and wins in the inbox, and rate just the films they touch. Returns how those changed."""
+    """Store the new reviews and wins in the inbox, and rate just the films they touch. Returns how those changed.
+
+    ``rating_log`` says of each sound message whether it was appended, and if not, why.
+    """
     tables = Warehouse(spark, input_dir, output_dir)
     films, reviews, wins = tables["films"], tables["reviews"], tables["award_wins"]
-    screened = materialize(inbox.screen_kinds(tables["inbox"], run_date, "review", "win"))
+    messages = inputs.undecided(tables, tables["inbox"], "rating_log")
+    screened = materialize(inbox.screen_kinds(messages, run_date, "review", "win"))
 
-    def additions(kind: str, table: str) -> DataFrame:
-        incoming = in_catalogue(inbox.accepted_records(screened, kind), films)
-        return absent_rows(tables[table], incoming, PRIMARY_KEYS[table], ["msg_id"])[tables[table].columns]
+    def judge(kind: str, table: str) -> DataFrame:
+        incoming = inbox.accepted_records(screened, kind)
+        orphans = incoming.join(films, "film_id", "left_anti").withColumn("status", F.lit("unknown_film"))
+        inserts = screen_inserts(tables[table], in_catalogue(incoming, films), PRIMARY_KEYS[table], "msg_id")
+        return inserts.unionByName(orphans)
 
-    new_reviews, new_wins = materialize_all(additions("review", "reviews"), additions("win", "award_wins"))
+    judged = materialize_all(judge("review", "reviews"), judge("win", "award_wins"))
+    new_reviews = judged[0].where("status = 'appended'").select(reviews.columns)
+    new_wins = judged[1].where("status = 'appended'").select(wins.columns)
     changes = materialize(ratings.rating_changes(films, reviews, wins, new_reviews, new_wins))
     new_ratings = changes.selectExpr("film_id", "rating_after AS rating")
     with tables.commit() as commit:
         commit.append("reviews", new_reviews)
         commit.append("award_wins", new_wins)
-        commit.replace("films", keyed_update(films, new_ratings, ["film_id"]))
+        commit.replace("films", keyed_update(catalogue.with_wins(films, new_wins), new_ratings, ["film_id"]))
+        commit.append("rating_log", union_all(judged).select("msg_id", "film_id", "status"))
     return changes
 
 

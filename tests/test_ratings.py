@@ -71,4 +71,6 @@ def test_incremental_ratings_equal_a_full_refresh(spark, data, output):
     exported = dict(rows(Warehouse(spark, data)["films"], "film_id", "rating"))
     assert dict(rows(Warehouse(spark, data, output)["films"], "film_id", "rating")) == exported | after
     assert incremental_ratings(spark, data, output).count() == 0
+    tables = Warehouse(spark, data, output)
+    assert rows(unfold("award_wins", tables["films"])) == rows(tables["award_wins"])
     assert after.items() <= dict(rows(refresh_film_ratings(spark, data, output), "film_id", "rating")).items()
