@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.relational import lookup, spread, top_per_group, union_all
+from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all
 from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
 from reelworks.policy import RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_with
@@ -29,6 +29,9 @@ ANY_FILM = "film:"
 # The number of places on the first page of a list.
 FIRST_PAGE = 16
 
+# A film with up to this many common traits names all its shelves; one with more has too many, and is searched for.
+MAX_NAMED_TRAITS = 7
+
 
 def recommend(
     users: DataFrame,
@@ -47,7 +50,7 @@ def recommend(
 
     viewers, seen = materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth"))
     wanted = _wanted_shelves(viewers)
-    shelves = materialize(_fill_shelves(wanted, by_trait, seen["deepest"] or k))
+    shelves = materialize(_fill_shelves(wanted, _common_traits(by_trait, common), seen["deepest"] or k))
 
     # A shelf's first ``depth`` places hold k unseen films, so nothing that scores below the last of them can win.
     shelf_score = (F.col("points") + F.col("rating_points")).alias("score")
@@ -107,26 +110,53 @@ def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common
     )
 
 
-def _wanted_shelves(viewers: DataFrame) -> DataFrame:
-    """One row per user and set of their common favourites, with its ``shelf`` and the ``points`` that it is worth."""
+def _common_traits(by_trait: DataFrame, common: DataFrame) -> DataFrame:
+    """Per film: its ``rating_points`` and its ``common`` traits, rarest first."""
+    entry = F.when(F.col("n_films").isNotNull() & (F.col("trait") != ANY_FILM), F.struct("n_films", "trait"))
+    by_film = lookup(by_trait, common, ["trait"]).groupBy("film_id", "rating_points")
+    return by_film.agg(F.sort_array(F.collect_list(entry)).alias("common"))
+
+
+def _shelves_of(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``subset`` of its ``common`` traits, with the ``shelf`` of that set."""
     return (
-        viewers.withColumn("subset", F.expr("explode(sequence(0, shiftleft(1, size(common)) - 1))"))
-        .withColumn("subset", F.expr("filter(common, (favourite, place) -> getbit(subset, place) = 1)"))
+        rows.withColumn("subset", F.expr("explode(sequence(0, shiftleft(1, size(common)) - 1))"))
+        .withColumn("subset", F.expr("filter(common, (entry, place) -> getbit(subset, place) = 1)"))
         .withColumn("shelf", _with_any_film("subset.trait"))
-        .withColumn("points", F.expr("aggregate(subset.points, 0, (total, points) -> total + points)"))
     )
 
 
-def _fill_shelves(wanted: DataFrame, by_trait: DataFrame, deepest: int) -> DataFrame:
-    """Each shelf as far as anyone reads it. Its films are found among those with its rarest trait."""
-    members = (
-        spread(wanted.groupBy("shelf").agg(F.max("depth").alias("depth")))
-        .withColumn("trait", F.col("shelf")[0])
-        .join(by_trait, "trait")
+def _wanted_shelves(viewers: DataFrame) -> DataFrame:
+    """One row per user and set of their common favourites, with its ``shelf`` and the ``points`` that it is worth."""
+    return _shelves_of(viewers).withColumn("points", F.expr("aggregate(subset.points, 0, (total, n) -> total + n)"))
+
+
+def _fill_shelves(wanted: DataFrame, films: DataFrame, deepest: int) -> DataFrame:
+    """Each shelf as far as anyone reads it.
+
+    Films join their shelves by name, so that work grows with the catalogue and no joined row is thrown away. Only the
+    few with very many common traits are tested against each shelf that begins with one of those.
+    """
+    shelves = wanted.groupBy("shelf").agg(F.max("depth").alias("depth"))
+    names_shelves = F.size("common") <= MAX_NAMED_TRAITS
+    named = _shelves_of(films.where(names_shelves)).join(shelves, "shelf")
+    searched = (
+        films.where(~names_shelves)
+        .withColumn("traits", _with_any_film("common.trait"))
+        .withColumn("trait", F.explode("traits"))
+        .join(shelves.withColumn("trait", F.col("shelf")[0]), "trait")
         .where(F.size(F.array_except("shelf", "traits")) == 0)
-        .select("shelf", "depth", "film_id", "rating_points")
     )
-    in_order = top_per_group(members, ["shelf"], [F.desc("rating_points"), "film_id"], deepest)
+    members = union_all(found.select("shelf", "depth", "film_id", "rating_points") for found in (named, searched))
+
+    # Only the shelves of very long histories are too deep to be cut before the shuffle.
+    order, is_shallow = [F.desc("rating_points"), "film_id"], F.col("depth") <= MAX_EARLY_CUT
+    if deepest <= MAX_EARLY_CUT:
+        in_order = top_per_group(members, ["shelf"], order, deepest)
+    else:
+        members = materialize(members)
+        parts = [(members.where(is_shallow), MAX_EARLY_CUT), (members.where(~is_shallow), deepest)]
+        in_order = union_all(top_per_group(part, ["shelf"], order, depth) for part, depth in parts)
     return in_order.where("pos <= depth").drop("depth")
 
 

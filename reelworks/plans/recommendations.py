@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.functions.calendar import midnight
+from reelworks.functions.calendar import day_of, midnight
 from reelworks.operators import recommend, tastes
 from reelworks.operators.history import of_subscribers
 from reelworks.operators.relational import union_all, with_keys_of
@@ -15,6 +15,9 @@ from reelworks.policy import RUN_DATE
 from reelworks.sources.scratch import concurrently, materialize, materialize_all
 from reelworks.sources.warehouse import Commit, Warehouse
 
+# The note of the last day on which a view behind the stored lists was logged.
+COVERED_UNTIL = "recommendations/logged_until"
+
 
 def refresh_recommendations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace every subscriber's stored list with their five best unseen films. Returns the lists."""
@@ -27,6 +30,7 @@ def refresh_recommendations(spark: SparkSession, input_dir: str, output_dir: str
 def store_recommendations(tables: Warehouse, commit: Commit) -> None:
     """Replace the recommendations table."""
     commit.replace("recommendations", _lists(tables, tables["subscribers"], inputs.facts(tables, *PAIR)))
+    commit.progress[COVERED_UNTIL] = _last_logged(tables["viewings"], date.min)
 
 
 def stored_recommendations(tables: Warehouse) -> DataFrame:
@@ -46,22 +50,25 @@ def show_recommendations(spark: SparkSession, input_dir: str, output_dir: str |
 def incremental_recommendations(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Replace the stored lists of just the users with views logged since the day before. Returns what changed.
+    """Replace the stored lists of just the users with newly logged views. Returns what changed.
 
-    If no lists are stored yet, those of the views logged until then are stored first.
+    A view is new if it was logged since the lists were made, or since the day before the run date. If no lists are
+    stored yet, those of the views logged until then are stored first.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    is_new = F.col("logged_at") >= midnight(run_date - timedelta(days=1))
+    since = run_date - timedelta(days=1)
     if "recommendations" not in tables:
-        earlier = inputs.facts(tables, *PAIR, "logged_at").where(~is_new)
-        with tables.commit() as commit:
+        earlier = inputs.facts(tables, *PAIR, "logged_at").where(F.col("logged_at") < midnight(since))
+        with tables.commit({COVERED_UNTIL: str(since)}) as commit:
             commit.replace("recommendations", _lists(tables, tables["subscribers"], earlier))
 
-    new_facts = inputs.facts_of_views(tables, tables["viewings"].where(is_new), "user_id")
+    since = min(since, date.fromisoformat(tables.progress(COVERED_UNTIL) or str(since)))
+    new_views = tables["viewings"].where(F.col("logged_at") >= midnight(since))
+    new_facts = inputs.facts_of_views(tables, new_views, "user_id")
     users = materialize(with_keys_of(tables["subscribers"].select("user_id"), new_facts, ["user_id"]))
     old_lists = of_subscribers(tables["recommendations"], users)
     new_lists = materialize(_lists(tables, users, inputs.facts_of_users(tables, users, *PAIR)))
-    with tables.commit() as commit:
+    with tables.commit({COVERED_UNTIL: _last_logged(new_views, since)}) as commit:
         commit.replace_keys("recommendations", new_lists, users)
     return recommend.list_changes(old_lists, new_lists)
 
@@ -103,6 +110,10 @@ def recommendation_backtest(
     return recommend.hit_rates(union_all(concurrently(spark, lists, methods)), later)
 
 
+def _last_logged(viewings: DataFrame, default: date) -> str:
+    return str(viewings.agg(F.max(day_of("logged_at"))).first()[0] or default)
+
+
 def _lists(tables: Warehouse, users: DataFrame, facts: DataFrame) -> DataFrame:
     watched, catalogue = materialize_all(tastes.watched_films(facts), _catalogue(tables))
     return recommend.recommend(users, watched, tastes.favourites(watched, catalogue), catalogue)

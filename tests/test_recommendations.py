@@ -1,6 +1,8 @@
 import math
 import random
+import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -8,11 +10,18 @@ from reelworks.operators.recommend import look_up, recommend
 from reelworks.operators.relational import MAX_EARLY_CUT
 from reelworks.operators.tastes import favourites, film_profiles, score_pairs
 from reelworks.plans import delivery_sql, recommendations_sql
+from reelworks.plans.audience import view_facts
 from reelworks.plans.delivery import prefetch_gain, refresh_cache
-from reelworks.plans.recommendations import incremental_recommendations, refresh_recommendations, show_recommendations
+from reelworks.plans.recommendations import (
+    incremental_recommendations,
+    refresh_recommendations,
+    show_recommendations,
+    user_tastes,
+)
+from reelworks.session import overridden
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows
-from tests.samples import cast, frame, table
+from tests.samples import at, cast, frame, table
 
 WATCHED = "user_id string, film_id string, n_views bigint"
 
@@ -122,3 +131,41 @@ def test_an_incremental_update_ends_equal_to_a_full_refresh(spark, data, output)
     changes = incremental_recommendations(spark, data, output)
     assert_matches_sql(changes, data, recommendations_sql.INCREMENTAL_RECOMMENDATIONS)
     assert_matches_sql(Warehouse(spark, data, output)["recommendations"], data, recommendations_sql.RECOMMENDATIONS)
+
+
+def test_an_update_after_a_pause_takes_in_every_view_since_the_lists_were_made(spark, export, output):
+    export.add("films", {}, {"film_id": "other"})
+    for name in ("film_files", "subscribers", "connections"):
+        export.add(name, {})
+    export.add("viewings", {"device_id": "stranger"})
+    assert rows(refresh_recommendations(spark, export.path, output), "film_id") == [("film",), ("other",)]
+
+    export.add("viewings", {"logged_at": at(2 * 24 * 60)})
+    changes = incremental_recommendations(spark, export.path, output, date(2024, 4, 8))
+    assert rows(changes, "film_id", "change") == [("film", "removed"), ("other", "rescored")]
+    stored = Warehouse(spark, export.path, output)["recommendations"]
+    assert rows(stored) == rows(refresh_recommendations(spark, export.path))
+
+
+def test_a_hot_file_is_split_and_a_hot_user_is_cut_down_before_the_shuffle(spark, export, capsys):
+    names = [f"f{number}" for number in range(3000)]
+    export.add("films", *({"film_id": name, "director_id": name} for name in names))
+    export.add("film_files", *({"file_id": name, "film_id": name} for name in names))
+    export.add("subscribers", {})
+    visits = [{"conn_ts": at(number)} for number in range(24_000)]
+    export.add("connections", *visits)
+    export.add("viewings", *(visit | {"file_id": names[n % 3000 * (n % 2)]} for n, visit in enumerate(visits)))
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with overridden(spark, small_cluster):
+        facts, tastes = view_facts(spark, export.path), user_tastes(spark, export.path)
+        assert len(facts.collect()) == 24_000 and ("user", "director", 1, "f0", 12_000) in tastes.collect()
+    facts.explain()
+    assert "Join(skew=true) [file_id" in capsys.readouterr().out
+    tastes.explain()
+    assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
