@@ -15,6 +15,7 @@ from reelworks.plans import (
     catalogue,
     charts,
     delivery,
+    intake,
     learning,
     loading,
     playback,
@@ -31,6 +32,7 @@ from reelworks.streaming.runner import Pace
 
 JOB_MODULES = (
     loading,
+    intake,
     audit,
     catalogue,
     ratings,
