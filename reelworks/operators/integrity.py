@@ -1,10 +1,11 @@
-"""Checks of the eight exported tables against their declared rules.
+"""Checks of the twenty tables against their declared rules.
 
 Each check takes the tables by name and reports violations as ``table_name, rule, row_key``. A row key is the values of
-the primary key joined by ``|``. Only offending rows are shuffled, except where a check needs a join or a count.
+the primary key joined by ``|``. A fault in something that the export folds into another row is mostly reported under
+that row. Only offending rows are shuffled, except where a check needs a join or a count.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,18 +15,32 @@ from pyspark.sql import functions as F
 
 from reelworks.operators import rules
 from reelworks.operators.relational import lookup, union_all
-from reelworks.sources.export import CHILDREN, unfold
+from reelworks.policy import PLAN_PRICES
+from reelworks.sources.export import MOVED_COLUMNS, REGISTERS
 from reelworks.sources.schemas import CONNECTION_KEY, EXPORTED_TABLES, FACT_TABLES, PRIMARY_KEYS
 
 Tables = Mapping[str, DataFrame]
 
-OPTIONAL_COLUMNS = ("conn_end", "view_end", "server_id", "due_on", "due_amount", "due_plan")
+VIOLATION = ["check_name", "table_name", "rule", "row_key"]
 
-# The columns under a range rule and under a date rule. ``list.field`` stands for that field of every entry.
+OPTIONAL_COLUMNS = ("conn_end", "view_end", "server_id")
+# What no feed supplies, and so cannot be required of rows that came through one.
+UNSUPPLIED_COLUMNS = ("logged_at", "resolution", "video_codec", "video_quality", "audio_codec", "audio_quality")
+
+# The fields of the records that the export folds into lists. All are required.
+RECORD_FIELDS = {
+    "actors": dict.fromkeys(["actor_id", "first_name", "last_name"], "string"),
+    "award_wins": dict.fromkeys(["win_id", "award", "category"], "string") | {"won_on": "date"},
+    "cards": dict.fromkeys(["card_id", "card_type", "network"], "string")
+    | dict.fromkeys(["expiry_year", "expiry_month"], "int"),
+    "devices": dict.fromkeys(["device_id", "category", "resolution", "aspect_ratio"], "string"),
+}
+
+# The columns under a range rule and under a date rule.
 RANGED_COLUMNS = {
     "countries": ["lat", "lon"],
     "film_files": ["size_mb", "video_quality", "audio_quality"],
-    "subscribers": ["cards.expiry_year", "cards.expiry_month"],
+    "cards": ["expiry_year", "expiry_month"],
     "payments": ["amount"],
     "reviews": ["score"],
     "connections": ["lat", "lon", "conn_end"],
@@ -34,81 +49,93 @@ RANGED_COLUMNS = {
 DATED_COLUMNS = {
     "films": ["release_year"],
     "award_wins": ["won_on"],
-    "subscribers": ["due_on"],
+    "payments_due": ["due_on"],
     "payments": ["paid_on"],
 }
 
-# What a row can point to: the table that lists such things, and the expressions that give their keys.
-TARGETS = {
-    "film": ("films", ["film_id"]),
-    "file": ("film_files", ["file_id"]),
-    "user": ("subscribers", ["user_id"]),
-    "card": ("subscribers", ["explode(cards.card_id)"]),
-    "device": ("subscribers", ["explode(devices.device_id)"]),
-    "server": ("countries", ["explode(servers.server_id)"]),
-    "connection": ("connections", CONNECTION_KEY),
+# By table and check, the name and key under which a violation is reported where they are not the table's own.
+REPORTED_AS = {
+    **{("payments_due", check): ("subscribers", ["user_id"]) for check in ("required", "date", "foreign_key")},
+    ("cards", "range"): ("subscribers", ["user_id"]),
+    ("award_wins", "date"): ("films", ["win_id"]),
+    ("server_cache", "foreign_key"): ("film_files", ["file_id"]),
+    ("blocked_containers", "foreign_key"): ("countries", ["country"]),
 }
 
-# Lookup tables that the export repeats in every row that uses them: that table, and a key followed by its details.
+# Lookup tables that are repeated in every row that uses them: where, and a key followed by its details.
 LOOKUPS = {
     "containers": ("film_files", ["container_id", "video_codec", "audio_codec"]),
     "video_formats": ("film_files", ["video_codec", "video_quality", "resolution"]),
     "audio_formats": ("film_files", ["audio_codec", "audio_quality"]),
     "plans": ("payments", ["plan_name", "resolution"]),
-    "actors": ("films", ["inline(actors)"]),
-    "cards": ("subscribers", ["inline(cards)"]),
-    "devices": ("subscribers", ["inline(devices)"]),
+    **{name: (name, list(RECORD_FIELDS[name])) for name in REGISTERS},
 }
 
 
 @dataclass(frozen=True)
-class ForeignKey:
-    """A link from ``table`` to a target. ``values`` are the linking expressions, by default the column ``rule``."""
+class RowRule:
+    """A rule that can be judged from one row. ``broken`` is SQL."""
 
+    check: str
     table: str
     rule: str
-    target: str
-    values: Sequence[str] = ()
-
-
-FOREIGN_KEYS = (
-    ForeignKey("film_files", "film_id", "film"),
-    ForeignKey("film_files", "cached_on", "server", ["explode(cached_on)"]),
-    ForeignKey("subscribers", "default_card_id", "card"),
-    ForeignKey("payments", "user_id", "user"),
-    ForeignKey("payments", "card_id", "card"),
-    ForeignKey("reviews", "film_id", "film"),
-    ForeignKey("reviews", "user_id", "user"),
-    ForeignKey("connections", "user_id", "user"),
-    ForeignKey("connections", "device_id", "device"),
-    ForeignKey("viewings", "file_id", "file"),
-    ForeignKey("viewings", "server_id", "server"),
-    ForeignKey("viewings", "connection", "connection", CONNECTION_KEY),
-)
+    broken: str
 
 
 @dataclass(frozen=True)
-class RowRule:
-    """A rule that can be judged from one row. ``broken`` is SQL."""
+class Link:
+    """A link from ``table`` to the key of ``target``, made by the columns ``via`` or else by the column ``rule``."""
 
-    check: str
     table: str
     rule: str
-    broken: str
+    target: str
+    via: Sequence[str] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        """The linking columns."""
+        return list(self.via or [self.rule])
 
-def required_rules() -> list[RowRule]:
-    """No required column is null, and no text is too long."""
-    found = []
+
+FOREIGN_KEYS = (
+    Link("film_files", "film_id", "films"),
+    Link("server_cache", "cached_on", "servers", ["server_id"]),
+    Link("subscribers", "default_card_id", "cards"),
+    Link("payments", "user_id", "subscribers"),
+    Link("payments", "card_id", "cards"),
+    Link("reviews", "film_id", "films"),
+    Link("reviews", "user_id", "subscribers"),
+    Link("connections", "user_id", "subscribers"),
+    Link("connections", "device_id", "devices"),
+    Link("viewings", "file_id", "film_files"),
+    Link("viewings", "server_id", "servers"),
+    Link("viewings", "connection", "connections", CONNECTION_KEY),
+    Link("payments_due", "user_id", "subscribers"),
+)
+CONTAINER_LINKS = (
+    Link("film_files", "container_id", "containers"),
+    Link("blocked_containers", "blocked_containers", "containers", ["container_id"]),
+)
+PLAN_RULES = (
+    RowRule("foreign_key", "payments", "plan_name", f"plan_name NOT IN {tuple(PLAN_PRICES)}"),
+    RowRule("foreign_key", "payments_due", "due_plan", f"due_on IS NOT NULL AND plan_name NOT IN {tuple(PLAN_PRICES)}"),
+)
+
+
+def required_rules(skipped: Collection[str] = ()) -> list[RowRule]:
+    """No required column of an exported table is null, and no text is too long. ``skipped`` columns are exempt."""
+    found = [RowRule("required", "payments_due", "length:due_plan", rules.too_long("plan_name", "due_plan"))]
     for table, columns in EXPORTED_TABLES.items():
-        for name, data_type in columns.items():
-            if name not in OPTIONAL_COLUMNS:
-                found.append(RowRule("required", table, f"null:{name}", f"{name} IS NULL"))
-            if data_type == "string":
-                found.append(RowRule("required", table, f"length:{name}", rules.too_long(name, name)))
+        left_out = {*skipped, *MOVED_COLUMNS.get(table, [])}
+        found += _field_rules(table, {name: data_type for name, data_type in columns.items() if name not in left_out})
     return found
 
 
+def record_rules() -> list[RowRule]:
+    """No field of an actor, win, card or device is null or too long."""
+    return [rule for table, fields in RECORD_FIELDS.items() for rule in _field_rules(table, fields)]
+
+
 def range_rules() -> list[RowRule]:
     """Scores, sizes, qualities, coordinates, card expiry, prices and intervals are within their ranges."""
     return _value_rules("range", RANGED_COLUMNS, rules.out_of_range)
@@ -119,76 +146,85 @@ def date_rules(run_date: date) -> list[RowRule]:
     return _value_rules("date", DATED_COLUMNS, partial(rules.bad_date, run_date=run_date))
 
 
+def all_rules(run_date: date, skipped: Collection[str] = ()) -> list[RowRule]:
+    """Every rule that can be judged from one row."""
+    return [*required_rules(skipped), *record_rules(), *range_rules(), *date_rules(run_date), *PLAN_RULES]
+
+
 def broken_rules(tables: Tables, row_rules: Sequence[RowRule]) -> DataFrame:
     """The violations of the rules, with their ``check_name``. Each table is scanned once for all of its rules."""
 
     def scan(table: str) -> DataFrame:
         own = [rule for rule in row_rules if rule.table == table]
-        findings = ", ".join(f"'{rule.check}', '{rule.rule}', {rule.broken}" for rule in own)
-        # A child record is reported by its own key, under the table that lists it.
-        owner = CHILDREN[table].owner if table in CHILDREN else table
-        rows = tables[table] if table == owner else unfold(table, tables[owner])
-        return rows.where(" OR ".join(rule.broken for rule in own)).selectExpr(
-            *_identity(table, owner), f"stack({len(own)}, {findings}) AS (check_name, rule, broken)"
-        )
+        findings = ", ".join(f"{', '.join(_violation(rule.check, table, rule.rule))}, {rule.broken}" for rule in own)
+        offending = tables[table].where(" OR ".join(f"({rule.broken})" for rule in own))
+        return offending.selectExpr(f"stack({len(own)}, {findings}) AS ({', '.join(VIOLATION)}, broken)")
 
     found = union_all(map(scan, dict.fromkeys(rule.table for rule in row_rules)))
-    return found.where("broken").select("check_name", "table_name", "rule", "row_key").distinct()
+    return found.where("broken").select(VIOLATION).distinct()
+
+
+def target_keys(tables: Tables, target: str) -> DataFrame:
+    """What a link may point to, each key once. A container exists if some file gives its video codec."""
+    if target == "containers":
+        return tables["film_files"].where("video_codec IS NOT NULL").select("container_id").distinct()
+    keys = tables[target].select(PRIMARY_KEYS[target])
+    return keys.distinct() if target in (*FACT_TABLES, *REGISTERS) else keys
+
+
+def dangling_links(tables: Tables, links: Sequence[Link] = FOREIGN_KEYS) -> DataFrame:
+    """The rows that point to something that does not exist. A null points nowhere, and passes."""
+
+    def orphans(link: Link) -> DataFrame:
+        known = target_keys(tables, link.target).toDF(*link.columns)
+        dangling = lookup(tables[link.table].dropna(subset=link.columns), known, link.columns, "left_anti")
+        return dangling.selectExpr(*_violation("foreign_key", link.table, link.rule)).toDF(*VIOLATION)
+
+    return union_all(map(orphans, links)).distinct()
 
 
 def repeated_keys(tables: Tables) -> DataFrame:
-    """The keys that occur more than once in the fact tables and the genre and cast lists, with ``n_rows``."""
-    keyed = {name: tables[name] for name in FACT_TABLES} | {
+    """The keys that occur more than once in any of these tables, with ``n_rows``."""
+
+    def repeats(name: str) -> DataFrame:
+        counts = tables[name].groupBy(PRIMARY_KEYS[name]).count().where("count > 1")
+        return counts.selectExpr(*_violation("primary_key", name, "duplicate"), "count").toDF(*VIOLATION, "n_rows")
+
+    return union_all(map(repeats, tables))
+
+
+def repeated_deliveries(tables: Tables) -> DataFrame:
+    """The keys that occur more than once where an export can repeat them: in facts, genre lists and cast lists."""
+    lists = {
         "film_genres": tables["films"].selectExpr("film_id", "explode(genres) AS genre"),
         "film_cast": tables["films"].selectExpr("film_id", "explode(actors.actor_id) AS actor_id"),
     }
-    return union_all(
-        rows.groupBy(PRIMARY_KEYS[name]).count().where("count > 1").selectExpr(*_identity(name), "count AS n_rows")
-        for name, rows in keyed.items()
-    )
+    return repeated_keys({name: tables[name] for name in FACT_TABLES} | lists)
 
 
 def conflicting_lookups(tables: Tables) -> DataFrame:
     """The keys of lookup tables that come with differing details, and in how many ``n_versions``."""
 
     def conflicts(name: str) -> DataFrame:
-        owner, values = LOOKUPS[name]
-        versions = tables[owner].selectExpr(*values).distinct()
+        source, columns = LOOKUPS[name]
+        versions = tables[source].select(columns).distinct()
         counts = versions.groupBy(F.lit(name).alias("table_name"), versions[0].alias("row_key"))
         return counts.agg(F.count("*").alias("n_versions"))
 
     return union_all(map(conflicts, LOOKUPS)).where("row_key IS NOT NULL AND n_versions > 1")
 
 
-def dangling_links(tables: Tables, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """The rows that point to something that does not exist. A null points nowhere, and passes."""
-
-    def orphans(link: ForeignKey) -> DataFrame:
-        target_table, target_values = TARGETS[link.target]
-        key = [f"key_{place}" for place in range(len(target_values))]
-
-        def named(values: Sequence[str]) -> list[str]:
-            return [f"{value} AS {name}" for value, name in zip(values, key)]
-
-        known = tables[target_table].selectExpr(*named(target_values))
-        if target_table in FACT_TABLES or target_values != PRIMARY_KEYS[target_table]:
-            known = known.distinct()
-        pointing = tables[link.table].selectExpr(*PRIMARY_KEYS[link.table], *named(link.values or [link.rule]))
-        dangling = lookup(pointing.dropna(subset=key), known, key, "left_anti")
-        return dangling.selectExpr(*_identity(link.table), f"'{link.rule}' AS rule")
-
-    return union_all(map(orphans, links)).select("table_name", "rule", "row_key").distinct()
+def core_violations(tables: Tables, run_date: date) -> DataFrame:
+    """The violations of keys, foreign keys, required columns, ranges and dates."""
+    row_rules = required_rules() + range_rules() + date_rules(run_date)
+    found = [broken_rules(tables, row_rules), dangling_links(tables), repeated_deliveries(tables)]
+    return union_all(found).select(VIOLATION)
 
 
-def all_violations(tables: Tables, run_date: date) -> DataFrame:
-    """The violations of every check, as ``check_name, table_name, rule, row_key``."""
-    return union_all(
-        [
-            broken_rules(tables, required_rules() + range_rules() + date_rules(run_date)),
-            dangling_links(tables).withColumn("check_name", F.lit("foreign_key")),
-            repeated_keys(tables).drop("n_rows").selectExpr("*", "'primary_key' AS check_name", "'duplicate' AS rule"),
-        ]
-    )
+def value_violations(tables: Tables, run_date: date) -> DataFrame:
+    """The violations of every rule and link that rows from a feed can be held to."""
+    broken = broken_rules(tables, all_rules(run_date, UNSUPPLIED_COLUMNS))
+    return broken.unionByName(dangling_links(tables, FOREIGN_KEYS + CONTAINER_LINKS))
 
 
 def summarize(violations: DataFrame) -> DataFrame:
@@ -198,16 +234,21 @@ def summarize(violations: DataFrame) -> DataFrame:
     )
 
 
+def row_key(columns: Sequence[str]) -> str:
+    """SQL for the text that names a row by these columns."""
+    return f"concat_ws('|', {', '.join(f'string({name})' for name in columns)})"
+
+
+def _field_rules(table: str, fields: Mapping[str, str]) -> list[RowRule]:
+    nulls = {f"null:{name}": f"{name} IS NULL" for name in fields if name not in OPTIONAL_COLUMNS}
+    lengths = {f"length:{name}": rules.too_long(name, name) for name in fields if fields[name] == "string"}
+    return [RowRule("required", table, rule, broken) for rule, broken in (nulls | lengths).items()]
+
+
 def _value_rules(check: str, columns: Mapping[str, list[str]], broken: Callable[[str, str], str]) -> list[RowRule]:
-    found = []
-    for table, paths in columns.items():
-        for path in paths:
-            listed, _, name = path.rpartition(".")
-            condition = f"exists({path}, value -> {broken('value', name)})" if listed else broken(name, name)
-            found.append(RowRule(check, table, name, condition))
-    return found
+    return [RowRule(check, table, name, broken(name, name)) for table, names in columns.items() for name in names]
 
 
-def _identity(table: str, reported_as: str | None = None) -> list[str]:
-    values = ", ".join(f"string({name})" for name in PRIMARY_KEYS[table])
-    return [f"'{reported_as or table}' AS table_name", f"concat_ws('|', {values}) AS row_key"]
+def _violation(check: str, table: str, rule: str) -> list[str]:
+    name, key = REPORTED_AS.get((table, check), (table, PRIMARY_KEYS[table]))
+    return [f"'{check}'", f"'{name}'", f"'{rule}'", row_key(key)]

@@ -1,58 +1,131 @@
-"""Checking the export against its keys, links, required fields, ranges and date rules. Nothing in it is changed."""
+"""Checking tables against their keys, links, required fields, ranges and date rules. No checked table is changed.
+
+The single checks and ``integrity_audit`` see what jobs have stored in ``output_dir``, and the export for the rest.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelworks.operators import integrity
+from reelworks.operators import constraints, integrity
+from reelworks.operators.integrity import VIOLATION, Tables
+from reelworks.operators.relational import union_all
+from reelworks.plans import inputs, intake
 from reelworks.policy import RUN_DATE
-from reelworks.sources.export import Export
-from reelworks.sources.schemas import EXPORTED_TABLES
-from reelworks.sources.scratch import materialize
+from reelworks.sources.schemas import PRIMARY_KEYS
+from reelworks.sources.scratch import materialize, materialize_all
 from reelworks.sources.warehouse import Warehouse
 
 
 def integrity_audit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Run all five checks. Stores every violation, and a summary per rule under the run date, which it returns."""
+    """Check keys, foreign keys, required columns, ranges and dates, and store every violation.
+
+    Returns a summary per rule, which is also stored under the run date.
+    """
     tables = Warehouse(spark, input_dir, output_dir)
-    violations = materialize(integrity.all_violations(_exported(spark, input_dir), run_date))
+    violations = materialize(integrity.core_violations(_current(tables), run_date))
     with tables.commit() as commit:
         commit.replace("violations", violations)
         commit.replace_day("audit_summaries", integrity.summarize(violations), run_date)
     return tables.on_day("audit_summaries", run_date)
 
 
-def check_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_warehouse(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Store, under the run date, each violation in the live tables and whether it ``is_new`` since the export.
+
+    If none of the tables is stored yet, the export is loaded and its feeds are applied first.
+    """
+    tables = Warehouse(spark, input_dir, output_dir)
+    if not any(name in tables for name in PRIMARY_KEYS):
+        tables = intake.take_in(tables, run_date)
+    exported = {name: tables.export.listings(name) for name in PRIMARY_KEYS}
+    before, now, repeated = materialize_all(
+        integrity.value_violations(exported, run_date).withColumn("is_new", F.lit(False)),
+        integrity.value_violations(_current(tables), run_date),
+        integrity.repeated_keys({name: tables.unique(name) for name in PRIMARY_KEYS}).select(VIOLATION),
+    )
+    found = now.unionByName(repeated).join(before, VIOLATION, "left").fillna(True, "is_new")
+    with tables.commit() as commit:
+        commit.replace_day("warehouse_violations", found, run_date)
+    return tables.on_day("warehouse_violations", run_date)
+
+
+def enforce_constraints(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Copy what the declared rules allow of each table to ``kept_<table>``, and the rest to ``refused_rows``.
+
+    Returns how many rows of each table are kept, are broken, and depend on a refused one.
+    """
+    tables = Warehouse(spark, input_dir, output_dir)
+    judged = constraints.judge_tables({name: tables.unique(name) for name in PRIMARY_KEYS}, _current(tables), run_date)
+    with tables.commit() as commit:
+        for name, rows in judged.items():
+            commit.replace(f"kept_{name}", constraints.kept_rows(rows))
+        commit.replace("refused_rows", constraints.refused_rows(judged))
+
+    statuses = [rows.select(F.lit(name).alias("table_name"), "status") for name, rows in judged.items()]
+    counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in ("kept", "broken", "dependent")]
+    return union_all([inputs.table_names(spark), *statuses]).groupBy("table_name").agg(*counts)
+
+
+def check_primary_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The keys that occur more than once in the fact tables and the genre and cast lists."""
-    return integrity.repeated_keys(_exported(spark, input_dir))
+    return integrity.repeated_deliveries(_current(Warehouse(spark, input_dir, output_dir))).drop("check_name", "rule")
 
 
-def check_lookup_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The containers, codecs, plans, actors, cards and devices that the export describes in more than one way."""
-    return integrity.conflicting_lookups(_exported(spark, input_dir))
+def check_lookup_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The containers, codecs, plans, actors, cards and devices that are described in more than one way."""
+    return integrity.conflicting_lookups(_current(Warehouse(spark, input_dir, output_dir)))
 
 
-def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows that point to a film, user, card, device, file, server or connection that does not exist."""
-    return integrity.dangling_links(_exported(spark, input_dir))
+    return integrity.dangling_links(_current(Warehouse(spark, input_dir, output_dir))).drop("check_name")
+
+
+def check_lookup_links(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The files, container blocks, payments and dues that name a container or plan that does not exist."""
+    tables = _current(Warehouse(spark, input_dir, output_dir))
+    containers = integrity.dangling_links(tables, integrity.CONTAINER_LINKS)
+    return containers.unionByName(integrity.broken_rules(tables, integrity.PLAN_RULES)).drop("check_name")
 
 
-def check_required(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_required(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows with a missing required value or with text that is too long."""
-    return integrity.broken_rules(_exported(spark, input_dir), integrity.required_rules()).drop("check_name")
+    return _broken(Warehouse(spark, input_dir, output_dir), integrity.required_rules())
 
 
-def check_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_folded_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The actors, wins, cards and devices that are listed with a missing value or with text that is too long."""
+    return _broken(Warehouse(spark, input_dir, output_dir), integrity.record_rules())
+
+
+def check_ranges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows with a score, size, quality, coordinate, card expiry, price or interval out of range."""
-    return integrity.broken_rules(_exported(spark, input_dir), integrity.range_rules()).drop("check_name")
+    return _broken(Warehouse(spark, input_dir, output_dir), integrity.range_rules())
 
 
-def check_dates(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def check_dates(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """The films, wins and payments dated after the run date, and the due dates that it has reached."""
-    return integrity.broken_rules(_exported(spark, input_dir), integrity.date_rules(run_date)).drop("check_name")
+    return _broken(Warehouse(spark, input_dir, output_dir), integrity.date_rules(run_date))
+
+
+def _broken(tables: Warehouse, row_rules: list[integrity.RowRule]) -> DataFrame:
+    return integrity.broken_rules(_current(tables), row_rules).drop("check_name")
 
 
-def _exported(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    return {name: Export(spark, input_dir).read(name) for name in EXPORTED_TABLES}
+def _current(tables: Warehouse) -> Tables:
+    """The tables as the checks want them: with repeats where there are any, and each card once for each holder."""
+    current = {name: tables[name] if name in tables else tables.export.listings(name) for name in PRIMARY_KEYS}
+    current["viewings"] = tables["viewings"]
+    if "cards" in tables:
+        current["cards"] = current["cards"].join(tables["card_holders"], "card_id", "left")
+    return current

@@ -130,3 +130,118 @@ WITH violations AS (
     UNION ALL SELECT 'date', * FROM ({CHECK_DATES}))
 SELECT check_name, table_name, rule, count(*) AS n_violations, min(row_key) AS first_key FROM violations GROUP BY ALL
 """
+
+_CONTAINERS = "(SELECT container_id FROM film_files WHERE video_codec IS NOT NULL)"
+_PLANS = "('wisp', 'glow', 'halo', 'flare', 'nova')"
+
+CHECK_LOOKUP_LINKS = _violations(
+    ("film_files", "container_id", f"container_id NOT IN {_CONTAINERS}"),
+    ("countries", "blocked_containers", f"NOT list_has_all(ARRAY{_CONTAINERS}, blocked_containers)"),
+    ("payments", "plan_name", f"plan_name NOT IN {_PLANS}"),
+    ("subscribers", "due_plan", f"due_on IS NOT NULL AND due_plan NOT IN {_PLANS}"),
+)
+
+_RECORDS = {
+    "actors": ("unnest(actors) AS e FROM films", "actor_id first_name last_name"),
+    "award_wins": ("unnest(wins) AS e FROM films", "win_id won_on award category"),
+    "cards": ("unnest(cards) AS e FROM subscribers", "card_id expiry_year expiry_month card_type network"),
+    "devices": ("unnest(devices) AS e FROM subscribers", "device_id category resolution aspect_ratio"),
+}
+
+CHECK_FOLDED_RECORDS = "\nUNION ".join(
+    f"""SELECT '{table}' AS table_name, if(e.{field} IS NULL, 'null:{field}', 'length:{field}') AS rule,
+           e.{fields.split()[0]} AS row_key
+    FROM (SELECT {entries}) WHERE e.{field} IS NULL OR length(e.{field}::VARCHAR) > 50"""
+    for table, (entries, fields) in _RECORDS.items()
+    for field in fields.split()
+)
+
+
+def _faulty(table: str, key: str, rules: str = "true") -> str:
+    return f"({key}) IN (SELECT row_key FROM faults WHERE table_name = '{table}' AND {rules})"
+
+
+def _own_rows(table: str, rules: str = "true") -> tuple[str, str, str]:
+    return f"* FROM {table}", _ROW_KEYS[table], _faulty(table, _ROW_KEYS[table], rules)
+
+
+def _entries(owner: str, entries: str, broken: str = "false") -> tuple[str, str, str]:
+    return f"{_ROW_KEYS[owner]} AS owner, unnest({entries}) AS e FROM {owner}", "(owner, e)", broken
+
+
+# Each table's rows, their key, what breaks one, and what it refers to; a table follows those that it refers to.
+_CONSTRAINED = {
+    "countries": (*_own_rows("countries", "rule <> 'blocked_containers'"), {}),
+    "films": (*_own_rows("films", "rule <> 'won_on'"), {}),
+    "actors": (_RECORDS["actors"][0], "e.actor_id", _faulty("actors", "e.actor_id"), {}),
+    "devices": (_RECORDS["devices"][0], "e.device_id", _faulty("devices", "e.device_id"), {}),
+    "cards": (
+        _RECORDS["cards"][0],
+        "e.card_id",
+        f"{_faulty('cards', 'e.card_id')} OR e.expiry_year < 0 OR e.expiry_month NOT BETWEEN 0 AND 12",
+        {},
+    ),
+    "servers": ("country, unnest(servers) AS e FROM countries", "e.server_id", "false", {"countries": "country"}),
+    "blocked_containers": (
+        *_entries("countries", "blocked_containers", f"e NOT IN {_CONTAINERS}"),
+        {"countries": "owner"},
+    ),
+    "award_wins": (
+        "film_id, unnest(wins) AS e FROM films",
+        "e.win_id",
+        f"{_faulty('award_wins', 'e.win_id')} OR e.won_on > DATE '2024-03-30'",
+        {"films": "film_id"},
+    ),
+    "film_genres": (*_entries("films", "genres"), {"films": "owner"}),
+    "film_cast": (
+        *_entries("films", "[a.actor_id FOR a IN actors]", "length(e) > 50"),
+        {"films": "owner", "actors": "e"},
+    ),
+    "film_files": (*_own_rows("film_files", "rule <> 'cached_on'"), {"films": "film_id"}),
+    "file_audio": (*_entries("film_files", "audio_languages"), {"film_files": "owner"}),
+    "file_subtitles": (*_entries("film_files", "subtitle_languages"), {"film_files": "owner"}),
+    "server_cache": (
+        *_entries("film_files", "cached_on", f"e NOT IN {_SERVERS}"),
+        {"film_files": "owner", "servers": "e"},
+    ),
+    "subscribers": (*_own_rows("subscribers", "NOT regexp_matches(rule, 'due|expiry')"), {"cards": "default_card_id"}),
+    "payments_due": (
+        "* FROM subscribers WHERE due_on IS NOT NULL",
+        "user_id",
+        _faulty("subscribers", "user_id", "contains(rule, 'due_')"),
+        {"subscribers": "user_id"},
+    ),
+    "payments": (*_own_rows("payments"), {"subscribers": "user_id", "cards": "card_id"}),
+    "reviews": (*_own_rows("reviews"), {"films": "film_id", "subscribers": "user_id"}),
+    "connections": (*_own_rows("connections"), {"subscribers": "user_id", "devices": "device_id"}),
+    "viewings": (
+        *_own_rows("viewings", "NOT contains(rule, 'server_id')"),
+        {"film_files": "file_id", "connections": _ROW_KEYS["connections"]},
+    ),
+}
+
+
+def _judged(table: str, rows: str, key: str, broken: str, references: dict[str, str]) -> str:
+    refused = "".join(
+        f" OR ({value}) IN (SELECT id FROM judged_{target} WHERE refused)" for target, value in references.items()
+    )
+    return f"""judged_{table} AS MATERIALIZED (
+    SELECT {key} AS id, bool_or(({broken}) IS TRUE) AS broken, bool_or(({broken}{refused}) IS TRUE) AS refused
+    FROM (SELECT {rows}) GROUP BY 1)"""
+
+
+ENFORCE_CONSTRAINTS = (
+    "WITH faults AS MATERIALIZED ("
+    + "\nUNION ".join(
+        [CHECK_FOREIGN_KEYS, CHECK_LOOKUP_LINKS, CHECK_REQUIRED, CHECK_FOLDED_RECORDS, CHECK_RANGES, CHECK_DATES]
+    )
+    + "),\n"
+    + ",\n".join(_judged(table, *described) for table, described in _CONSTRAINED.items())
+    + "\nUNION ALL ".join(
+        f"""
+SELECT '{table}' AS table_name, count(*) FILTER (NOT refused) AS n_kept, count(*) FILTER (broken) AS n_broken,
+       count(*) FILTER (refused AND NOT broken) AS n_dependent
+FROM judged_{table}"""
+        for table in _CONSTRAINED
+    )
+)

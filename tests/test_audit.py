@@ -1,10 +1,27 @@
 from datetime import date
 
-from reelworks.plans import audit_sql
+from reelworks.operators.constraints import REFERENCES
+from reelworks.operators.integrity import dangling_links
+from reelworks.plans import audit, audit_sql
 from reelworks.plans.audit import check_dates, check_ranges, integrity_audit
+from reelworks.plans.loading import append_dues, append_payments
+from reelworks.sources.schemas import PRIMARY_KEYS
 from reelworks.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, rows
-from tests.samples import at, server, wins
+from tests.compare import assert_matches_sql, assert_result, rows
+from tests.samples import at, cast, server, wins
+from tests.test_inbox import DUE, PAYMENT, messages
+
+VIOLATION = "table_name string, rule string, row_key string"
+NOON_KEY = "2024-03-30 12:00:00"
+CARD = {"card_id": "card", "expiry_year": 2030, "expiry_month": 0, "card_type": "debit", "network": "net"}
+DEVICE = {"device_id": "device", "category": "tv", "resolution": "4k", "aspect_ratio": "16:9"}
+
+
+def add_clean_rows(export, card=CARD):
+    export.add("countries", {"servers": [server()]})
+    export.add("subscribers", {"cards": [card], "devices": [DEVICE]})
+    for name in ("films", "film_files", "payments", "reviews", "connections", "viewings"):
+        export.add(name, {})
 
 
 def test_the_audit_stores_every_violation_that_it_sums_up(spark, data, output):
@@ -14,10 +31,7 @@ def test_the_audit_stores_every_violation_that_it_sums_up(spark, data, output):
 
 
 def test_clean_tables_give_no_rows(spark, export):
-    export.add("countries", {"servers": [server()]})
-    export.add("subscribers", {"cards": [{"card_id": "card", "expiry_month": 0}], "devices": [{"device_id": "device"}]})
-    for name in ("films", "film_files", "payments", "reviews", "connections", "viewings"):
-        export.add(name, {})
+    add_clean_rows(export)
     assert integrity_audit(spark, export.path).count() == 0
 
 
@@ -35,9 +49,117 @@ def test_the_run_date_passes_every_date_rule_but_that_on_dues(spark, export):
     export.add("films", {"release_year": 2020, "wins": wins("Oscar")})
     export.add("payments", {"paid_on": day})
     export.add("subscribers", {"due_on": day})
-    assert rows(check_dates(spark, export.path, day)) == [("subscribers", "due_on", "user")]
-    assert rows(check_dates(spark, export.path, date(2019, 12, 31))) == [
+    assert rows(check_dates(spark, export.path, run_date=day)) == [("subscribers", "due_on", "user")]
+    assert rows(check_dates(spark, export.path, run_date=date(2019, 12, 31))) == [
         ("films", "release_year", "film"),
         ("films", "won_on", "win0"),
         ("payments", "paid_on", "user|2020-01-01"),
     ]
+
+
+def test_repeated_keys_by_hand(spark, export):
+    export.add("films", {"genres": ["war", "war", "War"], "actors": [*cast("ann"), {"actor_id": "ann"}]})
+    export.add("payments", {}, {}, {}, {"user_id": "other", "resolution": "4k"})
+    assert_result(
+        audit.check_primary_keys(spark, export.path),
+        "table_name string, row_key string, n_rows bigint",
+        ("film_cast", "film|ann", 2),
+        ("film_genres", "film|war", 2),
+        ("payments", "user|2024-01-01", 3),
+    )
+    assert_result(
+        audit.check_lookup_keys(spark, export.path),
+        "table_name string, row_key string, n_versions bigint",
+        ("actors", "ann", 2),
+        ("plans", "halo", 2),
+    )
+
+
+def test_dangling_links_by_hand(spark, export):
+    add_clean_rows(export)
+    export.add("countries", {"country": "Bland", "blocked_containers": ["box", "tin", "jar"]})
+    export.add("film_files", {"file_id": "odd", "container_id": "tin", "video_codec": None, "cached_on": ["x", "y"]})
+    export.add("payments", *[{"user_id": "User", "card_id": None, "plan_name": "Halo"}] * 2)
+    export.add("subscribers", {"user_id": "undated", "due_plan": "gold"})
+    export.add("subscribers", {"user_id": "dated", "due_plan": "gold", "due_on": date(2030, 1, 1)})
+    export.add("viewings", {"device_id": "lost", "server_id": None})
+    assert_result(
+        audit.check_foreign_keys(spark, export.path),
+        VIOLATION,
+        ("film_files", "cached_on", "odd"),
+        ("payments", "user_id", "User|2024-01-01"),
+        ("viewings", "connection", f"{NOON_KEY}|{NOON_KEY}|lost"),
+    )
+    assert_result(
+        audit.check_lookup_links(spark, export.path),
+        VIOLATION,
+        ("countries", "blocked_containers", "Bland"),
+        ("film_files", "container_id", "odd"),
+        ("payments", "plan_name", "User|2024-01-01"),
+        ("subscribers", "due_plan", "dated"),
+    )
+
+
+def test_missing_and_overlong_values_by_hand(spark, export):
+    export.add("films", {"title": "\U0001f3ac" * 50, "description": "", "actors": cast("ann")})
+    export.add("films", {"film_id": "bad", "title": None, "description": "x" * 3001, "actors": [{"actor_id": "ann"}]})
+    export.add("subscribers", {"due_plan": "x" * 51, "cards": [CARD | {"network": " " * 51}]})
+    assert_result(
+        audit.check_required(spark, export.path),
+        VIOLATION,
+        ("films", "length:description", "bad"),
+        ("films", "null:title", "bad"),
+        ("subscribers", "length:due_plan", "user"),
+    )
+    assert_result(
+        audit.check_folded_records(spark, export.path),
+        VIOLATION,
+        ("actors", "null:first_name", "ann"),
+        ("actors", "null:last_name", "ann"),
+        ("cards", "length:network", "card"),
+    )
+
+
+def test_the_live_audit_tells_what_jobs_wrote_from_what_was_exported(spark, export, output):
+    add_clean_rows(export, CARD | {"expiry_month": 13})
+    export.add("inbox", *messages(("payment", PAYMENT | {"user_id": "ghost"}), ("due", DUE | {"user_id": "ghost"})))
+    append_payments(spark, export.path, output)
+    append_dues(spark, export.path, output)
+    assert_result(
+        audit.audit_warehouse(spark, export.path, output),
+        f"check_name string, {VIOLATION}, is_new boolean",
+        ("foreign_key", "payments", "user_id", "ghost|2024-03-30", True),
+        ("foreign_key", "subscribers", "user_id", "ghost", True),
+        ("range", "payments", "amount", "ghost|2024-03-30", True),
+        ("range", "subscribers", "expiry_month", "user", False),
+    )
+    assert integrity_audit(spark, export.path, output).count() == 4
+
+
+def test_enforcing_leaves_no_dangling_reference(spark, data, output):
+    assert_matches_sql(audit.enforce_constraints(spark, data, output), data, audit_sql.ENFORCE_CONSTRAINTS)
+    tables = Warehouse(spark, data, output)
+    assert dangling_links({name: tables[f"kept_{name}"] for name in PRIMARY_KEYS}, REFERENCES).count() == 0
+    assert not any(name in tables for name in PRIMARY_KEYS)
+
+
+def test_a_bad_card_takes_its_whole_chain_of_dependents_with_it(spark, export, output):
+    add_clean_rows(export)
+    cards = [CARD | {"expiry_year": -1}, CARD | {"card_id": "good"}]
+    overdue = {"due_on": date(2020, 1, 1)}
+    export.add("subscribers", {"user_id": "fine", "default_card_id": "good", "cards": cards} | overdue)
+    export.add("connections", {"user_id": "fine", "conn_ts": at(1)})
+    export.add("viewings", {"conn_ts": at(1), "server_id": "x" * 51})
+    audit.enforce_constraints(spark, export.path, output)
+
+    tables = Warehouse(spark, export.path, output)
+    assert rows(tables["refused_rows"], "table_name", "status", "broken_rules", "depends_on") == [
+        ("cards", "broken", ["range/expiry_year"], []),
+        ("connections", "dependent", [], ["subscribers/user"]),
+        ("payments", "dependent", [], ["subscribers/user", "cards/card"]),
+        ("payments_due", "broken", ["date/due_on"], []),
+        ("reviews", "dependent", [], ["subscribers/user"]),
+        ("subscribers", "dependent", [], ["cards/card"]),
+        ("viewings", "dependent", [], [f"connections/{NOON_KEY}|device"]),
+    ]
+    assert rows(tables["kept_viewings"], "conn_ts", "server_id") == [(at(1), None)]

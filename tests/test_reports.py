@@ -39,11 +39,14 @@ REPORTS = {
     audience.similar_films: audience_sql.SIMILAR_FILMS,
     audience.view_facts: audience_sql.VIEW_FACTS,
     audit.check_dates: audit_sql.CHECK_DATES,
+    audit.check_folded_records: audit_sql.CHECK_FOLDED_RECORDS,
     audit.check_foreign_keys: audit_sql.CHECK_FOREIGN_KEYS,
     audit.check_lookup_keys: audit_sql.CHECK_LOOKUP_KEYS,
+    audit.check_lookup_links: audit_sql.CHECK_LOOKUP_LINKS,
     audit.check_primary_keys: audit_sql.CHECK_PRIMARY_KEYS,
     audit.check_ranges: audit_sql.CHECK_RANGES,
     audit.check_required: audit_sql.CHECK_REQUIRED,
+    billing.audit_deliveries: billing_sql.AUDIT_DELIVERIES,
     billing.current_plan: billing_sql.CURRENT_PLAN,
     billing.monthly_revenue: billing_sql.MONTHLY_REVENUE,
     billing.renewals_at_risk: billing_sql.RENEWALS_AT_RISK,
