@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelworks.llm.batches import Batches
+from reelworks.llm.corpus import type_of
 from reelworks.operators.relational import shuffle_partitions
 from reelworks.sources.scratch import materialize, materialize_with
 
@@ -48,6 +49,16 @@ def url_key(url: Column | str) -> Column:
     )
 
 
+def utc_text(rows: DataFrame, column: str) -> Column:
+    """A time as ``2024-03-30 12:00:00`` in UTC, or null if it is none. One without a zone is taken to be in UTC.
+
+    ``date_format`` would pass it through the session's zone, in which some times do not exist.
+    """
+    has_zone = type_of(rows, column) == "timestamp"
+    time = F.convert_timezone(None, F.lit("UTC"), column) if has_zone else F.col(column)
+    return F.substring(time.cast("string").try_cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def capture_histories(captures: DataFrame, details: Sequence[str], run_lines: int = RUN_LINES) -> DataFrame:
     """Order captures by the key of their ``url`` and then by ``fetched_at``, to the second.
 
@@ -55,7 +66,7 @@ def capture_histories(captures: DataFrame, details: Sequence[str], run_lines: in
     ``index_line``, and the columns named in ``details``. A null time comes first, ties are ordered by the text of the
     details, and a repeated row is listed again.
     """
-    stamp = F.coalesce(F.date_format("fetched_at", "yyyyMMddHHmmss"), F.lit("-"))
+    stamp = F.coalesce(F.translate(utc_text(captures, "fetched_at"), "-: ", ""), F.lit("-"))
     line = F.concat_ws(" ", url_key("url"), stamp, F.to_json(F.struct(*details)))
     lines, seen = materialize_with(captures.select(line.alias("line")), n=F.count("*"))
     blocks = lines.mapInArrow(

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.llm.batches import Batches, chunks
+from reelworks.llm.capture_index import utc_text
 from reelworks.llm.corpus import text_or_empty
 from reelworks.operators.relational import with_group_totals
 from reelworks.sources.files import Folder
@@ -60,10 +61,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     a missing time is the start of 1970, and characters that a URL may not hold are percent-encoded. Other columns are
     ignored. Fails if the folder has archives already.
     """
-    fetched_at = F.col("fetched_at") if "fetched_at" in pages.columns else F.lit(None)
-    if dict(pages.dtypes).get("fetched_at") == "timestamp":
-        fetched_at = F.convert_timezone(None, F.lit("UTC"), fetched_at)
-    date = F.date_format(fetched_at.cast("string").try_cast("timestamp_ntz"), DATE_PATTERN)
+    fetched_at = utc_text(pages, "fetched_at") if "fetched_at" in pages.columns else F.lit(None)
+    date = F.concat(F.translate(fetched_at, " ", "T"), F.lit("Z"))
     capture = F.struct(
         F.col("page_id").cast("long").alias("page_id"),
         F.coalesce("url", F.lit(NO_URL)).alias("url"),
