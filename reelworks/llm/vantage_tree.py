@@ -18,10 +18,12 @@ ALL_BITS = (1 << 64) - 1
 HALVES = (ALL_BITS >> 32, ALL_BITS >> 32 << 32)
 
 LEAF_POINTS = 256
-# A split is the best of CANDIDATES vantage points on PROBES points, and must save a tenth of the comparisons.
+# A split is the best of CANDIDATES vantage points on PROBES points, and must save a tenth of the work.
 CANDIDATES = 16
 PROBES = 256
 MAX_WORK_LEFT = 0.9
+# The work in a branch is a power of its size: the pairs in it, or for shards, where the largest counts, far more.
+PAIRS_POWER, SHARDS_POWER = 2, 6
 # The most distances that are held at once.
 BLOCK_DISTANCES = 1 << 20
 
@@ -51,18 +53,20 @@ def metrics_of(half: int, max_distance: int) -> tuple[Metric, Metric]:
     return Metric(HALVES[half], max_distance // 2), Metric(ALL_BITS, max_distance)
 
 
-def choose_split(points: np.ndarray, metrics: tuple[Metric, ...], random: np.random.Generator) -> Split | None:
-    """The split that leaves the fewest pairs to compare, if any is worth making."""
+def choose_split(
+    points: np.ndarray, metrics: tuple[Metric, ...], power: int, random: np.random.Generator
+) -> Split | None:
+    """The split that leaves the least work, if any is worth making."""
     probes = points if len(points) <= PROBES else random.choice(points, PROBES)
     # Points from outside the data can divide a tight cluster, whose members are all equally far from one another.
     strangers = random.integers(ALL_BITS, size=CANDIDATES // 2, dtype=np.uint64)
     vantages = np.concatenate([random.choice(probes, CANDIDATES // 2), strangers])
-    best, least = None, MAX_WORK_LEFT * len(probes) ** 2
+    best, least = None, MAX_WORK_LEFT * len(probes) ** power
     for metric in metrics:
         distances = np.bitwise_count((vantages[:, None] ^ probes) & np.uint64(metric.mask))
         cells = (distances + 65 * np.arange(CANDIDATES)[:, None]).ravel()
         within = np.bincount(cells, minlength=65 * CANDIDATES).reshape(CANDIDATES, 65).cumsum(axis=1)
-        work = within[:, metric.reach :] ** 2 + (len(probes) - within[:, : 65 - metric.reach]) ** 2
+        work = within[:, metric.reach :] ** power + (len(probes) - within[:, : 65 - metric.reach]) ** power
         vantage, radius = np.unravel_index(work.argmin(), work.shape)
         if work[vantage, radius] < least:
             best, least = Split(metric, int(vantages[vantage]), int(radius)), work[vantage, radius]
@@ -79,7 +83,7 @@ class ShardTree:
         pending = [(0, sample)]
         while pending:
             node, points = pending.pop()
-            if len(points) > sample_per_shard and (split := choose_split(points, metrics, random)):
+            if len(points) > sample_per_shard and (split := choose_split(points, metrics, SHARDS_POWER, random)):
                 child = 2 * len(self.nodes) + 1
                 self.nodes[node] = split, child
                 pending += [(child + side, points[taken]) for side, taken in enumerate(split.branches(points))]
@@ -105,7 +109,7 @@ def close_pairs(
     while pending:
         members = pending.pop()
         values = points[members]
-        if len(members) > LEAF_POINTS and (split := choose_split(values, metrics, random)):
+        if len(members) > LEAF_POINTS and (split := choose_split(values, metrics, PAIRS_POWER, random)):
             pending += [members[taken] for taken in split.branches(values)]
             continue
         step = BLOCK_DISTANCES // (len(members) + 1) + 1
