@@ -46,11 +46,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 @contextmanager
 def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block."""
-    former = {name: held for name, value in settings.items() if (held := spark.conf.get(name)) != value}
+    former = {name: held for name, value in settings.items() if (held := spark.conf.get(name, None)) != value}
     for name in former:
         spark.conf.set(name, settings[name])
     try:
         yield
     finally:
         for name, held in former.items():
-            spark.conf.set(name, held)
+            if held is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, held)
