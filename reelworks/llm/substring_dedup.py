@@ -27,7 +27,7 @@ from reelworks.llm.arrays import as_bytes, offsets_of, ranges, runs, span_hashes
 from reelworks.llm.batches import Batches, map_chunks
 from reelworks.llm.corpus import keyed_texts, type_of
 from reelworks.operators.relational import lookup, with_group_totals
-from reelworks.sources.scratch import materialize
+from reelworks.sources.scratch import materialize, release
 
 WINDOW_WORDS = 35
 SEEDS_PER_SHARE = 1000
@@ -62,10 +62,12 @@ def remove_repeats(
     key = f"key {type_of(texts, 'key')}"
     unique_texts = texts.dropDuplicates(["key"])
 
-    anchors = map_chunks(texts, partial(_anchors, winnowing), f"{key}, anchor long, position int, left int, right int")
-    seeds = with_group_totals(materialize(anchors), ["anchor"], F.struct("key", "position"), "inner")
+    schema = f"{key}, anchor long, position int, left int, right int"
+    anchors = materialize(map_chunks(texts, partial(_anchors, winnowing), schema))
+    seeds = materialize(with_group_totals(anchors, ["anchor"], F.struct("key", "position"), "inner"))
+    release(anchors)
     seed = F.struct("anchor", "group_size", "position", "left", "right")
-    seeded = unique_texts.join(materialize(seeds).groupBy("key").agg(F.collect_set(seed).alias("seeds")), "key")
+    seeded = unique_texts.join(seeds.groupBy("key").agg(F.collect_set(seed).alias("seeds")), "key")
 
     contexts = map_chunks(
         seeded,
@@ -78,6 +80,7 @@ def remove_repeats(
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_extend_all, winnowing), f"{key}, start int, end int, window binary")
     )
+    release(seeds)
 
     spans = _confirmed(matches).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     results = "n_words long, n_removed long, repeats array<struct<start int, end int>>, text string"
