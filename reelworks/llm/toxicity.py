@@ -1,8 +1,8 @@
 """Toxicity scores for texts whose disguises have been undone.
 
-The score is a noisy OR: each learned term of the restored text makes it toxic with some probability of its own. So a
-few insults count as much in a long text as in a short one, and harmless words do not add up. Terms are words, both as
-restored and with doubled letters made single, since a stretched letter does not show whether it was double.
+The score is a sparse logistic regression on the terms of the restored text and on its length. Terms can only raise it,
+so friendly words do not cancel an insult. A word's terms are itself, its form with doubled letters made single, since a
+stretched letter does not show whether it was double, and its stems, which carry over to unseen inflections.
 """
 
 from functools import partial
@@ -17,40 +17,48 @@ from reelworks.llm.arrays import character_table, is_letter, offsets_of, runs, s
 from reelworks.llm.batches import map_texts
 from reelworks.llm.corpus import labelled_examples
 from reelworks.llm.deobfuscation import Deobfuscator, train_deobfuscator
-from reelworks.sources.scratch import materialize, materialize_with
+from reelworks.sources.scratch import materialize, release
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 THRESHOLD = 0.5
 
-# The share of all terms that is taken to be toxic before any example is seen.
-PRIOR_SHARE = 1e-3
-# Every term is also credited with this many clean examples, which wears down those that only accompany insults.
-PRIOR_CLEAN = 0.5
-FITTING_STEPS = 300
+# The lengths of a word's stems, and how many uses of a term count in one text.
+STEM_LETTERS = (4, 5, 6, 7)
+MAX_USES = 3
+# So many bits of a term's hash rule out most terms before the model's are searched.
+FILTER_BITS = 20
+
+# A weight costs PENALTY divided by the evidence for its term, which leaves out terms that only accompany insults.
+PENALTY = 3
+FITTING_STEPS, LEARNING_RATE = 300, 0.2
 
 _IS_LETTER = character_table(is_letter, bool)
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the ``terms`` in ascending order, each one's ``risk``, and the risk of a text without any."""
+    """The hashes of the ``terms`` in ascending order with their ``weights``, and the weights of length and bias."""
 
     deobfuscator: Deobfuscator
     terms: np.ndarray
-    risks: np.ndarray
-    background: float
+    weights: np.ndarray
+    brevity_weight: float
+    bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. A null or empty text has the background risk."""
+        """The probability that the whole text is toxic. A null or empty text scores like a short harmless one."""
         return map_texts(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        terms, offsets = _word_terms(self.deobfuscator, texts)
-        found = np.searchsorted(self.terms, terms)
-        places = np.flatnonzero((found < len(self.terms)) & (np.append(self.terms, 0)[found] == terms))
-        pairs = np.unique((np.searchsorted(offsets, places, "right") - 1) << 32 | found[places])
-        log_clean = np.bincount(pairs >> 32, np.log1p(-self.risks[pairs & 0xFFFFFFFF]), len(texts))
-        return pa.array(1 - (1 - self.background) * np.exp(log_clean))
+        terms, offsets, n_words = _word_terms(self.deobfuscator, texts)
+        possible, low_bits = np.zeros(1 << FILTER_BITS, bool), (1 << FILTER_BITS) - 1
+        possible[self.terms & low_bits] = True
+        places = np.flatnonzero(possible[terms & low_bits])
+        places = places[np.isin(terms[places], self.terms)]
+        rows = np.searchsorted(offsets, places, "right") - 1
+        pairs, uses = np.unique(rows << 32 | np.searchsorted(self.terms, terms[places]), return_counts=True)
+        found = np.bincount(pairs >> 32, self.weights[pairs & 0xFFFFFFFF] * np.minimum(uses, MAX_USES), len(texts))
+        return pa.array(_logistic(found + self.brevity_weight * _brevity(n_words) + self.bias))
 
 
 def train_toxicity_model(
@@ -58,23 +66,28 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn spelling from all documents, and at most ``max_terms`` terms from at most ``max_examples`` labelled ones.
 
-    ``labels`` is read as in ``labelled_examples``. Without toxic examples, every text gets the same low score.
+    ``labels`` is read as in ``labelled_examples``. Without toxic examples, every text scores below one half.
     """
     deobfuscator = train_deobfuscator(docs)
-    terms = map_texts("text", partial(_distinct_terms, deobfuscator), "array<long>")
-    examples, seen = materialize_with(
-        labelled_examples(docs, labels, max_examples).select(
-            F.monotonically_increasing_id().alias("example"), "label", terms.alias("terms")
-        ),
-        n=F.count("*"),
-        n_toxic=F.count_if(F.col("label") == 1),
+    description = "struct<n_words long, terms array<struct<term long, uses tinyint>>>"
+    described = map_texts("text", partial(_describe, deobfuscator), description).alias("described")
+    stored = materialize(
+        labelled_examples(docs, labels, max_examples)
+        .select(F.monotonically_increasing_id().alias("example"), "label", described)
+        .select("example", "label", "described.*")
     )
-    uses = examples.select("example", "label", F.explode("terms").alias("term"))
-    suspects = materialize(_suspects(uses, (seen["n_toxic"] + 1) / (seen["n"] + 2), max_terms))
-    blamed = uses.where("label = 1").join(F.broadcast(suspects), "term", "left_semi").drop("label").toArrow()
+    examples = stored.drop("terms").toArrow().sort_by("example")
+    base_rate = (examples["label"].to_numpy().sum() + 0.1) / (len(examples) + 1)
+    uses = stored.select("example", "label", F.inline("terms"))
+    suspects = materialize(_suspects(uses, float(base_rate), max_terms))
+    uses = uses.join(F.broadcast(suspects), "term", "left_semi").drop("label").toArrow()
     suspects = suspects.toArrow().sort_by("term")
-    risks, background = _fit_risks(suspects, blamed, seen["n"], seen["n_toxic"])
-    return ToxicityModel(deobfuscator, suspects["term"].to_numpy()[risks > 1e-4], risks[risks > 1e-4], background)
+    release(stored)
+
+    *weights, brevity_weight, bias = _fit(examples, suspects, uses, base_rate)
+    weights = np.array(weights)
+    terms = suspects["term"].to_numpy()
+    return ToxicityModel(deobfuscator, terms[weights > 0], weights[weights > 0], brevity_weight, bias)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -91,36 +104,59 @@ def _suspects(uses: DataFrame, base_rate: float, max_terms: int) -> DataFrame:
         uses.groupBy("term")
         .agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
         .where((n_toxic > 1) & (rate > base_rate + (1 - base_rate) / 4))
-        .select("term", "n", rate.alias("rate"), evidence.alias("evidence"))
+        .select("term", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
 
 
-def _fit_risks(suspects: pa.Table, blamed: pa.Table, n_examples: int, n_toxic: int) -> tuple[np.ndarray, float]:
-    """Expectation maximisation: share out the blame for each toxic example among its terms, then update their risks."""
-    n, rate, evidence = (suspects[name].to_numpy() for name in ("n", "rate", "evidence"))
-    term = np.searchsorted(suspects["term"].to_numpy(), blamed["term"].to_numpy())
-    example = np.unique(blamed["example"].to_numpy(), return_inverse=True)[1]
-    risks, background = rate / (1 + np.exp(-evidence) / PRIOR_SHARE), 0.01
-    for _ in range(FITTING_STEPS):
-        clean = (1 - background) * np.exp(np.bincount(example, np.log1p(-risks)[term], n_toxic))
-        surprise = 1 / (1 - clean)
-        risks = risks * np.bincount(term, surprise[example], len(risks)) / (n + PRIOR_CLEAN)
-        background = (background * surprise.sum() + 0.01) / (n_examples + 1)
-    return risks, float(background)
+def _fit(examples: pa.Table, suspects: pa.Table, uses: pa.Table, base_rate: float) -> np.ndarray:
+    """The weights of the suspects and of brevity, none negative, and then the bias, by projected adaptive descent."""
+    labels, brevity = examples["label"].to_numpy(), _brevity(examples["n_words"].to_numpy())
+    example = np.searchsorted(examples["example"].to_numpy(), uses["example"].to_numpy())
+    term, counts = np.searchsorted(suspects["term"].to_numpy(), uses["term"].to_numpy()), uses["uses"].to_numpy()
+    penalties = np.append(PENALTY / suspects["evidence"].to_numpy(), [PENALTY / 10, 0])
+    weights, mean, square = np.zeros((3, len(penalties)))
+    weights[-1] = np.log(base_rate / (1 - base_rate))
+    for rate in np.linspace(LEARNING_RATE, 0, FITTING_STEPS):
+        found = np.bincount(example, weights[term] * counts, len(labels))
+        errors = _logistic(found + weights[-2] * brevity + weights[-1]) - labels
+        by_term = np.bincount(term, errors[example] * counts, len(suspects))
+        gradient = np.append(by_term, [errors @ brevity, errors.sum()]) + penalties
+        mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
+        weights -= rate * mean / (np.sqrt(square) + 0.1)
+        weights[:-1] = np.maximum(weights[:-1], 0)
+    return weights
 
 
-def _word_terms(deobfuscator: Deobfuscator, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two terms of every restored word, and the offsets of the texts among them."""
-    codes, starts, _ = deobfuscator.restore(texts)
-    letters, unrepeated = _IS_LETTER.take(codes, mode="clip"), codes != shifted(codes, 1)
-    words = runs(letters)
-    terms = [span_hashes(codes, *words), span_hashes(codes[unrepeated], *runs(letters[unrepeated]))]
-    return np.stack(terms, axis=1).ravel().view(np.int64), 2 * np.searchsorted(words[0], np.append(starts, len(codes)))
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _distinct_terms(deobfuscator: Deobfuscator, texts: pa.Array) -> pa.Array:
-    terms, offsets = _word_terms(deobfuscator, texts)
-    distinct = [pa.array(own).unique() for own in np.split(terms, offsets[1:-1])]
-    return pa.ListArray.from_arrays(offsets_of(np.fromiter(map(len, distinct), np.int64)), pa.concat_arrays(distinct))
+def _brevity(n_words: np.ndarray) -> np.ndarray:
+    """Zero at a hundred words, and falling with the length: a long text has more suspect terms by chance."""
+    return -np.log((n_words + 50) / 150)
+
+
+def _word_terms(deobfuscator: Deobfuscator, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of all restored words, the offsets of the texts among them, and each text's number of words."""
+    codes, text_starts, _ = deobfuscator.restore(texts)
+    letters, unrepeated = _IS_LETTER.take(codes, mode="clip"), codes != shifted(codes, 1)
+    words, (starts, ends) = runs(letters), runs(letters[unrepeated])
+    stem_ends = [np.minimum(starts + length, ends) for length in STEM_LETTERS]
+    exact = span_hashes(codes, *words)
+    single, *stems = span_hashes(codes[unrepeated], starts, np.stack([ends, *stem_ends]))
+    # Inverting its hash keeps a stem apart from the whole word of the same letters.
+    terms = np.column_stack([exact, single, *(~stem for stem in stems)])
+    exists = np.column_stack([ends > starts, single != exact, *(ends - starts >= length for length in STEM_LETTERS)])
+    first_words = np.searchsorted(words[0], np.append(text_starts, len(codes)))
+    return terms[exists].view(np.int64), offsets_of(exists.sum(axis=1))[first_words], np.diff(first_words)
+
+
+def _describe(deobfuscator: Deobfuscator, texts: pa.Array) -> pa.Array:
+    terms, offsets, n_words = _word_terms(deobfuscator, texts)
+    counted = [pa.array(own).value_counts() for own in np.split(terms, offsets[1:-1])]
+    distinct, uses = pa.concat_arrays(counted).flatten()
+    entries = pa.StructArray.from_arrays([distinct, np.minimum(uses, MAX_USES).astype(np.int8)], ["term", "uses"])
+    lists = pa.ListArray.from_arrays(offsets_of(np.fromiter(map(len, counted), np.int64)), entries)
+    return pa.StructArray.from_arrays([n_words, lists], ["n_words", "terms"])
