@@ -15,7 +15,7 @@ TRUNCATION = 16
 # The symbols in one window: enough to keep NumPy busy, few enough to stay in the processor's cache.
 WINDOW_SYMBOLS = 16_000
 # A short stream gets fewer lanes, down to MIN_LANES, so that it still makes MIN_UPDATES updates.
-MIN_LANES, MIN_UPDATES = 8, 32
+MIN_LANES, MIN_UPDATES = 8, 128
 
 
 class Weights(NamedTuple):
