@@ -8,11 +8,12 @@ byte for byte: no hash decides that. The text is sorted once, and each further l
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.llm.corpus import join_documents, keyed_texts
+from reelworks.llm.corpus import join_documents, keyed_texts, type_of
 from reelworks.operators.relational import shuffle_partitions, union_all, with_group_totals
 from reelworks.sources.scratch import materialize, materialize_with
 
 BLOCK_BYTES = 1024
+HEAD_BYTES = 8
 
 # A value is frequent if it turns up MIN_DRAWS times among DRAWS_PER_PARTITION rows drawn for each partition.
 DRAWS_PER_PARTITION = 32
@@ -81,17 +82,20 @@ def _pairs(names: DataFrame) -> DataFrame:
 def _name_values(rows: DataFrame, n_rows: int) -> DataFrame:
     """Replace each ``value`` by a ``name``: the rank at which it first appears in sorted order.
 
-    Equal values meet in one task, so the frequent ones are named beforehand and their rows are scattered.
+    Equal values meet in one task, so the frequent ones are named beforehand and their rows are scattered. Spark
+    collects a sample of the sort keys to choose its ranges, so the order begins with a short ``head`` of each value and
+    a checksum that spreads equal heads. The whole value still decides.
     """
-    is_frequent = F.col("frequent_name").isNotNull()
+    value = F.when(F.isnull("frequent_name"), F.col("value"))
     order = {
-        "value": F.when(~is_frequent, F.col("value")),
-        "scatter": F.when(is_frequent, F.xxhash64("key", "position")),
+        "head": F.substring(value, 1, HEAD_BYTES) if type_of(rows, "value") == "binary" else value,
+        "scatter": F.when(value.isNull(), F.xxhash64("key", "position")).otherwise(F.xxhash64("value")),
+        "value": value,
     }
     ranked = (
         rows.join(F.broadcast(_frequent_values(rows, n_rows)), "value", "left")
         .withColumns(order)
-        .repartitionByRange(*order)
+        .repartitionByRange("head", "scatter")
         .sortWithinPartitions(*order)
         .withColumn("rank", F.monotonically_increasing_id())
     )
