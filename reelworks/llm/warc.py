@@ -53,13 +53,13 @@ class DamagedArchive(ValueError):
     """An archive is cut short, or a record does not match its header."""
 
 
-def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, min_revisit_bytes: int = 0) -> None:
     """Write one record for each row of ``page_id``, ``url``, ``html`` and, if present, ``fetched_at`` in UTC.
 
-    Of the pages with one payload, the smallest id is the response and the others are revisits of it. Rows that tie for
-    that id are all responses, and a null id comes last. Null html is an empty payload, a null URL is ``about:blank``,
-    a missing time is the start of 1970, and characters that a URL may not hold are percent-encoded. Other columns are
-    ignored. Fails if the folder has archives already.
+    Of the pages with one payload of at least ``min_revisit_bytes``, the smallest id is the response and the others are
+    revisits of it. Rows that tie for that id are all responses, and a null id comes last. Null html is an empty
+    payload, a null URL is ``about:blank``, a missing time is the start of 1970, and characters that a URL may not hold
+    are percent-encoded. Other columns are ignored. Fails if the folder has archives already.
     """
     fetched_at = utc_text(pages, "fetched_at") if "fetched_at" in pages.columns else F.lit(None)
     date = F.concat(F.translate(fetched_at, " ", "T"), F.lit("Z"))
@@ -72,7 +72,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     # Collisions of SHA-1, the digest in the records, can be made on purpose, so SHA-256 decides what is equal.
     first = F.min(F.when(F.isnotnull("capture.page_id"), F.col("capture")))
     rows = with_group_totals(rows.withColumn("content", F.sha2("text", 256)), ["content"], "capture", original=first)
-    rows = rows.selectExpr("capture", "text", "if(capture.page_id <=> original.page_id, NULL, original) AS original")
+    is_revisit = F.expr("NOT capture.page_id <=> original.page_id") & (F.length("text") >= min_revisit_bytes)
+    rows = rows.select("capture", "text", F.when(is_revisit, F.col("original")).alias("original"))
 
     target = Folder(pages.sparkSession, folder)
     rows.mapInArrow(partial(_write, target.uri, file_bytes), "file string").write.parquet(target / "_files/list")

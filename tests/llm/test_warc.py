@@ -76,6 +76,12 @@ def test_a_record_can_be_fetched_by_its_offset_and_a_revisit_names_its_response(
     assert f"WARC-Refers-To: {re.search('WARC-Record-ID: (.*)', response)[1]}" in revisit and "same" not in revisit
 
 
+def test_small_payloads_can_be_stored_again_instead_of_revisited(spark, output):
+    pages = [(page_id, "http://example.org/", html) for page_id, html in enumerate(["abc", "abc", "abé", "abé"])]
+    write_archives(frame(PAGES, *pages), output, min_revisit_bytes=4)
+    assert bag(read_archives(spark, output).where("record_type = 'revisit'"), "page_id", "refers_to") == {(3, 2): 1}
+
+
 def test_leftovers_of_a_lost_task_are_ignored_but_damage_is_not(spark, output):
     write_archives(frame(PAGES, (1, "http://example.org/", "text")), output)
     (archive,) = Path(output).glob("*.warc.gz")
