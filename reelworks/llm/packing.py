@@ -97,13 +97,18 @@ def pack_documents(
     return ordered.mapInArrow(partial(_pack, definition, end_id, harmonic, to_arrow_schema(schema)), schema)
 
 
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``n_tokens``, its ``ids`` end to end, and the ``offsets`` of its pieces."""
+def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = DEFAULT_HARMONIC.capacity) -> DataFrame:
+    """Each ``sequence_id`` with its ``n_tokens``, the ``offsets`` of its pieces, and their ``ids`` end to end.
+
+    The ids are padded to the capacity unless their number is a power of two, which can be batched as it is.
+    """
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda front, piece: F.concat(front, piece))
-    return gathered.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    ids = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded)
+    return gathered.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 
 def fill_sequences(pieces: Iterable[Piece], harmonic: Harmonic) -> Iterator[list[Piece]]:

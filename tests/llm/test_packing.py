@@ -14,6 +14,7 @@ from reelworks.llm import queries, token_ids
 from reelworks.llm.packing import Harmonic, Piece, assemble_sequences, fill_sequences, pack_documents
 from reelworks.llm.token_ids import Encoder
 from tests.llm.texts import ODD_ROWS, documents, odd_documents
+from tests.samples import frame
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,7 @@ def test_the_query_places_every_token_once_with_little_padding(spark, data, toke
 def test_the_encoder_gives_the_ids_of_its_tokenizer(monkeypatch, name, by_word):
     monkeypatch.setattr(token_ids, "MEMORY_BYTES", 30_000)
     path, dice = Path(os.environ["TOKENIZER_DIR"], name), random.Random(1)
-    parts = [*"    \n\t\x00\x1c\x85\xa0 　aé7.'s語\U0001f3ac", "the", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\t\x00\x1c\x85\xa0 　aé7.,'s語\U0001f3ac", "the", "'ll", "<|endoftext|>"]
     encoder = Encoder(path.read_text())
     assert encoder.by_word == by_word
     batches = [["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(400)] for _ in range(8)]
@@ -71,9 +72,17 @@ def test_a_document_is_cut_only_where_its_slot_would_be_too_empty(slack, lengths
     assert [length for _, length in Harmonic(100, 8, slack).cut(279)] == [100, 100, *lengths]
 
 
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    placed = [(0, 2, [9]), (0, 0, [7, 8]), (1, 0, [5, 300])]
+    pieces = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in placed]
+    sequences = assemble_sequences(frame("sequence_id long, offset long, length long, ids binary", *pieces), 50256, 5)
+    found = [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(sequences.collect())]
+    assert found == [[7, 8, 9, 50256, 50256], [5, 300]]
+
+
 def test_odd_rows(spark, tokenizer_file):
     packed = pack_documents(odd_documents(), tokenizer_file, 1)
-    pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
+    pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed, 0).collect()}
     expected = zip(ODD_ROWS, plain_ids(tokenizer_file, [text for _, text in ODD_ROWS]))
     tokens = Counter()
     for piece in pieces:
