@@ -12,7 +12,7 @@ from reelworks.llm.exact_dedup import drop_exact_duplicates
 from reelworks.llm.queries import packing_layout, read_table, toxicity_model
 from reelworks.llm.simhash import drop_near_duplicates
 from reelworks.llm.toxicity import drop_toxic
-from reelworks.sources.scratch import materialize
+from reelworks.sources.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(previous)
     return docs
