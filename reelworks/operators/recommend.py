@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all
 from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
-from reelworks.policy import RECOMMENDATIONS_PER_USER
+from reelworks.policy import ACTOR_POINTS, RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_with
 
 # A trait that every film has. It ends the traits of every shelf, and alone names the shelf of the whole catalogue.
@@ -60,9 +60,13 @@ def recommend(
 
     # A shelf understates the score of a film with further favourites. The greatest of a film's scores is exact.
     from_shelves = read_to_depth(_wanted_shelves(viewers), shelves, "shelf").select(*PAIR, "bar", shelf_score)
+    # Comparing casts is the costly part, and most films would miss the bar even if they had every favourite actor.
+    best_cast = ACTOR_POINTS * F.least(F.size("top_actors"), F.size("actor_ids"))
+    ceiling = F.col("rating_points") + taste_points("genre") + taste_points("director") + best_cast
     from_rare_traits = (
         viewers.withColumn("trait", F.explode("rare"))
         .join(by_trait, "trait")
+        .where(F.col("bar").isNull() | (ceiling >= F.col("bar")))
         .select(*PAIR, "bar", (taste_points() + F.col("rating_points")).alias("score"))
     )
     candidates = union_all([from_shelves, from_rare_traits]).where("bar IS NULL OR score >= bar")

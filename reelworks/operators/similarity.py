@@ -56,16 +56,22 @@ def _candidates(audiences: DataFrame, threshold: Fraction) -> DataFrame:
     def prefixes(side: str, shared_part: Fraction) -> DataFrame:
         rest = _at_least(F.col("n_viewers"), shared_part) - 1
         return audiences.where(F.col("place") < F.col("n_viewers") - rest).select(
-            "user_id", F.col("film_id").alias(side), F.col("n_viewers").alias(f"n_{side}"), rest.alias(f"rest_{side}")
+            "user_id",
+            F.col("film_id").alias(side),
+            F.col("n_viewers").alias(f"n_{side}"),
+            rest.alias(f"rest_{side}"),
+            (F.col("n_viewers") - F.col("place") - 1).alias(f"after_{side}"),
         )
 
+    # A further shared viewer lies beyond one of the prefixes, and on both sides after the last one that they share.
+    further = F.min(F.least(F.greatest("rest_small", "rest_large"), "after_small", "after_large"))
     return (
         spread(prefixes("large", threshold))
         .join(prefixes("small", 2 * threshold / (1 + threshold)), "user_id")
         .where("n_small < n_large OR (n_small = n_large AND small < large)")
         .where(F.col("n_small") >= _at_least(F.col("n_large"), threshold))
         .groupBy("small", "n_small", "large", "n_large")
-        .agg((F.count("*") + F.max(F.greatest("rest_small", "rest_large"))).alias("most_shared"))
+        .agg((F.count("*") + further).alias("most_shared"))
         .where(F.col("most_shared") >= _needed_overlap(threshold))
     )
 
