@@ -44,7 +44,8 @@ class Warehouse:
         self.spark = spark
         self.export = Export(spark, input_dir)
         self.folder = Folder(spark, output_dir or new_folder(spark, "warehouse"))
-        self._manifest = self._newest_manifest()
+        text = self.folder.read_last("_manifests/*.json")
+        self._manifest = json.loads(text) if text else EMPTY_MANIFEST
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self.folders(name))
@@ -122,12 +123,15 @@ class Warehouse:
             "tables": {name: entry for name, entry in kept["tables"].items() if name not in commit.dropped} | written,
             "progress": kept["progress"] | commit.progress,
         }
-        self.folder.create(f"_manifests/{manifest['version']:012d}.json", json.dumps(manifest, indent=1))
+        self.folder.create(_manifest_name(manifest["version"]), json.dumps(manifest, indent=1))
         self._manifest = manifest
 
     def _newest_manifest(self) -> dict:
-        text = self.folder.read_last("_manifests/*.json")
-        return json.loads(text) if text else EMPTY_MANIFEST
+        """Follow the versions that others have added, which needs no listing of all the earlier ones."""
+        newest = self._manifest
+        while text := self.folder.read_last(_manifest_name(newest["version"] + 1)):
+            newest = json.loads(text)
+        return newest
 
     def _folders_around(self, name: str, batch: DataFrame) -> list[str]:
         folders, periods = self.folders(name), PERIODS.get(name)
@@ -231,3 +235,7 @@ class Commit:
         if name in self.writes:
             raise ValueError(f"{name} is changed twice in one commit")
         self.writes[name] = lambda: self._tables._write(name, rows, kept, with_export)
+
+
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:012d}.json"
