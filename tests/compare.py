@@ -1,6 +1,7 @@
 """Comparing results with what DuckDB or a plain Python version gives."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -69,6 +70,12 @@ def assert_result(frame: DataFrame, schema: str, *expected: tuple) -> None:
     assert_same_rows(frame.collect(), expected)
 
 
+def assert_distributable(frame: DataFrame) -> None:
+    """The frame's plan has no product of two tables and runs no Python."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), plan
+
+
 def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-15)

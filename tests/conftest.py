@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelworks.session import build_session
+from tests.compare import assert_distributable
 from tests.samples import SampleExport
 
 
@@ -42,3 +43,17 @@ def export(spark, tmp_path) -> SampleExport:
 def output(tmp_path) -> str:
     """A new warehouse folder."""
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of everything that is stored, intermediate results included."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert_distributable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield

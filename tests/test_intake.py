@@ -68,7 +68,7 @@ def stepwise_report(folder: str) -> list[tuple]:
     return [(name, loaded[name], count, float(total)) for name, (count, total) in after.items()]
 
 
-def test_the_intake_equals_its_jobs_taken_in_turn(spark, data):
+def test_the_intake_equals_its_jobs_taken_in_turn(spark, data, checked_writes):
     schema = "table_name string, rows_before bigint, rows_after bigint, control_total double"
     assert_result(apply_feeds(spark, data), schema, *stepwise_report(data))
 

@@ -15,7 +15,7 @@ def stop(*_):
     raise Stopped
 
 
-def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, data, output, monkeypatch):
+def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, data, output, monkeypatch, checked_writes):
     def stop_at(stage: str, job) -> None:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(refresh, stage, stop)

@@ -1,6 +1,5 @@
 """Every report gives the rows of its SQL statement, from a plan that can be distributed."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -27,7 +26,7 @@ from reelworks.plans import (
     recommendations,
     recommendations_sql,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_distributable, assert_matches_sql
 
 REPORTS = {
     audience.activity_extremes: audience_sql.ACTIVITY_EXTREMES,
@@ -84,7 +83,7 @@ REPORTS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, data, request):
+def comparisons(spark, data, request, checked_writes):
     """The selected reports, compared with their SQL side by side. One at a time, they would leave most cores idle."""
 
     def compare(report):
@@ -98,6 +97,5 @@ def comparisons(spark, data, request):
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_report(comparisons, report, capsys):
-    comparisons[report].result().explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", capsys.readouterr().out)
+def test_report(comparisons, report):
+    assert_distributable(comparisons[report].result())
