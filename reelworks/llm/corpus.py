@@ -9,14 +9,19 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def document_key() -> Column:
-    """A key that is never null: the id, and a ``version`` that tells apart different texts under one id."""
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("version"))
+def document_key(docs: DataFrame) -> Column:
+    """A key that is never null: the id, and a ``version`` that tells apart different texts under one id.
+
+    It has the very type that it will have when read back from Parquet. Otherwise a join with stored keys would cast it,
+    and shuffle the texts once more for that.
+    """
+    key = F.struct("doc_id", F.xxhash64(text_or_empty()))
+    return key.cast(f"struct<doc_id {type_of(docs, 'doc_id')}, version long>")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``key`` and ``text`` of every row."""
-    return docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    return docs.select(document_key(docs).alias("key"), text_or_empty().alias("text"))
 
 
 def type_of(rows: DataFrame, column: str) -> str:
@@ -30,7 +35,7 @@ def join_documents(docs: DataFrame, results: DataFrame, how: str = "left", disti
     With ``distinct``, one row stands for all that repeat an id and a text.
     """
     key = "_" * max(map(len, docs.columns)) + "key"
-    keyed = docs.withColumn(key, document_key()).drop(*(name for name in results.columns if name != "key"))
+    keyed = docs.withColumn(key, document_key(docs)).drop(*(name for name in results.columns if name != "key"))
     if distinct:
         keyed = keyed.dropDuplicates([key])
     return keyed.join(results.withColumnRenamed("key", key), key, how).drop(key)

@@ -29,6 +29,8 @@ FILLER = 0
 # The most q-gram hits that are counted, and the most bands that are aligned, at once.
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 12
+# Up to this size, an index has eight times the slots that it needs.
+SPARSE_SLOT_BITS = 22
 
 _IN_WORD = character_table(lambda character: is_letter(character) or character.isdigit(), bool)
 
@@ -83,7 +85,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = DE
     found = _matches(docs, benchmark, matching).groupBy("key")
     found = found.agg(F.count("*").alias("n_passages"), F.min(F.struct("edits", "item_id")).alias("best"))
     return (
-        docs.select(document_key().alias("key"))
+        docs.select(document_key(docs).alias("key"))
         .distinct()
         .join(found, "key", "left")
         .withColumns({"contaminated": F.isnotnull("best"), "n_passages": F.zeroifnull("n_passages")})
@@ -141,7 +143,8 @@ class PassageIndex:
         self.bounds = self.lengths + 1 - self.q * (self.budgets + 1)
 
         n_grams = self.lengths - self.q + 1
-        self.slot_bits = min(int(n_grams.sum()).bit_length() + 3, 22)
+        needed_bits = int(n_grams.sum()).bit_length()
+        self.slot_bits = max(needed_bits, min(needed_bits + 3, SPARSE_SLOT_BITS))
         slots = self._slots(codes)[ranges(starts, n_grams)]
         self.sizes = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
         self.firsts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes

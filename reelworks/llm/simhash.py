@@ -79,7 +79,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    rows = docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
+    rows = docs.select(document_key(docs).alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
     rows = materialize(rows.distinct())
     roots = connected_components(fingerprint_links(rows, max_distance)).withColumnRenamed("node", "fingerprint")
     members = materialize(lookup(rows, roots, ["fingerprint"]).withColumn("root", F.coalesce("parent", "fingerprint")))

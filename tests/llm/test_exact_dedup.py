@@ -60,3 +60,9 @@ def test_a_block_in_most_rows_is_spread_over_the_tasks_without_python(spark, cap
     assert max(tasks.values()) < 4_000 and len({name for _, name in tasks}) == 5_001
     named.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_texts_are_shuffled_only_once_to_meet_their_verdicts(spark, capsys):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_exact_duplicates(documents((1, "a"), (2, "a"))).explain()
+    assert "hashpartitioning(cast(" not in capsys.readouterr().out
