@@ -21,7 +21,7 @@ def json_object(payload: Column, fields: Iterable[str]) -> Column:
     """The fields of a JSON object as a struct of untyped values; null unless the text is one complete object.
 
     Spark's parser stops after the first value, so the text is put in an envelope whose end it has to reach. A text
-    could close that envelope by itself, but not also a second one that has the other kind of bracket.
+    with a square bracket could close that envelope by itself, but not also a second one that has none.
     """
     envelope = F.concat(F.lit('{"values":['), payload, F.lit('],"closed":true}'))
     second = F.concat(F.lit('{"value":'), payload, F.lit(',"closed":true}'))
@@ -30,7 +30,7 @@ def json_object(payload: Column, fields: Iterable[str]) -> Column:
 
     def only_value(parsed: Column) -> Column:
         is_whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole & fits_second, parsed["values"][0])
+        return F.when(is_whole & (~payload.contains("]") | fits_second), parsed["values"][0])
 
     # Passing the result through ``transform`` lets it be used several times while it is parsed once.
     return F.transform(F.array(F.from_json(envelope, schema, STRICT_JSON)), only_value)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelworks.functions.calendar import day_of
 from reelworks.functions.values import mapped, plan_price
 from reelworks.operators.changes import absent_rows
-from reelworks.operators.relational import first_per_group, lookup, union_all, with_keys_of
+from reelworks.operators.relational import first_per_group, lookup, union_all
 from reelworks.policy import PAID_DAYS, PLAN_RESOLUTIONS
 
 # What decides whether a purchase is sound.
@@ -72,20 +72,17 @@ def replay_purchases(purchases: DataFrame, payments: DataFrame) -> DataFrame:
 
 def account_changes(subscribers: DataFrame, accepted: DataFrame) -> DataFrame:
     """The accounts that the accepted purchases create or give another default card, with that ``change``."""
-    founding = absent_rows(subscribers, accepted, ["user_id"], ["purchase_id"])
-    inserted = founding.selectExpr(
-        "user_id", "first_name", "last_name", "email", "card_id AS default_card_id", "purchase_id AS founded_by"
-    )
-    last_wishes = first_per_group(accepted.where("default_card_id IS NOT NULL"), ["user_id"], [F.desc("purchase_id")])
-    wishes = last_wishes.selectExpr("user_id", "purchase_id", "default_card_id AS wanted")
-    is_granted = F.expr("wanted <> default_card_id AND purchase_id IS DISTINCT FROM founded_by")
-    return (
-        union_all([with_keys_of(subscribers, accepted, ["user_id"]), inserted])
-        .join(wishes, "user_id", "left")
-        .withColumn("change", F.when(F.isnotnull("founded_by"), "inserted").when(is_granted, "updated"))
-        .withColumn("default_card_id", F.when(is_granted, F.col("wanted")).otherwise(F.col("default_card_id")))
-        .where("change IS NOT NULL")
-        .select(*subscribers.columns, "change")
+    first = F.min(F.struct("purchase_id", "first_name", "last_name", "email", "card_id"))
+    last_wish = F.expr("max(if(default_card_id IS NULL, NULL, struct(purchase_id, default_card_id)))")
+    buyers = accepted.groupBy("user_id").agg(first.alias("first"), last_wish.alias("wish"))
+    accounts = buyers.join(subscribers.withColumn("known", F.lit(True)), "user_id", "left")
+    # The purchase that founds an account makes the charged card its default, whatever it asks for.
+    wished = "known OR wish.purchase_id > first.purchase_id"
+    return accounts.where("known IS NULL OR wish.default_card_id <> default_card_id").selectExpr(
+        "user_id",
+        *(f"if(known, {name}, first.{name}) AS {name}" for name in ("first_name", "last_name", "email")),
+        f"if({wished}, wish.default_card_id, first.card_id) AS default_card_id",
+        "if(known, 'updated', 'inserted') AS change",
     )
 
 

@@ -32,7 +32,7 @@ def rebalance_plan(
 
 def store_rebalance_plan(tables: Warehouse, commit: Commit, run_date: date, country_chart: DataFrame) -> None:
     """Replace the plan of the run date's week."""
-    roles, nearest = materialize_all(_roles(tables, run_date), _nearest(tables))
+    roles, nearest, country_chart = materialize_all(_roles(tables, run_date), _nearest(tables), country_chart)
     by_chart = balancing.chart_moves(tables["server_cache"], tables["film_files"], country_chart, nearest, roles)
     plan = balancing.combine_moves(_demand_moves(tables, roles, nearest), by_chart)
     commit.replace_day("rebalance_plans", plan, week_of(run_date)[0])
@@ -133,7 +133,7 @@ def hot_files(
 ) -> DataFrame:
     """The three files that each of the week's most loaded servers has served most often."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return balancing.hot_files(_deliveries(tables), _roles(tables, week))
+    return balancing.hot_files(_deliveries(tables), materialize(_roles(tables, week)))
 
 
 def approx_heavy_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -205,7 +205,8 @@ def _country_chart(tables: Warehouse, week: date | int) -> DataFrame:
 
 
 def _demand_moves(tables: Warehouse, roles: DataFrame, nearest: DataFrame) -> DataFrame:
-    hot = balancing.hot_files(_deliveries(tables), roles)
+    # Once Spark knows how few the hot files are, it picks out their views before any shuffle.
+    hot = materialize(balancing.hot_files(_deliveries(tables), roles))
     return balancing.demand_moves(hot, _deliveries(tables), tables["connections"], tables["countries"], nearest, roles)
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.changes import replace_by_key
-from reelworks.sources.export import Export, without_repeats
+from reelworks.sources.export import BRIDGES, Export, without_repeats
 from reelworks.sources.files import Folder
 from reelworks.sources.layout import AMENDMENTS, PERIODS, period_of
 from reelworks.sources.schemas import LOADED_KEYS
 from reelworks.sources.scratch import concurrently, new_folder
 
 # Too large to copy for the sake of an append. Until one is loaded, it consists of the exported and the appended rows.
-HISTORY_TABLES = ("connections", "viewings", "reviews")
+LARGE_TABLES = ("connections", "viewings", "reviews", "film_files", *BRIDGES)
 
 EMPTY_MANIFEST = {"version": 0, "tables": {}, "progress": {}}
 
@@ -203,7 +203,7 @@ class Commit:
         """Add rows without rewriting the stored ones."""
         tables = self._tables
         on_export = tables.rests_on_export(name)
-        if on_export and name not in HISTORY_TABLES:
+        if on_export and name not in LARGE_TABLES:
             self.replace(name, tables.unique(name).unionByName(rows))
         else:
             columns = tables[name].columns if on_export or name in tables else rows.columns
