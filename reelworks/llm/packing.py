@@ -28,7 +28,7 @@ from reelworks.llm.corpus import text_or_empty, type_of
 from reelworks.llm.token_ids import Encoder
 from reelworks.sources.files import Folder
 
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 4 << 20
 PIECES_PER_BATCH = 2048
 
 

@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import json
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ WORDS_PER_STRING = 64
 class Encoder:
     """Gives exactly the ids of the tokenizer that ``definition`` describes, without special tokens.
 
-    A plain byte-level tokenizer always begins a new token at a space after a visible character. Texts are cut into
-    words there, and only words that have not been seen yet are encoded. Any other tokenizer gets the whole texts.
+    A plain byte-level tokenizer always begins a new token at white space after a visible character, and at a comma or
+    stop after a letter. Texts are cut into words there, and only words that have not been seen yet are encoded. Any
+    other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -41,14 +42,14 @@ class Encoder:
         if self.words.nbytes > MEMORY_BYTES:
             self._forget()
         data, offsets = flat_bytes(texts)
-        # Visible ASCII, or the end of a two-byte character beyond U+00BF, none of which is white space.
-        visible = ((data > 32) & (data < 127)) | shifted((data >= 0xC3) & (data <= 0xDF), 1)
-        is_edge = np.append((data == 32) & shifted(visible, 1), True)
+        is_edge = np.append(_begins_token(data), True)
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
 
         encoded = pa.concat_arrays([self.words, _strings(data, edges)]).dictionary_encode()
         words = encoded.indices.to_numpy()[len(self.words) :]
+        # Arrow would otherwise hold on to every size of hash table that it has outgrown.
+        pa.default_memory_pool().release_unused()
         self._learn(encoded.dictionary)
         starts = self.offsets[words]
         lengths = self.offsets[1:][words] - starts
@@ -61,8 +62,7 @@ class Encoder:
         """Encode the words that follow the known ones."""
         data, offsets = flat_bytes(words[len(self.words) :])
         inner = offsets[1:-1]
-        last = data[inner - 1]
-        joinable = (data[inner] == 32) & (last > 32) & ((last < 127) | (data[inner - 2] >= 0xC3))
+        joinable = _begins_token(data)[inner]
         joinable[::WORDS_PER_STRING] = False
         ids, _ = self._encode_strings(_strings(data, np.concatenate([[0], inner[~joinable], offsets[-1:]])))
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets[1:], "right")
@@ -71,9 +71,20 @@ class Encoder:
 
     def _encode_strings(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # One string at a time keeps the tokenizer to the task's own core.
-        encode = self.tokenizer.encode_batch_fast
-        ids = [encode([string], add_special_tokens=False)[0].ids for string in strings.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), np.int64))
+        ids, offsets = array("I"), [0]
+        for string in strings:
+            ids.fromlist(self.tokenizer.encode_batch_fast([string.as_py()], add_special_tokens=False)[0].ids)
+            offsets.append(len(ids))
+        return np.asarray(ids, "<u4"), np.array(offsets)
+
+
+def _begins_token(data: np.ndarray) -> np.ndarray:
+    """The bytes at which a token is sure to begin, whatever lies further before or after them."""
+    # Visible ASCII, or the end of a two-byte character beyond U+00BF, none of which is white space.
+    visible = ((data > 32) & (data < 127)) | shifted((data >= 0xC3) & (data <= 0xDF), 1)
+    letter = (data >= ord("a")) & (data <= ord("z"))
+    space, stop = ((data == a) | (data == b) for a, b in (b" \n", b",."))
+    return (space & shifted(visible, 1)) | (stop & shifted(letter, 1))
 
 
 def _strings(data: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -90,5 +101,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not settings["normalizer"]
         and "merges" in model
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any(set(token["content"]) & set(" \n,.") for token in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
     )
