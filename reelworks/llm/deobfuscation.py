@@ -48,10 +48,12 @@ LOOKALIKES = {
 # Punctuation that is put between the letters of a word to break it up.
 SPACERS = "*,-./_~"
 
-# What the channel charges for reading a lookalike as a letter, and for leaving one in front of a letter.
-LOOKALIKE_COST, LITERAL_COST = 150, 400
-# What it charges for dropping a gap between single characters, and a spacer between longer pieces.
-GAP_COST, SPACER_COST = 20, 500
+# What the channel charges for reading a lookalike as a letter, and for leaving one that is no closing exclamation mark.
+LOOKALIKE_COST, LITERAL_COST = 100, 650
+# What it charges for dropping a gap between single characters, and for taking it to part two words.
+GAP_COST, PARTING_COST = 20, 300
+# What it charges for dropping a spacer between longer pieces.
+SPACER_COST = 500
 # What it charges for dropping a repeat from a run of three or more, and from a run of two.
 STRETCH_COST, DOUBLE_COST = 50, 500
 IMPOSSIBLE = -1
@@ -158,16 +160,19 @@ def _count_grams(texts: pa.Array) -> np.ndarray:
 def _lattices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The places of all lattices and the length of each, then for each place its arcs' characters and costs."""
     ascii_codes = np.minimum(codes, 127).astype(np.intp)
-    letter, lookalike = _SYMBOLS.take(codes, mode="clip") > 0, _READINGS[:, 0].take(ascii_codes) > 0
+    first_reading = _READINGS[:, 0].take(ascii_codes)
+    letter, lookalike = _SYMBOLS.take(codes, mode="clip") > 0, first_reading > 0
     in_word = letter | lookalike
     after, before = shifted(in_word, 1), shifted(in_word, -1)
     spacer = _IS_SPACER.take(ascii_codes) & after & before
     single = in_word & ~after & ~before
     gap = (spacer | (codes == ord(" "))) & shifted(single, 1) & shifted(single, -1)
     gap &= shifted(gap, 2) | shifted(gap, -2)
-    double = in_word & (codes == shifted(codes, 1))
+    likeness = np.where(lookalike, first_reading, codes)
+    double = in_word & (likeness == shifted(likeness, 1))
     stretch = double & (shifted(double, 1) | shifted(double, -1))
-    leading = lookalike & shifted(letter, -1)
+    exclaims = codes == ord("!")
+    exclaims &= ~before | shifted(exclaims, -1)
 
     # A stretch between white space is decoded if it has a sign of disguise next to a letter.
     signs = ((lookalike | spacer | gap) & (shifted(letter, 1) | shifted(letter, -1))) | (stretch & letter)
@@ -181,7 +186,7 @@ def _lattices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     readings = np.zeros((len(places), DROP + 1), codes.dtype)
     readings[:, KEEP], readings[:, KEEP + 1 : DROP] = codes[places], _READINGS[ascii_codes[places]]
     channel = np.where(readings > 0, np.int16(LOOKALIKE_COST), np.int16(IMPOSSIBLE))
-    channel[:, KEEP] = LITERAL_COST * leading[places]
+    channel[:, KEEP] = LITERAL_COST * (lookalike[places] & ~exclaims[places]) + PARTING_COST * gap[places]
     reasons = [gap[places], spacer[places], stretch[places], double[places]]
     channel[:, DROP] = np.select(reasons, [GAP_COST, SPACER_COST, STRETCH_COST, DOUBLE_COST], IMPOSSIBLE)
     return places, lengths, readings, channel

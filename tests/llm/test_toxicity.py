@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from reelworks.llm import queries
-from reelworks.llm.deobfuscation import CONTEXT_BITS, DROP, IMPOSSIBLE, N_SYMBOLS, ORDER, best_paths
+from reelworks.llm.deobfuscation import CONTEXT_BITS, DROP, IMPOSSIBLE, N_SYMBOLS, ORDER, best_paths, train_deobfuscator
 from reelworks.llm.toxicity import drop_toxic, train_toxicity_model
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, bag, documents, labels, odd_documents, prose
 
@@ -71,6 +71,21 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert restored == [*DISGUISES.values(), *plain, ""]
 
 
+def test_a_model_of_the_generated_corpus_restores_nearly_all_random_disguises(spark, data):
+    dice, lookalikes = random.Random(0), {"o": "0", "i": "1!", "e": "3", "s": "5$", "t": "7", "l": "1"}
+
+    def disguised(word: str) -> str:
+        letters = [dice.choice(letter + lookalikes.get(letter, "")) for letter in word]
+        at = dice.randrange(len(word) - 2)
+        stretched = [*letters[:at], letters[at] * 5, *letters[at + 1 :]]
+        return dice.choice(["".join(letters), " ".join(letters), ".".join(letters), "".join(stretched)])
+
+    words = INSULTS * 100
+    deobfuscator = train_deobfuscator(queries.read_table(spark, data, "documents"))
+    restored = applied(deobfuscator.restored("text"), [f"the {disguised(word)} was" for word in words])
+    assert sum(word.removesuffix("s") in text for word, text in zip(words, restored)) > 0.97 * len(words)
+
+
 def test_an_insult_counts_however_it_is_spelled_and_wherever_it_stands(model):
     toxic = [*DISGUISES, "worthlessssss", LONG_TEXT + " m0ron", "a1" * 5000 + " idiot"]
     assert min(applied(model.score("text"), toxic)) > 0.5
