@@ -65,7 +65,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     date = F.concat(F.translate(fetched_at, " ", "T"), F.lit("Z"))
     capture = F.struct(
         F.col("page_id").cast("long").alias("page_id"),
-        F.coalesce("url", F.lit(NO_URL)).alias("url"),
+        F.coalesce(F.make_valid_utf8("url"), F.lit(NO_URL)).alias("url"),
         F.coalesce(date, F.lit(NO_DATE)).alias("date"),
     )
     rows = pages.select(capture.alias("capture"), text_or_empty("html").cast("binary").alias("text"))
