@@ -2,18 +2,26 @@
 
 import pytest
 
-from reelworks.plans import billing_sql, catalogue_sql, loading_sql, playback, playback_sql, ratings_sql
+from reelworks.plans import audit_sql, billing_sql, catalogue_sql, loading_sql, playback, playback_sql, ratings_sql
+from reelworks.plans.audit import audit_warehouse
 from reelworks.plans.intake import apply_feeds
 from reelworks.plans.loading import load_warehouse
 from reelworks.plans.refresh import daily_refresh
 from reelworks.policy import PLAN_RESOLUTIONS
-from reelworks.sources.schemas import PRIMARY_KEYS
+from reelworks.sources.schemas import EXPORTED_TABLES, LOADED_KEYS, PRIMARY_KEYS
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_result, connect, rows
 from tests.samples import at, server
 from tests.test_inbox import FILM, PAYMENT, REVIEW, messages
 
 
+@pytest.fixture(scope="module")
+def taken_in(spark, data, tmp_path_factory, checked_writes) -> tuple:
+    """A warehouse folder to which the feeds of the generated export have been applied, and the report of that."""
+    output = str(tmp_path_factory.mktemp("warehouse"))
+    return output, apply_feeds(spark, data, output)
+
+
 def stepwise_report(folder: str) -> list[tuple]:
     """Take each job's SQL in turn, and let the next one see what it changed."""
     database = connect(folder)
@@ -68,9 +76,44 @@ def stepwise_report(folder: str) -> list[tuple]:
     return [(name, loaded[name], count, float(total)) for name, (count, total) in after.items()]
 
 
-def test_the_intake_equals_its_jobs_taken_in_turn(spark, data, checked_writes):
+def violations(database) -> set[tuple]:
+    """What the SQL of the single checks finds in the eight exported tables."""
+    checks = {
+        "foreign_key": [audit_sql.CHECK_FOREIGN_KEYS, audit_sql.CHECK_LOOKUP_LINKS],
+        "required": [
+            f"FROM ({audit_sql.CHECK_REQUIRED}) WHERE NOT regexp_matches(rule, 'resolution|codec|quality')",
+            audit_sql.CHECK_FOLDED_RECORDS,
+        ],
+        "range": [audit_sql.CHECK_RANGES],
+        "date": [audit_sql.CHECK_DATES],
+    }
+    return {(name, *row) for name, parts in checks.items() for sql in parts for row in database.sql(sql).fetchall()}
+
+
+def test_the_intake_equals_its_jobs_taken_in_turn(spark, data, taken_in):
     schema = "table_name string, rows_before bigint, rows_after bigint, control_total double"
-    assert_result(apply_feeds(spark, data), schema, *stepwise_report(data))
+    assert_result(taken_in[1], schema, *stepwise_report(data))
+
+
+def test_the_live_audit_equals_checking_a_new_export_of_the_warehouse(spark, data, taken_in):
+    tables, database = Warehouse(spark, data, taken_in[0]), connect(data)
+    before = violations(database)
+    for name in LOADED_KEYS:
+        database.register(f"live_{name}", tables[name].toArrow())
+    folded = {
+        "countries": "(SELECT list(s) FROM live_servers s WHERE s.country = t.country) AS servers",
+        "film_files": "(SELECT list(server_id) FROM live_server_cache WHERE file_id = t.file_id) AS cached_on",
+        "subscribers": """(SELECT devices FROM first_subscribers WHERE user_id = t.user_id) AS devices,
+            (SELECT list(c) FROM live_cards c JOIN live_card_holders USING (card_id) WHERE user_id = t.user_id) cards,
+            (SELECT due_on FROM live_payments_due WHERE user_id = t.user_id) AS due_on,
+            (SELECT plan_name FROM live_payments_due WHERE user_id = t.user_id) AS due_plan""",
+    }
+    database.sql("CREATE TABLE first_subscribers AS FROM subscribers")
+    for name in EXPORTED_TABLES:
+        database.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT *, {folded.get(name, '')} FROM live_{name} t")
+    strangers = database.sql("SELECT user_id FROM live_payments_due ANTI JOIN live_subscribers USING (user_id)")
+    now = violations(database) | {("foreign_key", "subscribers", "user_id", *row) for row in strangers.fetchall()}
+    assert rows(audit_warehouse(spark, data, taken_in[0])) == sorted((*row, row not in before) for row in now)
 
 
 def test_stops_reruns_and_reloads_all_end_with_the_same_tables(spark, export, output, monkeypatch):
