@@ -1,8 +1,9 @@
 """Turning threads whose messages quote each other into clean chats, in DataFrame operations alone.
 
-A line's quote level is the number of ``>`` in front of it. The lines and sentences of each level are normalised and
-hashed, so a quote is recognised even if it was shortened or wrapped anew, and joined to the first message of the
-conversation that said them. That gives a tree of replies, which is put in reading order by pointer doubling.
+A line's quote level is the number of ``>`` in front of it. The lines and sentences of each level are reduced to their
+lower-case letters and digits and hashed, so a quote is recognised even if it was shortened or wrapped anew. They are
+joined to the first message of the conversation that said them. That gives a tree of replies, which is put in reading
+order by pointer doubling.
 
 No step gathers a conversation, so one may be of any length.
 """
@@ -13,17 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.corpus import text_or_empty
-from reelworks.operators.relational import lookup, total_before, with_keys_of
-from reelworks.sources.scratch import materialize, materialize_with
+from reelworks.operators.relational import lookup, total_before
+from reelworks.sources.scratch import materialize, materialize_with, release
 
 TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 NO_ROLE = "unknown"
 MESSAGES_PER_PART = 128
 
 QUOTE_MARKS = r"^[ \t]*>[> \t]*"
-ATTRIBUTION = r"(?m)^[^\n]*\bwrote:[ \t]*\n+(?=[ \t]*>)"
+ATTRIBUTION = r"(?md)^[^\n]*\bwrote:[ \t]*\n+(?=[ \t]*>)"
 CODE_FENCE = r"\n(?=```)"
-SENTENCE_END = r"(?<=[.!?])\s+|\n\n"
+SENTENCE_END = r"[.!?]"
+IGNORED = r"[^\p{L}\p{M}\p{N}.!?\n]+"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -40,7 +42,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     null role stays null, and the rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     parsed = materialize(_parse(messages))
-    quotes = materialize(_trace(materialize(_passages(parsed))))
+    passages = materialize(_passages(parsed))
+    quotes = materialize(_trace(passages))
+    release(passages)
     ordered = reading_order(parsed.select("conversation", "id").join(_parents(quotes), "id", "left"))
     own_text = F.array_join(F.expr("filter(lines, line -> line.level = 0).body"), "\n")
     quoted_turns = F.expr("transform(quotes, quote -> struct(quote.level AS level, quote.source.turn AS turn))")
@@ -105,15 +109,15 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 def _passages(parsed: DataFrame) -> DataFrame:
     """The hash and length of each line and sentence on each level, for the conversations that have any quote."""
-    quoting = parsed.where("exists(lines, line -> line.level > 0)")
-    words = F.trim(F.regexp_replace(F.lower("passage"), r"[^\p{L}\p{M}\p{N}]+", " "))
+    quoting = materialize(parsed.where("array_max(lines.level) > 0").select("conversation").distinct())
+    level_text = F.expr(r"array_join(transform(lines, line -> if(line.level = level, line.body, '')), '\n')")
+    lines = F.split(F.regexp_replace("text", SENTENCE_END, ""), "\n")
+    sentences = F.split(F.expr(r"replace(replace(text, '\n\n', '.'), '\n')"), SENTENCE_END)
     return (
-        with_keys_of(parsed, quoting, ["conversation"])
+        parsed.join(quoting, "conversation", "left_semi")
         .select("id", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
-        .withColumn("text", F.expr(r"array_join(transform(lines, l -> if(l.level = level, l.body, '')), '\n')"))
-        .withColumn("passage", F.explode(F.array_union(F.split("text", "\n"), F.split("text", SENTENCE_END))))
-        .where(F.col("passage").rlike(r"[\p{L}\p{N}]"))
-        .select("id", "level", words.alias("words"))
+        .withColumn("text", F.regexp_replace(F.lower(level_text), IGNORED, ""))
+        .withColumn("words", F.explode(F.array_remove(F.array_union(lines, sentences), "")))
         .select("id", "level", F.xxhash64("id.conv_id", "words").alias("passage"), F.length("words").alias("weight"))
     )
 
@@ -142,12 +146,11 @@ def _parents(quotes: DataFrame) -> DataFrame:
 
 def _double(nodes: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that doubles the distance to each node's ``ancestor``, until no node has one."""
-    nodes = nodes.withColumn("ancestor", F.col("parent"))
-    while True:
-        nodes, seen = materialize_with(nodes, n_open=F.count("ancestor"))
-        if not seen["n_open"]:
-            return nodes.drop("ancestor")
-        nodes = advance(nodes)
+    nodes, seen = materialize_with(nodes.withColumn("ancestor", F.col("parent")), n_open=F.count("ancestor"))
+    while seen["n_open"]:
+        previous, (nodes, seen) = nodes, materialize_with(advance(nodes), n_open=F.count("ancestor"))
+        release(previous)
+    return nodes.drop("ancestor")
 
 
 def _jump(nodes: DataFrame, *summed: str) -> DataFrame:
