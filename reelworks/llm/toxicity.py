@@ -71,16 +71,16 @@ def train_toxicity_model(
     deobfuscator = train_deobfuscator(docs)
     description = "struct<n_words long, terms array<struct<term long, uses tinyint>>>"
     described = map_texts("text", partial(_describe, deobfuscator), description).alias("described")
+    # Stored as one row for each term, the examples can be read back in small batches.
     stored = materialize(
         labelled_examples(docs, labels, max_examples)
         .select(F.monotonically_increasing_id().alias("example"), "label", described)
-        .select("example", "label", "described.*")
+        .select("example", "label", "described.n_words", F.inline_outer("described.terms"))
     )
-    examples = stored.drop("terms").toArrow().sort_by("example")
+    examples = stored.select("example", "label", "n_words").distinct().toArrow().sort_by("example")
     base_rate = (examples["label"].to_numpy().sum() + 0.1) / (len(examples) + 1)
-    uses = stored.select("example", "label", F.inline("terms"))
-    suspects = materialize(_suspects(uses, float(base_rate), max_terms))
-    uses = uses.join(F.broadcast(suspects), "term", "left_semi").drop("label").toArrow()
+    suspects = materialize(_suspects(stored.where("term IS NOT NULL"), float(base_rate), max_terms))
+    uses = stored.join(F.broadcast(suspects), "term", "left_semi").select("example", "term", "uses").toArrow()
     suspects = suspects.toArrow().sort_by("term")
     release(stored)
 
