@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.functions.calendar import week_of
+from reelworks.functions.calendar import in_week, week_of
 from reelworks.operators import balancing, caching, charts, geography, placement, routing
 from reelworks.operators.subscriptions import current_plans
 from reelworks.plans import inputs
@@ -25,17 +25,17 @@ def rebalance_plan(
 ) -> DataFrame:
     """Store, for the run date's week, which files to move from the most loaded servers and where. Nothing is moved."""
     tables = Warehouse(spark, input_dir, output_dir)
+    views = materialize(inputs.week_views(tables, run_date, *balancing.COPY))
+    load = balancing.hourly_load(views.where(in_week("view_ts", run_date)), tables["film_files"], tables["servers"])
+    country_chart = charts.by_country(inputs.week_facts(tables, run_date, "country", views=views))
     with tables.commit() as commit:
-        store_rebalance_plan(tables, commit, run_date, _country_chart(tables, run_date))
+        _store_moves(tables, commit, run_date, balancing.server_roles(load, tables["servers"]), country_chart)
     return stored_rebalance_plan(tables, run_date)
 
 
 def store_rebalance_plan(tables: Warehouse, commit: Commit, run_date: date, country_chart: DataFrame) -> None:
-    """Replace the plan of the run date's week."""
-    roles, nearest, country_chart = materialize_all(_roles(tables, run_date), _nearest(tables), country_chart)
-    by_chart = balancing.chart_moves(tables["server_cache"], tables["film_files"], country_chart, nearest, roles)
-    plan = balancing.combine_moves(_demand_moves(tables, roles, nearest), by_chart)
-    commit.replace_day("rebalance_plans", plan, week_of(run_date)[0])
+    """Replace the plan of the run date's week, whose chart has been made already."""
+    _store_moves(tables, commit, run_date, _roles(tables, run_date), country_chart)
 
 
 def stored_rebalance_plan(tables: Warehouse, run_date: date) -> DataFrame:
@@ -183,6 +183,13 @@ def cold_cache_entries(
     return caching.cold_entries(tables["viewings"], inputs.network(tables), run_date)
 
 
+def _store_moves(tables: Warehouse, commit: Commit, run_date: date, roles: DataFrame, country_chart: DataFrame) -> None:
+    roles, nearest, country_chart = materialize_all(roles, _nearest(tables), country_chart)
+    by_chart = balancing.chart_moves(tables["server_cache"], tables["film_files"], country_chart, nearest, roles)
+    plan = balancing.combine_moves(_demand_moves(tables, roles, nearest), by_chart)
+    commit.replace_day("rebalance_plans", plan, week_of(run_date)[0])
+
+
 def _deliveries(tables: Warehouse) -> DataFrame:
     return inputs.views(tables, *balancing.COPY)
 
@@ -205,7 +212,8 @@ def _country_chart(tables: Warehouse, week: date | int) -> DataFrame:
 
 
 def _demand_moves(tables: Warehouse, roles: DataFrame, nearest: DataFrame) -> DataFrame:
-    # Once Spark knows how few the hot files are, it picks out their views before any shuffle.
+    # Once Spark knows how few the hot files are, it picks out their views before any shuffle. That takes a second
+    # scan, and spares storing every view that the sources have ever served.
     hot = materialize(balancing.hot_files(_deliveries(tables), roles))
     return balancing.demand_moves(hot, _deliveries(tables), tables["connections"], tables["countries"], nearest, roles)
 

@@ -48,10 +48,21 @@ def facts_of_users(tables: Warehouse, users: DataFrame, *columns: str) -> DataFr
     return _facts(tables, with_keys_of(tables["viewings"], connections, CONNECTION_KEY), connections, columns)
 
 
-def week_facts(tables: Warehouse, week: date | int, *columns: str) -> DataFrame:
-    """The views of known films over the connections of one week, with ``film_id`` and the given columns."""
-    viewings, connections = (of_week(tables, name, "conn_ts", week) for name in ("viewings", "connections"))
-    return history.in_catalogue(_facts(tables, viewings, connections, ["film_id", *columns]), tables["films"])
+def week_views(tables: Warehouse, day: date, *columns: str) -> DataFrame:
+    """Every view that begins in the day's week, or whose connection does, once, with its key and the given columns."""
+    rows = tables.near("viewings", *week_of(day)).where(in_week("view_ts", day) | in_week("conn_ts", day))
+    return once(tables, "viewings", rows, *columns)
+
+
+def week_facts(tables: Warehouse, week: date | int, *columns: str, views: DataFrame | None = None) -> DataFrame:
+    """The views of known films over the connections of one week, with ``film_id`` and the given columns.
+
+    A caller that has the result of ``week_views`` at hand passes it as ``views``, which saves a scan.
+    """
+    connections = of_week(tables, "connections", "conn_ts", week)
+    viewings = of_week(tables, "viewings", "conn_ts", week) if views is None else views.where(in_week("conn_ts", week))
+    found = _facts(tables, viewings, connections, ["film_id", *columns], keep_repeats=views is not None)
+    return history.in_catalogue(found, tables["films"])
 
 
 def of_week(tables: Warehouse, name: str, column: str, week: date | int) -> DataFrame:

@@ -68,6 +68,15 @@ class Warehouse:
         folders = [path for path in self.folders(name) if PERIODS[name].may_hold(path, column, first_day, last_day)]
         return self._read(name, folders).where(F.col(column).cast("date").between(first_day, last_day))
 
+    def near(self, name: str, first_day: date, last_day: date) -> DataFrame:
+        """All rows of the periods in which any of the period columns can fall on those days."""
+        periods = PERIODS[name]
+
+        def is_near(folder: str) -> bool:
+            return any(periods.may_hold(folder, column, first_day, last_day) for column in periods.columns)
+
+        return self._read(name, list(filter(is_near, self.folders(name))))
+
     def in_months(self, name: str, column: str, months: Collection[int]) -> DataFrame:
         """The rows whose period column falls in those months of any year. Other periods are not opened."""
         periods = PERIODS[name]

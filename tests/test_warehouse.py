@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelworks.plans import audience, charts_sql, delivery, delivery_sql, loading_sql
+from reelworks.plans import audience, charts_sql, delivery, delivery_sql, inputs, loading_sql
 from reelworks.plans.charts import chart_country
 from reelworks.plans.loading import load_warehouse
 from reelworks.sources.export import Export, SchemaMismatch
@@ -49,6 +49,18 @@ def test_reports_on_loaded_history_open_only_their_months_and_look_for_no_repeat
         assert not re.search(r"Aggregate\(keys?=\[[^\]]*device_id", capsys.readouterr().out)
 
 
+def test_the_views_of_a_week_are_found_by_either_of_their_times(spark, export, output):
+    january, early, within, april = (datetime(2024, *day) for day in [(1, 5), (3, 23), (3, 30), (4, 1)])
+    times = [(january, january), (early, early), (within, january), (within, within), (april, within), (april, april)]
+    tables = Warehouse(spark, export.path, output)
+    with tables.commit() as commit:
+        commit.replace("viewings", table("viewings", *({"view_ts": view, "conn_ts": conn} for view, conn in times)))
+    views = inputs.week_views(tables, within.date())
+    assert rows(views, "view_ts", "conn_ts") == times[2:5]
+    opened = set(re.findall(r"period=([\d_-]+)", " ".join(views.inputFiles())))
+    assert opened == {"2024-03_2024-01", "2024-03_2024-03", "2024-04_2024-03"}
+
+
 def test_a_job_that_began_before_a_reload_cannot_commit_after_it(spark, export, output):
     early, loader = (Warehouse(spark, export.path, output) for _ in range(2))
     with loader.commit() as commit:
