@@ -3,9 +3,10 @@
 A line's quote level is the number of ``>`` in front of it. The lines and sentences of each level are reduced to their
 lower-case letters and digits and hashed, so a quote is recognised even if it was shortened or wrapped anew. They are
 joined to the first message of the conversation that said them. That gives a tree of replies, which is put in reading
-order by pointer doubling.
+order.
 
-No step gathers a conversation, so one may be of any length.
+Only the links of short conversations are ever gathered into one row. Longer ones are ordered by pointer doubling, so a
+conversation may be of any length.
 """
 
 from collections.abc import Callable
@@ -14,18 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.corpus import text_or_empty
-from reelworks.operators.relational import lookup, total_before
+from reelworks.operators.relational import lookup, total_before, union_all
 from reelworks.sources.scratch import materialize, materialize_with, release
 
 TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 NO_ROLE = "unknown"
 MESSAGES_PER_PART = 128
+MAX_GATHERED = 512
 
-QUOTE_MARKS = r"^[ \t]*>[> \t]*"
-ATTRIBUTION = r"(?md)^[^\n]*\bwrote:[ \t]*\n+(?=[ \t]*>)"
-CODE_FENCE = r"\n(?=```)"
-SENTENCE_END = r"[.!?]"
-IGNORED = r"[^\p{L}\p{M}\p{N}.!?\n]+"
+# Each of these takes in the line break before it.
+CODE = r"\n```(?s:.*?)(?:\n```|\z)"
+QUOTE = r"(?:\n[ \t]*>[^\n]*)++"
+ATTRIBUTION = r"\n(?=[^\n]*+\n++[ \t]*>)[^\n]*\bwrote:[ \t]*\n*(?=\n)"
+
+QUOTE_MARKS = r"^[> \t]*"
+IGNORED = r"[^\p{L}\p{M}\p{N}.\n]+"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -42,16 +46,16 @@ def link_replies(messages: DataFrame) -> DataFrame:
     null role stays null, and the rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     parsed = materialize(_parse(messages))
-    passages = materialize(_passages(parsed))
-    quotes = materialize(_trace(passages))
-    release(passages)
-    ordered = reading_order(parsed.select("conversation", "id").join(_parents(quotes), "id", "left"))
-    own_text = F.array_join(F.expr("filter(lines, line -> line.level = 0).body"), "\n")
+    quoting = parsed.where("quoted <> ''")
+    quotable = parsed.join(materialize(quoting.select("conversation").distinct()), "conversation", "left_semi")
+    quotes = materialize(_trace(_passages(_quote_levels(quoting)), _passages(quotable.select("id", "text"))))
+    ordered = reading_order(_parents(parsed.select("id"), quotes))
     quoted_turns = F.expr("transform(quotes, quote -> struct(quote.level AS level, quote.source.turn AS turn))")
     return (
-        parsed.join(ordered, "id")
+        parsed.dropDuplicates(["id"])
+        .join(ordered, "id")
         .join(quotes, "id", "left")
-        .withColumns({"quotes": F.coalesce(quoted_turns, F.array()), "text": F.btrim(own_text, F.lit("\n"))})
+        .withColumn("quotes", F.coalesce(quoted_turns, F.array()))
         .selectExpr("id.conv_id", "id.turn", "position", "parent.turn AS reply_to", "depth", "quotes", "role", "text")
     )
 
@@ -72,61 +76,73 @@ def format_chats(
     )
 
 
-def reading_order(nodes: DataFrame) -> DataFrame:
+def reading_order(nodes: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
     """Each ``id`` with its ``parent``, ``depth`` and depth-first ``position`` in its ``conversation``.
 
-    A node comes after its parent and the whole trees of its earlier siblings. So tree sizes are summed upwards and
-    offsets downwards, each in as many passes as the logarithm of the greatest depth.
+    A parent is lower than its children. Conversations of up to ``max_gathered`` nodes are ordered in one step, and only
+    the others take several passes; the result is the same either way.
     """
-    sized = _double(nodes.withColumn("size", F.lit(1).cast("long")), _gather_sizes)
-    family = sized.withColumn("family", F.struct("conversation", "parent"))
-    placed = total_before(family, ["family"], ["id"], position=F.col("size"))
-    step = F.isnotnull("parent").cast("long")
-    offsets = placed.select("id", "parent", (F.col("position") + step).alias("position"), step.alias("depth"))
-    return _double(offsets, _inherit_offsets)
+    nodes = materialize(nodes)
+    sizes = nodes.groupBy("conversation").count()
+    lengthy, seen = materialize_with(sizes.where(F.col("count") > max_gathered), n=F.count("*"))
+    parts = [_order_by_paths(nodes.join(lengthy, "conversation", "left_anti"))]
+    if seen["n"]:
+        parts.append(_order_by_doubling(nodes.join(lengthy, "conversation", "left_semi")))
+    ordered = materialize(union_all(parts))
+    release(nodes, lengthy)
+    return ordered
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each distinct message with its ``lines``, as a ``level`` and a ``body`` without the marks."""
-
-    def parse_line(line: Column, in_code: Column) -> Column:
-        marks = F.when(in_code, "").otherwise(F.regexp_extract(line, QUOTE_MARKS, 0))
-        body = line.substr(F.length(marks) + 1, F.length(line))
-        return F.struct(F.length(F.translate(marks, " \t", "")).alias("level"), body.alias("body"))
-
-    def parse_block(block: Column, number: Column) -> Column:
-        return F.transform(F.split(block, "\n"), lambda line: parse_line(line, number % 2 == 1))
-
-    text = F.regexp_replace(F.replace("text", F.lit("\r\n"), F.lit("\n")), ATTRIBUTION, "")
-    distinct = messages.select("conv_id", "turn", "role", text_or_empty().alias("text")).distinct()
-    return distinct.select(
+    """Each row with its own ``text`` and its ``quoted`` lines, in which an empty line parts separate quotes."""
+    lines = F.concat(F.lit("\n"), F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n")))
+    may_quote = F.col("lines").contains(">")
+    own = F.when(may_quote, F.regexp_replace("lines", rf"(?=\n)(?:({CODE})|{ATTRIBUTION}|{QUOTE})", "$1"))
+    quoted = F.when(may_quote, F.regexp_extract_all("lines", F.lit(rf"(?=\n)(?:{CODE}|({QUOTE}))")))
+    return messages.select("conv_id", "turn", "role", "text", lines.alias("lines")).select(
         F.struct("conv_id").alias("conversation"),
-        F.struct("conv_id", "turn", F.xxhash64("role", "text").alias("version")).alias("id"),
+        F.struct("conv_id", "turn", F.xxhash64("role", text_or_empty()).alias("version")).alias("id"),
         "role",
-        F.flatten(F.transform(F.split(F.concat(F.lit("\n"), text), CODE_FENCE), parse_block)).alias("lines"),
+        F.btrim(F.coalesce(own, "lines"), F.lit("\n")).alias("text"),
+        F.concat_ws("\n", quoted).alias("quoted"),
     )
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The hash and length of each line and sentence on each level, for the conversations that have any quote."""
-    quoting = materialize(parsed.where("array_max(lines.level) > 0").select("conversation").distinct())
+def _quote_levels(parsed: DataFrame) -> DataFrame:
+    """The ``text`` of each quote ``level`` of each message, with empty lines in place of the other levels."""
+
+    def with_level(line: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(line, QUOTE_MARKS, 0), F.lit(">"))
+        return F.struct(level.alias("level"), line.alias("body"))
+
+    lines = F.transform(F.split(F.regexp_replace("quoted", ATTRIBUTION, ""), "\n"), with_level)
     level_text = F.expr(r"array_join(transform(lines, line -> if(line.level = level, line.body, '')), '\n')")
-    lines = F.split(F.regexp_replace("text", SENTENCE_END, ""), "\n")
-    sentences = F.split(F.expr(r"replace(replace(text, '\n\n', '.'), '\n')"), SENTENCE_END)
     return (
-        parsed.join(quoting, "conversation", "left_semi")
-        .select("id", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
-        .withColumn("text", F.regexp_replace(F.lower(level_text), IGNORED, ""))
+        parsed.select("id", lines.alias("lines"))
+        .withColumn("level", F.explode(F.array_remove(F.array_distinct("lines.level"), 0)))
+        .select("id", "level", level_text.alias("text"))
+    )
+
+
+def _passages(rows: DataFrame) -> DataFrame:
+    """Replace each ``text`` by its lines and sentences: the hash of the ``passage``, and its length as ``weight``."""
+    # Spaces go first, since a plain replacement costs far less than a match of the pattern.
+    plain = F.expr("replace(replace(replace(lower(text), ' '), '!', '.'), '?', '.')")
+    lines = F.split(F.replace("text", F.lit(".")), "\n")
+    sentences = F.split(F.expr(r"replace(replace(text, '\n\n', '.'), '\n')"), r"\.")
+    return (
+        rows.withColumn("text", F.regexp_replace(plain, IGNORED, ""))
         .withColumn("words", F.explode(F.array_remove(F.array_union(lines, sentences), "")))
-        .select("id", "level", F.xxhash64("id.conv_id", "words").alias("passage"), F.length("words").alias("weight"))
+        .withColumns({"passage": F.xxhash64("id.conv_id", "words"), "weight": F.length("words")})
+        .drop("text", "words")
     )
 
 
-def _trace(passages: DataFrame) -> DataFrame:
+def _trace(quoted: DataFrame, said: DataFrame) -> DataFrame:
     """For each message with traceable quotes, the ``source`` of each ``level``, outermost first."""
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min("id").alias("source"))
+    originals = said.groupBy("passage").agg(F.min("id").alias("source"))
     return (
-        lookup(passages.where("level > 0"), originals, ["passage"], "inner")
+        lookup(quoted, originals, ["passage"], "inner")
         .where("source < id AND source.conv_id <=> id.conv_id")
         .groupBy("id", "level", "source")
         .agg(F.sum("weight").alias("weight"))
@@ -137,11 +153,45 @@ def _trace(passages: DataFrame) -> DataFrame:
     )
 
 
-def _parents(quotes: DataFrame) -> DataFrame:
+def _parents(ids: DataFrame, quotes: DataFrame) -> DataFrame:
     """A message answers its outermost quote, that one the next, and so on. The most direct evidence counts."""
     steps = quotes.select("id", "quotes", F.posexplode("quotes.source").alias("step", "parent"))
-    claims = steps.selectExpr("if(step = 0, id, quotes[step - 1].source) AS id", "step", "parent").where("parent < id")
-    return claims.groupBy("id").agg(F.min(F.struct("step", "parent"))["parent"].alias("parent"))
+    claims = steps.selectExpr("if(step = 0, id, quotes[step - 1].source) AS id", "struct(step, parent) AS claim")
+    return (
+        union_all([ids, claims.where("claim.parent < id")])
+        .groupBy("id")
+        .agg(F.min("claim")["parent"].alias("parent"))
+        .withColumn("conversation", F.struct("id.conv_id"))
+    )
+
+
+def _order_by_paths(nodes: DataFrame) -> DataFrame:
+    """Gather each conversation's links, and sort its nodes by the paths that lead to them from their roots."""
+
+    def add_path(paths: Column, node: Column) -> Column:
+        above = F.get(paths, F.array_position("nodes.id", node["parent"]).cast("int") - 1)
+        return F.array_append(paths, F.array_append(F.coalesce(above, F.array()), F.size(paths)))
+
+    return (
+        nodes.groupBy("conversation")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "parent"))).alias("nodes"))
+        .withColumn("paths", F.aggregate("nodes", F.array().cast("array<array<int>>"), add_path))
+        .select(F.posexplode(F.sort_array(F.arrays_zip("paths", "nodes"))).alias("position", "visit"))
+        .selectExpr("visit.nodes.*", "bigint(position) AS position", "size(visit.paths) - 1L AS depth")
+    )
+
+
+def _order_by_doubling(nodes: DataFrame) -> DataFrame:
+    """Put each node after its parent and the whole trees of its earlier siblings.
+
+    Tree sizes are summed upwards and offsets downwards, each in as many passes as the logarithm of the greatest depth.
+    """
+    sized = _double(nodes.withColumn("size", F.lit(1).cast("long")), _gather_sizes)
+    family = sized.withColumn("family", F.struct("conversation", "parent"))
+    placed = total_before(family, ["family"], ["id"], position=F.col("size"))
+    step = F.isnotnull("parent").cast("long")
+    offsets = placed.select("id", "parent", (F.col("position") + step).alias("position"), step.alias("depth"))
+    return _double(offsets, _inherit_offsets)
 
 
 def _double(nodes: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -3,10 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import DataFrame
 
 from reelworks.llm import queries
-from reelworks.llm.quotations import format_chats, link_replies, reading_order
+from reelworks.llm.quotations import MAX_GATHERED, format_chats, link_replies, reading_order
 from tests.llm.texts import LONG_TEXT, bag, with_clashing_columns
 from tests.samples import frame
 
@@ -55,7 +56,8 @@ def test_a_thread_worked_out_by_hand(spark):
     assert parts[1].text == "user: Salted?|user: Who said that?|"
 
 
-def test_reading_order_equals_a_depth_first_walk(spark):
+@pytest.mark.parametrize("max_gathered", [399, 400])
+def test_reading_order_equals_a_depth_first_walk(spark, max_gathered):
     dice = random.Random(5)
     parents = {0: None} | {node: node - 1 for node in range(1, 20)}
     parents |= {node: dice.choice([None, 0, 0, node - 1, dice.randrange(node)]) for node in range(20, 400)}
@@ -65,9 +67,21 @@ def test_reading_order_equals_a_depth_first_walk(spark):
             yield node, depth
             yield from walk(node, depth + 1)
 
-    nodes = frame("conversation int, id int, parent int", *((1, *link) for link in parents.items()))
+    short = [(2, 500, None), (2, 501, None), (2, 502, 500)]
+    nodes = frame("conversation int, id int, parent int", *((1, *link) for link in parents.items()), *short)
     expected = Counter((position, *visit) for position, visit in enumerate(walk(None, 0)))
-    assert bag(reading_order(nodes), "position", "id", "depth") == expected
+    expected.update([(0, 500, 0), (1, 502, 1), (2, 501, 0)])
+    assert bag(reading_order(nodes, max_gathered), "position", "id", "depth") == expected
+
+
+def test_a_conversation_too_long_to_gather_with_a_very_long_quote(spark):
+    code = "```\nAnn wrote:\n> Any questions?"
+    thread = ["Any questions?", code, "> Filler.\n" * 20_000 + "> Any questions?\nNone."]
+    thread += ["> any questions\nNone."] * MAX_GATHERED
+    linked = link_replies(messages(*((None, turn, "user", text) for turn, text in enumerate(thread))))
+    replies = [(turn - 1, turn, 0, "None.") for turn in range(2, len(thread))]
+    expected = Counter([(0, 0, None, thread[0]), *replies, (len(thread) - 1, 1, None, code)])
+    assert bag(linked, "position", "turn", "reply_to", "text") == expected
 
 
 def test_odd_rows(spark):
