@@ -16,6 +16,8 @@ TRUNCATION = 16
 WINDOW_SYMBOLS = 16_000
 # A short stream gets fewer lanes, down to MIN_LANES, so that it still makes MIN_UPDATES updates.
 MIN_LANES, MIN_UPDATES = 8, 128
+# Logits up to this size can be exponentiated and summed in single precision as they are.
+SAFE_LOGIT = 70
 
 
 class Weights(NamedTuple):
@@ -28,7 +30,10 @@ class Weights(NamedTuple):
 
 
 class Trace(NamedTuple):
-    """What the forward pass over a window leaves for the backward pass."""
+    """What the forward pass over a window leaves for the backward pass.
+
+    ``after`` is indexed by unit, step and lane. The others begin with the step, so that each step works on one block.
+    """
 
     gates: np.ndarray
     before: np.ndarray
@@ -104,22 +109,27 @@ class Gru:
         weights, gradients = self.views(self.flat), self.views(flat)
         trace = self._forward(weights, inputs, state)
         _, d_after = self._predict(weights, trace.after, targets.ravel(), gradients)
-        d_after, d_state = d_after.reshape(trace.before.shape), 0
+        d_after, d_state = d_after.reshape(size, *inputs.shape), np.zeros_like(trace.before[0])
+        d_mixed, carried = np.empty_like(trace.gates[0]), self._carried(inputs)
+        d_update, d_reset, d_recalled = np.split(d_mixed, 3)
         for step in reversed(range(len(inputs))):
-            gates, before = trace.gates[:, step], trace.before[:, step]
+            gates, before = trace.gates[step], trace.before[step]
             update, reset, proposal = gates[:size], gates[size:-size], gates[-size:]
-            d_state = d_state + d_after[:, step]
+            d_state += d_after[:, step]
             taken = d_state * update
-            d_proposal = taken * (1 - proposal * proposal)
-            d_recalled = d_proposal * reset
-            d_update = taken * (proposal - before) * (1 - update)
-            d_mixed = np.concatenate([d_update, d_recalled * trace.recalled[:, step] * (1 - reset), d_recalled])
+            d_state -= taken
+            np.multiply(d_state * update, proposal - before, out=d_update)
+            # From here on, the gates make room for their own gradients.
+            d_proposal = np.multiply(taken, 1 - proposal * proposal, out=proposal)
+            np.multiply(d_proposal, reset, out=d_recalled)
+            np.multiply(d_recalled * trace.recalled[step], 1 - reset, out=d_reset)
+            gates[:-size] = d_mixed[:-size]
             gradients.recurrent[:] += d_mixed @ before.T
-            d_state = (d_state - taken + weights.recurrent.T @ d_mixed) * self._carried(inputs[step])
-            gates[:-size], gates[-size:] = d_mixed[:-size], d_proposal
+            d_state += weights.recurrent.T @ d_mixed
+            d_state *= carried[step]
         columns = inputs.ravel().astype(np.intp)
-        for row, d_gate in zip(gradients.inputs, trace.gates):
-            row[:] = np.bincount(columns, d_gate.ravel(), len(row))
+        for gate, row in enumerate(gradients.inputs):
+            row[:] = np.bincount(columns, trace.gates[:, gate].astype(np.float64).ravel(), len(row))
         return flat, trace.after[:-1, -1]
 
     def _inputs(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -131,17 +141,26 @@ class Gru:
         return (inputs != self.start).astype(self.flat.dtype)
 
     def _forward(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> Trace:
-        size = self.hidden
-        before, recalled = np.empty((2, size, *inputs.shape), state.dtype)
-        gates, after = weights.inputs.take(inputs, axis=1), np.ones((size + 1, *inputs.shape), state.dtype)
+        size, (steps, lanes) = self.hidden, inputs.shape
+        before, recalled = np.empty((2, steps, size, lanes), state.dtype)
+        gates, after = np.empty((steps, 3 * size, lanes), state.dtype), np.ones((size + 1, steps, lanes), state.dtype)
+        # The logistic function of x is (1 + tanh(x / 2)) / 2. Halving the weights saves halving every sum.
+        scale = np.repeat(np.array([0.5, 0.5, 1], state.dtype), size)[:, None]
+        seen, recurrent = weights.inputs * scale, weights.recurrent * scale
         for step, carried in enumerate(self._carried(inputs)):
-            state = np.multiply(state, carried, out=before[:, step])
-            mixed = weights.recurrent @ state
-            switches, proposal = gates[:-size, step], gates[-size:, step]
-            np.add(np.tanh((switches + mixed[:-size]) * 0.5) * 0.5, 0.5, out=switches)
-            recalled[:, step] = mixed[-size:]
-            np.tanh(proposal + switches[size:] * mixed[-size:], out=proposal)
-            state = np.add(state, switches[:size] * (proposal - state), out=after[:-1, step])
+            seen.take(inputs[step], axis=1, out=gates[step], mode="clip")
+            switches, proposal = gates[step, :-size], gates[step, -size:]
+            mixed = recurrent @ np.multiply(state, carried, out=before[step])
+            switches += mixed[:-size]
+            np.tanh(switches, out=switches)
+            switches += 1
+            switches *= 0.5
+            recalled[step] = mixed[-size:]
+            proposal += switches[size:] * mixed[-size:]
+            state = np.tanh(proposal, out=proposal) - before[step]
+            state *= switches[:size]
+            state += before[step]
+            after[:-1, step] = state
         return Trace(gates, before, recalled, after)
 
     def _predict(
@@ -149,7 +168,7 @@ class Gru:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The targets' log probabilities. With ``gradients`` to fill, also the loss's gradient at the states."""
         order = np.argsort(self.class_of[targets], kind="stable")
-        states, targets = states.reshape(len(states), -1).take(order, axis=1), targets[order]
+        states, targets = states.reshape(len(states), -1).take(order, axis=1, mode="clip"), targets[order]
         classes = self.class_of[targets]
         edges = np.searchsorted(classes, np.arange(len(self.bounds))).tolist()
         # Each choice is a matrix, its rows that compete, the columns that it is made for, and the right answers.
@@ -158,24 +177,27 @@ class Gru:
             if high - low > 1 and last > first:
                 choices.append(("members", slice(low, high), slice(first, last), targets[first:last] - low))
 
-        log_p = np.zeros(len(targets), states.dtype)
+        # States lie between -1 and 1, so the weights bound the logits.
+        largest = max(np.abs(matrix).sum(axis=1).max() for matrix in (weights.classes, weights.members))
+        log_p, places = np.zeros(len(targets), states.dtype), np.arange(len(targets))
         d_states = np.zeros((self.hidden if gradients else 0, len(targets)), states.dtype)
         for name, rows, columns, answers in choices:
             matrix = getattr(weights, name)[rows]
             odds = matrix @ states[:, columns]
-            odds -= odds.max(axis=0)
-            right = answers.astype(np.intp) * len(answers) + np.arange(len(answers))
-            log_p[columns] += odds.take(right)
+            if largest > SAFE_LOGIT:
+                odds -= odds.max(axis=0)
+            right = answers * np.intp(len(answers)) + places[: len(answers)]
+            chosen = odds.take(right)
             totals = np.exp(odds, out=odds).sum(axis=0)
-            log_p[columns] -= np.log(totals)
+            log_p[columns] += chosen - np.log(totals)
             if gradients:
                 odds *= 1 / totals
                 odds.ravel()[right] -= 1
                 getattr(gradients, name)[rows] = odds @ states[:, columns].T
                 d_states[:, columns] += matrix[:, :-1].T @ odds
         back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return log_p[back], d_states.take(back, axis=1)
+        back[order] = places
+        return log_p[back], d_states.take(back, axis=1, mode="clip")
 
 
 class Adam:

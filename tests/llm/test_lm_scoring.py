@@ -48,6 +48,16 @@ def test_the_probabilities_of_all_pairs_of_symbols_add_up_to_one(network):
     assert np.exp(network.log_likelihoods(pairs, np.arange(0, 99, 2))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shift", [-500, -60, 60, 500])
+def test_large_logits_neither_overflow_nor_vanish_in_single_precision(network, shift):
+    symbols, shifted = np.arange(7), network.with_weights(network.flat.astype(np.float32))
+    weights = shifted.views(shifted.flat)
+    weights.classes[:, -1] += shift
+    weights.members[:, -1] += shift
+    expected = [plain_log_likelihood(network, symbols)]
+    assert shifted.log_likelihoods(symbols, np.array([0, 7])) == pytest.approx(expected, rel=1e-4)
+
+
 def test_the_gradient_equals_finite_differences(network):
     targets = np.array([[3, 0], [1, 6], [5, 2], [2, 2], [0, 4]])
     inputs = np.array([[7, 7], [3, 0], [1, 7], [5, 2], [2, 2]])
