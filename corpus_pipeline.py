@@ -5,11 +5,14 @@ rows of those documents unchanged. A null text counts as empty and a null id as
 duplicates; of repeated rows one stays; and no documents give no sequences.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelworks.llm.decontamination import drop_contaminated
 from reelworks.llm.exact_dedup import drop_exact_duplicates
-from reelworks.llm.queries import packing_layout, read_table, toxicity_model
+from reelworks.llm.packing import assemble_sequences
+from reelworks.llm.queries import packing_layout, read_table, token_pieces, toxicity_model
 from reelworks.llm.simhash import drop_near_duplicates
 from reelworks.llm.toxicity import drop_toxic
 from reelworks.sources.scratch import materialize, release
@@ -51,8 +54,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, pad_id: int = 0) -> DataFrame:
+    """Like ``run``, but give the padded sequences of token ids that a trainer reads, instead of their layout."""
+    return assemble_sequences(token_pieces(_apply(STAGES[:-1], spark, sf_dir)), pad_id)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
+    for number, (_, stage) in enumerate(stages):
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         if number:
             release(previous)

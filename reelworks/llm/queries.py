@@ -101,13 +101,18 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return _verdicts(docs, model.score("text"), QUALITY_FOLD)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, and give each piece with a checksum in place of its ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents, and give each piece with its token ids.
 
     ``tokenizer_dir`` is a local folder, by default the one that the environment variable ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME).absolute()
-    pieces = pack_documents(docs, f"file://{tokenizer_file}", END_ID).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs, f"file://{tokenizer_file}", END_ID)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The same pieces, each with a checksum in place of its ids."""
+    pieces = token_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -1,10 +1,14 @@
 """The insults and the benchmark item here are made up for the tests."""
 
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from reelworks.llm.queries import END_ID, TOKENIZER_NAME
 from reelworks.sources.scratch import materialize
 from tests.llm.texts import bag, documents, odd_documents, prose
 from tests.samples import frame
@@ -53,6 +57,14 @@ def test_a_run_packs_the_clean_documents(spark, folder):
     assert set(bag(corpus_pipeline.run(spark, folder), "doc_id")) == {(n,) for n, _ in LABELLED if n % 4}
 
 
+def test_training_sequences_hold_the_tokens_of_the_clean_documents(spark, folder):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    clean = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for n, text in LABELLED if n % 4]
+    sequences = corpus_pipeline.training_sequences(spark, folder).collect()
+    found = [np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens] for sequence in sequences]
+    assert sorted(np.concatenate(found)) == sorted(np.concatenate(clean))
+
+
 def test_odd_rows(spark, folder):
     assert ids_after_each_stage(spark, odd_documents(), folder)[-1] == Counter([2, 4, 5, 6, 6, None, -(2**63)])
 
