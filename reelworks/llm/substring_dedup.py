@@ -67,10 +67,11 @@ def remove_repeats(
     seeds = materialize(with_group_totals(anchors, ["anchor"], F.struct("key", "position"), "inner"))
     release(anchors)
     seed = F.struct("anchor", "group_size", "position", "left", "right")
-    seeded = unique_texts.join(seeds.groupBy("key").agg(F.collect_set(seed).alias("seeds")), "key")
+    seeded = unique_texts.join(seeds.groupBy("key").agg(F.sort_array(F.collect_set(seed)).alias("seeds")), "key")
 
+    # A context's first place chooses its share. In a fixed order, a task that is run again makes the same choices.
     contexts = map_chunks(
-        seeded,
+        seeded.sortWithinPartitions("key"),
         partial(_contexts, winnowing),
         f"anchor long, group_size long, left int, context binary, places array<struct<{key}, position int>>",
     )
