@@ -12,24 +12,25 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelworks.llm.batches import Batches, chunks
+from reelworks.llm.batches import CHUNK_BYTES, ROW_BYTES, Batches, chunks
 from reelworks.llm.capture_index import utc_text
 from reelworks.llm.corpus import text_or_empty
-from reelworks.operators.relational import with_group_totals
+from reelworks.operators.relational import lookup, union_all, with_group_totals
 from reelworks.sources.files import Folder
 
 FILE_BYTES = 256 << 20
 GZIP_LEVEL = 4
 READ_BYTES = 16 << 10
-RECORDS_PER_BATCH = 256
 
 NO_URL, NO_DATE = "about:blank", "1970-01-01T00:00:00Z"
 DATE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -97,6 +98,28 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     return records.withColumns(typed) if with_payloads else records.withColumns(typed).drop("payload")
 
 
+def fetch_pages(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """The ``page_id``, ``url``, ``fetched_at`` and full ``payload`` of the ``wanted`` rows of an ``index``.
+
+    Both have the columns that ``read_archives`` gives without payloads. Only the records that are needed are read, by
+    their offsets, and no payload is shuffled. A revisit gets the payload of its response, or null if the index lacks
+    that. A repeated row is given again, and other columns are ignored.
+    """
+    page, link = ["page_id", "url", "fetched_at"], ["refers_to", "payload_digest"]
+    place, is_response = F.struct("file", "offset", "size"), F.col("record_type").eqNullSafe("response")
+    responses = index.where(is_response).withColumn("refers_to", F.col("page_id"))
+    responses = responses.groupBy(link).agg(F.min(place).alias("place"))
+    stored = wanted.where(is_response).select(*page, place.alias("place"))
+    revisits = lookup(wanted.where(~is_response).select(*page, *link), responses, link)
+    located = union_all([stored, revisits]).select("place.*", F.struct(*page).alias("page"))
+
+    schema = wanted.select(*page, F.lit(None).cast("binary").alias("payload")).schema.toNullable()
+    fetch = partial(_fetch, Folder(wanted.sparkSession, folder).uri, to_arrow_schema(schema))
+    # With the page in the ranges, the revisits of one response are shared out among tasks.
+    ranged = located.repartitionByRange("file", "offset", "page")
+    return ranged.sortWithinPartitions("file", "offset").mapInArrow(fetch, schema)
+
+
 def _digest(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -143,9 +166,9 @@ def _write(uri: str, file_bytes: int, batches: Batches) -> Batches:
         yield pa.record_batch({"file": [name]})
 
 
-def _members(stream: pa.NativeFile, name: str) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, size and content of each gzip member."""
-    offset, data = 0, stream.read(READ_BYTES)
+def _members(stream: pa.NativeFile, name: str, offset: int) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, size and content of each gzip member of a stream that begins at this ``offset`` of its file."""
+    data = stream.read(READ_BYTES)
     while data:
         inflater, parts, size = zlib.decompressobj(wbits=31), [], 0
         while not inflater.eof:
@@ -158,8 +181,8 @@ def _members(stream: pa.NativeFile, name: str) -> Iterator[tuple[int, int, bytes
         offset += size
 
 
-def _parse(stream: pa.NativeFile, name: str, with_payloads: bool) -> Iterator[tuple]:
-    for offset, size, record in _members(stream, name):
+def _parse(stream: pa.NativeFile, name: str, with_payloads: bool, start: int = 0) -> Iterator[tuple]:
+    for offset, size, record in _members(stream, name, start):
         head, _, block = record.partition(BLANK_LINE)
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         payload = block[: int(fields["Content-Length"])].partition(BLANK_LINE)[2]
@@ -175,5 +198,33 @@ def _read(uri: str, with_payloads: bool, batches: Batches) -> Batches:
     schema = pa.schema(dict.fromkeys(FIELDS, pa.string()) | places)
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         with files.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as stream:
-            for rows in batched(_parse(stream, name, with_payloads), RECORDS_PER_BATCH):
-                yield pa.record_batch(list(zip(*rows)), schema=schema)
+            yield from _in_batches(_parse(stream, name, with_payloads), schema)
+
+
+def _fetch(uri: str, schema: pa.Schema, batches: Batches) -> Batches:
+    files, folder = FileSystem.from_uri(uri)
+
+    def pages() -> Iterator[tuple]:
+        for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
+            if name is None:
+                yield from ((*row["page"].values(), None) for row in rows)
+                continue
+            with files.open_input_file(f"{folder}/{name}") as file:
+                for (offset, size), same in groupby(rows, itemgetter("offset", "size")):
+                    ((*_, payload),) = _parse(pa.BufferReader(file.read_at(size, offset)), name, True, offset)
+                    yield from ((*row["page"].values(), payload) for row in same)
+
+    return _in_batches(pages(), schema)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
+    """Rows that end with a payload, in batches of about ``CHUNK_BYTES`` however large the payloads are."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += ROW_BYTES + len(row[-1] or b"")
+        if size >= CHUNK_BYTES:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)

@@ -1,4 +1,4 @@
-"""The pages and addresses here are made up for the tests, and one archive is damaged on purpose."""
+"""The pages and addresses here are made up for the tests, and some archives are damaged on purpose."""
 
 import base64
 import gzip
@@ -14,7 +14,8 @@ from pyspark.errors import PythonException
 
 from reelworks.llm import capture_index, queries
 from reelworks.llm.capture_index import capture_histories, merge_runs, url_key
-from reelworks.llm.warc import read_archives, write_archives
+from reelworks.llm.warc import fetch_pages, read_archives, write_archives
+from reelworks.sources.scratch import materialize
 from tests.llm.texts import LONG_TEXT, bag, with_clashing_columns
 from tests.samples import frame
 
@@ -76,6 +77,23 @@ def test_a_record_can_be_fetched_by_its_offset_and_a_revisit_names_its_response(
     assert f"WARC-Refers-To: {re.search('WARC-Record-ID: (.*)', response)[1]}" in revisit and "same" not in revisit
 
 
+def test_indexed_pages_are_fetched_whole_from_only_their_files(spark, output):
+    texts = [None, LONG_TEXT, LOOKS_LIKE_A_RECORD, "", LONG_TEXT, *["popular"] * 20]
+    pages = [(page_id, f"http://example.org/{page_id}", html) for page_id, html in enumerate(texts)]
+    pages += [pages[2], (None, "http://example.org/", "popular"), (None, "http://example.org/", "alone")]
+    write_archives(frame(PAGES, *pages), output, file_bytes=2000)
+    index = with_clashing_columns(materialize(read_archives(spark, output, with_payloads=False)))
+    expected = Counter((page_id, url, (html or "").encode()) for page_id, url, html in pages)
+    assert bag(fetch_pages(index, index, output), "page_id", "url", "payload") == expected
+
+    revisit, response = index.where("page_id = 4"), index.where("page_id = 1").first()
+    for other in set(Path(output).glob("*.warc.gz")) - {Path(output, response.file)}:
+        other.write_bytes(b"damaged")
+    assert bag(fetch_pages(revisit, index, output), "page_id", "payload") == {(4, LONG_TEXT.encode()): 1}
+    assert bag(fetch_pages(revisit, revisit, output), "page_id", "payload") == {(4, None): 1}
+    assert fetch_pages(index.limit(0), index, output).count() == 0
+
+
 def test_small_payloads_can_be_stored_again_instead_of_revisited(spark, output):
     pages = [(page_id, "http://example.org/", html) for page_id, html in enumerate(["abc", "abc", "abé", "abé"])]
     write_archives(frame(PAGES, *pages), output, min_revisit_bytes=4)
