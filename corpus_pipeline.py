@@ -5,17 +5,22 @@ rows of those documents unchanged. A null text counts as empty and a null id as
 duplicates; of repeated rows one stays; and no documents give no sequences.
 """
 
-from collections.abc import Callable, Sequence
+import argparse
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelworks.llm.decontamination import drop_contaminated
 from reelworks.llm.exact_dedup import drop_exact_duplicates
 from reelworks.llm.packing import assemble_sequences
 from reelworks.llm.queries import packing_layout, read_table, token_pieces, toxicity_model
 from reelworks.llm.simhash import drop_near_duplicates
+from reelworks.llm.stages import apply_stages, removals, resume_stages
 from reelworks.llm.toxicity import drop_toxic
-from reelworks.sources.scratch import materialize, release
+from reelworks.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,18 +59,46 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    return _apply(STAGES, spark, sf_dir)
+    return apply_stages(STAGES, read_table(spark, sf_dir, "documents"), sf_dir)
 
 
 def training_sequences(spark: SparkSession, sf_dir: str, pad_id: int = 0) -> DataFrame:
     """Like ``run``, but give the padded sequences of token ids that a trainer reads, instead of their layout."""
-    return assemble_sequences(token_pieces(_apply(STAGES[:-1], spark, sf_dir)), pad_id)
+    return _sequences(pad_id, spark, apply_stages(STAGES[:-1], read_table(spark, sf_dir, "documents"), sf_dir), sf_dir)
 
 
-def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+class Corpus(NamedTuple):
+    """The padded training ``sequences``, and the ``removed`` documents with the stage that dropped each."""
+
+    sequences: DataFrame
+    removed: DataFrame
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str, pad_id: int = 0) -> Corpus:
+    """Store what each filter kept and the training sequences. After a stop, call it again to go on from there."""
     docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(stages):
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
-        if number:
-            release(previous)
-    return docs
+    stages = [*STAGES[:-1], (f"sequences_pad{pad_id}", partial(_sequences, pad_id))]
+    results = resume_stages(stages, docs, sf_dir, output_dir)
+    _, sequences = results.popitem()
+    return Corpus(sequences, removals(docs, results))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a corpus, and show how many rows each stage removed and how many tokens are left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the results; a stopped run goes on from it")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token that fills sequences; default: %(default)s")
+    parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    given = parser.parse_args(argv)
+    corpus = build(build_session(given.master), given.input, given.output, given.pad_id)
+    corpus.removed.groupBy("stage").agg(F.sum("n_rows").alias("removed")).orderBy("stage").show()
+    corpus.sequences.agg(F.count("*").alias("sequences"), F.sum("n_tokens").alias("tokens")).show()
+
+
+def _sequences(pad_id: int, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(token_pieces(docs), pad_id)
+
+
+if __name__ == "__main__":
+    main()

@@ -65,6 +65,16 @@ def test_training_sequences_hold_the_tokens_of_the_clean_documents(spark, folder
     assert sorted(np.concatenate(found)) == sorted(np.concatenate(clean))
 
 
+def test_a_built_corpus_is_read_back_with_the_reasons_for_its_removals(spark, folder, output, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    corpus_pipeline.main(["--input", folder, "--output", output])
+    written = set(os.listdir(output))
+    corpus = corpus_pipeline.build(spark, folder, output)
+    assert set(bag(corpus.removed)) == {(n, "toxicity", 1) for n, _ in LABELLED if n % 4 == 0}
+    assert sum(len(sequence.offsets) for sequence in corpus.sequences.collect()) >= 60
+    assert set(os.listdir(output)) == written
+
+
 def test_odd_rows(spark, folder):
     assert ids_after_each_stage(spark, odd_documents(), folder)[-1] == Counter([2, 4, 5, 6, 6, None, -(2**63)])
 
