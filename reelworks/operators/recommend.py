@@ -2,7 +2,7 @@
 
 Every film competes for every user, but only a few can win:
 
-* A *rare* trait has few films. All films with one of a user's rare favourites are scored.
+* A *rare* trait has few films. All films with one of a user's rare favourites are considered.
 * Any other film earns points only for *common* favourites, some set S of them. Call the films that have all of S a
   *shelf*, in order of rating and id. Each film before it on that shelf scores at least as much, so it can make the
   user's top k only from the first ``k + films seen`` places. That many places are read from the shelf of every set of
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all
 from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
-from reelworks.policy import ACTOR_POINTS, RECOMMENDATIONS_PER_USER
+from reelworks.policy import ACTOR_POINTS, DIRECTOR_POINTS, GENRE_POINTS, RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_with
 
 # A trait that every film has. It ends the traits of every shelf, and alone names the shelf of the whole catalogue.
@@ -60,16 +60,7 @@ def recommend(
 
     # A shelf understates the score of a film with further favourites. The greatest of a film's scores is exact.
     from_shelves = read_to_depth(_wanted_shelves(viewers), shelves, "shelf").select(*PAIR, "bar", shelf_score)
-    # Comparing casts is the costly part, and most films would miss the bar even if they had every favourite actor.
-    best_cast = ACTOR_POINTS * F.least(F.size("top_actors"), F.size("actor_ids"))
-    ceiling = F.col("rating_points") + taste_points("genre") + taste_points("director") + best_cast
-    from_rare_traits = (
-        viewers.withColumn("trait", F.explode("rare"))
-        .join(by_trait, "trait")
-        .where(F.col("bar").isNull() | (ceiling >= F.col("bar")))
-        .select(*PAIR, "bar", (taste_points() + F.col("rating_points")).alias("score"))
-    )
-    candidates = union_all([from_shelves, from_rare_traits]).where("bar IS NULL OR score >= bar")
+    candidates = union_all([from_shelves, _score_rare_traits(viewers, by_trait)]).where(_clears_bar(F.col("score")))
     return best_unseen(candidates.groupBy(PAIR).agg(F.max("score").alias("score")), watched, k)
 
 
@@ -114,6 +105,33 @@ def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common
     )
 
 
+def _score_rare_traits(viewers: DataFrame, by_trait: DataFrame) -> DataFrame:
+    """The ``score`` of the films with one of a user's rare favourites, unless a ceiling shows that they miss the bar.
+
+    A film has to be found only through the first of those favourites that it has, so the ceiling for each favourite
+    leaves out the actors before it (as in MaxScore, Turtle and Flood, 1995). It is tested in the join: first with the
+    rating alone, then with genres and director. Only the films that pass both have their casts compared.
+    """
+    # Actors sort before the other kinds of trait.
+    rare_actors = F.size(F.filter("rare", lambda trait: trait.startswith("actor:")))
+    open_actors = F.size("top_actors") - F.least("place", "rare_actors")
+    best_cast = ACTOR_POINTS * F.least("open_actors", F.size("actor_ids"))
+    rating = F.col("rating_points")
+    return (
+        viewers.withColumn("rare_actors", rare_actors)
+        .select("*", F.posexplode(F.sort_array("rare")).alias("place", "trait"))
+        .withColumn("open_actors", open_actors)
+        .join(by_trait, "trait")
+        .where(_clears_bar(rating + sum(GENRE_POINTS) + DIRECTOR_POINTS + best_cast))
+        .where(_clears_bar(rating + taste_points("genre") + taste_points("director") + best_cast))
+        .select(*PAIR, "bar", (rating + taste_points()).alias("score"))
+    )
+
+
+def _clears_bar(score: Column) -> Column:
+    return F.col("bar").isNull() | (score >= F.col("bar"))
+
+
 def _common_traits(by_trait: DataFrame, common: DataFrame) -> DataFrame:
     """Per film: its ``rating_points`` and its ``common`` traits, rarest first."""
     entry = F.when(F.col("n_films").isNotNull() & (F.col("trait") != ANY_FILM), F.struct("n_films", "trait"))

@@ -86,6 +86,19 @@ def test_lists_equal_brute_force(spark, n_films, max_rare_films):
     assert rows(lists) == brute_force(film_rows, views)
 
 
+def test_a_film_that_needs_all_its_rare_favourites_to_win_by_a_point_is_found(spark):
+    films = [
+        {"film_id": "seen", "rating": 1.0, "actors": cast("ann", "bob", "cy"), "director_id": "dee"},
+        {"film_id": "all", "rating": 6.82, "actors": cast("ann", "bob", "cy"), "director_id": "dee"},
+        {"film_id": "later", "rating": 8.02, "actors": cast("bob", "cy", "other"), "director_id": None},
+        *({"film_id": f"top{number}", "rating": 9.0, "director_id": None} for number in range(6)),
+    ]
+    catalogue = film_profiles(table("films", *(film | {"genres": ["noir", "road", "war"]} for film in films)))
+    users, watched = frame("user_id string", ("user",)), frame(WATCHED, ("user", "seen", 1))
+    lists = recommend(users, watched, favourites(watched, catalogue), catalogue, k=3, max_rare_films=3)
+    assert rows(lists, "pos", "film_id", "score") == [(1, "all", 706), (2, "later", 706), (3, "top0", 705)]
+
+
 def test_a_score_worked_out_by_hand(spark):
     films = table(
         "films",
