@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.llm.arrays import flat_bytes, span_hashes
 from reelworks.llm.corpus import text_or_empty
 
 Batches = Iterator[pa.RecordBatch]
@@ -36,6 +37,15 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES, limit)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    hashes = np.empty(len(strings), np.uint64)
+    for part in slices(pc.binary_length(strings).to_numpy(), CHUNK_BYTES):
+        data, offsets = flat_bytes(strings[part])
+        hashes[part] = span_hashes(data, offsets[:-1], offsets[1:])
+    return hashes
+
+
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batches:
     """The same rows in batches with about ``limit`` bytes in their ``text`` column."""
     for batch in batches:

@@ -18,6 +18,9 @@ JOBS = (
     queries.packed_pieces,
     queries.exact_duplicates,
     queries.repeated_passages,
+    queries.spelling_variants,
+    queries.quality_verdicts,
+    queries.repaired_conversations,
 )
 
 

@@ -12,18 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.llm.capture_index import capture_histories
+from reelworks.llm.conversation_repair import plan_repairs, repaired_messages
 from reelworks.llm.corpus import text_or_empty
 from reelworks.llm.decontamination import contamination
 from reelworks.llm.exact_dedup import mark_exact_duplicates
 from reelworks.llm.lm_scoring import train_language_model
 from reelworks.llm.packing import pack_documents
 from reelworks.llm.quality import train_quality_model
+from reelworks.llm.quality_rules import RESULTS, train_quality_filter
 from reelworks.llm.quotations import format_chats, link_replies
 from reelworks.llm.simhash import near_duplicate_groups
+from reelworks.llm.spelling_variants import group_variants, word_occurrences
 from reelworks.llm.substring_dedup import remove_repeats
 from reelworks.llm.toxicity import ToxicityModel, train_toxicity_model
 from reelworks.llm.warc import read_archives, write_archives
-from reelworks.sources.scratch import temporary_folder
+from reelworks.sources.scratch import materialize, release, temporary_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 1
@@ -48,9 +51,15 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents, dealt out anew only if their files are too few and small to give each core a task."""
+    docs, cores = read_table(spark, input_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's log10 probability under the recurrent model, and under add-one word counts."""
-    docs = _documents(spark, input_dir)
+    docs = read_documents(spark, input_dir)
     model = train_language_model(docs.where(~LANGUAGE_FOLD.held_out()))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
@@ -60,17 +69,17 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, whether it holds a passage of the benchmark, and the closest item."""
-    return contamination(_documents(spark, input_dir), read_table(spark, input_dir, "benchmark"))
+    return contamination(read_documents(spark, input_dir), read_table(spark, input_dir, "benchmark"))
 
 
 def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
     """The toxicity model that the folder's documents and labels give."""
-    return train_toxicity_model(_documents(spark, input_dir), _labels(spark, input_dir, "toxic", TOXICITY_FOLD))
+    return train_toxicity_model(read_documents(spark, input_dir), _labels(spark, input_dir, "toxic", TOXICITY_FOLD))
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's probability of being toxic."""
-    return _verdicts(_documents(spark, input_dir), toxicity_model(spark, input_dir).score("text"), TOXICITY_FOLD)
+    return _verdicts(read_documents(spark, input_dir), toxicity_model(spark, input_dir).score("text"), TOXICITY_FOLD)
 
 
 def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,7 +89,7 @@ def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(_documents(spark, input_dir))
+    groups = near_duplicate_groups(read_documents(spark, input_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -96,7 +105,7 @@ def archived_captures(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's probability of being of good quality."""
-    docs = _documents(spark, input_dir)
+    docs = read_documents(spark, input_dir)
     model = train_quality_model(docs, _labels(spark, input_dir, "quality", QUALITY_FOLD))
     return _verdicts(docs, model.score("text"), QUALITY_FOLD)
 
@@ -129,14 +138,28 @@ def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, how many of its words lie in repeated passages, and the digest of the others."""
-    cleaned = remove_repeats(_documents(spark, input_dir))
+    cleaned = remove_repeats(read_documents(spark, input_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The documents, dealt out anew only if their files are too few and small to give each core a task."""
-    docs, cores = read_table(spark, input_dir, "documents"), spark.sparkContext.defaultParallelism
-    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every word of the documents with the more frequent spelling that it is a variant of."""
+    return group_variants(word_occurrences(read_documents(spark, input_dir)))
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's measures, and whether it passes the rules and reads like those labelled as good."""
+    docs = read_documents(spark, input_dir)
+    good = _labels(spark, input_dir, "quality", QUALITY_FOLD).where("label = 1")
+    trusted = materialize(docs.join(good, "doc_id", "left_semi").select("text"))
+    quality_filter = train_quality_filter(docs, trusted)
+    release(trusted)
+    return quality_filter.judge(docs).select("doc_id", *RESULTS, QUALITY_FOLD.held_out())
+
+
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The messages of every conversation after its cheapest repair."""
+    return repaired_messages(plan_repairs(read_table(spark, input_dir, "conversations")))
 
 
 def _labels(spark: SparkSession, input_dir: str, column: str, fold: Fold) -> DataFrame:
