@@ -1,5 +1,6 @@
 """Running NumPy code inside Spark tasks, on pieces of bounded size."""
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -20,6 +21,8 @@ CHUNK_BYTES = 1 << 20
 ROW_BYTES = 512
 # The number of stripes in which vectors are summed, each by one task.
 STRIPES = 256
+# White space that no word, token or spaced-out spelling reaches across.
+PIECE_BOUNDARY = re.compile(rb"(?<=[A-Za-z]{2}) |(?<=[!-~])\n")
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -37,6 +40,22 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES, limit)
 
 
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """A chunk as it is or, if it is one long text, as consecutive pieces of it that each hold whole words.
+
+    A piece ends at the first ``PIECE_BOUNDARY`` after ``CHUNK_BYTES``. A text without any stays whole.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    data, start = memoryview(flat_bytes(texts)[0]), 0
+    while start is not None:
+        boundary = PIECE_BOUNDARY.search(data, start + CHUNK_BYTES)
+        end = boundary and boundary.start()
+        yield pa.array([bytes(data[start:end])]).view(pa.string())
+        start = end
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     hashes = np.empty(len(strings), np.uint64)

@@ -100,11 +100,11 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = DEFAULT_HARMONIC.capacity) -> DataFrame:
     """Each ``sequence_id`` with its ``n_tokens``, the ``offsets`` of its pieces, and their ``ids`` end to end.
 
-    The ids are padded to the capacity unless their number is a power of two, which can be batched as it is.
+    The ids are padded to the capacity unless their number is a power of two, which can be batched as it is. A piece
+    that is given twice counts once, other columns are ignored, and no pieces give no sequences.
     """
-    gathered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    )
+    listed = F.array_distinct(F.sort_array(F.collect_list(F.struct("offset", "ids")))).alias("pieces")
+    gathered = pieces.groupBy("sequence_id").agg(F.max(F.col("offset") + F.col("length")).alias("n_tokens"), listed)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda front, piece: F.concat(front, piece))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
     ids = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded)

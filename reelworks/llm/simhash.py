@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.arrays import as_bytes
-from reelworks.llm.batches import Batches, map_texts
+from reelworks.llm.batches import Batches, map_texts, pieces
 from reelworks.llm.corpus import document_key, join_documents
 from reelworks.llm.vantage_tree import HALVES, ShardTree, close_pairs, metrics_of
 from reelworks.operators.graphs import connected_components
@@ -37,7 +37,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """The SimHash of a text as a long: the bits that are set in more than half of its shingles' XXH64 hashes.
 
     Words are split at ASCII white space and A-Z is lower-cased. A text shorter than a shingle is one shingle; one
-    without words, or null, has the fingerprint 0.
+    without words, or null, has the fingerprint 0. A very long one is read in pieces, with the same result.
     """
     return map_texts(text, partial(_fingerprints, shingle_words), "long")
 
@@ -90,14 +90,23 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    majorities = np.zeros((len(texts), 64), bool)
-    for row, text in enumerate(as_bytes(texts)):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    votes, n_shingles = np.zeros((len(texts), 64), np.uint32), np.zeros((len(texts), 1), np.uint32)
+
+    def vote(row: int, words: list[bytes], size: int) -> None:
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(size))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        majorities[row] = votes > len(hashes) // 2
-    return pa.array(np.packbits(majorities).view(np.int64))
+        votes[row] += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles[row] += len(hashes)
+
+    carried = [[]] * len(texts)
+    for piece in pieces(texts):
+        for row, text in enumerate(as_bytes(piece)):
+            words = carried[row] + text.lower().split()
+            vote(row, words, shingle_words)
+            carried[row] = words[max(len(words) + 1 - shingle_words, 0) :]
+    for row in np.flatnonzero(n_shingles == 0):
+        vote(row, carried[row], len(carried[row]))
+    return pa.array(np.packbits(votes > n_shingles // 2).view(np.int64))
 
 
 def _deal(trees: list[ShardTree], batches: Batches) -> Batches:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from reelworks.llm.arrays import flat_bytes, offsets_of, ranges, shifted
+from reelworks.llm.batches import pieces
 
 # The most bytes of words whose ids are remembered.
 MEMORY_BYTES = 16 << 20
@@ -39,6 +40,10 @@ class Encoder:
         """The ids of all texts, and the offsets between which those of each text lie."""
         if not self.by_word:
             return self._encode_strings(texts)
+        ids, offsets = zip(*map(self._encode_words, pieces(texts)))
+        return np.concatenate(ids), sum(offsets)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.words.nbytes > MEMORY_BYTES:
             self._forget()
         data, offsets = flat_bytes(texts)
