@@ -5,23 +5,29 @@ q-grams with the document, on k + 1 neighbouring diagonals. Shared q-grams are c
 diagonals, and only the bands that reach this bound are aligned. The filter loses no match.
 
 Texts are compared in lower case, with each run of characters other than letters and digits read as one space. The
-documents are only scanned: the benchmark's index goes to them, a bounded number of passages at a time.
+documents are scanned once and never shuffled. A small benchmark's index travels with the tasks. A large one is stored
+as shards in the shared scratch folder, and a task probes them one after another with each group of documents.
 """
 
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.arrays import GOLDEN, character_table, code_points, delete, is_letter, lower_case, ranges, to_texts
-from reelworks.llm.batches import map_chunks, map_texts, slices
+from reelworks.llm.batches import Batches, chunks, map_texts, pieces, slices
 from reelworks.llm.corpus import document_key, join_documents, keyed_texts, type_of
-from reelworks.operators.relational import union_all
-from reelworks.sources.scratch import materialize, materialize_with
+from reelworks.sources.files import Folder
+from reelworks.sources.scratch import materialize, materialize_with, temporary_folder
 
 SPACE = ord(" ")
 # What lies between texts, and matches nothing.
@@ -31,6 +37,10 @@ HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 12
 # Up to this size, an index has eight times the slots that it needs.
 SPARSE_SLOT_BITS = 22
+# So many chunks of documents are held while the shards pass by.
+CHUNKS_PER_GROUP = 64
+# Scripts that put no spaces between words, as the names of their characters begin.
+UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI")
 
 _IN_WORD = character_table(lambda character: is_letter(character) or character.isdigit(), bool)
 
@@ -40,19 +50,19 @@ class Matching:
     """What counts as a match.
 
     An item is cut into passages of ``passage_chars`` that overlap by half; a shorter item is one passage. A passage
-    matches with up to ``edit_percent`` of its length in insertions, deletions and substitutions. Items of fewer than
-    ``min_chars`` would match by chance and are not searched for. ``passages_per_scan`` bounds the index; a larger
-    benchmark takes several scans and gives the same result.
+    matches with up to ``edit_percent`` of its length in insertions, deletions and substitutions. With edits, an item of
+    fewer than ``exact_below`` characters would match by chance, so it has to occur exactly and as whole words.
+    ``passages_per_shard`` bounds the index that a task holds, and has no effect on the result.
     """
 
     passage_chars: int = 80
-    min_chars: int = 32
+    exact_below: int = 32
     edit_percent: int = 10
-    passages_per_scan: int = 20_000
+    passages_per_shard: int = 20_000
 
     def __post_init__(self):
-        if not (0 < self.min_chars <= self.passage_chars and 0 <= self.edit_percent < 100):
-            raise ValueError("min_chars must be from 1 to passage_chars, and edit_percent from 0 to 99")
+        if not (0 < self.exact_below <= self.passage_chars and 0 <= self.edit_percent < 100):
+            raise ValueError("exact_below must be from 1 to passage_chars, and edit_percent from 0 to 99")
 
     def budget(self, length: int | np.ndarray) -> int | np.ndarray:
         """The edits allowed in a passage of this length."""
@@ -61,35 +71,37 @@ class Matching:
     @property
     def gram_chars(self) -> int:
         """The largest q for which every match keeps at least one q-gram."""
-        return min(length // (self.budget(length) + 1) for length in range(self.min_chars, self.passage_chars + 1))
+        return min(length // (self.budget(length) + 1) for length in range(self.exact_below, self.passage_chars + 1))
 
 
 DEFAULT_MATCHING = Matching()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
-    """One row for each document and passage in it: ``doc_id``, ``item_id``, ``item_start``, ``edits``, ``doc_end``.
+    """One row for each ``doc_id`` and passage in it: ``item_id``, ``item_start``, ``chars``, ``edits``, ``doc_end``.
 
     ``benchmark`` has ``item_id`` and ``text``. Offsets count characters of the normalised texts. Of several
     occurrences, the one with the fewest edits and then the first is given. A passage that several items have is
     reported under the lowest. Null texts, on either side, match nothing, and repeated rows count once.
     """
-    return _matches(docs, benchmark, matching).select("key.doc_id", "item_id", "item_start", "edits", "doc_end")
+    matches = _matches(docs, benchmark, matching)
+    return matches.select("key.doc_id", "item_id", "item_start", "chars", "edits", "doc_end")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
     """Each ``doc_id``, whether it is ``contaminated``, its ``n_passages``, and ``item_id`` and ``edits`` of the best.
 
-    Rows that repeat an id and a text are one document and give one row. Ties go to the lowest item.
+    ``match_chars`` is the length of the longest, which tells a copied passage from a short item that is a common
+    phrase. Rows that repeat an id and a text are one document and give one row. Ties go to the lowest item.
     """
-    found = _matches(docs, benchmark, matching).groupBy("key")
-    found = found.agg(F.count("*").alias("n_passages"), F.min(F.struct("edits", "item_id")).alias("best"))
+    best, longest = F.min(F.struct("edits", "item_id")).alias("best"), F.max("chars").alias("match_chars")
+    found = _matches(docs, benchmark, matching).groupBy("key").agg(F.count("*").alias("n_passages"), best, longest)
     return (
         docs.select(document_key(docs).alias("key"))
         .distinct()
         .join(found, "key", "left")
         .withColumns({"contaminated": F.isnotnull("best"), "n_passages": F.zeroifnull("n_passages")})
-        .select("key.doc_id", "contaminated", "n_passages", "best.item_id", "best.edits")
+        .select("key.doc_id", "contaminated", "n_passages", "best.item_id", "best.edits", "match_chars")
     )
 
 
@@ -106,9 +118,10 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return (
         benchmark.select("item_id", F.trim(normalised).alias("text"))
         .withColumn("item_start", F.explode(starts))
-        .groupBy(F.substring("text", F.col("item_start") + 1, matching.passage_chars).alias("passage"))
-        .agg(F.min(F.struct("item_id", "item_start")).alias("origin"))
-        .where(F.length("passage") >= matching.min_chars)
+        .withColumn("passage", F.substring("text", F.col("item_start") + 1, matching.passage_chars))
+        .groupBy("passage")
+        .agg(F.min(F.struct("item_id", "item_start", F.length("passage").alias("chars"))).alias("origin"))
+        .where("origin.chars > 0")
     )
 
 
@@ -116,12 +129,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     passages, seen = materialize_with(_passages(benchmark, matching), n=F.count("*"))
     texts = keyed_texts(docs)
     schema = f"key {type_of(texts, 'key')}, origin {type_of(passages, 'origin')}, edits int, doc_end long"
-    n_scans, scans = seen["n"] // matching.passages_per_scan + 1, []
-    for scan in range(n_scans):
-        block = passages.where(F.pmod(F.xxhash64("passage"), F.lit(n_scans)) == scan).toArrow()
-        index = PassageIndex(block["passage"].combine_chunks(), matching)
-        scans.append(materialize(map_chunks(texts, partial(_search, index, block["origin"].combine_chunks()), schema)))
-    best = union_all(scans).groupBy("key", "origin").agg(F.min(F.struct("edits", "doc_end")).alias("best"))
+    if n_shards := seen["n"] // matching.passages_per_shard:
+        folder = Folder(docs.sparkSession, temporary_folder(docs.sparkSession, "benchmark"))
+        passages.repartition(n_shards + 1, "passage").write.parquet(folder / "shards")
+        shards = partial(_stored_shards, f"{folder.uri}/shards", matching)
+    else:
+        shards = partial(iter, [Shard(passages.toArrow(), matching)])
+    found = materialize(texts.mapInArrow(partial(_search, shards), schema))
+    best = found.groupBy("key", "origin").agg(F.min(F.struct("edits", "doc_end")).alias("best"))
     return best.select("key", "origin.*", "best.*")
 
 
@@ -191,6 +206,62 @@ class PassageIndex:
         return (hashes >> np.uint32(32 - self.slot_bits)).astype(np.intp)
 
 
+class Shard:
+    """Some passages, ready to be searched for: the long ones by their q-grams, the short ones by an automaton."""
+
+    def __init__(self, passages: pa.Table, matching: Matching):
+        is_long = pc.utf8_length(pc.field("passage")) >= matching.exact_below
+        long, short = passages.filter(is_long), passages.filter(~is_long)
+        self.origins = pa.concat_tables([long, short])["origin"].combine_chunks()
+        self.index = PassageIndex(long["passage"].combine_chunks(), matching)
+        # With this much filler between them, no band touches two texts.
+        self.gap = self.index.longest + self.index.width
+        self.exact = ahocorasick.Automaton()
+        for number, passage in enumerate(short["passage"].to_pylist(), len(long)):
+            before, after = _word_boundary(passage[0]), _word_boundary(passage[-1])
+            self.exact.add_word(before + passage + after, (number, len(after)))
+        self.exact.make_automaton()
+
+    def search(self, chunk: pa.RecordBatch) -> Batches:
+        """The matches in a chunk. Each piece of a long text is read together with the end of the one before it."""
+        tail, offset = "", 0
+        for piece in pieces(chunk["text"]):
+            codes, starts, ends = _normalise(pc.binary_join_element_wise(tail, piece, "") if tail else piece, self.gap)
+            found = [np.zeros((4, 0), np.int64), *self._aligned(codes), *self._exact(codes, self.gap + len(tail))]
+            passages, places, edits, match_ends = np.concatenate(found, axis=1)
+            rows = np.searchsorted(starts, places) - 1
+            yield pa.record_batch(
+                {
+                    "key": chunk["key"].take(rows),
+                    "origin": self.origins.take(passages),
+                    "edits": edits.astype(np.int32),
+                    "doc_end": np.minimum(match_ends, ends[rows]) - starts[rows] + offset,
+                }
+            )
+            tail = _as_text(codes[ends[0] - self.gap : ends[0]]).lstrip(" ")
+            offset += ends[0] - starts[0] - len(tail)
+
+    def _aligned(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        for passages, diagonals in self.index.promising_bands(codes):
+            edits, ends = self.index.align(codes, passages, diagonals)
+            yield np.stack([passages, diagonals + self.gap, edits, ends])[:, edits <= self.index.budgets[passages]]
+
+    def _exact(self, codes: np.ndarray, after: int) -> Iterator[np.ndarray]:
+        hits = self.exact.iter(_as_text(codes)) if len(self.exact) else []
+        for some in batched(((number, last + 1 - margin) for last, (number, margin) in hits), HITS_AT_ONCE):
+            passages, ends = np.array(some).T
+            yield np.stack([passages, ends, np.zeros_like(ends), ends])[:, ends > after]
+
+
+def _word_boundary(character: str) -> str:
+    return "" if unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS) else " "
+
+
+def _as_text(codes: np.ndarray) -> str:
+    """Normalised characters as a string, with spaces for the filler."""
+    return np.maximum(codes, SPACE).astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _normalise(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes, starts, ends = code_points(texts, gap)
     in_word = _IN_WORD.take(codes, mode="clip")
@@ -199,21 +270,12 @@ def _normalise(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return delete((codes == SPACE) & ~np.roll(in_word, 1), codes, starts, ends)
 
 
-def _search(index: PassageIndex, origins: pa.Array, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    # With this much filler between them, no band touches two texts.
-    gap = index.longest + index.width
-    codes, starts, ends = _normalise(chunk["text"], gap)
-    found = [np.zeros((4, 0), np.int64)]
-    for passages, diagonals in index.promising_bands(codes):
-        edits, match_ends = index.align(codes, passages, diagonals)
-        found.append(np.stack([passages, diagonals, edits, match_ends])[:, edits <= index.budgets[passages]])
-    passages, diagonals, edits, match_ends = np.concatenate(found, axis=1)
-    rows = np.searchsorted(starts, diagonals + gap) - 1
-    return pa.record_batch(
-        {
-            "key": chunk["key"].take(rows),
-            "origin": origins.take(passages),
-            "edits": edits.astype(np.int32),
-            "doc_end": np.minimum(match_ends, ends[rows]) - starts[rows],
-        }
-    )
+def _stored_shards(uri: str, matching: Matching) -> Iterator[Shard]:
+    return (Shard(file.to_table(use_threads=False), matching) for file in dataset(uri).get_fragments())
+
+
+def _search(shards: Callable[[], Iterable[Shard]], batches: Batches) -> Batches:
+    for group in batched(chunks(batches), CHUNKS_PER_GROUP):
+        for shard in shards():
+            for chunk in group:
+                yield from shard.search(chunk)

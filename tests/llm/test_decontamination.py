@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelworks.llm import decontamination, queries
+from reelworks.llm import batches, decontamination, queries
 from reelworks.llm.decontamination import Matching, contamination, drop_contaminated, find_passages
 from tests.llm.texts import LONG_TEXT, ODD_DOCUMENTS, bag, documents, odd_documents, prose, with_clashing_columns
 from tests.samples import frame
@@ -40,8 +40,8 @@ def test_the_query_finds_the_documents_that_hold_an_item(spark, data):
     assert bag(queries.benchmark_contamination(spark, data), "doc_id", "contaminated") == expected
 
 
-@pytest.mark.parametrize(("edit_percent", "passages_per_scan"), [(0, 100), (10, 100), (25, 3)])
-def test_matches_equal_aligning_everything(spark, monkeypatch, edit_percent, passages_per_scan):
+@pytest.mark.parametrize(("edit_percent", "passages_per_shard"), [(0, 100), (10, 100), (25, 3)])
+def test_matches_equal_aligning_everything(spark, monkeypatch, edit_percent, passages_per_shard):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 2000)
     dice = random.Random(edit_percent)
 
@@ -54,7 +54,7 @@ def test_matches_equal_aligning_everything(spark, monkeypatch, edit_percent, pas
     aligned = [(n, item_id, len(item), *best_occurrence(item, text)) for n, text in docs for item_id, item in items]
     expected = Counter((n, item, edits, end) for n, item, m, edits, end in aligned if edits <= m * edit_percent // 100)
 
-    found = find_passages(documents(*docs), benchmark(*items), Matching(60, 20, edit_percent, passages_per_scan))
+    found = find_passages(documents(*docs), benchmark(*items), Matching(60, 20, edit_percent, passages_per_shard))
     assert 20 < len(expected) and bag(found, "doc_id", "item_id", "edits", "doc_end") == expected
 
 
@@ -68,7 +68,32 @@ def test_reformatted_and_partial_copies_are_caught_but_not_short_overlaps(spark)
         (5, "Yes, it is."),
     )
     found = contamination(docs.coalesce(1), benchmark((8, item), (7, item), (9, "Yes, it is.")))
-    assert bag(found.where("contaminated"), "doc_id", "item_id", "edits") == Counter([(1, 7, 0), (2, 7, 0)])
+    assert bag(found.where("contaminated"), "doc_id", "item_id", "edits") == Counter([(1, 7, 0), (2, 7, 0), (5, 9, 0)])
+
+
+def test_short_items_match_exactly_and_as_whole_words(spark):
+    items = benchmark((1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "art"), (4, "?!"))
+    texts = ["what is the capital of FRANCE", "请问法国的首都是哪里呢", "Pop art!", "start artful", "What's the capital of France?!"]
+    found = contamination(documents(*enumerate(texts)).coalesce(1), items).where("contaminated")
+    assert bag(found, "doc_id", "item_id", "match_chars") == Counter([(0, 1, 29), (1, 2, 8), (2, 3, 3)])
+
+
+def test_a_text_that_is_read_in_pieces_has_the_same_matches(spark, monkeypatch):
+    text = prose(1, 900).replace("ba ", "ba.\n")
+    words = text.split()
+    items = benchmark(*((at, " ".join(words[at : at + size])) for at in range(0, 860, 7) for size in (1, 3, 40)))
+    whole = bag(find_passages(documents((1, text)), items))
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 50)
+    assert len(whole) > 500 and bag(find_passages(documents((1, text)), items)) == whole
+
+
+def test_the_documents_are_read_once_however_many_shards_there_are(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    docs = documents(*((n, prose(n, 50)) for n in range(30)))
+    counted = docs.mapInArrow(lambda given: (n_read.add(len(batch)) or batch for batch in given), docs.schema)
+    items = benchmark(*((n, prose(n, 30)) for n in range(10)))
+    found = find_passages(counted, items, Matching(passages_per_shard=5))
+    assert bag(found, "doc_id", "item_id").keys() == {(n, n) for n in range(10)} and n_read.value == 30
 
 
 def test_odd_rows(spark):
@@ -82,4 +107,4 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert contamination(documents(), benchmark((1, prose(1, 30)))).count() == 0
-    assert bag(contamination(documents((1, "text")), benchmark())) == Counter([(1, False, 0, None, None)])
+    assert bag(contamination(documents((1, "text")), benchmark())) == Counter([(1, False, 0, None, None, None)])
