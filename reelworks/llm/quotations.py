@@ -2,7 +2,7 @@
 
 A line's quote level is the number of ``>`` in front of it. The lines and sentences of each level are reduced to their
 lower-case letters and digits and hashed, so a quote is recognised even if it was shortened or wrapped anew. They are
-joined to the first message of the conversation that said them. That gives a tree of replies, which is put in reading
+joined to the earlier messages of the conversation that said them. That gives a tree of replies, which is put in reading
 order.
 
 Only the links of short conversations are ever gathered into one row. Longer ones are ordered by pointer doubling, so a
@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.corpus import text_or_empty
-from reelworks.operators.relational import lookup, total_before, union_all
+from reelworks.operators.relational import total_before, union_all, with_keys_of
 from reelworks.sources.scratch import materialize, materialize_with, release
 
 TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 NO_ROLE = "unknown"
 MESSAGES_PER_PART = 128
 MAX_GATHERED = 512
+# A quote first looks at so many of the latest sources of each passage. Each further pass looks so many times as far.
+FIRST_DEPTH = 8
+LEVEL = ["id", "level"]
 
 # Each of these takes in the line break before it.
 CODE = r"\n```(?s:.*?)(?:\n```|\z)"
@@ -37,26 +40,31 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Gives these columns, with ``text`` cleaned of quotes and their "... wrote:" lines, and
 
+    * ``removed``: the quoted lines that were taken out;
     * ``quotes``: for each quote ``level``, the earlier ``turn`` that has most of its text; the latest on a tie;
     * ``reply_to``: the turn of the outermost quote that was traced, or else the one that a later nested quote implies;
     * ``depth`` in the tree of replies, and ``position`` from 0: a message is followed by its replies, in turn order.
 
-    A message without traceable quotes starts a new tree, and text in code fences is never a quote. Equal rows count
-    once; different messages of one turn all stay, ordered by a hash. A null turn comes first, a null text is empty, a
-    null role stays null, and the rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    A message without traceable quotes starts a new tree and keeps all its text, since nobody else said it. Text in code
+    fences is never a quote. Equal rows count once; different messages of one turn all stay, ordered by a hash. A null
+    turn comes first, a null text is empty, a null role stays null, and the rows without a ``conv_id`` form one
+    conversation. Other columns are ignored.
     """
     parsed = materialize(_parse(messages))
     quoting = parsed.where("quoted <> ''")
     quotable = parsed.join(materialize(quoting.select("conversation").distinct()), "conversation", "left_semi")
-    quotes = materialize(_trace(_passages(_quote_levels(quoting)), _passages(quotable.select("id", "text"))))
+    quotes = _trace(_passages(_quote_levels(quoting)), _passages(quotable.select("id", _own_lines().alias("text"))))
     ordered = reading_order(_parents(parsed.select("id"), quotes))
+    is_traced = F.isnotnull("quotes")
     quoted_turns = F.expr("transform(quotes, quote -> struct(quote.level AS level, quote.source.turn AS turn))")
     return (
         parsed.dropDuplicates(["id"])
-        .join(ordered, "id")
+        .join(ordered.withColumn("reply_to", F.col("parent.turn")), "id")
         .join(quotes, "id", "left")
+        .withColumn("text", F.btrim(F.when(is_traced, _own_lines()).otherwise(F.col("lines")), F.lit("\n")))
+        .withColumn("removed", F.when(is_traced, F.btrim("quoted", F.lit("\n"))).otherwise(""))
         .withColumn("quotes", F.coalesce(quoted_turns, F.array()))
-        .selectExpr("id.conv_id", "id.turn", "position", "parent.turn AS reply_to", "depth", "quotes", "role", "text")
+        .select("id.conv_id", "id.turn", "position", "reply_to", "depth", "quotes", "role", "text", "removed")
     )
 
 
@@ -94,20 +102,24 @@ def reading_order(nodes: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFra
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each row with its own ``text`` and its ``quoted`` lines, in which an empty line parts separate quotes."""
+    """Each row with all its ``lines`` and the ``quoted`` ones, in which an empty line parts separate quotes."""
     lines = F.concat(F.lit("\n"), F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n")))
     may_quote = F.col("lines").contains(">")
-    own = F.when(may_quote, F.regexp_replace("lines", rf"(?=\n)(?:({CODE})|{ATTRIBUTION}|{QUOTE})", "$1"))
     quoted = F.when(may_quote, F.regexp_extract_all("lines", F.lit(rf"(?=\n)(?:{CODE}|({QUOTE}))")))
     return messages.select("conv_id", "turn", "role", "text", lines.alias("lines")).select(
         F.struct("conv_id").alias("conversation"),
         F.struct("conv_id", "turn", F.xxhash64("role", text_or_empty()).alias("version")).alias("id"),
         "role",
-        F.btrim(F.coalesce(own, "lines"), F.lit("\n")).alias("text"),
+        "lines",
         F.concat_ws("\n", quoted).alias("quoted"),
     )
 
 
+def _own_lines() -> Column:
+    unquoted = F.regexp_replace("lines", rf"(?=\n)(?:({CODE})|{ATTRIBUTION}|{QUOTE})", "$1")
+    return F.when(F.col("quoted") != "", unquoted).otherwise(F.col("lines"))
+
+
 def _quote_levels(parsed: DataFrame) -> DataFrame:
     """The ``text`` of each quote ``level`` of each message, with empty lines in place of the other levels."""
 
@@ -139,18 +151,52 @@ def _passages(rows: DataFrame) -> DataFrame:
 
 
 def _trace(quoted: DataFrame, said: DataFrame) -> DataFrame:
-    """For each message with traceable quotes, the ``source`` of each ``level``, outermost first."""
-    originals = said.groupBy("passage").agg(F.min("id").alias("source"))
-    return (
-        lookup(quoted, originals, ["passage"], "inner")
-        .where("source < id AND source.conv_id <=> id.conv_id")
-        .groupBy("id", "level", "source")
+    """For each message with traceable quotes, the ``source`` of each ``level``, outermost first.
+
+    Each passage lists its sources in order. A quote reads the lists of its passages backwards from its own place, and
+    stops once no source that it has not met can win (Fagin, Lotem and Naor, 2003). So a line that every message repeats
+    does not pair them all.
+    """
+    quoted = materialize(quoted)
+    uses = materialize(union_all([quoted, with_keys_of(said, quoted, ["passage"])]))
+    is_source = F.isnull("level")
+    ranked = materialize(total_before(uses, ["passage"], ["id", is_source], rank=is_source.cast("int")))
+    release(quoted, uses)
+    sources = ranked.where(is_source).selectExpr("passage", "rank", "id AS source")
+    searching, depth, passes = ranked.where("level IS NOT NULL AND rank > 0"), FIRST_DEPTH, []
+    while True:
+        best, seen = materialize_with(_best_sources(searching, sources, depth), n_open=F.count_if(~F.col("is_sure")))
+        passes.append(best)
+        if not seen["n_open"]:
+            break
+        searching, depth = ranked.where("rank > 0").join(best.where("NOT is_sure"), LEVEL, "semi"), depth * FIRST_DEPTH
+    found = union_all(passes).where("is_sure").groupBy("id")
+    quotes = materialize(found.agg(F.sort_array(F.collect_list(F.struct("level", "source"))).alias("quotes")))
+    release(ranked, *passes)
+    return quotes
+
+
+def _best_sources(searching: DataFrame, sources: DataFrame, depth: int) -> DataFrame:
+    """Each quote's best ``source`` among the last ``depth`` of each of its passages, and whether it ``is_sure``.
+
+    A quoted passage's ``rank`` is the number of its earlier sources. A source that was not met can have only passages
+    with unread sources, and if it has them all, it lies before the ``frontier`` of each.
+    """
+    searching = searching.withColumn("n_unread", F.greatest(F.col("rank") - depth, F.lit(0)))
+    met = materialize(
+        searching.withColumn("rank", F.expr("explode(sequence(n_unread, rank - 1))")).join(sources, ["passage", "rank"])
+    )
+    frontiers = met.where("n_unread > 0 AND rank = n_unread").withColumnRenamed("source", "frontier")
+    looked_up = frontiers.join(met.select(*LEVEL, "source").distinct(), LEVEL).join(sources, ["passage", "source"])
+    best = (
+        union_all(found.select(*LEVEL, "source", "weight") for found in (met.where("n_unread = 0"), looked_up))
+        .groupBy(*LEVEL, "source")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("id", "level")
-        .agg(F.max(F.struct("weight", "source"))["source"].alias("source"))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "source"))).alias("quotes"))
+        .groupBy(LEVEL)
+        .agg(F.max(F.struct("weight", "source")).alias("best"))
     )
+    limits = frontiers.groupBy(LEVEL).agg(F.expr("(sum(weight) AS weight, min(frontier) AS source) AS rival"))
+    return best.join(limits, LEVEL, "left").selectExpr(*LEVEL, "best.source", "(best >= rival) IS NOT FALSE AS is_sure")
 
 
 def _parents(ids: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -48,12 +48,32 @@ def test_a_thread_worked_out_by_hand(spark):
         (1, None, 0, {}, thread[1]),
         (3, 1, 1, {}, thread[3]),
         (4, 3, 2, {1: 3, 2: 1}, "Salted?"),
-        (6, None, 0, {}, "Who said that?"),
-        (9, None, 0, {}, "Wrong thread."),
+        (6, None, 0, {}, thread[6]),
+        (9, None, 0, {}, "> Bring snacks, please.\nWrong thread."),
     ]
+    assert linked.where("turn = 5").first().removed.endswith("> Never said.")
     parts = format_chats(linked.where("conv_id = 1"), "%s: %s|", 6).orderBy("part").collect()
     assert [part.turns for part in parts] == [[0, 2, 5, 7, 1, 3], [4, 6]]
-    assert parts[1].text == "user: Salted?|user: Who said that?|"
+    assert parts[1].text == f"user: Salted?|user: {thread[6]}|"
+
+
+def test_links_among_repeated_sentences_equal_comparing_every_earlier_message(spark):
+    dice, given, expected = random.Random(2), [], Counter()
+    sentences = [letter * dice.randint(2, 5) for letter in "abcdefghijkl"]
+    for conv_id, length in enumerate([3, 8, 8, 20, 60, 500]):
+        said = []
+        for turn in range(length):
+            own, *levels = ({*dice.choices(sentences, range(1, 13), k=dice.randrange(5))} for _ in range(3))
+            quotes = []
+            for level, quoted in enumerate(levels, 1):
+                shared = [(len("".join(quoted & earlier)), source) for source, earlier in enumerate(said)]
+                quotes += [(level, max(shared)[1])] if any(weight for weight, _ in shared) else []
+            lines = [f"{'>' * level} {sentence}." for level, part in enumerate([own, *levels]) for sentence in part]
+            given.append((conv_id, turn, "user", "\n".join(lines)))
+            expected[conv_id, turn, tuple(quotes)] += 1
+            said.append(own)
+    linked = link_replies(messages(*given)).collect()
+    assert Counter((row.conv_id, row.turn, tuple(row.quotes)) for row in linked) == expected
 
 
 @pytest.mark.parametrize("max_gathered", [399, 400])
@@ -79,8 +99,8 @@ def test_a_conversation_too_long_to_gather_with_a_very_long_quote(spark):
     thread = ["Any questions?", code, "> Filler.\n" * 20_000 + "> Any questions?\nNone."]
     thread += ["> any questions\nNone."] * MAX_GATHERED
     linked = link_replies(messages(*((None, turn, "user", text) for turn, text in enumerate(thread))))
-    replies = [(turn - 1, turn, 0, "None.") for turn in range(2, len(thread))]
-    expected = Counter([(0, 0, None, thread[0]), *replies, (len(thread) - 1, 1, None, code)])
+    replies = [(turn, turn, 1, "None.") for turn in range(2, len(thread))]
+    expected = Counter([(0, 0, None, thread[0]), (1, 1, None, code), *replies])
     assert bag(linked, "position", "turn", "reply_to", "text") == expected
 
 
@@ -98,7 +118,7 @@ def test_odd_rows(spark):
             (None, None, None, 0, given[0][3]),
             (None, 1, "user", 1, "Reached."),
             (None, 1, "assistant", 0, ""),
-            (3, 0, "user", 0, ""),
+            (3, 0, "user", 0, ">\n> > "),
         ]
     )
     (chat,) = format_chats(linked).where("conv_id IS NULL").collect()
