@@ -26,6 +26,7 @@ from reelworks.llm.spelling_variants import group_variants, word_occurrences
 from reelworks.llm.substring_dedup import remove_repeats
 from reelworks.llm.toxicity import ToxicityModel, train_toxicity_model
 from reelworks.llm.warc import read_archives, write_archives
+from reelworks.operators.bloom import narrowed_to
 from reelworks.sources.scratch import materialize, release, temporary_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -151,7 +152,7 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's measures, and whether it passes the rules and reads like those labelled as good."""
     docs = read_documents(spark, input_dir)
     good = _labels(spark, input_dir, "quality", QUALITY_FOLD).where("label = 1")
-    trusted = materialize(docs.join(good, "doc_id", "left_semi").select("text"))
+    trusted = materialize(narrowed_to(docs.select("doc_id", "text"), good, ["doc_id"]).select("text"))
     quality_filter = train_quality_filter(docs, trusted)
     release(trusted)
     return quality_filter.judge(docs).select("doc_id", *RESULTS, QUALITY_FOLD.held_out())
