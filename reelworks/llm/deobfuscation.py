@@ -25,7 +25,7 @@ from reelworks.llm.arrays import (
     shifted,
     to_texts,
 )
-from reelworks.llm.batches import map_texts, sum_over_texts
+from reelworks.llm.batches import map_texts, pieces, sum_over_texts
 
 # Characters of leetspeak, each with the letters that it can stand for.
 LOOKALIKES = {
@@ -47,13 +47,15 @@ LOOKALIKES = {
 }
 # Punctuation that is put between the letters of a word to break it up.
 SPACERS = "*,-./_~"
+# A star inside a word may also hide one of these.
+MASK, MASKED = "*", "aeiou"
 
 # What the channel charges for reading a lookalike as a letter, and for leaving one that is no closing exclamation mark.
 LOOKALIKE_COST, LITERAL_COST = 100, 650
 # What it charges for dropping a gap between single characters, and for taking it to part two words.
 GAP_COST, PARTING_COST = 20, 300
-# What it charges for dropping a spacer between longer pieces.
-SPACER_COST = 500
+# What it charges for dropping a spacer between longer pieces, and for reading a star as a vowel.
+SPACER_COST, MASK_COST = 500, 300
 # What it charges for dropping a repeat from a run of three or more, and from a run of two.
 STRETCH_COST, DOUBLE_COST = 50, 500
 IMPOSSIBLE = -1
@@ -62,9 +64,8 @@ IMPOSSIBLE = -1
 # are a to z, and the other letters share the remaining five.
 ORDER, SYMBOL_BITS = 4, 5
 N_SYMBOLS, CONTEXT_BITS = 1 << SYMBOL_BITS, (ORDER - 1) * SYMBOL_BITS
-# A longer stretch is decoded as several lattices, which bounds the number of steps and the cost of a path.
-LATTICE_CHARS, COST_BITS = 64, 20
-KEEP, DROP = 0, 3
+# The arcs between these two read a character as a letter.
+KEEP, DROP = 0, len(MASKED) + 1
 
 
 def _symbol(character: str) -> int:
@@ -74,7 +75,7 @@ def _symbol(character: str) -> int:
 
 
 _SYMBOLS = character_table(_symbol, np.uint8)
-_READINGS = np.array([list(LOOKALIKES.get(chr(code), "").ljust(2, "\0").encode()) for code in range(128)], np.uint8)
+_READINGS = np.uint8([list(LOOKALIKES.get(chr(code), "").ljust(DROP - 1, "\0").encode()) for code in range(128)])
 _IS_SPACER = np.array([chr(code) in SPACERS for code in range(128)])
 
 
@@ -101,7 +102,7 @@ class Deobfuscator(NamedTuple):
 
 def train_deobfuscator(docs: DataFrame) -> Deobfuscator:
     """Count the character n-grams of all rows and smooth them as Witten and Bell do. No rows give a uniform model."""
-    counts = sum_over_texts(docs, _count_grams, N_SYMBOLS**ORDER)
+    counts = sum_over_texts(docs, lambda texts: sum(map(_count_grams, pieces(texts))), N_SYMBOLS**ORDER)
     counts[0] = 0
     counts, probabilities = counts.reshape([N_SYMBOLS] * ORDER), 1 / N_SYMBOLS
     for ignored in reversed(range(ORDER)):
@@ -119,9 +120,9 @@ def best_paths(costs: np.ndarray, symbols: np.ndarray, channel: np.ndarray, leng
 
     The lattices lie end to end. ``symbols`` and ``channel`` have a row for each position and a column for each arc.
     """
-    offsets = offsets_of(lengths)
-    lattice = np.arange(len(lengths))
-    context, cost, alive = np.zeros_like(lattice), np.zeros_like(lattice), lattice
+    offsets, context = _independent_parts(symbols, channel, offsets_of(lengths))
+    lengths, lattice = np.diff(offsets), np.arange(len(context))
+    cost, alive = np.zeros_like(lattice), lattice
     steps = []
     while len(alive):
         place = offsets[lattice[alive]] + len(steps)
@@ -135,7 +136,7 @@ def best_paths(costs: np.ndarray, symbols: np.ndarray, channel: np.ndarray, leng
 
         # Of the paths that reach the same context, only the cheapest goes on.
         state = lattice << CONTEXT_BITS | context
-        order = np.argsort(state << COST_BITS | cost, kind="stable")
+        order = np.lexsort((cost, state))
         best = order[np.diff(state[order], prepend=-1) != 0]
         lattice, context, cost = lattice[best], context[best], cost[best]
         steps.append((source[best], place[best], arc[best], np.flatnonzero(last[best])))
@@ -149,6 +150,36 @@ def best_paths(costs: np.ndarray, symbols: np.ndarray, channel: np.ndarray, leng
     return arcs
 
 
+def _independent_parts(symbols: np.ndarray, channel: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of parts that can be decoded side by side, and the context in which each begins.
+
+    After a whole context of positions without a choice, all paths have met. Cutting a lattice there changes no path,
+    and spares a long stretch its many steps.
+    """
+    is_first = np.zeros(len(symbols), bool)
+    is_first[offsets[:-1]] = True
+    is_forced = ~is_first & (channel[:, KEEP + 1 :].max(axis=1) == IMPOSSIBLE)
+    has_met = np.logical_and.reduce([shifted(is_forced, back) for back in range(1, ORDER)])
+    starts = np.flatnonzero(is_first | has_met)
+    context = np.zeros_like(starts)
+    for back in reversed(range(1, ORDER)):
+        symbol = symbols[:, KEEP].take(starts - back, mode="clip")
+        context = (context << SYMBOL_BITS | symbol) * (symbol > 0)
+    return np.append(starts, len(symbols)), context * ~is_first[starts]
+
+
+def _gaps(separator: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """The runs of separators between three or more single characters in a row."""
+    starts, ends = runs(separator)
+    between = single[starts - 1] & single[ends]
+    starts, ends = starts[between], ends[between]
+    leads_on = ends + 1 == shifted(starts, -1)
+    chained = leads_on | shifted(leads_on, 1)
+    gap = np.zeros_like(separator)
+    gap[ranges(starts[chained], (ends - starts)[chained])] = True
+    return gap
+
+
 def _count_grams(texts: pa.Array) -> np.ndarray:
     symbols = _SYMBOLS.take(lower_case(code_points(texts)[0]), mode="clip")
     grams = symbols.astype(np.int32)
@@ -166,8 +197,7 @@ def _lattices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     after, before = shifted(in_word, 1), shifted(in_word, -1)
     spacer = _IS_SPACER.take(ascii_codes) & after & before
     single = in_word & ~after & ~before
-    gap = (spacer | (codes == ord(" "))) & shifted(single, 1) & shifted(single, -1)
-    gap &= shifted(gap, 2) | shifted(gap, -2)
+    gap = _gaps(spacer | (codes == ord(" ")), single)
     likeness = np.where(lookalike, first_reading, codes)
     double = in_word & (likeness == shifted(likeness, 1))
     stretch = double & (shifted(double, 1) | shifted(double, -1))
@@ -179,14 +209,16 @@ def _lattices(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     starts, ends = runs((codes > ord(" ")) | gap)
     suspect = np.unique(np.searchsorted(ends, np.flatnonzero(signs), "right"))
     # The white space after it is included, so that the model also judges how the last word ends.
-    sizes = ends[suspect] - starts[suspect] + 1
-    places = ranges(starts[suspect], sizes)
-    lengths = np.diff(np.flatnonzero(ranges(0, sizes) % LATTICE_CHARS == 0), append=len(places))
+    lengths = ends[suspect] - starts[suspect] + 1
+    places = ranges(starts[suspect], lengths)
 
     readings = np.zeros((len(places), DROP + 1), codes.dtype)
     readings[:, KEEP], readings[:, KEEP + 1 : DROP] = codes[places], _READINGS[ascii_codes[places]]
     channel = np.where(readings > 0, np.int16(LOOKALIKE_COST), np.int16(IMPOSSIBLE))
     channel[:, KEEP] = LITERAL_COST * (lookalike[places] & ~exclaims[places]) + PARTING_COST * gap[places]
+    masks = spacer[places] & ~gap[places] & (codes[places] == ord(MASK))
+    readings[masks, KEEP + 1 : DROP] = list(MASKED.encode())
+    channel[masks, :DROP] = [LITERAL_COST] + [MASK_COST] * len(MASKED)
     reasons = [gap[places], spacer[places], stretch[places], double[places]]
     channel[:, DROP] = np.select(reasons, [GAP_COST, SPACER_COST, STRETCH_COST, DOUBLE_COST], IMPOSSIBLE)
     return places, lengths, readings, channel

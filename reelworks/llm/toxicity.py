@@ -3,6 +3,8 @@
 The score is a sparse logistic regression on the terms of the restored text and on its length. Terms can only raise it,
 so friendly words do not cancel an insult. A word's terms are itself, its form with doubled letters made single, since a
 stretched letter does not show whether it was double, and its stems, which carry over to unseen inflections.
+
+Every term that toxic examples favour takes part in the fit. The examples stay on the executors, which sum the gradient.
 """
 
 from functools import partial
@@ -10,28 +12,33 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelworks.llm.arrays import character_table, is_letter, offsets_of, runs, shifted, span_hashes
-from reelworks.llm.batches import map_texts
+from reelworks.llm.batches import map_texts, pieces
 from reelworks.llm.corpus import labelled_examples
 from reelworks.llm.deobfuscation import Deobfuscator, train_deobfuscator
-from reelworks.sources.scratch import materialize, release
+from reelworks.operators.relational import total_before
+from reelworks.sources.scratch import materialize, materialize_with, scratch_scope
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 5_000
 THRESHOLD = 0.5
 
-# The lengths of a word's stems, and how many uses of a term count in one text.
+# The size of the weight vector. If more terms than this qualify, several share a weight.
+WEIGHT_SLOTS = 1 << 18
+# The lengths of a word's stems.
 STEM_LETTERS = (4, 5, 6, 7)
-MAX_USES = 3
 # So many bits of a term's hash rule out most terms before the model's are searched.
 FILTER_BITS = 20
 
 # A weight costs PENALTY divided by the evidence for its term, which leaves out terms that only accompany insults.
-PENALTY = 3
-FITTING_STEPS, LEARNING_RATE = 300, 0.2
+PENALTY, BREVITY_EVIDENCE = 3, 10
+FITTING_STEPS, TOLERANCE = 60, 1e-3
 
 _IS_LETTER = character_table(is_letter, bool)
 
@@ -46,48 +53,61 @@ class ToxicityModel(NamedTuple):
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. A null or empty text scores like a short harmless one."""
+        """The probability that the whole text is toxic.
+
+        A null or empty text scores like a short harmless one. A very long one is read in pieces, with the same result.
+        """
         return map_texts(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        terms, offsets, n_words = _word_terms(self.deobfuscator, texts)
         possible, low_bits = np.zeros(1 << FILTER_BITS, bool), (1 << FILTER_BITS) - 1
         possible[self.terms & low_bits] = True
-        places = np.flatnonzero(possible[terms & low_bits])
-        places = places[np.isin(terms[places], self.terms)]
-        rows = np.searchsorted(offsets, places, "right") - 1
-        pairs, uses = np.unique(rows << 32 | np.searchsorted(self.terms, terms[places]), return_counts=True)
-        found = np.bincount(pairs >> 32, self.weights[pairs & 0xFFFFFFFF] * np.minimum(uses, MAX_USES), len(texts))
+        hits, n_words = [], 0
+        for piece in pieces(texts):
+            terms, offsets, n_new = _word_terms(self.deobfuscator, piece)
+            places = np.flatnonzero(possible[terms & low_bits])
+            places = places[np.isin(terms[places], self.terms)]
+            rows = np.searchsorted(offsets, places, "right") - 1
+            hits.append(rows << 32 | np.searchsorted(self.terms, terms[places]))
+            n_words += n_new
+        pairs, uses = np.unique(np.concatenate(hits), return_counts=True)
+        found = np.bincount(pairs >> 32, self.weights[pairs & 0xFFFFFFFF] * _saturated(uses), len(texts))
         return pa.array(_logistic(found + self.brevity_weight * _brevity(n_words) + self.bias))
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, weight_slots: int = WEIGHT_SLOTS
 ) -> ToxicityModel:
-    """Learn spelling from all documents, and at most ``max_terms`` terms from at most ``max_examples`` labelled ones.
+    """Learn spelling from all documents, and the terms' weights from at most ``max_examples`` labelled ones.
 
     ``labels`` is read as in ``labelled_examples``. Without toxic examples, every text scores below one half.
     """
     deobfuscator = train_deobfuscator(docs)
-    description = "struct<n_words long, terms array<struct<term long, uses tinyint>>>"
+    description = "struct<brevity double, terms array<struct<term long, uses int>>>"
     described = map_texts("text", partial(_describe, deobfuscator), description).alias("described")
-    # Stored as one row for each term, the examples can be read back in small batches.
-    stored = materialize(
-        labelled_examples(docs, labels, max_examples)
-        .select(F.monotonically_increasing_id().alias("example"), "label", described)
-        .select("example", "label", "described.n_words", F.inline_outer("described.terms"))
-    )
-    examples = stored.select("example", "label", "n_words").distinct().toArrow().sort_by("example")
-    base_rate = (examples["label"].to_numpy().sum() + 0.1) / (len(examples) + 1)
-    suspects = materialize(_suspects(stored.where("term IS NOT NULL"), float(base_rate), max_terms))
-    uses = stored.join(F.broadcast(suspects), "term", "left_semi").select("example", "term", "uses").toArrow()
-    suspects = suspects.toArrow().sort_by("term")
-    release(stored)
-
-    *weights, brevity_weight, bias = _fit(examples, suspects, uses, base_rate)
-    weights = np.array(weights)
-    terms = suspects["term"].to_numpy()
-    return ToxicityModel(deobfuscator, terms[weights > 0], weights[weights > 0], brevity_weight, bias)
+    with scratch_scope():
+        # Stored as one row for each term, the examples can be read back in small batches.
+        uses = materialize(
+            labelled_examples(docs, labels, max_examples)
+            .select(F.monotonically_increasing_id().alias("example"), "label", described)
+            .select("example", "label", "described.brevity", F.inline_outer("described.terms"))
+        )
+        examples, seen = materialize_with(
+            uses.drop("term", "uses").distinct(), n=F.count("*"), n_toxic=F.count_if(F.col("label") == 1)
+        )
+        base_rate = (seen["n_toxic"] + 0.1) / (seen["n"] + 1)
+        if seen["n_toxic"] in (0, seen["n"]):
+            bias = np.log(base_rate / (1 - base_rate))
+            return ToxicityModel(deobfuscator, np.zeros(0, np.int64), np.zeros(0), 0, bias)
+
+        numbered = total_before(materialize(_suspects(uses, base_rate)), [], ["term"], slot=F.lit(1))
+        suspects, used = materialize_with(numbered.withColumn("slot", F.col("slot") % weight_slots), n=F.count("*"))
+        n_slots = min(used["n"], weight_slots)
+        *weights, brevity_weight, bias = _fit(_vectors(examples, uses.join(suspects, "term"), n_slots), seen["n"])
+        weighted = docs.sparkSession.createDataFrame(pa.table({"slot": np.flatnonzero(weights)}))
+        chosen = suspects.join(weighted, "slot").toArrow().sort_by("term")
+    weights = np.take(weights, chosen["slot"].to_numpy()) * chosen["evidence"].to_numpy()
+    return ToxicityModel(deobfuscator, chosen["term"].to_numpy(), weights, brevity_weight, bias)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -95,38 +115,53 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _suspects(uses: DataFrame, base_rate: float, max_terms: int) -> DataFrame:
-    """The terms whose examples are toxic most clearly above the base rate, by log-likelihood ratio."""
+def _suspects(uses: DataFrame, base_rate: float) -> DataFrame:
+    """The terms whose examples are toxic clearly above the base rate, with the log-likelihood ratio as evidence."""
     n, n_toxic = F.col("n"), F.col("n_toxic")
     rate = (n_toxic + base_rate) / (n + 1)
     evidence = n_toxic * F.log(rate / base_rate) + (n - n_toxic) * F.log((1 - rate) / (1 - base_rate))
     return (
-        uses.groupBy("term")
+        uses.where("term IS NOT NULL")
+        .groupBy("term")
         .agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
         .where((n_toxic > 1) & (rate > base_rate + (1 - base_rate) / 4))
         .select("term", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
 
 
-def _fit(examples: pa.Table, suspects: pa.Table, uses: pa.Table, base_rate: float) -> np.ndarray:
-    """The weights of the suspects and of brevity, none negative, and then the bias, by projected adaptive descent."""
-    labels, brevity = examples["label"].to_numpy(), _brevity(examples["n_words"].to_numpy())
-    example = np.searchsorted(examples["example"].to_numpy(), uses["example"].to_numpy())
-    term, counts = np.searchsorted(suspects["term"].to_numpy(), uses["term"].to_numpy()), uses["uses"].to_numpy()
-    penalties = np.append(PENALTY / suspects["evidence"].to_numpy(), [PENALTY / 10, 0])
-    weights, mean, square = np.zeros((3, len(penalties)))
-    weights[-1] = np.log(base_rate / (1 - base_rate))
-    for rate in np.linspace(LEARNING_RATE, 0, FITTING_STEPS):
-        found = np.bincount(example, weights[term] * counts, len(labels))
-        errors = _logistic(found + weights[-2] * brevity + weights[-1]) - labels
-        by_term = np.bincount(term, errors[example] * counts, len(suspects))
-        gradient = np.append(by_term, [errors @ brevity, errors.sum()]) + penalties
-        mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
-        weights -= rate * mean / (np.sqrt(square) + 0.1)
-        weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights
+def _vectors(examples: DataFrame, uses: DataFrame, n_slots: int) -> DataFrame:
+    """Each example's ``label`` and sparse ``features``. Scaled by its evidence, each gets its own share of penalty."""
+    terms = uses.select("example", "label", "slot", (_saturated(F.col("uses")) * F.col("evidence")).alias("value"))
+    brevity = examples.select("example", "label", F.lit(n_slots), F.col("brevity") * BREVITY_EVIDENCE)
+    stored = materialize(
+        terms.union(brevity)
+        .groupBy("example", "label", F.col("slot").cast("int").alias("slot"))
+        .agg(F.sum("value").alias("value"))
+        .groupBy("example", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("entries"))
+        .selectExpr(
+            "label", f"(0Y AS type, {n_slots + 1} AS size, entries.slot AS indices, entries.value AS values) AS features"
+        )
+    )
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return stored.sparkSession.read.schema(schema).parquet(*stored.inputFiles())
+
+
+def _fit(vectors: DataFrame, n_examples: int) -> np.ndarray:
+    """The weights, none negative, and then the bias. Features that would lower the score are masked for a new fit."""
+    lasso = LogisticRegression(
+        regParam=PENALTY / n_examples, elasticNetParam=1, standardization=False, maxIter=FITTING_STEPS, tol=TOLERANCE
+    )
+    model = lasso.fit(vectors)
+    while (weights := model.coefficients.toArray()).min() < 0:
+        mask = ElementwiseProduct(scalingVec=(weights > 0) * 1.0, inputCol="features", outputCol="masked")
+        model = lasso.setFeaturesCol("masked").fit(mask.transform(vectors))
+    return np.append(weights, model.intercept)
+
+
+def _saturated(uses: np.ndarray | Column) -> np.ndarray | Column:
+    """One for a single use of a term. Every further use adds less than the one before."""
+    return 3 * uses / (uses + 2)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -154,9 +189,13 @@ def _word_terms(deobfuscator: Deobfuscator, texts: pa.Array) -> tuple[np.ndarray
 
 
 def _describe(deobfuscator: Deobfuscator, texts: pa.Array) -> pa.Array:
-    terms, offsets, n_words = _word_terms(deobfuscator, texts)
-    counted = [pa.array(own).value_counts() for own in np.split(terms, offsets[1:-1])]
+    by_piece, n_words = [], 0
+    for piece in pieces(texts):
+        terms, offsets, n_new = _word_terms(deobfuscator, piece)
+        by_piece.append(np.split(terms, offsets[1:-1]))
+        n_words += n_new
+    counted = [pa.chunked_array(own).value_counts() for own in zip(*by_piece)]
     distinct, uses = pa.concat_arrays(counted).flatten()
-    entries = pa.StructArray.from_arrays([distinct, np.minimum(uses, MAX_USES).astype(np.int8)], ["term", "uses"])
+    entries = pa.StructArray.from_arrays([distinct, uses.cast(pa.int32())], ["term", "uses"])
     lists = pa.ListArray.from_arrays(offsets_of(np.fromiter(map(len, counted), np.int64)), entries)
-    return pa.StructArray.from_arrays([n_words, lists], ["n_words", "terms"])
+    return pa.StructArray.from_arrays([_brevity(n_words), lists], ["brevity", "terms"])

@@ -1,13 +1,18 @@
 """The insults here, and their disguised spellings, are made up for the tests."""
 
 import itertools
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reelworks.llm import queries
+from reelworks.llm import batches, deobfuscation, queries
+from reelworks.llm.arrays import code_points, span_hashes
 from reelworks.llm.deobfuscation import CONTEXT_BITS, DROP, IMPOSSIBLE, N_SYMBOLS, ORDER, best_paths, train_deobfuscator
 from reelworks.llm.toxicity import drop_toxic, train_toxicity_model
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, bag, documents, labels, odd_documents, prose
@@ -24,14 +29,52 @@ DISGUISES = {
     "$ 7 u p 1 d": "stupid",
     "|0000ser": "loser",
     "worth-less": "worthless",
+    "st*pid id*ot": "stupid idiot",
+    "m  o  r  o  n": "moron",
 }
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def labelled_corpus() -> tuple:
     dice = random.Random(3)
     docs = [(n, " ".join([prose(n, 40), PLAIN, *dice.sample(INSULTS, 0 if n % 5 else 1)])) for n in range(600)]
-    return train_toxicity_model(documents(*docs), labels(*((n, int(n % 5 == 0)) for n in range(600))))
+    return documents(*docs), labels(*((n, int(n % 5 == 0)) for n in range(600)))
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return train_toxicity_model(*labelled_corpus())
+
+
+def plain_restored(costs: np.ndarray, text: str) -> set[str]:
+    """One Viterbi search from the first character to the last: all texts that have the least cost."""
+    codes = code_points(pa.array([text]))[0]
+    places, _, readings, channel = deobfuscation._lattices(codes)
+    arcs = {place: zip(own.tolist(), prices.tolist()) for place, own, prices in zip(places, readings, channel)}
+    best = {0: (0, {""})}
+    for place, code in enumerate(codes.tolist()):
+        moves, reached = [arc for arc in arcs.get(place, [(code, 0)]) if arc[1] != IMPOSSIBLE], {}
+        for (context, (cost, texts)), (reading, price) in itertools.product(best.items(), moves):
+            if reading:
+                gram = context * N_SYMBOLS + deobfuscation._symbol(chr(reading))
+                context = gram % 2**CONTEXT_BITS if gram % N_SYMBOLS else 0
+                cost, texts = cost + int(costs[gram]), {front + chr(reading) for front in texts}
+            least, others = reached.get(context, (math.inf, set()))
+            if cost + price <= least:
+                reached[context] = cost + price, texts | others if cost + price == least else texts
+        best = reached
+    return {found[1:-1] for found in best[0][1]}
+
+
+def plain_score(model, restored: str) -> float:
+    def hashed(letters: str) -> int:
+        return int(span_hashes(*code_points(pa.array([letters]))).view(np.int64)[0])
+
+    words, uses = re.findall("[a-z]+", restored), Counter()
+    for word in words:
+        single = re.sub(r"(.)\1+", r"\1", word)
+        uses.update({hashed(word), hashed(single)} | {~hashed(single[:n]) for n in (4, 5, 6, 7) if n <= len(single)})
+    found = sum(weight * 3 * uses[term] / (uses[term] + 2) for term, weight in zip(model.terms, model.weights))
+    return 1 / (1 + math.exp(model.brevity_weight * math.log((len(words) + 50) / 150) - found - model.bias))
 
 
 def applied(column, texts: list) -> list:
@@ -65,6 +108,28 @@ def test_viterbi_finds_the_cheapest_of_all_paths():
         assert cost(start, arcs[start : start + length]) == cheapest
 
 
+@pytest.mark.parametrize("piece_bytes", [40, 1 << 20])
+def test_long_stretches_are_restored_and_scored_as_by_a_plain_uncut_search(model, monkeypatch, piece_bytes):
+    monkeypatch.setattr(batches, "CHUNK_BYTES", piece_bytes)
+    dice, parts = random.Random(4), [*map(str.lower, DISGUISES), *PLAIN.split()]
+    texts = [glue.join(dice.choices(parts, k=80)) for glue in ("", ".", " ", "-", ".\n")]
+    texts += [" ".join(prose(seed, 70).replace(" ", "")) for seed in range(3)]
+    restored = applied(model.deobfuscator.restored("text"), texts)
+    assert all(found in plain_restored(model.deobfuscator.costs, text) for found, text in zip(restored, texts))
+    docs = documents(*enumerate(texts)).repartitionById(len(texts), F.col("doc_id").cast("int"))
+    scores = [row[1] for row in sorted(docs.select("doc_id", model._replace(bias=-60).score("text")).collect())]
+    assert scores == pytest.approx([plain_score(model._replace(bias=-60), text) for text in restored], abs=0, rel=1e-6)
+
+
+def test_an_insult_is_caught_at_any_offset_of_a_long_stretch(model):
+    assert min(applied(model.score("text"), [f"{'=' * offset}1d10t" for offset in range(200)])) > 0.5
+
+
+def test_terms_share_weights_instead_of_being_dropped(spark):
+    cramped = train_toxicity_model(*labelled_corpus(), weight_slots=3)
+    assert min(applied(cramped.score("text"), INSULTS)) > 0.5 > applied(cramped.score("text"), [PLAIN])[0]
+
+
 def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     plain = [PLAIN, "good friend!!! 3.14 + $5\n", ""]
     restored = applied(model.deobfuscator.restored("text"), [*DISGUISES, *plain, None])
