@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.relational import first_per_group, lookup, union_all, with_keys_of
+from reelworks.operators.bloom import key_filter, narrowed_to
+from reelworks.operators.relational import first_per_group, lookup, union_all
 
 
 def matching_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct stored rows whose key occurs in the batch.
 
-    A batch is small next to the history that it is checked against. Asked this way round, Spark can broadcast the
-    batch's keys and scan the history without shuffling it.
+    A batch is small next to the history that it is checked against. Asked this way round, the batch's keys or a
+    filter of them are broadcast, and the history is scanned without being shuffled.
     """
-    return with_keys_of(stored, batch, key).distinct()
+    return narrowed_to(stored, batch, key).distinct()
 
 
 def without_stored_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -54,6 +55,32 @@ def keyed_update(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     )
 
 
+def with_amendments(stored: DataFrame, amendments: DataFrame, key: list[str]) -> DataFrame:
+    """Give the rows the values of their amendment with the highest ``revision``.
+
+    If the amendments are too many to broadcast, only the rows that may have one are joined. The others pass by.
+    """
+    amended = amendments.drop(*key, "revision").columns
+    latest = amendments.groupBy(key).agg(*(F.max_by(column, "revision").alias(f"_{column}") for column in amended))
+    current = {column: F.coalesce(f"_{column}", column) for column in amended}
+
+    def apply(rows: DataFrame) -> DataFrame:
+        return rows.join(latest, key, "left").withColumns(current).select(stored.columns)
+
+    keys = key_filter(amendments, key)
+    return keys.others(stored).union(apply(keys.candidates(stored))) if keys else apply(stored)
+
+
+def without_keys(stored: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match no row of a stored table of keys. Only those that may match one are shuffled."""
+
+    def apply(rows: DataFrame) -> DataFrame:
+        return rows.join(unwanted, unwanted.columns, "left_anti").select(stored.columns)
+
+    keys = key_filter(unwanted, unwanted.columns)
+    return keys.others(stored).union(apply(keys.candidates(stored))) if keys else apply(stored)
+
+
 def replace_by_key(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop all stored rows that match ``keys`` and add ``rows``, which may hold none for some of those keys."""
     return lookup(stored, keys.distinct(), keys.columns, "left_anti").select(stored.columns).unionByName(rows)

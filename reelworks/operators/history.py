@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reelworks.functions.values import bitrate
+from reelworks.operators.bloom import narrowed_to
 from reelworks.operators.relational import first_per_group, lookup
 from reelworks.sources.schemas import CONNECTION_KEY, VIEW_KEY
+from reelworks.sources.scratch import materialize
 
 FACT_COLUMNS = (
     *VIEW_KEY,
@@ -21,11 +23,6 @@ FACT_COLUMNS = (
 )
 
 
-def distinct_views(viewings: DataFrame, *columns: str) -> DataFrame:
-    """One row per view, with its key and the given columns. Copies collapse before the shuffle."""
-    return viewings.select(*VIEW_KEY, *columns).distinct()
-
-
 def locate(rows: DataFrame, countries: DataFrame, *details: str) -> DataFrame:
     """Add the ``country`` whose point is exactly the row's ``lon`` and ``lat``, and that country's ``details``.
 
@@ -70,6 +67,21 @@ def view_facts(
     )
 
 
+def join_buckets(views: DataFrame, hot_views: DataFrame | None, connections: DataFrame) -> DataFrame:
+    """Each view with its connection, from tables with the same buckets. Only the views of hot connections may move."""
+    joined = views.join(connections, CONNECTION_KEY)
+    if hot_views is None:
+        return joined
+    hot_connections = materialize(narrowed_to(connections, hot_views, CONNECTION_KEY))
+    return joined.unionByName(hot_views.join(hot_connections, CONNECTION_KEY))
+
+
+def with_details(views: DataFrame, files: DataFrame, countries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same as ``view_facts`` for views that have been joined to their connections."""
+    located = locate(views, countries) if "country" in columns else views
+    return located.join(files.withColumn("bitrate", bitrate()), "file_id").select(*columns)
+
+
 def in_catalogue(rows: DataFrame, films: DataFrame) -> DataFrame:
     """The rows whose ``film_id`` is a known film."""
     return rows.join(films.select("film_id"), "film_id", "left_semi")

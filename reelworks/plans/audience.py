@@ -112,4 +112,5 @@ def _timed_views(tables: Warehouse) -> DataFrame:
 
 
 def _season(tables: Warehouse, run_date: date, wrap: bool) -> DataFrame:
-    return inputs.once(tables, "viewings", tables.in_months("viewings", "view_ts", season_of(run_date, wrap)))
+    views = tables.unamended().in_months("viewings", "view_ts", season_of(run_date, wrap))
+    return inputs.once(tables, "viewings", views)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import in_week, week_of
 from reelworks.operators import history
+from reelworks.operators.bloom import narrowed_to
 from reelworks.operators.changes import without_stored_keys
 from reelworks.operators.relational import with_keys_of
 from reelworks.operators.routing import Network
@@ -28,30 +29,36 @@ def once(tables: Warehouse, name: str, rows: DataFrame, *columns: str) -> DataFr
 
 def views(tables: Warehouse, *columns: str) -> DataFrame:
     """Every view once, with its key and the given columns."""
-    return once(tables, "viewings", tables["viewings"], *columns)
+    return once(tables, "viewings", _reading(tables, columns)["viewings"], *columns)
 
 
 def facts(tables: Warehouse, *columns: str, keep_repeats: bool = False) -> DataFrame:
     """The given columns of the whole viewing history. A caller that does not count views can ``keep_repeats``."""
-    return _facts(tables, tables["viewings"], tables["connections"], columns, keep_repeats)
+    tables = _reading(tables, columns)
+    if not tables.n_buckets:
+        return _facts(tables, tables["viewings"], tables["connections"], columns, keep_repeats)
+    connections, _ = tables.by_bucket("connections")
+    connected = tables.amended("viewings", history.join_buckets(*tables.by_bucket("viewings"), connections))
+    return history.with_details(connected, tables["film_files"], tables["countries"], columns)
 
 
 def facts_of_views(tables: Warehouse, views: DataFrame, *columns: str) -> DataFrame:
     """The same for each row of a batch of views. Only their connections are shuffled."""
-    connections = with_keys_of(tables.around("connections", views), views, CONNECTION_KEY)
+    connections = narrowed_to(tables.around("connections", views), views, CONNECTION_KEY)
     return _facts(tables, views, connections, columns, keep_repeats=True)
 
 
 def facts_of_users(tables: Warehouse, users: DataFrame, *columns: str) -> DataFrame:
     """The same for some users. Only their connections and views are shuffled."""
-    connections = with_keys_of(tables["connections"], users, ["user_id"])
-    return _facts(tables, with_keys_of(tables["viewings"], connections, CONNECTION_KEY), connections, columns)
+    connections = narrowed_to(tables["connections"], users, ["user_id"])
+    viewings = narrowed_to(_reading(tables, columns)["viewings"], connections, CONNECTION_KEY)
+    return _facts(tables, viewings, connections, columns)
 
 
 def week_views(tables: Warehouse, day: date, *columns: str) -> DataFrame:
     """Every view that begins in the day's week, or whose connection does, once, with its key and the given columns."""
-    rows = tables.near("viewings", *week_of(day)).where(in_week("view_ts", day) | in_week("conn_ts", day))
-    return once(tables, "viewings", rows, *columns)
+    rows = _reading(tables, columns).near("viewings", *week_of(day))
+    return once(tables, "viewings", rows.where(in_week("view_ts", day) | in_week("conn_ts", day)), *columns)
 
 
 def week_facts(tables: Warehouse, week: date | int, *columns: str, views: DataFrame | None = None) -> DataFrame:
@@ -59,6 +66,7 @@ def week_facts(tables: Warehouse, week: date | int, *columns: str, views: DataFr
 
     A caller that has the result of ``week_views`` at hand passes it as ``views``, which saves a scan.
     """
+    tables = _reading(tables, columns)
     connections = of_week(tables, "connections", "conn_ts", week)
     viewings = of_week(tables, "viewings", "conn_ts", week) if views is None else views.where(in_week("conn_ts", week))
     found = _facts(tables, viewings, connections, ["film_id", *columns], keep_repeats=views is not None)
@@ -86,6 +94,11 @@ def decisions(tables: Warehouse, feed: DataFrame, log: str) -> DataFrame:
     return with_keys_of(tables[log], feed, [_serial(feed)])
 
 
+def _reading(tables: Warehouse, columns: Sequence[str]) -> Warehouse:
+    """The tables for reading these columns of the views."""
+    return tables if "view_end" in columns else tables.unamended()
+
+
 def _serial(feed: DataFrame) -> str:
     """Every feed begins with an id that rises in order of arrival."""
     return feed.columns[0]

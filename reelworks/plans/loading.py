@@ -8,41 +8,57 @@ from pyspark.sql import functions as F
 from reelworks.operators import inbox
 from reelworks.operators.changes import screen_inserts
 from reelworks.operators.purchases import as_dues, as_payments
-from reelworks.operators.relational import union_all
+from reelworks.operators.relational import estimated_bytes, union_all
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
 from reelworks.sources.export import FOLDED, Export, without_repeats
+from reelworks.sources.layout import MAX_BUCKET_BYTES, MIN_BUCKET_BYTES
 from reelworks.sources.schemas import EXPORTED_TABLES, LOADED_KEYS, PRIMARY_KEYS
 from reelworks.sources.scratch import concurrently, materialize
-from reelworks.sources.warehouse import Commit, Warehouse
+from reelworks.sources.warehouse import BUCKETS_NOTE, Commit, Warehouse
 
 LOAD_REPORT = "load_report"
 QUARANTINE = "inbox_quarantine"
 RECORD_TABLES = {kind: f"inbox_{kind}s" for kind in inbox.RECORDS}
 
 
-def load_warehouse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_warehouse(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
     """Replace the twenty entity, bridge and fact tables with those of the export, one row per key.
 
     Whatever jobs had logged, derived or noted about the former tables goes with them, and streams begin anew. Fails
     before writing anything if an exported table does not have its declared schema. Returns each table's ``rows_in``,
     repeats included, and ``rows_written``.
+
+    Views and connections are joined in ``n_buckets`` tasks from now on. By default that follows the size of the views.
     """
     tables = Warehouse(spark, input_dir, output_dir)
     concurrently(spark, tables.export.verify, EXPORTED_TABLES)
-    with tables.commit() as commit:
+    load_export(tables, tables.export, n_buckets)
+    return tables[LOAD_REPORT]
+
+
+def load_export(tables: Warehouse, export: Export, n_buckets: int | None = None) -> None:
+    """Start the warehouse afresh from an export, and store a report of the load."""
+    with tables.commit({BUCKETS_NOTE: n_buckets or _bucket_count(export)}) as commit:
         commit.start_afresh()
         for name in LOADED_KEYS:
-            commit.replace(name, without_repeats(name, tables.export.table(name)))
+            commit.replace(name, without_repeats(name, export.table(name)))
     with tables.commit() as commit:
-        commit.replace(LOAD_REPORT, _load_report(tables))
-    return tables[LOAD_REPORT]
+        commit.replace(LOAD_REPORT, _load_report(tables, export))
+
+
+def _bucket_count(export: Export) -> int:
+    """Enough buckets to keep each small, and one for each core as long as that does not make them tiny."""
+    n_bytes, cores = estimated_bytes(export.read("viewings")), export.spark.sparkContext.defaultParallelism
+    return max(n_bytes // MAX_BUCKET_BYTES + 1, min(n_bytes // MIN_BUCKET_BYTES, cores))
 
 
-def _load_report(tables: Warehouse) -> DataFrame:
+def _load_report(tables: Warehouse, export: Export) -> DataFrame:
     counts = [inputs.table_names(tables.spark)]
     for name in PRIMARY_KEYS:
-        source, rows_in = _source_of(tables.export, name)
+        source, rows_in = _source_of(export, name)
         counts.append(source.selectExpr(f"'{name}' AS table_name", f"{rows_in} AS rows_in"))
         counts.append(tables[name].selectExpr(f"'{name}' AS table_name", "1 AS written"))
     totals = union_all(counts).groupBy("table_name")

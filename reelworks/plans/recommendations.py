@@ -30,7 +30,7 @@ def refresh_recommendations(spark: SparkSession, input_dir: str, output_dir: str
 def store_recommendations(tables: Warehouse, commit: Commit) -> None:
     """Replace the recommendations table."""
     commit.replace("recommendations", _lists(tables, tables["subscribers"], inputs.facts(tables, *PAIR)))
-    commit.progress[COVERED_UNTIL] = _last_logged(tables["viewings"], date.min)
+    commit.progress[COVERED_UNTIL] = _last_logged(tables.unamended()["viewings"], date.min)
 
 
 def stored_recommendations(tables: Warehouse) -> DataFrame:
@@ -63,7 +63,7 @@ def incremental_recommendations(
             commit.replace("recommendations", _lists(tables, tables["subscribers"], earlier))
 
     since = min(since, date.fromisoformat(tables.progress(COVERED_UNTIL) or str(since)))
-    new_views = tables["viewings"].where(F.col("logged_at") >= midnight(since))
+    new_views = tables.unamended()["viewings"].where(F.col("logged_at") >= midnight(since))
     new_facts = inputs.facts_of_views(tables, new_views, "user_id")
     users = materialize(with_keys_of(tables["subscribers"].select("user_id"), new_facts, ["user_id"]))
     old_lists = of_subscribers(tables["recommendations"], users)

@@ -4,12 +4,15 @@ The export has eight tables and four feeds, each a Parquet file or folder named
 tables come folded into their owners as lists.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.relational import first_per_group
+from reelworks.sources.files import Folder
 from reelworks.sources.schemas import COLUMNS, FACT_TABLES, LOADED_KEYS, ddl
 
 
@@ -31,6 +34,7 @@ BRIDGES = {
     "server_cache": Folded("film_files", "cached_on"),
     "blocked_containers": Folded("countries", "blocked_containers"),
     "card_holders": Folded("subscribers", "cards.card_id"),
+    "device_holders": Folded("subscribers", "devices.device_id"),
 }
 # Records that exactly one row lists.
 CHILDREN = {"servers": Folded("countries", "servers"), "award_wins": Folded("films", "wins")}
@@ -101,10 +105,26 @@ class Export:
             return subscribers.selectExpr("user_id", "due_on", "due_amount AS amount", "due_plan AS plan_name")
         return self.read(name).drop(*MOVED_COLUMNS.get(name, []))
 
+    def sources(self, table: str) -> dict[str, str]:
+        """The paths of an exported table's files, each under a mark that changes when the file does."""
+        folder = Folder(self.spark, self.folder)
+        return {folder.mark_of(path): path for path in map(unquote, self.read(table).inputFiles())}
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
 
+@dataclass(frozen=True)
+class StoredExport(Export):
+    """An export whose eight ``tables`` have been read from files of another kind."""
+
+    tables: Mapping[str, DataFrame]
+
+    def read(self, table: str) -> DataFrame:
+        """One of the tables."""
+        return self.tables[table]
+
+
 def without_repeats(name: str, rows: DataFrame) -> DataFrame:
     """A warehouse table with one row per key."""
     return rows.distinct() if name in FACT_TABLES else rows

@@ -1,5 +1,6 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ class Folder:
         """The path with its file system spelled out, for clients other than Hadoop's."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system spelled out, for Spark's catalogue, which has its own base for others."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def make(self) -> None:
         """Create the folder unless it exists."""
         self._fs.mkdirs(self._hadoop_path(self.path))
@@ -30,6 +36,15 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+
+    def mark_of(self, path: str) -> str:
+        """A short digest of the full path, size and time of a file on this folder's file system."""
+        status = self._fs.getFileStatus(self._hadoop_path(path))
+        return hashlib.sha256(f"{path} {status.getLen()} {status.getModificationTime()}".encode()).hexdigest()[:24]
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the matching file with the greatest name, if there is one."""
         matches = self._matches(pattern)

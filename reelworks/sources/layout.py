@@ -60,6 +60,12 @@ PERIODS = {
     # Load goes by the time of the view and charts by that of the connection. The two months seldom differ.
     "viewings": Periods(("view_ts", "conn_ts"), MONTH),
     "assembled_views": Periods(("view_ts",), DAY, weekly=True),
+    # What the streams have seen, by a time that all copies of a row share.
+    "seen_by_ledger": Periods(("view_ts",), DAY, weekly=True),
+    "seen_by_assembly": Periods(("view_ts",), DAY, weekly=True),
+    "seen_by_charts": Periods(("view_ts",), DAY, weekly=True),
+    "seen_by_trends": Periods(("view_ts",), DAY, weekly=True),
+    "seen_by_sittings": Periods(("view_ts",), DAY, weekly=True),
     "sittings": Periods(("ended_at",), DAY, weekly=True),
     "weekly_view_counts": Periods(("week_start",), DAY),
     "weekly_charts": Periods(("week_start",), DAY),
@@ -72,7 +78,13 @@ PERIODS = {
     "audience_reports": Periods(("run_date",), DAY),
     "audit_summaries": Periods(("run_date",), DAY),
     "warehouse_violations": Periods(("run_date",), DAY),
+    "erasures": Periods(("cut_off",), DAY),
 }
 
+# In a loaded warehouse, these are bucketed by connection within their periods, so that joining them needs no shuffle.
+BUCKETED = ("connections", "viewings")
+# The number of buckets is chosen by the load, so that each holds between so much of the exported views.
+MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 1 << 20, 256 << 20
+
 # Late ends are few but touch nearly every month of the views, so they wait in a table of their own until compaction.
 AMENDMENTS = {"viewings": "view_ends"}

@@ -157,8 +157,8 @@ PRIMARY_KEYS = {
     "blocked_containers": ["country", "container_id"],
 }
 
-# What a load writes: the twenty tables, and who lists which card, which lets an audit name the holder of a bad one.
-LOADED_KEYS = PRIMARY_KEYS | {"card_holders": ["user_id", "card_id"]}
+# What a load writes: the twenty tables, and who lists which card and device, which audits and erasures need to know.
+LOADED_KEYS = PRIMARY_KEYS | {"card_holders": ["user_id", "card_id"], "device_holders": ["user_id", "device_id"]}
 
 # Exported tables that may deliver a row several times. Rows with one key are equal in every column, as in the feeds.
 FACT_TABLES = ("payments", "reviews", "connections", "viewings")

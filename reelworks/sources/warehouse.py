@@ -4,28 +4,39 @@ A job writes its rows to new folders and then adds one small manifest that lists
 follow the newest manifest, so a run that fails leaves the earlier tables as they were. Nothing is ever overwritten.
 """
 
+import copy
 import json
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.operators.changes import replace_by_key
+from reelworks.operators.changes import replace_by_key, with_amendments, without_keys
+from reelworks.sources.buckets import read_buckets, split_hot_keys, write_buckets
 from reelworks.sources.export import BRIDGES, Export, without_repeats
 from reelworks.sources.files import Folder
-from reelworks.sources.layout import AMENDMENTS, PERIODS, period_of
-from reelworks.sources.schemas import LOADED_KEYS
-from reelworks.sources.scratch import concurrently, new_folder
+from reelworks.sources.layout import AMENDMENTS, BUCKETED, PERIODS, period_of
+from reelworks.sources.schemas import CONNECTION_KEY, LOADED_KEYS
+from reelworks.sources.scratch import concurrently, new_folder, scratch_scope
 
 # Too large to copy for the sake of an append. Until one is loaded, it consists of the exported and the appended rows.
 LARGE_TABLES = ("connections", "viewings", "reviews", "film_files", *BRIDGES)
 
 EMPTY_MANIFEST = {"version": 0, "tables": {}, "progress": {}}
 
+# The note of the number of buckets, and how the name of a folder that has them ends.
+BUCKETS_NOTE, IN_BUCKETS = "load/buckets", "-buckets"
+
+# A table or period that has more folders than this is tidied.
+MAX_FOLDERS = 8
+# The most stretches of time that one filter lists.
+MAX_SPANS = 64
+
 # Streams that run in one process take turns to add their manifests.
 _PUBLISHING = threading.Lock()
 
@@ -46,6 +57,7 @@ class Warehouse:
         self.folder = Folder(spark, output_dir or new_folder(spark, "warehouse"))
         text = self.folder.read_last("_manifests/*.json")
         self._manifest = json.loads(text) if text else EMPTY_MANIFEST
+        self._applies_amendments = True
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self.folders(name))
@@ -59,6 +71,45 @@ class Warehouse:
         """How often the warehouse has been started afresh."""
         return self._manifest.get("generation", 0)
 
+    @property
+    def n_buckets(self) -> int | None:
+        """The number of buckets of the connections and views, if the warehouse has been loaded."""
+        return self.progress(BUCKETS_NOTE)
+
+    def unamended(self) -> "Warehouse":
+        """The tables for a reader that needs no amended column. It does not get them, and is spared their join."""
+        tables = copy.copy(self)
+        tables._applies_amendments = False
+        return tables
+
+    def amended(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of a table as they were written, with its amendments applied."""
+        if AMENDMENTS.get(name) not in self:
+            return rows
+        amendments, key = self[AMENDMENTS[name]], LOADED_KEYS[name]
+        if self._applies_amendments:
+            return with_amendments(rows, amendments, key)
+        return rows.drop(*amendments.drop(*key).columns)
+
+    def lacking(self, name: str, column: str) -> DataFrame:
+        """The rows whose amended column is still null. That filter reaches the scan, since no amendment sets a null."""
+        rows = self._read_folders(name, self.folders(name)).where(F.isnull(column))
+        if AMENDMENTS[name] not in self:
+            return rows
+        return without_keys(rows, self[AMENDMENTS[name]].select(LOADED_KEYS[name]))
+
+    def by_bucket(self, name: str) -> tuple[DataFrame, DataFrame | None]:
+        """A loaded table as it was written: the part in buckets, and the rows of hot keys, if there are any."""
+        loose = [folder for folder in self.folders(name) if f"{IN_BUCKETS}/" not in folder]
+        others, schema = sorted(set(self.folders(name)) - set(loose)), self._manifest["tables"][name]["schema"]
+        buckets = read_buckets(self.spark, self.folder.full_path, others, schema, CONNECTION_KEY, self.n_buckets)
+        return buckets, self._read_stored(name, loose) if loose else None
+
+    def sources(self, name: str) -> dict[str, str]:
+        """The paths of the files and folders that hold a table, each under a mark that stands for its content."""
+        stored = {folder: self.folder / folder for folder in self.folders(name)}
+        return self.export.sources(name) | stored if self.rests_on_export(name) else stored
+
     def unique(self, name: str) -> DataFrame:
         """The table with one row per key. That costs a shuffle only while it rests on the export."""
         return without_repeats(name, self[name]) if self.rests_on_export(name) else self[name]
@@ -92,6 +143,16 @@ class Warehouse:
         """The rows in the periods that a batch falls in, which are the only ones that can share its keys."""
         return self._read(name, self._folders_around(name, batch))
 
+    def during(self, name: str, batch: DataFrame) -> DataFrame:
+        """Like ``around``, but from the batch's first to its last time in each period. Other files are skipped."""
+        periods = PERIODS[name]
+        (column,) = periods.columns
+        bounds = (bound(column).cast("string") for bound in (F.min, F.max))
+        spans = {period: span for period, *span in batch.groupBy(periods.of_row()).agg(*bounds).collect()}
+        rows = self._read(name, [folder for folder in self.folders(name) if period_of(folder) in spans])
+        within = " OR ".join(f"{column} BETWEEN '{first}' AND '{last}'" for first, last in spans.values())
+        return rows.where(within) if 0 < len(spans) <= MAX_SPANS else rows
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a stored table, relative to the output folder."""
         return self._manifest["tables"][name]["folders"] if name in self else []
@@ -118,6 +179,25 @@ class Warehouse:
         with self.commit() as commit:
             commit.replace(name, self.unique(name))
 
+    def tidy(self, *names: str) -> None:
+        """Merge the small folders that appends have left. Large ones stay, so a row is rewritten only a few times."""
+        merges = {name: folders for name in names if (folders := self._small_folders(name))}
+        if merges:
+            with self.commit() as commit:
+                for name, small in merges.items():
+                    kept = sorted(set(self.folders(name)) - set(small))
+                    commit._add(name, self._read_stored(name, small), kept, self.rests_on_export(name))
+
+    def _small_folders(self, name: str) -> list[str]:
+        """Of each crowded period, the folders up to the last that is at most twice the size of all smaller ones."""
+        small, period = [], period_of if name in PERIODS else lambda folder: ""
+        for _, group in groupby(sorted(self.folders(name), key=period), period):
+            if len(folders := list(group)) > MAX_FOLDERS:
+                sizes, folders = zip(*sorted((self.folder.size(folder), folder) for folder in folders))
+                ends = [at + 1 for at, smaller in enumerate(accumulate(sizes[:-1]), 1) if sizes[at] <= 2 * smaller]
+                small += folders[: max(ends, default=0)]
+        return small
+
     def _publish(self, written: dict, commit: "Commit") -> None:
         newest = self._newest_manifest()
         changed = sorted(written.keys() | commit.dropped)
@@ -150,34 +230,38 @@ class Warehouse:
         return [folder for folder in folders if period_of(folder) in touched]
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
-        rows = self._read_folders(name, folders)
-        if AMENDMENTS.get(name) not in self:
-            return rows
-        amendments, key = self[AMENDMENTS[name]], LOADED_KEYS[name]
-        amended = amendments.drop(*key, "revision").columns
-        latest = amendments.groupBy(key).agg(*(F.max_by(column, "revision").alias(f"_{column}") for column in amended))
-        current = {column: F.coalesce(f"_{column}", column) for column in amended}
-        return rows.join(latest, key, "left").withColumns(current).select(rows.columns)
+        return self.amended(name, self._read_folders(name, folders))
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self:
             return self.export.table(name)
-        reader = self.spark.read.schema(self._manifest["tables"][name]["schema"])
-        stored = reader.parquet(*(self.folder / folder for folder in folders))
+        stored = self._read_stored(name, folders)
         return self.export.table(name).unionByName(stored) if self.rests_on_export(name) else stored
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str], with_export: bool = False) -> dict:
-        """Write rows to a new folder, and return the manifest entry of a table of them and the ``kept`` folders."""
+    def _read_stored(self, name: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._manifest["tables"][name]["schema"])
+        return reader.parquet(*(self.folder / folder for folder in folders))
+
+    def _write(self, name: str, rows: DataFrame, n_buckets: int | None = None) -> list[str]:
+        """Write rows to a new folder, and return the folders that hold them."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        if name in PERIODS:
-            # Rebalancing gathers each period into few files, and splits a large one over several tasks.
-            by_period = rows.withColumn("period", PERIODS[name].of_row()).hint("rebalance", "period")
-            by_period.write.partitionBy("period").parquet(self.folder / folder)
-            added = self.folder.glob(f"{folder}/period=*")
-        else:
+        if name not in PERIODS:
             rows.write.parquet(self.folder / folder)
-            added = [folder]
-        return {"schema": ", ".join(map(" ".join, rows.dtypes)), "folders": kept + added, "with_export": with_export}
+            return [folder]
+        if n_buckets and name in BUCKETED:
+            return self._write_buckets(name, rows, folder + IN_BUCKETS, n_buckets)
+        # Rebalancing gathers each period into few files, and splits a large one over several tasks.
+        by_period = rows.withColumn("period", PERIODS[name].of_row()).hint("rebalance", "period")
+        by_period.write.partitionBy("period").parquet(self.folder / folder)
+        return self.folder.glob(f"{folder}/period=*")
+
+    def _write_buckets(self, name: str, rows: DataFrame, folder: str, n_buckets: int) -> list[str]:
+        with scratch_scope():
+            is_unique = LOADED_KEYS[name] == CONNECTION_KEY
+            rows, hot = (rows, None) if is_unique else split_hot_keys(rows, CONNECTION_KEY, n_buckets)
+            by_period = rows.withColumn("period", PERIODS[name].of_row())
+            write_buckets(by_period, f"{self.folder.full_path}/{folder}", CONNECTION_KEY, n_buckets, "period")
+            return self.folder.glob(f"{folder}/period=*") + (self._write(name, hot) if hot else [])
 
 
 class Commit:
@@ -243,7 +327,13 @@ class Commit:
     def _add(self, name: str, rows: DataFrame, kept: list[str], with_export: bool = False) -> None:
         if name in self.writes:
             raise ValueError(f"{name} is changed twice in one commit")
-        self.writes[name] = lambda: self._tables._write(name, rows, kept, with_export)
+
+        def write() -> dict:
+            n_buckets = self.progress.get(BUCKETS_NOTE) if self.afresh else self._tables.n_buckets
+            folders = kept + self._tables._write(name, rows, n_buckets)
+            return {"schema": ", ".join(map(" ".join, rows.dtypes)), "folders": folders, "with_export": with_export}
+
+        self.writes[name] = write
 
 
 def _manifest_name(version: int) -> str:
