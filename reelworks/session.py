@@ -13,7 +13,7 @@ WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-# Streams remember every key they have seen, so in any session their state is kept off the heap.
+# A stream with state remembers every key that it has seen, so in any session that state is kept off the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import day_of
 from reelworks.operators import charts, history, intervals, playback
-from reelworks.operators.changes import replace_by_key
 from reelworks.operators.relational import top_per_group, with_keys_of
 from reelworks.plans import inputs
 from reelworks.policy import CHART_LENGTH
@@ -36,7 +35,7 @@ def stream_weekly_chart(
         commit.replace_keys("weekly_charts", charts.weekly_charts(counts), added.select(chart))
 
     viewings = tables.export.read_stream("viewings", pace.files_per_batch)
-    follow(tables, "weekly_charts", history.distinct_views(viewings, "file_id"), store, pace)
+    follow(tables, "weekly_charts", viewings.select(*VIEW_KEY, "file_id"), store, pace, log="seen_by_charts")
     return tables["weekly_charts"]
 
 
@@ -46,29 +45,26 @@ def stream_trending_films(
     """Keep the ten most started films of the hour that begins at every quarter of an hour in ``trending_films``."""
     tables = Warehouse(spark, input_dir, output_dir)
 
-    def store(updated: DataFrame, commit: Commit) -> None:
-        stored = _stored_groups(tables, "start_counts", updated, ["period_start"])
-        counts = replace_by_key(stored, updated, updated.select("period_start", "file_id"))
+    def store(starts: DataFrame, commit: Commit) -> None:
+        added = materialize(
+            starts.groupBy(F.window("view_ts", TRENDING_PERIOD, TRENDING_STEP), "file_id")
+            .count()
+            .selectExpr("window.start AS period_start", "file_id", "count AS n_starts")
+        )
+        both = _stored_groups(tables, "start_counts", added, ["period_start"]).unionByName(added)
+        counts = both.groupBy("period_start", "file_id").agg(F.sum("n_starts").alias("n_starts"))
         by_film = (
             counts.join(history.in_catalogue(tables["film_files"], tables["films"]), "file_id")
             .groupBy("period_start", "film_id")
             .agg(F.sum("n_starts").alias("n_starts"))
         )
         top = top_per_group(by_film, ["period_start"], [F.desc("n_starts"), "film_id"], CHART_LENGTH)
-        periods = updated.select("period_start")
+        periods = added.select("period_start")
         commit.replace_keys("start_counts", counts, periods)
         commit.replace_keys("trending_films", top.select("period_start", "film_id", "pos", "n_starts"), periods)
 
-    starts_by_file = (
-        tables.export.read_stream("playback_events", pace.files_per_batch)
-        .where(playback.is_start())
-        .select(*VIEW_KEY, "file_id")
-        .distinct()
-        .groupBy(F.window("view_ts", TRENDING_PERIOD, TRENDING_STEP), "file_id")
-        .count()
-        .selectExpr("window.start AS period_start", "file_id", "count AS n_starts")
-    )
-    follow(tables, "trending_films", starts_by_file, store, pace)
+    starts = tables.export.read_stream("playback_events", pace.files_per_batch).where(playback.is_start())
+    follow(tables, "trending_films", starts.select(*VIEW_KEY, "file_id"), store, pace, log="seen_by_trends")
     return tables["trending_films"]
 
 
@@ -88,7 +84,7 @@ def stream_viewing_sessions(
             commit.replace_keys("sittings", intervals.merge_sittings(stored.unionByName(arrived)), keys=stored)
 
     viewings = tables.export.read_stream("viewings", pace.files_per_batch)
-    follow(tables, "sittings", history.distinct_views(viewings, "view_end"), store, pace)
+    follow(tables, "sittings", viewings.select(*VIEW_KEY, "view_end"), store, pace, log="seen_by_sittings")
     return tables["sittings"]
 
 

@@ -7,11 +7,12 @@ from reelworks.operators import playback, routing
 from reelworks.operators.changes import without_stored_keys
 from reelworks.operators.relational import union_all
 from reelworks.operators.subscriptions import current_plans
+from reelworks.plans import inputs
 from reelworks.plans.playback import routing_inputs
 from reelworks.sources.schemas import VIEW_KEY
-from reelworks.sources.scratch import concurrently, materialize
+from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Commit, Warehouse
-from reelworks.streaming.runner import Pace, follow
+from reelworks.streaming.runner import Pace, follow, logged_with
 
 
 def stream_route_requests(
@@ -26,11 +27,12 @@ def stream_route_requests(
     plans = materialize(current_plans(tables["payments"]))
 
     def store(requests: DataFrame, commit: Commit) -> None:
-        routed = routing.route_requests(*routing_inputs(tables, requests, plans), among_requests=False)
+        pending = inputs.undecided(tables, requests, "route_decisions")
+        routed = routing.route_requests(*routing_inputs(tables, pending, plans), among_requests=False)
         commit.append("route_decisions", routed.select(routing.DECISION))
 
     requests = tables.export.read_stream("play_requests", pace.files_per_batch)
-    follow(tables, "route_decisions", requests.dropDuplicates(["request_id"]), store, pace)
+    follow(tables, "route_decisions", requests, store, pace)
     return tables["route_decisions"]
 
 
@@ -60,7 +62,7 @@ def stream_bandwidth_ledger(
 
     events = tables.export.read_stream("playback_events", pace.files_per_batch)
     reports = events.where(playback.is_start() | playback.is_end()).select(*VIEW_KEY, "server_id", "file_id", "kind")
-    follow(tables, "bandwidth_ledger", reports.distinct(), store, pace)
+    follow(tables, "bandwidth_ledger", reports, store, pace, log="seen_by_ledger")
     return tables["bandwidth_ledger"]
 
 
@@ -69,15 +71,13 @@ def stream_view_assembly(
 ) -> DataFrame:
     """Keep one current row per reported view in ``assembled_views``. Ends before their start go to ``early_ends``."""
     tables = Warehouse(spark, input_dir, output_dir)
-    events = tables.export.read_stream("playback_events", pace.files_per_batch)
-    outputs = {
-        "assembled_views": (playback.assemble_views(events), VIEW_KEY),
-        "early_ends": (events.where(playback.is_early_end()).distinct(), ["event_id"]),
-    }
+    log = "seen_by_assembly"
 
-    def keep_current(table: str) -> None:
-        updates, key = outputs[table]
-        follow(tables, table, updates, lambda rows, commit: commit.upsert(table, rows, key), pace)
+    def store(events: DataFrame, commit: Commit) -> None:
+        views = materialize(playback.assemble_views(events.union(logged_with(tables, log, events))))
+        commit.upsert("assembled_views", views, VIEW_KEY)
+        commit.append("early_ends", inputs.undecided(tables, events.where(playback.is_early_end()), "early_ends"))
 
-    concurrently(spark, keep_current, outputs)
+    events = tables.export.read_stream("playback_events", pace.files_per_batch)
+    follow(tables, "assembled_views", events, store, pace, log)
     return tables["assembled_views"]

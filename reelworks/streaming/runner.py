@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelworks.operators.bloom import narrowed_to
 from reelworks.session import STREAM_SETTINGS, overridden
+from reelworks.sources.schemas import VIEW_KEY
 from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.warehouse import Commit, Warehouse
 
@@ -27,20 +29,33 @@ class Pace:
 
 
 def follow(
-    tables: Warehouse, name: str, updates: DataFrame, store: Callable[[DataFrame, Commit], None], pace: Pace
+    tables: Warehouse,
+    name: str,
+    updates: DataFrame,
+    store: Callable[[DataFrame, Commit], None],
+    pace: Pace,
+    log: str | None = None,
 ) -> None:
-    """Run a stream in update mode, and let ``store`` turn each micro-batch into a commit."""
+    """Run a stream in update mode, and let ``store`` turn each micro-batch into a commit.
+
+    With the name of a ``log`` table, the rows must have a view key, and ``store`` gets each distinct row only once.
+    """
     spark, note = tables.spark, f"stream/{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            # The stream's state needs the batch computed even when it is a repeat. It is read back in the caller's
+            # A stream's state needs the batch computed even when it is a repeat. It is read back in the caller's
             # session, because the stream's own runs without adaptive execution and so could not split hot keys.
-            rows = materialize(batch, spark)
+            rows = materialize(batch.distinct() if log else batch, spark)
             stored_id = tables.progress(note)
             if stored_id is None or batch_id > stored_id:
                 with tables.commit({note: batch_id}) as commit:
+                    if log in tables:
+                        rows = materialize(rows.subtract(logged_with(tables, log, rows)))
+                    if log:
+                        commit.append(log, rows)
                     store(rows, commit)
+                tables.tidy(*commit.writes)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
@@ -57,3 +72,10 @@ def follow(
         # Nothing has arrived yet. The tables should exist all the same.
         with tables.commit() as commit:
             store(spark.createDataFrame([], updates.schema), commit)
+
+
+def logged_with(tables: Warehouse, log: str, rows: DataFrame) -> DataFrame:
+    """What a stream's log holds about the views of some stored rows."""
+    if log not in tables:
+        return rows.limit(0)
+    return narrowed_to(tables.during(log, rows), rows, VIEW_KEY).select(rows.columns)
