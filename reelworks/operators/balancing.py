@@ -48,7 +48,12 @@ def server_roles(load: DataFrame, servers: DataFrame, n_sources: int = SOURCE_SE
 
 def hot_files(viewings: DataFrame, roles: DataFrame, k: int = HOT_FILES_PER_SERVER) -> DataFrame:
     """The files that each source has served most often."""
-    counts = _views_per_copy(viewings, _sources(roles))
+    return hottest_files(viewings.withColumn("n_views", F.lit(1)), roles, k)
+
+
+def hottest_files(deliveries: DataFrame, roles: DataFrame, k: int = HOT_FILES_PER_SERVER) -> DataFrame:
+    """The same from rows that each stand for ``n_views``."""
+    counts = on_servers(deliveries, _sources(roles)).groupBy(COPY).agg(F.sum("n_views").alias("n_views"))
     return top_per_group(counts, ["server_id"], [F.desc("n_views"), "file_id"], k).select(*COPY, "pos", "n_views")
 
 
@@ -75,13 +80,16 @@ def demand_moves(
     """Move each hot file to the server nearest to most of its viewers, provided that server is a destination."""
     views = materialize(viewings.join(hot, COPY, "left_semi").select(*CONNECTION_KEY, *COPY))
     points = matching_rows(connections.select(*CONNECTION_KEY, "lon", "lat"), views, CONNECTION_KEY)
+    located = lookup(views, locate(points, countries), CONNECTION_KEY, "inner")
+    return voted_moves(located.groupBy(*COPY, "country").agg(F.count("*").alias("n_views")), nearest, roles)
+
+
+def voted_moves(deliveries: DataFrame, nearest: DataFrame, roles: DataFrame) -> DataFrame:
+    """The same from the hot files' ``n_views`` by ``country``."""
     votes = (
-        lookup(views, locate(points, countries), CONNECTION_KEY, "inner")
-        .groupBy(*COPY, "country")
-        .count()
-        .join(nearest.select("country", F.col("server_id").alias("destination_id")), "country")
+        deliveries.join(nearest.select("country", F.col("server_id").alias("destination_id")), "country")
         .groupBy(F.col("server_id").alias("source_id"), "file_id", "destination_id")
-        .agg(F.sum("count").alias("n_votes"))
+        .agg(F.sum("n_views").alias("n_votes"))
     )
     winners = first_per_group(votes, ["source_id", "file_id"], [F.desc("n_votes"), "destination_id"])
     destinations = roles.where(F.col("role") == "destination").select(F.col("server_id").alias("destination_id"))

@@ -13,6 +13,7 @@ from reelworks.functions.calendar import in_week, week_of
 from reelworks.operators import balancing, caching, charts, geography, placement, routing
 from reelworks.operators.subscriptions import current_plans
 from reelworks.plans import inputs
+from reelworks.plans.delivery_counts import update_counts
 from reelworks.plans.playback import routing_inputs
 from reelworks.plans.recommendations import stored_recommendations
 from reelworks.policy import RUN_DATE
@@ -23,7 +24,10 @@ from reelworks.sources.warehouse import Commit, Warehouse
 def rebalance_plan(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store, for the run date's week, which files to move from the most loaded servers and where. Nothing is moved."""
+    """Store, for the run date's week, which files to move from the most loaded servers and where. Nothing is moved.
+
+    The all-time view counts behind the plan are stored too, so that the next run reads only the views added since.
+    """
     tables = Warehouse(spark, input_dir, output_dir)
     views = materialize(inputs.week_views(tables, run_date, *balancing.COPY))
     load = balancing.hourly_load(views.where(in_week("view_ts", run_date)), tables["film_files"], tables["servers"])
@@ -180,13 +184,15 @@ def cold_cache_entries(
 ) -> DataFrame:
     """The cached files that their server has not delivered for 90 days. Refreshing the cache never evicts them."""
     tables = Warehouse(spark, input_dir, output_dir)
-    return caching.cold_entries(tables["viewings"], inputs.network(tables), run_date)
+    return caching.cold_entries(tables.unamended()["viewings"], inputs.network(tables), run_date)
 
 
 def _store_moves(tables: Warehouse, commit: Commit, run_date: date, roles: DataFrame, country_chart: DataFrame) -> None:
     roles, nearest, country_chart = materialize_all(roles, _nearest(tables), country_chart)
     by_chart = balancing.chart_moves(tables["server_cache"], tables["film_files"], country_chart, nearest, roles)
-    plan = balancing.combine_moves(_demand_moves(tables, roles, nearest), by_chart)
+    deliveries = update_counts(tables)
+    hot = deliveries.join(balancing.hottest_files(deliveries, roles), balancing.COPY, "left_semi")
+    plan = balancing.combine_moves(balancing.voted_moves(hot, nearest, roles), by_chart)
     commit.replace_day("rebalance_plans", plan, week_of(run_date)[0])
 
 
@@ -199,7 +205,8 @@ def _nearest(tables: Warehouse) -> DataFrame:
 
 
 def _hourly_load(tables: Warehouse, week: date | int) -> DataFrame:
-    viewings = inputs.once(tables, "viewings", inputs.of_week(tables, "viewings", "view_ts", week), *balancing.COPY)
+    started = inputs.of_week(tables.unamended(), "viewings", "view_ts", week)
+    viewings = inputs.once(tables, "viewings", started, *balancing.COPY)
     return balancing.hourly_load(viewings, tables["film_files"], tables["servers"])
 
 

@@ -121,3 +121,16 @@ FROM ({SERVER_CACHE}) JOIN ({SERVERS}) USING (server_id) JOIN film_files USING (
 LEFT JOIN viewings USING (server_id, file_id)
 GROUP BY server_id, file_id, size_mb QUALIFY last_view_ts IS NULL OR last_view_ts < TIMESTAMP '2024-01-01'
 """
+
+DELIVERY_COUNTS = f"""
+WITH views AS (
+    SELECT server_id, file_id, coalesce(country, 'unknown') AS country, logged_at < DATE '2024-03-24' AS is_early,
+           greatest(conn_ts, conn_end) < DATE '2024-03-24' AS connected_early
+    FROM (SELECT DISTINCT * FROM viewings WHERE server_id IS NOT NULL)
+    LEFT JOIN (SELECT DISTINCT conn_ts, device_id, conn_end FROM connections) USING (conn_ts, device_id)
+    LEFT JOIN ({LOCATE_CONNECTIONS}) USING (conn_ts, device_id))
+SELECT server_id, file_id, country, count(*) FILTER (run = 1) AS n_before, count(*) FILTER (run = 2) AS n_after
+FROM (SELECT server_id, file_id, if(connected_early, country, 'unknown') AS country, 1 AS run FROM views WHERE is_early
+      UNION ALL SELECT server_id, file_id, country, 2 FROM views)
+GROUP BY ALL
+"""
