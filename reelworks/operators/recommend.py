@@ -2,11 +2,14 @@
 
 Every film competes for every user, but only a few can win:
 
-* A *rare* trait has few films. All films with one of a user's rare favourites are considered.
-* Any other film earns points only for *common* favourites, some set S of them. Call the films that have all of S a
-  *shelf*, in order of rating and id. Each film before it on that shelf scores at least as much, so it can make the
-  user's top k only from the first ``k + films seen`` places. That many places are read from the shelf of every set of
-  the user's common favourites, the empty set included.
+* Most films earn points only for *common* favourites, some set S of them. Call the films that have all of S a *shelf*,
+  in order of rating and id. Each film before it on that shelf scores at least as much, so it can make the user's top k
+  only from the first ``k + films seen`` places. That many places are read from the shelf of every set of the user's
+  common favourites, the empty set included. What they hold sets a *bar* that any other film must reach.
+* A *rare* trait has few films. They are listed by their *potential*: their rating, and the most that their genres can
+  earn. A user reads the list of a rare favourite only down to the threshold below which the bar is out of reach (Fagin,
+  Lotem and Naor, 2003). That threshold allows for no second rare favourite, since each pair of rare traits has a list
+  of its own, and those lists are nearly all empty.
 
 The line between rare and common changes the work, never the result. It is drawn near the square root of the size of
 the catalogue, so that rare traits are cheap to score and common ones are few enough for users to share their shelves.
@@ -14,6 +17,7 @@ A genre, actor or director that is in most films costs no more than any other.
 """
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all
 from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
 from reelworks.policy import ACTOR_POINTS, DIRECTOR_POINTS, GENRE_POINTS, RECOMMENDATIONS_PER_USER
-from reelworks.sources.scratch import materialize, materialize_with
+from reelworks.sources.scratch import materialize, materialize_all, materialize_with
 
 # A trait that every film has. It ends the traits of every shelf, and alone names the shelf of the whole catalogue.
 ANY_FILM = "film:"
@@ -32,6 +36,11 @@ FIRST_PAGE = 16
 # A film with up to this many common traits names all its shelves; one with more has too many, and is searched for.
 MAX_NAMED_TRAITS = 7
 
+# A film with up to this many rare traits is listed under each pair. One with more is listed under each with ANY_FILM.
+MAX_PAIRED_TRAITS = 12
+# The lists of rare traits are joined in pages that span so many points of potential.
+PAGE_POINTS = 10
+
 
 def recommend(
     users: DataFrame,
@@ -50,7 +59,8 @@ def recommend(
 
     viewers, seen = materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth"))
     wanted = _wanted_shelves(viewers)
-    shelves = materialize(_fill_shelves(wanted, _common_traits(by_trait, common), seen["deepest"] or k))
+    films = materialize(_split_traits(by_trait, common))
+    shelves, lists = materialize_all(_fill_shelves(wanted, films, seen["deepest"] or k), _rare_lists(films))
 
     # A shelf's first ``depth`` places hold k unseen films, so nothing that scores below the last of them can win.
     shelf_score = (F.col("points") + F.col("rating_points")).alias("score")
@@ -60,7 +70,9 @@ def recommend(
 
     # A shelf understates the score of a film with further favourites. The greatest of a film's scores is exact.
     from_shelves = read_to_depth(_wanted_shelves(viewers), shelves, "shelf").select(*PAIR, "bar", shelf_score)
-    candidates = union_all([from_shelves, _score_rare_traits(viewers, by_trait)]).where(_clears_bar(F.col("score")))
+    from_lists = _read_to_threshold(viewers, lists).distinct().join(competing, "film_id").join(viewers, "user_id")
+    from_lists = from_lists.select(*PAIR, "bar", (F.col("rating_points") + taste_points()).alias("score"))
+    candidates = union_all([from_shelves, from_lists]).where("bar IS NULL OR score >= bar")
     return best_unseen(candidates.groupBy(PAIR).agg(F.max("score").alias("score")), watched, k)
 
 
@@ -93,7 +105,7 @@ def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common
     is_common = F.col("n_films").isNotNull()
     profiles = taste_profiles(
         lookup(favourites, common, ["trait"]),
-        F.collect_list(F.when(~is_common, F.col("trait"))).alias("rare"),
+        F.sort_array(F.collect_list(F.when(~is_common, F.col("trait")))).alias("rare"),
         F.sort_array(F.collect_list(F.when(is_common, F.struct("n_films", "trait", "points")))).alias("common"),
     )
     return (
@@ -105,38 +117,53 @@ def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common
     )
 
 
-def _score_rare_traits(viewers: DataFrame, by_trait: DataFrame) -> DataFrame:
-    """The ``score`` of the films with one of a user's rare favourites, unless a ceiling shows that they miss the bar.
+def _list_names(partners: str) -> Column:
+    """The names of the lists for each of the sorted ``rare`` traits, at ``place``, with each of its ``partners``.
 
-    A film has to be found only through the first of those favourites that it has, so the ceiling for each favourite
-    leaves out the actors before it (as in MaxScore, Turtle and Flood, 1995). It is tested in the join: first with the
-    rating alone, then with genres and director. Only the films that pass both have their casts compared.
+    A trait's own list has the trait as its partner. Should two lists get one name, a few more films are scored.
     """
-    # Actors sort before the other kinds of trait.
-    rare_actors = F.size(F.filter("rare", lambda trait: trait.startswith("actor:")))
-    open_actors = F.size("top_actors") - F.least("place", "rare_actors")
-    best_cast = ACTOR_POINTS * F.least("open_actors", F.size("actor_ids"))
-    rating = F.col("rating_points")
-    return (
-        viewers.withColumn("rare_actors", rare_actors)
-        .select("*", F.posexplode(F.sort_array("rare")).alias("place", "trait"))
-        .withColumn("open_actors", open_actors)
-        .join(by_trait, "trait")
-        .where(_clears_bar(rating + sum(GENRE_POINTS) + DIRECTOR_POINTS + best_cast))
-        .where(_clears_bar(rating + taste_points("genre") + taste_points("director") + best_cast))
-        .select(*PAIR, "bar", (rating + taste_points()).alias("score"))
-    )
+    return F.expr(f"flatten(transform(rare, (trait, place) -> transform({partners}, other -> xxhash64(trait, other))))")
+
+
+def _rare_lists(films: DataFrame) -> DataFrame:
+    """Each film on each ``list`` of its rare traits, on the ``page`` of its potential."""
+    best_genres = F.lit(list(accumulate(GENRE_POINTS)))[F.least("n_genres", F.lit(len(GENRE_POINTS))) - 1]
+    page = F.floor((F.col("rating_points") + best_genres) / PAGE_POINTS)
+    partners = f"if(size(rare) > {MAX_PAIRED_TRAITS}, array('{ANY_FILM}'), slice(rare, place + 1, size(rare)))"
+    return films.select("film_id", page.alias("page"), F.explode(_list_names(partners)).alias("list"))
+
 
+def _read_to_threshold(viewers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each user with the films on those pages of their lists from which the bar is within reach.
 
-def _clears_bar(score: Column) -> Column:
-    return F.col("bar").isNull() | (score >= F.col("bar"))
+    The pages are chosen from a list's table of contents, so the films of the other pages never meet the user.
+    """
+
+    def people_points(traits: str) -> str:
+        points = f"CASE substring_index(trait, ':', 1) WHEN 'actor' THEN {ACTOR_POINTS} WHEN 'director' THEN"
+        return f"aggregate({traits}, 0, (total, trait) -> total + {points} {DIRECTOR_POINTS} ELSE 0 END)"
+
+    own, shared = _list_names("array(trait)"), _list_names(f"slice(rare, place + 2, size(rare)) || array('{ANY_FILM}')")
+    bonuses = [F.lit(max(ACTOR_POINTS, DIRECTOR_POINTS)), F.expr(people_points("rare"))]
+    kinds = F.stack(F.lit(2), own, bonuses[0], shared, bonuses[1]).alias("lists", "bonus")
+    wanted = viewers.select("user_id", (F.col("bar") - F.expr(people_points("common.trait"))).alias("needed"), kinds)
+    return (
+        wanted.selectExpr("user_id", f"floor((needed - bonus) / {PAGE_POINTS}) AS last_page", "explode(lists) AS list")
+        .transform(lookup, lists.groupBy("list").agg(F.collect_set("page").alias("pages")), ["list"], "inner")
+        .selectExpr("user_id", "list", "explode(filter(pages, page -> (page < last_page) IS NOT TRUE)) AS page")
+        .join(lists, ["list", "page"])
+        .select(PAIR)
+    )
 
 
-def _common_traits(by_trait: DataFrame, common: DataFrame) -> DataFrame:
-    """Per film: its ``rating_points`` and its ``common`` traits, rarest first."""
-    entry = F.when(F.col("n_films").isNotNull() & (F.col("trait") != ANY_FILM), F.struct("n_films", "trait"))
-    by_film = lookup(by_trait, common, ["trait"]).groupBy("film_id", "rating_points")
-    return by_film.agg(F.sort_array(F.collect_list(entry)).alias("common"))
+def _split_traits(by_trait: DataFrame, common: DataFrame) -> DataFrame:
+    """Per film: its ``rating_points``, ``n_genres``, ``common`` traits, rarest first, and ``rare`` traits."""
+    is_common, is_own = F.col("n_films").isNotNull(), F.col("trait") != ANY_FILM
+    films = lookup(by_trait, common, ["trait"]).groupBy("film_id", "rating_points", F.size("genres").alias("n_genres"))
+    return films.agg(
+        F.sort_array(F.collect_list(F.when(is_own & is_common, F.struct("n_films", "trait")))).alias("common"),
+        F.sort_array(F.collect_list(F.when(is_own & ~is_common, F.col("trait")))).alias("rare"),
+    )
 
 
 def _shelves_of(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from reelworks.operators import recommend as recommender
 from reelworks.operators.recommend import look_up, recommend
 from reelworks.operators.relational import MAX_EARLY_CUT
 from reelworks.operators.tastes import favourites, film_profiles, score_pairs
@@ -99,6 +100,31 @@ def test_a_film_that_needs_all_its_rare_favourites_to_win_by_a_point_is_found(sp
     assert rows(lists, "pos", "film_id", "score") == [(1, "all", 706), (2, "later", 706), (3, "top0", 705)]
 
 
+def test_films_with_very_large_casts_are_found_through_several_rare_favourites(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "MAX_PAIRED_TRAITS", 3)
+    test_lists_equal_brute_force(spark, 90, 20)
+
+
+def test_users_meet_no_more_films_when_the_catalogue_grows_tenfold(spark, monkeypatch):
+    def met_per_user(n_films: int) -> float:
+        # Each actor is in about as many films as a rare trait can have, which is the worst case.
+        dice, n_actors = random.Random(0), 3 * math.isqrt(n_films)
+        films = [
+            {"film_id": f"f{n}", "rating": min(round(dice.gauss(6.5, 1.3), 1), 10), "director_id": f"d{n % n_actors}"}
+            | {"genres": dice.sample("abcdefghijkl", dice.randint(1, 3))}
+            | {"actors": cast(*map(str, dice.sample(range(n_actors), 4)))}
+            for n in range(n_films)
+        ]
+        seen = ((f"u{n}", film["film_id"], 1) for n in range(100) for film in dice.sample(films, 8))
+        catalogue, watched = film_profiles(table("films", *films)), frame(WATCHED, *seen)
+        recommend(watched.select("user_id").distinct(), watched, favourites(watched, catalogue), catalogue)
+        return met.pop().count() / 100
+
+    met, read = [], recommender._read_to_threshold
+    monkeypatch.setattr(recommender, "_read_to_threshold", lambda *lists: met.append(read(*lists)) or met[-1])
+    assert met_per_user(20_000) < 1.25 * met_per_user(2_000)
+
+
 def test_a_score_worked_out_by_hand(spark):
     films = table(
         "films",
