@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from reelworks.functions.values import bitrate
 from reelworks.operators import playback, routing
 from reelworks.operators.changes import keyed_update
+from reelworks.operators.ordered_routing import route_in_order
 from reelworks.operators.relational import with_keys_of
 from reelworks.operators.subscriptions import current_plans
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
 from reelworks.sources.schemas import COLUMNS, VIEW_KEY
-from reelworks.sources.scratch import materialize
+from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.warehouse import Commit, Warehouse
 
+OPENED_VIEW = [*VIEW_KEY, "request_id", "user_id", "file_id", "server_id", "new_connection"]
+
+# The answers of routing in order, and the note of how many passes its last run took.
+ORDERED_LOG, PASSES_NOTE = "ordered_request_log", "ordered_routing/passes"
+
 
 def serve_play_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route the requests not answered before, store their sessions and reserve their bandwidth.
@@ -23,21 +29,36 @@ def serve_play_requests(spark: SparkSession, input_dir: str, output_dir: str | N
     Returns the answer to every request of the feed.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    routed, opened = _route_and_open(tables, inputs.undecided(tables, tables["play_requests"], "request_log"))
-    with tables.commit() as commit:
-        _store_sessions(commit, routed, opened)
-        _store_bandwidth(tables, commit, playback.reserve_bandwidth(tables["servers"], opened))
-        commit.append("request_log", routed.select(routing.DECISION))
+    _serve(tables)
     return inputs.decisions(tables, tables["play_requests"], "request_log")
 
 
 def open_sessions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store an open view for each served request, and its connection if that is new. Returns the opened views."""
+    """Serve the requests not answered before, like ``serve_play_requests``. Returns the views that the feed opened.
+
+    Whichever of the two jobs sees a request first stores its view and charges its server.
+    """
     tables = Warehouse(spark, input_dir, output_dir)
-    routed, opened = _route_and_open(tables, tables["play_requests"])
-    with tables.commit() as commit:
-        _store_sessions(commit, routed, opened)
-    return opened.select(*VIEW_KEY, "request_id", "user_id", "file_id", "server_id", "new_connection")
+    _serve(tables)
+    return inputs.decisions(tables, tables["play_requests"], "opened_views").select(OPENED_VIEW)
+
+
+def route_in_request_order(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Serve the requests in order of their ids, each against the bandwidth, connections and views that the others left.
+
+    Sessions, bandwidth and answers are stored together, and a request that this job has answered before is passed over.
+    Returns the answer to every request of the feed, with the free bandwidth that its server had.
+    """
+    tables = Warehouse(spark, input_dir, output_dir)
+    pending = inputs.undecided(tables, tables["play_requests"], ORDERED_LOG)
+    with scratch_scope():
+        requests, connections, network = routing_inputs(tables, pending)
+        routed, n_passes = route_in_order(requests, connections, _views_around(tables, requests), network)
+        routed = materialize(routed)
+        with tables.commit({PASSES_NOTE: n_passes}) as commit:
+            _store_sessions(tables, commit, routed.where("status = 'ok'"))
+            commit.append(ORDERED_LOG, routed.select(*routing.DECISION, "free_before"))
+    return inputs.decisions(tables, tables["play_requests"], ORDERED_LOG)
 
 
 def reserve_bandwidth(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +113,7 @@ def reconcile_bandwidth(
 ) -> DataFrame:
     """Recompute each server's free bandwidth from its open views, and repair and log the counters that have drifted."""
     tables = Warehouse(spark, input_dir, output_dir)
-    still_open = inputs.once(tables, "viewings", tables["viewings"].where("view_end IS NULL"), "server_id", "file_id")
+    still_open = inputs.once(tables, "viewings", tables.lacking("viewings", "view_end"), "server_id", "file_id")
     in_use = playback.with_bitrate(still_open, tables["film_files"])
     report = materialize(playback.reconcile_bandwidth(tables["servers"], in_use))
     corrections = report.where("drift <> 0").selectExpr(
@@ -170,15 +191,29 @@ def _with_demand(tables: Warehouse, requests: DataFrame, plans: DataFrame | None
 def _route_and_open(tables: Warehouse, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
     requests, connections, network = routing_inputs(tables, pending)
     routed = materialize(routing.route_requests(requests, connections, network))
-    return routed, routing.open_sessions(routed, tables.around("viewings", requests))
+    return routed, materialize(routing.open_sessions(routed, _views_around(tables, requests)))
 
 
-def _store_sessions(commit: Commit, routed: DataFrame, opened: DataFrame) -> None:
-    views = opened.withColumns({"view_end": F.lit(None).cast("timestamp_ntz"), "logged_at": F.col("view_ts")})
+def _views_around(tables: Warehouse, requests: DataFrame) -> DataFrame:
+    return tables.unamended().around("viewings", requests)
+
+
+def _serve(tables: Warehouse) -> None:
+    routed, opened = _route_and_open(tables, inputs.undecided(tables, tables["play_requests"], "request_log"))
     key_taken = routed.where("status = 'ok'").join(opened, "request_id", "left_anti")
+    with tables.commit() as commit:
+        _store_sessions(tables, commit, opened)
+        commit.append("opened_views", opened.select(OPENED_VIEW))
+        commit.append("taken_view_keys", key_taken.select(*COLUMNS["play_requests"]))
+        commit.append("request_log", routed.select(routing.DECISION))
+
+
+def _store_sessions(tables: Warehouse, commit: Commit, opened: DataFrame) -> None:
+    """A view is never stored without the charge for it."""
+    views = opened.withColumns({"view_end": F.lit(None).cast("timestamp_ntz"), "logged_at": F.col("view_ts")})
     commit.append("viewings", views.select(*COLUMNS["viewings"]))
     commit.append("connections", opened.where("new_connection").select(*COLUMNS["connections"]))
-    commit.upsert("taken_view_keys", key_taken.select(*COLUMNS["play_requests"]), ["request_id"])
+    _store_bandwidth(tables, commit, playback.reserve_bandwidth(tables["servers"], opened))
 
 
 def _store_bandwidth(tables: Warehouse, commit: Commit, usage: DataFrame) -> None:

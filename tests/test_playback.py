@@ -65,6 +65,18 @@ def test_sessions_are_added_to_the_stored_ones(spark, data, output):
     assert added == {"viewings": opened.count(), "connections": opened.where("new_connection").count(), "servers": 0}
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["open first", "serve first"])
+def test_opening_and_serving_charge_each_view_once(spark, export, output, order):
+    add_network(export, server(free=500))
+    export.add("play_requests", {"request_id": 1}, {"request_id": 2}, {"request_id": 3, "view_ts": at(1)})
+    for job in [playback.open_sessions, playback.serve_play_requests][::order]:
+        assert rows(job(spark, export.path, output)) == rows(job(spark, export.path))
+        tables = Warehouse(spark, export.path, output)
+        assert rows(tables["servers"], "free_bandwidth") == [(490,)]
+        assert rows(tables["viewings"], "view_ts") == [(at(0),), (at(1),)]
+        assert rows(tables["taken_view_keys"], "request_id") == [(2,)]
+
+
 def test_closing_views_releases_bandwidth_once(spark, data, output):
     assert_matches_sql(playback.close_views(spark, data, output), data, playback_sql.CLOSE_VIEWS)
     assert playback.close_views(spark, data, output).where("n_closed > 0").count() == 0
