@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.operators import constraints, integrity
+from reelworks.operators import constraints, integrity, spellings
 from reelworks.operators.integrity import VIOLATION, Tables
 from reelworks.operators.relational import union_all
 from reelworks.plans import inputs, intake
 from reelworks.policy import RUN_DATE
-from reelworks.sources.schemas import PRIMARY_KEYS
+from reelworks.sources.export import Export
+from reelworks.sources.schemas import EXPORTED_TABLES, PRIMARY_KEYS
 from reelworks.sources.scratch import materialize, materialize_all
 from reelworks.sources.warehouse import Warehouse
 
@@ -118,6 +119,15 @@ def check_dates(
     return _broken(Warehouse(spark, input_dir, output_dir), integrity.date_rules(run_date))
 
 
+def check_spellings(spark: SparkSession, input_dir: str, collation: str = spellings.COLLATION) -> DataFrame:
+    """The ids and names in the export and its purchases that differ from others only by case or trailing spaces.
+
+    Each comes with the most used spelling, and with whether it makes two keys that such a comparison takes for one.
+    """
+    export = Export(spark, input_dir)
+    return spellings.variant_spellings({name: export.read(name) for name in [*EXPORTED_TABLES, "purchases"]}, collation)
+
+
 def _broken(tables: Warehouse, row_rules: list[integrity.RowRule]) -> DataFrame:
     return integrity.broken_rules(_current(tables), row_rules).drop("check_name")
 

@@ -1,6 +1,6 @@
 """The integrity checks, stated in DuckDB SQL for the default run date."""
 
-_ROW_KEYS = {
+ROW_KEYS = {
     "countries": "country",
     "films": "film_id",
     "film_files": "file_id",
@@ -14,17 +14,17 @@ _ROW_KEYS = {
 
 def _violations(*checks: tuple[str, str, str]) -> str:
     return "\nUNION ".join(
-        f"SELECT '{table}' AS table_name, '{rule}' AS rule, {_ROW_KEYS[table]} AS row_key FROM {table} t WHERE {broken}"
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, {ROW_KEYS[table]} AS row_key FROM {table} t WHERE {broken}"
         for table, rule, broken in checks
     )
 
 
 CHECK_PRIMARY_KEYS = f"""
 WITH keys (table_name, row_key) AS (
-    SELECT 'payments', {_ROW_KEYS["payments"]} FROM payments
-    UNION ALL SELECT 'reviews', {_ROW_KEYS["reviews"]} FROM reviews
-    UNION ALL SELECT 'connections', {_ROW_KEYS["connections"]} FROM connections
-    UNION ALL SELECT 'viewings', {_ROW_KEYS["viewings"]} FROM viewings
+    SELECT 'payments', {ROW_KEYS["payments"]} FROM payments
+    UNION ALL SELECT 'reviews', {ROW_KEYS["reviews"]} FROM reviews
+    UNION ALL SELECT 'connections', {ROW_KEYS["connections"]} FROM connections
+    UNION ALL SELECT 'viewings', {ROW_KEYS["viewings"]} FROM viewings
     UNION ALL SELECT 'film_genres', film_id || '|' || unnest(genres) FROM films
     UNION ALL SELECT 'film_cast', film_id || '|' || unnest(actors).actor_id FROM films)
 SELECT table_name, row_key, count(*) AS n_rows FROM keys GROUP BY ALL HAVING count(*) > 1
@@ -162,11 +162,11 @@ def _faulty(table: str, key: str, rules: str = "true") -> str:
 
 
 def _own_rows(table: str, rules: str = "true") -> tuple[str, str, str]:
-    return f"* FROM {table}", _ROW_KEYS[table], _faulty(table, _ROW_KEYS[table], rules)
+    return f"* FROM {table}", ROW_KEYS[table], _faulty(table, ROW_KEYS[table], rules)
 
 
 def _entries(owner: str, entries: str, broken: str = "false") -> tuple[str, str, str]:
-    return f"{_ROW_KEYS[owner]} AS owner, unnest({entries}) AS e FROM {owner}", "(owner, e)", broken
+    return f"{ROW_KEYS[owner]} AS owner, unnest({entries}) AS e FROM {owner}", "(owner, e)", broken
 
 
 # Each table's rows, their key, what breaks one, and what it refers to; a table follows those that it refers to.
@@ -216,7 +216,7 @@ _CONSTRAINED = {
     "connections": (*_own_rows("connections"), {"subscribers": "user_id", "devices": "device_id"}),
     "viewings": (
         *_own_rows("viewings", "NOT contains(rule, 'server_id')"),
-        {"film_files": "file_id", "connections": _ROW_KEYS["connections"]},
+        {"film_files": "file_id", "connections": ROW_KEYS["connections"]},
     ),
 }
 
