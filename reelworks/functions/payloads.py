@@ -47,13 +47,18 @@ def coerce(value: str, shape: Shape) -> str:
         return f"transform(try_cast({value} AS array<{untyped}>), entry -> {coerce('entry', entry)})"
 
     text = f"try_cast({value} AS string)"
+    if shape == "string":
+        return f"CASE WHEN NOT contains(schema_of_variant({value}), '<') THEN {text} END"
+    return coerce_text(text, shape)
+
+
+def coerce_text(text: str, shape: str) -> str:
+    """SQL that reads a number, date or boolean from text. What does not fit becomes null."""
     digits = f"regexp_substr({text}, r'{DECIMAL_NUMBER}')"
     number = f"try_cast({digits} AS double)"
     # Rounding a decimal such as 1e-999999999 exactly would take minutes.
     exact = f"if(abs({number}) < 1e-9, '0', {digits})"
     match shape:
-        case "string":
-            return f"CASE WHEN NOT contains(schema_of_variant({value}), '<') THEN {text} END"
         case "boolean":
             return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
         case "date":
