@@ -55,6 +55,9 @@ EXCLUSIVE_PLANS = ("nova",)
 PAID_DAYS = 30
 LAPSE_DAYS = 45
 
+# Retention: a subscriber who has not been active since before this day is erased.
+DORMANT_BEFORE = date(2023, 10, 1)
+
 # Longest text, in code points.
 MAX_TEXT_LENGTH = 50
 MAX_DESCRIPTION_LENGTH = 3000
