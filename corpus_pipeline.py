@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last return
 rows of those documents unchanged. A null text counts as empty and a null id as an id, so such rows go only if they are
-duplicates; of repeated rows one stays; and no documents give no sequences.
+duplicates; of repeated rows one stays; and no documents give no sequences. Further columns play no part and are kept,
+whatever they are called. A very long text is read to its end, in pieces, and needs a few times its size in memory.
 """
 
 import argparse
@@ -24,27 +25,27 @@ from reelworks.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic."""
+    """Drop the documents that a model of the folder's labels finds toxic. Empty texts and repeated rows stay."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the one with the largest id."""
+    """Of equal texts, keep the one with the largest id. Null and empty texts are equal; of repeats one stays."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by close fingerprints, keep the document with the smallest id."""
+    """Of each group linked by close fingerprints, keep the row with the smallest id. Blank texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark. Empty texts and items match nothing."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences, one row for each piece."""
+    """Lay the documents out in training sequences, one row for each piece. An empty text is one end token."""
     return packing_layout(docs)
 
 

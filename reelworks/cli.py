@@ -15,6 +15,8 @@ from reelworks.plans import (
     catalogue,
     charts,
     delivery,
+    delivery_counts,
+    dumps,
     intake,
     learning,
     loading,
@@ -22,6 +24,7 @@ from reelworks.plans import (
     ratings,
     recommendations,
     refresh,
+    retention,
 )
 from reelworks.policy import RUN_DATE
 from reelworks.session import build_session
@@ -32,6 +35,7 @@ from reelworks.streaming.runner import Pace
 
 JOB_MODULES = (
     loading,
+    dumps,
     intake,
     audit,
     catalogue,
@@ -41,7 +45,9 @@ JOB_MODULES = (
     audience,
     playback,
     delivery,
+    delivery_counts,
     billing,
+    retention,
     refresh,
     learning,
     record_streams,
@@ -106,4 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
-    return name, json.loads(value)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
