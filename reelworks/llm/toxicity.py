@@ -133,15 +133,15 @@ def _vectors(examples: DataFrame, uses: DataFrame, n_slots: int) -> DataFrame:
     """Each example's ``label`` and sparse ``features``. Scaled by its evidence, each gets its own share of penalty."""
     terms = uses.select("example", "label", "slot", (_saturated(F.col("uses")) * F.col("evidence")).alias("value"))
     brevity = examples.select("example", "label", F.lit(n_slots), F.col("brevity") * BREVITY_EVIDENCE)
+    # This is how Spark lays out a sparse vector in Parquet, so the rows can be read back as vectors.
+    sparse = f"(0Y AS type, {n_slots + 1} AS size, entries.slot AS indices, entries.value AS values)"
     stored = materialize(
         terms.union(brevity)
         .groupBy("example", "label", F.col("slot").cast("int").alias("slot"))
         .agg(F.sum("value").alias("value"))
         .groupBy("example", "label")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("entries"))
-        .selectExpr(
-            "label", f"(0Y AS type, {n_slots + 1} AS size, entries.slot AS indices, entries.value AS values) AS features"
-        )
+        .selectExpr("label", f"{sparse} AS features")
     )
     schema = StructType().add("label", "integer").add("features", VectorUDT())
     return stored.sparkSession.read.schema(schema).parquet(*stored.inputFiles())

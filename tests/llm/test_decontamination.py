@@ -73,7 +73,8 @@ def test_reformatted_and_partial_copies_are_caught_but_not_short_overlaps(spark)
 
 def test_short_items_match_exactly_and_as_whole_words(spark):
     items = benchmark((1, "What is the capital of France?"), (2, "法国的首都是哪里？"), (3, "art"), (4, "?!"))
-    texts = ["what is the capital of FRANCE", "请问法国的首都是哪里呢", "Pop art!", "start artful", "What's the capital of France?!"]
+    texts = ["what is the capital of FRANCE", "请问法国的首都是哪里呢", "Pop art!"]
+    texts += ["start artful", "What's the capital of France?!"]
     found = contamination(documents(*enumerate(texts)).coalesce(1), items).where("contaminated")
     assert bag(found, "doc_id", "item_id", "match_chars") == Counter([(0, 1, 29), (1, 2, 8), (2, 3, 3)])
 

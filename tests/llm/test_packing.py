@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from reelworks.llm import queries, token_ids
 from reelworks.llm.packing import Harmonic, Piece, assemble_sequences, fill_sequences, pack_documents
 from reelworks.llm.token_ids import Encoder
-from tests.llm.texts import ODD_ROWS, documents, odd_documents
+from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
 from tests.samples import frame
 
 
@@ -67,6 +67,39 @@ def test_each_class_fills_its_sequences_with_a_fixed_number_of_pieces():
     assert found == [[60], [50, 34], [26, 33, 30], [25, 25, 25, 24], [40, 27, 5]]
 
 
+def plain_harmonic(lengths: list[int], capacity: int, n_classes: int) -> list[list[int]]:
+    """Sort the pieces into their classes, fill each class's sequences in turn, and first-fit what is left over."""
+    full, left = [], []
+    for count in range(1, n_classes + 1):
+        sequences = [[]]
+        for length in (length for length in lengths if min(capacity // length, n_classes) == count):
+            if sum(sequences[-1]) + length > capacity:
+                sequences.append([])
+            sequences[-1].append(length)
+        left += [] if len(sequences[-1]) == count < n_classes else sequences.pop()
+        full += sequences
+    merged = [[] for _ in left]
+    for length in sorted(left, reverse=True):
+        next(sequence for sequence in merged if sum(sequence) + length <= capacity).append(length)
+    return sorted(filter(None, full + merged))
+
+
+def test_random_documents_are_packed_as_by_a_plain_harmonic_packer(spark, tokenizer_file):
+    texts = [prose(n, random.Random(n).choice([1, 3, 9, 20, 50, 120])) for n in range(400)]
+    sizes = [len(ids) + 1 for ids in plain_ids(tokenizer_file, texts)]
+    lengths = [min(100, size - start) for size in sizes for start in range(0, size, 100)]
+    pieces = pack_documents(documents(*enumerate(texts)).coalesce(1), tokenizer_file, 1, Harmonic(100, 7, slack=100))
+    found = [np.diff([*row.offsets, row.n_tokens]).tolist() for row in assemble_sequences(pieces, 0, 100).collect()]
+    assert sorted(found) == plain_harmonic(lengths, 100, 7)
+
+
+def test_repeated_pieces_count_once_and_no_pieces_give_no_sequences(spark):
+    pieces = frame("sequence_id long, offset long, length long, ids binary", *[(0, 0, 1, b"abcd")] * 2)
+    pieces = with_clashing_columns(pieces).withColumns({"pieces": pieces.ids, "n_tokens": pieces.ids})
+    assert [tuple(row) for row in assemble_sequences(pieces, 0).collect()] == [(0, 1, [0], b"abcd")]
+    assert assemble_sequences(pieces.limit(0), 0).count() == 0
+
+
 @pytest.mark.parametrize(("slack", "lengths"), [(100, [79]), (4, [50, 29]), (3, [50, 25, 4])])
 def test_a_document_is_cut_only_where_its_slot_would_be_too_empty(slack, lengths):
     assert [length for _, length in Harmonic(100, 8, slack).cut(279)] == [100, 100, *lengths]

@@ -75,6 +75,16 @@ def test_a_built_corpus_is_read_back_with_the_reasons_for_its_removals(spark, fo
     assert set(os.listdir(output)) == written
 
 
+@pytest.mark.parametrize(("given", "n_removed"), [(odd_documents, 5), (documents, 0)], ids=["odd", "empty"])
+def test_a_corpus_is_built_from_odd_or_no_documents(spark, tmp_path, output, given, n_removed):
+    tables = {"labels": frame("doc_id long, toxic int"), "benchmark": frame("item_id long, text string")}
+    for name, rows in (tables | {"documents": given()}).items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    corpus = corpus_pipeline.build(spark, str(tmp_path), output)
+    assert sum(row.n_rows for row in corpus.removed.collect()) == n_removed
+    assert corpus.sequences.isEmpty() == given().isEmpty()
+
+
 def test_odd_rows(spark, folder):
     assert ids_after_each_stage(spark, odd_documents(), folder)[-1] == Counter([2, 4, 5, 6, 6, None, -(2**63)])
 

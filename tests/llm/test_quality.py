@@ -16,6 +16,37 @@ def test_the_query_is_right_on_held_out_documents(spark, data):
     assert outcomes[0, 0] >= 10 and outcomes[1, 0] + outcomes[0, 1] <= 2
 
 
+def test_scores_equal_sorting_all_examples_for_each_text(spark):
+    texts = [f"{prose(n % 9, 20)} {prose(100 + n, 30)}" for n in range(150)]
+    docs, marks = documents(*enumerate(texts)), np.random.default_rng(0).integers(2, size=100)
+    model = train_quality_model(docs, labels(*enumerate(marks.tolist())))
+    vectors = np.concatenate([model.space.embed(pa.array([text])) for text in texts])
+    expected = []
+    for cosines in vectors @ vectors[:100].T:
+        nearest = np.argsort(-cosines)[: quality.NEIGHBOURS]
+        votes = cosines[nearest] @ marks[nearest] + PRIOR_WEIGHT * (marks.sum() + 1) / 102
+        expected.append(votes / (cosines[nearest].sum() + PRIOR_WEIGHT))
+    scores = sorted(docs.select("doc_id", model.score("text")).collect())
+    assert [score for _, score in scores] == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize(
+    ("query", "fold"),
+    [(queries.quality_scores, queries.QUALITY_FOLD), (queries.toxicity_scores, queries.TOXICITY_FOLD)],
+    ids=["quality", "toxicity"],
+)
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path, query, fold):
+    # The insult is made up for the test.
+    docs, scores = documents(*((n, prose(n, 30) + ("" if n % 4 else " idiot")) for n in range(120))).coalesce(1), []
+    for flipped in (False, True):
+        label = ((docs.doc_id % 4 == 0) != (fold.held_out() & flipped)).cast("int")
+        marks = docs.select("doc_id", label.alias("toxic"), label.alias("quality"))
+        docs.write.parquet(f"{tmp_path}/{flipped}/documents.parquet")
+        marks.write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        scores.append([row.score for row in sorted(query(spark, f"{tmp_path}/{flipped}").collect())])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
 def test_blocked_votes_equal_sorting_all_examples(monkeypatch):
     monkeypatch.setattr(quality, "BLOCK_PRODUCTS", 700)
     dice = np.random.default_rng(0)

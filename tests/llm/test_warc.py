@@ -36,6 +36,18 @@ def test_the_query_describes_every_page(spark, data):
     assert [row.url_key for row in found] == sorted(row.url_key for row in found)
 
 
+def test_random_pages_revisit_the_first_with_their_payload(spark, tmp_path):
+    dice = random.Random(6)
+    payloads = [None, "", *(f"<p>{n}</p>" for n in range(60))]
+    pages = [(n, f"http://example.org/{n % 7}", dice.choice(payloads)) for n in dice.sample(range(1000), 150)]
+    frame(PAGES, *pages).write.parquet(str(tmp_path / "pages.parquet"))
+    first = {html or "": page_id for page_id, _, html in sorted(pages, reverse=True)}
+    kinds = {n: ("revisit", first[html or ""]) for n, _, html in pages}
+    kinds |= dict.fromkeys(first.values(), ("response", None))
+    expected = Counter((n, len(html or ""), digest(html), *kinds[n]) for n, _, html in pages)
+    assert Counter(row[:5] for row in queries.archived_captures(spark, str(tmp_path)).collect()) == expected
+
+
 def test_odd_pages_survive_the_round_trip(spark, output):
     pages = [
         (7, "http://example.org/7", LOOKS_LIKE_A_RECORD),
