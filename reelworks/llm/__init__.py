@@ -6,6 +6,9 @@ A table of documents has the columns ``doc_id`` and ``text``. Unless an operator
 * a null id is an id like any other, and rows with one id but different texts are different documents;
 * other columns play no part, whatever they are called;
 * an empty table gives an empty result.
+
+Toxicity, SimHash, decontamination and packing read a very long text in pieces, and need a few times its size in memory.
+The other operators that run Python hold it whole, at up to forty times its size.
 """
 
 import sys

@@ -1,16 +1,20 @@
 """The log-likelihood of whole documents under a recurrent language model, and under word counts as a baseline.
 
 Tokens are words, split at ASCII white space with A-Z in lower case, and one end token. The most frequent are the
-network's own symbols. Each other token belongs to a group by its first two bytes: the network predicts the group, and
-the token's share of it comes from add-one counts, with one count in each group set aside for unseen tokens.
+network's own symbols. Each other token is hashed whole into a group, by the least hash of its runs of four bytes, so
+that a group's words have a part in common. The network predicts the group, and the token's share of it comes from
+add-one counts, with one count in each group set aside for unseen tokens. Every token thus has its own probability.
 
-Counts and training both cover every training document. Tasks train on their own rows, and their weights are averaged
-after each round. The vocabulary stays a table; only its most frequent tokens are sent to the tasks.
+Counts and training both cover every training document. A hash deals the documents into shards of about equal size and
+fixes their order. Each shard trains on its own, and the weights are averaged after each round, so the model does not
+depend on how the rows are partitioned. The vocabulary stays a table; only its most frequent tokens go to the tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,42 +23,48 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.llm.arrays import flat_bytes, offsets_of
+from reelworks.llm.arrays import GOLDEN, flat_bytes, offsets_of
 from reelworks.llm.batches import Batches, chunks, sum_over_tasks
 from reelworks.llm.corpus import text_or_empty, type_of
 from reelworks.llm.gru import Adam, Gru
-from reelworks.operators.relational import lookup
-from reelworks.sources.scratch import materialize
+from reelworks.operators.relational import lookup, shuffle_partitions
+from reelworks.sources.scratch import materialize, release
 
 HIDDEN_UNITS = 12
-NETWORK_TOKENS = 512
-GROUPS = 251
+NETWORK_TOKENS = 4096
+GROUPS = 4093
 # The most tokens whose counts travel with the tasks, and the most that a task counts before it passes them on.
 TABLE_TOKENS = 1 << 18
 COUNTED_TOKENS = 1 << 20
 # One round of training for each rate, each on its own part of the documents.
 LEARNING_RATES = (0.03, 0.015, 0.005)
+# The number of shards follows the size of the corpus, so that each has about this many tokens.
+SHARD_TOKENS = 2_000_000
+# Weights are summed as whole multiples of one part in so many, which makes their order irrelevant.
+WEIGHT_UNITS = 1024
 
 LOOKUP_BYTES = 6 << 20
+SYMBOL_TYPE = np.dtype("<u2")
 
 
 class Lexicon(NamedTuple):
     """The frequent ``tokens`` with their ``counts``, and the way from tokens to the network's symbols.
 
-    ``symbols`` has an entry for each of the first ``n_own`` tokens and then for each group. ``log_masses`` gives by
-    symbol the log10 of the add-one counts that it stands for.
+    ``symbols`` has an entry for each of the tokens and then for each group. ``log_masses`` gives by symbol the log10 of
+    the add-one counts that it stands for.
     """
 
     tokens: pa.Array
     counts: np.ndarray
-    n_own: int
     symbols: np.ndarray
     log_masses: np.ndarray
 
     def encode(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its rank among the frequent tokens, which is their number if it has none."""
         ranks = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        return self.symbols[np.where(ranks < self.n_own, ranks, self.n_own + _groups(tokens))], ranks
+        entries, is_rare = ranks.copy(), ranks == len(self.tokens)
+        entries[is_rare] += _groups(tokens.filter(is_rare))
+        return self.symbols[entries], ranks
 
 
 @dataclass(frozen=True)
@@ -98,17 +108,19 @@ def train_language_model(
     network_tokens: int = NETWORK_TOKENS,
     learning_rates: Sequence[float] = LEARNING_RATES,
     table_tokens: int = TABLE_TOKENS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Count and learn from all rows in one epoch; a repeated row counts again. No rows give an untrained model.
 
-    ``table_tokens`` bounds what is collected and has no effect on scores. The weights depend a little on how the rows
-    are partitioned; the counts do not.
+    ``table_tokens`` bounds what is collected. Neither it nor the order and partitioning of the rows affects a score.
     """
-    part = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(len(learning_rates)))
-    texts = docs.select(text_or_empty().alias("text"), part.alias("part"))
+    if network_tokens + GROUPS > np.iinfo(SYMBOL_TYPE).max:
+        raise ValueError(f"network_tokens may be at most {np.iinfo(SYMBOL_TYPE).max - GROUPS}")
+    texts = docs.select(text_or_empty().alias("text"), F.xxhash64("doc_id", text_or_empty()).alias("order"))
     counted = texts.select("text").mapInArrow(_count, "token string, group int, count long")
     vocabulary = materialize(counted.groupBy("token", "group").agg(F.sum("count").alias("count")))
     groups = vocabulary.groupBy("group").agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).collect()
+    n_tokens, n_distinct = sum(row.tokens for row in groups), sum(row.distinct for row in groups)
     group_masses = np.ones(GROUPS)
     for row in groups:
         group_masses[row.group] += row.tokens + row.distinct
@@ -116,23 +128,31 @@ def train_language_model(
     frequent = vocabulary.orderBy(F.desc("count"), "token").limit(max(table_tokens, network_tokens)).toArrow()
     lexicon = _lexicon(frequent, network_tokens, group_masses)
     network = Gru.from_frequencies(10**lexicon.log_masses, hidden_units)
-    own_only = _lexicon(frequent.take(np.arange(lexicon.n_own)), network_tokens, group_masses)
+    n_rounds = len(learning_rates)
+    n_shards = n_tokens // (n_rounds * shard_tokens) + 1
+    encoded = materialize(texts.mapInArrow(partial(_encode, lexicon), "order long, symbols binary"))
     for number, rate in enumerate(learning_rates):
-        rows = texts.where(F.col("part") == number).select("text")
-        summed = sum_over_tasks(rows, partial(_train, network, own_only, rate), len(network.flat) + 1)
+        rows = (
+            encoded.where(f"pmod(order, {n_rounds}) = {number}")
+            .withColumn("shard", F.expr(f"int(pmod(order DIV {n_rounds}, {n_shards}))"))
+            .repartitionById(min(n_shards, shuffle_partitions(encoded)), "shard")
+            .sortWithinPartitions("shard", "order")
+        )
+        summed = sum_over_tasks(rows, partial(_train, network, rate, 2 * shard_tokens), len(network.flat) + 1)
         if summed[-1]:
             network = network.with_weights((summed[:-1] / summed[-1]).astype(np.float32))
-    n_tokens, n_distinct = sum(row.tokens for row in groups), sum(row.distinct for row in groups)
+    release(encoded)
     return LanguageModel(network, lexicon, vocabulary.drop("group"), n_tokens, n_distinct)
 
 
 def _lexicon(frequent: pa.Table, network_tokens: int, group_masses: np.ndarray) -> Lexicon:
-    counts, own = frequent["count"].to_numpy(), frequent[:network_tokens]
+    counts, groups = frequent["count"].to_numpy(), frequent["group"].to_numpy()
     own_masses = counts[:network_tokens] + 1.0
-    masses = np.concatenate([own_masses, group_masses - np.bincount(own["group"].to_numpy(), own_masses, GROUPS)])
+    masses = np.concatenate([own_masses, group_masses - np.bincount(groups[:network_tokens], own_masses, GROUPS)])
     order = np.argsort(-masses, kind="stable")
-    symbols = np.argsort(order).astype(np.int32)
-    return Lexicon(frequent["token"].combine_chunks(), counts, len(own), symbols, np.log10(masses[order]))
+    of_own, of_groups = np.split(np.argsort(order).astype(SYMBOL_TYPE), [len(own_masses)])
+    symbols = np.concatenate([of_own, of_groups[groups[network_tokens:]], of_groups])
+    return Lexicon(frequent["token"].combine_chunks(), counts, symbols, np.log10(masses[order]))
 
 
 def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -143,9 +163,15 @@ def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _groups(tokens: pa.Array) -> np.ndarray:
-    data, offsets = flat_bytes(tokens)
-    data, starts, lengths = np.pad(data, (0, 2)), offsets[:-1], np.diff(offsets)
-    return ((data[starts] * (lengths > 0)).astype(np.int32) * 31 + data[1:][starts] * (lengths > 1)) % GROUPS
+    """The MinHash of each token. The spaces that follow a token part it from the next and give the shortest a run."""
+    data, offsets = flat_bytes(pc.binary_join_element_wise(tokens, "", "    "))
+    runs = np.ndarray(len(data), "<u4", np.pad(data, (0, 4)), strides=1)
+    hashes = runs * np.uint32(GOLDEN >> 32)
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(GOLDEN >> 32)
+    # A run may take in one space, unless the token is too short for that.
+    bounds = np.column_stack([offsets[:-1], np.maximum(offsets[1:] - 6, offsets[:-1] + 1)])
+    return (np.minimum.reduceat(hashes, bounds.ravel())[::2] % GROUPS).astype(np.int32)
 
 
 def _count(batches: Batches) -> Batches:
@@ -168,14 +194,33 @@ def _count(batches: Batches) -> Batches:
         yield counted(known, counts)
 
 
-def _train(network: Gru, lexicon: Lexicon, rate: float, batches: Batches) -> np.ndarray:
-    """A task's weights times the number of tokens that it learned from, followed by that number."""
-    network, optimiser, n_tokens = network.with_weights(network.flat.copy()), Adam(rate), 0
+def _encode(lexicon: Lexicon, batches: Batches) -> Batches:
     for chunk in chunks(batches, LOOKUP_BYTES):
         tokens, offsets = _tokenise(chunk["text"])
-        network.train(lexicon.encode(tokens)[0], offsets, optimiser)
-        n_tokens += len(tokens)
-    return np.append(network.flat.astype(np.float64), 1) * n_tokens
+        documents = np.split(lexicon.encode(tokens)[0], offsets[1:-1])
+        yield pa.record_batch({"order": chunk["order"], "symbols": [symbols.tobytes() for symbols in documents]})
+
+
+def _streams(documents: Iterator[bytes], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Encoded documents end to end, with their offsets. A stream ends with the document that reaches the limit."""
+    for first in documents:
+        held, n_bytes = [first], len(first)
+        while n_bytes < limit * SYMBOL_TYPE.itemsize and (further := next(documents, None)):
+            held.append(further)
+            n_bytes += len(further)
+        yield np.frombuffer(b"".join(held), SYMBOL_TYPE), offsets_of(list(map(len, held))) // SYMBOL_TYPE.itemsize
+
+
+def _train(start: Gru, rate: float, stream_tokens: int, batches: Batches) -> np.ndarray:
+    """The sum over a task's shards of their weights, followed by a one, times the tokens that they learned from."""
+    total = np.zeros(len(start.flat) + 1)
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+        network, optimiser, n_tokens = start.with_weights(start.flat.copy()), Adam(rate), 0
+        for symbols, offsets in _streams(map(itemgetter("symbols"), rows), stream_tokens):
+            network.train(symbols, offsets, optimiser)
+            n_tokens += len(symbols)
+        total += np.rint(np.append(network.flat.astype(np.float64), 1) * n_tokens * WEIGHT_UNITS)
+    return total
 
 
 def _score(network: Gru, lexicon: Lexicon, batches: Batches) -> Batches:

@@ -2,9 +2,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelworks.llm import gru, queries, queries_sql
+from reelworks.llm import gru, lm_scoring, queries, queries_sql
 from reelworks.llm.arrays import offsets_of
 from reelworks.llm.gru import Gru
 from reelworks.llm.lm_scoring import train_language_model
@@ -94,6 +95,19 @@ def test_scores_do_not_depend_on_which_counts_travel_with_the_tasks(spark):
     assert_same_rows(few.collect(), many.collect())
 
 
+def test_scores_do_not_depend_on_partitioning(spark):
+    docs = documents(*((n, prose(n, 80)) for n in range(300)))
+    few, many = (train_language_model(rows, shard_tokens=700).score(rows) for rows in map(docs.repartition, (4, 64)))
+    assert [row.score for row in sorted(few.collect())] == pytest.approx([row.score for row in sorted(many.collect())])
+
+
+def test_every_part_of_a_rare_word_can_decide_its_group():
+    words = [prose(n, 4).replace(" ", "") for n in range(2000)]
+    for variants in (["same" + word for word in words], [word + "same" for word in words]):
+        groups = lm_scoring._groups(pa.array(variants))
+        assert len(set(groups)) > 100 and list(groups) == list(lm_scoring._groups(pa.array(variants[::-1])))[::-1]
+
+
 def test_odd_rows(spark):
     docs = odd_documents()
     model = train_language_model(docs)
