@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.corpus import join_documents, keyed_texts, type_of
 from reelworks.operators.relational import shuffle_partitions, union_all, with_group_totals
-from reelworks.sources.scratch import materialize, materialize_with
+from reelworks.sources.scratch import materialize, materialize_with, release
 
 BLOCK_BYTES = 1024
 HEAD_BYTES = 8
@@ -42,13 +42,16 @@ def text_identities(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     """For each ``key``, the ``level`` and ``name`` that it shares with exactly the keys of equal ``text``."""
     values = _blocks(texts, block_bytes)
     n_values = texts.select(F.sum(_block_count(block_bytes))).first()[0] or 0
-    finished = []
+    finished, previous = [], []
     while n_values or not finished:
         names, seen = materialize_with(
             _name_values(values, n_values), n_pairs=F.count_if(F.expr("length > 1 AND position % 2 = 0"))
         )
-        finished.append(names.where("length = 1").select("key", F.lit(len(finished)).alias("level"), "name"))
-        values, n_values = _pairs(names.where("length > 1")), seen["n_pairs"]
+        release(*previous)
+        named_whole = names.where("length = 1").select("key", F.lit(len(finished)).alias("level"), "name")
+        finished.append(materialize(named_whole))
+        values, n_values, previous = _pairs(names.where("length > 1")), seen["n_pairs"], [names]
+    release(*previous)
     return union_all(finished).distinct()
 
 
