@@ -125,8 +125,7 @@ def train_language_model(
     for row in groups:
         group_masses[row.group] += row.tokens + row.distinct
 
-    frequent = vocabulary.orderBy(F.desc("count"), "token").limit(max(table_tokens, network_tokens)).toArrow()
-    lexicon = _lexicon(frequent, network_tokens, group_masses)
+    lexicon = _lexicon(_frequent(vocabulary, network_tokens, table_tokens), network_tokens, group_masses)
     network = Gru.from_frequencies(10**lexicon.log_masses, hidden_units)
     n_rounds = len(learning_rates)
     n_shards = n_tokens // (n_rounds * shard_tokens) + 1
@@ -145,6 +144,22 @@ def train_language_model(
     return LanguageModel(network, lexicon, vocabulary.drop("group"), n_tokens, n_distinct)
 
 
+def _frequent(vocabulary: DataFrame, network_tokens: int, table_tokens: int) -> pa.Table:
+    """The network's own tokens, followed by as many of the next most frequent as the table has room for.
+
+    Asking for the top of so long a list would send that many rows from each task to one. A bar on the count does not.
+    """
+    bar, room = 0, table_tokens
+    for count, n in vocabulary.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(table_tokens + 1):
+        if (room := room - n) < 0:
+            bar = count
+            break
+    table = vocabulary.where(F.col("count") > bar).toArrow()
+    if bar and len(table) < network_tokens:
+        table = vocabulary.orderBy(F.desc("count"), "token").limit(network_tokens).toArrow()
+    return table.sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _lexicon(frequent: pa.Table, network_tokens: int, group_masses: np.ndarray) -> Lexicon:
     counts, groups = frequent["count"].to_numpy(), frequent["group"].to_numpy()
     own_masses = counts[:network_tokens] + 1.0
