@@ -69,7 +69,7 @@ def prepend(symbol: str, after: Node) -> Node:
     for state in STATES:
         role, answered = _expected(state)
         moves = [(DELETE, None, state, 0)]
-        if fault in (SOUND, TRUNCATED):
+        if fault not in (BLANK, DUPLICATE):
             extra = TRUNCATION_COST * (fault == TRUNCATED)
             moves.append((KEEP, None, answered, extra) if initial == role[0] else (REROLE, role, answered, extra))
             if (state, initial) == (START, "s"):

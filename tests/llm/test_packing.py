@@ -51,7 +51,7 @@ def test_the_query_places_every_token_once_with_little_padding(spark, data, toke
 def test_the_encoder_gives_the_ids_of_its_tokenizer(monkeypatch, name, by_word):
     monkeypatch.setattr(token_ids, "MEMORY_BYTES", 30_000)
     path, dice = Path(os.environ["TOKENIZER_DIR"], name), random.Random(1)
-    parts = [*"    \n\t\x00\x1c\x85\xa0 　aé7.,'s語\U0001f3ac", "the", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\t\x00\x1c\x85\xa0\u2003\u3000aé7.,'s語\U0001f3ac", "the", "'ll", "<|endoftext|>"]
     encoder = Encoder(path.read_text())
     assert encoder.by_word == by_word
     batches = [["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(400)] for _ in range(8)]

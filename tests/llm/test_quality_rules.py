@@ -55,7 +55,8 @@ def test_the_query_measures_exactly_and_tells_held_out_documents_apart(spark, da
 
 
 def test_random_texts_are_measured_exactly(spark):
-    dice, pieces = random.Random(0), ["a ", "a ", "a ", "b ", "é#", "\n", "\r\n", "\x0b", " ", "\x1c", "<\U0001f3ac>"]
+    dice = random.Random(0)
+    pieces = ["a ", "a ", "a ", "b ", "é#", "\n", "\r\n", "\x0b", "\xa0", "\x1c", "<\U0001f3ac>"]
     texts = ["".join(dice.choices(pieces[: dice.randint(3, 11)], k=dice.randrange(70))) for _ in range(500)]
     docs = documents(*enumerate(texts))
     judged = train_quality_filter(docs, docs).judge(docs)
