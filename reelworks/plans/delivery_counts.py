@@ -2,11 +2,12 @@
 
 ``delivery_counts`` has the counts. What was read but arrives after the cut-off waits in ``pending_deliveries``, and
 views without a connection in ``unconnected_views``. One commit stores all three with a note of the files and folders
-that they cover, so a stopped or repeated run counts nothing twice. If any of those has changed or gone, as after a
-compaction or an erasure, everything is counted again.
+that they cover, so a stopped or repeated run counts nothing twice. If any of those has changed or gone, as after an
+erasure, everything is counted again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from reelworks.sources.warehouse import Warehouse
 
 COUNTS, PENDING, UNCONNECTED = "delivery_counts", "pending_deliveries", "unconnected_views"
 SOURCES_NOTE, CUT_OFF_NOTE = f"{COUNTS}/sources", f"{COUNTS}/cut_off"
+HISTORY = ("viewings", "connections")
 
 CutOff = datetime | date | str | None
 
@@ -50,7 +52,7 @@ def maintain_delivery_counts(
 def update_counts(tables: Warehouse, cut_off: CutOff = None) -> DataFrame:
     """Add what has arrived before the cut-off, which never moves back. Returns the ``n_views`` of each delivery."""
     until = datetime.max if cut_off is None else datetime.fromisoformat(str(cut_off))
-    sources = {name: tables.sources(name) for name in ("viewings", "connections", "countries")}
+    sources = {name: tables.sources(name) for name in (*HISTORY, "countries")}
     notes = {
         SOURCES_NOTE: " ".join(sorted(mark for marks in sources.values() for mark in marks)),
         CUT_OFF_NOTE: max(until.isoformat(), tables.progress(CUT_OFF_NOTE) or ""),
@@ -69,6 +71,19 @@ def update_counts(tables: Warehouse, cut_off: CutOff = None) -> DataFrame:
     return tables[COUNTS].where("n_views > 0").drop("n_before")
 
 
+@contextmanager
+def rewriting(tables: Warehouse, name: str) -> Iterator[None]:
+    """Let a block move the rows of one table to new folders, in one commit, without their being counted again."""
+    is_counted = COUNTS in tables and name in HISTORY
+    if is_counted:
+        update_counts(tables, tables.progress(CUT_OFF_NOTE))
+    before, version = tables.folders(name), tables.version
+    yield
+    covered = set((tables.progress(SOURCES_NOTE) or "").split())
+    if is_counted and tables.version == version + 1 and covered.issuperset(before):
+        tables.note({SOURCES_NOTE: " ".join(sorted(covered.difference(before).union(tables.folders(name))))})
+
+
 def _all_views(tables: Warehouse) -> DataFrame:
     views = _delivered(inputs.views(tables, "server_id", "file_id", "logged_at"))
     connections = inputs.once(tables, "connections", tables["connections"], "lon", "lat", "conn_end")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from reelworks.operators.relational import union_all
 from reelworks.plans import billing, catalogue, loading, playback, ratings
+from reelworks.plans.delivery_counts import rewriting
 from reelworks.policy import RUN_DATE
 from reelworks.sources.schemas import PRIMARY_KEYS
 from reelworks.sources.scratch import scratch_scope
+from reelworks.sources.upkeep import fold_amendments, merge_small_folders
 from reelworks.sources.warehouse import Warehouse
 
 # In this order a review finds its film, a payment from the inbox blocks a purchase, and a purchase governs routing.
@@ -67,4 +69,14 @@ def take_in(tables: Warehouse, run_date: date) -> Warehouse:
         with tables.commit() as commit:
             # A file that was submitted today is on no server yet, so a report that names it takes no bandwidth.
             playback.store_reported_views(tables, commit, tables.export.table("film_files"))
+        tidy(tables)
     return tables
+
+
+def tidy(tables: Warehouse) -> None:
+    """Fold reported ends into the months that have many, and merge the small folders of all tables."""
+    with rewriting(tables, "viewings"):
+        fold_amendments(tables, "viewings")
+    for name in tables:
+        with rewriting(tables, name):
+            merge_small_folders(tables, name)

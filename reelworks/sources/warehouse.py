@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
-from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,6 @@ EMPTY_MANIFEST = {"version": 0, "tables": {}, "progress": {}}
 # The note of the number of buckets, and how the name of a folder that has them ends.
 BUCKETS_NOTE, IN_BUCKETS = "load/buckets", "-buckets"
 
-# A table or period that has more folders than this is tidied.
-MAX_FOLDERS = 8
 # The most stretches of time that one filter lists.
 MAX_SPANS = 64
 
@@ -66,11 +63,20 @@ class Warehouse:
         """Whether a job has stored the table."""
         return name in self._manifest["tables"]
 
+    def __iter__(self) -> Iterator[str]:
+        """The names of the stored tables."""
+        return iter(self._manifest["tables"])
+
     @property
     def generation(self) -> int:
         """How often the warehouse has been started afresh."""
         return self._manifest.get("generation", 0)
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
     @property
     def n_buckets(self) -> int | None:
         """The number of buckets of the connections and views, if the warehouse has been loaded."""
@@ -174,30 +180,16 @@ class Warehouse:
         with _PUBLISHING:
             self._publish(dict(zip(commit.writes, entries)), commit)
 
+    def note(self, progress: dict[str, int | str]) -> None:
+        """Store a note of progress alone."""
+        with self.commit(progress):
+            pass
+
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have spread over many small folders, and fold its amendments in."""
         with self.commit() as commit:
             commit.replace(name, self.unique(name))
 
-    def tidy(self, *names: str) -> None:
-        """Merge the small folders that appends have left. Large ones stay, so a row is rewritten only a few times."""
-        merges = {name: folders for name in names if (folders := self._small_folders(name))}
-        if merges:
-            with self.commit() as commit:
-                for name, small in merges.items():
-                    kept = sorted(set(self.folders(name)) - set(small))
-                    commit._add(name, self._read_stored(name, small), kept, self.rests_on_export(name))
-
-    def _small_folders(self, name: str) -> list[str]:
-        """Of each crowded period, the folders up to the last that is at most twice the size of all smaller ones."""
-        small, period = [], period_of if name in PERIODS else lambda folder: ""
-        for _, group in groupby(sorted(self.folders(name), key=period), period):
-            if len(folders := list(group)) > MAX_FOLDERS:
-                sizes, folders = zip(*sorted((self.folder.size(folder), folder) for folder in folders))
-                ends = [at + 1 for at, smaller in enumerate(accumulate(sizes[:-1]), 1) if sizes[at] <= 2 * smaller]
-                small += folders[: max(ends, default=0)]
-        return small
-
     def _publish(self, written: dict, commit: "Commit") -> None:
         newest = self._newest_manifest()
         changed = sorted(written.keys() | commit.dropped)
@@ -290,7 +282,7 @@ class Commit:
 
     def amend(self, name: str, values: DataFrame) -> None:
         """Give the rows with these keys new values, which must not be null, without rewriting any stored row."""
-        self.append(AMENDMENTS[name], values.withColumn("revision", F.lit(self._tables._manifest["version"])))
+        self.append(AMENDMENTS[name], values.withColumn("revision", F.lit(self._tables.version)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
@@ -302,6 +294,12 @@ class Commit:
             columns = tables[name].columns if on_export or name in tables else rows.columns
             self._add(name, rows.select(columns), tables.folders(name), on_export)
 
+    def rewrite(self, name: str, folders: list[str]) -> None:
+        """Write the rows of some folders anew, together and with their amendments applied."""
+        tables = self._tables
+        kept = [folder for folder in tables.folders(name) if folder not in folders]
+        self._add(name, tables.amended(name, tables._read_stored(name, folders)), kept, tables.rests_on_export(name))
+
     def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the rows that match ``keys`` and add ``rows``. Periods that the keys rule out are not rewritten."""
         tables = self._tables

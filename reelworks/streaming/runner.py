@@ -10,6 +10,7 @@ from reelworks.operators.bloom import narrowed_to
 from reelworks.session import STREAM_SETTINGS, overridden
 from reelworks.sources.schemas import VIEW_KEY
 from reelworks.sources.scratch import materialize, scratch_scope
+from reelworks.sources.upkeep import merge_small_folders
 from reelworks.sources.warehouse import Commit, Warehouse
 
 # A stream copies the session's settings as it starts, so streams take turns to override them.
@@ -55,7 +56,7 @@ def follow(
                     if log:
                         commit.append(log, rows)
                     store(rows, commit)
-                tables.tidy(*commit.writes)
+                merge_small_folders(tables, *commit.writes)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
