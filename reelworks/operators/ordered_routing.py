@@ -49,7 +49,7 @@ def route_in_order(
     if len(servers) > MAX_SERVERS:
         raise ValueError(f"over {MAX_SERVERS} servers")
     names = F.lit([server.server_id for server in servers]).cast("array<string>")
-    stored_free = F.lit([server.free_bandwidth for server in servers]).cast("array<bigint>")
+    stored_free = F.lit([max(server.free_bandwidth, 0) for server in servers]).cast("array<bigint>")
 
     known = materialize(_with_options(_with_history(requests, connections, viewings), network, names))
     number = F.expr(f"monotonically_increasing_id() DIV {block_requests}")

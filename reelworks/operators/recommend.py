@@ -138,24 +138,27 @@ def _read_to_threshold(viewers: DataFrame, lists: DataFrame) -> DataFrame:
 
     The pages are chosen from a list's table of contents, so the films of the other pages never meet the user.
     """
-
-    def people_points(traits: str) -> str:
-        points = f"CASE substring_index(trait, ':', 1) WHEN 'actor' THEN {ACTOR_POINTS} WHEN 'director' THEN"
-        return f"aggregate({traits}, 0, (total, trait) -> total + {points} {DIRECTOR_POINTS} ELSE 0 END)"
-
-    own, shared = _list_names("array(trait)"), _list_names(f"slice(rare, place + 2, size(rare)) || array('{ANY_FILM}')")
-    bonuses = [F.lit(max(ACTOR_POINTS, DIRECTOR_POINTS)), F.expr(people_points("rare"))]
-    kinds = F.stack(F.lit(2), own, bonuses[0], shared, bonuses[1]).alias("lists", "bonus")
-    wanted = viewers.select("user_id", (F.col("bar") - F.expr(people_points("common.trait"))).alias("needed"), kinds)
+    # The most that actors and directors add on a trait's own list, and on the lists that it shares with others.
+    common = _people_points("common.trait")
+    own = _list_names("array(trait)"), common + max(ACTOR_POINTS, DIRECTOR_POINTS)
+    shared = _list_names(f"slice(rare, place + 2, size(rare)) || array('{ANY_FILM}')"), common + _people_points("rare")
+    wanted = viewers.select("user_id", "bar", F.stack(F.lit(2), *own, *shared).alias("lists", "bonus")).selectExpr(
+        "user_id", f"floor((bar - bonus) / {PAGE_POINTS}) AS last_page", "explode(lists) AS list"
+    )
+    contents = lists.groupBy("list").agg(F.collect_set("page").alias("pages"))
     return (
-        wanted.selectExpr("user_id", f"floor((needed - bonus) / {PAGE_POINTS}) AS last_page", "explode(lists) AS list")
-        .transform(lookup, lists.groupBy("list").agg(F.collect_set("page").alias("pages")), ["list"], "inner")
+        lookup(wanted, contents, ["list"], "inner")
         .selectExpr("user_id", "list", "explode(filter(pages, page -> (page < last_page) IS NOT TRUE)) AS page")
         .join(lists, ["list", "page"])
         .select(PAIR)
     )
 
 
+def _people_points(traits: str) -> Column:
+    actors, directors = (f"size(filter({traits}, trait -> trait LIKE '{kind}:%'))" for kind in ("actor", "director"))
+    return F.expr(f"{ACTOR_POINTS} * {actors} + {DIRECTOR_POINTS} * {directors}")
+
+
 def _split_traits(by_trait: DataFrame, common: DataFrame) -> DataFrame:
     """Per film: its ``rating_points``, ``n_genres``, ``common`` traits, rarest first, and ``rare`` traits."""
     is_common, is_own = F.col("n_films").isNotNull(), F.col("trait") != ANY_FILM

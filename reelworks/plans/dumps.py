@@ -1,7 +1,7 @@
 """Writing the eight exported tables as text, and bulk-loading them from it.
 
 A dump is a folder with a file or a folder of files for each table, named like it. ``sources.text_dump`` describes the
-layouts, and ``charset`` is ``UTF-8`` or ``ISO-8859-1``.
+layouts, and ``charset`` is UTF-8 or Latin-1.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from reelworks.plans.loading import load_export
 from reelworks.sources.export import Export, StoredExport, without_repeats
 from reelworks.sources.schemas import EXPORTED_TABLES, ddl
 from reelworks.sources.scratch import concurrently, materialize, new_folder, scratch_scope
-from reelworks.sources.text_dump import LAYOUTS, text_fields, typed_records
+from reelworks.sources.text_dump import text_fields, text_layout, typed_records
 from reelworks.sources.warehouse import Warehouse
 
 QUARANTINE = "dump_quarantine"
@@ -25,7 +25,7 @@ def write_text_dump(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, layout: str = "escaped", charset: str = "UTF-8"
 ) -> DataFrame:
     """Dump the export's distinct rows into the output folder. Returns the control totals that loading should give."""
-    export, text = Export(spark, input_dir), LAYOUTS[layout](charset)
+    export, text = Export(spark, input_dir), text_layout(layout, charset)
     tables = {name: without_repeats(name, export.read(name)) for name in EXPORTED_TABLES}
     folder = output_dir or new_folder(spark, "dump")
     concurrently(spark, lambda name: text.write(text_fields(tables[name]), f"{folder}/{name}"), tables)
@@ -45,7 +45,7 @@ def load_text_dump(
     With ``go_live``, the warehouse starts afresh from these rows, as it does from an export in ``load_warehouse``.
     Returns for each column how many records loaded and were refused, its nulls, and a control total of its values.
     """
-    tables, text = Warehouse(spark, input_dir, output_dir), LAYOUTS[layout](charset)
+    tables, text = Warehouse(spark, input_dir, output_dir), text_layout(layout, charset)
 
     def parse(name: str) -> DataFrame:
         schema = StructType.fromDDL(ddl(name))

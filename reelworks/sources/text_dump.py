@@ -7,6 +7,7 @@ backslash within one. Its files can be split anywhere among tasks, and no damage
 that is never closed swallows the records after it, and a text that is just ``\\N`` is read as null.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ ESCAPES = {"\t": "t", "\n": "n", "\r": "r", "\ufeff": "m"}
 
 @dataclass(frozen=True)
 class EscapedLines:
-    """The ``escaped`` layout, in a character set of which ASCII is a part."""
+    """The ``escaped`` layout."""
 
     charset: str
 
@@ -79,6 +80,15 @@ class QuotedRecords:
 
 
 LAYOUTS = {"escaped": EscapedLines, "quoted": QuotedRecords}
+# The character sets, by Python's name and by Spark's.
+CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1"}
+
+
+def text_layout(name: str, charset: str) -> EscapedLines | QuotedRecords:
+    """A layout in UTF-8 or Latin-1, under any of their usual names."""
+    if name not in LAYOUTS or codecs.lookup(charset).name not in CHARSETS:
+        raise ValueError(f"a dump is {' or '.join(LAYOUTS)}, in {' or '.join(CHARSETS.values())}")
+    return LAYOUTS[name](CHARSETS[codecs.lookup(charset).name])
 
 
 def text_fields(rows: DataFrame) -> DataFrame:

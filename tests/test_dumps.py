@@ -41,8 +41,8 @@ def test_the_generated_export_survives_the_round_trip_and_can_go_live(spark, dat
 @pytest.mark.parametrize(
     ("layout", "charset", "further"),
     [
-        ("escaped", "UTF-8", ["﻿mark", "\\N", "\0 \x85", "\U0001f3ac"]),
-        ("escaped", "ISO-8859-1", ["ÿ\x85\xa0"]),
+        ("escaped", "UTF-8", ["\ufeffmark", "\\N", "\0\u2028\x85", "\U0001f3ac"]),
+        ("escaped", "latin-1", ["ÿ\x85\xa0"]),
         ("quoted", "ISO-8859-1", ["ÿ\xa0"]),
     ],
 )
