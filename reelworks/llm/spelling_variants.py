@@ -10,6 +10,7 @@ of the vocabulary, but is never read alone: the words of a merged list differ on
 """
 
 from functools import partial
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ SHORTEST_GRAM, LONGEST_GRAM = 2, 4
 MAX_EXTENDED = 20_000
 # With this margin around a word, its first and last grams hold at most two of its letters.
 MARGIN = " " * (LONGEST_GRAM - 2)
+# A word has about twice as many index entries as letters. Up to this length, it is copied into them.
+INLINE_LENGTH = 48
 
 
 class GramDictionary(NamedTuple):
@@ -118,17 +121,25 @@ def near_pairs(words: DataFrame, max_extended: int = MAX_EXTENDED) -> DataFrame:
     """Each of the distinct words, which come with their counts ``n``, with every ``other`` at one edit from it."""
     decompose = partial(_decompose, build_dictionary(words, max_extended))
     parts = map_texts("word", decompose, "struct<leading array<long>, trailing array<long>, bound int>")
-    decomposed = materialize(spread(words).select("word", "n", parts.alias("parts")).select("word", "n", "parts.*"))
+    words = spread(words).select(F.monotonically_increasing_id().alias("id"), "word", "n", parts.alias("parts"))
+    inline = F.when(F.length("word") <= INLINE_LENGTH, F.col("word")).alias("inline")
+    words = materialize(words.select("id", "word", "n", inline, "parts.*"))
 
     # Of two near words, the one with the higher bound finds the other, which is one letter shorter at most.
-    searches = _merged_lists(decomposed, F.col("bound"))
-    entries = _merged_lists(decomposed, F.least(F.size("leading") - 1, _highest_bound(F.length("word") + 1)))
-    verified = searches.join(entries.toDF("list", "other", "other_n"), "list").where(
-        (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
+    searches = _merged_lists(words, F.col("bound"))
+    entries = _merged_lists(words, F.least(F.size("leading") - 1, _highest_bound(F.length("word") + 1)))
+    candidates = (
+        searches.join(entries.toDF("list", "other_id", "other_inline"), "list")
+        .where("id <> other_id AND (levenshtein(inline, other_inline, 1) = 1) IS NOT FALSE")
+        .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
+        .distinct()
+    )
+    return (
+        candidates.join(words, "id")
+        .join(words.selectExpr("id AS other_id", "word AS other", "n AS other_n"), "other_id")
+        .where(F.arrow_udf(_verify, "boolean")("word", "other"))
+        .selectExpr("stack(2, word, other, other_n, other, word, n) AS (word, other, other_n)")
     )
-    both = F.array(F.struct("word", "n"), F.expr("struct(other AS word, other_n AS n)"))
-    pairs = verified.select(F.array_min(both).alias("a"), F.array_max(both).alias("b")).distinct()
-    return pairs.selectExpr("stack(2, a.word, b.word, b.n, b.word, a.word, a.n) AS (word, other, other_n)")
 
 
 def _highest_bound(length: int | Column) -> int | Column:
@@ -154,12 +165,22 @@ def _decompose(dictionary: GramDictionary, words: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct({"leading": lists, "trailing": lists, "bound": pa.int32()}))
 
 
+def _verify(words: pa.Array, others: pa.Array) -> pa.Array:
+    """Whether different words are one edit apart. Unlike Spark's edit distance, this takes linear time."""
+
+    def is_near(word: str, other: str) -> bool:
+        at = len(commonprefix([word, other]))
+        return word[at + 1 :] in (other[at:], other[at + 1 :]) or word[at:] == other[at + 1 :]
+
+    return pa.array(map(is_near, words.to_pylist(), others.to_pylist()), pa.bool_())
+
+
 def _merged_lists(decomposed: DataFrame, most_lists: Column) -> DataFrame:
     """Each word under every intersection of its first and last lists, from ``bound`` to ``most_lists`` of them."""
     return (
         decomposed.withColumn("n_lists", F.explode(F.sequence("bound", F.greatest("bound", most_lists))))
         .withColumn("n_first", F.explode(F.sequence(F.lit(0), "n_lists")))
-        .selectExpr("xxhash64(leading[n_first], trailing[n_lists - n_first]) AS list", "word", "n")
+        .selectExpr("xxhash64(leading[n_first], trailing[n_lists - n_first]) AS list", "id", "inline")
     )
 
 

@@ -85,7 +85,7 @@ def test_forms_are_followed_to_their_root_and_ties_go_to_the_lowest(spark):
 
 
 def test_words_that_share_most_of_their_grams_and_very_long_ones(spark):
-    long_word = "".join(random.Random(2).choices("abc", k=5000))
+    long_word = "a" * 200_000
     words = [f"under{''.join(middle)}standing" for middle in product("abcdef", repeat=4)] + [long_word, long_word[1:]]
     found = group_variants(frame("word string", *((word,) for word in [*words, None])), min_count=1)
     assert bag(found, "n_near") == {(20,): 6**4, (1,): 2}
