@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all
 from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
 from reelworks.policy import ACTOR_POINTS, DIRECTOR_POINTS, GENRE_POINTS, RECOMMENDATIONS_PER_USER
-from reelworks.sources.scratch import materialize, materialize_all, materialize_with
+from reelworks.sources.scratch import materialize, materialize_all, materialize_with, side_by_side
 
 # A trait that every film has. It ends the traits of every shelf, and alone names the shelf of the whole catalogue.
 ANY_FILM = "film:"
@@ -57,9 +57,12 @@ def recommend(
     by_trait = competing.withColumn("trait", F.explode("traits"))
     common = by_trait.groupBy("trait").agg(F.count("*").alias("n_films")).where(F.col("n_films") > max_rare_films)
 
-    viewers, seen = materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth"))
+    (viewers, seen), films = side_by_side(
+        users.sparkSession,
+        lambda: materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth")),
+        lambda: materialize(_split_traits(by_trait, common)),
+    )
     wanted = _wanted_shelves(viewers)
-    films = materialize(_split_traits(by_trait, common))
     shelves, lists = materialize_all(_fill_shelves(wanted, films, seen["deepest"] or k), _rare_lists(films))
 
     # A shelf's first ``depth`` places hold k unseen films, so nothing that scores below the last of them can win.

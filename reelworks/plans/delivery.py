@@ -3,6 +3,7 @@
 A ``week`` is one of its days, or a week number that is matched in every year.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
@@ -17,7 +18,7 @@ from reelworks.plans.delivery_counts import update_counts
 from reelworks.plans.playback import routing_inputs
 from reelworks.plans.recommendations import stored_recommendations
 from reelworks.policy import RUN_DATE
-from reelworks.sources.scratch import materialize, materialize_all
+from reelworks.sources.scratch import materialize, materialize_all, side_by_side
 from reelworks.sources.warehouse import Commit, Warehouse
 
 
@@ -29,17 +30,21 @@ def rebalance_plan(
     The all-time view counts behind the plan are stored too, so that the next run reads only the views added since.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    views = materialize(inputs.week_views(tables, run_date, *balancing.COPY))
-    load = balancing.hourly_load(views.where(in_week("view_ts", run_date)), tables["film_files"], tables["servers"])
-    country_chart = charts.by_country(inputs.week_facts(tables, run_date, "country", views=views))
+
+    def of_week() -> tuple[DataFrame, DataFrame]:
+        views = materialize(inputs.week_views(tables, run_date, *balancing.COPY))
+        load = balancing.hourly_load(views.where(in_week("view_ts", run_date)), tables["film_files"], tables["servers"])
+        country_chart = charts.by_country(inputs.week_facts(tables, run_date, "country", views=views))
+        return balancing.server_roles(load, tables["servers"]), country_chart
+
     with tables.commit() as commit:
-        _store_moves(tables, commit, run_date, balancing.server_roles(load, tables["servers"]), country_chart)
+        _store_moves(tables, commit, run_date, of_week)
     return stored_rebalance_plan(tables, run_date)
 
 
 def store_rebalance_plan(tables: Warehouse, commit: Commit, run_date: date, country_chart: DataFrame) -> None:
     """Replace the plan of the run date's week, whose chart has been made already."""
-    _store_moves(tables, commit, run_date, _roles(tables, run_date), country_chart)
+    _store_moves(tables, commit, run_date, lambda: (_roles(tables, run_date), country_chart))
 
 
 def stored_rebalance_plan(tables: Warehouse, run_date: date) -> DataFrame:
@@ -187,10 +192,12 @@ def cold_cache_entries(
     return caching.cold_entries(tables.unamended()["viewings"], inputs.network(tables), run_date)
 
 
-def _store_moves(tables: Warehouse, commit: Commit, run_date: date, roles: DataFrame, country_chart: DataFrame) -> None:
-    roles, nearest, country_chart = materialize_all(roles, _nearest(tables), country_chart)
+def _store_moves(tables: Warehouse, commit: Commit, run_date: date, of_week: Callable[[], tuple]) -> None:
+    """``of_week`` gives the servers' roles and the country chart, which are made while the counts are updated."""
+    (roles, country_chart, nearest), deliveries = side_by_side(
+        tables.spark, lambda: materialize_all(*of_week(), _nearest(tables)), lambda: update_counts(tables)
+    )
     by_chart = balancing.chart_moves(tables["server_cache"], tables["film_files"], country_chart, nearest, roles)
-    deliveries = update_counts(tables)
     hot = deliveries.join(balancing.hottest_files(deliveries, roles), balancing.COPY, "left_semi")
     plan = balancing.combine_moves(balancing.voted_moves(hot, nearest, roles), by_chart)
     commit.replace_day("rebalance_plans", plan, week_of(run_date)[0])

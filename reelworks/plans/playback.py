@@ -191,7 +191,7 @@ def _with_demand(tables: Warehouse, requests: DataFrame, plans: DataFrame | None
 def _route_and_open(tables: Warehouse, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
     requests, connections, network = routing_inputs(tables, pending)
     routed = materialize(routing.route_requests(requests, connections, network))
-    return routed, materialize(routing.open_sessions(routed, _views_around(tables, requests)))
+    return routed, routing.open_sessions(routed, _views_around(tables, requests))
 
 
 def _views_around(tables: Warehouse, requests: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # One job can generate more classes than the default cache of 100 holds, and a stream needs them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan anew after every stage, whether or not anyone looks at it.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -99,3 +99,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent DataFrames side by side."""
     return concurrently(frames[0].sparkSession, materialize, frames)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps that run Spark jobs."""
+    return concurrently(spark, lambda step: step(), steps)
