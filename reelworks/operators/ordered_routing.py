@@ -5,8 +5,8 @@ of them may have taken. So the requests are cut into blocks, and all blocks are
 what it inherits. Prefix sums over what the blocks used give the next guess. When no guess changes any more, every block
 has begun where the one before it ended, and the answers are exactly those of a single loop.
 
-The earliest wrong answer is right after the next pass, so this always ends. As a rule the passes grow far more
-slowly than the blocks, since a slightly wrong balance seldom changes which server wins.
+The earliest wrong answer is right after the next pass, so this always ends. As a rule the passes grow only with
+the logarithm of the blocks, since a slightly wrong balance seldom changes which server wins.
 """
 
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from reelworks.operators.changes import matching_rows
 from reelworks.operators.relational import lookup, running, spread, with_keys_of
 from reelworks.operators.routing import DEMAND, Network, delivery_options
 from reelworks.sources.schemas import CONNECTION_KEY, VIEW_KEY
-from reelworks.sources.scratch import materialize, materialize_with, release
+from reelworks.sources.scratch import materialize, materialize_all, materialize_with, release
 
 BLOCK_REQUESTS = 1024
 # Each block carries the balance of every server. A network does not grow with its traffic, so more is a data error.
@@ -88,19 +88,21 @@ def _with_options(requests: DataFrame, network: Network, names: Column) -> DataF
 def _fixed_point(contenders: DataFrame, stored_free: Column) -> tuple[DataFrame, int]:
     """Play each block from its ``start`` balances and its ``blocked`` requests, until those stay as they are."""
     in_order = F.sort_array(F.collect_list(F.struct("request_id", "bitrate", "options")))
-    blocks = spread(contenders.groupBy("block").agg(in_order.alias("requests")))
-    first_guess = blocks.withColumns({"start": stored_free, "blocked": F.array().cast("array<bigint>")})
-    played, rivals, n_passes = materialize(first_guess.withColumn("end", _play())), materialize(_rivals(contenders)), 1
+    blocks, rivals = materialize_all(contenders.groupBy("block").agg(in_order.alias("requests")), _rivals(contenders))
+    state = ["block", "requests.request_id", "start", "blocked", "end"]
+    first_guess = spread(blocks).withColumns({"start": stored_free, "blocked": F.array().cast("array<bigint>")})
+    played, n_passes = materialize(first_guess.withColumn("end", _play()).select(state)), 1
     while True:
-        guess = (
-            played.selectExpr("block", "requests", "end", "(start, blocked) AS former")
+        replayed = (
+            blocks.join(played.selectExpr("block", "end", "(start, blocked) AS former"), "block")
             .join(_starts(played, stored_free), "block")
             .join(_blocked(rivals, played), "block", "left")
             .withColumn("blocked", F.coalesce("blocked", F.array()))
             .withColumn("changed", F.expr("(start, blocked) <> former"))
+            .withColumn("end", F.when(F.col("changed"), _play()).otherwise(F.col("end")))
+            .select(*state, "changed")
         )
-        replayed = spread(guess).withColumn("end", F.when(F.col("changed"), _play()).otherwise(F.col("end")))
-        previous, (played, seen) = played, materialize_with(replayed.drop("former"), n_changed=F.count_if("changed"))
+        previous, (played, seen) = played, materialize_with(replayed, n_changed=F.count_if("changed"))
         release(previous)
         if not seen["n_changed"]:
             return played, n_passes
@@ -131,7 +133,7 @@ def _play() -> Column:
 
 
 def _picks(played: DataFrame) -> DataFrame:
-    return played.select("blocked", F.inline(F.arrays_zip("requests.request_id", "end.picks"))).selectExpr(
+    return played.select("blocked", F.inline(F.arrays_zip("request_id", "end.picks"))).selectExpr(
         "request_id", "picks AS pick", "array_contains(blocked, request_id) AS is_blocked"
     )
 
