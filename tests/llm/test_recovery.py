@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from reelworks.llm.capture_index import capture_histories
+from reelworks.llm.conversation_repair import plan_repairs
 from reelworks.llm.exact_dedup import mark_exact_duplicates
 from reelworks.llm.simhash import near_duplicate_groups
+from reelworks.llm.spelling_variants import group_variants
 from reelworks.llm.substring_dedup import remove_repeats
 from reelworks.llm.warc import read_archives, write_archives
 from reelworks.session import overridden
@@ -30,7 +32,19 @@ def archive_index(docs: DataFrame) -> DataFrame:
     return capture_histories(read_archives(docs.sparkSession, folder), ["page_id", "refers_to", "payload_digest"])
 
 
-@pytest.mark.parametrize("operator", [mark_exact_duplicates, near_duplicate_groups, repeats, archive_index])
+def spellings(docs: DataFrame) -> DataFrame:
+    return group_variants(docs.selectExpr("explode(array_repeat('word' || doc_id, int(3 + doc_id % 11))) AS word"))
+
+
+def repairs(docs: DataFrame) -> DataFrame:
+    messages = docs.selectExpr("doc_id % 7 AS conv_id", "doc_id AS turn", "'user' AS role", "text")
+    return plan_repairs(messages, segment_messages=16).where("edit <> 'I'").drop("place")
+
+
+OPERATORS = [mark_exact_duplicates, near_duplicate_groups, repeats, archive_index, spellings, repairs]
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
 def test_lost_shuffle_output_changes_nothing(spark, operator):
     texts = [prose(0, 80) if n % 3 == 0 else f"{prose(n, 40)} {prose(-1 - n % 5, 40)}" for n in range(300)]
     docs = documents(*enumerate(texts)).repartition(4)
