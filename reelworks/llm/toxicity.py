@@ -23,6 +23,7 @@ from reelworks.llm.arrays import character_table, is_letter, offsets_of, runs, s
 from reelworks.llm.batches import map_texts, pieces
 from reelworks.llm.corpus import labelled_examples
 from reelworks.llm.deobfuscation import Deobfuscator, train_deobfuscator
+from reelworks.operators.bloom import narrowed_to
 from reelworks.operators.relational import total_before
 from reelworks.sources.scratch import materialize, materialize_with, scratch_scope
 
@@ -102,8 +103,9 @@ def train_toxicity_model(
 
         numbered = total_before(materialize(_suspects(uses, base_rate)), [], ["term"], slot=F.lit(1))
         suspects, used = materialize_with(numbered.withColumn("slot", F.col("slot") % weight_slots), n=F.count("*"))
-        n_slots = min(used["n"], weight_slots)
-        *weights, brevity_weight, bias = _fit(_vectors(examples, uses.join(suspects, "term"), n_slots), seen["n"])
+        suspect_uses = narrowed_to(uses, suspects, ["term"]).join(suspects, "term")
+        vectors = _vectors(examples, suspect_uses, min(used["n"], weight_slots))
+        *weights, brevity_weight, bias = _fit(vectors, seen["n"])
         weighted = docs.sparkSession.createDataFrame(pa.table({"slot": np.flatnonzero(weights)}))
         chosen = suspects.join(weighted, "slot").toArrow().sort_by("term")
     weights = np.take(weights, chosen["slot"].to_numpy()) * chosen["evidence"].to_numpy()
