@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelworks.operators.changes import without_keys
+from reelworks.sources.scratch import materialize, materialize_with
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null read as empty."""
@@ -29,16 +32,34 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
-def join_documents(docs: DataFrame, results: DataFrame, how: str = "left", distinct: bool = True) -> DataFrame:
-    """Join ``results`` to the documents by ``key``; result columns replace those of the same name.
+def join_documents(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Each document with its ``results``, if it has any, by ``key``. Result columns replace those of the same name."""
+    keyed, key = _keyed(docs, distinct=True)
+    keyed = keyed.drop(*(name for name in results.columns if name != "key"))
+    return keyed.join(results.withColumnRenamed("key", key), key, "left").drop(key)
+
+
+def drop_documents(docs: DataFrame, unwanted: DataFrame, distinct: bool = True) -> DataFrame:
+    """The documents whose ``key`` is not among the unwanted. Only texts that may be among them are ever shuffled."""
+    keyed, key = _keyed(docs, distinct)
+    return without_keys(keyed, materialize(unwanted.select(F.col("key").alias(key)))).drop(key)
+
+
+def _keyed(docs: DataFrame, distinct: bool) -> tuple[DataFrame, str]:
+    """The rows with their key, and its name, which no other column has.
 
-    With ``distinct``, one row stands for all that repeat an id and a text.
+    With ``distinct``, one row stands for all that repeat an id and a text. Only rows whose id is repeated are shuffled
+    to find those.
     """
     key = "_" * max(map(len, docs.columns)) + "key"
-    keyed = docs.withColumn(key, document_key(docs)).drop(*(name for name in results.columns if name != "key"))
+    keyed = docs.withColumn(key, document_key(docs))
     if distinct:
-        keyed = keyed.dropDuplicates([key])
-    return keyed.join(results.withColumnRenamed("key", key), key, how).drop(key)
+        counts = docs.groupBy(F.col("doc_id").alias(f"{key}_id")).count()
+        repeated, seen = materialize_with(counts.where("count > 1"), n=F.count("*"))
+        if seen["n"]:
+            single, others = (keyed.join(repeated, F.expr(f"doc_id <=> {key}_id"), side) for side in ("anti", "semi"))
+            keyed = single.union(others.dropDuplicates([key]))
+    return keyed, key
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

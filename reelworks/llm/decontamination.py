@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.arrays import GOLDEN, character_table, code_points, delete, is_letter, lower_case, ranges, to_texts
 from reelworks.llm.batches import Batches, chunks, map_texts, pieces, slices
-from reelworks.llm.corpus import document_key, join_documents, keyed_texts, type_of
+from reelworks.llm.corpus import document_key, drop_documents, keyed_texts, type_of
 from reelworks.sources.files import Folder
 from reelworks.sources.scratch import materialize, materialize_with, temporary_folder
 
@@ -107,8 +107,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = DE
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
     """The rows without any benchmark passage, repeated ones included, with all their columns unchanged."""
-    found = materialize(_matches(docs, benchmark, matching).select("key").distinct())
-    return join_documents(docs, found, "left_anti", distinct=False)
+    return drop_documents(docs, _matches(docs, benchmark, matching).select("key").distinct(), distinct=False)
 
 
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:

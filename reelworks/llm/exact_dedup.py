@@ -8,7 +8,7 @@ byte for byte: no hash decides that. The text is sorted once, and each further l
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelworks.llm.corpus import join_documents, keyed_texts, type_of
+from reelworks.llm.corpus import drop_documents, join_documents, keyed_texts, type_of
 from reelworks.operators.relational import shuffle_partitions, union_all, with_group_totals
 from reelworks.sources.scratch import materialize, materialize_with, release
 
@@ -35,7 +35,7 @@ def mark_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each text, the one that ``mark_exact_duplicates`` keeps, with all its columns unchanged."""
     copies = _groups(docs, block_bytes).where("NOT key.doc_id <=> keep_id")
-    return join_documents(docs, copies.select("key"), "left_anti")
+    return drop_documents(docs, copies)
 
 
 def text_identities(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelworks.llm.arrays import as_bytes
 from reelworks.llm.batches import Batches, map_texts, pieces
-from reelworks.llm.corpus import document_key, join_documents
+from reelworks.llm.corpus import document_key, drop_documents
 from reelworks.llm.vantage_tree import HALVES, ShardTree, close_pairs, metrics_of
 from reelworks.operators.graphs import connected_components
 from reelworks.operators.relational import lookup, shuffle_partitions, with_group_totals
@@ -59,7 +59,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, that with the smallest id, with its columns unchanged. A hash of the text breaks ties."""
     copies = _groups(docs, shingle_words, max_distance).where("key <> keeper")
-    return join_documents(docs, copies.select("key"), "left_anti")
+    return drop_documents(docs, copies)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
