@@ -7,13 +7,22 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from reelworks.session import build_session
 from tests.compare import assert_distributable
 from tests.samples import SampleExport
+from tests.workers import ASSIGNMENT, Worker, Workers
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--workers", type=int, default=min(os.cpu_count() // 2, 4), help="processes that run the tests")
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(Worker(config) if ASSIGNMENT in os.environ else Workers(config.getoption("workers")))
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         # On inputs this small, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
