@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from reelworks.llm import cli
 from reelworks.llm.stages import apply_stages, removals, resume_stages
 from reelworks.sources.files import Folder
-from reelworks.sources.scratch import checkpoint_root, materialize
+from reelworks.sources.scratch import materialize
 from tests.llm.texts import bag, documents
 
 ROWS = [(1, "a"), (2, None), (3, "b"), (3, "b"), (3, "b"), (None, None), (None, "c")]
@@ -20,8 +20,10 @@ def fail(spark, docs, folder):
     return docs.selectExpr("doc_id", "string(raise_error('stopped on purpose')) AS text")
 
 
-def test_only_the_last_result_stays_in_scratch_space(spark):
-    scratch = Folder(spark, checkpoint_root(spark))
+def test_only_the_last_result_stays_in_scratch_space(spark, tmp_path, monkeypatch):
+    # Other applications may be using the session's own folder.
+    monkeypatch.setattr("reelworks.sources.scratch.checkpoint_root", lambda spark: str(tmp_path))
+    scratch = Folder(spark, str(tmp_path))
     before = set(scratch.glob("*"))
     result = apply_stages([NOT_NULL, DISTINCT], documents(*ROWS), "")
     assert bag(result) == {(1, "a"): 1, (3, "b"): 1, (None, "c"): 1}
