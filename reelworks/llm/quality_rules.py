@@ -10,8 +10,11 @@ nothing from having been counted, and the threshold is fair to the rest. Counts,
 verdict depends on neither order nor partitioning, and equal texts get equal verdicts.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.llm.arrays import GOLDEN, as_bytes, offsets_of
-from reelworks.llm.batches import map_texts, string_hashes, sum_over_texts
+from reelworks.llm.batches import map_texts, pieces, string_hashes, sum_over_texts
 
 BUCKET_BITS = 15
 N_BUCKETS = 1 << BUCKET_BITS
@@ -29,6 +32,9 @@ N_BUCKETS = 1 << BUCKET_BITS
 SCORE_UNITS, SCORE_LIMIT = 1000, 50_000
 TRUSTED_PERCENT_KEPT = 99
 
+# The n-grams of a long text are hashed so many at a time, and its windows are named in up to so many passes.
+WORDS_AT_ONCE, MAX_PASSES = 1 << 18, 31
+
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # In UTF-8, these go on with a character that has begun before them.
@@ -48,13 +54,17 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        """Split at ASCII white space."""
-        lists = pc.ascii_split_whitespace(texts)
-        pieces = lists.flatten()
-        is_word = pc.binary_length(pieces).to_numpy() > 0
-        rows = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())[is_word]
-        encoded = pieces.filter(is_word).dictionary_encode()
-        return cls(rows, encoded.indices.to_numpy(), encoded.dictionary, np.bincount(rows, minlength=len(texts)))
+        """Split at ASCII white space. Of a long text, only the names and the distinct words are held whole."""
+        named, per_text = [], np.zeros(len(texts), np.int64)
+        for piece in pieces(texts):
+            lists = pc.ascii_split_whitespace(piece)
+            parts = lists.flatten()
+            is_word = pc.binary_length(parts).to_numpy() > 0
+            per_text += np.diff(offsets_of(is_word)[lists.offsets])
+            named.append(parts.filter(is_word).dictionary_encode())
+        encoded = pa.concat_arrays(named)
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32), per_text)
+        return cls(rows, encoded.indices.to_numpy(), encoded.dictionary, per_text)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of its words' values."""
@@ -71,13 +81,13 @@ class BaseRules:
 
     def repeated_words(self, words: Words) -> np.ndarray:
         """How many words of each text lie in a window that it has twice. Windows are named exactly, by doubling."""
-        names, length = _renamed(words.rows << 32 | words.names), 1
+        names, length = _recurring(words.rows + 1, words.names + 1), 1
         while length < self.window_words:
             step = min(length, self.window_words - length)
-            names, length = _renamed(names[:-step] << 32 | names[step:]), length + step
-        starts, covered = np.flatnonzero(np.bincount(names)[names] > 1), np.zeros(len(words.rows), bool)
+            names, length = _recurring(names[:-step], names[step:]), length + step
+        covered = np.zeros(len(words.rows), bool)
         for offset in range(self.window_words):
-            covered[starts + offset] = True
+            covered[offset : offset + len(names)] |= names > 0
         return words.totals(covered)
 
     def failed(self, n_words: np.ndarray, n_repeated: np.ndarray) -> np.ndarray:
@@ -99,7 +109,7 @@ class QualityFilter(NamedTuple):
         * ``n_dup_lines`` that have a word and equal an earlier line, and ``n_repeat_words`` in windows that recur;
         * ``base_failed``, the mean ``log_ratio`` in nats, and whether the row is ``kept``. A tie is kept.
 
-        A null or empty text has zeros. A text of any length is measured whole, in some twenty times its size of memory.
+        A null or empty text has zeros. A text of any length is measured whole, with about 40 bytes for each word.
         """
         name = "_" * max(map(len, docs.columns)) + "verdict"
         judged = docs.withColumn(name, self._verdict())
@@ -139,33 +149,55 @@ def train_quality_filter(
     return QualityFilter(rules, log_ratios, int(lowest) - SCORE_LIMIT)
 
 
-def _renamed(values: np.ndarray) -> np.ndarray:
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+def _recurring(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A positive name for each pair of positive names that occurs twice. The others get 0, and drop out for good."""
+    n_passes = min(len(left) // WORDS_AT_ONCE + 1, MAX_PASSES)
+    passes = np.where((left > 0) & (right > 0), (left ^ right).astype(np.uint8) % n_passes, n_passes)
+    names, n_names = np.zeros(len(left), np.int32), 1
+    for number in range(n_passes):
+        chosen = passes == number
+        pairs = pa.array(left[chosen].astype(np.int64) << 32 | right[chosen]).dictionary_encode()
+        found = pairs.indices.to_numpy()
+        names[chosen] = (found + n_names) * (np.bincount(found) > 1)[found]
+        n_names += len(pairs.dictionary)
+    return names
 
 
 def _surface_counts(text: bytes) -> tuple[int, int, int]:
-    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
+    lines = Counter(line.removesuffix(b"\n") for line in BytesIO(text) if not line.isspace())
     word_chars = len(text.translate(None, WHITE_SPACE + FOLLOWING_BYTES))
-    return word_chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines))
+    return word_chars, len(text) - len(text.translate(None, SYMBOLS)), lines.total() - len(lines)
+
+
+def _bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
-def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word, in its text's half: its bucket, that of the pair that it ends, and whether it does end one."""
-    hashes = string_hashes(words.distinct)[words.names]
-    pairs = (np.roll(hashes, 1) * np.uint64(GOLDEN) + hashes) * np.uint64(GOLDEN)
-    single, double = ((values >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) for values in (hashes, pairs))
-    half = (words.totals(single) % 2 * N_BUCKETS).astype(np.int32)[words.rows]
-    return half + single, half + double, np.diff(words.rows, prepend=-1) == 0
+def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of all words and pairs of words, some at a time, and their buckets in the half of their text."""
+    hashes = string_hashes(words.distinct)
+    singles = _bucket_of(hashes)
+    halves = words.totals((singles % 2 == 1)[words.names]) % 2 * N_BUCKETS
+    for start in range(0, len(words.names), WORDS_AT_ONCE):
+        rows, names = (values[start : start + WORDS_AT_ONCE + 1] for values in (words.rows, words.names))
+        half, hashed, is_pair = halves[rows], hashes[names], rows[:-1] == rows[1:]
+        doubles = _bucket_of((hashed[:-1] * np.uint64(GOLDEN) + hashed[1:]) * np.uint64(GOLDEN))
+        yield rows[:WORDS_AT_ONCE], (half + singles[names])[:WORDS_AT_ONCE]
+        yield rows[1:][is_pair], (half[1:] + doubles)[is_pair]
 
 
 def _count(texts: pa.Array) -> np.ndarray:
-    single, double, ends_pair = _buckets(Words.of(texts))
-    return np.bincount(np.append(single, double[ends_pair]), minlength=2 * N_BUCKETS)
+    counts = np.zeros(2 * N_BUCKETS, np.int64)
+    for _, buckets in _ngrams(Words.of(texts)):
+        counts += np.bincount(buckets, minlength=len(counts))
+    return counts
 
 
 def _scores(log_ratios: np.ndarray, words: Words) -> np.ndarray:
-    single, double, ends_pair = _buckets(words)
-    return words.totals(log_ratios[single] + log_ratios[double] * ends_pair) // np.maximum(2 * words.per_text - 1, 1)
+    sums = np.zeros(len(words.per_text), np.int64)
+    for rows, buckets in _ngrams(words):
+        sums += np.bincount(rows, log_ratios[buckets], len(sums)).astype(np.int64)
+    return sums // np.maximum(2 * words.per_text - 1, 1)
 
 
 def _score_counts(rules: BaseRules, log_ratios: np.ndarray, texts: pa.Array) -> np.ndarray:

@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelworks.llm import queries
+from reelworks.llm import batches, quality_rules, queries
 from reelworks.llm.arrays import GOLDEN
 from reelworks.llm.batches import string_hashes
 from reelworks.llm.quality_rules import BUCKET_BITS, MEASURES, N_BUCKETS, train_quality_filter
@@ -85,5 +87,24 @@ def test_odd_rows_without_trusted_ones_are_judged_by_the_rules_alone(spark):
     assert bag(untrained.keep(docs)) == Counter(row for row in bag(docs).elements() if not plain_measures(row[1])[-1])
 
 
+@pytest.mark.parametrize("filler", ["ab ", "a b c d e f g h i\n", " \n\n"], ids=["one word", "one line", "blanks"])
+def test_a_long_text_is_measured_and_counted_alike_in_pieces_and_in_little_memory(monkeypatch, filler):
+    text = "\n".join(prose(n % 70, 1500) + " " + filler * 9 for n in range(100))
+    texts, log_ratios = pa.array([text]), np.random.default_rng(0).integers(-9000, 9000, 2 * N_BUCKETS)
+    judge = quality_rules.QualityFilter(quality_rules.BaseRules(), log_ratios, 0)._verdicts
+    whole, counts = judge(texts), quality_rules._count(texts)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", texts.nbytes // 50)
+    monkeypatch.setattr(quality_rules, "WORDS_AT_ONCE", 3001)
+    tracemalloc.start()
+    try:
+        in_pieces, (_, peak) = judge(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    measures = plain_measures(text)
+    assert in_pieces == whole and tuple(whole[0].as_py().values())[: len(measures)] == measures
+    assert np.array_equal(quality_rules._count(texts), counts) and counts.sum() == 2 * measures[0] - 1
+    assert peak < 40 * measures[0]
+
+
 def test_no_documents(spark):
     assert train_quality_filter(documents(), odd_documents()).judge(documents()).count() == 0
