@@ -5,7 +5,7 @@ one 64-bit word. The words are a table of bounded size, so they can always be br
 is scanned. Only the rows that pass are shuffled. No row with one of the keys ever fails.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,22 @@ def narrowed_to(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return with_keys_of(history, batch, key)
 
 
+def split_join(
+    history: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    join: Callable[[DataFrame], DataFrame],
+    min_ratio: float = 0,
+) -> DataFrame:
+    """Apply a ``join`` that affects only rows with a key of the batch, and let the other rows pass by unshuffled.
+
+    That reads both sides again, so it is done only if the history's keys seem ``min_ratio`` times those of the batch.
+    """
+    pays = not min_ratio or estimated_bytes(history.select(*key)) >= min_ratio * estimated_bytes(batch.select(*key))
+    keys = key_filter(batch, key) if pays else None
+    return keys.others(history).union(join(keys.candidates(history))) if keys else join(history)
+
+
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.bloom import key_filter, narrowed_to
+from reelworks.operators.bloom import narrowed_to, split_join
 from reelworks.operators.relational import first_per_group, lookup, union_all
 
+# A table with so many times the keys of a change is not shuffled for it. A smaller one is not worth reading twice.
+SPLIT_RATIO = 4
+
 
 def matching_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct stored rows whose key occurs in the batch.
@@ -48,11 +51,15 @@ def keyed_update(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     """Set the other columns of ``changes``, even to null, in the rows with its keys. Other rows pass unchanged."""
     changed = [name for name in changes.columns if name not in key]
     new = F.col("_new")
-    return (
-        lookup(stored, changes.select(*key, F.struct(*changed).alias("_new")), key)
-        .withColumns({name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in changed})
-        .select(stored.columns)
-    )
+
+    def apply(rows: DataFrame) -> DataFrame:
+        return (
+            lookup(rows, changes.select(*key, F.struct(*changed).alias("_new")), key)
+            .withColumns({name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in changed})
+            .select(stored.columns)
+        )
+
+    return split_join(stored, changes, key, apply, SPLIT_RATIO)
 
 
 def with_amendments(stored: DataFrame, amendments: DataFrame, key: list[str]) -> DataFrame:
@@ -67,8 +74,7 @@ def with_amendments(stored: DataFrame, amendments: DataFrame, key: list[str]) ->
     def apply(rows: DataFrame) -> DataFrame:
         return rows.join(latest, key, "left").withColumns(current).select(stored.columns)
 
-    keys = key_filter(amendments, key)
-    return keys.others(stored).union(apply(keys.candidates(stored))) if keys else apply(stored)
+    return split_join(stored, amendments, key, apply)
 
 
 def without_keys(stored: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -77,10 +83,13 @@ def without_keys(stored: DataFrame, unwanted: DataFrame) -> DataFrame:
     def apply(rows: DataFrame) -> DataFrame:
         return rows.join(unwanted, unwanted.columns, "left_anti").select(stored.columns)
 
-    keys = key_filter(unwanted, unwanted.columns)
-    return keys.others(stored).union(apply(keys.candidates(stored))) if keys else apply(stored)
+    return split_join(stored, unwanted, unwanted.columns, apply)
 
 
 def replace_by_key(stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop all stored rows that match ``keys`` and add ``rows``, which may hold none for some of those keys."""
-    return lookup(stored, keys.distinct(), keys.columns, "left_anti").select(stored.columns).unionByName(rows)
+
+    def apply(some: DataFrame) -> DataFrame:
+        return lookup(some, keys.distinct(), keys.columns, "left_anti").select(stored.columns)
+
+    return split_join(stored, keys, keys.columns, apply, SPLIT_RATIO).unionByName(rows)

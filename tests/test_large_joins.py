@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from reelworks.operators import bloom
-from reelworks.operators.changes import matching_rows, without_keys
+from reelworks.operators.changes import keyed_update, matching_rows, replace_by_key, without_keys
 from reelworks.plans import audience, playback
 from reelworks.plans.loading import load_warehouse
 from reelworks.session import overridden
@@ -61,6 +61,18 @@ def test_a_filter_of_any_size_loses_no_row(spark, monkeypatch, max_words):
         assert (shuffled_rows(found, "id") < 4000) == (max_words > 1)
 
 
+@pytest.mark.parametrize("n_stored", [5_000, 50_000])
+def test_updates_and_replacements_shuffle_about_as_many_rows_as_change(spark, n_stored):
+    stored = materialize(spark.range(n_stored).selectExpr("nullif(id, 1) AS id", "id AS value"))
+    changes = materialize(spark.range(-7, 3500, 7, numPartitions=1).selectExpr("id", "nullif(-id, 0) AS value"))
+    expected = [(None, 1), (0, None), *((n, n if n % 7 or n >= 3500 else -n) for n in range(2, n_stored))]
+    with overridden(spark, NO_BROADCASTS):
+        updated, replaced = keyed_update(stored, changes, ["id"]), replace_by_key(stored, changes, changes.select("id"))
+        assert rows(updated) == expected and rows(replaced) == [expected[0], (-7, 7), *expected[1:]]
+        assert 1000 <= shuffled_rows(updated, "id") < 1400 and 1000 <= shuffled_rows(replaced, "id") < 1900
+        assert "Union" not in executed_plan(keyed_update(stored, stored, ["id"])).toString()
+
+
 @pytest.fixture
 def watching(export):
     """Three hundred connections with two views each, and one that has a third of all views."""
