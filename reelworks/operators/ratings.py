@@ -11,27 +11,34 @@ from reelworks.policy import AWARD_BONUS, MAX_AWARD_BONUS, REVIEW_SHARE
 EXACT = "decimal(38,18)"
 
 
-def review_weights(reviews: DataFrame) -> DataFrame:
-    """Each review with a valid score, once, and its ``weight``: its net votes, or their inverse size if negative."""
+def counted_reviews(reviews: DataFrame) -> DataFrame:
+    """Each row with a valid score, and its ``weight``: its net votes, or their inverse size if negative."""
     net_votes = F.col("upvotes").cast("bigint") - F.col("downvotes")
     weight = F.when(net_votes >= 0, net_votes).otherwise(-1 / net_votes)
-    counted = reviews.where(F.col("score").between(0, 10))
-    return counted.select("film_id", "user_id", "score", weight.alias("weight")).distinct()
+    return reviews.where(F.col("score").between(0, 10)).select("film_id", "user_id", "score", weight.alias("weight"))
+
+
+def review_weights(reviews: DataFrame) -> DataFrame:
+    """Each review that counts, once, with its ``weight``."""
+    return counted_reviews(reviews).distinct()
+
 
+def review_sums(weighted: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Per film: ``n_reviews``, ``weight_sum`` and ``score_sum`` of weighted reviews, added to any earlier sums."""
+    terms = {
+        "n_reviews": F.lit(1),
+        "weight_sum": F.col("weight").cast(EXACT),
+        "score_sum": (F.col("weight") * F.col("score")).cast(EXACT),
+    }
+    parts = union_all([weighted.withColumns(terms).select("film_id", *terms), *earlier])
+    return parts.groupBy("film_id").agg(*(F.sum(name).alias(name) for name in terms))
 
-def review_totals(reviews: DataFrame) -> DataFrame:
+
+def review_totals(sums: DataFrame) -> DataFrame:
     """Per reviewed film: ``n_reviews``, ``total_weight`` and ``review_score``, which is null if nothing has weight."""
-    total_weight = F.sum(F.col("weight").cast(EXACT)).cast("double")
-    total_score = F.sum((F.col("weight") * F.col("score")).cast(EXACT)).cast("double")
-    return (
-        review_weights(reviews)
-        .groupBy("film_id")
-        .agg(
-            F.count("*").alias("n_reviews"),
-            total_weight.alias("total_weight"),
-            (REVIEW_SHARE * F.try_divide(total_score, total_weight)).alias("review_score"),
-        )
-    )
+    total_weight, total_score = F.col("weight_sum").cast("double"), F.col("score_sum").cast("double")
+    review_score = REVIEW_SHARE * F.try_divide(total_score, total_weight)
+    return sums.select("film_id", "n_reviews", total_weight.alias("total_weight"), review_score.alias("review_score"))
 
 
 def award_bonus(wins: DataFrame, single_award: bool = False) -> DataFrame:
@@ -60,7 +67,7 @@ def rate_films(films: DataFrame, totals: DataFrame, bonus: DataFrame) -> DataFra
 
 def film_ratings(films: DataFrame, reviews: DataFrame, wins: DataFrame, single_award: bool = False) -> DataFrame:
     """Every film's ``review_score``, ``bonus`` and ``rating``."""
-    rated = rate_films(films, review_totals(reviews), award_bonus(wins, single_award))
+    rated = rate_films(films, review_totals(review_sums(review_weights(reviews))), award_bonus(wins, single_award))
     return rated.select("film_id", "review_score", "bonus", "rating")
 
 

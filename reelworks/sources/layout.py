@@ -66,11 +66,14 @@ PERIODS = {
     "seen_by_charts": Periods(("view_ts",), DAY, weekly=True),
     "seen_by_trends": Periods(("view_ts",), DAY, weekly=True),
     "seen_by_sittings": Periods(("view_ts",), DAY, weekly=True),
+    # By the whole key, so that the reviews of one film do not crowd a bucket.
+    "seen_by_ratings": Buckets(("film_id", "user_id"), 32),
     "sittings": Periods(("ended_at",), DAY, weekly=True),
     "weekly_view_counts": Periods(("week_start",), DAY),
     "weekly_charts": Periods(("week_start",), DAY),
     "start_counts": Periods(("period_start",), DAY),
     "trending_films": Periods(("period_start",), DAY),
+    "review_sums": Buckets(("film_id",), 32),
     "live_ratings": Buckets(("film_id",), 32),
     "chart_history": Periods(("week_start",), DAY),
     "rebalance_plans": Periods(("week_start",), DAY),

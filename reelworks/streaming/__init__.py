@@ -2,7 +2,7 @@
 
 Rows can be months late and must still count once, so no job sets a watermark. Nor do they remember every row in Spark's
 state, which would grow for ever. What a stream has seen is a stored log, divided by week, of which a micro-batch reads
-only the stretches of time that it touches. Reviews have no time, so their stream alone keeps state.
+only the stretches of time that it touches. Reviews have no time, so their log is divided by a hash of their key.
 
 Each micro-batch is stored in one warehouse commit together with its log and its batch number, which makes a restart
 neither lose nor repeat rows.

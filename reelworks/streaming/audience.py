@@ -1,6 +1,5 @@
 """Following what people watch as it happens."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import day_of
 from reelworks.operators import charts, history, intervals, playback
-from reelworks.operators.relational import top_per_group, with_keys_of
+from reelworks.operators.bloom import narrowed_to
+from reelworks.operators.relational import top_per_group, union_all
 from reelworks.plans import inputs
 from reelworks.policy import CHART_LENGTH
 from reelworks.sources.schemas import VIEW_KEY
 from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Commit, Warehouse
-from reelworks.streaming.runner import Pace, follow
+from reelworks.streaming.runner import Pace, follow, stored_groups
 
 TRENDING_PERIOD, TRENDING_STEP = "60 minutes", "15 minutes"
 
@@ -29,7 +29,7 @@ def stream_weekly_chart(
     def store(views: DataFrame, commit: Commit) -> None:
         facts = inputs.facts_of_views(tables, views, "conn_ts", "country", "film_id")
         added = materialize(history.in_catalogue(charts.weekly_counts(facts), tables["films"]))
-        both = _stored_groups(tables, "weekly_view_counts", added, chart).unionByName(added)
+        both = union_all([added, *stored_groups(tables, "weekly_view_counts", added, chart)])
         counts = both.groupBy(*chart, "film_id").agg(F.sum("n_views").alias("n_views"))
         commit.replace_keys("weekly_view_counts", counts, added.select(chart))
         commit.replace_keys("weekly_charts", charts.weekly_charts(counts), added.select(chart))
@@ -51,7 +51,7 @@ def stream_trending_films(
             .count()
             .selectExpr("window.start AS period_start", "file_id", "count AS n_starts")
         )
-        both = _stored_groups(tables, "start_counts", added, ["period_start"]).unionByName(added)
+        both = union_all([added, *stored_groups(tables, "start_counts", added, ["period_start"])])
         counts = both.groupBy("period_start", "file_id").agg(F.sum("n_starts").alias("n_starts"))
         by_film = (
             counts.join(history.in_catalogue(tables["film_files"], tables["films"]), "file_id")
@@ -80,14 +80,9 @@ def stream_viewing_sessions(
             commit.replace("sittings", intervals.merge_sittings(arrived))
         elif first_day := views.agg(F.min(day_of("view_ts"))).first()[0]:
             within_reach = tables.between("sittings", "ended_at", first_day - timedelta(days=1), date.max)
-            stored = materialize(with_keys_of(within_reach, arrived, ["device_id"]))
+            stored = materialize(narrowed_to(within_reach, arrived, ["device_id"]))
             commit.replace_keys("sittings", intervals.merge_sittings(stored.unionByName(arrived)), keys=stored)
 
     viewings = tables.export.read_stream("viewings", pace.files_per_batch)
     follow(tables, "sittings", viewings.select(*VIEW_KEY, "view_end"), store, pace, log="seen_by_sittings")
     return tables["sittings"]
-
-
-def _stored_groups(tables: Warehouse, name: str, arrived: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The stored rows of the groups that the arrived rows belong to."""
-    return with_keys_of(tables.around(name, arrived), arrived, group) if name in tables else arrived.limit(0)

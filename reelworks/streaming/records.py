@@ -10,8 +10,9 @@ from reelworks.operators import ratings
 from reelworks.operators.relational import union_all, with_keys_of
 from reelworks.plans.loading import QUARANTINE, RECORD_TABLES, store_messages
 from reelworks.policy import RUN_DATE
+from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Commit, Warehouse
-from reelworks.streaming.runner import Pace, follow
+from reelworks.streaming.runner import Pace, follow, stored_groups
 
 
 def stream_validated_ingest(
@@ -39,15 +40,22 @@ def stream_validated_ingest(
 def stream_film_ratings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the rating of every reviewed film current in ``live_ratings``, instead of once a day."""
+    """Keep the rating of every reviewed film current in ``live_ratings``, instead of once a day.
+
+    A new review is added to its film's exact ``review_sums``. Those of a film that is not in the catalogue yet are kept
+    too, and count from its next review on.
+    """
     tables = Warehouse(spark, input_dir, output_dir)
 
-    def store(totals: DataFrame, commit: Commit) -> None:
-        films = with_keys_of(tables["films"], totals, ["film_id"])
-        rated = ratings.rate_films(films, totals, ratings.award_bonus(tables["award_wins"]))
+    def store(reviews: DataFrame, commit: Commit) -> None:
+        earlier = stored_groups(tables, "review_sums", reviews, ["film_id"])
+        sums = materialize(ratings.review_sums(reviews, *earlier))
+        films = with_keys_of(tables["films"], sums, ["film_id"])
+        rated = ratings.rate_films(films, ratings.review_totals(sums), ratings.award_bonus(tables["award_wins"]))
         current = rated.select("film_id", "n_reviews", "total_weight", "rating")
-        commit.replace_keys("live_ratings", current, totals.select("film_id"))
+        commit.upsert("review_sums", sums, ["film_id"])
+        commit.replace_keys("live_ratings", current, sums.select("film_id"))
 
     reviews = tables.export.read_stream("reviews", pace.files_per_batch)
-    follow(tables, "live_ratings", ratings.review_totals(reviews), store, pace)
+    follow(tables, "review_sums", ratings.counted_reviews(reviews), store, pace, log="seen_by_ratings")
     return tables["live_ratings"]

@@ -1,21 +1,17 @@
 """Feeding a stream into the warehouse, each micro-batch exactly once."""
 
-import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from reelworks.operators.bloom import narrowed_to
-from reelworks.session import STREAM_SETTINGS, overridden
+from reelworks.sources.layout import PERIODS, Buckets
 from reelworks.sources.schemas import VIEW_KEY
 from reelworks.sources.scratch import materialize, scratch_scope
 from reelworks.sources.upkeep import merge_small_folders
 from reelworks.sources.warehouse import Commit, Warehouse
 
-# A stream copies the session's settings as it starts, so streams take turns to override them.
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,7 +35,7 @@ def follow(
 ) -> None:
     """Run a stream in update mode, and let ``store`` turn each micro-batch into a commit.
 
-    With the name of a ``log`` table, the rows must have a view key, and ``store`` gets each distinct row only once.
+    With the name of a ``log`` table, ``store`` gets each distinct row only once.
     """
     spark, note = tables.spark, f"stream/{name}"
 
@@ -62,8 +58,7 @@ def follow(
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     # A reload drops the stream's tables, so it has to read its feed from the beginning again.
     checkpoint = f"_streams/{name}-{tables.generation}" if tables.generation else f"_streams/{name}"
-    with _STARTING, overridden(spark, STREAM_SETTINGS):
-        query = writer.option("checkpointLocation", tables.folder / checkpoint).start()
+    query = writer.option("checkpointLocation", tables.folder / checkpoint).start()
     try:
         query.awaitTermination()
     finally:
@@ -76,7 +71,14 @@ def follow(
 
 
 def logged_with(tables: Warehouse, log: str, rows: DataFrame) -> DataFrame:
-    """What a stream's log holds about the views of some stored rows."""
+    """What a stream's log holds under the keys of some stored rows: the key of its buckets, or else the view key."""
     if log not in tables:
         return rows.limit(0)
+    if isinstance(PERIODS[log], Buckets):
+        return narrowed_to(tables.around(log, rows), rows, PERIODS[log].columns).select(rows.columns)
     return narrowed_to(tables.during(log, rows), rows, VIEW_KEY).select(rows.columns)
+
+
+def stored_groups(tables: Warehouse, name: str, arrived: DataFrame, group: Sequence[str]) -> list[DataFrame]:
+    """The rows of a table in the groups that the arrived rows belong to, or nothing before the first batch."""
+    return [narrowed_to(tables.around(name, arrived), arrived, group)] if name in tables else []
