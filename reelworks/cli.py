@@ -25,6 +25,7 @@ from reelworks.plans import (
     recommendations,
     refresh,
     retention,
+    spellings,
 )
 from reelworks.policy import RUN_DATE
 from reelworks.session import build_session
@@ -36,6 +37,7 @@ from reelworks.streaming.runner import Pace
 JOB_MODULES = (
     loading,
     dumps,
+    spellings,
     intake,
     audit,
     catalogue,

@@ -52,19 +52,31 @@ class Place(NamedTuple):
     path: str
     values: str
 
+    @property
+    def column(self) -> str:
+        """The column of the table that holds it."""
+        return self.path.partition(".")[0]
 
-def variant_spellings(tables: Tables, collation: str = COLLATION) -> DataFrame:
+    @property
+    def is_list(self) -> bool:
+        """Whether a row can have several values there."""
+        return self.values == self.path
+
+
+def variant_spellings(tables: Tables, collation: str = COLLATION, official: DataFrame | None = None) -> DataFrame:
     """Each use of a spelling other than the ``canonical`` one, which has the most uses and is the lowest on a tie.
 
     A use is a ``table_name``, ``row_key``, ``column_name`` and ``spelling``, however often it is listed or delivered.
     It ``clashes`` if it is part of a warehouse key that matches another key of the same table, so that one of the two
-    would be refused. ``tables`` are exported tables and feeds.
+    would be refused. ``tables`` are exported tables and feeds. Spellings in the pooled columns of ``official`` are
+    canonical however little they are used.
     """
 
     def folded(text: Column | str) -> Column:
         return F.collate(F.lower(text), collation)
 
-    spellings = materialize(union_all(_listings(rows).select(SPELLING) for rows in tables.values()).distinct())
+    sources = [*tables.values(), *([official] if official else [])]
+    spellings = materialize(union_all(_listings(rows).select(SPELLING) for rows in sources).distinct())
     spellings = spellings.withColumn("folded", folded("spelling"))
     classes = spellings.groupBy("pool", "folded").agg(F.min("spelling").alias("lowest"), F.count("*").alias("n"))
     ambiguous = materialize(lookup(spellings, classes.where("n > 1"), ["pool", "folded"], "inner").drop("folded", "n"))
@@ -72,6 +84,9 @@ def variant_spellings(tables: Tables, collation: str = COLLATION) -> DataFrame:
     listed = (_described(name, _listings(rows).join(ambiguous, SPELLING), rows) for name, rows in tables.items())
     uses = materialize(union_all(listed).distinct())
     counts = uses.groupBy("lowest", *SPELLING).count()
+    if official:
+        # These have a null for their count, which sorts first.
+        counts = union_all([counts, _listings(official).select(SPELLING).join(ambiguous, SPELLING)])
     canonical = counts.groupBy("pool", "lowest").agg(F.expr("min((-count, spelling)).spelling AS canonical"))
     return (
         lookup(uses, canonical, ["pool", "lowest"], "inner")
@@ -81,7 +96,8 @@ def variant_spellings(tables: Tables, collation: str = COLLATION) -> DataFrame:
     )
 
 
-def _places(rows: DataFrame) -> Iterator[Place]:
+def places(rows: DataFrame) -> Iterator[Place]:
+    """The pooled columns and list fields of a table."""
     for column in rows.schema:
         is_list = isinstance(column.dataType, ArrayType)
         if is_list and isinstance(column.dataType.elementType, StructType):
@@ -94,14 +110,14 @@ def _places(rows: DataFrame) -> Iterator[Place]:
 
 def _listings(rows: DataFrame) -> DataFrame:
     """Each row once for every ``spelling`` in it, with its ``column_name`` and ``pool``."""
-    entries = ", ".join(f"'{place.name}', {POOL_OF[place.name]}, {place.values}" for place in _places(rows))
-    by_column = rows.selectExpr("*", f"stack({len(list(_places(rows)))}, {entries}) AS (column_name, pool, spelling)")
+    entries = ", ".join(f"'{place.name}', {POOL_OF[place.name]}, {place.values}" for place in places(rows))
+    by_column = rows.selectExpr("*", f"stack({len(list(places(rows)))}, {entries}) AS (column_name, pool, spelling)")
     return by_column.withColumn("spelling", F.explode("spelling")).where("spelling IS NOT NULL")
 
 
 def _described(table: str, listings: DataFrame, rows: DataFrame) -> DataFrame:
     """The listings as uses, with the warehouse ``keys`` that each becomes part of."""
-    cases = " ".join(f"WHEN '{place.name}' THEN {_keys_with(table, place)}" for place in _places(rows))
+    cases = " ".join(f"WHEN '{place.name}' THEN {_keys_with(table, place)}" for place in places(rows))
     return listings.selectExpr(
         f"'{table}' AS table_name",
         f"{row_key(PRIMARY_KEYS.get(table, rows.columns[:1]))} AS row_key",

@@ -39,12 +39,16 @@ def load_warehouse(
     return tables[LOAD_REPORT]
 
 
-def load_export(tables: Warehouse, export: Export, n_buckets: int | None = None) -> None:
-    """Start the warehouse afresh from an export, and store a report of the load."""
+def load_export(
+    tables: Warehouse, export: Export, n_buckets: int | None = None, extras: dict[str, DataFrame] | None = None
+) -> None:
+    """Start the warehouse afresh from an export and any further tables, and store a report of the load."""
     with tables.commit({BUCKETS_NOTE: n_buckets or _bucket_count(export)}) as commit:
         commit.start_afresh()
         for name in LOADED_KEYS:
             commit.replace(name, without_repeats(name, export.table(name)))
+        for name, rows in (extras or {}).items():
+            commit.replace(name, rows)
     with tables.commit() as commit:
         commit.replace(LOAD_REPORT, _load_report(tables, export))
 

@@ -1,6 +1,7 @@
-"""The check of spellings, stated in DuckDB SQL."""
+"""The check and the correction of spellings, stated in DuckDB SQL."""
 
 from reelworks.plans.audit_sql import ROW_KEYS
+from reelworks.policy import AWARD_BONUS, PLAN_PRICES
 
 # By table, each pooled column with its pool. A list is given with the way to its entries.
 _POOLED = {
@@ -50,6 +51,16 @@ def _clashes(table: str, paths: list[str]) -> str:
           QUALIFY count(DISTINCT parts) OVER (PARTITION BY [rtrim(lower(part), ' ') FOR part IN parts]) > 1)"""
 
 
+def _refused(table: str, key: list[str]) -> str:
+    matching = ", ".join(f"rtrim(lower({part}::VARCHAR), ' ')" for part in key)
+    is_moved = f"row_key IN (SELECT row_key FROM variants WHERE table_name = '{table}' AND column_name IN {key})"
+    return f"""
+    SELECT '{table}', row_key
+    FROM (SELECT *, {is_moved} AS is_moved
+          FROM (SELECT DISTINCT {", ".join(key)}, {ROW_KEYS[table]} AS row_key FROM {table}))
+    QUALIFY row_number() OVER (PARTITION BY {matching} ORDER BY is_moved, {", ".join(key)}) > 1"""
+
+
 VARIANT_SPELLINGS = f"""
 WITH uses (table_name, row_key, column_name, spelling, pool) AS (
     {" UNION ".join(_uses(table, *column.split(":")) for table in _POOLED for column in _POOLED[table].split())}),
@@ -62,3 +73,20 @@ SELECT table_name, row_key, column_name, spelling, canonical, clashing.row_key I
 FROM uses JOIN usual USING (pool, spelling) LEFT JOIN clashing USING (table_name, row_key, column_name, spelling)
 WHERE spelling <> canonical
 """
+
+SPELLING_CORRECTIONS = f"""
+WITH uses (table_name, row_key, column_name, spelling, pool) AS (
+    {" UNION ".join(_uses(table, *column.split(":")) for table in _KEYS for column in _POOLED[table].split())}),
+official (pool, name) AS (
+    SELECT 'award', unnest({list(AWARD_BONUS)}) UNION ALL SELECT 'plan_name', unnest({list(PLAN_PRICES)})),
+usual AS (
+    SELECT pool, spelling, first(spelling) OVER matching AS most_used FROM uses GROUP BY pool, spelling
+    WINDOW matching AS (PARTITION BY pool, rtrim(lower(spelling), ' ') ORDER BY count(*) DESC, spelling)),
+variants AS (
+    SELECT table_name, row_key, column_name, spelling, coalesce(name, most_used) AS canonical
+    FROM uses JOIN usual USING (pool, spelling)
+    LEFT JOIN official ON official.pool = uses.pool AND lower(name) = rtrim(lower(spelling), ' ')
+    WHERE spelling <> coalesce(name, most_used)),
+losers (table_name, row_key) AS ({" UNION ".join(_refused(table, keys[0].split()) for table, keys in _KEYS.items())})
+SELECT variants.*, losers.row_key IS NOT NULL AS refused FROM variants LEFT JOIN losers USING (table_name, row_key)
+"""

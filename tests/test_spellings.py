@@ -1,7 +1,15 @@
+import json
 import random
 
+import pytest
+
+from reelworks.operators.spellings import POOL_OF, places
 from reelworks.plans.audit import check_spellings
-from reelworks.plans.spellings_sql import VARIANT_SPELLINGS
+from reelworks.plans.ratings import refresh_film_ratings
+from reelworks.plans.spellings import QUARANTINE, unify_spellings
+from reelworks.plans.spellings_sql import SPELLING_CORRECTIONS, VARIANT_SPELLINGS
+from reelworks.sources.schemas import EXPORTED_TABLES, LOADED_KEYS
+from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_result, rows
 from tests.samples import at, cast, server, wins
 
@@ -28,7 +36,9 @@ def test_variants_worked_out_by_hand(spark, export):
     assert ("noír",) in rows(check_spellings(spark, export.path, "UNICODE_CI_AI_RTRIM"), "spelling")
 
 
-def test_variants_in_every_pool_equal_their_sql(spark, export, checked_writes):
+@pytest.fixture
+def misspelt(export):
+    """An export with made-up variants in every pooled column."""
     dice = random.Random(1)
 
     def some(n: int) -> list[str]:
@@ -54,10 +64,74 @@ def test_variants_in_every_pool_equal_their_sql(spark, export, checked_writes):
         export.add("connections", *[{"device_id": key, "conn_ts": at(n % 2)} | filled("user_id")] * 2)
         export.add("viewings", {"device_id": child, "view_ts": at(n % 2)} | filled("file_id", "server_id"))
         export.add("purchases", {"purchase_id": n} | filled("user_id", "default_card_id", "card_id", "plan_name"))
-    found = check_spellings(spark, export.path)
-    assert_matches_sql(found, export.path, VARIANT_SPELLINGS)
+    return export
+
+
+def test_variants_in_every_pool_equal_their_sql(spark, misspelt, checked_writes):
+    found = check_spellings(spark, misspelt.path)
+    assert_matches_sql(found, misspelt.path, VARIANT_SPELLINGS)
     assert len(set(rows(found, "table_name", "column_name"))) == 36
 
 
 def test_the_generated_export(spark, data):
     assert_matches_sql(check_spellings(spark, data), data, VARIANT_SPELLINGS)
+
+
+def test_unifying_worked_out_by_hand(spark, export, output):
+    export.add(
+        "films",
+        {"film_id": "a", "genres": ["noir", "Noir "], "wins": wins("OSCAR ", "OSCAR ")},
+        {"film_id": "b", "genres": ["noir"], "wins": wins("bafta", "bafta", "bafta", prefix="WIN")},
+        {"film_id": "B", "genres": ["western"], "title": "The other one"},
+    )
+    export.add("reviews", *[{"film_id": "A", "score": 10.0}] * 3, {"film_id": "a ", "score": 0.0}, {"film_id": "b"})
+    export.add("reviews", {"film_id": "a", "user_id": "other", "score": None})
+    export.complete()
+    assert rows(unify_spellings(spark, export.path, output)) == [
+        ("films", "B", "film_id", "B", "b", True),
+        ("films", "a", "award", "OSCAR ", "Oscar", False),
+        ("films", "a", "genres", "Noir ", "noir", False),
+        ("films", "a", "win_id", "win0", "WIN0", False),
+        ("films", "a", "win_id", "win1", "WIN1", False),
+        ("films", "b", "award", "bafta", "BAFTA", False),
+        ("reviews", "A|user", "film_id", "A", "a", False),
+        ("reviews", "a |user", "film_id", "a ", "a", True),
+    ]
+    tables = Warehouse(spark, export.path, output)
+    assert rows(tables["film_genres"]) == [("a", "noir"), ("b", "noir")]
+    assert rows(tables["award_wins"], "win_id", "film_id") == [("WIN0", "a"), ("WIN1", "a"), ("WIN2", "b")]
+    refused = {key: json.loads(record) for _, key, record in rows(tables[QUARANTINE])}
+    assert refused.keys() == {"B", "WIN0", "WIN1", "a |user"} and refused["B"]["title"] == "The other one"
+    rated = refresh_film_ratings(spark, export.path, output).select("film_id", "rating")
+    assert_result(rated, "film_id string, rating double", ("a", 9.4), ("b", 4.66))
+
+
+def test_unifying_every_pool_leaves_unique_keys_and_no_variant(spark, misspelt, output, checked_writes):
+    assert_matches_sql(unify_spellings(spark, misspelt.path, output), misspelt.path, SPELLING_CORRECTIONS)
+    tables = Warehouse(spark, misspelt.path, output)
+
+    def lenient(found) -> list[tuple]:
+        return [tuple(str(part).lower().rstrip(" ") for part in parts) for parts in found]
+
+    spellings = set()
+    for name, key in LOADED_KEYS.items():
+        pooled = list(places(tables[name]))
+        found = tables[name].selectExpr(f"struct({', '.join(key)})", *(place.values for place in pooled)).collect()
+        keys = lenient(row[0] for row in found)
+        assert len(keys) == len(set(keys)), name
+        assert name not in EXPORTED_TABLES or set(keys) == set(lenient(rows(tables.export.read(name), *key)))
+        for _, *lists in found:
+            spellings |= {(POOL_OF[place.name], text) for place, texts in zip(pooled, lists) for text in texts}
+    assert len(spellings) == len(set(lenient(spellings)))
+
+
+def test_unifying_the_generated_export(spark, data, output):
+    corrections = unify_spellings(spark, data, output)
+    assert_matches_sql(corrections, data, SPELLING_CORRECTIONS)
+    assert not corrections.isEmpty()
+
+
+def test_unifying_an_empty_export(spark, export, output):
+    export.complete()
+    assert rows(unify_spellings(spark, export.path, output)) == []
+    assert rows(Warehouse(spark, export.path, output)[QUARANTINE]) == []
