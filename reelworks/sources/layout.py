@@ -16,6 +16,14 @@ def period_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def overlapping(folders: list[str], others: list[str]) -> list[str]:
+    """The folders that can hold the same period as one of the others. One that is not named for a period holds any."""
+    if not all("=" in folder for folder in others):
+        return folders
+    periods = set(map(period_of, others))
+    return [folder for folder in folders if "=" not in folder or period_of(folder) in periods]
+
+
 @dataclass(frozen=True)
 class Periods:
     """A table has one folder for each combination of these date or time columns, cut to ``length`` characters.
@@ -59,6 +67,7 @@ PERIODS = {
     "connections": Periods(("conn_ts",), MONTH),
     # Load goes by the time of the view and charts by that of the connection. The two months seldom differ.
     "viewings": Periods(("view_ts", "conn_ts"), MONTH),
+    "view_ends": Periods(("view_ts", "conn_ts"), MONTH),
     "assembled_views": Periods(("view_ts",), DAY, weekly=True),
     # What the streams have seen, by a time that all copies of a row share.
     "seen_by_ledger": Periods(("view_ts",), DAY, weekly=True),
@@ -90,4 +99,5 @@ BUCKETED = ("connections", "viewings")
 MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 1 << 20, 256 << 20
 
 # Late ends are few but touch nearly every month of the views, so they wait in a table of their own until compaction.
+# It has the periods of the table that it amends.
 AMENDMENTS = {"viewings": "view_ends"}

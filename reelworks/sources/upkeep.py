@@ -3,7 +3,7 @@
 from collections import defaultdict
 from itertools import accumulate
 
-from reelworks.sources.layout import AMENDMENTS, PERIODS, period_of
+from reelworks.sources.layout import AMENDMENTS, PERIODS, overlapping, period_of
 from reelworks.sources.warehouse import Warehouse
 
 # A table, or one period of it, may have so many folders before the small ones are merged.
@@ -29,9 +29,10 @@ def fold_amendments(tables: Warehouse, name: str, min_share: float = FOLD_SHARE)
     counts, folders = dict(amendments.groupBy(period).count().collect()), _by_period(tables, name)
     bytes_each = _size(tables, tables.folders(AMENDMENTS[name])) / max(sum(counts.values()), 1)
     if due := [key for key, n in counts.items() if n * bytes_each >= min_share * _size(tables, folders[key])]:
+        folded = [folder for key in due for folder in folders[key]]
         with tables.commit() as commit:
-            commit.rewrite(name, [folder for key in due for folder in folders[key]])
-            commit.replace(AMENDMENTS[name], amendments.where(~period.isin(due)))
+            commit.rewrite(name, folded)
+            commit.rewrite(AMENDMENTS[name], overlapping(tables.folders(AMENDMENTS[name]), folded), ~period.isin(due))
 
 
 def _by_period(tables: Warehouse, name: str) -> dict[str, list[str]]:

@@ -11,15 +11,16 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.changes import replace_by_key, with_amendments, without_keys
 from reelworks.sources.buckets import read_buckets, split_hot_keys, write_buckets
 from reelworks.sources.export import BRIDGES, Export, without_repeats
 from reelworks.sources.files import Folder
-from reelworks.sources.layout import AMENDMENTS, BUCKETED, PERIODS, period_of
+from reelworks.sources.layout import AMENDMENTS, BUCKETED, PERIODS, overlapping, period_of
 from reelworks.sources.schemas import CONNECTION_KEY, LOADED_KEYS
 from reelworks.sources.scratch import concurrently, new_folder, scratch_scope
 
@@ -88,21 +89,22 @@ class Warehouse:
         tables._applies_amendments = False
         return tables
 
-    def amended(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows of a table as they were written, with its amendments applied."""
+    def amended(self, name: str, rows: DataFrame, folders: list[str] | None = None) -> DataFrame:
+        """Rows of a table, or of some of its ``folders``, as they were written, with their amendments applied."""
         if AMENDMENTS.get(name) not in self:
             return rows
-        amendments, key = self[AMENDMENTS[name]], LOADED_KEYS[name]
+        amendments, key = self._amendments_to(name, folders), LOADED_KEYS[name]
         if self._applies_amendments:
             return with_amendments(rows, amendments, key)
         return rows.drop(*amendments.drop(*key).columns)
 
     def lacking(self, name: str, column: str) -> DataFrame:
         """The rows whose amended column is still null. That filter reaches the scan, since no amendment sets a null."""
-        rows = self._read_folders(name, self.folders(name)).where(F.isnull(column))
-        if AMENDMENTS[name] not in self:
-            return rows
-        return without_keys(rows, self[AMENDMENTS[name]].select(LOADED_KEYS[name]))
+
+        def never_amended(rows: DataFrame, amendments: DataFrame) -> DataFrame:
+            return without_keys(rows, amendments.select(LOADED_KEYS[name]))
+
+        return self._join_amendments(name, self.folders(name), never_amended).where(F.isnull(column))
 
     def by_bucket(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         """A loaded table as it was written: the part in buckets, and the rows of hot keys, if there are any."""
@@ -222,8 +224,27 @@ class Warehouse:
         return [folder for folder in folders if period_of(folder) in touched]
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if name in AMENDMENTS and self._applies_amendments:
+            return self._join_amendments(name, folders, partial(with_amendments, key=LOADED_KEYS[name]))
         return self.amended(name, self._read_folders(name, folders))
 
+    def _join_amendments(
+        self, name: str, folders: list[str], join: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Join some folders to the amendments of their own periods. A period that has none is only scanned."""
+        amending = self.folders(AMENDMENTS[name])
+        if amending and self.rests_on_export(name):
+            return join(self._read_folders(name, folders), self[AMENDMENTS[name]])
+        if not (affected := overlapping(folders, amending)):
+            return self._read_folders(name, folders)
+        joined = join(self._read_stored(name, affected), self._amendments_to(name, affected))
+        settled = sorted(set(folders) - set(affected))
+        return joined.union(self._read_stored(name, settled)) if settled else joined
+
+    def _amendments_to(self, name: str, folders: list[str] | None) -> DataFrame:
+        amending = self.folders(AMENDMENTS[name])
+        return self._read_stored(AMENDMENTS[name], amending if folders is None else overlapping(amending, folders))
+
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self:
             return self.export.table(name)
@@ -291,14 +312,15 @@ class Commit:
         if on_export and name not in LARGE_TABLES:
             self.replace(name, tables.unique(name).unionByName(rows))
         else:
-            columns = tables[name].columns if on_export or name in tables else rows.columns
+            columns = tables._read_folders(name, []).columns if on_export or name in tables else rows.columns
             self._add(name, rows.select(columns), tables.folders(name), on_export)
 
-    def rewrite(self, name: str, folders: list[str]) -> None:
-        """Write the rows of some folders anew, together and with their amendments applied."""
+    def rewrite(self, name: str, folders: list[str], where: Column | str = "true") -> None:
+        """Write the rows of some folders anew, together and with their amendments applied, if they meet ``where``."""
         tables = self._tables
         kept = [folder for folder in tables.folders(name) if folder not in folders]
-        self._add(name, tables.amended(name, tables._read_stored(name, folders)), kept, tables.rests_on_export(name))
+        rows = tables.amended(name, tables._read_stored(name, folders), folders)
+        self._add(name, rows.where(where), kept, tables.rests_on_export(name))
 
     def replace_keys(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the rows that match ``keys`` and add ``rows``. Periods that the keys rule out are not rewritten."""
