@@ -4,13 +4,14 @@ Only the rows that use a variant are joined to their corrections. Keys that were
 one of their rows are refused, as a database that ignores case would have refused them.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.bloom import split_join
-from reelworks.operators.changes import screen_inserts
+from reelworks.operators.changes import keyed_update, screen_inserts
 from reelworks.operators.integrity import row_key
 from reelworks.operators.relational import lookup, union_all
 from reelworks.operators.spellings import Place, places
@@ -46,22 +47,49 @@ def respell(table: str, rows: DataFrame, variants: DataFrame) -> Respelled:
     return result
 
 
+def respell_feed(feed: DataFrame, variants: DataFrame) -> DataFrame:
+    """The distinct rows of a feed, which begin with their id, with its variants from ``match_arrivals`` corrected."""
+    return keyed_update(feed, materialize(_changed_rows(feed, variants)), feed.columns[:1])
+
+
+def respell_messages(messages: DataFrame, records: Iterable[DataFrame], variants: DataFrame) -> DataFrame:
+    """The same for inbox messages, given their ``accepted_records`` of each kind.
+
+    A payload with a variant is written anew from its typed record, and so loses any extra field. Others stay as sent.
+    """
+
+    def payloads(typed: DataFrame) -> DataFrame:
+        fields = F.struct(*typed.drop(*messages.columns).columns)
+        return _changed_rows(typed, variants).select("msg_id", F.to_json(fields).alias("payload"))
+
+    return keyed_update(messages, materialize(union_all(map(payloads, records))), ["msg_id"])
+
+
+def _changed_rows(feed: DataFrame, variants: DataFrame) -> DataFrame:
+    keyed = feed.withColumn("row_key", F.expr(row_key(feed.columns[:1])))
+    return _fixed(keyed, _fixes(variants), "inner").drop("row_key")
+
+
 def _refusals(table: str, rows: DataFrame, key: Column | str, record: Column | str) -> DataFrame:
     return rows.select(F.lit(table), key, F.to_json(record)).toDF("table_name", "row_key", "record")
 
 
 def _corrected(keyed: DataFrame, variants: DataFrame) -> DataFrame:
+    fixes = materialize(_fixes(variants))
+    return split_join(keyed, fixes, ["row_key"], lambda some: _fixed(some, fixes, "left"))
+
+
+def _fixes(variants: DataFrame) -> DataFrame:
     """A row's corrections are gathered into one map, which is no larger than the row."""
     entry = F.struct(F.array("column_name", "spelling"), "canonical")
-    corrections = materialize(variants.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("fixes")))
+    return variants.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("fixes"))
 
-    def correct(some: DataFrame) -> DataFrame:
-        joined = some.join(corrections, "row_key", "left")
-        for place in places(keyed):
-            joined = joined.withColumn(place.column, _canonical(place))
-        return joined.select(keyed.columns)
 
-    return split_join(keyed, corrections, ["row_key"], correct)
+def _fixed(keyed: DataFrame, fixes: DataFrame, how: str) -> DataFrame:
+    joined = keyed.join(fixes, "row_key", how)
+    for place in places(keyed):
+        joined = joined.withColumn(place.column, _canonical(place))
+    return joined.select(keyed.columns)
 
 
 def _canonical(place: Place) -> Column:

@@ -5,7 +5,8 @@ under a collation. Only the distinct spellings are compared that way, and only t
 looked at further.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from reelworks.sources.scratch import materialize
 # Ignores trailing spaces and nothing else. UNICODE_CI_AI_RTRIM, for one, would ignore accents as well.
 COLLATION = "UTF8_BINARY_RTRIM"
 
-# The columns and list fields of each pool.
+# The columns and list fields of each pool, which is named after the first.
 POOLS = (
     ("film_id",),
     ("file_id",),
@@ -39,7 +40,7 @@ POOLS = (
     ("plan_name", "due_plan"),
     ("first_language", "audio_languages", "subtitle_languages"),
 )
-POOL_OF = {name: number for number, names in enumerate(POOLS) for name in names}
+POOL_OF = {name: names[0] for names in POOLS for name in names}
 
 SPELLING = ["pool", "spelling"]
 USE = ["table_name", "row_key", "column_name", "spelling"]
@@ -63,20 +64,30 @@ class Place(NamedTuple):
         return self.values == self.path
 
 
-def variant_spellings(tables: Tables, collation: str = COLLATION, official: DataFrame | None = None) -> DataFrame:
+class Arrivals(NamedTuple):
+    """The uses of ``variants`` in new rows, each with its ``canonical`` spelling, and the ``new_spellings`` to keep."""
+
+    variants: DataFrame
+    new_spellings: DataFrame
+
+
+def distinct_spellings(sources: Iterable[DataFrame]) -> DataFrame:
+    """Every ``pool`` and ``spelling`` of some tables, stored."""
+    return materialize(union_all(_listings(rows).select(SPELLING) for rows in sources).distinct())
+
+
+def variant_spellings(
+    tables: Tables, collation: str = COLLATION, official: DataFrame | None = None, spellings: DataFrame | None = None
+) -> DataFrame:
     """Each use of a spelling other than the ``canonical`` one, which has the most uses and is the lowest on a tie.
 
     A use is a ``table_name``, ``row_key``, ``column_name`` and ``spelling``, however often it is listed or delivered.
     It ``clashes`` if it is part of a warehouse key that matches another key of the same table, so that one of the two
     would be refused. ``tables`` are exported tables and feeds. Spellings in the pooled columns of ``official`` are
-    canonical however little they are used.
+    canonical however little they are used. A caller that has the ``distinct_spellings`` of both can pass them.
     """
-
-    def folded(text: Column | str) -> Column:
-        return F.collate(F.lower(text), collation)
-
-    sources = [*tables.values(), *([official] if official else [])]
-    spellings = materialize(union_all(_listings(rows).select(SPELLING) for rows in sources).distinct())
+    folded = partial(_folded, collation)
+    spellings = spellings or distinct_spellings([*tables.values(), *([official] if official else [])])
     spellings = spellings.withColumn("folded", folded("spelling"))
     classes = spellings.groupBy("pool", "folded").agg(F.min("spelling").alias("lowest"), F.count("*").alias("n"))
     ambiguous = materialize(lookup(spellings, classes.where("n > 1"), ["pool", "folded"], "inner").drop("folded", "n"))
@@ -96,6 +107,36 @@ def variant_spellings(tables: Tables, collation: str = COLLATION, official: Data
     )
 
 
+def canonical_spellings(spellings: DataFrame, variants: DataFrame) -> DataFrame:
+    """The distinct spellings that are no variant. No two of them match."""
+    pools = F.create_map(*(F.lit(name) for pair in POOL_OF.items() for name in pair))
+    replaced = variants.select(pools[F.col("column_name")].alias("pool"), "spelling").distinct()
+    return spellings.join(replaced, SPELLING, "left_anti")
+
+
+def match_arrivals(feeds: Iterable[tuple[str, DataFrame]], known: DataFrame, collation: str = COLLATION) -> Arrivals:
+    """Match the spellings in named feeds, whose rows begin with their id, to the ``known`` canonical ones.
+
+    Of spellings that match only each other, that with the most uses is canonical, and the lowest on a tie. The known
+    spellings are read once, and only the distinct spellings of the feeds meet them.
+    """
+    folded, matching = _folded(collation, "spelling").alias("folded"), ["pool", "folded"]
+    listed = (
+        _listings(rows).withColumns({"table_name": F.lit(name), "row_key": F.expr(row_key(rows.columns[:1]))})
+        for name, rows in feeds
+    )
+    uses = materialize(union_all(rows.select(*USE, "pool") for rows in listed).distinct())
+    arrived = materialize(uses.groupBy(SPELLING).count()).select("*", folded)
+    matched = known.select("pool", folded, F.col("spelling").alias("canonical")).join(arrived, matching)
+    matched = materialize(matched.select(*SPELLING, "canonical"))
+
+    unknown = arrived.join(matched, SPELLING, "left_anti")
+    usual = unknown.groupBy(matching).agg(F.expr("min((-count, spelling)).spelling AS canonical"))
+    settled = materialize(lookup(unknown, usual, matching, "inner").select(*SPELLING, "canonical"))
+    variants = uses.join(matched.union(settled).where("spelling <> canonical"), SPELLING)
+    return Arrivals(variants.select(*USE, "canonical"), settled.where("spelling = canonical").select(SPELLING))
+
+
 def places(rows: DataFrame) -> Iterator[Place]:
     """The pooled columns and list fields of a table."""
     for column in rows.schema:
@@ -108,9 +149,13 @@ def places(rows: DataFrame) -> Iterator[Place]:
             yield Place(name, paths[name], paths[name] if is_list else f"array({name})")
 
 
+def _folded(collation: str, text: Column | str) -> Column:
+    return F.collate(F.lower(text), collation)
+
+
 def _listings(rows: DataFrame) -> DataFrame:
     """Each row once for every ``spelling`` in it, with its ``column_name`` and ``pool``."""
-    entries = ", ".join(f"'{place.name}', {POOL_OF[place.name]}, {place.values}" for place in places(rows))
+    entries = ", ".join(f"'{place.name}', '{POOL_OF[place.name]}', {place.values}" for place in places(rows))
     by_column = rows.selectExpr("*", f"stack({len(list(places(rows)))}, {entries}) AS (column_name, pool, spelling)")
     return by_column.withColumn("spelling", F.explode("spelling")).where("spelling IS NOT NULL")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelworks.operators.relational import union_all
-from reelworks.plans import billing, catalogue, loading, playback, ratings
+from reelworks.plans import billing, catalogue, loading, playback, ratings, spellings
 from reelworks.plans.delivery_counts import rewriting
 from reelworks.policy import RUN_DATE
 from reelworks.sources.schemas import PRIMARY_KEYS
@@ -43,8 +43,9 @@ def apply_feeds(
 ) -> DataFrame:
     """Apply the inbox, purchases, play requests and playback events, each to the tables that the others left.
 
-    The export is loaded first unless the warehouse has been. Returns each table's ``rows_before``, as loaded, its
-    ``rows_after``, and a ``control_total`` of its ratings, money, free bandwidth or open views.
+    The export is loaded first unless the warehouse has been. After ``unify_spellings``, the feeds are first given the
+    warehouse's spellings. Returns each table's ``rows_before``, as loaded, its ``rows_after``, and a ``control_total``
+    of its ratings, money, free bandwidth or open views.
     """
     tables = take_in(Warehouse(spark, input_dir, output_dir), run_date)
     totals = union_all(
@@ -62,6 +63,8 @@ def take_in(tables: Warehouse, run_date: date) -> Warehouse:
     with scratch_scope():
         if loading.LOAD_REPORT not in tables:
             loading.load_warehouse(*place)
+        elif spellings.is_unified(tables):
+            spellings.respell_feeds(*place, run_date)
         for job in DATED_JOBS:
             job(*place, run_date)
         playback.serve_play_requests(*place)

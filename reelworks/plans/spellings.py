@@ -1,19 +1,33 @@
-"""Loading an export whose ids and names are spelled in several ways."""
+"""Loading an export, and taking in feeds, whose ids and names are spelled in several ways."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelworks.operators import inbox
 from reelworks.operators.relational import union_all
-from reelworks.operators.respelling import respell
-from reelworks.operators.spellings import COLLATION, USE, variant_spellings
+from reelworks.operators.respelling import respell, respell_feed, respell_messages
+from reelworks.operators.spellings import (
+    COLLATION,
+    USE,
+    canonical_spellings,
+    distinct_spellings,
+    match_arrivals,
+    variant_spellings,
+)
+from reelworks.plans import inputs
 from reelworks.plans.loading import load_export
-from reelworks.policy import AWARD_BONUS, PLAN_PRICES
+from reelworks.policy import AWARD_BONUS, PLAN_PRICES, RUN_DATE
 from reelworks.sources.export import StoredExport
-from reelworks.sources.schemas import EXPORTED_TABLES
-from reelworks.sources.scratch import concurrently, materialize_with, scratch_scope
+from reelworks.sources.schemas import EXPORTED_TABLES, FEEDS
+from reelworks.sources.scratch import concurrently, materialize_all, materialize_with, scratch_scope
 from reelworks.sources.warehouse import Warehouse
 
 CORRECTIONS, QUARANTINE = "spelling_corrections", "spelling_quarantine"
+FEED_CORRECTIONS = "feed_corrections"
+# The one spelling of every id and name, and the note of the collation under which others match it.
+REGISTER, COLLATION_NOTE = "spelling_register", "spellings/collation"
 
 
 def unify_spellings(
@@ -27,16 +41,69 @@ def unify_spellings(
 
     Afterwards an "oscar " earns its bonus, "Drama" and "drama" are one taste, and a review finds its film. Awards and
     plans take the spelling of the policy, and all else the most used one. Rows and listed records whose key is then
-    taken go to ``spelling_quarantine``. Like any load, this starts the warehouse afresh; the feeds stay as they are.
+    taken go to ``spelling_quarantine``. Like any load, this starts the warehouse afresh. The chosen spellings are kept
+    in ``spelling_register``, by which ``respell_feeds`` corrects what arrives later.
 
     Returns each corrected use, with whether its row was ``refused``.
     """
     tables = Warehouse(spark, input_dir, output_dir)
+    _load_unified(tables, collation, n_buckets)
+    return tables[CORRECTIONS]
+
+
+def respell_feeds(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Copy the new rows of the four feeds into the warehouse, with every id and name spelled as it is there.
+
+    So a request for "F1 " finds the film "f1", and a purchase by "U7" makes no second account beside "u7". An id that
+    the warehouse has never seen takes its most used spelling among the new rows, and keeps it from then on. Inbox
+    messages that are not sound on the run date stay as they were sent.
+
+    From now on the batch jobs read these copies, and see a delivery only once this job has run; ``apply_feeds`` runs it
+    first. The warehouse must have been loaded by ``unify_spellings``, which is done here if it is empty.
+
+    Returns each use that has been corrected since that load.
+    """
+    tables = Warehouse(spark, input_dir, output_dir)
+    if not tables.version:
+        _load_unified(tables)
+    if not is_unified(tables):
+        raise ValueError(f"load {tables.folder.path} with unify_spellings first")
+    with scratch_scope(), tables.commit() as commit:
+        new = {name: inputs.undecided(tables, tables.export.read(name), name).distinct() for name in FEEDS}
+        screened = inbox.screen_messages(new.pop("inbox"), run_date)
+        screened, *typed = materialize_all(screened, *new.values())
+        feeds, records = dict(zip(new, typed)), [inbox.accepted_records(screened, kind) for kind in inbox.RECORDS]
+
+        sources = [*feeds.items(), *(("inbox", rows) for rows in records)]
+        arrivals = match_arrivals(sources, tables[REGISTER], tables.progress(COLLATION_NOTE))
+        variants, seen = materialize_with(arrivals.variants, feeds=F.collect_set("table_name"))
+        feeds["inbox"] = screened.select(*FEEDS["inbox"])
+
+        def corrected(name: str) -> DataFrame:
+            own = variants.where(F.col("table_name") == name)
+            return respell_messages(feeds[name], records, own) if name == "inbox" else respell_feed(feeds[name], own)
+
+        feeds |= dict(zip(seen["feeds"], concurrently(spark, corrected, seen["feeds"])))
+        for name, rows in (feeds | {REGISTER: arrivals.new_spellings, FEED_CORRECTIONS: variants}).items():
+            commit.append(name, rows)
+    return tables[FEED_CORRECTIONS]
+
+
+def is_unified(tables: Warehouse) -> bool:
+    """Whether the warehouse's last load was by ``unify_spellings``, and has finished."""
+    return tables.progress(COLLATION_NOTE) is not None
+
+
+def _load_unified(tables: Warehouse, collation: str = COLLATION, n_buckets: int | None = None) -> None:
+    spark = tables.spark
     concurrently(spark, tables.export.verify, EXPORTED_TABLES)
     exported = {name: tables.export.read(name) for name in EXPORTED_TABLES}
     official = spark.range(1).select(F.lit([*AWARD_BONUS]).alias("award"), F.lit([*PLAN_PRICES]).alias("plan_name"))
     with scratch_scope():
-        variants = variant_spellings(exported, collation, official).drop("clashes")
+        spellings = distinct_spellings([*exported.values(), official])
+        variants = variant_spellings(exported, collation, official, spellings).drop("clashes")
         variants, seen = materialize_with(variants, tables=F.collect_set("table_name"))
         results = concurrently(spark, lambda name: respell(name, exported[name], variants), seen["tables"])
         exported |= {name: result.rows for name, result in zip(seen["tables"], results)}
@@ -45,6 +112,6 @@ def unify_spellings(
         refused = union_all([none, *(result.refused for result in results)])
         marks = refused.selectExpr("table_name", "row_key", "true AS refused").distinct()
         corrections = variants.join(marks, USE[:2], "left").fillna(False, "refused")
-        reports = {CORRECTIONS: corrections, QUARANTINE: refused}
-        load_export(tables, StoredExport(spark, input_dir, exported), n_buckets, reports)
-    return tables[CORRECTIONS]
+        extras = {CORRECTIONS: corrections, QUARANTINE: refused, REGISTER: canonical_spellings(spellings, variants)}
+        load_export(tables, StoredExport(spark, tables.export.folder, exported), n_buckets, extras)
+    tables.note({COLLATION_NOTE: collation})

@@ -1,6 +1,7 @@
 """The check and the correction of spellings, stated in DuckDB SQL."""
 
 from reelworks.plans.audit_sql import ROW_KEYS
+from reelworks.plans.loading_sql import LOAD_INBOX
 from reelworks.policy import AWARD_BONUS, PLAN_PRICES
 
 # By table, each pooled column with its pool. A list is given with the way to its entries.
@@ -17,6 +18,20 @@ _POOLED = {
     "purchases": "user_id default_card_id:card_id card_id plan_name",
 }
 
+# The same for the typed feeds, each after its id, and for each kind of inbox message.
+_FEEDS = {
+    "play_requests": ("request_id", "user_id device_id film_id"),
+    "playback_events": ("event_id", "device_id server_id file_id"),
+    "purchases": ("purchase_id", _POOLED["purchases"]),
+}
+_MESSAGES = {
+    "review": _POOLED["reviews"],
+    "win": "win_id film_id award",
+    "payment": _POOLED["payments"],
+    "due": "user_id plan_name",
+    "film": f"{_POOLED['films']} files[].file_id files[].container_id",
+}
+
 # By table, the parts of each warehouse key that comes from it. That of the dues clashes only if its subscriber's does.
 _KEYS = {
     "countries": ["country", "country blocked_containers[]", "servers[].server_id"],
@@ -39,10 +54,16 @@ def _value(path: str) -> str:
 
 
 def _uses(table: str, path: str, pool: str = "") -> str:
-    row = f"'{table}', {ROW_KEYS.get(table, 'purchase_id::VARCHAR')}"
+    row = f"'{table}', {ROW_KEYS.get(table) or f'{_FEEDS[table][0]}::VARCHAR'}"
     return f"SELECT {row}, '{_name(path)}', {_value(path)}, '{pool or _name(path)}' FROM {table}"
 
 
+def _message_uses(kind: str, path: str, pool: str = "") -> str:
+    value = f"json_extract_string(payload, '$.{path.replace('[]', '[*]')}')"
+    use = f"'{_name(path)}', {f'unnest({value})' if '[]' in path else value}, '{pool or _name(path)}'"
+    return f"SELECT 'inbox', msg_id::VARCHAR, {use} FROM sound WHERE kind = '{kind}'"
+
+
 def _clashes(table: str, paths: list[str]) -> str:
     parts = ", ".join(f"{_value(path)}::VARCHAR" for path in paths)
     return f"""
@@ -74,11 +95,15 @@ FROM uses JOIN usual USING (pool, spelling) LEFT JOIN clashing USING (table_name
 WHERE spelling <> canonical
 """
 
-SPELLING_CORRECTIONS = f"""
-WITH uses (table_name, row_key, column_name, spelling, pool) AS (
+_LOADED_SPELLINGS = f"""
+uses (table_name, row_key, column_name, spelling, pool) AS (
     {" UNION ".join(_uses(table, *column.split(":")) for table in _KEYS for column in _POOLED[table].split())}),
 official (pool, name) AS (
-    SELECT 'award', unnest({list(AWARD_BONUS)}) UNION ALL SELECT 'plan_name', unnest({list(PLAN_PRICES)})),
+    SELECT 'award', unnest({list(AWARD_BONUS)}) UNION ALL SELECT 'plan_name', unnest({list(PLAN_PRICES)}))
+"""
+
+SPELLING_CORRECTIONS = f"""
+WITH {_LOADED_SPELLINGS},
 usual AS (
     SELECT pool, spelling, first(spelling) OVER matching AS most_used FROM uses GROUP BY pool, spelling
     WINDOW matching AS (PARTITION BY pool, rtrim(lower(spelling), ' ') ORDER BY count(*) DESC, spelling)),
@@ -90,3 +115,20 @@ variants AS (
 losers (table_name, row_key) AS ({" UNION ".join(_refused(table, keys[0].split()) for table, keys in _KEYS.items())})
 SELECT variants.*, losers.row_key IS NOT NULL AS refused FROM variants LEFT JOIN losers USING (table_name, row_key)
 """
+
+FEED_VARIANTS = f"""
+WITH {_LOADED_SPELLINGS},
+sound AS MATERIALIZED (FROM inbox WHERE msg_id IN (SELECT msg_id FROM ({LOAD_INBOX}) WHERE status = 'ok')),
+arrived (table_name, row_key, column_name, spelling, pool) AS (
+    {" UNION ".join(_uses(feed, *column.split(":")) for feed in _FEEDS for column in _FEEDS[feed][1].split())} UNION
+    {" UNION ".join(_message_uses(kind, *path.split(":")) for kind in _MESSAGES for path in _MESSAGES[kind].split())}),
+candidates AS (
+    SELECT pool, name AS spelling, 0 AS age, 0 AS n FROM official
+    UNION ALL SELECT pool, spelling, 1, count(*) FROM uses GROUP BY pool, spelling
+    UNION ALL SELECT pool, spelling, 2, count(*) FROM arrived GROUP BY pool, spelling),
+chosen AS (
+    SELECT DISTINCT pool, spelling, first(spelling) OVER matching AS canonical FROM candidates
+    WINDOW matching AS (PARTITION BY pool, rtrim(lower(spelling), ' ') ORDER BY age, n DESC, spelling))
+SELECT table_name, row_key, column_name, spelling, canonical FROM arrived JOIN chosen USING (pool, spelling)
+WHERE spelling <> canonical
+"""

@@ -6,7 +6,7 @@ import pytest
 from reelworks.operators.spellings import POOL_OF, places
 from reelworks.plans.audit import check_spellings
 from reelworks.plans.ratings import refresh_film_ratings
-from reelworks.plans.spellings import QUARANTINE, unify_spellings
+from reelworks.plans.spellings import QUARANTINE, respell_feeds, unify_spellings
 from reelworks.plans.spellings_sql import SPELLING_CORRECTIONS, VARIANT_SPELLINGS
 from reelworks.sources.schemas import EXPORTED_TABLES, LOADED_KEYS
 from reelworks.sources.warehouse import Warehouse
@@ -135,3 +135,4 @@ def test_unifying_an_empty_export(spark, export, output):
     export.complete()
     assert rows(unify_spellings(spark, export.path, output)) == []
     assert rows(Warehouse(spark, export.path, output)[QUARANTINE]) == []
+    assert rows(respell_feeds(spark, export.path, output)) == []
