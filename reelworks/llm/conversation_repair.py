@@ -57,20 +57,13 @@ def plan_repairs(messages: DataFrame, segment_messages: int = SEGMENT_MESSAGES)
     ordered = materialize(_in_order(messages))
     faults = materialize(_faults(ordered))
     segments = materialize(_segments(faults, segment_messages))
+    release(faults)
     ways = materialize(_ways_through(segments))
-    steps = materialize(
-        _chosen_ways(segments, ways)
-        .select("conversation.conv_id", "segment", "first_rank", F.posexplode("steps").alias("number", "step"))
-        .selectExpr("conv_id", "struct(segment, number) AS place", "step.*", "first_rank + step.n_before AS rank")
-    )
+    steps = materialize(_steps(_chosen_ways(segments, ways)))
     release(segments, ways)
 
     inserted = steps.where(F.col("edit") == INSERT).withColumns({"text": F.lit(""), "n_repeats": F.lit(0)})
-    applied = (
-        steps.where(F.col("edit") != INSERT)
-        .join(faults.select("rank", "fault"), "rank")
-        .join(ordered.drop("conv_id"), "rank")
-    )
+    applied = steps.where(F.col("edit") != INSERT).join(ordered.drop("conv_id"), "rank")
     return applied.unionByName(inserted, allowMissingColumns=True).selectExpr(
         "conv_id",
         "place",
@@ -235,5 +228,18 @@ def _chosen_ways(segments: DataFrame, ways: DataFrame) -> DataFrame:
     return whole.unionByName(cut).join(ways, ["signature", "entry", "target"])
 
 
+def _steps(chosen: DataFrame) -> DataFrame:
+    """Each edit with the ``rank`` of its message, and with that message's ``fault``, which the signature tells."""
+    names = F.create_map(*(F.lit(part) for name in FAULTS for part in (name[0], name)))
+    fault = F.when(F.col("step.edit") != INSERT, names[F.expr("substring(signature, 2 * step.n_before + 2, 1)")])
+    return chosen.select("*", F.posexplode("steps").alias("number", "step")).select(
+        "conversation.conv_id",
+        F.struct("segment", "number").alias("place"),
+        "step.*",
+        (F.col("first_rank") + F.col("step.n_before")).alias("rank"),
+        fault.alias("fault"),
+    )
+
+
 def _routes(conversations: pa.Array) -> pa.Array:
     return pa.array([automaton.best_route(segments.as_py()) for segments in conversations], pa.list_(pa.int32()))
