@@ -22,7 +22,9 @@ from reelworks.llm.batches import map_texts
 from reelworks.operators.relational import lookup, spread
 from reelworks.sources.scratch import materialize, materialize_with, release
 
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
+# A longer text is cut into pieces of about so many characters, and the words of only one piece are held at a time.
+PIECE_CHARS = 1 << 16
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 MIN_LENGTH, MIN_COUNT = 5, 3
@@ -70,9 +72,15 @@ class GramDictionary(NamedTuple):
         return grams, max(affected)
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``word`` of every run of Latin-1 letters, with A-Z in lower case. A null text has none."""
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(LETTER_RUN), 0)).alias("word"))
+def word_occurrences(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """The ``doc_id`` and ``word`` of every run of Latin-1 letters, with A-Z in lower case. A null text has none.
+
+    A very long text is read in pieces that never end within a run, so ``piece_chars`` has no effect on the words.
+    """
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece_chars}}}+{LETTER}*+"), 0)
+    pieces = F.when(F.octet_length("text") > piece_chars, cut).otherwise(F.array("text"))
+    texts = docs.select("doc_id", F.explode(pieces).alias("text"))
+    runs = texts.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(f"{LETTER}+"), 0)).alias("word"))
     is_ascii = F.length("word") == F.octet_length("word")
     lowered = F.when(is_ascii, F.lower("word")).otherwise(F.translate("word", CAPITALS, CAPITALS.lower()))
     return runs.withColumn("word", lowered)

@@ -91,6 +91,15 @@ def test_words_that_share_most_of_their_grams_and_very_long_ones(spark):
     assert bag(found, "n_near") == {(20,): 6**4, (1,): 2}
 
 
+@pytest.mark.parametrize("piece_chars", [1, 7, 1 << 16])
+def test_reading_in_pieces_cuts_no_word(spark, piece_chars):
+    dice = random.Random(piece_chars)
+    given = [(size, "".join(dice.choices("abZÉé\U0001f3ac \r\n-", k=size))) for size in (0, 1, 50, 150_000)]
+    given += [(-1, "x" * 70_000 + " y"), (-2, None)]
+    found = word_occurrences(documents(*given), piece_chars)
+    assert bag(found) == Counter((doc_id, run) for doc_id, text in given for run in runs_of(text))
+
+
 def test_odd_rows(spark):
     found = group_variants(with_clashing_columns(word_occurrences(odd_documents())))
     assert bag(found) == plain_groups([run for _, text in ODD_ROWS for run in runs_of(text)])
