@@ -1,5 +1,7 @@
+import re
 from datetime import date
 
+from reelworks.operators import constraints
 from reelworks.operators.constraints import REFERENCES
 from reelworks.operators.integrity import dangling_links
 from reelworks.plans import audit, audit_sql
@@ -163,3 +165,16 @@ def test_a_bad_card_takes_its_whole_chain_of_dependents_with_it(spark, export, o
         ("viewings", "dependent", [], [f"connections/{NOON_KEY}|device"]),
     ]
     assert rows(tables["kept_viewings"], "conn_ts", "server_id") == [(at(1), None)]
+
+
+def test_the_keys_of_growing_tables_are_not_broadcast_however_small_their_files(spark, export, monkeypatch):
+    def noting_plans(*frames):
+        plans.extend(frame._jdf.queryExecution().sparkPlan().toString() for frame in frames)
+        return store(*frames)
+
+    add_clean_rows(export)
+    plans, store = [], constraints.materialize_all
+    monkeypatch.setattr(constraints, "materialize_all", noting_plans)
+    audit.enforce_constraints(spark, export.path)
+    broadcast_keys = set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans)))
+    assert len(plans) == len(PRIMARY_KEYS) and broadcast_keys <= {"country", "server_id", "container_id"}
