@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.changes import matching_rows
-from reelworks.operators.relational import lookup, running, spread, with_keys_of
+from reelworks.operators.relational import lookup, running, shuffle_partitions, with_keys_of
 from reelworks.operators.routing import DEMAND, Network, delivery_options
 from reelworks.sources.schemas import CONNECTION_KEY, VIEW_KEY
 from reelworks.sources.scratch import materialize, materialize_all, materialize_with, release
 
-BLOCK_REQUESTS = 1024
+# Fewer blocks need fewer passes, and one of this size is still a row of a few megabytes.
+BLOCK_REQUESTS = 16_384
+# Spark copies the whole state of a fold at every step, so a block is played in pages that each begin without notes.
+PAGE_REQUESTS = 128
 # Each block carries the balance of every server. A network does not grow with its traffic, so more is a data error.
 MAX_SERVERS = 10_000
 
@@ -61,7 +64,7 @@ def route_in_order(
         .withColumn("block", F.struct(F.spark_partition_id().alias("part"), number.alias("number")))
     )
     played, n_passes = _fixed_point(contenders, stored_free)
-    served = _picks(played).where("pick IS NOT NULL AND NOT is_blocked").select("request_id", "pick")
+    served = _picks(played).where("NOT is_blocked").select("request_id", "pick")
     return Routed(_answers(known, served).select(*requests.columns, "status", "answer.*"), n_passes)
 
 
@@ -86,56 +89,71 @@ def _with_options(requests: DataFrame, network: Network, names: Column) -> DataF
 
 
 def _fixed_point(contenders: DataFrame, stored_free: Column) -> tuple[DataFrame, int]:
-    """Play each block from its ``start`` balances and its ``blocked`` requests, until those stay as they are."""
-    in_order = F.sort_array(F.collect_list(F.struct("request_id", "bitrate", "options")))
-    blocks, rivals = materialize_all(contenders.groupBy("block").agg(in_order.alias("requests")), _rivals(contenders))
-    state = ["block", "requests.request_id", "start", "blocked", "end"]
-    first_guess = spread(blocks).withColumns({"start": stored_free, "blocked": F.array().cast("array<bigint>")})
-    played, n_passes = materialize(first_guess.withColumn("end", _play()).select(state)), 1
+    """Play each block from its ``start`` balances and its ``blocked`` requests, until those stay as they are.
+
+    Until then only the picks of rivals are noted, since no other can block a request. A last play notes them all.
+    """
+    rivals = materialize(_rivals(contenders))
+    marked = contenders.join(rivals.selectExpr("request_id", "true AS is_rival"), "request_id", "left")
+    unnamed = F.transform("options", lambda option: option.dropFields("server_id", "file_id"))
+    marked = marked.fillna(False, "is_rival").withColumn("options", unnamed)
+    in_order = F.sort_array(F.collect_list(F.struct("request_id", "bitrate", "is_rival", "options")))
+    by_block = marked.repartition(shuffle_partitions(marked), "block").groupBy("block")
+    blocks = materialize(by_block.agg(in_order.alias("requests")))
+
+    guess, trial = ["block", "start", "blocked"], _play("request.is_rival").alias("end")
+    first_guess = blocks.withColumns({"start": stored_free, "blocked": F.array().cast("array<bigint>")})
+    played, n_passes = materialize(first_guess.select(*guess, trial)), 1
     while True:
-        replayed = (
-            blocks.join(played.selectExpr("block", "end", "(start, blocked) AS former"), "block")
+        guesses, seen = materialize_with(
+            played.selectExpr("block", "end", "(start, blocked) AS former")
             .join(_starts(played, stored_free), "block")
             .join(_blocked(rivals, played), "block", "left")
             .withColumn("blocked", F.coalesce("blocked", F.array()))
-            .withColumn("changed", F.expr("(start, blocked) <> former"))
-            .withColumn("end", F.when(F.col("changed"), _play()).otherwise(F.col("end")))
-            .select(*state, "changed")
+            .selectExpr(*guess, "end", "(start, blocked) <> former AS changed"),
+            n_changed=F.count_if("changed"),
         )
-        previous, (played, seen) = played, materialize_with(replayed, n_changed=F.count_if("changed"))
-        release(previous)
+        release(played)
         if not seen["n_changed"]:
-            return played, n_passes
+            return materialize(blocks.join(guesses, "block").select(_play("true").alias("end"))), n_passes
+        replayed = blocks.join(guesses.where("changed"), "block").select(*guess, trial)
+        played = materialize(replayed.union(guesses.where("NOT changed").select(*guess, "end")))
+        release(guesses)
         n_passes += 1
 
 
-def _play() -> Column:
-    """Serve a block's requests in turn: the ``free`` balances afterwards, and each request's choice of server."""
-
-    def serve(state: Column, request: Column) -> Column:
-        free = state["free"]
-
-        def rated(option: Column) -> Column:
-            left = free[option["site"]]
-            index = ((1 - option["total_bandwidth"] / left) / (option["km"] * option["km"])).alias("idx")
-            return F.when(left > 0, F.struct(index, option["site"].alias("site"), left.alias("free_before")))
+def _play(is_noted: str) -> Column:
+    """Serve a block's requests in turn: the ``free`` balances afterwards, and the ``picks`` of those that are noted.
 
-        def after(pick: Column) -> Column:
-            charged = F.transform(free, lambda n, at: F.when(at == pick["site"], n - request["bitrate"]).otherwise(n))
-            left = F.when(F.array_contains("blocked", request["request_id"]), free).otherwise(charged)
-            return F.struct(left.alias("free"), F.array_append(state["picks"], pick).alias("picks"))
-
-        # Passing the pick through ``transform`` lets it be used several times while it is found once.
-        return F.transform(F.array(F.array_min(F.transform(request["options"], rated))), after)[0]
-
-    no_picks = F.array().cast("array<struct<idx double, site int, free_before bigint>>")
-    return F.aggregate("requests", F.struct(F.col("start").alias("free"), no_picks.alias("picks")), serve)
+    ``is_noted`` is SQL about a ``request``. The ``blocked`` requests are in order, so only the next one is looked at.
+    """
+    left, is_blocked = "state.free[option.site]", "get(blocked, state.n_blocked) <=> request.request_id"
+    rated = f"""if({left} > 0, named_struct(
+        'idx', (1 - option.total_bandwidth / {left}) / (option.km * option.km),
+        'site', option.site, 'free_before', {left}), NULL)"""
+    charged = """concat(slice(state.free, 1, pick.site), array(pick.free_before - request.bitrate),
+        slice(state.free, pick.site + 2, size(state.free)))"""
+    note = f"array(named_struct('request_id', request.request_id, 'pick', pick, 'is_blocked', {is_blocked}))"
+    after = f"""named_struct(
+        'free', if(pick IS NULL OR {is_blocked}, state.free, {charged}),
+        'n_blocked', if({is_blocked}, state.n_blocked + 1, state.n_blocked),
+        'picks', if(pick IS NOT NULL AND {is_noted}, concat(state.picks, {note}), state.picks))"""
+    # Passing the pick through ``transform`` lets it be used several times while it is found once.
+    serve = f"transform(array(array_min(transform(request.options, option -> {rated}))), pick -> {after})[0]"
+    no_picks = """cast(array() AS array<struct<
+        request_id bigint, pick struct<idx double, site int, free_before bigint>, is_blocked boolean>>)"""
+    play_page = f"""aggregate(
+        slice(requests, place, {PAGE_REQUESTS}),
+        named_struct('free', done.free, 'n_blocked', done.n_blocked, 'picks', {no_picks}),
+        (state, request) -> {serve},
+        page -> named_struct('free', page.free, 'n_blocked', page.n_blocked, 'picks', done.picks || page.picks))"""
+    outset = f"named_struct('free', start, 'n_blocked', 0, 'picks', {no_picks})"
+    return F.expr(f"aggregate(sequence(1, size(requests), {PAGE_REQUESTS}), {outset}, (done, place) -> {play_page})")
 
 
 def _picks(played: DataFrame) -> DataFrame:
-    return played.select("blocked", F.inline(F.arrays_zip("request_id", "end.picks"))).selectExpr(
-        "request_id", "picks AS pick", "array_contains(blocked, request_id) AS is_blocked"
-    )
+    """The noted requests that found a server, each with its ``pick`` and whether it ``is_blocked``."""
+    return played.select(F.inline("end.picks"))
 
 
 def _starts(played: DataFrame, stored_free: Column) -> DataFrame:
@@ -155,7 +173,7 @@ def _rivals(contenders: DataFrame) -> DataFrame:
 
 def _blocked(rivals: DataFrame, played: DataFrame) -> DataFrame:
     """Each block's requests whose connection or view goes to an earlier one, given which requests found a server."""
-    able = rivals.join(_picks(played).where("pick IS NOT NULL"), "request_id", "left_semi")
+    able = rivals.join(_picks(played), "request_id", "left_semi")
     viewers = able.groupBy(*VIEW_KEY, "user_id").agg(F.min("request_id").alias("first_id"))
     owners = viewers.groupBy(CONNECTION_KEY).agg(F.min(F.struct("first_id", "user_id")).alias("owner"))
     return (
