@@ -14,6 +14,9 @@ from reelworks.sources.scratch import materialize
 
 PAIR = ["user_id", "film_id"]
 
+# The traits of a history of up to this many views are counted within one row.
+MAX_SHORT_HISTORY = 1000
+
 # The parts of the score that depend on taste: the points per match, and SQL for the number of matches between a taste
 # profile and a film profile.
 TASTE_PARTS = {
@@ -59,17 +62,17 @@ def unseen(pairs: DataFrame, watched: DataFrame) -> DataFrame:
 
 
 def favourites(watched: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each user's most viewed traits, as ``user_id, kind, pos, item, n_views, trait, points``."""
-    counts = (
-        watched.join(catalogue, "film_id")
-        .select("user_id", F.explode("traits").alias("trait"), "n_views")
-        .groupBy("user_id", "trait")
-        .agg(F.sum("n_views").alias("n_views"))
-        .withColumn("kind", F.substring_index("trait", ":", 1))
-    )
-    top = top_per_group(counts, ["user_id", "kind"], [F.desc("n_views"), "trait"], max(FAVOURITES.values()))
+    """Each user's most viewed traits, as ``user_id, kind, pos, item, n_views, trait, points``.
+
+    Nearly all histories are short, and are counted without a row for each user and trait. A long one has such rows, so
+    that its work is shared among tasks. ``watched`` is read three times.
+    """
+    totals = watched.groupBy("user_id").agg(F.sum("n_views").alias("n_views"))
+    avid = materialize(totals.where(F.col("n_views") > MAX_SHORT_HISTORY).selectExpr("user_id AS avid_id"))
+    short, long = (watched.join(avid, F.expr("user_id <=> avid_id"), how) for how in ("left_anti", "left_semi"))
+    top = _top_traits_in_lists(short, catalogue).unionByName(_top_traits_in_rows(long, catalogue))
     points = {"genre": F.lit(list(GENRE_POINTS))[F.col("pos") - 1], "actor": ACTOR_POINTS, "director": DIRECTOR_POINTS}
-    return top.where(F.col("pos") <= mapped("kind", FAVOURITES)).select(
+    return top.select(
         "user_id",
         "kind",
         "pos",
@@ -80,6 +83,51 @@ def favourites(watched: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _top_traits_in_lists(watched: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Sort the traits of one kind from all of a user's views. The longest runs of equal ones are the favourites."""
+    of_kinds = [
+        f"transform(filter(traits, t -> startswith(t, '{kind}:')), t -> substr(t, {len(kind) + 2})) AS {kind}"
+        for kind in FAVOURITES
+    ]
+    per_view = [
+        f"if(n_views = 1, {kind}, flatten(array_repeat({kind}, int(n_views)))) AS {kind}" for kind in FAVOURITES
+    ]
+    by_kind = ", ".join(f"'{kind}', {n}, sort_array(flatten(films.{kind}))" for kind, n in FAVOURITES.items())
+    # A run is one number that sorts as it ranks: its negated length in the high half, and its start in the low half.
+    runs = "transform(starts, (at, n) -> shiftleft(bigint(at - nvl(get(starts, n + 1), size(items))), 32) + at)"
+    starts = "filter(sequence(0, size(items)), at -> get(items, at) IS DISTINCT FROM get(items, at - 1))"
+    return (
+        watched.join(catalogue.selectExpr("film_id", *of_kinds), "film_id")
+        .repartition("user_id")
+        .selectExpr("user_id", *per_view)
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct(*FAVOURITES)).alias("films"))
+        .selectExpr("user_id", f"stack({len(FAVOURITES)}, {by_kind}) AS (kind, n_wanted, items)")
+        .withColumn("starts", F.expr(starts))
+        .selectExpr("user_id", "kind", "items", f"posexplode(slice(sort_array({runs}), 1, n_wanted)) AS (place, run)")
+        .where("run < 0")
+        .selectExpr(
+            "user_id",
+            "kind",
+            "place + 1 AS pos",
+            "-shiftright(run, 32) AS n_views",
+            f"kind || ':' || items[int(run & {(1 << 32) - 1})] AS trait",
+        )
+    )
+
+
+def _top_traits_in_rows(watched: DataFrame, catalogue: DataFrame) -> DataFrame:
+    counts = (
+        watched.join(catalogue, "film_id")
+        .select("user_id", F.explode("traits").alias("trait"), "n_views")
+        .groupBy("user_id", "trait")
+        .agg(F.sum("n_views").alias("n_views"))
+        .withColumn("kind", F.substring_index("trait", ":", 1))
+    )
+    top = top_per_group(counts, ["user_id", "kind"], [F.desc("n_views"), "trait"], max(FAVOURITES.values()))
+    return top.where(F.col("pos") <= mapped("kind", FAVOURITES))
+
+
 def taste_profiles(favourites: DataFrame, *extra: Column) -> DataFrame:
     """Per user: ``top_genres``, ``top_actors`` and ``top_directors`` in order, and any ``extra`` aggregates."""
     lists = [

@@ -76,7 +76,7 @@ def incremental_recommendations(
 def user_tastes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each subscriber's three favourite genres, five favourite actors and three favourite directors."""
     tables = Warehouse(spark, input_dir, output_dir)
-    watched = tastes.watched_films(inputs.facts(tables, *PAIR))
+    watched = materialize(tastes.watched_films(inputs.facts(tables, *PAIR)))
     return of_subscribers(tastes.favourites(watched, _catalogue(tables)), tables["subscribers"]).drop("trait", "points")
 
 
