@@ -9,7 +9,8 @@ Every film competes for every user, but only a few can win:
 * A *rare* trait has few films. They are listed by their *potential*: their rating, and the most that their genres can
   earn. A user reads the list of a rare favourite only down to the threshold below which the bar is out of reach (Fagin,
   Lotem and Naor, 2003). That threshold allows for no second rare favourite, since each pair of rare traits has a list
-  of its own, and those lists are nearly all empty.
+  of its own, and those lists are nearly all empty. A film that is met there is scored only if it can reach the bar with
+  the genres that it shares with the user.
 
 The line between rare and common changes the work, never the result. It is drawn near the square root of the size of
 the catalogue, so that rare traits are cheap to score and common ones are few enough for users to share their shelves.
@@ -22,7 +23,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all
+from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all, with_keys_of
 from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
 from reelworks.policy import ACTOR_POINTS, DIRECTOR_POINTS, GENRE_POINTS, RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_all, materialize_with, side_by_side
@@ -33,6 +34,9 @@ ANY_FILM = "film:"
 # The number of places on the first page of a list.
 FIRST_PAGE = 16
 
+# The places at the head of a shelf. Films that a user has seen count against them only if they are on some head.
+HEAD_PLACES = 32
+
 # A film with up to this many common traits names all its shelves; one with more has too many, and is searched for.
 MAX_NAMED_TRAITS = 7
 
@@ -54,26 +58,30 @@ def recommend(
     if max_rare_films is None:
         max_rare_films = 2 * math.isqrt(catalogue.count())
     competing = catalogue.where(F.size("genres") > 0).withColumn("traits", _with_any_film("traits"))
-    by_trait = competing.withColumn("trait", F.explode("traits"))
+    genre_bits = F.expr(f"aggregate(genres, 0L, (bits, genre) -> bits | shiftleft(1L, {_genre_bit('genre')}))")
+    by_trait = competing.withColumns({"n_genres": F.size("genres"), "genre_bits": genre_bits})
+    by_trait = by_trait.withColumn("trait", F.explode("traits"))
     common = by_trait.groupBy("trait").agg(F.count("*").alias("n_films")).where(F.col("n_films") > max_rare_films)
+    common = materialize(common)
 
     (viewers, seen), films = side_by_side(
         users.sparkSession,
         lambda: materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth")),
         lambda: materialize(_split_traits(by_trait, common)),
     )
-    wanted = _wanted_shelves(viewers)
-    shelves, lists = materialize_all(_fill_shelves(wanted, films, seen["deepest"] or k), _rare_lists(films))
+    filled = _fill_shelves(_wanted_shelves(viewers), films, seen["deepest"] or k)
+    shelves, lists = materialize_all(filled, _rare_lists(films))
 
     # A shelf's first ``depth`` places hold k unseen films, so nothing that scores below the last of them can win.
+    viewers = _with_least_depth(viewers, watched, shelves, k)
     shelf_score = (F.col("points") + F.col("rating_points")).alias("score")
-    last_places = wanted.join(shelves.withColumnRenamed("pos", "depth"), ["shelf", "depth"])
-    bars = last_places.groupBy("user_id").agg(F.max(shelf_score).alias("bar"))
+    last_places = _wanted_shelves(viewers).join(shelves.withColumnRenamed("pos", "depth"), ["shelf", "depth"])
+    bars = materialize(last_places.groupBy("user_id").agg(F.max(shelf_score).alias("bar")))
     viewers = spread(viewers.join(bars, "user_id", "left"))
 
     # A shelf understates the score of a film with further favourites. The greatest of a film's scores is exact.
     from_shelves = read_to_depth(_wanted_shelves(viewers), shelves, "shelf").select(*PAIR, "bar", shelf_score)
-    from_lists = _read_to_threshold(viewers, lists).distinct().join(competing, "film_id").join(viewers, "user_id")
+    from_lists = _within_reach(_read_to_threshold(viewers, lists)).join(competing, "film_id").join(viewers, "user_id")
     from_lists = from_lists.select(*PAIR, "bar", (F.col("rating_points") + taste_points()).alias("score"))
     candidates = union_all([from_shelves, from_lists]).where("bar IS NULL OR score >= bar")
     return best_unseen(candidates.groupBy(PAIR).agg(F.max("score").alias("score")), watched, k)
@@ -120,6 +128,15 @@ def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common
     )
 
 
+def _with_least_depth(viewers: DataFrame, watched: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """Cut the ``depth`` of those who find k unseen films on every head. Few films of a large catalogue are on one."""
+    on_heads = with_keys_of(watched, shelves.where(F.col("pos") <= HEAD_PLACES), ["film_id"])
+    in_the_way = materialize(on_heads.groupBy("user_id").agg(F.count("*").alias("n_in_the_way")))
+    least = F.zeroifnull("n_in_the_way") + k
+    depth = F.when(least <= HEAD_PLACES, least).otherwise(F.col("depth"))
+    return viewers.join(in_the_way, "user_id", "left").withColumn("depth", depth).drop("n_in_the_way")
+
+
 def _list_names(partners: str) -> Column:
     """The names of the lists for each of the sorted ``rare`` traits, at ``place``, with each of its ``partners``.
 
@@ -133,28 +150,40 @@ def _rare_lists(films: DataFrame) -> DataFrame:
     best_genres = F.lit(list(accumulate(GENRE_POINTS)))[F.least("n_genres", F.lit(len(GENRE_POINTS))) - 1]
     page = F.floor((F.col("rating_points") + best_genres) / PAGE_POINTS)
     partners = f"if(size(rare) > {MAX_PAIRED_TRAITS}, array('{ANY_FILM}'), slice(rare, place + 1, size(rare)))"
-    return films.select("film_id", page.alias("page"), F.explode(_list_names(partners)).alias("list"))
+    names = F.explode(_list_names(partners)).alias("list")
+    return films.select("film_id", "rating_points", "genre_bits", page.alias("page"), names)
 
 
 def _read_to_threshold(viewers: DataFrame, lists: DataFrame) -> DataFrame:
     """Each user with the films on those pages of their lists from which the bar is within reach.
 
     The pages are chosen from a list's table of contents, so the films of the other pages never meet the user.
+    ``needed`` is what a film's rating and genres must earn. ``liked`` has the bits of the user's genres, a byte each.
     """
     # The most that actors and directors add on a trait's own list, and on the lists that it shares with others.
     common = _people_points("common.trait")
     own = _list_names("array(trait)"), common + max(ACTOR_POINTS, DIRECTOR_POINTS)
     shared = _list_names(f"slice(rare, place + 2, size(rare)) || array('{ANY_FILM}')"), common + _people_points("rare")
-    wanted = viewers.select("user_id", "bar", F.stack(F.lit(2), *own, *shared).alias("lists", "bonus")).selectExpr(
-        "user_id", f"floor((bar - bonus) / {PAGE_POINTS}) AS last_page", "explode(lists) AS list"
+    liked = " + ".join(f"shiftleft({_genre_bit(f'get(top_genres, {n})')}, {8 * n})" for n in range(len(GENRE_POINTS)))
+    wanted = (
+        viewers.withColumn("liked", F.expr(liked))
+        .select("user_id", "liked", "bar", F.stack(F.lit(2), *own, *shared).alias("lists", "bonus"))
+        .selectExpr("user_id", "liked", "bar - bonus AS needed", "explode(lists) AS list")
     )
     contents = lists.groupBy("list").agg(F.collect_set("page").alias("pages"))
-    return (
-        lookup(wanted, contents, ["list"], "inner")
-        .selectExpr("user_id", "list", "explode(filter(pages, page -> (page < last_page) IS NOT TRUE)) AS page")
-        .join(lists, ["list", "page"])
-        .select(PAIR)
-    )
+    pages = f"filter(pages, page -> (page < floor(needed / {PAGE_POINTS})) IS NOT TRUE)"
+    readers = lookup(wanted, contents, ["list"], "inner").withColumn("page", F.explode(F.expr(pages)))
+    return readers.join(lists, ["list", "page"]).select(*PAIR, "liked", "needed", "rating_points", "genre_bits")
+
+
+def _within_reach(met: DataFrame) -> DataFrame:
+    """The distinct pairs whose rating and genres may earn what is ``needed``. Genres with one bit let a few more by."""
+    earned = (f"{worth} * getbit(genre_bits, shiftright(liked, {8 * n}) & 63)" for n, worth in enumerate(GENRE_POINTS))
+    return met.where(f"(bigint(rating_points) + {' + '.join(earned)} < needed) IS NOT TRUE").select(PAIR).distinct()
+
+
+def _genre_bit(genre: str) -> str:
+    return f"(hash({genre}) & 63)"
 
 
 def _people_points(traits: str) -> Column:
@@ -163,9 +192,9 @@ def _people_points(traits: str) -> Column:
 
 
 def _split_traits(by_trait: DataFrame, common: DataFrame) -> DataFrame:
-    """Per film: its ``rating_points``, ``n_genres``, ``common`` traits, rarest first, and ``rare`` traits."""
+    """Per film: ``rating_points``, ``n_genres``, ``genre_bits``, ``common`` traits, rarest first, and ``rare`` ones."""
     is_common, is_own = F.col("n_films").isNotNull(), F.col("trait") != ANY_FILM
-    films = lookup(by_trait, common, ["trait"]).groupBy("film_id", "rating_points", F.size("genres").alias("n_genres"))
+    films = lookup(by_trait, common, ["trait"]).groupBy("film_id", "rating_points", "n_genres", "genre_bits")
     return films.agg(
         F.sort_array(F.collect_list(F.when(is_own & is_common, F.struct("n_films", "trait")))).alias("common"),
         F.sort_array(F.collect_list(F.when(is_own & ~is_common, F.col("trait")))).alias("rare"),

@@ -208,3 +208,14 @@ def test_a_hot_file_is_split_and_a_hot_user_is_cut_down_before_the_shuffle(spark
     assert "Join(skew=true) [file_id" in capsys.readouterr().out
     tastes.explain()
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+
+
+def test_seen_films_far_down_the_shelves_add_no_candidates(spark, monkeypatch):
+    films = [{"film_id": f"f{number:03}", "rating": 10 - number / 50, "director_id": None} for number in range(300)]
+    catalogue, users = film_profiles(table("films", *films)), frame("user_id string", ("user",))
+    watched = frame(WATCHED, *(("user", film["film_id"], 1) for film in [films[1], *films[200:]]))
+    scored, best = [], recommender.best_unseen
+    monkeypatch.setattr(recommender, "best_unseen", lambda found, *rest: scored.append(found) or best(found, *rest))
+    lists = recommend(users, watched, favourites(watched, catalogue), catalogue)
+    assert rows(lists, "film_id") == [("f000",), ("f002",), ("f003",), ("f004",), ("f005",)]
+    assert scored[0].count() == 6
