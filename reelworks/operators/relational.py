@@ -14,6 +14,9 @@ MAX_EARLY_CUT = 1000
 # A salted key is dealt out over this many tasks: one for each bit of a long.
 SALTS = 64
 
+# The bytes of compressed files whose rows a task groups in memory, where they take some twenty times as much.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 1 << 18, 4 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames. A column that a frame lacks is null in its rows."""
@@ -38,6 +41,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that the rows are made from. Unlike an estimate, joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
+
+
+def in_small_parts(rows: DataFrame, key: Sequence[str], growth: int = 1) -> DataFrame:
+    """Deal rows out by key ahead of a grouping that keeps about ``growth`` entries for each of them.
+
+    The number of parts follows the size of the input, so a task's hash table does not. Left to itself, Spark would
+    build one of a whole file split before the shuffle, and one of a fixed share of all rows after it.
+    """
+    n_bytes, cores = growth * input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_bytes // MAX_TASK_BYTES, min(n_bytes // MIN_TASK_BYTES, cores), 2), *key)
+
+
 def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a summary that was grouped by the join key, in a way that lets Spark split a hot key.
 

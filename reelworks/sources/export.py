@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelworks.operators.relational import first_per_group
+from reelworks.operators.relational import first_per_group, in_small_parts
 from reelworks.sources.files import Folder
 from reelworks.sources.schemas import COLUMNS, FACT_TABLES, LOADED_KEYS, ddl
 
@@ -127,7 +127,7 @@ class StoredExport(Export):
 
 def without_repeats(name: str, rows: DataFrame) -> DataFrame:
     """A warehouse table with one row per key."""
-    return rows.distinct() if name in FACT_TABLES else rows
+    return in_small_parts(rows, LOADED_KEYS[name]).distinct() if name in FACT_TABLES else rows
 
 
 def unfold(name: str, owners: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from reelworks.operators import bloom
+from reelworks.operators import bloom, relational
 from reelworks.operators.changes import keyed_update, matching_rows, replace_by_key, without_keys
 from reelworks.plans import audience, playback
 from reelworks.plans.loading import load_warehouse
 from reelworks.session import overridden
 from reelworks.sources import buckets
+from reelworks.sources.export import without_repeats
 from reelworks.sources.schemas import VIEW_KEY
 from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Warehouse
@@ -118,3 +119,14 @@ def test_a_hot_connection_stays_out_of_the_buckets_and_is_split(spark, watching,
         assert rows(facts) == rows(audience.view_facts(spark, watching.path))
         assert shuffled_rows(facts, "device_id") == 301
         assert re.search(r"Join\(skew=true\) \[conn_ts", executed_plan(facts).toString())
+
+
+def test_a_task_that_removes_repeats_gets_no_more_views_from_a_tenfold_table(spark, monkeypatch):
+    def largest_part(n_views: int) -> int:
+        unique = without_repeats("viewings", materialize(open_views(spark, n_views).union(open_views(spark, 100))))
+        sizes = [n for (n,) in rows(unique.selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count")]
+        assert sum(sizes) == n_views
+        return max(sizes)
+
+    monkeypatch.setattr(relational, "MAX_TASK_BYTES", 1 << 18)
+    assert largest_part(200_000) < 1.5 * largest_part(20_000)
