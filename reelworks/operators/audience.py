@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.functions.calendar import in_season, minutes_watched, week_start
-from reelworks.operators.relational import top_per_group, union_all
+from reelworks.operators.relational import in_small_parts, top_per_group, union_all
 from reelworks.policy import FULL_RETENTION, RETENTION_LIST_LENGTH
 from reelworks.sources.scratch import materialize
 
@@ -98,8 +98,9 @@ def retention_quantiles(viewings: DataFrame, files: DataFrame, films: DataFrame)
 def audience_cube(facts: DataFrame) -> DataFrame:
     """Views and exact distinct viewers by country, month, weekday and hour, with all subtotals.
 
-    The cube is taken over the first three for each user, who carries the hours of a cell as 24 bits. That shuffles
-    less than half as many rows as a cube over all four with a distinct count.
+    The cube is taken over the first three for each user, who carries the hours of a cell as 24 bits. A user's views
+    are first cut down to cells, of which nobody has more than the calendar and the countries allow. The subtotals are
+    then taken where the user's cells are, without a shuffle.
     """
     place = ["country", "month_no", "weekday"]
     views = materialize(
@@ -113,8 +114,19 @@ def audience_cube(facts: DataFrame) -> DataFrame:
     )
     n_views = views.groupBy(*place, "hour_no").count().cube(*place, "hour_no").agg(F.sum("count").alias("n_views"))
 
-    subsets = [["user_id", *subset] for size in range(4) for subset in combinations(place, size)]
-    user_hours = views.groupingSets(subsets, "user_id", *place).agg(F.expr("bit_or(shiftleft(1, hour_no)) AS hours"))
+    by_day = in_small_parts(views, ["user_id", *place], growth=2).groupBy("user_id", *place)
+    by_day = by_day.agg(F.expr("bit_or(shiftleft(1, hour_no)) AS hours"))
+    subsets = [
+        F.struct(*(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in place))
+        for size in range(4)
+        for subset in combinations(place, size)
+    ]
+    user_hours = (
+        in_small_parts(by_day, ["user_id"], growth=len(subsets))
+        .select("user_id", "hours", F.inline(F.array(*subsets)))
+        .groupBy("user_id", *place)
+        .agg(F.bit_or("hours").alias("hours"))
+    )
     by_hour = [f"named_struct('hour_no', {hour}, 'n_viewers', sum(getbit(hours, {hour})))" for hour in range(24)]
     all_day = "named_struct('hour_no', int(NULL), 'n_viewers', count(*))"
     n_viewers = (

@@ -14,6 +14,7 @@ from reelworks.plans import audience_sql
 from reelworks.plans.audience import approx_retention_quantiles, approx_unique_viewers, audience_report
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows
+from tests.metrics import shuffled_rows
 from tests.samples import at, frame, table
 
 
@@ -121,3 +122,10 @@ def test_a_sitting_lasts_until_half_an_hour_after_its_latest_end(spark):
         ("device", at(100.5), at(8 * week + 30), 3),
         ("device", at(9 * week), at(9 * week), 1),
     ]
+
+
+def test_the_cube_takes_the_subtotals_of_a_viewer_without_shuffling_them(spark):
+    facts = spark.range(1000).selectExpr("TIMESTAMP_NTZ '2024-03-30' AS view_ts", "string(id) user_id", "'A' country")
+    cube = audience.audience_cube(facts)
+    assert rows(cube, "n_views", "n_viewers") == [(1000, 1000)] * 16
+    assert shuffled_rows(cube, "user_id") <= 2000
