@@ -5,7 +5,7 @@ under a collation. Only the distinct spellings are compared that way, and only t
 looked at further.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from reelworks.operators.integrity import Tables, row_key
 from reelworks.operators.relational import lookup, union_all
 from reelworks.sources.export import BRIDGES, FOLDED
 from reelworks.sources.schemas import PRIMARY_KEYS
-from reelworks.sources.scratch import materialize
+from reelworks.sources.scratch import materialize, materialize_with
 
 # Ignores trailing spaces and nothing else. UNICODE_CI_AI_RTRIM, for one, would ignore accents as well.
 COLLATION = "UTF8_BINARY_RTRIM"
@@ -90,9 +90,13 @@ def variant_spellings(
     spellings = spellings or distinct_spellings([*tables.values(), *([official] if official else [])])
     spellings = spellings.withColumn("folded", folded("spelling"))
     classes = spellings.groupBy("pool", "folded").agg(F.min("spelling").alias("lowest"), F.count("*").alias("n"))
-    ambiguous = materialize(lookup(spellings, classes.where("n > 1"), ["pool", "folded"], "inner").drop("folded", "n"))
+    ambiguous = lookup(spellings, classes.where("n > 1"), ["pool", "folded"], "inner").drop("folded", "n")
+    ambiguous, seen = materialize_with(ambiguous, pools=F.collect_set("pool"))
 
-    listed = (_described(name, _listings(rows).join(ambiguous, SPELLING), rows) for name, rows in tables.items())
+    listed = (
+        _described(name, _listings(rows, seen["pools"]).join(ambiguous, SPELLING), rows)
+        for name, rows in tables.items()
+    )
     uses = materialize(union_all(listed).distinct())
     counts = uses.groupBy("lowest", *SPELLING).count()
     if official:
@@ -153,10 +157,16 @@ def _folded(collation: str, text: Column | str) -> Column:
     return F.collate(F.lower(text), collation)
 
 
-def _listings(rows: DataFrame) -> DataFrame:
-    """Each row once for every ``spelling`` in it, with its ``column_name`` and ``pool``."""
-    entries = ", ".join(f"'{place.name}', '{POOL_OF[place.name]}', {place.values}" for place in places(rows))
-    by_column = rows.selectExpr("*", f"stack({len(list(places(rows)))}, {entries}) AS (column_name, pool, spelling)")
+def _listings(rows: DataFrame, pools: Collection[str] = POOL_OF.values()) -> DataFrame:
+    """Each row once for every ``spelling`` that it has in these pools, with its ``column_name`` and ``pool``."""
+    entries = [
+        f"'{place.name}', '{POOL_OF[place.name]}', {place.values}"
+        for place in places(rows)
+        if POOL_OF[place.name] in pools
+    ]
+    if not entries:
+        return rows.limit(0).withColumns(dict.fromkeys(["column_name", *SPELLING], F.lit("")))
+    by_column = rows.selectExpr("*", f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, pool, spelling)")
     return by_column.withColumn("spelling", F.explode("spelling")).where("spelling IS NOT NULL")
 
 

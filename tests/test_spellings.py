@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from reelworks.operators import spellings as spelling_operators
 from reelworks.operators.spellings import POOL_OF, places
 from reelworks.plans.audit import check_spellings
 from reelworks.plans.ratings import refresh_film_ratings
@@ -136,3 +137,12 @@ def test_unifying_an_empty_export(spark, export, output):
     assert rows(unify_spellings(spark, export.path, output)) == []
     assert rows(Warehouse(spark, export.path, output)[QUARANTINE]) == []
     assert rows(respell_feeds(spark, export.path, output)) == []
+
+
+def test_tables_without_an_ambiguous_pool_are_not_searched_for_uses(spark, export, monkeypatch):
+    export.add("films", {"genres": ["drama"]}, {"film_id": "other", "genres": ["drama", "Drama"]})
+    export.add("viewings", {})
+    read, store = [], spelling_operators.materialize
+    monkeypatch.setattr(spelling_operators, "materialize", lambda step: read.extend(step.inputFiles()) or store(step))
+    assert rows(check_spellings(spark, export.path), "row_key", "spelling") == [("other", "Drama")]
+    assert sum("viewings.parquet" in path for path in read) == 1
