@@ -221,10 +221,13 @@ def core_violations(tables: Tables, run_date: date) -> DataFrame:
     return union_all(found).select(VIOLATION)
 
 
-def value_violations(tables: Tables, run_date: date) -> DataFrame:
-    """The violations of every rule and link that rows from a feed can be held to."""
+def value_violations(tables: Tables, run_date: date, for_links: Tables | None = None) -> DataFrame:
+    """The violations of every rule and link that rows from a feed can be held to.
+
+    Links are followed in ``for_links`` if it is given: the same rows, which need only their keys and linking columns.
+    """
     broken = broken_rules(tables, all_rules(run_date, UNSUPPLIED_COLUMNS))
-    return broken.unionByName(dangling_links(tables, FOREIGN_KEYS + CONTAINER_LINKS))
+    return broken.unionByName(dangling_links(for_links or tables, FOREIGN_KEYS + CONTAINER_LINKS))
 
 
 def summarize(violations: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from reelworks.operators.integrity import VIOLATION, Tables
 from reelworks.operators.relational import union_all
 from reelworks.plans import inputs, intake
 from reelworks.policy import RUN_DATE
+from reelworks.session import many_joins
 from reelworks.sources.export import Export
 from reelworks.sources.schemas import EXPORTED_TABLES, PRIMARY_KEYS
-from reelworks.sources.scratch import materialize, materialize_all
+from reelworks.sources.scratch import materialize, side_by_side
 from reelworks.sources.warehouse import Warehouse
 
 
@@ -42,18 +43,22 @@ def audit_warehouse(
     If none of the tables is stored yet, the export is loaded and its feeds are applied first.
     """
     tables = Warehouse(spark, input_dir, output_dir)
-    if not any(name in tables for name in PRIMARY_KEYS):
-        tables = intake.take_in(tables, run_date)
     exported = {name: tables.export.listings(name) for name in PRIMARY_KEYS}
-    before, now, repeated = materialize_all(
-        integrity.value_violations(exported, run_date).withColumn("is_new", F.lit(False)),
-        integrity.value_violations(_current(tables), run_date),
-        integrity.repeated_keys({name: tables.unique(name) for name in PRIMARY_KEYS}).select(VIOLATION),
-    )
-    found = now.unionByName(repeated).join(before, VIOLATION, "left").fillna(True, "is_new")
-    with tables.commit() as commit:
-        commit.replace_day("warehouse_violations", found, run_date)
-    return tables.on_day("warehouse_violations", run_date)
+
+    def in_export() -> DataFrame:
+        return materialize(integrity.value_violations(exported, run_date)).withColumn("is_new", F.lit(False))
+
+    def in_warehouse() -> tuple[Warehouse, DataFrame]:
+        live = tables if any(name in tables for name in PRIMARY_KEYS) else intake.take_in(tables, run_date)
+        return live, _live_violations(live, run_date)
+
+    # The intake's many small steps leave cores idle, which the audit of the export can use.
+    with many_joins(spark):
+        (live, now), before = side_by_side(spark, in_warehouse, in_export)
+        found = now.join(before, VIOLATION, "left").fillna(True, "is_new")
+        with live.commit() as commit:
+            commit.replace_day("warehouse_violations", found, run_date)
+    return live.on_day("warehouse_violations", run_date)
 
 
 def enforce_constraints(
@@ -132,6 +137,17 @@ def _broken(tables: Warehouse, row_rules: list[integrity.RowRule]) -> DataFrame:
     return integrity.broken_rules(_current(tables), row_rules).drop("check_name")
 
 
+def _live_violations(tables: Warehouse, run_date: date) -> DataFrame:
+    """No amendment changes a key or a link, so only the rules on single rows need them joined in."""
+    plain = tables.unamended()
+    values, keys = side_by_side(
+        tables.spark,
+        lambda: materialize(integrity.value_violations(_current(tables), run_date, _current(plain))),
+        lambda: materialize(integrity.repeated_keys({name: plain.unique(name) for name in PRIMARY_KEYS})),
+    )
+    return values.unionByName(keys.select(VIOLATION))
+
+
 def _current(tables: Warehouse) -> Tables:
     """The tables as the checks want them: with repeats where there are any, and each card once for each holder."""
     current = {name: tables[name] if name in tables else tables.export.listings(name) for name in PRIMARY_KEYS}

@@ -13,19 +13,18 @@ from reelworks.operators.relational import union_all
 from reelworks.plans import billing, catalogue, loading, playback, ratings, spellings
 from reelworks.plans.delivery_counts import rewriting
 from reelworks.policy import RUN_DATE
+from reelworks.session import many_joins
 from reelworks.sources.schemas import PRIMARY_KEYS
-from reelworks.sources.scratch import scratch_scope
+from reelworks.sources.scratch import concurrently, scratch_scope
 from reelworks.sources.upkeep import fold_amendments, merge_small_folders
 from reelworks.sources.warehouse import Warehouse
 
 # In this order a review finds its film, a payment from the inbox blocks a purchase, and a purchase governs routing.
-DATED_JOBS = (
-    loading.load_inbox,
-    catalogue.ingest_films,
-    ratings.incremental_ratings,
-    loading.append_payments,
-    loading.append_dues,
-    billing.process_purchases,
+# No chain reads a table that another writes, so the chains run side by side.
+DATED_CHAINS = (
+    (loading.load_inbox,),
+    (catalogue.ingest_films, ratings.incremental_ratings),
+    (loading.append_payments, loading.append_dues, billing.process_purchases),
 )
 
 # What is summed over a table to reconcile it.
@@ -60,13 +59,12 @@ def apply_feeds(
 def take_in(tables: Warehouse, run_date: date) -> Warehouse:
     """Run the jobs of the intake, and return the warehouse as they leave it."""
     place = tables.spark, tables.export.folder, tables.folder.path
-    with scratch_scope():
+    with many_joins(tables.spark), scratch_scope():
         if loading.LOAD_REPORT not in tables:
             loading.load_warehouse(*place)
         elif spellings.is_unified(tables):
             spellings.respell_feeds(*place, run_date)
-        for job in DATED_JOBS:
-            job(*place, run_date)
+        concurrently(tables.spark, lambda chain: [job(*place, run_date) for job in chain], DATED_CHAINS)
         playback.serve_play_requests(*place)
         tables = Warehouse(*place)
         with tables.commit() as commit:

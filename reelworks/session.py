@@ -1,7 +1,7 @@
 """A Spark session set up for these jobs. They give the same results in any other session."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The most shuffled bytes that a task turns into a hash table for a join. Unlike a sort, that table cannot spill.
+MAX_HASHED_BYTES = 16 << 20
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create the session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -51,3 +54,20 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, held)
+
+
+def many_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that stores the results of long chains of joins and groupings by ids.
+
+    A join hashes one side instead of sorting both if every partition of that side turns out small, and sorts otherwise.
+    """
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    n_bytes = str(min(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised), MAX_HASHED_BYTES))
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": n_bytes,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": n_bytes,
+        # The extra hash table for few groups takes a whole page of memory in every task, and ids overflow it at once.
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+        "spark.sql.ui.explainMode": SETTINGS["spark.sql.ui.explainMode"],
+    }
+    return overridden(spark, settings)

@@ -1,13 +1,13 @@
 import re
 from datetime import date
 
-from reelworks.operators import constraints
+from reelworks.operators import constraints, integrity
 from reelworks.operators.constraints import REFERENCES
 from reelworks.operators.integrity import dangling_links
 from reelworks.plans import audit, audit_sql
 from reelworks.plans.audit import check_dates, check_ranges, integrity_audit
 from reelworks.plans.loading import append_dues, append_payments
-from reelworks.sources.schemas import PRIMARY_KEYS
+from reelworks.sources.schemas import PRIMARY_KEYS, VIEW_KEY
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_result, rows
 from tests.samples import at, cast, server, wins
@@ -178,3 +178,21 @@ def test_the_keys_of_growing_tables_are_not_broadcast_however_small_their_files(
     audit.enforce_constraints(spark, export.path)
     broadcast_keys = set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans)))
     assert len(plans) == len(PRIMARY_KEYS) and broadcast_keys <= {"country", "server_id", "container_id"}
+
+
+def test_reported_ends_are_judged_but_not_joined_in_for_keys_and_links(spark, export, output, monkeypatch):
+    add_clean_rows(export)
+    tables = Warehouse(spark, export.path, output)
+    tables.compact("viewings")
+    with tables.commit() as commit:
+        commit.amend("viewings", tables["viewings"].selectExpr(*VIEW_KEY, "view_ts - INTERVAL 1 HOUR AS view_end"))
+
+    def noting_files(check):
+        return lambda checked, *rest: read.extend(checked["viewings"].inputFiles()) or check(checked, *rest)
+
+    read = []
+    for name in ("dangling_links", "repeated_keys"):
+        monkeypatch.setattr(integrity, name, noting_files(getattr(integrity, name)))
+    found = audit.audit_warehouse(spark, export.path, output).where("is_new")
+    assert rows(found, "check_name", "table_name", "rule") == [("range", "viewings", "view_end")]
+    assert read and not any("/view_ends/" in path for path in read)

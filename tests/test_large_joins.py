@@ -10,7 +10,7 @@ from reelworks.operators import bloom, relational
 from reelworks.operators.changes import keyed_update, matching_rows, replace_by_key, without_keys
 from reelworks.plans import audience, playback
 from reelworks.plans.loading import load_warehouse
-from reelworks.session import overridden
+from reelworks.session import many_joins, overridden
 from reelworks.sources import buckets
 from reelworks.sources.export import without_repeats
 from reelworks.sources.schemas import VIEW_KEY
@@ -130,3 +130,12 @@ def test_a_task_that_removes_repeats_gets_no_more_views_from_a_tenfold_table(spa
 
     monkeypatch.setattr(relational, "MAX_TASK_BYTES", 1 << 18)
     assert largest_part(200_000) < 1.5 * largest_part(20_000)
+
+
+@pytest.mark.parametrize(("task_size", "join"), [("64m", "ShuffledHashJoin"), ("1k", "SortMergeJoin")])
+def test_a_join_is_spared_its_sorts_only_if_its_partitions_are_small(spark, task_size, join):
+    ids, setting = materialize(spark.range(20_000)), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with overridden(spark, NO_BROADCASTS | {setting: task_size}):
+        with many_joins(spark):
+            assert join in executed_plan(ids.join(ids, "id")).toString()
+        assert spark.conf.get(setting) == task_size
