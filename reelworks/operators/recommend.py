@@ -5,12 +5,14 @@ Every film competes for every user, but only a few can win:
 * Most films earn points only for *common* favourites, some set S of them. Call the films that have all of S a *shelf*,
   in order of rating and id. Each film before it on that shelf scores at least as much, so it can make the user's top k
   only from the first ``k + films seen`` places. That many places are read from the shelf of every set of the user's
-  common favourites, the empty set included. What they hold sets a *bar* that any other film must reach.
+  common favourites, the empty set included. What they hold sets a *bar* that any other film must reach. That is done
+  once for each *circle*: all users who have the same common favourites and read equally far.
 * A *rare* trait has few films. They are listed by their *potential*: their rating, and the most that their genres can
   earn. A user reads the list of a rare favourite only down to the threshold below which the bar is out of reach (Fagin,
   Lotem and Naor, 2003). That threshold allows for no second rare favourite, since each pair of rare traits has a list
   of its own, and those lists are nearly all empty. A film that is met there is scored only if it can reach the bar with
-  the genres that it shares with the user.
+  the traits that it seems to share with the user.
+* Most rare traits are *niche* ones, whose lists are so short that they are read whole. They need no pairs.
 
 The line between rare and common changes the work, never the result. It is drawn near the square root of the size of
 the catalogue, so that rare traits are cheap to score and common ones are few enough for users to share their shelves.
@@ -24,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all, with_keys_of
-from reelworks.operators.tastes import PAIR, taste_points, taste_profiles, unseen
-from reelworks.policy import ACTOR_POINTS, DIRECTOR_POINTS, GENRE_POINTS, RECOMMENDATIONS_PER_USER
+from reelworks.operators.tastes import PAIR, unseen
+from reelworks.policy import ACTOR_POINTS, DIRECTOR_POINTS, FAVOURITES, GENRE_POINTS, RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_all, materialize_with, side_by_side
 
 # A trait that every film has. It ends the traits of every shelf, and alone names the shelf of the whole catalogue.
@@ -44,6 +46,19 @@ MAX_NAMED_TRAITS = 7
 MAX_PAIRED_TRAITS = 12
 # The lists of rare traits are joined in pages that span so many points of potential.
 PAGE_POINTS = 10
+# A rare trait with up to this many films is a niche one.
+MAX_NICHE_FILMS = 32
+
+CIRCLE = ["depth", "common"]
+
+# The points for each of a user's favourites of a kind, in order.
+WORTH = {
+    "genre": GENRE_POINTS,
+    "actor": (ACTOR_POINTS,) * FAVOURITES["actor"],
+    "director": (DIRECTOR_POINTS,) * FAVOURITES["director"],
+}
+# Per kind: a film's word, in which each of its traits sets a bit, and the bits of a user's favourites, a byte each.
+BITS, LIKED = [f"{kind}_bits" for kind in WORTH], [f"liked_{kind}s" for kind in WORTH]
 
 
 def recommend(
@@ -57,33 +72,31 @@ def recommend(
     """Each user's ``k`` highest-scoring unseen films that have a genre: ``user_id, film_id, pos, score``."""
     if max_rare_films is None:
         max_rare_films = 2 * math.isqrt(catalogue.count())
-    competing = catalogue.where(F.size("genres") > 0).withColumn("traits", _with_any_film("traits"))
-    genre_bits = F.expr(f"aggregate(genres, 0L, (bits, genre) -> bits | shiftleft(1L, {_genre_bit('genre')}))")
-    by_trait = competing.withColumns({"n_genres": F.size("genres"), "genre_bits": genre_bits})
-    by_trait = by_trait.withColumn("trait", F.explode("traits"))
-    common = by_trait.groupBy("trait").agg(F.count("*").alias("n_films")).where(F.col("n_films") > max_rare_films)
-    common = materialize(common)
+    competing = catalogue.where(F.size("genres") > 0).select("film_id", "rating_points", "traits")
+    by_trait = competing.select("film_id", "rating_points", F.explode(_with_any_film("traits")).alias("trait"))
+    sizes = by_trait.groupBy("trait").agg(F.count("*").alias("n_films"))
+    beyond_niche = sizes.where(F.col("n_films") > min(max_rare_films, MAX_NICHE_FILMS))
+    sizes = materialize(beyond_niche.withColumn("is_common", F.col("n_films") > max_rare_films))
 
     (viewers, seen), films = side_by_side(
         users.sparkSession,
-        lambda: materialize_with(_viewers(users, watched, favourites, common, k), deepest=F.max("depth")),
-        lambda: materialize(_split_traits(by_trait, common)),
+        lambda: materialize_with(_viewers(users, watched, favourites, sizes, k), deepest=F.max("depth")),
+        lambda: materialize(_split_traits(by_trait, sizes)),
     )
-    filled = _fill_shelves(_wanted_shelves(viewers), films, seen["deepest"] or k)
-    shelves, lists = materialize_all(filled, _rare_lists(films))
-
-    # A shelf's first ``depth`` places hold k unseen films, so nothing that scores below the last of them can win.
-    viewers = _with_least_depth(viewers, watched, shelves, k)
-    shelf_score = (F.col("points") + F.col("rating_points")).alias("score")
-    last_places = _wanted_shelves(viewers).join(shelves.withColumnRenamed("pos", "depth"), ["shelf", "depth"])
-    bars = materialize(last_places.groupBy("user_id").agg(F.max(shelf_score).alias("bar")))
-    viewers = spread(viewers.join(bars, "user_id", "left"))
-
-    # A shelf understates the score of a film with further favourites. The greatest of a film's scores is exact.
-    from_shelves = read_to_depth(_wanted_shelves(viewers), shelves, "shelf").select(*PAIR, "bar", shelf_score)
-    from_lists = _within_reach(_read_to_threshold(viewers, lists)).join(competing, "film_id").join(viewers, "user_id")
-    from_lists = from_lists.select(*PAIR, "bar", (F.col("rating_points") + taste_points()).alias("score"))
-    candidates = union_all([from_shelves, from_lists]).where("bar IS NULL OR score >= bar")
+    deepest = seen["deepest"] or k
+    tastes = viewers.groupBy("common").agg(F.max("depth").alias("depth"))
+    shelves, lists = materialize_all(_fill_shelves(_shelves_of(tastes), films, deepest), _rare_lists(films))
+    viewers, seen = materialize_with(_with_least_depth(viewers, watched, shelves, k), deepest=F.max("depth"))
+    best = materialize(_best_on_shelves(viewers.select(CIRCLE).distinct(), shelves, seen["deepest"] or k))
+
+    # A circle's first ``depth`` films hold k unseen ones, so nothing that scores below the last of them can win.
+    bars = best.where("pos = depth").select(*CIRCLE, F.col("score").alias("bar"))
+    met = _read_to_threshold(viewers.join(bars, CIRCLE, "left"), lists, _niche_lists(films))
+    from_lists = _within_reach(met).join(competing, "film_id").join(viewers, "user_id").withColumn("score", _score())
+
+    # A shelf understates the score of a film with rare favourites. The greatest of a film's scores is exact.
+    found = [viewers.join(best, CIRCLE), from_lists]
+    candidates = union_all(part.select(*PAIR, "score") for part in found)
     return best_unseen(candidates.groupBy(PAIR).agg(F.max("score").alias("score")), watched, k)
 
 
@@ -111,32 +124,49 @@ def _with_any_film(traits: str) -> Column:
     return F.array_append(traits, ANY_FILM)
 
 
-def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, common: DataFrame, k: int) -> DataFrame:
-    """Per user: taste profile, ``rare`` and ``common`` favourites (rarest first), and the ``depth`` to read to."""
-    is_common = F.col("n_films").isNotNull()
-    profiles = taste_profiles(
-        lookup(favourites, common, ["trait"]),
-        F.sort_array(F.collect_list(F.when(~is_common, F.col("trait")))).alias("rare"),
-        F.sort_array(F.collect_list(F.when(is_common, F.struct("n_films", "trait", "points")))).alias("common"),
+def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Per user: ``niche``, ``rare`` and ``common`` favourites (rarest first), their bits, and the ``depth``."""
+    is_common, entry = F.col("is_common"), F.struct("trait", "points")
+    liked = [f"bit_or(if(kind = '{kind}', shiftleft(bigint({_bit('trait')}), 8 * (pos - 1)), 0))" for kind in WORTH]
+    profiles = (
+        lookup(favourites, sizes, ["trait"])
+        .groupBy("user_id")
+        .agg(
+            F.collect_list(F.when(is_common.isNull(), entry)).alias("niche"),
+            F.sort_array(F.collect_list(F.when(~is_common, entry))).alias("rare"),
+            F.sort_array(F.collect_list(F.when(is_common, F.struct("n_films", "trait", "points")))).alias("common"),
+            *(F.expr(bits).alias(name) for name, bits in zip(LIKED, liked)),
+        )
     )
     return (
         users.select("user_id")
         .join(profiles, "user_id", "left")
         .join(watched.groupBy("user_id").agg((F.count("*") + k).alias("depth")), "user_id", "left")
-        .fillna(k, "depth")
-        .withColumn("common", F.coalesce("common", F.array()))
+        .fillna({"depth": k} | dict.fromkeys(LIKED, 0))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("niche", "rare", "common")})
     )
 
 
 def _with_least_depth(viewers: DataFrame, watched: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     """Cut the ``depth`` of those who find k unseen films on every head. Few films of a large catalogue are on one."""
     on_heads = with_keys_of(watched, shelves.where(F.col("pos") <= HEAD_PLACES), ["film_id"])
-    in_the_way = materialize(on_heads.groupBy("user_id").agg(F.count("*").alias("n_in_the_way")))
+    in_the_way = on_heads.groupBy("user_id").agg(F.count("*").alias("n_in_the_way"))
     least = F.zeroifnull("n_in_the_way") + k
     depth = F.when(least <= HEAD_PLACES, least).otherwise(F.col("depth"))
     return viewers.join(in_the_way, "user_id", "left").withColumn("depth", depth).drop("n_in_the_way")
 
 
+def _best_on_shelves(circles: DataFrame, shelves: DataFrame, deepest: int) -> DataFrame:
+    """Each circle's first ``depth`` films, by the ``score`` for their rating and its common favourites."""
+    score = (F.col("points") + F.col("rating_points")).alias("score")
+    # One shelf's first ``depth`` films are enough to fill those places, so nothing below the last of them is shuffled.
+    last_places = _wanted_shelves(circles).join(shelves.withColumnRenamed("pos", "depth"), ["shelf", "depth"], "left")
+    floors = spread(last_places.groupBy(CIRCLE).agg(F.max(score).alias("floor")))
+    read = read_to_depth(_wanted_shelves(floors), shelves, "shelf").select(*CIRCLE, "film_id", "floor", score)
+    scored = read.where("floor IS NULL OR score >= floor").groupBy(*CIRCLE, "film_id")
+    return _cut_to_depth(scored.agg(F.max("score").alias("score")), CIRCLE, "score", deepest)
+
+
 def _list_names(partners: str) -> Column:
     """The names of the lists for each of the sorted ``rare`` traits, at ``place``, with each of its ``partners``.
 
@@ -147,43 +177,64 @@ def _list_names(partners: str) -> Column:
 
 def _rare_lists(films: DataFrame) -> DataFrame:
     """Each film on each ``list`` of its rare traits, on the ``page`` of its potential."""
-    best_genres = F.lit(list(accumulate(GENRE_POINTS)))[F.least("n_genres", F.lit(len(GENRE_POINTS))) - 1]
+    best_genres = F.lit(list(accumulate(GENRE_POINTS, initial=0)))[F.least("n_genres", F.lit(len(GENRE_POINTS)))]
     page = F.floor((F.col("rating_points") + best_genres) / PAGE_POINTS)
     partners = f"if(size(rare) > {MAX_PAIRED_TRAITS}, array('{ANY_FILM}'), slice(rare, place + 1, size(rare)))"
     names = F.explode(_list_names(partners)).alias("list")
-    return films.select("film_id", "rating_points", "genre_bits", page.alias("page"), names)
+    return films.select("film_id", "rating_points", *BITS, page.alias("page"), names)
+
 
+def _niche_lists(films: DataFrame) -> DataFrame:
+    """Each film on the ``list`` of each of its niche traits."""
+    entries = films.select("film_id", "rating_points", *BITS, F.explode("niche").alias("list"))
+    return entries.withColumn("list", F.xxhash64("list"))
 
-def _read_to_threshold(viewers: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each user with the films on those pages of their lists from which the bar is within reach.
+
+def _read_to_threshold(viewers: DataFrame, lists: DataFrame, niche_lists: DataFrame) -> DataFrame:
+    """Each user with their niche films, and those on the pages of their other lists from which the bar is within reach.
 
     The pages are chosen from a list's table of contents, so the films of the other pages never meet the user.
-    ``needed`` is what a film's rating and genres must earn. ``liked`` has the bits of the user's genres, a byte each.
+    ``needed`` is what a film's rating and genres must earn.
     """
     # The most that actors and directors add on a trait's own list, and on the lists that it shares with others.
     common = _people_points("common.trait")
     own = _list_names("array(trait)"), common + max(ACTOR_POINTS, DIRECTOR_POINTS)
     shared = _list_names(f"slice(rare, place + 2, size(rare)) || array('{ANY_FILM}')"), common + _people_points("rare")
-    liked = " + ".join(f"shiftleft({_genre_bit(f'get(top_genres, {n})')}, {8 * n})" for n in range(len(GENRE_POINTS)))
+    reader = ["user_id", "bar", *LIKED]
     wanted = (
-        viewers.withColumn("liked", F.expr(liked))
-        .select("user_id", "liked", "bar", F.stack(F.lit(2), *own, *shared).alias("lists", "bonus"))
-        .selectExpr("user_id", "liked", "bar - bonus AS needed", "explode(lists) AS list")
+        viewers.where(F.size("rare") > 0)
+        .withColumn("rare", F.col("rare.trait"))
+        .select(*reader, F.stack(F.lit(2), *own, *shared).alias("lists", "bonus"))
+        .selectExpr(*reader, "bar - bonus AS needed", "explode(lists) AS list")
     )
     contents = lists.groupBy("list").agg(F.collect_set("page").alias("pages"))
     pages = f"filter(pages, page -> (page < floor(needed / {PAGE_POINTS})) IS NOT TRUE)"
     readers = lookup(wanted, contents, ["list"], "inner").withColumn("page", F.explode(F.expr(pages)))
-    return readers.join(lists, ["list", "page"]).select(*PAIR, "liked", "needed", "rating_points", "genre_bits")
+    fans = viewers.select(*reader, F.explode("niche.trait").alias("list")).withColumn("list", F.xxhash64("list"))
+    met = [readers.join(lists, ["list", "page"]), fans.join(niche_lists, "list")]
+    return union_all(part.select(*reader, "film_id", "rating_points", *BITS) for part in met)
 
 
 def _within_reach(met: DataFrame) -> DataFrame:
-    """The distinct pairs whose rating and genres may earn what is ``needed``. Genres with one bit let a few more by."""
-    earned = (f"{worth} * getbit(genre_bits, shiftright(liked, {8 * n}) & 63)" for n, worth in enumerate(GENRE_POINTS))
-    return met.where(f"(bigint(rating_points) + {' + '.join(earned)} < needed) IS NOT TRUE").select(PAIR).distinct()
+    """The distinct pairs that may reach the ``bar``. Traits with the same bit let a few more by."""
+    earned = (
+        f"{worth} * getbit({bits}, int(shiftright({liked}, {8 * place}) & 63))"
+        for bits, liked, worths in zip(BITS, LIKED, WORTH.values())
+        for place, worth in enumerate(worths)
+    )
+    return met.where(f"(bigint(rating_points) + {' + '.join(earned)} < bar) IS NOT TRUE").select(PAIR).distinct()
+
 
+def _score() -> Column:
+    """The exact score of a film with these ``traits`` for a viewer."""
+    favourites = "niche || rare || transform(common, entry -> struct(entry.trait, entry.points))"
+    shared = f"filter({favourites}, entry -> array_contains(traits, entry.trait))"
+    return F.expr(f"rating_points + aggregate({shared}, 0, (total, entry) -> total + entry.points)")
 
-def _genre_bit(genre: str) -> str:
-    return f"(hash({genre}) & 63)"
+
+def _bit(trait: str) -> str:
+    """No trait has bit 0, which stands for a favourite that the user lacks."""
+    return f"(1 + pmod(hash({trait}), 63))"
 
 
 def _people_points(traits: str) -> Column:
@@ -191,13 +242,17 @@ def _people_points(traits: str) -> Column:
     return F.expr(f"{ACTOR_POINTS} * {actors} + {DIRECTOR_POINTS} * {directors}")
 
 
-def _split_traits(by_trait: DataFrame, common: DataFrame) -> DataFrame:
-    """Per film: ``rating_points``, ``n_genres``, ``genre_bits``, ``common`` traits, rarest first, and ``rare`` ones."""
-    is_common, is_own = F.col("n_films").isNotNull(), F.col("trait") != ANY_FILM
-    films = lookup(by_trait, common, ["trait"]).groupBy("film_id", "rating_points", "n_genres", "genre_bits")
+def _split_traits(by_trait: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per film: ``rating_points``, ``n_genres``, bits, and ``common`` (rarest first), ``rare`` and ``niche`` traits."""
+    is_common, is_own = F.col("is_common"), F.col("trait") != ANY_FILM
+    words = [f"bit_or(if(trait LIKE '{kind}:%', shiftleft(1L, {_bit('trait')}), 0))" for kind in WORTH]
+    films = lookup(by_trait, sizes, ["trait"]).groupBy("film_id", "rating_points")
     return films.agg(
+        F.expr("int(count_if(trait LIKE 'genre:%'))").alias("n_genres"),
+        *(F.expr(word).alias(name) for name, word in zip(BITS, words)),
         F.sort_array(F.collect_list(F.when(is_own & is_common, F.struct("n_films", "trait")))).alias("common"),
         F.sort_array(F.collect_list(F.when(is_own & ~is_common, F.col("trait")))).alias("rare"),
+        F.collect_list(F.when(is_own & is_common.isNull(), F.col("trait"))).alias("niche"),
     )
 
 
@@ -210,9 +265,9 @@ def _shelves_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def _wanted_shelves(viewers: DataFrame) -> DataFrame:
-    """One row per user and set of their common favourites, with its ``shelf`` and the ``points`` that it is worth."""
-    return _shelves_of(viewers).withColumn("points", F.expr("aggregate(subset.points, 0, (total, n) -> total + n)"))
+def _wanted_shelves(circles: DataFrame) -> DataFrame:
+    """One row per circle and set of its common favourites, with its ``shelf`` and the ``points`` that it is worth."""
+    return _shelves_of(circles).withColumn("points", F.expr("aggregate(subset.points, 0, (total, n) -> total + n)"))
 
 
 def _fill_shelves(wanted: DataFrame, films: DataFrame, deepest: int) -> DataFrame:
@@ -232,16 +287,20 @@ def _fill_shelves(wanted: DataFrame, films: DataFrame, deepest: int) -> DataFram
         .where(F.size(F.array_except("shelf", "traits")) == 0)
     )
     members = union_all(found.select("shelf", "depth", "film_id", "rating_points") for found in (named, searched))
+    return _cut_to_depth(members, ["shelf"], "rating_points", deepest).drop("depth")
+
 
-    # Only the shelves of very long histories are too deep to be cut before the shuffle.
-    order, is_shallow = [F.desc("rating_points"), "film_id"], F.col("depth") <= MAX_EARLY_CUT
+def _cut_to_depth(members: DataFrame, group: list[str], merit: str, deepest: int) -> DataFrame:
+    """The ``depth`` films of each group with the highest ``merit``, numbered in ``pos``."""
+    # Only the groups of very long histories are too deep to be cut before the shuffle.
+    order, is_shallow = [F.desc(merit), "film_id"], F.col("depth") <= MAX_EARLY_CUT
     if deepest <= MAX_EARLY_CUT:
-        in_order = top_per_group(members, ["shelf"], order, deepest)
+        in_order = top_per_group(members, group, order, deepest)
     else:
         members = materialize(members)
         parts = [(members.where(is_shallow), MAX_EARLY_CUT), (members.where(~is_shallow), deepest)]
-        in_order = union_all(top_per_group(part, ["shelf"], order, depth) for part, depth in parts)
-    return in_order.where("pos <= depth").drop("depth")
+        in_order = union_all(top_per_group(part, group, order, depth) for part, depth in parts)
+    return in_order.where("pos <= depth")
 
 
 def look_up(recommendations: DataFrame, subscribers: DataFrame, wanted: DataFrame) -> DataFrame:

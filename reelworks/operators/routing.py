@@ -105,18 +105,27 @@ def connection_conflicts(requests: DataFrame, connections: DataFrame) -> DataFra
     return conflicts.select("request_id", "user_id", "owner_id", "is_stored").distinct()
 
 
+def with_owners(requests: DataFrame, connections: DataFrame) -> DataFrame:
+    """The requests with the owners of their connections, for a caller that routes them over several networks."""
+    return _with_owner(requests, connections)
+
+
 def route_requests(
     requests: DataFrame,
-    connections: DataFrame,
+    connections: DataFrame | None,
     network: Network,
     prefer_idle: bool = False,
     allow_lower: bool = False,
     among_requests: bool = True,
 ) -> DataFrame:
-    """The requests with their ``status`` and, if it is ``ok``, the chosen option. All see the same free bandwidth."""
+    """The requests with their ``status`` and, if it is ``ok``, the chosen option. All see the same free bandwidth.
+
+    Requests that come from ``with_owners`` need no ``connections``.
+    """
     options = delivery_options(requests.select(DEMAND), network, allow_lower)
     chosen = best_options(options, DEMAND, prefer_idle)
-    return _decide(_with_owner(requests, connections, among_requests), chosen, DEMAND)
+    owned = requests if connections is None else _with_owner(requests, connections, among_requests)
+    return _decide(owned, chosen, DEMAND)
 
 
 def route_hourly(requests: DataFrame, connections: DataFrame, network: Network) -> DataFrame:

@@ -18,6 +18,7 @@ from reelworks.plans.delivery_counts import update_counts
 from reelworks.plans.playback import routing_inputs
 from reelworks.plans.recommendations import stored_recommendations
 from reelworks.policy import RUN_DATE
+from reelworks.session import many_joins
 from reelworks.sources.scratch import materialize, materialize_all, side_by_side
 from reelworks.sources.warehouse import Commit, Warehouse
 
@@ -79,16 +80,22 @@ def prefetch_gain(
 ) -> DataFrame:
     """Per country, the requests served and their total distance, before and after a refresh of the cache."""
     tables = Warehouse(spark, input_dir, output_dir)
-    requests, connections, network = routing_inputs(tables, tables["play_requests"])
-    added = materialize(_prefetches(tables, run_date).select(balancing.COPY))
-
-    def service(cache: DataFrame, when: str) -> DataFrame:
-        routed = routing.route_requests(requests, connections, replace(network, cache=cache))
-        return routing.service_by_country(routed).withColumnsRenamed({"ok": f"ok_{when}", "km": f"km_{when}"})
-
-    both = service(network.cache, "before").join(
-        service(network.cache.unionByName(added), "after").drop("n_requests"), "country"
-    )
+    network = inputs.network(tables)
+
+    def service(requests: DataFrame, cache: DataFrame, when: str) -> DataFrame:
+        served = routing.service_by_country(routing.route_requests(requests, None, replace(network, cache=cache)))
+        return materialize(served.withColumnsRenamed({"ok": f"ok_{when}", "km": f"km_{when}"}))
+
+    def as_stored() -> tuple[DataFrame, DataFrame]:
+        requests, connections, _ = routing_inputs(tables, tables["play_requests"])
+        owned = materialize(routing.with_owners(requests, connections).select("user_id", "owner_id", *routing.DEMAND))
+        return owned, service(owned, network.cache, "before")
+
+    with many_joins(spark):
+        (owned, before), added = side_by_side(
+            spark, as_stored, lambda: materialize(_prefetches(tables, run_date).select(balancing.COPY))
+        )
+        both = before.join(service(owned, network.cache.unionByName(added), "after").drop("n_requests"), "country")
     return both.select("country", "n_requests", "ok_before", "ok_after", "km_before", "km_after")
 
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from reelworks.operators import caching, geography
+from reelworks.operators import caching, geography, routing
 from reelworks.operators.placement import place_loads
 from reelworks.operators.routing import Network
 from reelworks.plans import audience_sql, delivery, delivery_sql, playback_sql
@@ -108,3 +108,23 @@ def test_new_sites_equal_trying_every_country(spark, data):
         sites.add(chosen)
         expected.append((turn, chosen, demand[chosen], cost))
     assert rows(delivery.new_server_sites(spark, data)) == expected
+
+
+@pytest.fixture
+def one_request(export):
+    """A subscriber who asks for their only recommended film, whose file is on no server."""
+    export.add("countries", {"servers": [server()]})
+    export.add("film_files", {"cached_on": []})
+    export.add("play_requests", {"request_id": 1})
+    for name in ("films", "subscribers", "payments", "connections"):
+        export.add(name, {})
+    export.complete()
+    return export
+
+
+def test_the_gain_of_prefetching_takes_one_search_of_the_connections(spark, one_request, monkeypatch):
+    searches, search = [], routing.matching_rows
+    monkeypatch.setattr(routing, "matching_rows", lambda *given: searches.append(given) or search(*given))
+    gain = delivery.prefetch_gain(spark, one_request.path)
+    assert rows(gain.drop("country")) == [(1, 0, 1, 0, 1)]
+    assert len(searches) == 1

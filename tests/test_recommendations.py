@@ -22,6 +22,7 @@ from reelworks.plans.recommendations import (
 from reelworks.session import overridden
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, rows
+from tests.metrics import NO_BROADCASTS, shuffled_rows
 from tests.samples import at, cast, frame, table
 
 WATCHED = "user_id string, film_id string, n_views bigint"
@@ -219,3 +220,38 @@ def test_seen_films_far_down_the_shelves_add_no_candidates(spark, monkeypatch):
     lists = recommend(users, watched, favourites(watched, catalogue), catalogue)
     assert rows(lists, "film_id") == [("f000",), ("f002",), ("f003",), ("f004",), ("f005",)]
     assert scored[0].count() == 6
+
+
+@pytest.mark.parametrize(("max_niche_films", "max_paired_traits"), [(0, 12), (4, 3)])
+def test_lists_equal_brute_force_whichever_traits_are_niche(spark, monkeypatch, max_niche_films, max_paired_traits):
+    monkeypatch.setattr(recommender, "MAX_NICHE_FILMS", max_niche_films)
+    monkeypatch.setattr(recommender, "MAX_PAIRED_TRAITS", max_paired_traits)
+    test_lists_equal_brute_force(spark, 90, 20)
+
+
+def test_a_film_that_wins_by_a_point_is_found_on_the_lists_of_pairs_too(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "MAX_NICHE_FILMS", 0)
+    test_a_film_that_needs_all_its_rare_favourites_to_win_by_a_point_is_found(spark)
+
+
+def step_for_one_audience(monkeypatch, step: str):
+    """What a step of the recommender gives for 100 users who have all seen the worst 20 of 300 films."""
+    films = [
+        {"film_id": f"f{n:03}", "rating": 10 - n / 50, "actors": cast(f"a{n}"), "director_id": f"d{n}"}
+        for n in range(300)
+    ]
+    catalogue = film_profiles(table("films", *films))
+    watched = frame(WATCHED, *((f"u{n}", film["film_id"], 1) for n in range(100) for film in films[-20:]))
+    results, take = [], getattr(recommender, step)
+    monkeypatch.setattr(recommender, step, lambda *given: results.append(take(*given)) or results[-1])
+    recommend(watched.select("user_id").distinct(), watched, favourites(watched, catalogue), catalogue)
+    return results[0]
+
+
+def test_niche_favourites_are_not_looked_up_in_pairs(spark, monkeypatch):
+    with overridden(spark, NO_BROADCASTS):
+        assert 0 < shuffled_rows(step_for_one_audience(monkeypatch, "_read_to_threshold"), "list") <= 8 * 100 + 2 * 300
+
+
+def test_users_with_the_same_common_favourites_read_their_shelves_once(spark, monkeypatch):
+    assert step_for_one_audience(monkeypatch, "read_to_depth").count() == 2 * 5
