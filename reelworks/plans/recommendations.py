@@ -12,7 +12,8 @@ from reelworks.operators.relational import union_all, with_keys_of
 from reelworks.operators.tastes import PAIR
 from reelworks.plans import inputs
 from reelworks.policy import RUN_DATE
-from reelworks.sources.scratch import concurrently, materialize, materialize_all
+from reelworks.session import many_joins
+from reelworks.sources.scratch import concurrently, materialize, materialize_all, side_by_side
 from reelworks.sources.warehouse import Commit, Warehouse
 
 # The note of the last day on which a view behind the stored lists was logged.
@@ -22,21 +23,26 @@ COVERED_UNTIL = "recommendations/logged_until"
 def refresh_recommendations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace every subscriber's stored list with their five best unseen films. Returns the lists."""
     tables = Warehouse(spark, input_dir, output_dir)
-    with tables.commit() as commit:
+    with many_joins(spark), tables.commit() as commit:
         store_recommendations(tables, commit)
     return tables["recommendations"]
 
 
 def store_recommendations(tables: Warehouse, commit: Commit) -> None:
     """Replace the recommendations table."""
-    commit.replace("recommendations", _lists(tables, tables["subscribers"], inputs.facts(tables, *PAIR)))
-    commit.progress[COVERED_UNTIL] = _last_logged(tables.unamended()["viewings"], date.min)
+    watched, catalogue, commit.progress[COVERED_UNTIL] = side_by_side(
+        tables.spark,
+        lambda: _watched(inputs.facts(tables, *PAIR)),
+        lambda: materialize(_catalogue(tables)),
+        lambda: _last_logged(tables.unamended()["viewings"], date.min),
+    )
+    commit.replace("recommendations", _lists(tables["subscribers"], watched, catalogue))
 
 
 def stored_recommendations(tables: Warehouse) -> DataFrame:
     """The stored lists, which are made first if there are none."""
     if "recommendations" not in tables:
-        with tables.commit() as commit:
+        with many_joins(tables.spark), tables.commit() as commit:
             store_recommendations(tables, commit)
     return tables["recommendations"]
 
@@ -57,19 +63,31 @@ def incremental_recommendations(
     """
     tables = Warehouse(spark, input_dir, output_dir)
     since = run_date - timedelta(days=1)
-    if "recommendations" not in tables:
-        earlier = inputs.facts(tables, *PAIR, "logged_at").where(F.col("logged_at") < midnight(since))
-        with tables.commit({COVERED_UNTIL: str(since)}) as commit:
-            commit.replace("recommendations", _lists(tables, tables["subscribers"], earlier))
-
-    since = min(since, date.fromisoformat(tables.progress(COVERED_UNTIL) or str(since)))
+    if "recommendations" in tables:
+        since = min(since, date.fromisoformat(tables.progress(COVERED_UNTIL) or str(since)))
     new_views = tables.unamended()["viewings"].where(F.col("logged_at") >= midnight(since))
-    new_facts = inputs.facts_of_views(tables, new_views, "user_id")
-    users = materialize(with_keys_of(tables["subscribers"].select("user_id"), new_facts, ["user_id"]))
-    old_lists = of_subscribers(tables["recommendations"], users)
-    new_lists = materialize(_lists(tables, users, inputs.facts_of_users(tables, users, *PAIR)))
-    with tables.commit({COVERED_UNTIL: _last_logged(new_views, since)}) as commit:
-        commit.replace_keys("recommendations", new_lists, users)
+
+    def watched_before() -> DataFrame | None:
+        if "recommendations" in tables:
+            return None
+        return _watched(inputs.facts(tables, *PAIR, "logged_at").where(F.col("logged_at") < midnight(since)))
+
+    def store_old_lists() -> None:
+        if earlier is not None:
+            with tables.commit({COVERED_UNTIL: str(since)}) as commit:
+                commit.replace("recommendations", _lists(tables["subscribers"], earlier, catalogue))
+
+    def make_new_lists() -> tuple[DataFrame, DataFrame]:
+        new_facts = inputs.facts_of_views(tables, new_views, "user_id")
+        users = materialize(with_keys_of(tables["subscribers"].select("user_id"), new_facts, ["user_id"]))
+        return users, materialize(_lists(users, _watched(inputs.facts_of_users(tables, users, *PAIR)), catalogue))
+
+    with many_joins(spark):
+        earlier, catalogue = side_by_side(spark, watched_before, lambda: materialize(_catalogue(tables)))
+        _, (users, new_lists) = side_by_side(spark, store_old_lists, make_new_lists)
+        old_lists = of_subscribers(tables["recommendations"], users)
+        with tables.commit({COVERED_UNTIL: _last_logged(new_views, since)}) as commit:
+            commit.replace_keys("recommendations", new_lists, users)
     return recommend.list_changes(old_lists, new_lists)
 
 
@@ -114,10 +132,13 @@ def _last_logged(viewings: DataFrame, default: date) -> str:
     return str(viewings.agg(F.max(day_of("logged_at"))).first()[0] or default)
 
 
-def _lists(tables: Warehouse, users: DataFrame, facts: DataFrame) -> DataFrame:
-    watched, catalogue = materialize_all(tastes.watched_films(facts), _catalogue(tables))
+def _lists(users: DataFrame, watched: DataFrame, catalogue: DataFrame) -> DataFrame:
     return recommend.recommend(users, watched, tastes.favourites(watched, catalogue), catalogue)
 
 
+def _watched(facts: DataFrame) -> DataFrame:
+    return materialize(tastes.watched_films(facts))
+
+
 def _catalogue(tables: Warehouse) -> DataFrame:
     return tastes.film_profiles(tables["films"])

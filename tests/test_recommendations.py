@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from reelworks.operators import recommend as recommender
+from reelworks.operators import tastes as taste_operators
 from reelworks.operators.recommend import look_up, recommend
 from reelworks.operators.relational import MAX_EARLY_CUT
 from reelworks.operators.tastes import favourites, film_profiles, score_pairs
@@ -255,3 +256,14 @@ def test_niche_favourites_are_not_looked_up_in_pairs(spark, monkeypatch):
 
 def test_users_with_the_same_common_favourites_read_their_shelves_once(spark, monkeypatch):
     assert step_for_one_audience(monkeypatch, "read_to_depth").count() == 2 * 5
+
+
+def test_a_first_update_reads_the_catalogue_once_for_the_old_and_the_new_lists(spark, export, output, monkeypatch):
+    export.add("films", {}, {"film_id": "other"})
+    for name in ("film_files", "subscribers", "connections", "viewings"):
+        export.add(name, {})
+    read = []
+    monkeypatch.setattr(taste_operators, "film_profiles", lambda films: read.append(films) or film_profiles(films))
+    changes = incremental_recommendations(spark, export.path, output)
+    assert rows(changes, "film_id", "change") == [("film", "removed"), ("other", "rescored")]
+    assert len(read) == 1
