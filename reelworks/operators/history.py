@@ -45,7 +45,7 @@ def view_facts(
 
     ``columns`` may name any column of the views, connections or files, or ``country`` or ``bitrate``. Only those are
     read and shuffled, which Spark cannot work out by itself across the removal of repeated rows. Each removal costs
-    a shuffle, and can be switched off for a table that is known to have no repeats.
+    time, and can be switched off for a table that is known to have no repeats.
     """
 
     def wanted(table: DataFrame) -> list[str]:
@@ -55,16 +55,16 @@ def view_facts(
         connections = locate(connections, countries)
     views = viewings.select(*VIEW_KEY, "file_id", *wanted(viewings))
     connections = connections.select(*CONNECTION_KEY, *wanted(connections))
-    if dedupe_views:
-        views = views.distinct()
     if dedupe_connections:
         connections = connections.distinct()
+    elif dedupe_views:
+        views = views.distinct()
+    connected = lookup(views, connections, CONNECTION_KEY, "inner")
+    if dedupe_views and dedupe_connections:
+        # The join has brought the copies of a view together. They move again only if a hot connection was split.
+        connected = connected.distinct()
     files = files.withColumn("bitrate", bitrate())
-    return (
-        lookup(views, connections, CONNECTION_KEY, "inner")
-        .join(files.select("file_id", *wanted(files)), "file_id")
-        .select(*columns)
-    )
+    return connected.join(files.select("file_id", *wanted(files)), "file_id").select(*columns)
 
 
 def join_buckets(views: DataFrame, hot_views: DataFrame | None, connections: DataFrame) -> DataFrame:

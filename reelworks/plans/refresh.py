@@ -14,6 +14,7 @@ from reelworks.plans.delivery import store_prefetches, store_rebalance_plan, sto
 from reelworks.plans.ratings import store_ratings
 from reelworks.plans.recommendations import store_recommendations
 from reelworks.policy import RUN_DATE
+from reelworks.session import many_joins
 from reelworks.sources.warehouse import Warehouse
 
 
@@ -49,8 +50,9 @@ def weekly_refresh(
 
 
 def _run_daily_stages(tables: Warehouse, run_date: date) -> None:
-    _run_once(tables, run_date, "ratings", store_ratings)
-    _run_once(tables, run_date, "recommendations", store_recommendations)
+    with many_joins(tables.spark):
+        _run_once(tables, run_date, "ratings", store_ratings)
+        _run_once(tables, run_date, "recommendations", store_recommendations)
 
 
 def _run_once(tables: Warehouse, run_date: date, stage: str, store: Callable, *arguments) -> None:

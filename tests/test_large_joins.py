@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from reelworks.operators import bloom, relational
+from reelworks.operators import bloom, history, relational
 from reelworks.operators.changes import keyed_update, matching_rows, replace_by_key, without_keys
 from reelworks.plans import audience, playback
 from reelworks.plans.loading import load_warehouse
@@ -18,7 +18,7 @@ from reelworks.sources.scratch import materialize
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import rows
 from tests.metrics import NO_BROADCASTS, executed_plan, shuffled_rows
-from tests.samples import at, frame, server
+from tests.samples import at, frame, server, table
 
 
 def open_views(spark, n_views: int) -> DataFrame:
@@ -139,3 +139,13 @@ def test_a_join_is_spared_its_sorts_only_if_its_partitions_are_small(spark, task
         with many_joins(spark):
             assert join in executed_plan(ids.join(ids, "id")).toString()
         assert spark.conf.get(setting) == task_size
+
+
+def test_exported_views_move_once_to_lose_their_repeats_and_meet_their_connections(spark):
+    views = open_views(spark, 3000).union(open_views(spark, 100)).selectExpr("*", "'file' AS file_id")
+    connections = open_views(spark, 200).selectExpr("conn_ts", "device_id", "'user' AS user_id")
+    tables = materialize(views), materialize(connections.union(connections)), table("film_files", {"file_id": "file"})
+    with overridden(spark, NO_BROADCASTS):
+        facts = history.view_facts(*tables, table("countries", {}), ["user_id", "film_id"])
+        assert facts.count() == 200
+        assert shuffled_rows(facts, "device_id") <= 3100 + 400 + 200
