@@ -62,8 +62,7 @@ def refresh_cache(
 ) -> DataFrame:
     """Cache the playable files of each subscriber's recommended films on their nearest server. Returns those added."""
     tables = Warehouse(spark, input_dir, output_dir)
-    stored_recommendations(tables)
-    with tables.commit() as commit:
+    with many_joins(spark), tables.commit() as commit:
         return store_prefetches(tables, commit, run_date, hosts_only)
 
 
@@ -246,8 +245,16 @@ def _homes(tables: Warehouse, run_date: date, least_used: bool = False) -> DataF
 
 
 def _wanted_files(tables: Warehouse, run_date: date) -> DataFrame:
-    plans = current_plans(tables["payments"])
-    return caching.wanted_files(stored_recommendations(tables), _homes(tables, run_date), plans, inputs.network(tables))
+    # Homes and plans do not depend on the lists, and are found while those are made.
+    lists, (homes, plans) = side_by_side(
+        tables.spark,
+        lambda: stored_recommendations(tables),
+        lambda: materialize_all(
+            _homes(tables, run_date).select("user_id", "country"),
+            current_plans(tables["payments"]).select("user_id", "resolution"),
+        ),
+    )
+    return caching.wanted_files(lists, homes, plans, inputs.network(tables))
 
 
 def _prefetches(tables: Warehouse, run_date: date, hosts_only: bool = False) -> DataFrame:

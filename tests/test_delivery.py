@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -128,3 +129,25 @@ def test_the_gain_of_prefetching_takes_one_search_of_the_connections(spark, one_
     gain = delivery.prefetch_gain(spark, one_request.path)
     assert rows(gain.drop("country")) == [(1, 0, 1, 0, 1)]
     assert len(searches) == 1
+
+
+def make_meet(monkeypatch, *steps: tuple) -> None:
+    """Let each of these functions, given by module and name, fail unless all of them are running at one time."""
+    meeting = Barrier(len(steps), timeout=60)
+
+    def waiting(step):
+        def run(*given):
+            meeting.wait()
+            return step(*given)
+
+        return run
+
+    for module, name in steps:
+        monkeypatch.setattr(module, name, waiting(getattr(module, name)))
+
+
+def test_plans_are_looked_up_while_the_lists_are_made(spark, one_request, output, monkeypatch):
+    make_meet(monkeypatch, (delivery, "stored_recommendations"), (delivery, "current_plans"))
+    assert rows(delivery.refresh_cache(spark, one_request.path, output), "server_id", "n_users") == [("edge", 1)]
+    tables = Warehouse(spark, one_request.path, output)
+    assert tables["recommendations"].count() == tables["server_cache"].count() == 1
