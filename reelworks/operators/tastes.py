@@ -96,8 +96,9 @@ def _top_traits_in_lists(watched: DataFrame, catalogue: DataFrame) -> DataFrame:
     # A run is one number that sorts as it ranks: its negated length in the high half, and its start in the low half.
     runs = "transform(starts, (at, n) -> shiftleft(bigint(at - nvl(get(starts, n + 1), size(items))), 32) + at)"
     starts = "filter(sequence(0, size(items)), at -> get(items, at) IS DISTINCT FROM get(items, at - 1))"
+    # A merge join leaves the rows of a film together, so that its traits compress well in the shuffle by user.
     return (
-        watched.join(catalogue.selectExpr("film_id", *of_kinds), "film_id")
+        watched.join(catalogue.selectExpr("film_id", *of_kinds).hint("merge"), "film_id")
         .repartition("user_id")
         .selectExpr("user_id", *per_view)
         .groupBy("user_id")

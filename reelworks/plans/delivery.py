@@ -103,10 +103,15 @@ def capacity_aware_placement(
 ) -> DataFrame:
     """Store which server should deliver which file to which country next week, so that none exceeds its bandwidth."""
     tables = Warehouse(spark, input_dir, output_dir)
-    facts = materialize(inputs.week_facts(tables, run_date, "view_ts", "country", "file_id", "bitrate"))
-    loads = placement.expected_loads(facts, _wanted_files(tables, run_date))
-    with tables.commit() as commit:
-        commit.replace("placement", placement.place_loads(loads, inputs.network(tables)))
+    with many_joins(spark):
+        facts, wanted = side_by_side(
+            spark,
+            lambda: materialize(inputs.week_facts(tables, run_date, "view_ts", "country", "file_id", "bitrate")),
+            lambda: _wanted_files(tables, run_date),
+        )
+        loads = placement.expected_loads(facts, wanted)
+        with tables.commit() as commit:
+            commit.replace("placement", placement.place_loads(loads, inputs.network(tables)))
     return tables["placement"]
 
 

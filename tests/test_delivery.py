@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from reelworks.operators import caching, geography, routing
 from reelworks.operators.placement import place_loads
 from reelworks.operators.routing import Network
-from reelworks.plans import audience_sql, delivery, delivery_sql, playback_sql
+from reelworks.plans import audience_sql, delivery, delivery_sql, inputs, playback_sql
 from reelworks.sources.export import unfold
 from reelworks.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, query, rows
@@ -151,3 +151,8 @@ def test_plans_are_looked_up_while_the_lists_are_made(spark, one_request, output
     assert rows(delivery.refresh_cache(spark, one_request.path, output), "server_id", "n_users") == [("edge", 1)]
     tables = Warehouse(spark, one_request.path, output)
     assert tables["recommendations"].count() == tables["server_cache"].count() == 1
+
+
+def test_the_views_of_the_week_are_read_while_the_lists_are_made(spark, one_request, monkeypatch):
+    make_meet(monkeypatch, (delivery, "stored_recommendations"), (inputs, "week_facts"))
+    assert rows(delivery.capacity_aware_placement(spark, one_request.path), "server_id", "action") == [("edge", "copy")]
