@@ -25,7 +25,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all, with_keys_of
+from reelworks.operators.bloom import narrowed_to
+from reelworks.operators.relational import MAX_EARLY_CUT, lookup, spread, top_per_group, union_all
 from reelworks.operators.tastes import PAIR, unseen
 from reelworks.policy import ACTOR_POINTS, DIRECTOR_POINTS, FAVOURITES, GENRE_POINTS, RECOMMENDATIONS_PER_USER
 from reelworks.sources.scratch import materialize, materialize_all, materialize_with, side_by_side
@@ -149,7 +150,7 @@ def _viewers(users: DataFrame, watched: DataFrame, favourites: DataFrame, sizes:
 
 def _with_least_depth(viewers: DataFrame, watched: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     """Cut the ``depth`` of those who find k unseen films on every head. Few films of a large catalogue are on one."""
-    on_heads = with_keys_of(watched, shelves.where(F.col("pos") <= HEAD_PLACES), ["film_id"])
+    on_heads = narrowed_to(watched, shelves.where(F.col("pos") <= HEAD_PLACES), ["film_id"])
     in_the_way = on_heads.groupBy("user_id").agg(F.count("*").alias("n_in_the_way"))
     least = F.zeroifnull("n_in_the_way") + k
     depth = F.when(least <= HEAD_PLACES, least).otherwise(F.col("depth"))

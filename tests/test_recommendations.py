@@ -267,3 +267,10 @@ def test_a_first_update_reads_the_catalogue_once_for_the_old_and_the_new_lists(s
     changes = incremental_recommendations(spark, export.path, output)
     assert rows(changes, "film_id", "change") == [("film", "removed"), ("other", "rescored")]
     assert len(read) == 1
+
+
+def test_seen_films_that_are_on_no_head_are_not_shuffled_to_find_the_depth(spark, monkeypatch):
+    with overridden(spark, NO_BROADCASTS):
+        viewers = step_for_one_audience(monkeypatch, "_with_least_depth")
+        assert rows(viewers.select("depth").distinct()) == [(5,)]
+        assert shuffled_rows(step_for_one_audience(monkeypatch, "narrowed_to"), "film_id") < 100 * 20 / 4
